@@ -53,6 +53,11 @@ def is_hidden(path: Column) -> Column:
     return path.startswith(".") | path.contains("/.")
 
 
+def is_plain(path: Column) -> Column:
+    """Whether a path is relative and has no empty, ``.`` or ``..`` segment."""
+    return ~path.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)")
+
+
 def resolve_relative(page: Column, link: Column) -> Column:
     """The path that a relative link on a page leads to. Going above the root stays at the root."""
 
@@ -67,5 +72,4 @@ def resolve_relative(page: Column, link: Column) -> Column:
     joined = F.concat(folder, link)
     walked = F.aggregate(F.split(joined, "/"), F.array().cast("array<string>"), follow)
     # Walking the segments is interpreted, so paths that are already plain skip it.
-    has_special_segment = joined.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)")
-    return F.when(has_special_segment, F.array_join(walked, "/")).otherwise(joined)
+    return F.when(is_plain(joined), joined).otherwise(F.array_join(walked, "/"))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from repolink.jobs.workspace import Workspace
 from repolink.session import build_session
 from repolink.sources.snapshot import Snapshot
 from tests.support import write_snapshot
@@ -50,3 +51,8 @@ def make_snapshot(
         return Snapshot(spark, str(folder))
 
     return make
+
+
+@pytest.fixture
+def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
+    return Workspace(spark, str(tmp_path / "workspace"), str(tmp_path / "docs"))

@@ -1,12 +1,15 @@
 """Helpers to write small snapshots and to compare results."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +53,29 @@ def assert_rows(result: DataFrame | pa.Table, expected: object, *columns: str) -
     assert not extra and not missing, f"unexpected: {extra[:5]}, missing: {missing[:5]}"
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the machine going down."""
+
+
+@contextmanager
+def stopping_at(owner: object, step: str) -> Iterator[None]:
+    """Make the enclosed job stop when it reaches a function, and insist that it gets there."""
+    with patch.object(owner, step, side_effect=Stop), pytest.raises(Stop):
+        yield
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the tables of a snapshot folder."""
     with duckdb.connect() as connection:
