@@ -238,7 +238,10 @@ def export_docs(spark: SparkSession, args: Namespace) -> None:
     root = VersionedTable(spark, args.doc_root, SCHEMAS["doc_files"]).latest()
     if root is None:
         raise InvalidInput(f"nothing has been published in {args.doc_root}")
-    export_files(root, args.output)
+    skipped = export_files(root, args.output)
+    if not skipped.isEmpty():
+        print(f"{skipped.count()} files were left out, among them:")
+        skipped.show(truncate=False)
 
 
 def build_parser() -> ArgumentParser:

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers don't offer."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +24,18 @@ class Folder:
         """Whether a file or folder exists below this one."""
         return self._fs.exists(self._to_hadoop(f"{self.path}/{relative_path}"))
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when Spark's JVM ends."""
-        if self._fs.exists(self._location):
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Folder):
+    """A folder made here and now under a unique name. It is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/repolink-{uuid4().hex}")
         self._fs.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and all that has been put into it."""
+        self._fs.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._fs.deleteOnExit(self._location)

@@ -36,6 +36,13 @@ def last_segment(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def parent_folders(path: Column) -> Column:
+    """The paths of all folders above a path."""
+    segments = F.split(path, "/")
+    above = F.slice(segments, 1, F.size(segments) - 1)
+    return F.transform(above, lambda _, i: F.array_join(F.slice(segments, 1, i + 1), "/"))
+
+
 def repo_basename(path: Column) -> Column:
     """A repository's name: its path's last segment, ignoring one trailing slash."""
     return last_segment(F.regexp_replace(path, r"/\z", ""))

@@ -25,7 +25,9 @@ def is_plain_release(tag: Column) -> Column:
 def version_key(tag: Column) -> Column:
     """A key that orders tags without their file-like suffix, then whole, then by bytes."""
     stem = F.regexp_replace(tag, _FILE_SUFFIX, "")
-    return F.concat(_runs_key(stem), _runs_key(tag), tag)
+    # Most tags are their own stem, and are encoded only once.
+    runs = F.when(tag.rlike(_FILE_SUFFIX), F.concat(_runs_key(stem), _runs_key(tag)))
+    return F.concat(runs.otherwise(F.repeat(_runs_key(tag), 2)), tag)
 
 
 def numbers_key(release: Column) -> Column:

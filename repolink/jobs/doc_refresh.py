@@ -63,9 +63,13 @@ class DocRefresh:
     def results(self) -> DataFrame:
         """Whether each order's build succeeded."""
         return self._store(
-            "build_results", lambda: publishing.build_results(self.orders, self._files)
+            "build_results", lambda: publishing.build_results(self.orders, self.work_trees)
         )
 
+    def work_tree(self, identifier: str) -> DataFrame:
+        """One project's work tree. Parquet's statistics let the read skip other projects' pages."""
+        return self.work_trees.where(F.col("identifier") == identifier)
+
     def publish(self) -> DataFrame:
         """Run the whole refresh and return the new documentation root.
 
@@ -83,15 +87,14 @@ class DocRefresh:
             "doc_root",
             lambda: publishing.publish_docs(old_root, purged, self.results, self.work_trees),
         )
-        self.commit_markers()
+        self.commit_markers(self.results)
         entries = audit.doc_entries(self.plan).unionByName(audit.failure_entries(self.results))
         self.run.log(audit.DOCS_JOB, entries)
         return root
 
-    def commit_markers(self) -> DataFrame:
+    def commit_markers(self, results: DataFrame) -> DataFrame:
         """Store the marker table with successful builds merged in and purged entries dropped."""
-        purged = purged_entries(self.plan)
-        merged = publishing.commit_markers(self.published, purged, self.results)
+        merged = publishing.commit_markers(self.published, purged_entries(self.plan), results)
         return self._store("markers", merged)
 
     def purge_only(self) -> DataFrame:

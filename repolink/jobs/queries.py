@@ -13,6 +13,8 @@ from repolink.jobs.link_sync import sync_links
 from repolink.jobs.nightly import reconcile
 from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
+from repolink.plans.docs import build_orders
+from repolink.plans.publishing import build_results
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sources.snapshot import Snapshot
 
@@ -47,7 +49,9 @@ def prepare_docs(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOC
 
 def commit_markers(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
     """The marker table after a refresh: successful builds move their marker, failed ones don't."""
-    return _refresh(spark, folder, docs).commit_markers()
+    refresh = _refresh(spark, folder, docs)
+    files = refresh.snapshot["repo_files"]
+    return refresh.commit_markers(build_results(build_orders(refresh.plan, files), files))
 
 
 def purge_orphan_docs(

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.paths import non_empty
-from repolink.operators.entitlement import project_names, role_holders
+from repolink.operators.entitlement import all_addresses, loose_address, project_names, role_holders
 from repolink.operators.forges import HashedForge
 from repolink.operators.links import link_paths
-from repolink.reports.identities import all_addresses, loose_address, similar_project_names
+from repolink.operators.similarity import similar_project_names
 from repolink.scaling import (
     matching,
     materialize,

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from repolink.operators.pools import Pools
 from repolink.scaling import (
@@ -31,10 +30,12 @@ from repolink.scaling import (
     with_position,
 )
 
-_ASSIGNED = "pool string, name string, project_id bigint, path string, type string, chunk bigint"
+_RESULT = ("name", "project_id", "path", "type", "turn")
 
 
-def assign_first_come(pools: Pools, queue_by: str = "path", task_rows: int = TASK_ROWS) -> DataFrame:
+def assign_first_come(
+    pools: Pools, queue_by: str = "path", task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Give each project at most one path and each path at most one project.
 
     Args:
@@ -43,10 +44,11 @@ def assign_first_come(pools: Pools, queue_by: str = "path", task_rows: int = TAS
         task_rows: The size above which a contest is split over several tasks.
 
     Returns:
-        The pool, name, project_id, path and type of each link to make.
+        The name, project_id, path and type of each link to make, and the path's value of
+        ``queue_by`` as ``turn``.
     """
-    entries = _entries(pools, queue_by)
-    contests = materialize(_summarize(entries), "contests")
+    entries = materialize(_entries(pools, queue_by), "entries")
+    contests = _summarize(entries)
     real = contests.where(~F.col("walkover"))
     small = real.where(F.col("size") <= task_rows)
     large = real.where(F.col("size") > task_rows)
@@ -54,22 +56,26 @@ def assign_first_come(pools: Pools, queue_by: str = "path", task_rows: int = TAS
     assigned = [_walkovers(contests), _play(matching(entries, small, "contest"))]
     if not large.isEmpty():
         assigned.append(_play_in_chunks(matching(entries, large, "contest"), task_rows))
-    return union_all(assigned).select("pool", "name", "project_id", "path", "type")
+    return union_all(assigned).select(*_RESULT)
 
 
 def _entries(pools: Pools, queue_by: str) -> DataFrame:
     """The claims (with a project_id) and the queued paths (without one) of every contest."""
+    firsts = {"turn": queue_by, "name": "name", "type": "type"}
     paths = (
         pools.claimed_repos()
         .groupBy("pool", "path")
-        .agg(F.min(queue_by).alias("turn"), F.min("name").alias("name"), F.min("type").alias("type"))
+        .agg(*[F.min(column).alias(name) for name, column in firsts.items()])
     )
     entries = union_all([paths, pools.claims.drop("roles")])
     # Merging contests never changes their outcome. So a hash can stand for the name, and all
     # names that are tied to another by a common path simply play in one contest.
-    entries = with_match_flag(entries, pools.repos.where("shares_path"), "name", "tied")
-    contest = F.when(F.col("tied"), 0).otherwise(F.xxhash64("name"))
-    return entries.withColumns({"contest": contest, "chunk": F.lit(0).cast("bigint")}).drop("tied")
+    contest = F.xxhash64("name")
+    tied = pools.repos.where("shares_path")
+    if not tied.isEmpty():
+        entries = with_match_flag(entries, tied, "name", "tied")
+        contest = F.when(F.col("tied"), 0).otherwise(contest)
+    return entries.withColumns({"contest": contest, "chunk": F.lit(0)})
 
 
 def _summarize(entries: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def _summarize(entries: DataFrame) -> DataFrame:
     return entries.groupBy("contest").agg(
         F.count("*").alias("size"),
         (one_pool & (one_project | one_path)).alias("walkover"),
-        F.min(F.when(is_claim, F.struct("project_id", "pool", "name", "type"))).alias("claim"),
+        F.min(F.when(is_claim, F.struct("project_id", "name", "type"))).alias("claim"),
         F.min(F.when(~is_claim, F.struct("turn", "path", "type"))).alias("offer"),
     )
 
@@ -89,7 +95,7 @@ def _summarize(entries: DataFrame) -> DataFrame:
 def _walkovers(contests: DataFrame) -> DataFrame:
     link_type = F.coalesce("claim.type", "offer.type").alias("type")
     walkovers = contests.where("walkover")
-    return walkovers.select("claim.pool", "claim.name", "claim.project_id", "offer.path", link_type)
+    return walkovers.select("claim.name", "claim.project_id", "offer.path", link_type, "offer.turn")
 
 
 def _play(entries: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ def _play(entries: DataFrame) -> DataFrame:
                 claim = min(open_claims, key=lambda claim: queues[claim["pool"]][0][0])
                 _, offer = queues[claim["pool"]].popleft()
                 link_type = offer["type"] if claim["type"] is None else claim["type"]
-                yield claim | {"path": offer["path"], "type": link_type}
+                yield claim | {"path": offer["path"], "type": link_type, "turn": offer["turn"]}
 
     def play_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -114,12 +120,12 @@ def _play(entries: DataFrame) -> DataFrame:
         for some_links in batched(links, 10_000):
             yield pa.RecordBatch.from_pylist(some_links, arrow_schema)
 
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_ASSIGNED))
+    entries = entries.select("contest", "chunk", "pool", *_RESULT)
+    arrow_schema = to_arrow_schema(entries.schema)
     return (
         entries.repartition("contest", "chunk")
         .sortWithinPartitions("contest", "chunk", F.asc_nulls_first("project_id"), "turn")
-        .select("contest", *arrow_schema.names)
-        .mapInArrow(play_partition, _ASSIGNED)
+        .mapInArrow(play_partition, entries.schema)
     )
 
 
@@ -131,7 +137,7 @@ def _play_in_chunks(entries: DataFrame, task_rows: int) -> DataFrame:
     repeats until none changes. The first chunk is right at once and each pass settles at least
     one more; in practice errors fade quickly and a few passes settle all.
     """
-    is_claim = F.isnotnull("project_id")
+    entries, is_claim = materialize(entries, "entries"), F.isnotnull("project_id")
     queued = with_position(entries.where(~is_claim), ["pool"], ["turn"])
     queues = materialize(queued.select("pool", "position", "turn", "path", "type"), "queues")
     claims = materialize(_cut_into_chunks(entries.where(is_claim), task_rows), "chunks")

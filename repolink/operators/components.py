@@ -10,7 +10,7 @@ from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.scaling import TASK_ROWS, materialize, skew_join
@@ -76,9 +76,13 @@ def _label_components(edges: DataFrame, task_rows: int) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: whichever of it and its neighbours draws the lowest hash."""
-    tickets = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"]
-    seen = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("best"))
-    return seen.groupBy("node").agg(F.min("best")["id"].alias("leader"))
+
+    def ticket(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    winner = F.when(ticket("a") < ticket("b"), F.col("a")).otherwise(F.col("b")).alias("winner")
+    duels = edges.select(F.explode(F.array("a", "b")).alias("node"), winner)
+    return duels.groupBy("node").agg(F.min_by("winner", ticket("winner")).alias("leader"))
 
 
 def _union_find(few_edges: DataFrame) -> DataFrame:

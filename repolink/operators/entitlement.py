@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolink.functions.paths import non_empty
 from repolink.scaling import skew_join
 
 ACTIVE = 1
@@ -32,6 +33,17 @@ def default_emails(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), email.alias("email"))
 
 
+def loose_address(address: Column) -> Column:
+    """An address without case and surrounding spaces; null if nothing is left."""
+    return non_empty(F.lower(F.trim(address)))
+
+
+def all_addresses(users: DataFrame) -> DataFrame:
+    """The user_id and loose ``email`` of every address, default or not; rows may repeat."""
+    listed = users.select(F.col("id").alias("user_id"), F.explode("emails.address").alias("email"))
+    return listed.withColumn("email", loose_address(F.col("email"))).dropna(subset="email")
+
+
 def active_projects(projects: DataFrame) -> DataFrame:
     """Projects that are neither closed nor archived."""
     return projects.where(F.col("status") == ACTIVE)
@@ -77,6 +89,15 @@ def resolve_owners(repos: DataFrame, addresses: DataFrame) -> DataFrame:
     return skew_join(repos.select("path", "email").distinct(), addresses, "email")
 
 
+def match_projects(repos: DataFrame, projects: DataFrame) -> DataFrame:
+    """The path and name of each repository, with the number and lowest id of its namesakes."""
+    namesakes = projects.groupBy("name").agg(
+        F.count("*").alias("n_projects"), F.min("id").alias("first_project_id")
+    )
+    matched = skew_join(repos.select("path", "name").distinct(), namesakes, "name", "left")
+    return matched.fillna(0, "n_projects").select("path", *namesakes.columns)
+
+
 def grants_by_address(holders: DataFrame, addresses: DataFrame, projects: DataFrame) -> DataFrame:
     """Restate roles in the forges' terms: email, (project) name, project_id and role_name.
 

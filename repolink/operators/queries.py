@@ -8,7 +8,7 @@ from repolink.jobs.workspace import Run
 from repolink.operators import doc_text, entitlement, files, links, manifests, releases, targets
 from repolink.operators.assignment import assign_first_come
 from repolink.operators.files import TREE
-from repolink.operators.forges import HashedForge, NamedForge, both_forges, per_forge
+from repolink.operators.forges import Forge, HashedForge, NamedForge, both_forges, per_forge
 from repolink.operators.pools import joint_pools
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sources.snapshot import Snapshot
@@ -48,6 +48,16 @@ def resolve_repo_owners(
     return owners.select("forge", "path", "email", "user_id")
 
 
+def match_projects(
+    spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC
+) -> DataFrame:
+    """How many projects have each repository's name, which shows unmatched and ambiguous ones."""
+    return per_forge(
+        both_forges(Snapshot(spark, folder), sync),
+        lambda forge: entitlement.match_projects(forge.repos, forge.projects),
+    )
+
+
 def authorized_pairs(
     spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC
 ) -> DataFrame:
@@ -71,10 +81,24 @@ def named_candidates(
     return NamedForge(Snapshot(spark, folder), sync).candidates
 
 
+def unlinked_candidates(
+    spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC
+) -> DataFrame:
+    """The candidates that could be linked right now, without deleting anything."""
+    snapshot = Snapshot(spark, folder)
+
+    def free_pairs(forge: Forge) -> DataFrame:
+        repos = links.unlinked_repos(forge.owned_repos, snapshot["repo_links"])
+        grants = links.unlinked_projects(forge.grants, snapshot["repo_links"])
+        return entitlement.candidate_pairs(repos, grants)
+
+    return per_forge(both_forges(snapshot, sync), free_pairs)
+
+
 def assign_links(spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC) -> DataFrame:
     """A whole link table from nothing: one repository of either forge per project, in order."""
     pools = joint_pools(both_forges(Snapshot(spark, folder), sync))
-    return assign_first_come(pools).drop("pool")
+    return assign_first_come(pools).drop("turn")
 
 
 def doc_targets(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS) -> DataFrame:
@@ -83,6 +107,14 @@ def doc_targets(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_D
     return targets.doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], docs.module)
 
 
+def doc_enabled_links(
+    spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
+) -> DataFrame:
+    """All links of documented projects, showing those that are passed over for an older one."""
+    all_links = Snapshot(spark, folder)["repo_links"]
+    return targets.doc_enabled_links(all_links, doc_targets(spark, folder, docs))
+
+
 def rank_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every repository's releases, numbered from the newest to the oldest."""
     return releases.rank_versions(Snapshot(spark, folder)["repo_tags"])

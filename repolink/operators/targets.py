@@ -30,6 +30,19 @@ def doc_targets(projects: DataFrame, links: DataFrame, module: str) -> DataFrame
     return named.join(first_link_per_project(links), "project_id")
 
 
+def doc_enabled_links(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every link of the targets. Only the one that ``is_source`` gets documentation built."""
+    sources = targets.select("project_id", "identifier", "link_id")
+    return skew_join(links, sources, "project_id").select(
+        F.col("id").alias("link_id"),
+        "identifier",
+        "type",
+        "root_url",
+        "is_default",
+        (F.col("id") == F.col("link_id")).alias("is_source"),
+    )
+
+
 def orphan_docs(
     published: DataFrame, projects: DataFrame, links: DataFrame, module: str
 ) -> DataFrame:

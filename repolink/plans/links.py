@@ -1,5 +1,7 @@
 """Plan a link sync, and work out the link table that the plan leads to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from repolink.operators.links import (
     with_readable_flag,
 )
 from repolink.operators.pools import pool_candidates
-from repolink.scaling import materialize, union_all
+from repolink.scaling import materialize, side_by_side, union_all
 
 LINK_PLAN = (
     "action string, reason string, link_id bigint, project_id bigint, path string, type string"
@@ -38,6 +40,13 @@ def plan_sync(forge: Forge) -> DataFrame:
     return union_all([deletes, inserts])
 
 
+def plan_syncs(forges: tuple[Forge, ...]) -> dict[str, DataFrame]:
+    """Each forge's plan by its label, as if its sync were the only one to run."""
+    steps = [partial(plan_sync, forge) for forge in forges]
+    plans = side_by_side(forges[0].snapshot.spark, steps)
+    return {forge.label: plan for forge, plan in zip(forges, plans)}
+
+
 def plan_deletes(forge: Forge) -> DataFrame:
     """The plan rows of the links to delete. One that is broken and mislinked counts as broken."""
     links = forge.snapshot["repo_links"]

@@ -13,6 +13,7 @@ from repolink.plans import docs as doc_plans
 from repolink.plans import links as link_plans
 from repolink.scaling import union_all
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
+from repolink.sources.published import published_entries
 from repolink.sources.snapshot import Snapshot
 
 
@@ -62,17 +63,14 @@ def run_counts_guard(
     docs: DocSettings = STANDARD_DOCS,
 ) -> DataFrame:
     """Each job's pending work by action, and whether it would be refused for deleting too much."""
-    run, snapshot = Run.trial(spark), Snapshot(spark, folder)
+    snapshot = Snapshot(spark, folder)
+    sync_plans, doc_plan = _all_plans(snapshot, sync, docs)
     counts = {
-        forge.label: guard.sync_counts(
-            store_sync_plan(run, forge), snapshot["repo_links"], sync.max_delete_fraction
-        )
-        for forge in both_forges(snapshot, sync)
+        job: guard.sync_counts(plan, snapshot["repo_links"], sync.max_delete_fraction)
+        for job, plan in sync_plans.items()
     }
-    refresh = DocRefresh(run, snapshot, docs)
-    counts[audit.DOCS_JOB] = guard.refresh_counts(
-        refresh.plan, refresh.published, docs.max_purge_fraction
-    )
+    published = published_entries(snapshot["doc_files"])
+    counts[audit.DOCS_JOB] = guard.refresh_counts(doc_plan, published, docs.max_purge_fraction)
     return union_all(rows.select(F.lit(job).alias("job"), "*") for job, rows in counts.items())
 
 
@@ -83,8 +81,17 @@ def audit_log(
     docs: DocSettings = STANDARD_DOCS,
 ) -> DataFrame:
     """What each of the three jobs decides on the snapshot as it is, in one log."""
-    run, snapshot = Run.trial(spark), Snapshot(spark, folder)
-    for forge in both_forges(snapshot, sync):
-        run.log(forge.label, audit.link_entries(link_plans.plan_sync(forge)))
-    run.log(audit.DOCS_JOB, audit.doc_entries(doc_plans.plan_refresh(snapshot, docs)))
+    run = Run.trial(spark)
+    sync_plans, doc_plan = _all_plans(Snapshot(spark, folder), sync, docs)
+    for job, plan in sync_plans.items():
+        run.log(job, audit.link_entries(plan))
+    run.log(audit.DOCS_JOB, audit.doc_entries(doc_plan))
     return run.workspace.log.read().drop("run_id")
+
+
+def _all_plans(
+    snapshot: Snapshot, sync: SyncSettings, docs: DocSettings
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The link plans by forge and the documentation plan, none of which sees another's changes."""
+    sync_plans = link_plans.plan_syncs(both_forges(snapshot, sync))
+    return sync_plans, doc_plans.plan_refresh(snapshot, docs)

@@ -7,7 +7,7 @@ from repolink.functions.charsets import decode_as, detect_encoding, utf8_text
 from repolink.operators import doc_text
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file, is_visible_source
 from repolink.plans.docs import DEFAULT_GENERATOR
-from repolink.scaling import materialize, skew_join, union_all
+from repolink.scaling import matching, materialize, skew_join, union_all
 from repolink.settings import DocSettings
 
 WORK_TREES = (
@@ -24,7 +24,7 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
     """
     # Stored first, the orders have a known size. On a usual night they are few enough for Spark
     # to broadcast, and then the file contents are never shuffled.
-    builds = materialize(skew_join(orders, _tree_facts(files, settings), TREE), "builds")
+    builds = materialize(_with_tree_facts(orders, files, settings), "builds")
     is_styled = F.col("generator") == DEFAULT_GENERATOR
 
     encoding = detect_encoding(F.col("content"), settings.fallback_charsets)
@@ -48,15 +48,16 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
     )
 
 
-def _tree_facts(files: DataFrame, settings: DocSettings) -> DataFrame:
-    """For each tree, whether it ``wants_pdf``, and its ``readme`` text if it has one."""
+def _with_tree_facts(orders: DataFrame, files: DataFrame, settings: DocSettings) -> DataFrame:
+    """The orders that have a tree, with whether it ``wants_pdf`` and its ``readme`` text."""
     wants_pdf = F.bool_or(is_file(CHECKOUT, doc_text.PRINT_REQUEST)).alias("wants_pdf")
-    readmes = doc_text.readme_texts(files, settings.fallback_charsets)
-    return (
+    readmes = doc_text.readme_texts(matching(files, orders, TREE), settings.fallback_charsets)
+    trees = (
         files.groupBy(*TREE)
         .agg(wants_pdf)
         .join(readmes.select(*TREE, F.col("text").alias("readme")), list(TREE), "left")
     )
+    return skew_join(orders, trees, TREE)
 
 
 def _edited(is_styled: Column, settings: DocSettings) -> Column:

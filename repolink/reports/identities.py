@@ -1,24 +1,11 @@
-"""Accounts and names that are nearly the same, and so confuse or defeat the syncs."""
+"""Accounts that share addresses, and so make the ownership of repositories ambiguous."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolink.functions.paths import non_empty
 from repolink.operators.components import connected_groups
-from repolink.operators.entitlement import repo_owners
-from repolink.operators.similarity import near_pairs
-from repolink.scaling import TASK_ROWS, materialize, skew_join, union_all
-
-
-def loose_address(address: Column) -> Column:
-    """An address without case and surrounding spaces; null if nothing is left."""
-    return non_empty(F.lower(F.trim(address)))
-
-
-def all_addresses(users: DataFrame) -> DataFrame:
-    """The user_id and loose ``email`` of every address, default or not; rows may repeat."""
-    listed = users.select(F.col("id").alias("user_id"), F.explode("emails.address").alias("email"))
-    return listed.withColumn("email", loose_address(F.col("email"))).dropna(subset="email")
+from repolink.operators.entitlement import all_addresses, loose_address, repo_owners
+from repolink.scaling import TASK_ROWS, skew_join, union_all
 
 
 def identity_groups(
@@ -35,23 +22,11 @@ def identity_groups(
         .select(F.col("node").alias("user_id"), F.coalesce("group_id", "node").alias("group_id"))
     )
     owners = repo_owners(repos.groupBy("user_id").count(), forge_users)
-    owned = skew_join(owners.withColumn("email", loose_address(F.col("email"))), groups.keys, "email")
+    owners = owners.withColumn("email", loose_address(F.col("email")))
+    owned = skew_join(owners, groups.keys, "email")
     sizes = (
         union_all([members, owned])
         .groupBy("group_id")
         .agg(F.count("user_id").alias("n_users"), F.sum(F.nvl("count", F.lit(0))).alias("n_repos"))
     )
     return skew_join(members, sizes, "group_id").select("user_id", *sizes.columns)
-
-
-def similar_project_names(repos: DataFrame, projects: DataFrame, max_edits: int = 2) -> DataFrame:
-    """For each repo_name that no project has, every project_name that is near it, ignoring case."""
-    project_names = projects.select("name").distinct()
-    unmatched = repos.select("name").distinct().join(project_names, "name", "left_anti")
-    probes = unmatched.select(F.col("name").alias("repo_name"), F.lower("name").alias("probe"))
-    probes = materialize(probes, "unmatched")
-    words = project_names.select(F.col("name").alias("project_name"), F.lower("name").alias("word"))
-
-    pairs = near_pairs(probes.select("probe"), words.select("word"), max_edits)
-    spelled = skew_join(skew_join(pairs, probes, "probe"), words, "word")
-    return spelled.select("repo_name", "project_name", "distance")

@@ -4,15 +4,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repolink.operators import similarity
 from repolink.operators.forges import Forge, both_forges, per_forge
 from repolink.operators.pools import joint_pools, pools_by_forge
 from repolink.operators.releases import latest_release
 from repolink.operators.targets import doc_targets
 from repolink.plans.docs import due_builds, plan_refresh
-from repolink.plans.links import plan_sync
+from repolink.plans.links import plan_syncs
 from repolink.reports import candidates, identities, links, releases, trees
 from repolink.reports import docs as doc_reports
-from repolink.scaling import materialize
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sources.published import published_entries
 from repolink.sources.snapshot import Snapshot
@@ -87,9 +87,10 @@ def flapping_links(
 ) -> DataFrame:
     """Links that a sync deletes and makes again on every run, since their directory is gone."""
     snapshot = Snapshot(spark, folder)
+    forges, dirs = both_forges(snapshot, sync), snapshot["storage_dirs"]
+    plans = plan_syncs(forges)
     return per_forge(
-        both_forges(snapshot, sync),
-        lambda forge: links.flapping_links(plan_sync(forge), snapshot["storage_dirs"], forge.family),
+        forges, lambda forge: links.flapping_links(plans[forge.label], dirs, forge.family)
     )
 
 
@@ -121,7 +122,7 @@ def similar_project_names(
     """The project names that unmatched repositories probably meant, up to two typos away."""
     snapshot = Snapshot(spark, folder)
     repos = per_forge(both_forges(snapshot, sync), lambda forge: forge.repos)
-    return identities.similar_project_names(repos, snapshot["tracker_projects"])
+    return similarity.similar_project_names(repos, snapshot["tracker_projects"])
 
 
 def release_lag(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS) -> DataFrame:
@@ -132,6 +133,16 @@ def release_lag(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_D
     return releases.release_lag(targets, published, snapshot["repo_tags"])
 
 
+def retagged_releases(
+    spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
+) -> DataFrame:
+    """Published releases whose tag was made anew, which a marker can't show."""
+    snapshot = Snapshot(spark, folder)
+    targets = doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], docs.module)
+    published = published_entries(snapshot["doc_files"])
+    return releases.retagged_releases(targets, published, snapshot["repo_tags"])
+
+
 def version_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repositories where a suffix or an old ``v`` prefix outranks the highest plain release."""
     return releases.version_order_conflicts(Snapshot(spark, folder)["repo_tags"])

@@ -15,9 +15,9 @@ SKETCH_BITS = 14
 
 def release_lag(targets: DataFrame, published: DataFrame, tags: DataFrame) -> DataFrame:
     """For each target with releases: its marker, its latest tag and the releases between them."""
-    marked = targets.select("identifier", "root_url").join(markers_of(published), "identifier", "left")
-    marked = materialize(marked, "targets")
-    ranks = materialize(rank_versions(matching(tags, marked, "root_url")), "ranks")
+    marked = targets.join(markers_of(published), "identifier", "left")
+    marked = materialize(marked.select("identifier", "root_url", "marker"), "targets")
+    ranks = rank_versions(matching(tags, marked, "root_url"))
     rank = F.col("version_rank")
     latest = ranks.where(rank == 1).select("root_url", F.col("tag").alias("latest_tag"))
     state = (
@@ -29,10 +29,29 @@ def release_lag(targets: DataFrame, published: DataFrame, tags: DataFrame) -> Da
     with_latest = skew_join(marked, latest, "root_url")
     marker_ranks = ranks.withColumnRenamed("tag", "marker")
     return skew_join(with_latest, marker_ranks, ["root_url", "marker"], "left").select(
-        "identifier", "marker", "latest_tag", state.alias("state"), (rank - 1).alias("releases_behind")
+        "identifier",
+        "marker",
+        "latest_tag",
+        state.alias("state"),
+        (rank - 1).alias("releases_behind"),
     )
 
 
+def retagged_releases(targets: DataFrame, published: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each target whose marker names a tag that was seen with more than one date.
+
+    A refresh compares only the names of tags, so such a site may show code that the tag no longer
+    points to. Removing its marker has it rebuilt.
+    """
+    remade = (
+        tags.groupBy("root_url", "tag")
+        .agg(F.min("tagged_at").alias("first_made"), F.max("tagged_at").alias("last_made"))
+        .where(F.col("first_made") < F.col("last_made"))
+    )
+    marked = targets.join(published, "identifier")
+    return skew_join(marked, remade, ["root_url", "tag"]).select("identifier", *remade.columns)
+
+
 def version_order_conflicts(tags: DataFrame) -> DataFrame:
     """Repositories whose latest release, in version order, is not their highest plain one.
 

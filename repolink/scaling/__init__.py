@@ -1,8 +1,9 @@
 """Building blocks that keep tasks small when one key holds a large share of the rows."""
 
+from repolink.scaling.concurrency import side_by_side
 from repolink.scaling.joins import matching, not_matching, skew_join, union_all, with_match_flag
 from repolink.scaling.ranking import with_position
-from repolink.scaling.scratch import materialize, scratch_path
+from repolink.scaling.scratch import materialize, scratch_path, scratch_scope
 
 # About how many rows a sequential algorithm may hold in the memory of one task.
 TASK_ROWS = 200_000
@@ -13,6 +14,8 @@ __all__ = [
     "materialize",
     "not_matching",
     "scratch_path",
+    "scratch_scope",
+    "side_by_side",
     "skew_join",
     "union_all",
     "with_match_flag",

@@ -1,14 +1,18 @@
 """Intermediate tables on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repolink.errors import InvalidInput
-from repolink.folders import Folder
+from repolink.folders import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,14 +31,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own scratch folder, which ends with it."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _application_folders:
-        folder = Folder(spark, f"{shared}/repolink-{uuid4().hex}")
-        folder.create_temporary()
-        _application_folders[owner] = folder.path
-    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex}"
+    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, as an endless stream must."""
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -47,3 +57,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        folder = TemporaryFolder(spark, shared)
+        folder.remove_at_exit()
+        _application_folders[owner] = folder.path
+    return _application_folders[owner]

@@ -7,35 +7,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolink.errors import InvalidInput
-from repolink.functions.paths import is_plain
+from repolink.functions.paths import is_plain, parent_folders
+from repolink.scaling import matching, materialize, skew_join
 
+_MAX_NAME_BYTES = 255
 
-def export_files(files: DataFrame, folder: str) -> int:
-    """Write each ``path`` with a readable ``content`` below a new folder, and count the files.
+
+def export_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each unique ``path`` and its ``content`` below a new folder.
 
     The folder must be on a mount that the executors share, and must not exist. Point the web
     server at it once this returns; nothing that is being served is touched.
 
-    Raises:
-        InvalidInput: Some path could lead out of the folder. Paths hold tags and file names that
-            repository owners choose, so they aren't trusted. Nothing has been written then.
+    Returns:
+        The ``path`` of each file that was left out, and the ``reason``. Paths hold tags and file
+        names that repository owners choose, so one that could lead out of the folder is skipped
+        rather than trusted, and it doesn't hold up the other projects' sites.
     """
-    unsafe = files.where(~is_plain(F.col("path"))).select("path").first()
-    if unsafe:
-        raise InvalidInput(f"refusing to write to the path {unsafe.path!r}")
     os.makedirs(folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in batch.filter(batch["reason"].is_null()).to_pylist():
                 target = os.path.join(folder, row["path"]).encode()
                 os.makedirs(os.path.dirname(target), exist_ok=True)
-                # Without truncation, a second attempt at a task can only write the same bytes again.
+                # Without truncation, a second attempt at a task only writes the same bytes again.
                 with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o664), "wb") as file:
                     file.write(row["content"])
-            yield pa.record_batch({"n_files": [batch.num_rows]})
-
-    readable = files.select("path", "content").dropna()
-    written = readable.mapInArrow(write_partition, "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+            yield batch.select(["path", "reason"]).drop_null()
+
+    skipped = _with_skip_reason(files).mapInArrow(write_partition, "path string, reason string")
+    return materialize(skipped, "skipped")
+
+
+def _with_skip_reason(files: DataFrame) -> DataFrame:
+    path = F.col("path")
+    folders = files.select(F.explode(parent_folders(path)).alias("path"))
+    clashes = matching(files.select("path", F.lit(True).alias("is_folder")), folders, "path")
+    too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
+    reason = (
+        F.when(~is_plain(path) | path.contains("\0") | too_long, "bad_path")
+        .when(F.col("is_folder"), "also_a_folder")
+        .when(F.isnull("content"), "unreadable")
+    )
+    flagged = skew_join(files, materialize(clashes, "clashes"), "path", "left")
+    return flagged.select("path", "content", reason.alias("reason"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repolink.scaling import scratch_path
+from repolink.scaling import scratch_path, scratch_scope
 from repolink.sinks.tables import KeyedTable
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import STRICT_READ, Snapshot
@@ -31,6 +31,10 @@ class StreamJob(ABC):
         self.snapshot = snapshot
         self.spark = snapshot.spark
         self.folder = folder
+        self._is_prepared = False
+
+    def prepare(self) -> None:
+        """Work out, once per job, whatever every batch needs from the fixed tables."""
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job. Aggregates emit only the groups that a batch changed."""
@@ -56,13 +60,16 @@ class StreamJob(ABC):
 
     def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
         """Follow a landing folder: at an interval such as "1 minute", or else until it is done."""
+        if not self._is_prepared:
+            self.prepare()
+            self._is_prepared = True
         reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**STRICT_READ)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(reader.parquet(landing))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch-{number}"))
+            .foreachBatch(self._handle)
             .trigger(**trigger)
             .start()
         )
@@ -85,6 +92,10 @@ class StreamJob(ABC):
         small_columns = [name for name, kind in rows.dtypes if kind != "binary"]
         return F.pmod(F.xxhash64(*small_columns), F.lit(n_batches))
 
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, f"batch-{number}")
+
 
 class UpsertJob(StreamJob):
     """A job whose result has one row per key, of which each batch rewrites a few.

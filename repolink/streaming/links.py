@@ -1,6 +1,8 @@
-"""Jobs on the streams of new repositories and new links."""
+"""Jobs on the streams of new repositories and new links.
 
-from functools import cached_property
+Each batch first narrows the fixed tables to the keys that it mentions. A small batch is broadcast
+for that, so the large tables are scanned but not shuffled again and again.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,14 @@ from repolink.operators.entitlement import project_names
 from repolink.operators.forges import HashedForge, both_forges, per_forge
 from repolink.operators.links import (
     broken_links,
+    link_paths,
     mislinked_links,
+    required_dirs,
     unlinked_projects,
-    unlinked_repos,
 )
 from repolink.operators.pools import pool_candidates
 from repolink.plans.links import link_faults
-from repolink.scaling import materialize, skew_join
+from repolink.scaling import matching, materialize, not_matching, skew_join, union_all
 from repolink.settings import SyncSettings
 from repolink.sinks.tables import AppendTable
 from repolink.sources.snapshot import Snapshot
@@ -39,6 +42,11 @@ class HashedAttach(StreamJob):
             self.spark, f"{folder}/attachments", "repo_id bigint, project_id bigint, path string"
         )
 
+    def prepare(self) -> None:
+        grants = HashedForge(self.snapshot, self.settings).grants
+        open_grants = unlinked_projects(grants, self.snapshot["repo_links"])
+        self._open_grants = materialize(open_grants, "grants")
+
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.attachments.append(label, lambda: self._attach(batch))
 
@@ -51,23 +59,14 @@ class HashedAttach(StreamJob):
         bounds = rows.agg(F.percentile_approx("id", shares)).first()[0] or []
         return sum(((F.col("id") > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
 
-    @cached_property
-    def _open_grants(self) -> DataFrame:
-        """The grants on projects that the snapshot leaves unlinked, worked out only once."""
-        grants = HashedForge(self.snapshot, self.settings).grants
-        return materialize(unlinked_projects(grants, self.snapshot["repo_links"]), "grants")
-
     def _attach(self, batch: DataFrame) -> DataFrame:
+        forge = HashedForge(self.snapshot.replacing(hashed_repos=self.stored(batch)), self.settings)
         earlier = self.attachments.read()
-        arrived = self.snapshot.replacing(hashed_repos=self.stored(batch))
-        repos = unlinked_repos(HashedForge(arrived, self.settings).owned_repos, arrived["repo_links"])
-        pools = pool_candidates(
-            skew_join(repos, earlier, "path", "left_anti"),
-            skew_join(self._open_grants, earlier, "project_id", "left_anti"),
-        )
-        assigned = assign_first_come(pools, queue_by="repo_id")
-        ids = pools.repos.groupBy("path").agg(F.min("repo_id").alias("repo_id"))
-        return assigned.join(ids, "path")
+        held = union_all([link_paths(self.snapshot["repo_links"]), earlier])
+        repos = not_matching(forge.owned_repos, matching(held, forge.repos, "path"), "path")
+        grants = matching(self._open_grants, forge.repos, "name")
+        pools = pool_candidates(repos, skew_join(grants, earlier, "project_id", "left_anti"))
+        return assign_first_come(pools, queue_by="repo_id").withColumnRenamed("turn", "repo_id")
 
 
 class LinkChecks(StreamJob):
@@ -84,6 +83,10 @@ class LinkChecks(StreamJob):
         self.accepted = AppendTable(self.spark, f"{folder}/accepted", self.VERDICTS)
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", self.VERDICTS)
 
+    def prepare(self) -> None:
+        repos = per_forge(self.forges, lambda forge: forge.policed_repos.select("path", "name"))
+        self._policed_repos = materialize(repos, "policed")
+
     def write_batch(self, batch: DataFrame, label: str) -> None:
         verdicts = materialize(self._judge(self.stored(batch)), "verdicts")
         passes = F.col("verdict").isin(*self.PASSING)
@@ -93,17 +96,12 @@ class LinkChecks(StreamJob):
     def result(self) -> DataFrame:
         return self.accepted.read().unionByName(self.quarantine.read())
 
-    @cached_property
-    def _policed_repos(self) -> DataFrame:
-        repos = per_forge(self.forges, lambda forge: forge.policed_repos.select("path", "name"))
-        return materialize(repos, "policed")
-
     def _judge(self, links: DataFrame) -> DataFrame:
-        projects = self.forges[0].all_projects
-        faults = link_faults(
-            broken_links(links, self.snapshot["storage_dirs"]),
-            mislinked_links(links, projects, self._policed_repos),
-        )
+        their_projects = links.select(F.col("project_id").alias("id"))
+        projects = matching(self.forges[0].all_projects, their_projects, "id")
+        dirs = matching(self.snapshot["storage_dirs"], required_dirs(links), "path")
+        repos = matching(self._policed_repos, link_paths(links), "path")
+        faults = link_faults(broken_links(links, dirs), mislinked_links(links, projects, repos))
         verdict = (
             F.when(F.isnotnull("fault"), F.col("fault"))
             .when(F.isnull("name"), "no_project")

@@ -4,8 +4,6 @@ A sighting counts however late it comes, so there are no watermarks and the stat
 On a cluster, keep it in Spark's RocksDB state store.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +34,14 @@ class ReleaseQueue(UpsertJob):
         super().__init__(snapshot, folder)
         self.settings = settings
 
+    def prepare(self) -> None:
+        tables, module = self.snapshot, self.settings.module
+        targets = doc_targets(tables["tracker_projects"], tables["repo_links"], module)
+        readable = with_readable_flag(targets, tables["storage_dirs"], "root_url").where("readable")
+        markers = markers_of(published_entries(tables["doc_files"]))
+        watched = readable.select("identifier", "root_url").join(markers, "identifier", "left")
+        self._watched = materialize(watched, "watched")
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return latest_release(arrivals)
 
@@ -43,16 +49,6 @@ class ReleaseQueue(UpsertJob):
         due = skew_join(self._watched, self.stored(batch), "root_url")
         return due.withColumn("deleted", F.col("tag").eqNullSafe(F.col("marker")))
 
-    @cached_property
-    def _watched(self) -> DataFrame:
-        """The targets with a readable repository and their markers, worked out only once."""
-        tables = self.snapshot
-        targets = doc_targets(tables["tracker_projects"], tables["repo_links"], self.settings.module)
-        readable = with_readable_flag(targets, tables["storage_dirs"], "root_url").where("readable")
-        markers = markers_of(published_entries(tables["doc_files"]))
-        watched = readable.select("identifier", "root_url").join(markers, "identifier", "left")
-        return materialize(watched, "watched")
-
 
 class TagCatalog(UpsertJob):
     """Keeps each tag once, with when it was made, first seen and last seen, and how often."""

@@ -80,14 +80,14 @@ def pools(spark, rivals):
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 24])
 def test_assignment_equals_a_walk_through_all_pairs(rivals, pools, task_rows):
-    assigned = assign_first_come(pools, task_rows=task_rows).drop("pool")
+    assigned = assign_first_come(pools, task_rows=task_rows).drop("turn")
     assert_rows(assigned, first_come(all_pairs(*rivals)))
 
 
 def test_paths_can_queue_in_order_of_creation(rivals, pools):
     created = {path: repo_id for _, _, path, _, repo_id in sorted(rivals[0], key=lambda r: -r[4])}
     expected = first_come(all_pairs(*rivals), lambda pair: (created[pair[2]], pair[1], pair[3]))
-    assert_rows(assign_first_come(pools, queue_by="repo_id").drop("pool"), expected)
+    assert_rows(assign_first_come(pools, queue_by="repo_id").drop("turn"), expected)
 
 
 def test_one_owner_with_a_common_name_makes_no_pairs(spark):

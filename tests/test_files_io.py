@@ -83,7 +83,7 @@ def test_tag_listings(spark, tmp_path, new_snapshot):
 def test_trees_come_back_whole_from_folders_and_archives(spark, tmp_path, new_snapshot):
     folder, archive = tmp_path / "a tree", tmp_path / "a tree.zip"
     files = frame(spark, [*AWKWARD_FILES.items(), ("unreadable", None)], "doc_files")
-    assert export_files(files, str(folder)) == len(AWKWARD_FILES)
+    assert_rows(export_files(files, str(folder)), [("unreadable", "unreadable")])
     (folder / "loop").symlink_to(folder)
     (folder / "outside").symlink_to(archive)
     with ZipFile(archive, "w") as packed:
@@ -103,11 +103,12 @@ def test_a_file_name_need_not_be_utf8(tmp_path, new_snapshot):
     assert_rows(imported, [("\N{REPLACEMENT CHARACTER}.html", b"page")])
 
 
-@pytest.mark.parametrize("path", ["p/html/x-1.0.0/../../../../escaped.pdf", "/absolute"])
-def test_an_export_stays_inside_its_folder(spark, tmp_path, path):
-    with pytest.raises(InvalidInput, match="refusing"):
-        export_files(frame(spark, [(path, b"")], "doc_files"), str(tmp_path / "site"))
-    assert not os.listdir(tmp_path)
+def test_an_export_stays_inside_its_folder(spark, tmp_path):
+    bad_paths = ["p/html/x-1.0.0/../../../../escaped.pdf", f"{tmp_path}/absolute", "я" * 128, ""]
+    files = frame(spark, [(path, b"") for path in [*bad_paths, "p", "p/tag"]], "doc_files")
+    skipped = export_files(files, str(tmp_path / "site"))
+    assert_rows(skipped, [("p", "also_a_folder"), *[(path, "bad_path") for path in bad_paths]])
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [tmp_path / "site/p/tag"]
 
 
 def test_an_export_needs_a_new_folder(spark, tmp_path):

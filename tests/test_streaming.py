@@ -17,6 +17,18 @@ NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 DAY = timedelta(days=1)
 
 
+def stop_after_storing(job, landing):
+    store = job.write_batch
+
+    def store_and_stop(batch, label):
+        store(batch, label)
+        raise Stop
+
+    with patch.object(job, "write_batch", store_and_stop):
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            job.catch_up(landing)
+
+
 @pytest.fixture
 def follow(spark, tmp_path):
     """Deliver batches one by one to ever new instances of a job, and check each result.
@@ -30,17 +42,10 @@ def follow(spark, tmp_path):
         def new_job():
             return job_type(snapshot, str(tmp_path / "job"), *settings)
 
-        def store_and_stop(batch, label):
-            new_job().write_batch(batch, label)
-            raise Stop
-
         for number, (rows, expected) in enumerate(steps):
             frame(spark, rows, job_type.table).write.mode("append").parquet(landing)
             if number == 1:
-                doomed = new_job()
-                with patch.object(doomed, "write_batch", store_and_stop):
-                    with pytest.raises(StreamingQueryException, match="Stop"):
-                        doomed.catch_up(landing)
+                stop_after_storing(new_job(), landing)
             new_job().catch_up(landing)
             assert_rows(new_job().result(), expected)
 

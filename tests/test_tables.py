@@ -5,7 +5,8 @@ from unittest.mock import Mock
 import pytest
 
 from repolink.errors import InvalidInput
-from repolink.scaling import materialize
+from repolink.folders import Folder
+from repolink.scaling import materialize, scratch_scope
 from repolink.scaling.scratch import shared_folder
 from repolink.sinks.tables import AppendTable, KeyedTable, VersionedTable
 from tests.support import assert_rows, frame
@@ -58,6 +59,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def exists(file):
+        folder, _, name = file.rpartition("/")
+        return Folder(spark, folder).holds(name)
+
+    outside = materialize(spark.range(3), "numbers").inputFiles()
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3), "numbers").inputFiles()
+        assert all(map(exists, inside))
+    assert all(map(exists, outside)) and not any(map(exists, inside))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
