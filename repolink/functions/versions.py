@@ -3,12 +3,15 @@
 The order is that of GNU version sort, not SemVer: ``v1.0.0`` is above ``9.0.0``, and
 ``2.0.0-rc1`` is above ``2.0.0``, which is above ``2.0.0~rc1``. It is expressed as a string key
 whose byte order is the version order, so that Spark can sort and aggregate tags natively.
+
+In a key, a number loses its leading zeros and is preceded by one ``;`` per digit and a ``:``.
+So 7 is ``;:7`` and 10 is ``;;:10``, and a longer number is greater, however long it is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RELEASE = r"\Av?([0-9]+\.[0-9]+\.[0-9]+)"
+_RELEASE = r"\Av?[0-9]+\.[0-9]+\.[0-9]+"
 _FILE_SUFFIX = r"(?:\.[A-Za-z~][A-Za-z0-9~]*+)++\z"
 
 
@@ -22,26 +25,36 @@ def is_plain_release(tag: Column) -> Column:
     return tag.rlike(_RELEASE + r"\z")
 
 
-def version_key(tag: Column) -> Column:
-    """A key that orders tags without their file-like suffix, then whole, then by bytes."""
-    stem = F.regexp_replace(tag, _FILE_SUFFIX, "")
-    # Most tags are their own stem, and are encoded only once.
-    runs = F.when(tag.rlike(_FILE_SUFFIX), F.concat(_runs_key(stem), _runs_key(tag)))
-    return F.concat(runs.otherwise(F.repeat(_runs_key(tag), 2)), tag)
+def version_key(release: Column) -> Column:
+    """A key that orders releases without their file-like suffix, then whole, then by bytes."""
+    tail = F.substr(release, F.length(F.regexp_extract(release, _RELEASE, 0)) + 1)
+    # Most releases have no tail, and the key of that is folded into a constant.
+    tail_key = F.when(tail == "", _tail_key(F.lit(""))).otherwise(_tail_key(tail))
+    prefix = F.when(release.startswith("v"), "v").otherwise("#")
+    return F.concat(prefix, numbers_key(release), tail_key, release)
 
 
 def numbers_key(release: Column) -> Column:
     """A key that orders releases by their three numbers alone."""
-    return _runs_key(F.regexp_extract(release, _RELEASE, 1))
+    head = F.regexp_extract(release, _RELEASE, 0)
+    parts = []
+    for place in (1, 2, 3):
+        number = F.substring_index(F.substring_index(head, ".", place), ".", -1)
+        digits = F.ltrim(number, F.lit("v0"))
+        parts += [F.repeat(F.lit(";"), F.length(digits)), F.lit(":"), digits]
+    return F.concat(*parts)
+
+
+def _tail_key(tail: Column) -> Column:
+    return F.concat(_runs_key(F.regexp_replace(tail, _FILE_SUFFIX, "")), _runs_key(tail))
 
 
 def _runs_key(text: Column) -> Column:
     """Encode alternating text and digit runs so that bytes compare as the runs do.
 
     Within a text run ``~`` becomes ``!``, the run's end is ``#``, letters stay and all else is
-    prefixed with ``|``, which puts the four in that order. A number loses its leading zeros and
-    is preceded by one ``;`` per digit and a ``:``, so longer numbers are greater, however long.
-    For example ``v1.10`` becomes ``v#;:1|.#;;:10#``. No key is the beginning of another.
+    prefixed with ``|``, which puts the four in that order. For example ``-rc10`` becomes
+    ``|-rc#;;:10#``. No key is the beginning of another, so keys can be joined.
     """
     ranked = F.replace(F.regexp_replace(text, r"[^A-Za-z0-9~]", "|$0"), F.lit("~"), F.lit("!"))
     number_or_missing_last = r"(?=[0-9])0*([0-9]*)|\z(?<![0-9])"

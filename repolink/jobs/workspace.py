@@ -19,7 +19,9 @@ from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import Snapshot
 
 TABLES = {
-    "named_repos": "line string, copies bigint, name string, path string, type string, email string",
+    "named_repos": (
+        "line string, copies bigint, name string, path string, type string, email string"
+    ),
     "named_rejects": "line string, copies bigint, reason string",
     "link_plans": LINK_PLAN,
     "links": (

@@ -83,6 +83,7 @@ def _log_likelihoods(model: DataFrame) -> tuple[list[str], np.ndarray]:
     counts = {(row.charset, row.byte): row.n for row in model.collect()}
     names = [name for name in CHARSETS if (name, _FIRST_HIGH_BYTE) in counts] or [CHARSETS[0]]
     high_bytes = range(_FIRST_HIGH_BYTE, 256)
-    smoothed = np.array([[counts.get((name, byte), 0) + 1 for byte in high_bytes] for name in names])
+    seen = [[counts.get((name, byte), 0) for byte in high_bytes] for name in names]
+    smoothed = np.array(seen) + 1
     weights = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     return names, np.pad(weights, ((0, 0), (_FIRST_HIGH_BYTE, 0)))

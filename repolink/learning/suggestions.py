@@ -95,14 +95,15 @@ def suggest(repos: DataFrame, leads: DataFrame, model: DataFrame) -> DataFrame:
     score = (F.col("n_hits") + prior) / (F.col("n_leads") + 1)
     scored = leads.join(model, list(FEATURES), "left").fillna(0, ["n_leads", "n_hits"])
     choice = F.min(F.struct(-score, "project_id", score.alias("score"))).alias("choice")
-    best = scored.groupBy("repo_id").agg(choice)
-    return repos.join(best, "repo_id", "left").select("repo_id", "choice.project_id", "choice.score")
+    best = scored.groupBy("repo_id").agg(choice).select("repo_id", "choice.*")
+    return repos.join(best, "repo_id", "left").select("repo_id", "project_id", "score")
 
 
 def held_out_hit_rates(forge: HashedForge, suggestions: DataFrame, known: DataFrame) -> DataFrame:
     """The hit rate of the model on held-out repositories, beside that of exact name matching."""
     namesakes = _representatives(project_names(forge.all_projects), "name")
-    methods = {"model": suggestions, "exact_name": skew_join(forge.repos, namesakes, "name", "left")}
+    by_exact_name = skew_join(forge.repos, namesakes, "name", "left")
+    methods = {"model": suggestions, "exact_name": by_exact_name}
     guesses = union_all(
         rows.select(F.lit(method).alias("method"), "repo_id", "project_id")
         for method, rows in methods.items()

@@ -9,5 +9,6 @@ SELECT identifier, t.root_url, p.tag,
 FROM plan_doc_refresh p
 JOIN doc_targets t USING (identifier)
 LEFT JOIN repo_files f
-    ON f.root_url = t.root_url AND f.tag = p.tag AND f.origin = 'checkout' AND f.path = 'valadoc_env'
+    ON f.root_url = t.root_url AND f.tag = p.tag
+    AND f.origin = 'checkout' AND f.path = 'valadoc_env'
 WHERE action = 'build'

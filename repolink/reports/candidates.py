@@ -111,7 +111,7 @@ def forge_contention(pools: Pools, links: DataFrame) -> DataFrame:
 def role_removal_impact(pools: Pools, roles: tuple[str, ...]) -> DataFrame:
     """Per forge and allowed role_name: the candidates that it supports, and those that need it."""
     cells = [(forge.label, role) for forge in (HashedForge, NamedForge) for role in roles]
-    # A claim's roles are a subset of the allow-list, so these totals are few however large the data.
+    # A claim's roles are a subset of the allow-list, so there are only a few such totals.
     by_roles = (
         pools.sized_claims()
         .groupBy("forge", F.sort_array("roles").alias("roles"))

@@ -51,9 +51,7 @@ def storage_reconciliation(repos: DataFrame, dirs: DataFrame, links: DataFrame)
 
 def link_conflict_groups(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each link that shares a project or path with another, with its whole tangle's id and size."""
-    by_project = links.select(
-        F.col("id").alias("node"), F.lit("project").alias("kind"), F.col("project_id").cast("string")
-    )
+    by_project = links.select("id", F.lit("project"), F.col("project_id").cast("string"))
     by_path = link_paths(links).select("link_id", F.lit("path"), "path")
     groups = connected_groups(by_project.union(by_path).toDF("node", "kind", "value"), task_rows)
 

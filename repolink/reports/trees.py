@@ -40,7 +40,9 @@ def release_tree_changes(builds: DataFrame, files: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("tag") == F.col(side), F.col(column)))
 
     old, new = of_side("marker", "digest"), of_side("due", "digest")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "modified")
+    change = (
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "modified")
+    )
     changes = (
         skew_join(digests, sides, TREE)
         .groupBy(*pair, "path")
@@ -73,10 +75,12 @@ def package_closure(files: DataFrame, latest: DataFrame, fallbacks: Sequence[str
     provides = matching(skew_join(bindings, latest, TREE, "left_semi"), needs, "package")
     provides = materialize(provides.select("root_url", "package").distinct(), "provides")
 
-    edges = skew_join(provides.toDF("root_url", "source"), needs.toDF("root_url", "target"), "root_url")
-    indirect = skew_join(needs.toDF("root_url", "source"), shortest_paths(edges), "source")
+    edges = skew_join(provides, needs.toDF("root_url", "target"), "root_url")
+    chains = shortest_paths(edges.withColumnRenamed("package", "source"))
+    onward = chains.withColumnRenamed("target", "package")
+    indirect = skew_join(needs.toDF("root_url", "source"), onward, "source")
     reached = (
-        union_all([needs.withColumn("hops", F.lit(0)), indirect.withColumnRenamed("target", "package")])
+        union_all([needs.withColumn("hops", F.lit(0)), indirect])
         .groupBy("root_url", "package")
         .agg((F.min("hops") + 1).alias("depth"))
     )

@@ -56,9 +56,10 @@ def scan_files(locations: DataFrame) -> DataFrame:
     work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
     n_tasks = max(_n_cores(listing), work // _BYTES_PER_TASK)
     # Ranges keep an archive's files together, yet spread a huge one over many tasks.
-    spread = listing.repartitionByRange(n_tasks, "location", "name").sortWithinPartitions("location")
+    spread = listing.repartitionByRange(n_tasks, "location", "name")
+    files = _read_files(spread.sortWithinPartitions("location"))
     path = F.make_valid_utf8(F.col("name").cast("string")).alias("path")
-    return _read_files(spread).select(*locations.drop("location").columns, path, "content")
+    return files.select(*locations.drop("location").columns, path, "content")
 
 
 def _list_files(locations: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ damaged and wrongly encoded texts are made up for the tests too.
 from datetime import UTC, datetime, timedelta
 from random import Random
 
+Tables = dict[str, list[tuple]]
+
 NAMES = ["alpha", "Alpha", "twin", "twin", "Жук", "жук", "h1.git", "", "a $1\\ 'b'", "x\nRECURSIVE"]
 EMAILS = ["a@x", "a@x", "A@x", " a@x", "b@x", "c@x", "d@x", "e@x", "Я@x", "я@x", "", " ", None]
 ROLES = ["Manager", "Manager", "Менеджер", "Major", "manager", "Manager ", "Developer"]
@@ -36,7 +38,7 @@ LINES = {
     "latex/refman.tex": [r"\usepackage{babel}\usepackage{babel}", r"% \usepackage{babel} $1", ""],
 }
 PROSE = ["see http://a.b/c, https://", "HTTP://no\thttp://x<y>&z", '$1 \\ "q"', "Привет ", ""]
-HREFS = ["a.html", "a.html#x", "?q", "./b/../a.html", "../../../z", "b//", "/abs", "m:x", "..", "#:"]
+HREFS = "a.html a.html#x ?q ./b/../a.html ../../../z b// /abs m:x .. #:".split()
 CHECKOUT_PATHS = [
     *("README", "ReadMe.md", "readme/x", "valadoc_env", "Makefile", "doxygen.conf", ".hg/x"),
     *("src/a.vala", "src2/a.vala", "src/.b/gee.vapi", "io.vapi", "v/net.vapi", "B.Ж.TXT", "a.b/c"),
@@ -44,14 +46,15 @@ CHECKOUT_PATHS = [
 TOOL_PATHS = [*LINES, "README", "footer.html", "latex/refman.pdf", "html/.x", "html/sub/a.html"]
 
 
-def awkward_tables(seed: int, root: str = "/g") -> dict[str, list[tuple]]:
+def awkward_tables(seed: int, root: str = "/g") -> Tables:
     """The rows of every table. With the default root, the two forges even share some paths."""
     rng = Random(seed)
     project_ids = [-64, 0, *range(1, 68), 2**62]
     identifiers = [".hidden", "P2", *[f"p{n}" for n in range(2, len(project_ids))]]
     hashes = [f"h{n}" for n in range(70)]
     folders = [
-        rng.choice(["", "t/", "u/", "u/v/"]) + name + rng.choice(["", "", "/"]) for name in NAMES * 4
+        rng.choice(["", "t/", "u/", "u/v/"]) + name + rng.choice(["", "", "/"])
+        for name in NAMES * 4
     ]
     paths = [f"/g/{name}.git" for name in hashes[::2]] + [f"{root}/{name}" for name in folders[::2]]
 
@@ -66,12 +69,14 @@ def awkward_tables(seed: int, root: str = "/g") -> dict[str, list[tuple]]:
     roots = sorted({link[3] for link in tables["repo_links"]} - {None})
     tables["repo_tags"] = [tag for root_url in roots for tag in _sightings(rng, root_url)]
     trees = sorted({tag[:2] for tag in tables["repo_tags"]} | {(url, TAGS[0]) for url in roots})
-    tables["repo_files"] = [file for tree in trees if rng.random() < 0.9 for file in _tree(rng, tree)]
+    tables["repo_files"] = [
+        file for tree in trees if rng.random() < 0.9 for file in _tree(rng, tree)
+    ]
     tables["doc_files"] = _doc_files(rng, [*identifiers, "gone", "P9", ""])
     return tables
 
 
-def _tracker(rng: Random, project_ids: list[int], identifiers: list[str]) -> dict[str, list[tuple]]:
+def _tracker(rng: Random, project_ids: list[int], identifiers: list[str]) -> Tables:
     modules = [["embedded"]] * 8 + [[None, "embedded", "embedded"], ["Embedded", None], [], None]
     flags = [True, True, True, False, None]
 
@@ -97,7 +102,7 @@ def _tracker(rng: Random, project_ids: list[int], identifiers: list[str]) -> dic
     }
 
 
-def _forges(rng: Random, hashes: list[str], folders: list[str], root: str) -> dict[str, list[tuple]]:
+def _forges(rng: Random, hashes: list[str], folders: list[str], root: str) -> Tables:
     codes = ["hg", "hg", "git", "svn", "", "Mercurial"]
     records = [f"{name}|{rng.choice(codes)}|{rng.choice(EMAILS) or ''}" for name in folders * 2]
     malformed = ["", "cut|hg", "a|b|hg|a@x", "|hg|a@x", "||"]
@@ -132,7 +137,8 @@ def _links(rng: Random, project_ids: list[int], paths: list[str]) -> list[tuple]
 
 def _sightings(rng: Random, root_url: str) -> list[tuple]:
     days = [datetime(1969, 12, 31, 23, tzinfo=UTC), datetime(2023, 12, 31, 23, tzinfo=UTC)]
-    delays = [None, timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), -timedelta(2)]
+    day = timedelta(days=1)
+    delays = [None, timedelta(0), day, day + timedelta(microseconds=1), -2 * day]
     rows = []
     for tag in rng.choices(TAGS * 4 + RARE_TAGS, k=rng.randrange(7)):
         for delay in rng.choices(delays, k=rng.choice([1, 1, 3])):

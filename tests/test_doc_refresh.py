@@ -53,7 +53,9 @@ def test_a_stopped_refresh_finishes_and_the_next_changes_nothing(make_snapshot,
     assert_rows(workspace.table("doc_root").latest(), PUBLISHED)
     assert workspace.table("markers").latest() is None
 
-    assert_rows(DocRefresh(monday, monday.carry_over(snapshot), SETTINGS).publish(), PUBLISHED)
+    restarted = DocRefresh(monday, monday.carry_over(snapshot), SETTINGS)
+    assert_rows(restarted.publish(), PUBLISHED)
+    assert_rows(restarted.work_tree("failing"), [("html/index.html",), ("footer.html",)], "path")
     assert_rows(
         workspace.table("markers").latest(),
         [

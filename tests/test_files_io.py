@@ -30,7 +30,8 @@ def new_snapshot(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("schema", "complaint"), [("path string", "no column path"), ("id string", "bigint, not string")]
+    ("schema", "complaint"),
+    [("path string", "no column path"), ("id string", "bigint, not string")],
 )
 def test_a_table_must_have_the_declared_columns(spark, tmp_path, schema, complaint):
     spark.range(1).write.parquet(str(tmp_path / "table"))

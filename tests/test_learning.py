@@ -47,7 +47,8 @@ def test_charsets_are_recognised_on_held_out_files(spark, data_dir, workspace):
 def test_without_training_files_the_first_charset_is_assumed(spark, make_snapshot):
     contents = {".hidden": b"\xe0\x98abc", "utf8": "я".encode(), "binary": b"\xe0\0", "lost": None}
     files = [("r", "1", "checkout", path, content, "koi8-r") for path, content in contents.items()]
-    files += [("r", "1", "tool", "x", b"\xe0", "ibm866"), ("r", "1", "checkout", "y", b"\xe0", "KOI")]
+    files += [("r", "1", "tool", "x", b"\xe0", "ibm866")]
+    files += [("r", "1", "checkout", "y", b"\xe0", "KOI")]
     assert_rows(
         detect_file_charsets(spark, make_snapshot(repo_files=files).folder),
         [

@@ -24,9 +24,10 @@ def test_a_refused_night_resumes_and_equals_its_jobs_in_turn(make_snapshot, work
         links = list(enumerate(stated(f"{forge}_forge_sync"), first_id))
         makers |= {new_id: forge for new_id, link in links if link[0] is None}
         tables["repo_links"] = [(n if link[0] is None else link[0], *link[1:]) for n, link in links]
+    sources = stated("doc_targets", "identifier", "root_url", "link_id")
     targets = {
         identifier: (root_url, makers.get(link_id, "existing"))
-        for identifier, root_url, link_id in stated("doc_targets", "identifier", "root_url", "link_id")
+        for identifier, root_url, link_id in sources
     }
     built = stated("successful_builds", "identifier")
     expected = [

@@ -40,7 +40,11 @@ def test_only_unmatched_names_get_suggestions(spark, make_snapshot):
     snapshot = make_snapshot(
         tracker_projects=[(n, name, f"p{n}", 9) for n, name in enumerate(projects)],
         hashed_repos=[(1, "alpha", "h1"), (2, "ALPHA", "h2"), (3, f"x{long}x", "h3")],
-        named_export=[("/r", "paths"), ("t/жуки/|hg|", "repositories"), ("alph|hg", "repositories")],
+        named_export=[
+            ("/r", "paths"),
+            ("t/жуки/|hg|", "repositories"),
+            ("alph|hg", "repositories"),
+        ],
     )
     assert_rows(
         similar_project_names(spark, snapshot.folder),

@@ -113,11 +113,12 @@ def test_faulty_links_are_quarantined(follow, make_snapshot, tmp_path):
 
 def test_a_better_readme_replaces_the_first(follow, make_snapshot):
     page = '<div class="contents">\n'
+    first_files = [
+        ("r", "1", "tool", "html/index.html", page.encode()),
+        ("r", "2", "checkout", "README", b"without a page"),
+    ]
     steps = [
-        (
-            [("r", "1", "tool", "html/index.html", page.encode()), ("r", "2", "checkout", "README")],
-            [("r", "1", None, page)],
-        ),
+        (first_files, [("r", "1", None, page)]),
         ([("r", "1", "checkout", "readme", b"one")], [("r", "1", "readme", f"{page}one<br>")]),
         ([("r", "1", "checkout", "README", b"two")], [("r", "1", "README", f"{page}two<br>")]),
     ]

@@ -51,7 +51,8 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
         assert not table.upsert("step-0", rows)
         expected |= {key: (value, deleted) for key, value, deleted in changes}
         assert_rows(table.read(), [(key, row[0]) for key, row in expected.items() if not row[1]])
-    assert {path.split("/")[-2][9:] for path in table.read().inputFiles()} == {"step-2.base", "step-3"}
+    parts_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert parts_read == {"00000004-step-2.base", "00000005-step-3"}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -23,7 +23,13 @@ CASES = {
     ),
     "line_breaks": (
         text.line_breaks,
-        {"a\n\nb\n": "a<br>\n<br>\nb<br>\n", "a": "a<br>", "a\r\n": "a\r<br>\n", "": "", None: None},
+        {
+            "a\n\nb\n": "a<br>\n<br>\nb<br>\n",
+            "a": "a<br>",
+            "a\r\n": "a\r<br>\n",
+            "": "",
+            None: None,
+        },
     ),
     "escape_html": (text.escape_html, {'<a b="&lt;">': "&lt;a b=&quot;&amp;lt;&quot;&gt;"}),
     "stylesheet": (
@@ -65,7 +71,13 @@ CASES = {
     "extension": (paths.extension, {"a.b/c": "", "x.tar.GZ": "gz", "x.Ж": "Ж", "x.": ""}),
     "resolve_relative": (
         lambda link: paths.resolve_relative(F.lit("p/html/i.html"), link),
-        {"a": "p/html/a", "./x//../a/": "p/html/a", "../../../a": "a", "../..": "", "...": "p/html/..."},
+        {
+            "a": "p/html/a",
+            "./x//../a/": "p/html/a",
+            "../../../a": "a",
+            "../..": "",
+            "...": "p/html/...",
+        },
     ),
 }
 
@@ -98,7 +110,8 @@ def test_manifests_keep_only_safe_lines(spark):
 def test_transcoding_agrees_with_python(spark, fallbacks):
     # Made-up bytes: every single byte, malformed UTF-8, and random mixtures of these.
     pieces = [bytes([byte]) for byte in range(256)]
-    pieces += [b"\xed\xa0\x80", b"\xc0\x80", b"\xf4\x90\x80\x80", b"\xef\xbb\xbf", "Ж😀".encode()] * 20
+    pieces += [b"\xed\xa0\x80", b"\xc0\x80", b"\xf4\x90\x80\x80"] * 20
+    pieces += [b"\xef\xbb\xbf", "Ж😀".encode()] * 20
     rng = Random(2)
     contents = {b"".join(rng.choices(pieces, k=n % 4)) for n in range(3000)} | {*pieces, None}
 

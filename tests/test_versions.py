@@ -57,7 +57,9 @@ def test_latest_release_on_known_cases(spark):
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.sets(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=20))
-def test_key_orders_any_strings_like_the_comparison(spark, tags):
+def test_key_orders_any_releases_like_the_comparison(spark, tails):
+    heads = ["0.0.0", "v0.0.0", "1.9.1", "1.10.1", "01.10.", "10.0.0", "v1.0.0"]
+    tags = {f"{head}{last}{tail}" for head in heads for last in "01" for tail in tails}
     keyed = frame(spark, [(tag,) for tag in tags], "tag string")
     by_key = sorted(rows_of(keyed.select(version_key(F.col("tag")).cast("binary"), "tag")))
     assert [tag for _, tag in by_key] == sorted(tags, key=cmp_to_key(compare_versions))
