@@ -2,8 +2,12 @@
 
 Projects are matched to pools, each of which has as many seats as paths. A matching is largest
 when no unseated project can get a seat by moving seated ones to other pools.
+
+A name that is too large for one task is first shrunk by making the obvious choices, which usually
+leaves little of it. If it stays large, it is solved with joins.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
@@ -19,35 +23,76 @@ from repolink.scaling import (
     not_matching,
     skew_join,
     union_all,
+    with_match_flag,
     with_position,
 )
 
+# Obvious choices are looked for again as long as they leave at most this share of the claims.
+_WORTHWHILE_SHRINKAGE = 0.95
+
 
 def largest_matchings(claims: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The exact size, ``n_possible``, of a largest matching under each ``name``.
 
     Args:
         claims: One row per name, pool and project_id, with the pool's ``n_paths``.
-        task_rows: A name with more claims than this is solved across the cluster.
+        task_rows: The most claims of a name that one task may solve.
+    """
+    pool = F.to_json(F.array("name", "pool")).alias("pool")
+    claims = claims.select("name", pool, "project_id", "n_paths")
+    gains, n_left = [], math.inf
+    while True:
+        claims = materialize(claims, "seats")
+        names = claims.groupBy("name").agg(
+            F.count("*").alias("size"),
+            F.least(F.count("*"), F.max("n_paths")).alias("n_possible"),
+            (F.min("pool") == F.max("pool")).alias("one_pool"),
+        )
+        several_pools = names.where(~F.col("one_pool"))
+        small = several_pools.where(F.col("size") <= task_rows)
+        large = several_pools.where(F.col("size") > task_rows)
+        gains += [names.where("one_pool"), _match_in_tasks(matching(claims, small, "name"))]
+
+        n_before, n_left = n_left, large.agg(F.sum("size")).first()[0]
+        if not n_left:
+            break
+        claims = materialize(matching(claims, large, "name"), "seats")
+        if n_left > _WORTHWHILE_SHRINKAGE * n_before:
+            gains.append(_match_across_tasks(claims))
+            break
+        seated, claims = _seat_the_obvious(claims)
+        gains.append(seated)
+    return union_all(gains).groupBy("name").agg(F.sum("n_possible").alias("n_possible"))
+
+
+def _seat_the_obvious(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make the choices that can't be wrong, and return their number by name and the other claims.
+
+    A project may sit in a pool that has room for all its claimants, and one with a single pool
+    may take a seat there while any is left (Karp and Sipser, 1981).
     """
-    claims = materialize(claims.select("name", "pool", "project_id", "n_paths"), "seats")
-    names = claims.groupBy("name").agg(
-        F.count("*").alias("size"),
-        F.max("n_paths").alias("n_paths"),
-        (F.min("pool") == F.max("pool")).alias("one_pool"),
+    has_room = (F.count("*") <= F.max("n_paths")).alias("has_room")
+    roomy = claims.groupBy("pool").agg(has_room).where("has_room")
+    projects = (
+        with_match_flag(claims, roomy, "pool", "is_safe")
+        .groupBy("name", "project_id")
+        .agg(
+            F.count("*").alias("n_claims"),
+            *[F.max(name).alias(name) for name in ("is_safe", "pool", "n_paths")],
+        )
     )
-    names = materialize(names, "names")
-    several_pools = names.where(~F.col("one_pool"))
-    small = several_pools.where(F.col("size") <= task_rows)
-    large = several_pools.where(F.col("size") > task_rows)
-
-    sizes = [
-        names.where("one_pool").select("name", F.least("size", "n_paths").alias("n_possible")),
-        _match_in_tasks(matching(claims, small, "name")),
-    ]
-    if not large.isEmpty():
-        sizes.append(_match_across_tasks(matching(claims, large, "name")))
-    return union_all(sizes)
+    decided = materialize(projects.where(F.col("is_safe") | (F.col("n_claims") == 1)), "decided")
+    taken = (
+        decided.where(~F.col("is_safe"))
+        .groupBy("name", "pool")
+        .agg(F.least(F.count("*"), F.max("n_paths")).alias("n_possible"))
+    )
+    undecided = skew_join(claims, decided, "project_id", "left_anti")
+    rest = skew_join(undecided, taken.drop("name"), "pool", "left").withColumn(
+        "n_paths", F.col("n_paths") - F.coalesce("n_possible", F.lit(0))
+    )
+    seated = union_all([taken, decided.where("is_safe").withColumn("n_possible", F.lit(1))])
+    return seated, rest.where(F.col("n_paths") > 0).select(*claims.columns)
 
 
 def _match_in_tasks(claims: DataFrame) -> DataFrame:
@@ -59,8 +104,12 @@ def _match_in_tasks(claims: DataFrame) -> DataFrame:
             options[row["project_id"]].append(row["pool"])
             spare[row["pool"]] = row["n_paths"]
 
+        def ways_out(project: int) -> list[str]:
+            """The project's other pools as a stack, with any that have a spare seat on top."""
+            return sorted((p for p in options[project] if p != seat.get(project)), key=spare.get)
+
         def find_seat(project: int, untried: dict[str, list[int]]) -> bool:
-            chain = [(project, list(options[project]))]
+            chain = [(project, ways_out(project))]
             while chain:
                 pools = chain[-1][1]
                 if not pools:
@@ -71,7 +120,7 @@ def _match_in_tasks(claims: DataFrame) -> DataFrame:
                     return True
                 elif untried[pools[-1]]:
                     occupant = untried[pools[-1]].pop()
-                    chain.append((occupant, [p for p in options[occupant] if p != seat[occupant]]))
+                    chain.append((occupant, ways_out(occupant)))
                 else:
                     pools.pop()
             return False
@@ -101,7 +150,6 @@ def _match_across_tasks(claims: DataFrame) -> DataFrame:
     layer back, each pool fills its spare seats with projects that reached it. That frees seats
     one layer nearer, until the unseated projects of the first layer move in.
     """
-    claims = materialize(claims.withColumn("pool", F.to_json(F.array("name", "pool"))), "seats")
     seated, n_seated = claims.limit(0), 0
     while True:
         for layer in reversed(_search_layers(claims, seated)):

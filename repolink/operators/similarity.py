@@ -6,7 +6,7 @@ in the same segment bucket need comparing. A bucket can be crowded, as when many
 "lib". Its strings then lose the segment that they share, and what is left of them is cut again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolink.scaling import materialize, skew_join, union_all
@@ -43,32 +43,62 @@ def near_pairs(
         side.toDF("text").distinct().withColumn("is_probe", F.lit(is_probe))
         for side, is_probe in ((probes, True), (words, False))
     )
-    strings = sides.withColumns({"rest": F.col("text"), "bucket": F.lit(0)})
+    no_cuts = F.lit(None).cast("array<int>")
+    strings = sides.withColumns({"rest": F.col("text"), "bucket": F.lit(0), "cuts": no_cuts})
     is_probe = F.col("is_probe")
     pairs = []
     while True:
         strings = materialize(_cut_segment(strings, max_edits), "segments")
-        width = F.least(F.count_if(is_probe), F.count_if(~is_probe))
-        # Words with no more than max_edits letters left are all but equal, and can't be told apart.
-        divisible = F.max(F.when(~is_probe, F.length("rest"))) > max_edits
-        buckets = strings.groupBy("bucket").agg(
-            width.alias("width"), ((width > bucket_width) & divisible).alias("crowded")
-        )
-        buckets = materialize(buckets.where(F.col("width") > 0), "buckets")
+        width = F.least(F.count_if(is_probe), F.count_if(~is_probe)).alias("width")
+        buckets = strings.groupBy("bucket").agg(width)
+        crowded = materialize(buckets.where(F.col("width") > bucket_width), "crowded")
+        if not crowded.isEmpty():
+            crowds = skew_join(strings.where(~is_probe), crowded, "bucket", "left_semi")
+            crowded = materialize(_telling_cuts(crowds, max_edits + 1), "cuts")
+
+        settled = skew_join(strings.where(is_probe), crowded, "bucket", "left_anti")
+        pairs.append(_compare(settled, strings.where(~is_probe), max_edits))
+        if crowded.isEmpty():
+            return union_all(pairs).distinct()
+        strings = skew_join(strings, crowded, "bucket").distinct()
 
-        settled = skew_join(strings, buckets.where(~F.col("crowded")), "bucket", "left_semi")
-        settled_probes = settled.where(is_probe).select("bucket", F.col("text").alias("probe"))
-        all_words = strings.where(~is_probe).select("bucket", F.col("text").alias("word"))
-        pairs.append(skew_join(settled_probes, all_words, "bucket"))
 
-        crowded = buckets.where("crowded")
-        if crowded.isEmpty():
-            break
-        strings = skew_join(strings, crowded, "bucket", "left_semi").distinct()
+def _compare(probes: DataFrame, words: DataFrame, max_edits: int) -> DataFrame:
+    """The near pairs within each bucket. Their short remainders rule most others out cheaply."""
+    probes = probes.select("bucket", "text", "rest").toDF("bucket", "probe", "probe_rest")
+    words = words.select("bucket", "text", "rest").toDF("bucket", "word", "word_rest")
+    may_be_near = F.levenshtein("probe_rest", "word_rest", max_edits) >= 0
+    distance = F.when(may_be_near, F.levenshtein("probe", "word", max_edits)).alias("distance")
+    compared = skew_join(probes, words, "bucket").select("probe", "word", distance)
+    return compared.where(F.col("distance") >= 0)
 
-    distance = F.levenshtein("probe", "word", max_edits).alias("distance")
-    compared = union_all(pairs).select("probe", "word", distance)
-    return compared.where(F.col("distance") >= 0).distinct()
+
+def _telling_cuts(words: DataFrame, n_segments: int) -> DataFrame:
+    """For each bucket, where its next segments start so that all tell its words apart equally.
+
+    Equal lengths would spend whole segments on a long common prefix. A bucket is left out if its
+    words differ in too few places to go around; the size of the alphabet then limits their number.
+    """
+    letters = words.select("bucket", F.posexplode(F.split("rest", "")).alias("place", "letter"))
+    n_words, variety = F.col("count"), F.col("variety")
+    places = (
+        letters.groupBy("bucket", "place", "letter")
+        .count()
+        .groupBy("bucket", "place")
+        .agg(F.log(F.sum(n_words) ** 2 / F.sum(n_words**2)).alias("variety"))
+        .where(variety > 0)
+    )
+    whole_word = Window.partitionBy("bucket")
+    so_far = F.sum(variety).over(whole_word.orderBy("place")) - variety / 2
+    segment = F.floor(so_far / F.sum(variety).over(whole_word) * n_segments)
+    return (
+        places.withColumn("segment", segment)
+        .groupBy("bucket", "segment")
+        .agg(F.min("place").alias("start"))
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("start")).alias("cuts"))
+        .where(F.size("cuts") == n_segments)
+    )
 
 
 def _cut_segment(strings: DataFrame, max_edits: int) -> DataFrame:
@@ -86,10 +116,13 @@ def _cut_segment(strings: DataFrame, max_edits: int) -> DataFrame:
     options = F.when(F.col("is_probe"), _literal(placements)).otherwise(_literal(unmoved))
 
     word_length = F.length("rest") - F.col("extra")
-    start, end = (
-        F.floor(word_length * (F.col("segment") + i) / (max_edits + 1)).cast("int") + F.col("shift")
-        for i in (0, 1)
-    )
+
+    def boundary(segment: Column) -> Column:
+        by_length = F.floor(word_length * segment / (max_edits + 1)).cast("int")
+        chosen = F.when(segment > 0, F.get("cuts", segment))
+        return F.least(F.coalesce(chosen, by_length), word_length) + F.col("shift")
+
+    start, end = boundary(F.col("segment")), boundary(F.col("segment") + 1)
     shared = F.substr("rest", start + 1, end - start)
     return (
         strings.select("*", F.inline(options))

@@ -1,12 +1,13 @@
 """First-come assignment and maximum matching, held to loops over all candidate pairs."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from repolink.catalog import equivalent_sql
+from repolink.operators import matching
 from repolink.operators.assignment import assign_first_come
-from repolink.operators.matching import largest_matchings
 from repolink.operators.pools import pool_candidates
 from repolink.reports.queries import assignment_shortfall
 from repolink.scaling import TASK_ROWS
@@ -104,7 +105,9 @@ def test_one_owner_with_a_common_name_makes_no_pairs(spark):
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 6])
 def test_largest_matchings_are_exact(rivals, pools, task_rows):
     expected = {name: largest_matching(its) for name, its in by_name(all_pairs(*rivals)).items()}
-    assert_rows(largest_matchings(pools.sized_claims(), task_rows), expected.items())
+    with patch.object(matching, "_match_across_tasks", wraps=matching._match_across_tasks) as joins:
+        assert_rows(matching.largest_matchings(pools.sized_claims(), task_rows), expected.items())
+    assert joins.called == (task_rows < TASK_ROWS)
 
 
 def test_shortfall_compares_the_two(spark, make_snapshot):
