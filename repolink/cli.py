@@ -152,6 +152,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
         "--landing": dict(required=True, help="folder in which Parquet files arrive"),
         "--output": dict(required=True, help="folder for the job's progress and result"),
         "--interval": dict(help='such as "1 minute"; without it, stop when caught up'),
+        "--files-per-batch": dict(type=int, help="work off a backlog in batches of this size"),
     }
     | ANY_SETTINGS
 )
@@ -160,7 +161,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job_type, *standards = STREAMS[args.name]
     settings = [_settings(standard, args) for standard in standards]
     job = job_type(Snapshot(spark, args.snapshot), args.output, *settings)
-    job.start(args.landing, args.interval).awaitTermination()
+    job.start(args.landing, args.interval, args.files_per_batch).awaitTermination()
 
 
 @command({"model": dict(choices=("charsets", "suggestions"))} | RUN | ANY_SETTINGS)

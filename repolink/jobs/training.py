@@ -31,7 +31,7 @@ def learn_suggestions(run: Run, forge: HashedForge) -> DataFrame:
     model = run.store("suggestion_model", JOB, suggestions.train(leads, known))
 
     best = suggestions.suggest(forge.repos, leads, model)
-    marked = with_match_flag(best, known.where("held_out"), "repo_id", "held_out")
+    marked = with_match_flag(best, known.where("held_out"), "repo_id", "held_out", unique=True)
     suggested = run.store("suggestions", JOB, marked)
     rates = suggestions.held_out_hit_rates(forge, suggested, known)
     rates = run.store("suggestion_hit_rates", JOB, rates)

@@ -37,7 +37,7 @@ def required_dirs(links: DataFrame) -> DataFrame:
 
 def probe_link_paths(links: DataFrame, dirs: DataFrame) -> DataFrame:
     """``required_dirs``, and whether each is ``present`` in the inventory."""
-    probed = with_match_flag(required_dirs(links), dirs, "path", "present")
+    probed = with_match_flag(required_dirs(links), dirs, "path", "present", unique=True)
     return probed.select("path", "present", "n_links")
 
 

@@ -13,6 +13,9 @@ MANIFEST = "valadoc_env"
 SOURCE_SUFFIX = ".vala"
 BINDING_SUFFIX = ".vapi"
 
+# The characters that a manifest value may hold.
+_SAFE_VALUE = "[-+A-Za-z0-9. ]+"
+
 
 def read_manifests(files: DataFrame, fallbacks: Sequence[str]) -> DataFrame:
     """The ``basedirs`` and ``packages`` of each tree that has a manifest, in file order.
@@ -49,6 +52,26 @@ def source_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
+def ignored_lines(files: DataFrame, fallbacks: Sequence[str]) -> DataFrame:
+    """Each manifest ``line`` that is meant as a setting but doesn't count, and the ``reason``."""
+    line, keys = F.col("line"), "(?:BASEDIR|PKGS)"
+    value = F.substr(line, F.instr(line, "=") + 1)
+    reason = (
+        F.when(~line.rlike(rf"\A{keys}="), "misspelled_key")
+        .when(value == "", "no_value")
+        .when(value.contains(".."), "leaves_the_tree")
+        .when(value.rlike(rf"\A{_SAFE_VALUE}\r\z"), "carriage_return")
+        .when(~value.rlike(rf"\A{_SAFE_VALUE}\z"), "unsafe_character")
+    )
+    return (
+        with_text(files.where(is_file(CHECKOUT, MANIFEST)), fallbacks)
+        .select(*TREE, F.posexplode(F.split("text", "\n")).alias("index", "line"))
+        .where(line.rlike(rf"(?i)\A[ \t\uFEFF]*{keys}[ \t]*="))
+        .select(*TREE, (F.col("index") + 1).alias("line_number"), "line", reason.alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
 def _safe_values(key: str) -> Column:
-    line = rf"(?md)^{key}=(?!.*\.\.)([-+A-Za-z0-9. ]+)$"
+    line = rf"(?md)^{key}=(?!.*\.\.)({_SAFE_VALUE})$"
     return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(line), 1)

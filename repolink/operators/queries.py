@@ -150,6 +150,13 @@ def extract_manifests(
     )
 
 
+def ignored_manifest_lines(
+    spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
+) -> DataFrame:
+    """The manifest settings that a build ignores and why, so that their authors can fix them."""
+    return manifests.ignored_lines(_files(spark, folder), docs.fallback_charsets)
+
+
 def select_source_files(
     spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
 ) -> DataFrame:

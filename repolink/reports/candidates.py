@@ -81,7 +81,8 @@ def forge_contention(pools: Pools, links: DataFrame) -> DataFrame:
     """The projects with candidates on both forges, and which forge their links come from."""
     hashed, named = (F.col("forge") == forge.label for forge in (HashedForge, NamedForge))
     holdings = skew_join(link_paths(links), pools.repos.select("path", "pool").distinct(), "path")
-    claims = with_match_flag(pools.sized_claims(), holdings, ["project_id", "pool"], "held")
+    claims = pools.sized_claims()
+    claims = with_match_flag(claims, holdings, ["project_id", "pool"], "held", unique=True)
     contested = (
         claims.groupBy("project_id", "name")
         .agg(
@@ -102,7 +103,7 @@ def forge_contention(pools: Pools, links: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return (
-        with_match_flag(contested, links, "project_id", "has_link")
+        with_match_flag(contested, links, "project_id", "has_link", unique=True)
         .withColumn("held_by", held_by)
         .drop("by_hashed", "by_named", "has_link")
     )
@@ -110,7 +111,6 @@ def forge_contention(pools: Pools, links: DataFrame) -> DataFrame:
 
 def role_removal_impact(pools: Pools, roles: tuple[str, ...]) -> DataFrame:
     """Per forge and allowed role_name: the candidates that it supports, and those that need it."""
-    cells = [(forge.label, role) for forge in (HashedForge, NamedForge) for role in roles]
     # A claim's roles are a subset of the allow-list, so there are only a few such totals.
     by_roles = (
         pools.sized_claims()
@@ -125,7 +125,12 @@ def role_removal_impact(pools: Pools, roles: tuple[str, ...]) -> DataFrame:
         .agg(F.count("*").alias("n_projects"))
     )
     per_role = union_all([by_roles, projects_by_roles]).withColumn("role_name", F.explode("roles"))
-    every_cell = by_roles.sparkSession.createDataFrame(cells, "forge string, role_name string")
+    # Roles that nobody holds are reported too.
+    every_cell = (
+        by_roles.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(F.lit([HashedForge.label, NamedForge.label])).alias("forge"))
+        .withColumn("role_name", F.explode(F.lit(list(roles))))
+    )
 
     def total(column: str, condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from repolink.functions.charsets import utf8_text
 from repolink.functions.paths import resolve_relative
 from repolink.functions.scm import family_of
+from repolink.operators.doc_text import FRONT_PAGE
+from repolink.operators.files import TOOL, TREE, is_file
 from repolink.operators.links import broken_links
 from repolink.operators.targets import first_link_per_project
 from repolink.plans.docs import BUILD
@@ -27,7 +29,8 @@ def coverage_report(
         .join(plan.select("project_id", "action"), "project_id", "left")
         .withColumn("family", family)
     )
-    facts = with_match_flag(facts, broken_links(links, dirs), "project_id", "has_broken")
+    broken = broken_links(links, dirs)
+    facts = with_match_flag(facts, broken, "project_id", "has_broken", unique=True)
 
     action = F.col("action")
     measures = {
@@ -50,6 +53,24 @@ def coverage_report(
     )
 
 
+def failed_builds(builds: DataFrame, files: DataFrame) -> DataFrame:
+    """The due builds that give no site, and so stay due every night, each with its ``cause``."""
+    is_front_page = is_file(TOOL, FRONT_PAGE)
+    cause = (
+        F.when(~F.bool_or(is_file(TOOL)), "no_tool_output")
+        .when(~F.bool_or(is_front_page), "no_front_page")
+        .when(F.bool_or(is_front_page & F.isnull("content")), "unreadable_front_page")
+        .otherwise("none")
+    )
+    trees = files.groupBy(*TREE).agg(cause.alias("cause"))
+    return (
+        skew_join(builds, trees, TREE, "left")
+        .fillna("no_tree", "cause")
+        .where(F.col("cause") != "none")
+        .select("identifier", *TREE, "marker", "cause")
+    )
+
+
 def dead_doc_links(doc_files: DataFrame) -> DataFrame:
     """Each ``page`` and missing ``target`` that its relative links lead to, with ``n_links``."""
     before_anchor_or_query = F.lit(r'href="([^"#?]*+)[^"]*+"')

@@ -166,6 +166,13 @@ def coverage_report(
     )
 
 
+def failed_builds(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS) -> DataFrame:
+    """The projects that stay due after a refresh, and what their build lacks."""
+    snapshot = Snapshot(spark, folder)
+    builds = due_builds(plan_refresh(snapshot, docs))
+    return doc_reports.failed_builds(builds, snapshot["repo_files"])
+
+
 def dead_doc_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links on published pages that lead to no file, such as a PDF that was never built."""
     return doc_reports.dead_doc_links(Snapshot(spark, folder)["doc_files"])

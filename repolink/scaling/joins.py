@@ -40,10 +40,17 @@ def not_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return skew_join(rows, _distinct_keys(other, on), on, "left_anti")
 
 
-def with_match_flag(rows: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
-    """Add a column ``flag`` that says whether the row's key occurs in ``other``."""
+def with_match_flag(
+    rows: DataFrame, other: DataFrame, on: Keys, flag: str, unique: bool = False
+) -> DataFrame:
+    """Add a column ``flag`` that says whether the row's key occurs in ``other``.
+
+    If the key is ``unique`` in ``rows``, it can't be hot, and a plain join saves a shuffle.
+    """
     found = _distinct_keys(other, on).withColumn(flag, F.lit(True))
-    return skew_join(rows, found, on, "left").withColumn(flag, F.col(flag).isNotNull())
+    keys = _as_list(on)
+    joined = rows.join(found, keys, "left") if unique else skew_join(rows, found, keys, "left")
+    return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -4,21 +4,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-TUNING = {
+# Settings that Spark reads only once, when it starts.
+AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Hot keys in joins are split at run time, even where that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A nightly run compiles far more than the hundred classes that Spark caches by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that give way to those of the cluster and of spark-submit.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Hot keys in joins are split at run time, even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of the streams grows with their data, so it is kept on disk and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the cluster's size come from spark-submit."""
-    settings = {**TUNING, **(overrides or {})}
-    return SparkSession.builder.appName("repolink").config(map=settings).getOrCreate()
+    settings = {**AT_START, **(overrides or {})}
+    spark = SparkSession.builder.appName("repolink").config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in DEFAULTS.items():
+        if key not in settings and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -7,10 +7,10 @@ and does nothing. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from repolink.folders import Folder
 
 # Rows, or a function that computes them and is called only if they are still to be written.
 Rows = DataFrame | Callable[[], DataFrame]
+# For some columns, the aggregate that folds a key's changes into its value, such as F.sum.
+Merge = Mapping[str, Callable[[str], Column]]
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _PART_NAME = re.compile(rf"([0-9]{{8}})-({_LABEL})")
@@ -98,8 +100,9 @@ class AppendTable(_PartedTable):
 class KeyedTable(_PartedTable):
     """A table with one row per key, changed by upserts that write only the changed rows.
 
-    Readers take each key's newest row. After ``compact_after`` upserts, the current rows are
-    written as a new base, and readers skip everything before it.
+    Readers take each key's newest row, except that the columns in ``merge`` are aggregated over
+    all its rows. After ``compact_after`` upserts, the current rows are written as a new base, and
+    readers skip everything before it.
     """
 
     _BASE = ".base"
@@ -110,10 +113,12 @@ class KeyedTable(_PartedTable):
         path: str,
         schema: str,
         key: Sequence[str],
+        merge: Merge | None = None,
         compact_after: int = 32,
     ):
         super().__init__(spark, path, f"{schema}, deleted boolean, part int")
         self.key = list(key)
+        self.merge = merge or {}
         self.compact_after = compact_after
 
     def upsert(self, label: str, changes: DataFrame) -> bool:
@@ -127,18 +132,20 @@ class KeyedTable(_PartedTable):
             changes = changes.withColumn("deleted", F.lit(False))
         self._write_once(label, lambda part: changes.withColumn("part", F.lit(part.number)))
         if len(self._live_parts()) > self.compact_after:
-            self._write_once(label + self._BASE, lambda _: self._newest_rows())
+            self._write_once(label + self._BASE, lambda _: self._current_rows())
         return True
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest_rows().drop("deleted", "part")
+        return self._current_rows().drop("deleted", "part")
 
-    def _newest_rows(self) -> DataFrame:
+    def _current_rows(self) -> DataFrame:
         changes = self._read(self._live_parts())
-        values = F.struct(*[name for name in changes.columns if name not in self.key])
-        newest = changes.groupBy(*self.key).agg(F.max_by(values, "part").alias("row"))
-        return newest.select(*self.key, "row.*").where(~F.col("deleted"))
+        values = [
+            (self.merge[name](name) if name in self.merge else F.max_by(name, "part")).alias(name)
+            for name in changes.drop(*self.key).columns
+        ]
+        return changes.groupBy(*self.key).agg(*values).where(~F.col("deleted"))
 
     def _live_parts(self) -> list[_Part]:
         live = []

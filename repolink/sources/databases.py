@@ -22,7 +22,7 @@ from repolink.sources.named_export import REPO_LISTING, ROOT_LISTING
 from repolink.sources.schemas import SCHEMAS
 
 IDS_PER_CONNECTION = 50_000
-MAX_CONNECTIONS = 32
+MAX_CONNECTIONS_PER_TABLE = 16
 
 
 class Database(Protocol):
@@ -43,7 +43,7 @@ class JdbcDatabase:
     spark: SparkSession
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = MAX_CONNECTIONS
+    max_connections: int = MAX_CONNECTIONS_PER_TABLE
 
     def read(self, table: str, schema: str) -> DataFrame:
         declared = StructType.fromDDL(schema)
@@ -70,7 +70,7 @@ class SqliteDatabase:
 
     spark: SparkSession
     path: str
-    max_connections: int = MAX_CONNECTIONS
+    max_connections: int = MAX_CONNECTIONS_PER_TABLE
 
     def read(self, table: str, schema: str) -> DataFrame:
         uri = f"{Path(self.path).absolute().as_uri()}?mode=ro"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repolink.scaling import scratch_path, scratch_scope
-from repolink.sinks.tables import KeyedTable
+from repolink.sinks.tables import AppendTable, KeyedTable, Merge
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import STRICT_READ, Snapshot
 
@@ -58,12 +58,24 @@ class StreamJob(ABC):
         batch.write.parquet(path)
         return self.spark.read.schema(batch.schema).parquet(path)
 
-    def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
-        """Follow a landing folder: at an interval such as "1 minute", or else until it is done."""
+    def start(
+        self, landing: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Follow a landing folder and the folders below it.
+
+        Args:
+            landing: Where files arrive. Each must appear whole, as by a rename.
+            interval: How often to look, such as "1 minute". Without it, stop when caught up.
+            files_per_batch: Work off a backlog in batches of at most this many files.
+        """
         if not self._is_prepared:
             self.prepare()
             self._is_prepared = True
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**STRICT_READ)
+        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(
+            recursiveFileLookup=True, **STRICT_READ
+        )
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(reader.parquet(landing))
@@ -80,11 +92,12 @@ class StreamJob(ABC):
 
     def replay(self, n_batches: int = 3) -> DataFrame:
         """Feed the snapshot's own table through the job in batches, as for a first backfill."""
-        rows, landing = self.snapshot[self.table], f"{self.folder}/landing"
+        rows = self.snapshot[self.table]
+        landing = AppendTable(self.spark, f"{self.folder}/landing", SCHEMAS[self.table])
         batch = self.replay_batch(rows, n_batches)
         for number in range(n_batches):
-            rows.where(batch == number).write.mode("append").parquet(landing)
-            self.catch_up(landing)
+            landing.append(f"replay-{number}-of-{n_batches}", rows.where(batch == number))
+            self.catch_up(landing.path)
         return self.result()
 
     def replay_batch(self, rows: DataFrame, n_batches: int) -> Column:
@@ -103,14 +116,16 @@ class UpsertJob(StreamJob):
     Attributes:
         schema: The columns of the result.
         key: The columns that identify a row.
+        merge: The aggregate of each column whose changes add up rather than replace each other.
     """
 
     schema: str
     key: tuple[str, ...]
+    merge: Merge | None = None
 
     def __init__(self, snapshot: Snapshot, folder: str):
         super().__init__(snapshot, folder)
-        self.output = KeyedTable(self.spark, f"{folder}/result", self.schema, self.key)
+        self.output = KeyedTable(self.spark, f"{folder}/result", self.schema, self.key, self.merge)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """The rows to upsert for a transformed batch; a true ``deleted`` removes a key."""

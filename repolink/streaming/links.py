@@ -54,10 +54,10 @@ class HashedAttach(StreamJob):
         return self.attachments.read()
 
     def replay_batch(self, rows: DataFrame, n_batches: int) -> Column:
-        """Ranges of ids, of about equal size."""
-        shares = [number / n_batches for number in range(1, n_batches + 1)]
-        bounds = rows.agg(F.percentile_approx("id", shares)).first()[0] or []
-        return sum(((F.col("id") > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+        """Equal ranges of ids, in ascending order."""
+        lowest, highest = (bound or 0 for bound in rows.agg(F.min("id"), F.max("id")).first())
+        ends = [lowest + (highest - lowest) * n // n_batches for n in range(1, n_batches)]
+        return sum(((F.col("id") > end).cast("int") for end in ends), F.lit(0))
 
     def _attach(self, batch: DataFrame) -> DataFrame:
         forge = HashedForge(self.snapshot.replacing(hashed_repos=self.stored(batch)), self.settings)

@@ -1,10 +1,9 @@
 """Jobs on the stream of tag sightings.
 
 A sighting counts however late it comes, so there are no watermarks and the state only grows.
-On a cluster, keep it in Spark's RocksDB state store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.times import is_late, release_date
@@ -12,7 +11,7 @@ from repolink.operators.links import with_readable_flag
 from repolink.operators.releases import latest_release, release_tags
 from repolink.operators.targets import doc_targets
 from repolink.plans.docs import markers_of
-from repolink.scaling import materialize, skew_join, union_all
+from repolink.scaling import materialize, skew_join
 from repolink.settings import DocSettings
 from repolink.sources.published import published_entries
 from repolink.sources.snapshot import Snapshot
@@ -59,16 +58,18 @@ class TagCatalog(UpsertJob):
         "last_seen timestamp, sightings bigint"
     )
     key = ("root_url", "tag")
+    merge = {"tagged_at": F.min, "first_seen": F.min, "last_seen": F.max, "sightings": F.sum}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # A repeat of a poll is not a new sighting, but it may still bring an earlier tagged_at.
-        polls = arrivals.select(*self.key, "seen_at").dropDuplicates()
-        rows = union_all([arrivals, polls.withColumn("is_new_poll", F.lit(True))])
-        return rows.groupBy(*self.key).agg(
+        return _remember(arrivals, [*self.key, "seen_at"], F.min("tagged_at").alias("tagged_at"))
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*self.key).agg(
             F.min("tagged_at").alias("tagged_at"),
             F.min("seen_at").alias("first_seen"),
             F.max("seen_at").alias("last_seen"),
-            F.count("is_new_poll").alias("sightings"),
+            F.count_if("is_new").alias("sightings"),
         )
 
 
@@ -78,12 +79,13 @@ class ReleaseActivity(UpsertJob):
     table = "repo_tags"
     schema = "release_date date, n_releases bigint, n_repos bigint, n_late bigint"
     key = ("release_date",)
+    merge = {"n_releases": F.sum, "n_repos": F.sum, "n_late": F.sum}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # Streams can't count distinct values, but they can drop repeats and count the rest. So a
-        # row states up to three facts. Being late can be disproved, so being punctual is counted.
+        # Streams can't count distinct values, so a row states up to three facts about its day, and
+        # each fact counts when it is new. A late release can still turn out to have been punctual,
+        # but not the other way around, so that is the fact to state.
         punctual = F.when(~is_late(F.col("tagged_at"), F.col("seen_at")), "punctual")
-        fact = F.col("fact")
         facts = (
             release_tags(arrivals)
             .withColumn("fact", F.explode(F.array(F.lit("repo"), F.lit("release"), punctual)))
@@ -92,16 +94,33 @@ class ReleaseActivity(UpsertJob):
                 release_date(F.col("tagged_at"), F.col("seen_at")).alias("release_date"),
                 "fact",
                 "root_url",
-                F.when(fact != "repo", F.col("tag")).alias("tag"),
+                F.when(F.col("fact") != "repo", F.col("tag")).alias("tag"),
             )
         )
-        n_releases = F.count_if(fact == "release")
+        return _remember(facts, facts.columns)
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        releases, repos, punctual = (
+            F.count_if(F.col("fact") == fact) for fact in ("release", "repo", "punctual")
+        )
         return (
-            facts.dropDuplicates()
+            batch.where("is_new")
             .groupBy("release_date")
             .agg(
-                n_releases.alias("n_releases"),
-                F.count_if(fact == "repo").alias("n_repos"),
-                (n_releases - F.count_if(fact == "punctual")).alias("n_late"),
+                releases.alias("n_releases"),
+                repos.alias("n_repos"),
+                (releases - punctual).alias("n_late"),
             )
         )
+
+
+def _remember(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Group a stream, and flag as ``is_new`` the groups that no earlier batch had.
+
+    ``dropDuplicates`` would send every copy of a row to the one task that remembers it, whereas
+    an aggregate folds copies before the shuffle. A stream's clock stands still during a batch and
+    reads the same when the batch is replayed, so it tells batches apart.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(is_new, *aggregates)

@@ -114,7 +114,8 @@ def test_a_named_sync_quarantines_lines_and_settles(make_snapshot, workspace):
     # The new Mercurial link has no directory, so it is pruned and made again, under a new id.
     flapping = [("broken", "/r/team/alpha"), ("new", "/r/team/alpha")]
     assert_rows(again.plan, flapping, "reason", "path")
-    assert_rows(again.links.drop("old_id"), rows_of(links.drop("old_id")))
+    assert_rows(again.links.drop("id", "old_id"), rows_of(links.drop("id", "old_id")))
+    assert_rows(again.links.join(links, "id", "left_anti"), [("/r/team/alpha",)], "url")
 
 
 def test_settings_can_ignore_case_and_require_a_directory(make_snapshot):

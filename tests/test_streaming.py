@@ -123,3 +123,10 @@ def test_a_better_readme_replaces_the_first(follow, make_snapshot):
         ([("r", "1", "checkout", "README", b"two")], [("r", "1", "README", f"{page}two<br>")]),
     ]
     follow(FrontPages, make_snapshot(), [STANDARD_DOCS], steps)
+
+
+def test_a_backfill_can_be_repeated(make_snapshot, tmp_path):
+    snapshot = make_snapshot(repo_links=[(1, 1), (2, 1)])
+    for _ in range(2):
+        verdicts = LinkChecks(snapshot, str(tmp_path), STANDARD_SYNC).replay(n_batches=1)
+        assert_rows(verdicts, [(1, 1, "no_project"), (2, 1, "no_project")])

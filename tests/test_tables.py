@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from repolink.errors import InvalidInput
 from repolink.folders import Folder
@@ -55,6 +56,14 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert parts_read == {"00000004-step-2.base", "00000005-step-3"}
 
 
+def test_merged_columns_add_up_across_compaction(spark, tmp_path):
+    schema = "key int, total bigint, note string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], {"total": F.sum}, compact_after=1)
+    for note in ("a", "b", "b", "c"):
+        table.upsert(note, frame(spark, [(1, 10, note)], schema))
+    assert_rows(table.read(), [(1, 30, "c")])
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
