@@ -6,7 +6,6 @@ data are always inserted literally.
 
 import re
 from collections.abc import Mapping
-from itertools import permutations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,20 +36,20 @@ def delete_blocks(text: Column, first_line: str, last_line: str) -> Column:
     return F.regexp_replace(text, block, "")
 
 
-def overlay_settings(text: Column, settings: Mapping[str, str]) -> Column:
-    """Turn each line that starts with a key into ``KEY = value``. Absent keys aren't added."""
-    for key, other in permutations(settings, 2):
-        if other.startswith(key):
-            raise ValueError(f"setting {key} would also overwrite {other}")
-    for value in dict.fromkeys(settings.values()):
-        text = set_keys(text, [key for key in settings if settings[key] == value], value)
-    return text
+def overlay_settings(text: Column, settings: Mapping[str, Column | str]) -> Column:
+    """Turn each line that starts with a key into ``KEY = value``. Absent keys aren't added.
+
+    Where one key is the beginning of another, the longer one wins.
+    """
 
+    def overlay(line: Column) -> Column:
+        replacements = [
+            F.when(line.startswith(key), F.concat(F.lit(f"{key} = "), F.lit(settings[key])))
+            for key in sorted(settings, key=len, reverse=True)
+        ]
+        return F.coalesce(*replacements, line)
 
-def set_keys(text: Column, keys: list[str], value: Column | str) -> Column:
-    """Give one value, which may differ by row, to each line that starts with one of the keys."""
-    line = rf"(?md)^({'|'.join(map(re.escape, keys))})[^\n]*"
-    return F.regexp_replace(text, F.lit(line), F.concat(F.lit("$1 = "), _literal(value)))
+    return F.array_join(F.transform(F.split(text, "\n"), overlay), "\n")
 
 
 def insert_after_lines(text: Column, marker: str, insert: Column) -> Column:

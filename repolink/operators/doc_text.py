@@ -55,8 +55,8 @@ def build_title(project_name: Column, tag: Column) -> Column:
 
 
 def site_config(config: Column, title: Column) -> Column:
-    """A tool config with the site's settings. The title goes in last, so nothing edits it."""
-    return edit.set_keys(edit.overlay_settings(config, SITE_SETTINGS), ["PROJECT_NAME"], title)
+    """A tool config with the site's settings and a release's title."""
+    return edit.overlay_settings(config, {"PROJECT_NAME": title, **SITE_SETTINGS})
 
 
 def embeddable_stylesheet(css: Column) -> Column:

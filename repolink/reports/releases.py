@@ -59,19 +59,22 @@ def version_order_conflicts(tags: DataFrame) -> DataFrame:
     like ``-rc1`` outranks the finished release.
     """
     tag = F.col("tag")
-    keyed = release_tags(tags).withColumns(
-        {
-            "key": version_key(tag),
-            "plain_key": F.when(is_plain_release(tag), F.concat(numbers_key(tag), tag)),
-        }
-    )
+    keyed = release_tags(tags).withColumns({"key": version_key(tag), "numbers": numbers_key(tag)})
+    keyed = keyed.withColumn("plain_key", F.when(is_plain_release(tag), F.concat("numbers", tag)))
+    release = F.struct("tag", "numbers", F.isnull("plain_key").alias("has_suffix"))
     best = keyed.groupBy("root_url").agg(
-        F.max_by("tag", "key").alias("chosen_tag"), F.max_by("tag", "plain_key").alias("plain_tag")
+        F.max_by(release, "key").alias("chosen"), F.max_by(release, "plain_key").alias("plain")
+    )
+    chosen, plain = F.col("chosen"), F.col("plain")
+    cause = F.when(plain.numbers > chosen.numbers, "prefix").when(
+        chosen.has_suffix & (plain.numbers == chosen.numbers), "suffix"
     )
-    chosen, plain = numbers_key(F.col("chosen_tag")), numbers_key(F.col("plain_tag"))
-    has_suffix = ~is_plain_release(F.col("chosen_tag"))
-    cause = F.when(plain > chosen, "prefix").when(has_suffix & (plain == chosen), "suffix")
-    return best.withColumn("cause", cause).dropna(subset="cause")
+    return best.select(
+        "root_url",
+        chosen.tag.alias("chosen_tag"),
+        plain.tag.alias("plain_tag"),
+        cause.alias("cause"),
+    ).dropna(subset="cause")
 
 
 def releasing_repos(tags: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ class TagCatalog(UpsertJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # A repeat of a poll is not a new sighting, but it may still bring an earlier tagged_at.
-        return _remember(arrivals, [*self.key, "seen_at"], F.min("tagged_at").alias("tagged_at"))
+        polls = _with_batch_time(arrivals).groupBy(*self.key, "seen_at")
+        return polls.agg(F.min("tagged_at").alias("tagged_at"), _is_news().alias("is_new"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy(*self.key).agg(
@@ -82,45 +83,38 @@ class ReleaseActivity(UpsertJob):
     merge = {"n_releases": F.sum, "n_repos": F.sum, "n_late": F.sum}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # Streams can't count distinct values, so a row states up to three facts about its day, and
-        # each fact counts when it is new. A late release can still turn out to have been punctual,
-        # but not the other way around, so that is the fact to state.
-        punctual = F.when(~is_late(F.col("tagged_at"), F.col("seen_at")), "punctual")
-        facts = (
-            release_tags(arrivals)
-            .withColumn("fact", F.explode(F.array(F.lit("repo"), F.lit("release"), punctual)))
-            .dropna(subset="fact")
-            .select(
-                release_date(F.col("tagged_at"), F.col("seen_at")).alias("release_date"),
-                "fact",
-                "root_url",
-                F.when(F.col("fact") != "repo", F.col("tag")).alias("tag"),
-            )
+        # Streams can't count distinct values, so the state remembers what each day has counted:
+        # its releases and, under a null tag, its repositories.
+        is_punctual = ~is_late(F.col("tagged_at"), F.col("seen_at"))
+        return (
+            _with_batch_time(release_tags(arrivals))
+            .withColumn("release_date", release_date(F.col("tagged_at"), F.col("seen_at")))
+            .withColumn("tag", F.explode(F.array("tag", F.lit(None))))
+            .groupBy("release_date", "root_url", "tag")
+            .agg(_is_news().alias("is_new"), _is_news(is_punctual).alias("is_newly_punctual"))
         )
-        return _remember(facts, facts.columns)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        releases, repos, punctual = (
-            F.count_if(F.col("fact") == fact) for fact in ("release", "repo", "punctual")
-        )
-        return (
-            batch.where("is_new")
-            .groupBy("release_date")
-            .agg(
-                releases.alias("n_releases"),
-                repos.alias("n_repos"),
-                (releases - punctual).alias("n_late"),
-            )
+        # A release counts as late until a punctual row of it comes, in this batch or a later one.
+        is_release = F.isnotnull("tag")
+        releases = F.count_if(is_release & F.col("is_new"))
+        return batch.groupBy("release_date").agg(
+            releases.alias("n_releases"),
+            F.count_if(~is_release & F.col("is_new")).alias("n_repos"),
+            (releases - F.count_if(is_release & F.col("is_newly_punctual"))).alias("n_late"),
         )
 
 
-def _remember(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """Group a stream, and flag as ``is_new`` the groups that no earlier batch had.
+def _with_batch_time(arrivals: DataFrame) -> DataFrame:
+    """A stream's clock stands still during a batch, and reads the same when it is replayed."""
+    return arrivals.withColumn("batch_time", F.current_timestamp())
+
+
+def _is_news(condition: Column | bool = True) -> Column:
+    """An aggregate: whether this batch is the only one with rows that meet the condition.
 
     ``dropDuplicates`` would send every copy of a row to the one task that remembers it, whereas
-    an aggregate folds copies before the shuffle. A stream's clock stands still during a batch and
-    reads the same when the batch is replayed, so it tells batches apart.
+    an aggregate folds copies before the shuffle.
     """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new, *aggregates)
+    times, now = F.when(F.lit(condition), F.col("batch_time")), F.current_timestamp()
+    return (F.min(times) == now) & (F.max(times) == now)

@@ -52,6 +52,10 @@ CASES = {
             "x\rUML_LOOK\nVERBATIM_HEADERS": "x\rUML_LOOK\nVERBATIM_HEADERS = NO",
         },
     ),
+    "longer_key_wins": (
+        lambda config: text.overlay_settings(config, {"CALL": "YES", "CALLER": "NO"}),
+        {"CALLS\nCALLERS": "CALL = YES\nCALLER = NO", "": "", None: None},
+    ),
     "front_page": (
         lambda page: doc_text.front_page(page, F.lit(f"$1\\{CONTENTS}\n")),
         {
@@ -89,11 +93,6 @@ def test_known_cases(spark, name):
     assert_rows(given.withColumn("result", function(F.col("given"))), expected.items())
 
 
-def test_settings_that_shadow_each_other_are_refused(spark):
-    with pytest.raises(ValueError, match="CALL would also overwrite CALLER"):
-        text.overlay_settings(F.col("text"), {"CALL": "YES", "CALLER": "NO"})
-
-
 def test_manifests_keep_only_safe_lines(spark):
     lines = [b"BASEDIR=a", b"BASEDIR=..", b"BASEDIR=a/b", b"BASEDIR=c\r", b"BASEDIR= b"]
     lines += [b"PKGS=gtk+-3.0  gee-0.8", b"PKGS=$(id)", b"PKGS=gee-0.8"]
