@@ -1,4 +1,4 @@
-"""The command line. Options can be kept in a file, one per line, and passed as ``@file``."""
+"""Run the jobs and queries. Options can be kept in a file, one per line, and passed as @FILE."""
 
 import inspect
 import logging
@@ -259,7 +259,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The status is 1 if an input is invalid or the run is refused."""
+    """Run a command. The status is 1 if an input or setting is invalid or the run is refused."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("repolink").setLevel(logging.INFO)

@@ -9,5 +9,9 @@ class InvalidInput(RepolinkError):
     """An input is missing or malformed, so that going on could delete good data."""
 
 
+class InvalidSetting(RepolinkError, ValueError):
+    """A setting or run id can't be used."""
+
+
 class RunRefused(RepolinkError):
     """A plan would delete a larger share of a table than the settings allow."""

@@ -24,6 +24,10 @@ class Folder:
         """Whether a file or folder exists below this one."""
         return self._fs.exists(self._to_hadoop(f"{self.path}/{relative_path}"))
 
+    def mark(self, name: str) -> None:
+        """Create an empty file, and the folder too if need be."""
+        self._fs.createNewFile(self._to_hadoop(f"{self.path}/{name}"))
+
 
 class TemporaryFolder(Folder):
     """A folder made here and now under a unique name. It is the only kind that is ever removed."""

@@ -1,6 +1,7 @@
 """Keep the published documentation at each project's latest release."""
 
 import logging
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ class DocRefresh:
         self.run = run
         self.snapshot = snapshot
         self.settings = settings
+        run.pin(audit.DOCS_JOB, snapshot, replace(settings, max_purge_fraction=1))
 
     @cached_property
     def published(self) -> DataFrame:

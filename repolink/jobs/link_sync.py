@@ -1,6 +1,7 @@
 """Keep the tracker's link table in step with a forge."""
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,8 @@ def store_export(run: Run, export: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def store_sync_plan(run: Run, forge: Forge) -> DataFrame:
     """A dry run. ``sync_links`` under the same run id later applies exactly this plan."""
+    # The limit isn't pinned, so that a refused plan can be looked at and then let through.
+    run.pin(forge.label, forge.snapshot, replace(forge.settings, max_delete_fraction=1))
     return run.store("link_plans", forge.label, lambda: plan_sync(forge))
 
 

@@ -2,10 +2,13 @@
 
 import re
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolink.errors import InvalidSetting
+from repolink.folders import Folder
 from repolink.learning import charsets, suggestions
 from repolink.plans.audit import LOG
 from repolink.plans.docs import BUILD_ORDERS, DOC_PLAN
@@ -90,13 +93,22 @@ class Run:
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", self.id):
-            raise ValueError(f"a run id may hold letters, digits, '_' and '-': {self.id!r}")
+            raise InvalidSetting(f"a run id may hold letters, digits, '_' and '-': {self.id!r}")
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Run":
         """A run in a new scratch workspace, which lasts as long as the application."""
         return cls(Workspace(spark, scratch_path(spark, "workspace")), "trial")
 
+    def pin(self, job: str, snapshot: Snapshot, settings: object) -> None:
+        """Tie a job to its inputs, so that a stored plan is never applied to any others."""
+        link_files = sorted(snapshot["repo_links"].inputFiles())
+        fingerprint = sha256(repr((snapshot.folder, link_files, settings)).encode()).hexdigest()
+        pins = Folder(self.workspace.spark, f"{self.workspace.folder}/runs/{self.id}.{job}")
+        if pins.names() not in ([], [fingerprint]):
+            raise InvalidSetting(f"run {self.id} began with other inputs or settings; use a new id")
+        pins.mark(fingerprint)
+
     def store(self, table: str, job: str, rows: Rows) -> DataFrame:
         """Write a job's version of a table, unless this run has done so, and read it back."""
         return self.workspace.table(table).commit(f"{self.id}.{job}", rows)

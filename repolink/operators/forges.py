@@ -1,5 +1,6 @@
 """The two code hosts behind one interface, so that syncs and reports are written once."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property
@@ -7,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolink.errors import InvalidSetting
 from repolink.functions.paths import hashed_repo_path
 from repolink.functions.scm import GIT, MERCURIAL, tracker_type
 from repolink.operators import entitlement
@@ -15,6 +17,8 @@ from repolink.settings import SyncSettings
 from repolink.sources.named_export import accepted_records, parse_export
 from repolink.sources.snapshot import Snapshot
 
+logger = logging.getLogger(__name__)
+
 
 class Forge(ABC):
     """A code host's repositories, and the tracker as that host's rules see it.
@@ -105,7 +109,7 @@ class HashedForge(Forge):
 
     def __init__(self, snapshot: Snapshot, settings: SyncSettings):
         if settings.hashed_root is None:
-            raise ValueError("the hashed forge needs the setting hashed_root")
+            raise InvalidSetting("the hashed forge needs the setting hashed_root")
         super().__init__(snapshot, settings)
 
     @cached_property
@@ -134,7 +138,10 @@ class HashedForge(Forge):
         """None at all if the snapshot has the forge's own role table and that table is empty."""
         grants = self._grants(all_members=False)
         forge_roles = self.snapshot.optional("hashed_roles")
-        return grants.limit(0) if forge_roles is not None and forge_roles.isEmpty() else grants
+        if forge_roles is not None and forge_roles.isEmpty():
+            logger.warning("the hashed forge's role table is empty, so nothing is attached")
+            return grants.limit(0)
+        return grants
 
 
 class NamedForge(Forge):

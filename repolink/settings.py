@@ -1,7 +1,10 @@
 """Settings of the link syncs and of the documentation refresh."""
 
+import codecs
 from dataclasses import dataclass
 
+from repolink.errors import InvalidSetting
+
 DEFAULT_DELETE_LIMIT = 0.2
 
 
@@ -12,7 +15,7 @@ def role_list(text: str) -> tuple[str, ...]:
 
 def _check_share(name: str, value: float) -> None:
     if not 0 <= value <= 1:
-        raise ValueError(f"{name} must lie between 0 and 1, not {value}")
+        raise InvalidSetting(f"{name} must lie between 0 and 1, not {value}")
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class SyncSettings:
 
     def __post_init__(self) -> None:
         if isinstance(self.roles, str) or not self.roles:
-            raise ValueError("roles must be a non-empty sequence of names; see role_list()")
+            raise InvalidSetting("roles must be a non-empty sequence of names; see role_list()")
         _check_share("max_delete_fraction", self.max_delete_fraction)
 
 
@@ -58,6 +61,11 @@ class DocSettings:
 
     def __post_init__(self) -> None:
         _check_share("max_purge_fraction", self.max_purge_fraction)
+        for charset in self.fallback_charsets:
+            try:
+                codecs.lookup(charset)
+            except LookupError:
+                raise InvalidSetting(f"unknown charset {charset!r}") from None
 
 
 # The site settings that the ready-made queries use unless they are given others.

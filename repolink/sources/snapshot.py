@@ -21,7 +21,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder.rstrip("/")
         self._tables = given
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -7,9 +7,12 @@ from functools import partial
 import pytest
 
 from repolink.cli import main
+from repolink.jobs.ingest import TREE_LOCATIONS
 from repolink.settings import DocSettings, SyncSettings, role_list
+from repolink.sources.snapshot import Snapshot
+from repolink.streaming.tags import TagCatalog
 from tests import test_databases, test_doc_refresh, test_link_sync
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def run_options(snapshot, workspace):
@@ -28,6 +31,8 @@ def test_settings_are_checked():
         SyncSettings(roles="Manager")
     with pytest.raises(ValueError, match="between 0 and 1"):
         DocSettings(module="embedded", max_purge_fraction=20)
+    with pytest.raises(ValueError, match="unknown charset"):
+        DocSettings(module="embedded", fallback_charsets=("cyrilic",))
 
 
 def test_a_dry_run_is_later_applied_to_the_database(
@@ -67,3 +72,50 @@ def test_a_query_takes_settings(spark, make_snapshot, tmp_path):
     options = ["--snapshot", make_snapshot(**test_link_sync.TRACKER).folder, "--roles", "Developer"]
     assert main(["query", "authorized_pairs", *options, "--output", str(tmp_path / "pairs")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "pairs")), [(4, 6, "Developer")])
+
+
+def test_from_databases_and_storage_to_a_served_site(spark, workspace, tmp_path):
+    store = tmp_path / "g" / "h.git"
+    files = {
+        "g/h.git/HEAD": "",
+        "tags/poll": f"{store}\t1.0.0\n{store}\ttip\n",
+        "checkout/README": "hello",
+        "tool/html/index.html": '<div class="contents">\n',
+        "served/zhuk/notes": "by hand",
+    }
+    for path, text in files.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(text)
+    scripts = {
+        "tracker": test_databases.TRACKER + "INSERT INTO roles VALUES (3, 'Manager');",
+        "hashed": test_databases.HASHED
+        + "INSERT INTO roles VALUES (1); INSERT INTO users VALUES (5, 'a@x');"
+        + "UPDATE repositories SET name = 'Жук', user_id = 5;",
+        "named": test_databases.NAMED,
+    }
+    for name, script in scripts.items():
+        with closing(sqlite3.connect(tmp_path / name)) as connection:
+            connection.executescript(script)
+    trees = [(str(store), "1.0.0", kind, f"{tmp_path}/{kind}") for kind in ("checkout", "tool")]
+    frame(spark, trees, TREE_LOCATIONS).write.parquet(f"{tmp_path}/trees")
+
+    snapshot, hashed_root = Snapshot(spark, f"{tmp_path}/snapshot"), f"--hashed-root={tmp_path}/g"
+    landing = f"--landing={snapshot.path_of('repo_tags')}"
+    for command in (
+        ["import-databases", *[f"--{name}={tmp_path}/{name}" for name in scripts]],
+        ["probe-storage", hashed_root],
+        ["import-tags", f"--source={tmp_path}/tags"],
+        ["import-trees", f"--source={tmp_path}/trees"],
+        ["import-docs", f"--source={tmp_path}/served"],
+        ["stream", "tag-catalog", landing, f"--output={tmp_path}/catalog", "--files-per-batch=1"],
+    ):
+        assert main([*command, f"--snapshot={snapshot.folder}"]) == 0
+    assert_rows(TagCatalog(snapshot, f"{tmp_path}/catalog").result(), [("1.0.0",), ("tip",)], "tag")
+
+    doc_root = f"--doc-root={workspace.doc_root}"
+    settings = [hashed_root, "--roles=Manager", "--module=embedded", "--max-delete-fraction=0.5"]
+    assert main(["nightly", *run_options(snapshot, workspace), doc_root, *settings]) == 0
+    assert main(["export-docs", doc_root, f"--output={tmp_path}/site"]) == 0
+    site = {path.name: path.read_text() for path in tmp_path.glob("site/**/*") if path.is_file()}
+    front_page = '<div class="contents">\nhello<br>'
+    assert site == {"notes": "by hand", "tag": "1.0.0\n", "index.html": front_page}

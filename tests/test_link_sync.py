@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from repolink.errors import InvalidInput, RunRefused
+from repolink.errors import InvalidInput, InvalidSetting, RunRefused
 from repolink.jobs.link_sync import sync_links
 from repolink.jobs.queries import TRIAL_SYNC
 from repolink.jobs.workspace import Run
@@ -138,6 +138,17 @@ def test_an_export_needs_exactly_one_root(make_snapshot, workspace, roots):
         sync_links(Run(workspace, "monday"), NamedForge(snapshot, TRIAL_SYNC))
 
 
+def test_a_run_id_is_tied_to_its_links_and_settings(make_snapshot, workspace):
+    snapshot, run = make_snapshot(**HASHED), Run(workspace, "monday")
+    with stopping_at(Run, "store"):
+        sync_links(run, HashedForge(snapshot, TRIAL_SYNC))
+    other_links = snapshot.replacing(repo_links=make_snapshot(**HASHED)["repo_links"])
+    other_roles = replace(TRIAL_SYNC, roles=("Developer",))
+    for forge in (HashedForge(other_links, TRIAL_SYNC), HashedForge(snapshot, other_roles)):
+        with pytest.raises(InvalidSetting, match="use a new id"):
+            sync_links(run, forge)
+
+
 def test_a_missing_table_stops_the_run(spark, workspace, tmp_path):
     links = frame(spark, HASHED["repo_links"], "repo_links")
     snapshot = Snapshot(spark, str(tmp_path / "unmounted"), repo_links=links)
