@@ -18,9 +18,9 @@ from repolink.operators.forges import HashedForge
 from repolink.operators.links import link_paths
 from repolink.operators.similarity import similar_project_names
 from repolink.scaling import (
-    matching,
+    anti_join,
     materialize,
-    not_matching,
+    semi_join,
     skew_join,
     union_all,
     with_match_flag,
@@ -66,11 +66,11 @@ def find_leads(forge: HashedForge) -> DataFrame:
     by_name = skew_join(repos, related, "repo_name")
     strangers = _representatives(projects, "name").withColumn("tie", F.lit("none"))
     # A renamed project keeps its people, but no repository is named like it any more.
-    renamed = _representatives(not_matching(ties, related, "name"), "email", "tie")
+    renamed = _representatives(anti_join(ties, related, "name"), "email", "tie")
     leads = union_all(
         [
             skew_join(by_name, _representatives(ties, "email", "name", "tie"), ["email", "name"]),
-            skew_join(not_matching(by_name, ties, ["email", "name"]), strangers, "name"),
+            skew_join(anti_join(by_name, ties, ["email", "name"]), strangers, "name"),
             skew_join(repos, renamed, "email").withColumn("relation", F.lit("unrelated")),
         ]
     )
@@ -81,7 +81,7 @@ def train(leads: DataFrame, known: DataFrame) -> DataFrame:
     """Count, for each kind of lead of the training repositories, how often it was right."""
     training = known.where("trains")
     judged = with_match_flag(
-        matching(leads, training, "repo_id"), training, ["repo_id", "project_id"], "hit"
+        semi_join(leads, training, "repo_id"), training, ["repo_id", "project_id"], "hit"
     )
     return judged.groupBy(*FEATURES).agg(
         F.count("*").alias("n_leads"), F.count_if("hit").alias("n_hits")
@@ -110,7 +110,7 @@ def held_out_hit_rates(forge: HashedForge, suggestions: DataFrame, known: DataFr
     )
     answers = known.where("held_out")
     judged = with_match_flag(
-        matching(guesses, answers, "repo_id"), answers, ["repo_id", "project_id"], "hit"
+        semi_join(guesses, answers, "repo_id"), answers, ["repo_id", "project_id"], "hit"
     )
     return judged.groupBy("method").agg(
         F.count("*").alias("n_repos"), F.avg(F.col("hit").cast("int")).alias("hit_rate")

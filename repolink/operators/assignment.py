@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from repolink.operators.pools import Pools
 from repolink.scaling import (
     TASK_ROWS,
-    matching,
     materialize,
+    semi_join,
     skew_join,
     union_all,
     with_match_flag,
@@ -53,9 +53,9 @@ def assign_first_come(
     small = real.where(F.col("size") <= task_rows)
     large = real.where(F.col("size") > task_rows)
 
-    assigned = [_walkovers(contests), _play(matching(entries, small, "contest"))]
+    assigned = [_walkovers(contests), _play(semi_join(entries, small, "contest"))]
     if not large.isEmpty():
-        assigned.append(_play_in_chunks(matching(entries, large, "contest"), task_rows))
+        assigned.append(_play_in_chunks(semi_join(entries, large, "contest"), task_rows))
     return union_all(assigned).select(*_RESULT)
 
 

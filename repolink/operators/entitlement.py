@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.paths import non_empty
-from repolink.scaling import skew_join
+from repolink.scaling import salted_join, skew_join
 
 ACTIVE = 1
 
@@ -86,7 +86,7 @@ def repo_owners(repos: DataFrame, forge_users: DataFrame) -> DataFrame:
 
 def resolve_owners(repos: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per repository path, owner's email and tracker user_id that has the address."""
-    return skew_join(repos.select("path", "email").distinct(), addresses, "email")
+    return salted_join(repos.select("path", "email").distinct(), addresses, "email")
 
 
 def match_projects(repos: DataFrame, projects: DataFrame) -> DataFrame:
@@ -111,5 +111,5 @@ def grants_by_address(holders: DataFrame, addresses: DataFrame, projects: DataFr
 def candidate_pairs(repos: DataFrame, grants: DataFrame) -> DataFrame:
     """Each distinct name, project_id, path and type that the owner's roles allow."""
     entitled = grants.select("email", "name", "project_id").distinct()
-    pairs = skew_join(repos, entitled, ["email", "name"])
+    pairs = salted_join(repos, entitled, ["email", "name"])
     return pairs.select("name", "project_id", "path", "type").distinct()

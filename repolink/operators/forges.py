@@ -12,7 +12,7 @@ from repolink.errors import InvalidSetting
 from repolink.functions.paths import hashed_repo_path
 from repolink.functions.scm import GIT, MERCURIAL, tracker_type
 from repolink.operators import entitlement
-from repolink.scaling import matching, union_all
+from repolink.scaling import semi_join, union_all
 from repolink.settings import SyncSettings
 from repolink.sources.named_export import accepted_records, parse_export
 from repolink.sources.snapshot import Snapshot
@@ -167,7 +167,7 @@ class NamedForge(Forge):
     @cached_property
     def policed_repos(self) -> DataFrame:
         """Only those with an active owner and an active project of their name; roles aside."""
-        return matching(matching(self.repos, self.addresses, "email"), self.projects, "name")
+        return semi_join(semi_join(self.repos, self.addresses, "email"), self.projects, "name")
 
 
 def both_forges(snapshot: Snapshot, settings: SyncSettings) -> tuple[HashedForge, NamedForge]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repolink.functions.paths import non_empty
 from repolink.functions.scm import GIT, MERCURIAL, is_family, store_directory
-from repolink.scaling import matching, not_matching, skew_join, with_match_flag
+from repolink.scaling import anti_join, semi_join, skew_join, with_match_flag
 
 PATH_COLUMNS = ("url", "root_url")
 
@@ -48,7 +48,7 @@ def broken_links(
     broken = links_of_family(links, *families)
     for column in PATH_COLUMNS:
         probing = broken.withColumn("path", store_directory(F.col("type"), F.col(column)))
-        broken = not_matching(probing, dirs, "path")
+        broken = anti_join(probing, dirs, "path")
     return broken.select(*links.columns)
 
 
@@ -78,15 +78,15 @@ def mislinked_links(links: DataFrame, projects: DataFrame, repos: DataFrame) ->
 
 def unlinked_repos(repos: DataFrame, links: DataFrame) -> DataFrame:
     """The rows whose ``path`` no link of any type holds."""
-    return not_matching(repos, link_paths(links), "path")
+    return anti_join(repos, link_paths(links), "path")
 
 
 def unlinked_projects(rows: DataFrame, links: DataFrame) -> DataFrame:
     """The rows whose ``project_id`` has no link of any type."""
-    return not_matching(rows, links, "project_id")
+    return anti_join(rows, links, "project_id")
 
 
 def readable_roots(links: DataFrame, dirs: DataFrame) -> DataFrame:
     """The ``root_url`` of each link whose repository can be read there; rows may repeat."""
     store = store_directory(F.col("type"), F.col("root_url"))
-    return matching(links.select("root_url", store.alias("path")), dirs, "path").select("root_url")
+    return semi_join(links.select("root_url", store.alias("path")), dirs, "path").select("root_url")

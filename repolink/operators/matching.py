@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from repolink.scaling import (
     TASK_ROWS,
-    matching,
+    anti_join,
     materialize,
-    not_matching,
+    semi_join,
     skew_join,
     union_all,
     with_match_flag,
@@ -51,12 +51,12 @@ def largest_matchings(claims: DataFrame, task_rows: int = TASK_ROWS) -> DataFram
         several_pools = names.where(~F.col("one_pool"))
         small = several_pools.where(F.col("size") <= task_rows)
         large = several_pools.where(F.col("size") > task_rows)
-        gains += [names.where("one_pool"), _match_in_tasks(matching(claims, small, "name"))]
+        gains += [names.where("one_pool"), _match_in_tasks(semi_join(claims, small, "name"))]
 
         n_before, n_left = n_left, large.agg(F.sum("size")).first()[0]
         if not n_left:
             break
-        claims = materialize(matching(claims, large, "name"), "seats")
+        claims = materialize(semi_join(claims, large, "name"), "seats")
         if n_left > _WORTHWHILE_SHRINKAGE * n_before:
             gains.append(_match_across_tasks(claims))
             break
@@ -167,8 +167,8 @@ def _search_layers(claims: DataFrame, seated: DataFrame) -> list[DataFrame]:
     layer = materialize(skew_join(claims, seated, "project_id", "left_anti"), "layer")
     while not layer.isEmpty():
         layers.append(layer)
-        claims = materialize(not_matching(claims, layer, "pool"), "unreached")
-        occupants = matching(seated, layer, "pool")
+        claims = materialize(anti_join(claims, layer, "pool"), "unreached")
+        occupants = semi_join(seated, layer, "pool")
         layer = materialize(skew_join(claims, occupants, "project_id", "left_semi"), "layer")
     return layers
 

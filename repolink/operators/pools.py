@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolink.operators.forges import Forge, per_forge
-from repolink.scaling import matching, materialize, skew_join
+from repolink.scaling import materialize, semi_join, skew_join
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Pools:
 
     def claimed_repos(self) -> DataFrame:
         """The repositories that some project may take."""
-        return matching(self.repos, self.claims, ["pool", "name"])
+        return semi_join(self.repos, self.claims, ["pool", "name"])
 
     def sized_claims(self) -> DataFrame:
         """The claims, each with its pool's ``n_paths`` and lowest path, ``first_path``."""

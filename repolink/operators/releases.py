@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repolink.functions.versions import is_release, version_key
 from repolink.operators.links import readable_roots
-from repolink.scaling import matching, with_position
+from repolink.scaling import semi_join, with_position
 
 
 def release_tags(tags: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def release_tags(tags: DataFrame) -> DataFrame:
 def linked_tags(tags: DataFrame, links: DataFrame, dirs: DataFrame) -> DataFrame:
     """Each distinct root_url and tag of a linked, readable repository, with ``is_release``."""
     listing = tags.select("root_url", "tag").distinct()
-    readable = matching(listing, readable_roots(links, dirs), "root_url")
+    readable = semi_join(listing, readable_roots(links, dirs), "root_url")
     return readable.withColumn("is_release", is_release(F.col("tag")))
 
 

@@ -7,7 +7,7 @@ from repolink.functions.charsets import decode_as, detect_encoding, utf8_text
 from repolink.operators import doc_text
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file, is_visible_source
 from repolink.plans.docs import DEFAULT_GENERATOR
-from repolink.scaling import matching, materialize, skew_join, union_all
+from repolink.scaling import materialize, semi_join, skew_join, union_all
 from repolink.settings import DocSettings
 
 WORK_TREES = (
@@ -51,7 +51,7 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
 def _with_tree_facts(orders: DataFrame, files: DataFrame, settings: DocSettings) -> DataFrame:
     """The orders that have a tree, with whether it ``wants_pdf`` and its ``readme`` text."""
     wants_pdf = F.bool_or(is_file(CHECKOUT, doc_text.PRINT_REQUEST)).alias("wants_pdf")
-    readmes = doc_text.readme_texts(matching(files, orders, TREE), settings.fallback_charsets)
+    readmes = doc_text.readme_texts(semi_join(files, orders, TREE), settings.fallback_charsets)
     trees = (
         files.groupBy(*TREE)
         .agg(wants_pdf)

@@ -7,7 +7,7 @@ from repolink.functions.times import release_date
 from repolink.functions.versions import is_plain_release, numbers_key, version_key
 from repolink.operators.releases import rank_versions, release_tags
 from repolink.plans.docs import markers_of
-from repolink.scaling import matching, materialize, skew_join
+from repolink.scaling import materialize, semi_join, skew_join
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB per sketch.
 SKETCH_BITS = 14
@@ -17,7 +17,7 @@ def release_lag(targets: DataFrame, published: DataFrame, tags: DataFrame) -> Da
     """For each target with releases: its marker, its latest tag and the releases between them."""
     marked = targets.join(markers_of(published), "identifier", "left")
     marked = materialize(marked.select("identifier", "root_url", "marker"), "targets")
-    ranks = rank_versions(matching(tags, marked, "root_url"))
+    ranks = rank_versions(semi_join(tags, marked, "root_url"))
     rank = F.col("version_rank")
     latest = ranks.where(rank == 1).select("root_url", F.col("tag").alias("latest_tag"))
     state = (

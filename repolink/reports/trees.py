@@ -9,7 +9,7 @@ from repolink.functions.paths import extension, last_segment
 from repolink.operators.closure import shortest_paths
 from repolink.operators.files import CHECKOUT, TREE, is_file, transcode_files
 from repolink.operators.manifests import BINDING_SUFFIX, read_manifests
-from repolink.scaling import matching, materialize, skew_join, union_all, with_match_flag
+from repolink.scaling import materialize, semi_join, skew_join, union_all, with_match_flag
 
 SIZE_QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
 
@@ -23,7 +23,7 @@ def release_tree_changes(builds: DataFrame, files: DataFrame) -> DataFrame:
     checkouts = files.where(is_file(CHECKOUT))
     trees = checkouts.select(*TREE)
     old_trees = trees.withColumnRenamed("tag", "marker")
-    comparable = matching(matching(builds, trees, TREE), old_trees, ["root_url", "marker"])
+    comparable = semi_join(semi_join(builds, trees, TREE), old_trees, ["root_url", "marker"])
     upgrades = comparable.select("identifier", "root_url", "marker", F.col("tag").alias("due"))
     upgrades = materialize(upgrades, "upgrades")
 
@@ -72,7 +72,7 @@ def package_closure(files: DataFrame, latest: DataFrame, fallbacks: Sequence[str
     bindings = files.where(is_file(CHECKOUT) & F.col("path").endswith(BINDING_SUFFIX)).select(
         *TREE, F.left(name, F.length(name) - len(BINDING_SUFFIX)).alias("package")
     )
-    provides = matching(skew_join(bindings, latest, TREE, "left_semi"), needs, "package")
+    provides = semi_join(skew_join(bindings, latest, TREE, "left_semi"), needs, "package")
     provides = materialize(provides.select("root_url", "package").distinct(), "provides")
 
     edges = skew_join(provides, needs.toDF("root_url", "target"), "root_url")

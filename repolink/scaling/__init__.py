@@ -1,7 +1,14 @@
 """Building blocks that keep tasks small when one key holds a large share of the rows."""
 
 from repolink.scaling.concurrency import side_by_side
-from repolink.scaling.joins import matching, not_matching, skew_join, union_all, with_match_flag
+from repolink.scaling.joins import (
+    anti_join,
+    salted_join,
+    semi_join,
+    skew_join,
+    union_all,
+    with_match_flag,
+)
 from repolink.scaling.ranking import with_position
 from repolink.scaling.scratch import materialize, scratch_path, scratch_scope
 
@@ -10,11 +17,12 @@ TASK_ROWS = 200_000
 
 __all__ = [
     "TASK_ROWS",
-    "matching",
+    "anti_join",
     "materialize",
-    "not_matching",
+    "salted_join",
     "scratch_path",
     "scratch_scope",
+    "semi_join",
     "side_by_side",
     "skew_join",
     "union_all",

@@ -7,12 +7,16 @@ session's threshold, and shuffles it otherwise.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolink.scaling.scratch import materialize
+
 Keys = str | Sequence[str]
 
 _KEY_HASH = "_key_hash"
+# A key isn't worth salting unless its rows make more shares than this.
+_FEWEST_SHARES = 10
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -30,12 +34,38 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, on: Keys, share: int = 100) -> DataFrame:
+    """An inner join for keys that both sides may repeat, whose result can dwarf its inputs.
+
+    Adaptive execution measures only the inputs, and would leave all of such a key's pairs to one
+    task. So its left rows are dealt into shares, and each share meets a copy of its right rows.
+    """
+    keys = _as_list(on)
+    counts = left.dropna(subset=keys).groupBy(*keys).count()
+    counts = counts.where(F.col("count") > _FEWEST_SHARES * share)
+    if counts.isEmpty():
+        return skew_join(left, right, keys)
+
+    hot = materialize(counts.select(*keys, F.ceil(F.col("count") / share).alias("_shares")), "hot")
+    n_shares = F.coalesce("_shares", F.lit(1))
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        dealt = skew_join(rows, hot, keys, "left").withColumn("_salt", salt).drop("_shares")
+        # A stated number of partitions keeps Spark from merging them for being small.
+        return dealt.repartition(n_tasks, *keys, "_salt")
+
+    shares = salted(left, F.pmod(F.xxhash64(*left.columns), n_shares))
+    copies = salted(right, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return shares.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def semi_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``other``. Either side may repeat a key any number of times."""
     return skew_join(rows, _distinct_keys(other, on), on, "left_semi")
 
 
-def not_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+def anti_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key is null or doesn't occur in ``other``."""
     return skew_join(rows, _distinct_keys(other, on), on, "left_anti")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.paths import is_plain, parent_folders
-from repolink.scaling import matching, materialize, skew_join
+from repolink.scaling import materialize, semi_join, skew_join
 
 _MAX_NAME_BYTES = 255
 
@@ -43,7 +43,7 @@ def export_files(files: DataFrame, folder: str) -> DataFrame:
 def _with_skip_reason(files: DataFrame) -> DataFrame:
     path = F.col("path")
     folders = files.select(F.explode(parent_folders(path)).alias("path"))
-    clashes = matching(files.select("path", F.lit(True).alias("is_folder")), folders, "path")
+    clashes = semi_join(files.select("path", F.lit(True).alias("is_folder")), folders, "path")
     too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
     reason = (
         F.when(~is_plain(path) | path.contains("\0") | too_long, "bad_path")

@@ -102,7 +102,7 @@ class KeyedTable(_PartedTable):
 
     Readers take each key's newest row, except that the columns in ``merge`` are aggregated over
     all its rows. After ``compact_after`` upserts, the current rows are written as a new base, and
-    readers skip everything before it.
+    readers skip everything before it, which the table's owner may then retire.
     """
 
     _BASE = ".base"

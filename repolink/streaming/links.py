@@ -20,7 +20,7 @@ from repolink.operators.links import (
 )
 from repolink.operators.pools import pool_candidates
 from repolink.plans.links import link_faults
-from repolink.scaling import matching, materialize, not_matching, skew_join, union_all
+from repolink.scaling import anti_join, materialize, semi_join, skew_join, union_all
 from repolink.settings import SyncSettings
 from repolink.sinks.tables import AppendTable
 from repolink.sources.snapshot import Snapshot
@@ -63,8 +63,8 @@ class HashedAttach(StreamJob):
         forge = HashedForge(self.snapshot.replacing(hashed_repos=self.stored(batch)), self.settings)
         earlier = self.attachments.read()
         held = union_all([link_paths(self.snapshot["repo_links"]), earlier])
-        repos = not_matching(forge.owned_repos, matching(held, forge.repos, "path"), "path")
-        grants = matching(self._open_grants, forge.repos, "name")
+        repos = anti_join(forge.owned_repos, semi_join(held, forge.repos, "path"), "path")
+        grants = semi_join(self._open_grants, forge.repos, "name")
         pools = pool_candidates(repos, skew_join(grants, earlier, "project_id", "left_anti"))
         return assign_first_come(pools, queue_by="repo_id").withColumnRenamed("turn", "repo_id")
 
@@ -98,9 +98,9 @@ class LinkChecks(StreamJob):
 
     def _judge(self, links: DataFrame) -> DataFrame:
         their_projects = links.select(F.col("project_id").alias("id"))
-        projects = matching(self.forges[0].all_projects, their_projects, "id")
-        dirs = matching(self.snapshot["storage_dirs"], required_dirs(links), "path")
-        repos = matching(self._policed_repos, link_paths(links), "path")
+        projects = semi_join(self.forges[0].all_projects, their_projects, "id")
+        dirs = semi_join(self.snapshot["storage_dirs"], required_dirs(links), "path")
+        repos = semi_join(self._policed_repos, link_paths(links), "path")
         faults = link_faults(broken_links(links, dirs), mislinked_links(links, projects, repos))
         verdict = (
             F.when(F.isnotnull("fault"), F.col("fault"))

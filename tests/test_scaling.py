@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from repolink.catalog import all_queries
-from repolink.scaling import not_matching, side_by_side, skew_join, with_match_flag
-from tests.support import spark_settings
+from repolink.scaling import anti_join, salted_join, side_by_side, skew_join, with_match_flag
+from tests.support import assert_rows, rows_of, spark_settings
 
 # Spark's thresholds for broadcasting and for skew, scaled down to a test's data.
 SMALL_CLUSTER = {
@@ -35,10 +35,10 @@ def plan_of(spark, data_dir):
     [
         (lambda rows, other: rows.join(other, "key"), False),
         (lambda rows, other: skew_join(rows, other, "key"), True),
-        (lambda rows, other: not_matching(rows, other, "key"), True),
+        (lambda rows, other: anti_join(rows, other, "key"), True),
         (lambda rows, other: with_match_flag(rows, other, "key", "found"), True),
     ],
-    ids=["plain", "skew_join", "not_matching", "with_match_flag"],
+    ids=["plain", "skew_join", "anti_join", "with_match_flag"],
 )
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, join, is_split):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
@@ -51,6 +51,16 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, join, is_split):
     assert ("skew=true" in physical_plan(result)) == is_split
 
 
+def test_the_pairs_of_a_hot_key_are_made_by_many_tasks(spark):
+    left = spark.range(600).selectExpr("if(id < 400, 0, nullif(id, 599)) AS key", "id AS a")
+    right = spark.range(500).selectExpr("if(id < 50, 0, id) AS key", "id AS b")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = salted_join(left, right, "key", share=10)
+        made = pairs.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(made, rows_of(left.join(right, "key")), "key", "a", "b")
+    assert max(rows_of(made, "task").values()) < made.num_rows / 3
+
+
 @pytest.mark.parametrize(
     "name",
     [
