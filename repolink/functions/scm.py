@@ -7,6 +7,7 @@ from repolink.functions.paths import without_trailing_slashes
 
 GIT = "Git"
 MERCURIAL = "Mercurial"
+MERCURIAL_STORE = "/.hg"
 
 
 def tracker_type(family: str) -> str:
@@ -40,5 +41,5 @@ def store_directory(link_type: Column, path: Column) -> Column:
     """
     folder = without_trailing_slashes(path)
     return F.when(is_family(link_type, GIT), folder).when(
-        is_family(link_type, MERCURIAL), F.concat(folder, F.lit("/.hg"))
+        is_family(link_type, MERCURIAL), F.concat(folder, F.lit(MERCURIAL_STORE))
     )

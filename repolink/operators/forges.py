@@ -19,6 +19,8 @@ from repolink.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
+_TRACKER_TABLES = ("tracker_projects", "tracker_users", "tracker_roles", "member_roles")
+
 
 class Forge(ABC):
     """A code host's repositories, and the tracker as that host's rules see it.
@@ -27,11 +29,13 @@ class Forge(ABC):
         label: The forge's name in plans, logs and reports.
         family: The repository type whose broken links this forge's sync prunes.
         active_only: Whether locked users and closed projects are left out.
+        tables: The snapshot tables from which its candidates are found.
     """
 
     label: str
     family: str
     active_only: bool
+    tables: tuple[str, ...]
 
     def __init__(self, snapshot: Snapshot, settings: SyncSettings):
         self.snapshot = snapshot
@@ -83,6 +87,7 @@ class Forge(ABC):
     @cached_property
     def candidates(self) -> DataFrame:
         """Every name, project_id, path and type that could be linked."""
+        self.snapshot.require(*self.tables)
         return entitlement.candidate_pairs(self.owned_repos, self.grants)
 
     def _grants(self, all_members: bool) -> DataFrame:
@@ -106,6 +111,7 @@ class HashedForge(Forge):
     label = "hashed"
     family = GIT
     active_only = False
+    tables = (*_TRACKER_TABLES, "hashed_users", "hashed_repos")
 
     def __init__(self, snapshot: Snapshot, settings: SyncSettings):
         if settings.hashed_root is None:
@@ -150,6 +156,7 @@ class NamedForge(Forge):
     label = "named"
     family = MERCURIAL
     active_only = True
+    tables = (*_TRACKER_TABLES, "named_export")
 
     @cached_property
     def export(self) -> DataFrame:

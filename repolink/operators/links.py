@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.paths import non_empty
-from repolink.functions.scm import GIT, MERCURIAL, is_family, store_directory
+from repolink.functions.scm import GIT, MERCURIAL, MERCURIAL_STORE, is_family, store_directory
 from repolink.scaling import anti_join, semi_join, skew_join, with_match_flag
 
 PATH_COLUMNS = ("url", "root_url")
@@ -45,6 +45,8 @@ def broken_links(
     links: DataFrame, dirs: DataFrame, families: tuple[str, ...] = (GIT, MERCURIAL)
 ) -> DataFrame:
     """The links of the given types for which neither path leads to a repository."""
+    if GIT not in families:
+        dirs = dirs.where(F.col("path").endswith(MERCURIAL_STORE))
     broken = links_of_family(links, *families)
     for column in PATH_COLUMNS:
         probing = broken.withColumn("path", store_directory(F.col("type"), F.col(column)))

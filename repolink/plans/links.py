@@ -35,6 +35,7 @@ def plan_sync(forge: Forge) -> DataFrame:
     Broken links go first, then mislinked ones. Repositories are attached last, so a project or
     path that a delete frees can be linked anew in the same run.
     """
+    forge.snapshot.require("repo_links", "storage_dirs", *forge.tables)
     deletes = materialize(plan_deletes(forge), "deletes")
     inserts = plan_inserts(forge, surviving_links(forge.snapshot["repo_links"], deletes))
     return union_all([deletes, inserts])

@@ -80,8 +80,8 @@ def dead_doc_links(doc_files: DataFrame) -> DataFrame:
         doc_files.where(F.col("path").endswith(".html"))
         .select(F.col("path").alias("page"), F.explode(hrefs).alias("link"))
         .where((link != "") & ~link.startswith("/") & ~link.contains(":"))
-        .groupBy("page", resolve_relative(F.col("page"), link).alias("target"))
-        .agg(F.count("*").alias("n_links"))
+        .select("page", resolve_relative(F.col("page"), link).alias("target"))
     )
     existing = doc_files.select(F.col("path").alias("target"))
-    return skew_join(links, existing, "target", "left_anti").select(*links.columns)
+    dead = skew_join(links, existing, "target", "left_anti")
+    return dead.groupBy("page", "target").agg(F.count("*").alias("n_links"))

@@ -29,6 +29,9 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     the merge compare a number instead of long paths that all start alike.
     """
     keys = _as_list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
+        raise TypeError(f"the types of {keys} differ, so equal values would hash differently")
     key_hash = F.xxhash64(*keys)
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

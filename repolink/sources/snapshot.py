@@ -1,11 +1,14 @@
 """A folder of Parquet tables that holds the state of all systems at one time."""
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from repolink.errors import InvalidInput
 from repolink.folders import Folder
+from repolink.scaling import side_by_side
 from repolink.sources.schemas import SCHEMAS
 
 # Whatever the session says, a file that can't be read must not pass for an empty one.
@@ -29,6 +32,11 @@ class Snapshot:
             self._tables[name] = read_checked(self.spark, self.path_of(name), SCHEMAS[name])
         return self._tables[name]
 
+    def require(self, *names: str) -> None:
+        """Open and check several tables at once, so that a bad one stops a job before it works."""
+        unopened = [name for name in names if name not in self._tables]
+        side_by_side(self.spark, [partial(self.__getitem__, name) for name in unopened])
+
     def optional(self, name: str) -> DataFrame | None:
         """A table, or None if the snapshot doesn't have it."""
         exists = name in self._tables or Folder(self.spark, self.folder).holds(f"{name}.parquet")

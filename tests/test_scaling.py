@@ -51,6 +51,11 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, join, is_split):
     assert ("skew=true" in physical_plan(result)) == is_split
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="differ"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_the_pairs_of_a_hot_key_are_made_by_many_tasks(spark):
     left = spark.range(600).selectExpr("if(id < 400, 0, nullif(id, 599)) AS key", "id AS a")
     right = spark.range(500).selectExpr("if(id < 50, 0, id) AS key", "id AS b")

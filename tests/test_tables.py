@@ -81,8 +81,13 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert all(map(exists, outside)) and not any(map(exists, inside))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_a_single_machine_may_do_without_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(InvalidInput, match="spark.checkpoint.dir"):
         shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+    session.sparkContext.master = "local[2]"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
