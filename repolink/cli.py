@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from repolink.catalog import all_queries
 from repolink.errors import InvalidInput, RepolinkError
@@ -43,8 +43,10 @@ STREAMS = {
 }
 
 SNAPSHOT = {"--snapshot": dict(required=True, help="folder of the input tables")}
-RUN = SNAPSHOT | {
-    "--workspace": dict(required=True, help="folder for plans, results and the log"),
+WORKSPACE = {"--workspace": dict(required=True, help="folder for plans, results and the log")}
+RUN = {
+    **SNAPSHOT,
+    **WORKSPACE,
     "--run-id": dict(required=True, help="names this run; repeat it to resume after a stop"),
     "--carry-over": dict(action="store_true", help="start from the links and docs of earlier runs"),
 }
@@ -75,6 +77,8 @@ ANY_SETTINGS = {
     name: spec | dict(required=False) for name, spec in (HASHED_ROOT | SYNC | DOCS).items()
 }
 SOURCE = {"--source": dict(required=True, help="where to read from")}
+RESULT = {"--output": dict(help="a new folder for the whole result, as Parquet")}
+MODEL = {"model": dict(choices=("charsets", "suggestions"))}
 
 _commands: dict[Handler, Options] = {}
 
@@ -127,7 +131,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
 @command(
     {"name": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s")}
     | SNAPSHOT
-    | {"--output": dict(help="a new folder for the whole result, as Parquet")}
+    | RESULT
     | ANY_SETTINGS
 )
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -138,11 +142,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
         for name, parameter in inspect.signature(function).parameters.items()
         if isinstance(parameter.default, SyncSettings | DocSettings)
     }
-    result = function(spark, args.snapshot, **settings)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _deliver(function(spark, args.snapshot, **settings), args)
 
 
 @command(
@@ -164,7 +164,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(args.landing, args.interval, args.files_per_batch).awaitTermination()
 
 
-@command({"model": dict(choices=("charsets", "suggestions"))} | RUN | ANY_SETTINGS)
+@command(MODEL | RUN | ANY_SETTINGS)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, save it in the workspace and report how it does on held-out data."""
     run, snapshot = _run_on_snapshot(spark, args)
@@ -174,6 +174,17 @@ def train(spark: SparkSession, args: Namespace) -> None:
         training.learn_suggestions(run, HashedForge(snapshot, _settings(STANDARD_SYNC, args)))
 
 
+@command(MODEL | SNAPSHOT | WORKSPACE | RESULT | ANY_SETTINGS)
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Apply the workspace's newest model to a snapshot."""
+    workspace, snapshot = Workspace(spark, args.workspace), Snapshot(spark, args.snapshot)
+    if args.model == "charsets":
+        _deliver(training.predict_charsets(workspace, snapshot["repo_files"]), args)
+    else:
+        forge = HashedForge(snapshot, _settings(STANDARD_SYNC, args))
+        _deliver(training.predict_projects(workspace, forge), args)
+
+
 @command(
     SNAPSHOT
     | {
@@ -282,6 +293,13 @@ def _sync(spark: SparkSession, args: Namespace, forge_type: type[Forge]) -> None
         link_sync.sync_links(run, forge)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _run_on_snapshot(spark: SparkSession, args: Namespace) -> tuple[Run, Snapshot]:
     run = Run(Workspace(spark, args.workspace, getattr(args, "doc_root", None)), args.run_id)
     snapshot = Snapshot(spark, args.snapshot)

@@ -1,11 +1,13 @@
-"""Train a model, save it, apply it, and report how it does on held-out data."""
+"""Train a model, save it and report how it does on held-out data, or apply a saved one."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from repolink.jobs.workspace import Run
+from repolink.errors import InvalidInput
+from repolink.jobs.workspace import Run, Workspace
 from repolink.learning import charsets, suggestions
+from repolink.operators.files import TREE
 from repolink.operators.forges import HashedForge
 from repolink.scaling import materialize, with_match_flag
 
@@ -26,6 +28,7 @@ def learn_charsets(run: Run, files: DataFrame) -> DataFrame:
 
 def learn_suggestions(run: Run, forge: HashedForge) -> DataFrame:
     """Suggest a project for every repository with a model trained on the existing links."""
+    forge.snapshot.require("repo_links", *forge.tables)
     known = materialize(suggestions.known_projects(forge), "known")
     leads = materialize(suggestions.find_leads(forge), "leads")
     model = run.store("suggestion_model", JOB, suggestions.train(leads, known))
@@ -37,3 +40,23 @@ def learn_suggestions(run: Run, forge: HashedForge) -> DataFrame:
     rates = run.store("suggestion_hit_rates", JOB, rates)
     logger.info("run %s, held-out hit rates: %s", run.id, rates.collect())
     return suggested
+
+
+def predict_charsets(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """The charset and text of each legacy text file, by the newest saved model."""
+    model = _saved_model(workspace, "charset_model")
+    converted = charsets.convert(charsets.legacy_files(files), model)
+    return converted.select(*TREE, "path", "charset", "text")
+
+
+def predict_projects(workspace: Workspace, forge: HashedForge) -> DataFrame:
+    """The likeliest project of each repository and its score, by the newest saved model."""
+    model = _saved_model(workspace, "suggestion_model")
+    return suggestions.suggest(forge.repos, suggestions.find_leads(forge), model)
+
+
+def _saved_model(workspace: Workspace, table: str) -> DataFrame:
+    model = workspace.table(table).latest()
+    if model is None:
+        raise InvalidInput(f"{workspace.folder} has no {table}; train it first")
+    return model

@@ -22,6 +22,7 @@ from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import Snapshot
 
 TABLES = {
+    # The syncs: the parsed export and its quarantine, the plans, and the resulting links.
     "named_repos": (
         "line string, copies bigint, name string, path string, type string, email string"
     ),
@@ -31,6 +32,7 @@ TABLES = {
         "id bigint, old_id bigint, project_id bigint, url string, root_url string, type string, "
         "path_encoding string, is_default boolean"
     ),
+    # The documentation refresh, in the order in which it writes them.
     "published": PUBLISHED,
     "doc_plans": DOC_PLAN,
     "build_orders": BUILD_ORDERS,
@@ -39,12 +41,14 @@ TABLES = {
     "build_results": BUILD_RESULTS,
     "doc_root": SCHEMAS["doc_files"],
     "markers": MARKERS,
+    # Results of steps that are run on their own.
     "purges": "identifier string, cause string, n_files bigint, n_bytes bigint",
     "violations": "rule string, subject_id bigint",
     "linked_tags": "root_url string, tag string, is_release boolean",
     "text_files": (
         "root_url string, tag string, path string, encoding string, text string, problem string"
     ),
+    # The two models, each with its report and its predictions.
     "charset_model": charsets.MODEL,
     "charset_accuracy": "charset string, n_files bigint, accuracy double",
     "legacy_texts": (

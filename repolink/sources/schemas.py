@@ -1,29 +1,46 @@
-"""The tables of a snapshot. Every reader declares its schema and infers nothing."""
+"""The tables of a snapshot. Every reader declares its schema and infers nothing.
+
+Each ``id`` is unique, and so are project identifiers, a tree's paths per origin, and the paths of
+the documentation root. Anything else may repeat, and no id is sure to lead anywhere.
+"""
 
 SCHEMAS = {
+    # Status 1 is active. The identifier names the project's folder in the documentation root.
     "tracker_projects": (
         "id bigint, name string, identifier string, status int, modules array<string>"
     ),
+    # Type "User" is a person, and status 1 is active.
     "tracker_users": (
         "id bigint, type string, status int, "
         "emails array<struct<address: string, is_default: boolean>>"
     ),
     "tracker_roles": "id bigint, name string",
+    # One row per role of a membership; a membership without a role has a null role_id.
     "member_roles": "member_id bigint, user_id bigint, project_id bigint, role_id bigint",
+    # The tracker's links, which the syncs change. Both url and root_url are storage paths.
     "repo_links": (
         "id bigint, project_id bigint, url string, root_url string, type string, "
         "path_encoding string, is_default boolean"
     ),
+    # The damaged lines of a dump, if the links were imported from one.
     "link_dump_rejects": "line string, reason string, id bigint",
     "hashed_users": "id bigint, email string",
+    # Ids rise with creation, and user_id is the owner in hashed_users.
     "hashed_repos": "id bigint, name string, hashed_path string, user_id bigint",
+    # Optional. If it is there but empty, the hashed sync attaches nothing.
     "hashed_roles": "id bigint",
+    # Raw lines: the storage root in listing "paths", and records in listing "repositories".
     "named_export": "line string, listing string",
+    # The directories that exist on repository storage, without trailing slashes.
     "storage_dirs": "path string",
+    # Sightings of tags by a poll. A root_url is spelled as in the repository's link.
     "repo_tags": "root_url string, tag string, tagged_at timestamp, seen_at timestamp",
+    # Files of release trees, of origin "checkout" or "tool". Unreadable content is null.
+    # A charset_label has been checked by hand, and is used only for training.
     "repo_files": (
         "root_url string, tag string, origin string, path string, content binary, "
         "charset_label string"
     ),
+    # The documentation root. <identifier>/tag is a marker, and <identifier>/html/ a site.
     "doc_files": "path string, content binary",
 }

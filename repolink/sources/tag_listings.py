@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repolink.sources.snapshot import STRICT_READ
 
-_LINE = r"\A[^\t]+\t[^\t]+(?:\t(?:-?[0-9]{1,11})?)?\z"
+_LINE = r"\A[^\t]+\t[^\t]+(?:\t(?:-?[0-9]{1,12})?)?\z"
 
 
 def read_tag_listings(spark: SparkSession, folder: str) -> DataFrame:

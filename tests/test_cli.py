@@ -119,3 +119,15 @@ def test_from_databases_and_storage_to_a_served_site(spark, workspace, tmp_path)
     site = {path.name: path.read_text() for path in tmp_path.glob("site/**/*") if path.is_file()}
     front_page = '<div class="contents">\nhello<br>'
     assert site == {"notes": "by hand", "tag": "1.0.0\n", "index.html": front_page}
+
+
+def test_a_saved_model_serves_a_later_snapshot(spark, make_snapshot, workspace, tmp_path):
+    labelled = ("r", "1", "checkout", "a", "привет, мир".encode("koi8-r"), "koi8-r")
+    later = make_snapshot(repo_files=[("r", "2", "checkout", "b", "пример".encode("koi8-r"))])
+    predict = ["predict", "charsets", "--snapshot", later.folder, "--workspace", workspace.folder]
+    assert main(predict) == 1
+
+    options = run_options(make_snapshot(repo_files=[labelled]), workspace)
+    assert main(["train", "charsets", *options]) == 0
+    assert main([*predict, f"--output={tmp_path}/texts"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/texts"), [("r", "2", "b", "koi8-r", "пример")])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from repolink.jobs.training import learn_charsets, learn_suggestions
+from repolink.jobs.training import learn_charsets, learn_suggestions, predict_projects
 from repolink.jobs.workspace import Run
 from repolink.learning import charsets, suggestions
 from repolink.learning.queries import detect_file_charsets, suggest_repo_projects
@@ -58,7 +58,9 @@ def test_without_training_files_the_first_charset_is_assumed(spark, make_snapsho
     )
 
 
-def test_suggestions_beat_exact_names_on_held_out_repositories(spark, data_dir, workspace):
+def test_suggestions_beat_exact_names_on_held_out_repositories(
+    spark, data_dir, workspace, make_snapshot
+):
     folder = str(data_dir / "sf0.1")
     forge = HashedForge(Snapshot(spark, folder), STANDARD_SYNC)
     rows = learn_suggestions(Run(workspace, "first"), forge).collect()
@@ -80,6 +82,13 @@ def test_suggestions_beat_exact_names_on_held_out_repositories(spark, data_dir,
     report = [("model", len(truth), by_model), ("exact_name", len(truth), by_name)]
     assert_rows(workspace.table("suggestion_hit_rates").latest(), report)
 
+    later = make_snapshot(
+        tracker_projects=[(7, "Alpha Beta", "a", 1), (8, "gamma", "g", 1)],
+        hashed_repos=[(1, "alpha-beta-old", "h1"), (2, "gamme", "h2"), (3, "zeta", "h3")],
+    )
+    predicted = predict_projects(workspace, HashedForge(later, STANDARD_SYNC))
+    assert_rows(predicted, [(1, 7), (2, 8), (3, None)], "repo_id", "project_id")
+
 
 def test_links_to_held_out_repositories_change_no_suggestion(spark, make_snapshot):
     tables = awkward_tables(seed=5)
