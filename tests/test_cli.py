@@ -11,7 +11,7 @@ from repolink.jobs.ingest import TREE_LOCATIONS
 from repolink.settings import DocSettings, SyncSettings, role_list
 from repolink.sources.snapshot import Snapshot
 from repolink.streaming.tags import TagCatalog
-from tests import test_databases, test_doc_refresh, test_link_sync
+from tests import cases
 from tests.support import assert_rows, frame
 
 
@@ -40,13 +40,13 @@ def test_a_dry_run_is_later_applied_to_the_database(
 ):
     connect = partial(sqlite3.connect, tmp_path / "tracker.db", timeout=60)
     with closing(connect()) as connection:
-        connection.executescript(test_databases.LINKS)
-    monkeypatch.setattr(test_databases, "connect", connect, raising=False)
+        connection.executescript(cases.LINKS_DATABASE)
+    monkeypatch.setattr(cases, "connect", connect, raising=False)
     site = tmp_path / "site.conf"
     site.write_text("--hashed-root=/g\n--roles=Manager Менеджер\n")
-    snapshot = make_snapshot(**test_link_sync.HASHED)
+    snapshot = make_snapshot(**cases.HASHED)
     sync = ["hashed-sync", *run_options(snapshot, workspace), f"@{site}"]
-    live = [*sync, "--connect", "tests.test_databases:connect"]
+    live = [*sync, "--connect", "tests.cases:connect"]
 
     assert main([*sync, "--dry-run"]) == 0
     assert "mislinked" in capsys.readouterr().out
@@ -61,7 +61,7 @@ def test_a_dry_run_is_later_applied_to_the_database(
 def test_refreshed_docs_can_be_served(make_snapshot, workspace, tmp_path):
     export = ["export-docs", "--doc-root", workspace.doc_root, "--output", str(tmp_path / "site")]
     assert main(export) == 1
-    options = run_options(make_snapshot(**test_doc_refresh.TABLES), workspace)
+    options = run_options(make_snapshot(**cases.DOCS), workspace)
     options += ["--doc-root", workspace.doc_root, "--module", "embedded"]
     assert main(["refresh-docs", *options, "--max-purge-fraction", "0.4"]) == 0
     assert main(export) == 0
@@ -69,7 +69,7 @@ def test_refreshed_docs_can_be_served(make_snapshot, workspace, tmp_path):
 
 
 def test_a_query_takes_settings(spark, make_snapshot, tmp_path):
-    options = ["--snapshot", make_snapshot(**test_link_sync.TRACKER).folder, "--roles", "Developer"]
+    options = ["--snapshot", make_snapshot(**cases.TRACKER).folder, "--roles", "Developer"]
     assert main(["query", "authorized_pairs", *options, "--output", str(tmp_path / "pairs")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "pairs")), [(4, 6, "Developer")])
 
@@ -87,11 +87,11 @@ def test_from_databases_and_storage_to_a_served_site(spark, workspace, tmp_path)
         (tmp_path / path).parent.mkdir(parents=True)
         (tmp_path / path).write_text(text)
     scripts = {
-        "tracker": test_databases.TRACKER + "INSERT INTO roles VALUES (3, 'Manager');",
-        "hashed": test_databases.HASHED
+        "tracker": cases.TRACKER_DATABASE + "INSERT INTO roles VALUES (3, 'Manager');",
+        "hashed": cases.HASHED_DATABASE
         + "INSERT INTO roles VALUES (1); INSERT INTO users VALUES (5, 'a@x');"
         + "UPDATE repositories SET name = 'Жук', user_id = 5;",
-        "named": test_databases.NAMED,
+        "named": cases.NAMED_DATABASE,
     }
     for name, script in scripts.items():
         with closing(sqlite3.connect(tmp_path / name)) as connection:

@@ -11,45 +11,9 @@ from repolink.plans.links import LINK_PLAN
 from repolink.sinks.database import TrackerDatabase
 from repolink.sources.databases import JdbcDatabase, SqliteDatabase
 from repolink.sources.snapshot import Snapshot
+from tests import cases
 from tests.support import assert_rows, frame
 
-LINKS = """
-CREATE TABLE repositories (
-    id INTEGER PRIMARY KEY AUTOINCREMENT, project_id, url, root_url, type, path_encoding, is_default
-);
-INSERT INTO repositories VALUES
-    (1, 1, '/old', NULL, 'Git', '', 1), (900000, 2, '', '/kept', NULL, NULL, NULL);
-"""
-TRACKER = f"""{LINKS}
-CREATE TABLE projects (id, name, identifier, status, description);
-INSERT INTO projects VALUES (1, 'Жук', 'zhuk', 1, ''), (2, 'b', 'b', 5, '');
-CREATE TABLE enabled_modules (project_id, name);
-INSERT INTO enabled_modules VALUES (1, 'wiki'), (1, 'embedded'), (1, 'wiki');
-CREATE TABLE users (id, type, status);
-INSERT INTO users VALUES (1, 'User', 1), (2, NULL, 3);
-CREATE TABLE email_addresses (user_id, address, is_default);
-INSERT INTO email_addresses VALUES (1, 'b@x', 0), (1, 'a@x', 1);
-CREATE TABLE roles (id, name);
-CREATE TABLE members (id, user_id, project_id);
-INSERT INTO members VALUES (7, 1, 1), (8, 2, 1);
-CREATE TABLE member_roles (member_id, role_id);
-INSERT INTO member_roles VALUES (7, 3), (7, 4);
-"""
-HASHED = """
-CREATE TABLE users (id, email);
-CREATE TABLE roles (id);
-CREATE TABLE repositories (id, name, hashed_path, user_id);
-INSERT INTO repositories VALUES (1, 'a', 'h', NULL);
-"""
-NAMED = """
-CREATE TABLE ui_settings (ui_id, ui_section, ui_value);
-INSERT INTO ui_settings VALUES (1, 'web', 'false'), (2, 'paths', '/r');
-CREATE TABLE users (user_id, email);
-INSERT INTO users VALUES (1, 'a@x'), (2, NULL);
-CREATE TABLE repositories (repo_id, repo_name, repo_type, user_id);
-INSERT INTO repositories VALUES (1, 't/a b', 'hg', 1), (2, 'c', 'git', 2), (3, 'd', 'hg', 9);
-"""
-
 
 @pytest.fixture
 def database(spark, tmp_path):
@@ -63,7 +27,12 @@ def database(spark, tmp_path):
 
 def test_live_tables_become_a_snapshot(spark, tmp_path, database):
     snapshot = Snapshot(spark, str(tmp_path / "snapshot"))
-    copy_databases(snapshot, database("t", TRACKER), database("h", HASHED), database("n", NAMED))
+    copy_databases(
+        snapshot,
+        database("t", cases.TRACKER_DATABASE),
+        database("h", cases.HASHED_DATABASE),
+        database("n", cases.NAMED_DATABASE),
+    )
 
     assert sorted(snapshot["tracker_projects"].collect()) == [
         (1, "Жук", "zhuk", 1, ["embedded", "wiki"]),
@@ -84,8 +53,9 @@ def test_live_tables_become_a_snapshot(spark, tmp_path, database):
 
 def test_a_failed_read_copies_nothing(spark, tmp_path, database):
     snapshot = Snapshot(spark, str(tmp_path / "snapshot"))
+    tracker = database("t", cases.TRACKER_DATABASE)
     with pytest.raises(sqlite3.OperationalError):
-        copy_databases(snapshot, database("t", TRACKER), SqliteDatabase(spark, f"{tmp_path}/none"))
+        copy_databases(snapshot, tracker, SqliteDatabase(spark, f"{tmp_path}/none"))
     assert [path.name for path in tmp_path.iterdir()] == ["t"]
 
 
@@ -105,7 +75,7 @@ def test_jdbc_reads_in_ranges_and_casts(spark):
 
 
 def test_a_plan_takes_effect_once(spark, database):
-    path = database("t", LINKS).path
+    path = database("t", cases.LINKS_DATABASE).path
     # A made-up path that would do harm if it were pasted into a statement.
     hostile = "/r/x'); DROP TABLE repositories; --"
     changes = [

@@ -8,35 +8,9 @@ from repolink.errors import RunRefused
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS
 from repolink.jobs.workspace import Run
+from tests.cases import DOCS, REPLACED, UNTOUCHED
 from tests.support import assert_rows, stopping_at
 
-PAGE = b'<div class="contents">\n</div>\n'
-UNTOUCHED = [
-    ("due/notes.txt", b"by hand"),
-    ("failing/tag", b"1.0.0\n"),
-    ("failing/html/index.html", b"old"),
-    ("current/tag", b"2.0.0\n"),
-    (".hidden/x", None),
-]
-REPLACED = [("due/tag", b"1.0.0\n"), ("due/html/stale.html", b"old")]
-TABLES = {
-    "tracker_projects": [
-        (number, name.title(), name, 1, ["embedded"])
-        for number, name in enumerate(["due", "failing", "current", "unlinked"])
-    ],
-    "repo_links": [(n, n, None, f"/r/repo{n}/", "Mercurial") for n in range(3)],
-    "storage_dirs": [(f"/r/repo{n}/.hg",) for n in range(3)],
-    "repo_tags": [(f"/r/repo{n}/", tag) for n in range(3) for tag in ("1.0.0", "2.0.0")],
-    "repo_files": [
-        ("/r/repo0/", "2.0.0", "checkout", "README", "<Ёж>".encode("windows-1251")),
-        ("/r/repo0/", "2.0.0", "checkout", "Makefile", b"\0"),
-        ("/r/repo0/", "2.0.0", "tool", "html/index.html", PAGE),
-        ("/r/repo0/", "2.0.0", "tool", "html/repo0-2.0.0.pdf", b"overwritten"),
-        ("/r/repo0/", "2.0.0", "tool", "latex/refman.pdf", b"%PDF"),
-        ("/r/repo1/", "2.0.0", "tool", "html/index.html", None),
-    ],
-    "doc_files": [*UNTOUCHED, *REPLACED, ("unlinked/tag", b"1"), ("gone/.x", None)],
-}
 PUBLISHED = [
     *UNTOUCHED,
     ("due/tag", b"2.0.0\n"),
@@ -47,7 +21,7 @@ SETTINGS = replace(TRIAL_DOCS, escape_html=True)
 
 
 def test_a_stopped_refresh_finishes_and_the_next_changes_nothing(make_snapshot, workspace):
-    snapshot, monday = make_snapshot(**TABLES), Run(workspace, "monday")
+    snapshot, monday = make_snapshot(**DOCS), Run(workspace, "monday")
     with stopping_at(DocRefresh, "commit_markers"):
         DocRefresh(monday, snapshot, SETTINGS).publish()
     assert_rows(workspace.table("doc_root").latest(), PUBLISHED)
@@ -79,7 +53,7 @@ def test_a_stopped_refresh_finishes_and_the_next_changes_nothing(make_snapshot,
 
 
 def test_a_purge_leaves_all_else_and_is_needed_once(make_snapshot, workspace):
-    snapshot = make_snapshot(**TABLES)
+    snapshot = make_snapshot(**DOCS)
     freed = DocRefresh(Run(workspace, "monday"), snapshot, SETTINGS).purge_only()
     assert_rows(freed, [("unlinked", "no_link", 1, 1), ("gone", "no_project", 1, 0)])
     assert_rows(workspace.table("doc_root").latest(), UNTOUCHED + REPLACED)
@@ -90,7 +64,7 @@ def test_a_purge_leaves_all_else_and_is_needed_once(make_snapshot, workspace):
 
 @pytest.mark.parametrize("step", [DocRefresh.publish, DocRefresh.purge_only])
 def test_an_empty_project_table_does_not_purge_everything(make_snapshot, workspace, step):
-    snapshot = make_snapshot(**TABLES | {"tracker_projects": []})
+    snapshot = make_snapshot(**DOCS | {"tracker_projects": []})
     careful = replace(SETTINGS, max_purge_fraction=0.5)
     with pytest.raises(RunRefused, match="100.0%"):
         step(DocRefresh(Run(workspace, "monday"), snapshot, careful))

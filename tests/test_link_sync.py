@@ -12,64 +12,13 @@ from repolink.operators.forges import HashedForge, NamedForge
 from repolink.plans.guard import run_counts
 from repolink.plans.links import apply_link_plan, plan_sync
 from repolink.sources.snapshot import Snapshot
+from tests.cases import GIT, HASHED, HG, NAMED
 from tests.support import assert_rows, frame, rows_of, stopping_at
 
-GIT, HG = "Repository::Git", "Repository::Mercurial"
-
-TRACKER = {
-    "tracker_projects": [
-        (number, name, f"p{number}", 5 if name == "gamma" else 1)
-        for number, name in enumerate("alpha beta gamma twin twin delta omega legacy".split(), 1)
-    ],
-    "tracker_users": [
-        (1, "User", 1, [("a@x", True), ("alt@x", False)]),
-        (2, "User", 3, [("b@x", True)]),
-        (3, "Group", 1, [("g@x", True)]),
-        (4, "User", 1, [("d@x", True)]),
-    ],
-    "tracker_roles": [(1, "Manager"), (2, "Менеджер"), (3, "Developer")],
-    "member_roles": [
-        *[(project, 1, project, 1) for project in (1, 4, 5, 7, 8)],
-        *[(1, 1, 1, 2), (2, 1, 2, 2), (3, 2, 3, 1), (6, 4, 6, 3), (9, 3, 7, 1)],
-    ],
-}
-HASHED = TRACKER | {
-    "hashed_users": [(11, "a@x"), (12, "b@x"), (13, "g@x"), (14, "d@x"), (15, "alt@x")],
-    "hashed_repos": [
-        (1, "alpha", "h1", 11),
-        (2, "beta", "h2", 11),
-        (3, "gamma", "h3", 12),
-        (4, "twin", "h4", 11),
-        (5, "twin", "h5", 11),
-        (6, "delta", "h6", 14),
-        (7, "omega", "h7", 13),
-        (8, "omega", "h8", 15),
-        (9, "legacy", "h9", 11),
-        (10, "OMEGA", "h10", 11),
-    ],
-    "repo_links": [
-        (101, 1, "/old.git", None, "Git"),
-        (102, 6, "/moved.git", "/g/h2.git", GIT),
-        (103, 8, "svn://x", "svn://x", "Repository::Subversion"),
-        (104, 7, "/g/h3.git", "/g/h3.git", GIT),
-    ],
-    "storage_dirs": [(f"/g/h{n}.git",) for n in (1, 2, 3, 4, 10)],
-}
 HASHED_LINKS = [
     (103, 8, "svn://x", "svn://x", "Repository::Subversion", None, None),
     *[(None, n, f"/g/h{n}.git", f"/g/h{n}.git", GIT, "", True) for n in range(1, 6)],
 ]
-NAMED_LINES = ["team/alpha|hg|a@x", "beta/|git|a@x", "gamma|hg|b@x", "delta|hg|d@x"]
-NAMED_LINES += ["legacy|svn|a@x", "legacy|svn|a@x", "omega|hg", "", "|hg|a@x", "a|b|hg|a@x"]
-NAMED = TRACKER | {
-    "named_export": [("/r", "paths"), *[(line, "repositories") for line in NAMED_LINES]],
-    "repo_links": [
-        (201, 1, "/r/gone", "/r/gone", "Mercurial"),
-        (202, 4, "/r/gamma", "/r/gamma", HG),
-        (203, 2, "/r/delta", "/r/delta", HG),
-    ],
-    "storage_dirs": [("/r/gone",), ("/r/gamma/.hg",), ("/r/delta/.hg",)],
-}
 
 
 def test_a_hashed_sync_is_refused_then_stopped_then_finished(make_snapshot, workspace):

@@ -10,7 +10,7 @@ from repolink.settings import STANDARD_DOCS, STANDARD_SYNC
 from repolink.streaming.links import HashedAttach, LinkChecks
 from repolink.streaming.pages import FrontPages
 from repolink.streaming.tags import ReleaseActivity, ReleaseQueue, TagCatalog
-from tests import test_doc_refresh, test_link_sync
+from tests import cases
 from tests.support import Stop, assert_rows, frame
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
@@ -66,7 +66,7 @@ def test_the_queue_follows_the_highest_release(follow, make_snapshot):
         (seen((0, "1.10.0"), (2, "2.0.0")), [(*due, "1.10.0", "1.0.0")]),
         (seen((0, "1.9.0"), (2, "1.6.0"), (1, "tip")), [(*due, "1.10.0", "1.0.0")]),
     ]
-    follow(ReleaseQueue, make_snapshot(**test_doc_refresh.TABLES), [STANDARD_DOCS], steps)
+    follow(ReleaseQueue, make_snapshot(**cases.DOCS), [STANDARD_DOCS], steps)
 
 
 def test_the_catalog_counts_each_poll_once(follow, make_snapshot):
@@ -96,11 +96,11 @@ def test_later_repositories_see_earlier_attachments(follow, make_snapshot):
         ([(1, "twin", "z", 11)], [first]),
         ([(2, "twin", "y", 11), (3, "twin", "a", 11), (4, "alpha", "b", 11)], [first, second]),
     ]
-    follow(HashedAttach, make_snapshot(**test_link_sync.HASHED), [STANDARD_SYNC], steps)
+    follow(HashedAttach, make_snapshot(**cases.HASHED), [STANDARD_SYNC], steps)
 
 
 def test_faulty_links_are_quarantined(follow, make_snapshot, tmp_path):
-    snapshot = make_snapshot(**test_link_sync.HASHED)
+    snapshot = make_snapshot(**cases.HASHED)
     good = [(1, 1, "ok"), (2, 1, "unchecked")]
     bad = [(3, 1, "broken"), (4, 2, "mislinked"), (5, 99, "no_project")]
     steps = [
