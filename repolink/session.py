@@ -18,11 +18,6 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Hot keys in joins are split at run time, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The state of the streams grows with their data, so it is kept on disk and saved as changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -10,6 +10,7 @@ from repolink.scaling import scratch_path, scratch_scope
 from repolink.sinks.tables import AppendTable, KeyedTable, Merge
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import STRICT_READ, Snapshot
+from repolink.streaming.state import partitions_for, state_settings
 
 
 class StreamJob(ABC):
@@ -23,9 +24,12 @@ class StreamJob(ABC):
         table: The name of the table whose rows arrive.
         snapshot: The other tables, which stay fixed while the job runs.
         folder: Holds the job's progress and its result tables.
+        state_partitions: Into how many parts the state is divided, for good. By default, as the
+            session says, or as suits the table's size if the job begins with a replay.
     """
 
     table: str
+    state_partitions: int | None = None
 
     def __init__(self, snapshot: Snapshot, folder: str):
         self.snapshot = snapshot
@@ -77,14 +81,15 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(reader.parquet(landing))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._handle)
             .trigger(**trigger)
-            .start()
         )
+        with state_settings(self.spark, self.state_partitions):
+            return writer.start()
 
     def catch_up(self, landing: str) -> None:
         """Process what has arrived since the last time, then stop."""
@@ -139,3 +144,8 @@ class UpsertJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.output.read()
+
+    def replay(self, n_batches: int = 3) -> DataFrame:
+        if self.state_partitions is None:
+            self.state_partitions = partitions_for(self.spark, self.snapshot[self.table].count())
+        return super().replay(n_batches)

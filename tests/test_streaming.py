@@ -11,7 +11,7 @@ from repolink.streaming.links import HashedAttach, LinkChecks
 from repolink.streaming.pages import FrontPages
 from repolink.streaming.tags import ReleaseActivity, ReleaseQueue, TagCatalog
 from tests import cases
-from tests.support import Stop, assert_rows, frame
+from tests.support import Stop, assert_rows, frame, spark_settings
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 DAY = timedelta(days=1)
@@ -130,3 +130,13 @@ def test_a_backfill_can_be_repeated(make_snapshot, tmp_path):
     for _ in range(2):
         verdicts = LinkChecks(snapshot, str(tmp_path), STANDARD_SYNC).replay(n_batches=1)
         assert_rows(verdicts, [(1, 1, "no_project"), (2, 1, "no_project")])
+
+
+def test_state_is_on_disk_in_few_parts_and_the_session_stays(spark, make_snapshot, tmp_path):
+    job = TagCatalog(make_snapshot(repo_tags=[("r", "t", None, NOON)]), str(tmp_path))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        before = spark.conf.getAll
+        job.replay(n_batches=1)
+        assert spark.conf.getAll == before
+    changelogs = list(tmp_path.glob("progress/state/0/*/1.changelog"))
+    assert len(changelogs) == spark.sparkContext.defaultParallelism
