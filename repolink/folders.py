@@ -1,9 +1,38 @@
 """The few folder operations that Spark's readers and writers don't offer."""
 
+import re
+from functools import cache
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_ADDRESS = re.compile(r"([a-z][a-z0-9]*):(?://([^/]*))?(.*)", re.DOTALL)
+# Arrow's names for the schemes that Hadoop names otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would read it from.
+
+    A path without them means the session's default file system, not a task's own disk.
+    """
+    return Folder(spark, path).address()
+
+
+def open_store(address: str) -> tuple[FileSystem, str]:
+    """The file system of a ``qualified`` path and the path within it, for use inside a task."""
+    parts = _ADDRESS.fullmatch(address)
+    if not parts:
+        raise ValueError(f"{address!r} names no file system")
+    file_system, root = _connect(parts[1], parts[2] or "")
+    return file_system, root.rstrip("/") + parts[3]
+
+
+@cache
+def _connect(scheme: str, host: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -11,9 +40,13 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._to_hadoop = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._to_hadoop(self.path)
+        self._location = self._to_hadoop(path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The folder's path with its scheme and host."""
+        return self._fs.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder doesn't exist."""
         if not self._fs.exists(self._location):

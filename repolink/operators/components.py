@@ -42,7 +42,7 @@ def connected_groups(holdings: DataFrame, task_rows: int = TASK_ROWS) -> Groups:
     spokes = skew_join(holdings, hubs.where(F.col("hub") != F.col("last")), key)
     edges = materialize(_edges(spokes, "node", "hub"), "edges")
 
-    labels = materialize(_label_components(edges, task_rows), "labels")
+    labels = materialize(label_components(edges, task_rows), "labels")
     lowest = labels.groupBy("label").agg(F.min("node").alias("group_id"))
     nodes = materialize(skew_join(labels, lowest, "label").drop("label"), "groups")
 
@@ -50,13 +50,8 @@ def connected_groups(holdings: DataFrame, task_rows: int = TASK_ROWS) -> Groups:
     return Groups(nodes, keys.select(*key, F.coalesce("group_id", "node").alias("group_id")))
 
 
-def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    ends = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ends.where(F.col("a") != F.col("b")).distinct()
-
-
-def _label_components(edges: DataFrame, task_rows: int) -> DataFrame:
-    """A ``label`` for each ``node`` of the edges, equal exactly within a component."""
+def label_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """A ``label`` for each ``node`` of stored edges (a, b), equal exactly within a component."""
     contractions = []
     for seed in count():
         leaders = materialize(_choose_leaders(edges, seed), "leaders")
@@ -74,6 +69,11 @@ def _label_components(edges: DataFrame, task_rows: int) -> DataFrame:
     return labels
 
 
+def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    ends = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return ends.where(F.col("a") != F.col("b")).distinct()
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: whichever of it and its neighbours draws the lowest hash."""
 

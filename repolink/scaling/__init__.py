@@ -11,6 +11,7 @@ from repolink.scaling.joins import (
 )
 from repolink.scaling.ranking import with_position
 from repolink.scaling.scratch import materialize, scratch_path, scratch_scope
+from repolink.scaling.shipping import ship_package
 
 # About how many rows a sequential algorithm may hold in the memory of one task.
 TASK_ROWS = 200_000
@@ -23,6 +24,7 @@ __all__ = [
     "scratch_path",
     "scratch_scope",
     "semi_join",
+    "ship_package",
     "side_by_side",
     "skew_join",
     "union_all",

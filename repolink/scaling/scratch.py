@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from repolink.errors import InvalidInput
-from repolink.folders import TemporaryFolder
+from repolink.folders import TemporaryFolder, qualified
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -18,16 +18,15 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without the setting.
+    Only a session in a single process may do without the setting.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise InvalidInput("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="repolink-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -63,7 +62,7 @@ def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
-        folder = TemporaryFolder(spark, shared)
+        folder = TemporaryFolder(spark, qualified(spark, shared))
         folder.remove_at_exit()
         _application_folders[owner] = folder.path
     return _application_folders[owner]

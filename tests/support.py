@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -53,6 +54,13 @@ def assert_rows(result: DataFrame | pa.Table, expected: object, *columns: str) -
     assert not extra and not missing, f"unexpected: {extra[:5]}, missing: {missing[:5]}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
@@ -79,8 +87,8 @@ def stopping_at(owner: object, step: str) -> Iterator[None]:
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the tables of a snapshot folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
