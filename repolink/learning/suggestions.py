@@ -16,10 +16,10 @@ from repolink.functions.paths import non_empty
 from repolink.operators.entitlement import all_addresses, loose_address, project_names, role_holders
 from repolink.operators.forges import HashedForge
 from repolink.operators.links import link_paths
-from repolink.operators.similarity import similar_project_names
+from repolink.operators.similarity import near_names
 from repolink.scaling import (
-    anti_join,
     materialize,
+    salted_join,
     semi_join,
     skew_join,
     union_all,
@@ -27,13 +27,14 @@ from repolink.scaling import (
 )
 
 FEATURES = ("relation", "tie", "rivals")
-MODEL = "relation string, tie string, rivals int, n_leads bigint, n_hits bigint"
+MODEL = "relation string, tie string, rivals bigint, n_leads bigint, n_hits bigint"
 
-# From the closest relation between two names to the loosest.
-RELATIONS = ("same", "respelled", "extended", "mistyped", "unrelated")
+# From the closest relation between two names to the loosest. A near name is "outmatched" if
+# another project has the exact one. An unrelated one is "spoken_for" if it resembles that of
+# another repository.
+RELATIONS = ("same", "respelled", "extended", "mistyped", "unrelated", "outmatched", "spoken_for")
 
 _HELD_OUT_EVERY = 5
-_MANY_RIVALS = 4
 
 
 def known_projects(forge: HashedForge) -> DataFrame:
@@ -63,18 +64,22 @@ def find_leads(forge: HashedForge) -> DataFrame:
     related = materialize(_related_names(forge.repos, projects), "names")
     ties = materialize(_owner_ties(forge, projects), "ties")
 
-    by_name = skew_join(repos, related, "repo_name")
     strangers = _representatives(projects, "name").withColumn("tie", F.lit("none"))
+    by_name = salted_join(repos, related, "repo_name")
     # A renamed project keeps its people, but no repository is named like it any more.
-    renamed = _representatives(anti_join(ties, related, "name"), "email", "tie")
+    by_owner = with_match_flag(ties, related, "name", "resembled").withColumn(
+        "relation", F.when(F.col("resembled"), "spoken_for").otherwise("unrelated")
+    )
     leads = union_all(
         [
             skew_join(by_name, _representatives(ties, "email", "name", "tie"), ["email", "name"]),
-            skew_join(anti_join(by_name, ties, ["email", "name"]), strangers, "name"),
-            skew_join(repos, renamed, "email").withColumn("relation", F.lit("unrelated")),
+            skew_join(by_name, strangers, "name"),
+            skew_join(repos, _representatives(by_owner, "email", "tie", "relation"), "email"),
         ]
     )
-    return leads.select("repo_id", "project_id", *FEATURES)
+    closeness = F.struct(_looseness(F.col("relation")), F.col("tie") == "none", *FEATURES)
+    closest = leads.groupBy("repo_id", "project_id").agg(F.min(closeness).alias("lead"))
+    return closest.select("repo_id", "project_id", *(f"lead.{name}" for name in FEATURES))
 
 
 def train(leads: DataFrame, known: DataFrame) -> DataFrame:
@@ -118,32 +123,32 @@ def held_out_hit_rates(forge: HashedForge, suggestions: DataFrame, known: DataFr
 
 
 def _related_names(repos: DataFrame, projects: DataFrame) -> DataFrame:
-    """Each repo_name and project ``name`` that resemble each other, with the closest ``relation``.
-
-    A name that some project has exactly is taken at its word and relates to no other.
-    """
+    """Each repo_name and project ``name`` that are alike, with their closest ``relation``."""
     repo_name = F.col("repo_name")
     names = projects.select("name").distinct()
-    own = repos.select("name", F.col("name").alias("repo_name")).distinct()
-    unmatched = own.join(names, "name", "left_anti").drop("name")
+    own = repos.select(F.col("name").alias("repo_name")).distinct()
+    matched = own.join(names, repo_name == F.col("name"))
     spellings = names.withColumn("letters", _letters(F.col("name")))
 
     def spelled_like(text: Column) -> DataFrame:
-        return skew_join(unmatched.withColumn("letters", _letters(text)), spellings, "letters")
+        return salted_join(own.withColumn("letters", _letters(text)), spellings, "letters")
 
     last_word_or_number = r"[^\p{L}\p{M}\p{N}][\p{L}\p{M}]++\z|\p{N}++\z"
-    mistyped = similar_project_names(repos, projects).withColumnRenamed("project_name", "name")
     found = {
-        "same": own.join(names, "name", "left_semi"),
+        "same": matched,
         "respelled": spelled_like(repo_name),
         "extended": spelled_like(F.regexp_replace(repo_name, last_word_or_number, "")),
-        "mistyped": mistyped,
+        "mistyped": near_names(repos, projects).withColumnRenamed("project_name", "name"),
     }
-    return (
+    closest = (
         union_all(pairs.withColumn("relation", F.lit(name)) for name, pairs in found.items())
         .groupBy("repo_name", "name")
         .agg(F.min_by("relation", _looseness(F.col("relation"))).alias("relation"))
     )
+    is_outmatched = F.col("has_match") & (repo_name != F.col("name"))
+    relation = F.when(is_outmatched, "outmatched").otherwise(F.col("relation")).alias("relation")
+    flagged = with_match_flag(closest, matched, "repo_name", "has_match")
+    return flagged.select("repo_name", "name", relation)
 
 
 def _owner_ties(forge: HashedForge, projects: DataFrame) -> DataFrame:
@@ -159,7 +164,8 @@ def _owner_ties(forge: HashedForge, projects: DataFrame) -> DataFrame:
 
 
 def _representatives(projects: DataFrame, *keys: str) -> DataFrame:
-    rivals = F.least(F.count("*"), F.lit(_MANY_RIVALS)).cast("int").alias("rivals")
+    """The lowest project_id per key, and as ``rivals`` their number, up to a power of two."""
+    rivals = F.pow(F.lit(2), F.ceil(F.log2(F.count("*")))).cast("bigint").alias("rivals")
     return projects.groupBy(*keys).agg(F.min("project_id").alias("project_id"), rivals)
 
 

@@ -12,13 +12,14 @@ each other, and rivals share a name. So the work falls into independent *contest
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from repolink.operators.components import connected_groups
 from repolink.operators.pools import Pools
 from repolink.scaling import (
     TASK_ROWS,
@@ -67,15 +68,18 @@ def _entries(pools: Pools, queue_by: str) -> DataFrame:
         .groupBy("pool", "path")
         .agg(*[F.min(column).alias(name) for name, column in firsts.items()])
     )
-    entries = union_all([paths, pools.claims.drop("roles")])
-    # Merging contests never changes their outcome. So a hash can stand for the name, and all
-    # names that are tied to another by a common path simply play in one contest.
-    contest = F.xxhash64("name")
+    # Merging contests never changes their outcome, so a hash can stand for the name. Names that
+    # common paths tie together play in one contest.
+    node = F.xxhash64("name").alias("node")
+    entries = union_all([paths, pools.claims.drop("roles")]).withColumns(
+        {"contest": node, "chunk": F.lit(0)}
+    )
     tied = pools.repos.where("shares_path")
-    if not tied.isEmpty():
-        entries = with_match_flag(entries, tied, "name", "tied")
-        contest = F.when(F.col("tied"), 0).otherwise(contest)
-    return entries.withColumns({"contest": contest, "chunk": F.lit(0)})
+    if tied.isEmpty():
+        return entries
+    groups = connected_groups(tied.select(node, "path")).nodes.withColumnRenamed("node", "contest")
+    merged = skew_join(entries, groups, "contest", "left")
+    return merged.withColumn("contest", F.coalesce("group_id", "contest")).drop("group_id")
 
 
 def _summarize(entries: DataFrame) -> DataFrame:
@@ -133,30 +137,36 @@ def _play_in_chunks(entries: DataFrame, task_rows: int) -> DataFrame:
     """Play large contests in parallel chunks of consecutive projects, with the exact result.
 
     All that a chunk needs to know about earlier ones is how far they advanced each pool's queue.
-    Every chunk plays from a guess, the guesses are corrected from what was taken, and this
-    repeats until none changes. The first chunk is right at once and each pass settles at least
-    one more; in practice errors fade quickly and a few passes settle all.
+    Every chunk plays from a guess, and the guesses are corrected from what was taken. Only the
+    chunks whose guess was wrong play again. The first chunk is right at once and each pass
+    settles at least one more; in practice errors fade quickly and a few passes settle all.
     """
     entries, is_claim = materialize(entries, "entries"), F.isnotnull("project_id")
     queued = with_position(entries.where(~is_claim), ["pool"], ["turn"])
     queues = materialize(queued.select("pool", "position", "turn", "path", "type"), "queues")
     claims = materialize(_cut_into_chunks(entries.where(is_claim), task_rows), "chunks")
 
-    starts = claims.select("pool", "chunk").distinct().withColumn("position", F.lit(0).cast("long"))
+    chunk, zero, played = ["contest", "chunk"], F.lit(0).cast("bigint"), []
+    starts = claims.select(*chunk, "pool").distinct()
+    starts = starts.withColumns({"position": zero, "taken": zero, "last_pass": F.lit(0)})
     earlier = Window.partitionBy("pool").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    while True:
-        assigned = materialize(_play(_deal(claims, queues, starts, task_rows)), "assigned")
-        taken = assigned.groupBy("pool", "chunk").count()
-        corrected = starts.join(taken, ["pool", "chunk"], "left").select(
-            "pool",
-            "chunk",
-            F.col("position").alias("guess"),
-            F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("position"),
+    for number in count():
+        plays = F.col("last_pass") == number
+        assigned = materialize(_play(_deal(claims, queues, starts.where(plays), task_rows)), "pass")
+        played.append(assigned.withColumn("last_pass", F.lit(number)))
+        corrected = (
+            starts.join(assigned.groupBy("pool", "chunk").count(), ["pool", "chunk"], "left")
+            .withColumn("taken", F.when(plays, F.col("count")).otherwise(F.col("taken")))
+            .withColumnRenamed("position", "guess")
+            .withColumn("position", F.coalesce(F.sum("taken").over(earlier), zero))
         )
-        corrected = materialize(corrected, "starts")
-        if corrected.where(F.col("guess") != F.col("position")).isEmpty():
-            return assigned
-        starts = corrected.drop("guess")
+        corrected = materialize(corrected.drop("count"), "starts")
+        wrong = corrected.where(F.col("guess") != F.col("position"))
+        if wrong.isEmpty():
+            return semi_join(union_all(played), corrected, [*chunk, "last_pass"])
+        next_pass = F.when(F.col("again"), number + 1).otherwise(F.col("last_pass"))
+        flagged = with_match_flag(corrected, wrong, chunk, "again")
+        starts = flagged.withColumn("last_pass", next_pass).drop("again", "guess")
 
 
 def _cut_into_chunks(claims: DataFrame, task_rows: int) -> DataFrame:

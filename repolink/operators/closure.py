@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolink.scaling import materialize, skew_join
+from repolink.scaling import materialize, salted_join, union_all
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -12,7 +12,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Only the longest paths found so far are extended. While they are few, as on a chain, they are
     extended by every known path, which doubles the depth in each pass. While they are many, as
     in a dense graph, that would find each pair over and over, so they grow by one edge instead.
-    A node reaches itself only through a cycle.
+    Each pass stores only the pairs that are new. A node reaches itself only through a cycle.
     """
     edges = edges.select("source", "target").distinct().withColumn("hops", F.lit(1))
     edges = paths = frontier = materialize(edges, "edges")
@@ -21,12 +21,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while n_frontier:
         steps, stride = (paths, depth) if n_frontier <= 2 * n_edges else (edges, 1)
         onward = steps.toDF("target", "next_target", "next_hops")
-        longer = skew_join(frontier, onward, "target").select(
-            "source", "next_target", F.col("hops") + F.col("next_hops")
+        longer = (
+            salted_join(frontier, onward, "target")
+            .groupBy("source", F.col("next_target").alias("target"))
+            .agg(F.min(F.col("hops") + F.col("next_hops")).alias("hops"))
         )
-        shortest = paths.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        paths = materialize(shortest, "paths")
-        depth += stride
-        frontier = paths.where(F.col("hops") == depth)
+        found = materialize(longer.join(paths, ["source", "target"], "left_anti"), "paths")
+        paths, depth = union_all([paths, found]), depth + stride
+        frontier = found.where(F.col("hops") == depth)
         n_frontier = frontier.count()
     return paths

@@ -4,12 +4,13 @@ Cut a word into one more segment than the edits allowed. Any string near it hold
 unchanged, at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only strings
 in the same segment bucket need comparing. A bucket can be crowded, as when many names start with
 "lib". Its strings then lose the segment that they share, and what is left of them is cut again.
+Where too little is left for that, the bucket's comparisons are spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolink.scaling import materialize, skew_join, union_all
+from repolink.scaling import anti_join, materialize, salted_join, skew_join, union_all
 
 # Strings are compared once one side of their bucket has no more than this many.
 BUCKET_WIDTH = 32
@@ -17,14 +18,19 @@ BUCKET_WIDTH = 32
 
 def similar_project_names(repos: DataFrame, projects: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each repo_name that no project has, every project_name that is near it, ignoring case."""
-    project_names = projects.select("name").distinct()
-    unmatched = repos.select("name").distinct().join(project_names, "name", "left_anti")
-    probes = unmatched.select(F.col("name").alias("repo_name"), F.lower("name").alias("probe"))
-    probes = materialize(probes, "unmatched")
-    words = project_names.select(F.col("name").alias("project_name"), F.lower("name").alias("word"))
-
-    pairs = near_pairs(probes.select("probe"), words.select("word"), max_edits)
-    spelled = skew_join(skew_join(pairs, probes, "probe"), words, "word")
+    return near_names(anti_join(repos, projects, "name"), projects, max_edits)
+
+
+def near_names(repos: DataFrame, projects: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each repo_name and project_name that are near, ignoring case, with their ``distance``."""
+
+    def spellings(rows: DataFrame) -> DataFrame:
+        return rows.select("name").distinct().select("name", F.lower("name"))
+
+    probes = materialize(spellings(repos).toDF("repo_name", "probe"), "probes")
+    words = spellings(projects).toDF("project_name", "word")
+    pairs = materialize(near_pairs(probes.select("probe"), words.select("word"), max_edits), "near")
+    spelled = salted_join(salted_join(pairs, probes, "probe"), words, "word")
     return spelled.select("repo_name", "project_name", "distance")
 
 
@@ -69,7 +75,7 @@ def _compare(probes: DataFrame, words: DataFrame, max_edits: int) -> DataFrame:
     words = words.select("bucket", "text", "rest").toDF("bucket", "word", "word_rest")
     may_be_near = F.levenshtein("probe_rest", "word_rest", max_edits) >= 0
     distance = F.when(may_be_near, F.levenshtein("probe", "word", max_edits)).alias("distance")
-    compared = skew_join(probes, words, "bucket").select("probe", "word", distance)
+    compared = salted_join(probes, words, "bucket").select("probe", "word", distance)
     return compared.where(F.col("distance") >= 0)
 
 

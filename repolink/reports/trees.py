@@ -9,7 +9,15 @@ from repolink.functions.paths import extension, last_segment
 from repolink.operators.closure import shortest_paths
 from repolink.operators.files import CHECKOUT, TREE, is_file, transcode_files
 from repolink.operators.manifests import BINDING_SUFFIX, read_manifests
-from repolink.scaling import materialize, semi_join, skew_join, union_all, with_match_flag
+from repolink.scaling import (
+    materialize,
+    prefilter,
+    salted_join,
+    semi_join,
+    skew_join,
+    union_all,
+    with_match_flag,
+)
 
 SIZE_QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
 
@@ -29,7 +37,7 @@ def release_tree_changes(builds: DataFrame, files: DataFrame) -> DataFrame:
 
     pair = ["root_url", "marker", "due"]
     sides = upgrades.select(*pair).distinct().withColumn("tag", F.explode(F.array("marker", "due")))
-    digests = checkouts.select(
+    digests = prefilter(checkouts, sides, TREE).select(
         *TREE,
         "path",
         F.length("content").cast("bigint").alias("size"),
@@ -44,7 +52,7 @@ def release_tree_changes(builds: DataFrame, files: DataFrame) -> DataFrame:
         F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "modified")
     )
     changes = (
-        skew_join(digests, sides, TREE)
+        salted_join(digests, sides, TREE)
         .groupBy(*pair, "path")
         .agg(
             change.alias("change"),
@@ -53,7 +61,7 @@ def release_tree_changes(builds: DataFrame, files: DataFrame) -> DataFrame:
         )
         .dropna(subset="change")
     )
-    return skew_join(upgrades, changes, pair).drop(*pair)
+    return salted_join(upgrades, materialize(changes, "changes"), pair).drop(*pair)
 
 
 def package_closure(files: DataFrame, latest: DataFrame, fallbacks: Sequence[str]) -> DataFrame:
@@ -75,10 +83,10 @@ def package_closure(files: DataFrame, latest: DataFrame, fallbacks: Sequence[str
     provides = semi_join(skew_join(bindings, latest, TREE, "left_semi"), needs, "package")
     provides = materialize(provides.select("root_url", "package").distinct(), "provides")
 
-    edges = skew_join(provides, needs.toDF("root_url", "target"), "root_url")
+    edges = salted_join(provides, needs.toDF("root_url", "target"), "root_url")
     chains = shortest_paths(edges.withColumnRenamed("package", "source"))
     onward = chains.withColumnRenamed("target", "package")
-    indirect = skew_join(needs.toDF("root_url", "source"), onward, "source")
+    indirect = salted_join(needs.toDF("root_url", "source"), onward, "source")
     reached = (
         union_all([needs.withColumn("hops", F.lit(0)), indirect])
         .groupBy("root_url", "package")

@@ -3,6 +3,7 @@
 from repolink.scaling.concurrency import side_by_side
 from repolink.scaling.joins import (
     anti_join,
+    prefilter,
     salted_join,
     semi_join,
     skew_join,
@@ -20,6 +21,7 @@ __all__ = [
     "TASK_ROWS",
     "anti_join",
     "materialize",
+    "prefilter",
     "salted_join",
     "scratch_path",
     "scratch_scope",

@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing in this package hints a broadcast. Spark broadcasts a side when its size is below the
-session's threshold, and shuffles it otherwise.
+Only ``prefilter`` hints a broadcast, of a table with a fixed bound. Elsewhere, Spark broadcasts a
+side when its size is below the session's threshold, and shuffles it otherwise.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from repolink.scaling.scratch import materialize
 Keys = str | Sequence[str]
 
 _KEY_HASH = "_key_hash"
-# A key isn't worth salting unless its rows make more shares than this.
-_FEWEST_SHARES = 10
+# With so few rows of a key on one side, the other side's size is a fair measure of its pairs.
+_FEW_ROWS = 8
+_FILTER_SLOTS = 1 << 22
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -37,30 +39,58 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Keys, share: int = 100) -> DataFrame:
-    """An inner join for keys that both sides may repeat, whose result can dwarf its inputs.
+def salted_join(left: DataFrame, right: DataFrame, on: Keys, share: int = 100_000) -> DataFrame:
+    """An inner join of distinct rows on a key that both sides may repeat.
 
-    Adaptive execution measures only the inputs, and would leave all of such a key's pairs to one
-    task. So its left rows are dealt into shares, and each share meets a copy of its right rows.
+    The result can dwarf the inputs. Adaptive execution measures only those, and would leave all
+    of a key's pairs to one task. So a key with more than ``share`` pairs gets a grid of cells
+    with about that many. Its left rows are dealt over the grid's rows, and its right ones over
+    its columns.
     """
     keys = _as_list(on)
-    counts = left.dropna(subset=keys).groupBy(*keys).count()
-    counts = counts.where(F.col("count") > _FEWEST_SHARES * share)
-    if counts.isEmpty():
-        return skew_join(left, right, keys)
 
-    hot = materialize(counts.select(*keys, F.ceil(F.col("count") / share).alias("_shares")), "hot")
-    n_shares = F.coalesce("_shares", F.lit(1))
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def repeats(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > _FEW_ROWS)
+
+    def n_parts(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(F.lit(isqrt(share)), share / F.col(other))).alias(own)
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        dealt = skew_join(rows, hot, keys, "left").withColumn("_salt", salt).drop("_shares")
-        # A stated number of partitions keeps Spark from merging them for being small.
-        return dealt.repartition(n_tasks, *keys, "_salt")
+    counts = repeats(left, "_left").join(repeats(right, "_right"), keys)
+    hot = counts.where(F.col("_left") > share / F.col("_right"))
+    if hot.isEmpty():
+        return skew_join(left, right, keys)
 
-    shares = salted(left, F.pmod(F.xxhash64(*left.columns), n_shares))
-    copies = salted(right, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return shares.join(copies, [*keys, "_salt"]).drop("_salt")
+    grids = hot.select(*keys, n_parts("_left", "_right"), n_parts("_right", "_left"))
+    grids = materialize(grids, "grids")
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Sides that differed in nullability would be cast by the join, and so shuffled and merged anew.
+    cell = F.struct(*grids.columns).cast(grids.schema.toNullable()).alias("_cell")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if kind != "binary"))
+        return (
+            skew_join(rows.dropna(subset=keys), grids, keys, "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(row_hash, F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(cell, *rows.drop(*keys).columns)
+            # A stated number of partitions keeps Spark from merging them for being small.
+            .repartition(n_tasks, "_cell")
+        )
+
+    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), "_cell")
+    return pairs.select(*(F.col("_cell")[key].alias(key) for key in keys), "*").drop("_cell")
+
+
+def prefilter(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+    """Drop most rows whose key isn't in ``other``, without a shuffle. An exact join must follow.
+
+    Keys are hashed to a fixed number of slots, and only the numbers of the used slots are
+    broadcast. The more keys there are, the more strangers pass. The keys' types must be equal.
+    """
+    slot = F.pmod(F.xxhash64(*_as_list(on)), F.lit(_FILTER_SLOTS))
+    used = other.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
 
 
 def semi_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:

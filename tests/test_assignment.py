@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from repolink.catalog import equivalent_sql
-from repolink.operators import matching
+from repolink.operators import assignment, matching
 from repolink.operators.assignment import assign_first_come
 from repolink.operators.pools import pool_candidates
 from repolink.reports.queries import assignment_shortfall
@@ -102,6 +102,27 @@ def test_one_owner_with_a_common_name_makes_no_pairs(spark):
     assert_rows(assigned, [(n, f"/{n:06d}") for n in range(size)], "project_id", "path")
 
 
+def test_only_names_with_a_common_path_play_together(spark):
+    paths = {"a": "/1", "b": "/1", "c": "/2", "d": "/2"}
+    repos = frame(spark, [("u", name, path, "git") for name, path in paths.items()], REPOS)
+    grants = frame(spark, [("u", name, n, "Manager") for n, name in enumerate(paths)], GRANTS)
+    entries = assignment._entries(pool_candidates(repos, grants), "path")
+    contest = dict(list(rows_of(entries, "name", "contest")))
+    assert contest["a"] == contest["b"] != contest["c"] == contest["d"]
+
+
+def test_a_long_chain_of_rivals_is_not_replayed_in_every_pass(spark):
+    size, played, play = 40, [], assignment._play
+    repos = [(f"u{n}", "x", f"/{n:02d}", "git") for n in range(size)]
+    grants = [(f"u{owner}", "x", n, "Manager") for n in range(size) for owner in (n - 1, n)]
+    pools = pool_candidates(frame(spark, repos, REPOS), frame(spark, grants, GRANTS))
+    with patch.object(assignment, "_play", lambda rows: played.append(rows) or play(rows)):
+        assigned = assign_first_come(pools, task_rows=16)
+    assert_rows(assigned, [(n, f"/{n:02d}") for n in range(size)], "project_id", "path")
+    n_turns = sum(len(rows_of(rows.dropna(subset="project_id"), "project_id")) for rows in played)
+    assert len(played) > 4 and n_turns < 2 * size
+
+
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 6])
 def test_largest_matchings_are_exact(rivals, pools, task_rows):
     expected = {name: largest_matching(its) for name, its in by_name(all_pairs(*rivals)).items()}
