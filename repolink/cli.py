@@ -1,29 +1,31 @@
 """Run the jobs and queries. Options can be kept in a file, one per line, and passed as @FILE."""
 
 import inspect
+import json
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repolink.catalog import all_queries
-from repolink.errors import InvalidInput, RepolinkError
+from repolink.errors import InvalidInput, InvalidSetting, RepolinkError
 from repolink.jobs import ingest, link_sync, training
 from repolink.jobs.doc_refresh import DocRefresh
-from repolink.jobs.nightly import reconcile
+from repolink.jobs.nightly import reconcile, reconcile_live
 from repolink.jobs.workspace import Run, Workspace
 from repolink.operators.forges import Forge, HashedForge, NamedForge
+from repolink.operators.rules import Rule
 from repolink.session import build_session
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings, role_list
 from repolink.sinks.database import TrackerDatabase
+from repolink.sinks.doc_root import DocRoot
 from repolink.sinks.storage import export_files
-from repolink.sinks.tables import VersionedTable
 from repolink.sources.databases import Database, JdbcDatabase, SqliteDatabase
-from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import Snapshot, read_checked
 from repolink.streaming.links import HashedAttach, LinkChecks
 from repolink.streaming.pages import FrontPages
@@ -42,6 +44,17 @@ STREAMS = {
     "front-pages": (FrontPages, STANDARD_DOCS),
 }
 
+
+def rule_file(path: str) -> tuple[Rule, ...]:
+    """The rules in a JSON file: a list of objects with the fields of ``Rule``."""
+    return tuple(Rule(**rule) for rule in json.loads(Path(path).read_bytes()))
+
+
+def override_file(path: str) -> dict[str, str]:
+    """The standard tool settings, updated by the object in a JSON file."""
+    return {**STANDARD_DOCS.overrides, **json.loads(Path(path).read_bytes())}
+
+
 SNAPSHOT = {"--snapshot": dict(required=True, help="folder of the input tables")}
 WORKSPACE = {"--workspace": dict(required=True, help="folder for plans, results and the log")}
 RUN = {
@@ -72,12 +85,15 @@ DOCS = {
     "--fallback-charsets": dict(type=lambda text: tuple(text.split()), help="in order, by spaces"),
     "--escape-html": dict(action="store_true", help="escape markup in READMEs"),
     "--max-purge-fraction": dict(type=float, help="refuse to purge a larger share of entries"),
+    "--rules": dict(type=rule_file, help="a JSON file of edits, in place of the standard ones"),
+    "--overrides": dict(type=override_file, help="a JSON file of further tool settings"),
 }
 ANY_SETTINGS = {
     name: spec | dict(required=False) for name, spec in (HASHED_ROOT | SYNC | DOCS).items()
 }
 SOURCE = {"--source": dict(required=True, help="where to read from")}
 RESULT = {"--output": dict(help="a new folder for the whole result, as Parquet")}
+JDBC = {"--jdbc-option": dict(action="append", default=[], metavar="KEY=VALUE")}
 MODEL = {"model": dict(choices=("charsets", "suggestions"))}
 
 _commands: dict[Handler, Options] = {}
@@ -105,12 +121,20 @@ def named_sync(spark: SparkSession, args: Namespace) -> None:
     _sync(spark, args, NamedForge)
 
 
-@command(RUN | DRY_RUN | DOC_ROOT | DOCS)
+@command(
+    RUN
+    | DRY_RUN
+    | DOC_ROOT
+    | DOCS
+    | {"--served": dict(help="a folder that serves the old root, to write the changes into")}
+)
 def refresh_docs(spark: SparkSession, args: Namespace) -> None:
     """Purge orphaned documentation and publish every release that is due."""
     refresh = DocRefresh(*_run_on_snapshot(spark, args), _settings(STANDARD_DOCS, args))
     if args.dry_run:
         refresh.plan.groupBy("action").count().show()
+    elif args.served:
+        refresh.serve(args.served).groupBy("change", "reason").count().show()
     else:
         refresh.publish()
 
@@ -121,11 +145,26 @@ def purge_docs(spark: SparkSession, args: Namespace) -> None:
     DocRefresh(*_run_on_snapshot(spark, args), _settings(STANDARD_DOCS, args)).purge_only()
 
 
-@command(RUN | HASHED_ROOT | SYNC | DOC_ROOT | DOCS)
+@command(
+    RUN
+    | HASHED_ROOT
+    | SYNC
+    | DOC_ROOT
+    | DOCS
+    | LIVE
+    | {"--tracker": dict(help="with --connect: that database's JDBC URL or SQLite file")}
+    | JDBC
+)
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run both syncs and then the documentation refresh."""
     settings = _settings(STANDARD_SYNC, args), _settings(STANDARD_DOCS, args)
-    reconcile(*_run_on_snapshot(spark, args), *settings)
+    if bool(args.connect) != bool(args.tracker):
+        raise InvalidSetting("a run on the live tracker needs both --connect and --tracker")
+    if args.connect:
+        live = _database(spark, args, args.tracker), TrackerDatabase(args.connect, args.placeholder)
+        reconcile_live(*_run_on_snapshot(spark, args), *settings, *live)
+    else:
+        reconcile(*_run_on_snapshot(spark, args), *settings)
 
 
 @command(
@@ -192,18 +231,13 @@ def predict(spark: SparkSession, args: Namespace) -> None:
         "--hashed": dict(help="the same, for the hashed forge"),
         "--named": dict(help="the same, for the named forge"),
         "--named-settings-table": dict(default="ui_settings", help="holds its storage root"),
-        "--jdbc-option": dict(action="append", default=[], metavar="KEY=VALUE"),
     }
+    | JDBC
 )
 def import_databases(spark: SparkSession, args: Namespace) -> None:
     """Copy the live databases into a new snapshot."""
-    options = dict(option.split("=", 1) for option in args.jdbc_option)
-
-    def database(address: str) -> Database:
-        is_jdbc = address.startswith("jdbc:")
-        return JdbcDatabase(spark, address, options) if is_jdbc else SqliteDatabase(spark, address)
-
-    live = [address and database(address) for address in (args.tracker, args.hashed, args.named)]
+    addresses = args.tracker, args.hashed, args.named
+    live = [address and _database(spark, args, address) for address in addresses]
     ingest.copy_databases(Snapshot(spark, args.snapshot), *live, args.named_settings_table)
 
 
@@ -232,7 +266,11 @@ def import_docs(spark: SparkSession, args: Namespace) -> None:
     ingest.import_doc_root(Snapshot(spark, args.snapshot), args.source)
 
 
-@command(SNAPSHOT | HASHED_ROOT)
+@command(
+    SNAPSHOT
+    | HASHED_ROOT
+    | {"--mount": dict(default="file:/", help="where executors find the top of that storage")}
+)
 def probe_storage(spark: SparkSession, args: Namespace) -> None:
     """Add a directory inventory to a snapshot, by testing its links' and forges' paths."""
     snapshot, settings = Snapshot(spark, args.snapshot), _settings(STANDARD_SYNC, args)
@@ -241,19 +279,26 @@ def probe_storage(spark: SparkSession, args: Namespace) -> None:
         for forge_type, table in ((HashedForge, "hashed_repos"), (NamedForge, "named_export"))
         if snapshot.optional(table) is not None
     ]
-    ingest.probe_storage(snapshot, forges)
+    ingest.probe_storage(snapshot, forges, args.mount)
 
 
-@command(DOC_ROOT | {"--output": dict(required=True, help="a new folder on a shared mount")})
+@command(
+    DOC_ROOT
+    | {
+        "--output": dict(required=True, help="a new folder that the executors can reach"),
+        "--skipped": dict(help="where to list the files left out; by default OUTPUT.skipped"),
+    }
+)
 def export_docs(spark: SparkSession, args: Namespace) -> None:
     """Write the newest documentation root out as files for a web server."""
-    root = VersionedTable(spark, args.doc_root, SCHEMAS["doc_files"]).latest()
+    root = DocRoot(spark, args.doc_root).latest()
     if root is None:
         raise InvalidInput(f"nothing has been published in {args.doc_root}")
-    skipped = export_files(root, args.output)
-    if not skipped.isEmpty():
-        print(f"{skipped.count()} files were left out, among them:")
-        skipped.show(truncate=False)
+    skipped = export_files(root.doc_files, args.output).dropna(subset="reason")
+    listing = args.skipped or f"{args.output.rstrip('/')}.skipped"
+    skipped.write.parquet(listing)
+    if n_skipped := skipped.count():
+        print(f"repolink: {n_skipped} files were left out; see {listing}", file=sys.stderr)
 
 
 def build_parser() -> ArgumentParser:
@@ -293,6 +338,12 @@ def _sync(spark: SparkSession, args: Namespace, forge_type: type[Forge]) -> None
         link_sync.sync_links(run, forge)
 
 
+def _database(spark: SparkSession, args: Namespace, address: str) -> Database:
+    options = dict(option.split("=", 1) for option in args.jdbc_option)
+    is_jdbc = address.startswith("jdbc:")
+    return JdbcDatabase(spark, address, options) if is_jdbc else SqliteDatabase(spark, address)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

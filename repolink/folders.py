@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers don't offer."""
 
 import re
+from collections.abc import Iterable
 from functools import cache
 from uuid import uuid4
 
@@ -49,9 +50,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder doesn't exist."""
-        if not self._fs.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        return sorted(entry.getPath().getName() for entry in self._listing())
+
+    def entries(self) -> dict[str, bool]:
+        """Those names, each with whether it is a folder."""
+        return {entry.getPath().getName(): entry.isDirectory() for entry in self._listing()}
+
+    def create(self) -> None:
+        """Make the folder, which must not exist yet."""
+        if self._fs.exists(self._location):
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._location)
 
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this one."""
@@ -61,6 +70,9 @@ class Folder:
         """Create an empty file, and the folder too if need be."""
         self._fs.createNewFile(self._to_hadoop(f"{self.path}/{name}"))
 
+    def _listing(self) -> Iterable:
+        return self._fs.listStatus(self._location) if self._fs.exists(self._location) else []
+
 
 class TemporaryFolder(Folder):
     """A folder made here and now under a unique name. It is the only kind that is ever removed."""

@@ -65,6 +65,12 @@ def is_plain(path: Column) -> Column:
     return ~path.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)")
 
 
+def can_exist(path: Column) -> Column:
+    """Whether a file system could hold a path: no zero byte, and no name of over 255 bytes."""
+    too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > 255)
+    return ~path.contains("\0") & ~too_long
+
+
 def resolve_relative(page: Column, link: Column) -> Column:
     """The path that a relative link on a page leads to. Going above the root stays at the root."""
 

@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
-def replace_line(text: Column, line: str, new_line: str) -> Column:
-    """Replace every line that is exactly ``line``."""
-    return F.regexp_replace(text, F.lit(f"(?md)^{re.escape(line)}$"), _literal(new_line))
+def replace_in_lines(text: Column, pattern: str, new: str, first_only: bool = False) -> Column:
+    """Replace every match of a pattern in each line, or only the first."""
+    regex, before_first = F.lit(f"(?d){pattern}"), rf"(?d)\A.*?(?={pattern})"
 
+    def in_line(line: Column) -> Column:
+        if not first_only:
+            return F.regexp_replace(line, regex, _literal(new))
+        head = F.regexp_extract(line, before_first, 0)
+        match_end = F.length(head) + F.length(F.regexp_extract(line, f"(?d){pattern}", 0))
+        edited = F.concat(head, F.lit(new), F.substr(line, match_end + 1))
+        return F.when(F.rlike(line, regex), edited).otherwise(line)
 
-def replace_word(text: Column, word: str, new_text: str) -> Column:
-    """Replace ``word`` wherever no ASCII letter, digit or underscore touches it."""
-    pattern = rf"{re.escape(word)}(?<!\w{re.escape(word)})(?!\w)"
-    return F.regexp_replace(text, F.lit(pattern), _literal(new_text))
+    last_feed = F.when(text.endswith("\n"), "\n").otherwise("")
+    return F.concat(F.array_join(F.transform(_lines(text), in_line), "\n"), last_feed)
 
 
-def replace_first_per_line(text: Column, old: str, new: str) -> Column:
-    """Replace the first occurrence of ``old`` on each line."""
-    with_rest_of_line = F.lit(rf"{re.escape(old)}([^\n]*)")
-    return F.regexp_replace(text, with_rest_of_line, F.concat(_literal(new), F.lit("$1")))
+def count_in_lines(text: Column, pattern: str, first_only: bool = False) -> Column:
+    """How many replacements ``replace_in_lines`` makes."""
+    in_line, regex = F.rlike if first_only else F.regexp_count, F.lit(f"(?d){pattern}")
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(_lines(text), zero, lambda n, line: n + in_line(line, regex).cast("int"))
 
 
 def delete_blocks(text: Column, first_line: str, last_line: str) -> Column:
@@ -82,6 +88,13 @@ def line_breaks(text: Column) -> Column:
     return F.concat(F.replace(text, F.lit("\n"), F.lit("<br>\n")), last_break)
 
 
+def _lines(text: Column) -> Column:
+    """Nothing after the last line feed is no line."""
+    n_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    is_open = (text != "") & ~text.endswith("\n")
+    return F.slice(F.split(text, "\n"), 1, n_feeds + is_open.cast("int"))
+
+
 def _rest_of_line(marker: str) -> Column:
     return F.lit(rf"({re.escape(marker)}[^\n]*)\n?")
 

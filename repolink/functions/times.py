@@ -8,7 +8,12 @@ _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 def release_date(tagged_at: Column, seen_at: Column) -> Column:
     """The UTC date on which a tag was made, or else on which it was seen."""
-    micros = F.unix_micros(F.coalesce(tagged_at, seen_at))
+    return utc_date(F.coalesce(tagged_at, seen_at))
+
+
+def utc_date(time: Column) -> Column:
+    """The date of a time in UTC."""
+    micros = F.unix_micros(time)
     midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
     days = F.call_function("div", midnight, F.lit(_MICROS_PER_DAY))
     return F.date_from_unix_date(days.cast("int"))

@@ -1,6 +1,7 @@
 """Keep the published documentation at each project's latest release."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property
 
@@ -9,35 +10,42 @@ from pyspark.sql import functions as F
 
 from repolink.jobs.workspace import Run
 from repolink.operators.files import TREE, conversion_problem
+from repolink.operators.rules import check_rules
 from repolink.operators.targets import orphan_docs
 from repolink.plans import audit, guard, publishing
-from repolink.plans.docs import PURGE, build_orders, plan_refresh, purged_entries
+from repolink.plans.docs import PURGE, build_orders, manifest_orders, plan_refresh, purged_entries
 from repolink.plans.work_trees import prepare_work_trees
+from repolink.scaling import side_by_side
 from repolink.settings import DocSettings
+from repolink.sinks.doc_root import RootVersion
+from repolink.sinks.storage import update_files
 from repolink.sinks.tables import Rows
-from repolink.sources.published import published_entries
+from repolink.sources.published import MARKER_FILE, published_entries, published_markers
 from repolink.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
+REQUEUE = "requeue"
+
 
 class DocRefresh:
     """The steps of a refresh. Each property stores its table once, after those that it needs.
 
-    Reading a property changes nothing that is published: ``plan`` is a dry run, and
-    ``work_trees`` stops after the text work. Only ``publish`` and ``purge_only`` write the root.
+    ``plan`` is a dry run, and ``work_trees`` stops after the text work. Of the properties, only
+    ``root`` changes what is published.
     """
 
     def __init__(self, run: Run, snapshot: Snapshot, settings: DocSettings):
         self.run = run
         self.snapshot = snapshot
         self.settings = settings
+        check_rules(snapshot.spark, settings.rules)
         run.pin(audit.DOCS_JOB, snapshot, replace(settings, max_purge_fraction=1))
 
     @cached_property
     def published(self) -> DataFrame:
         """The root's entries and markers before this run."""
-        return self._store("published", lambda: published_entries(self.snapshot["doc_files"]))
+        return self._store("old_markers", lambda: published_markers(self.snapshot))
 
     @cached_property
     def plan(self) -> DataFrame:
@@ -51,6 +59,14 @@ class DocRefresh:
         """One order per project that is due."""
         return self._store("build_orders", lambda: build_orders(self.plan, self._files))
 
+    @cached_property
+    def manifest_orders(self) -> DataFrame:
+        """The arguments of each ordered manifest build."""
+        charsets = self.settings.fallback_charsets
+        return self._store(
+            "manifest_orders", lambda: manifest_orders(self.orders, self._files, charsets)
+        )
+
     @cached_property
     def work_trees(self) -> DataFrame:
         """The edited trees of the ordered projects. Files left unconverted are reported."""
@@ -68,31 +84,49 @@ class DocRefresh:
             "build_results", lambda: publishing.build_results(self.orders, self.work_trees)
         )
 
+    @cached_property
+    def root(self) -> RootVersion:
+        """The new documentation root, if the plan passes the guard.
+
+        Sites and their marker files are one version of it, so neither shows without the other.
+        """
+        spark = self.snapshot.spark
+        plan = self.plan
+        side_by_side(spark, [lambda: self._check(plan), lambda: self.orders])
+        results, _ = side_by_side(spark, [lambda: self.results, lambda: self.manifest_orders])
+        old_root, purged = self.snapshot["doc_files"], purged_entries(plan)
+        return self._commit_root(
+            audit.DOCS_JOB,
+            self._changed_entries,
+            lambda: publishing.publish_docs(old_root, purged, results, self.work_trees),
+        )
+
     def work_tree(self, identifier: str) -> DataFrame:
         """One project's work tree. Parquet's statistics let the read skip other projects' pages."""
         return self.work_trees.where(F.col("identifier") == identifier)
 
     def publish(self) -> DataFrame:
-        """Run the whole refresh and return the new documentation root.
-
-        Sites and their marker files are one version of the root, so neither shows without the
-        other. The marker table follows only after that.
+        """Run the whole refresh, and return every file of the new documentation root.
 
         Raises:
             InvalidInput: An input can't be read or is malformed.
             RunRefused: The plan, which stays stored, purges too large a share of the entries.
         """
-        self._check(self.plan)
-        purged = purged_entries(self.plan)
-        old_root = self.snapshot["doc_files"]
-        root = self._store(
-            "doc_root",
-            lambda: publishing.publish_docs(old_root, purged, self.results, self.work_trees),
-        )
+        files = self.root.doc_files
         self.commit_markers(self.results)
         entries = audit.doc_entries(self.plan).unionByName(audit.failure_entries(self.results))
         self.run.log(audit.DOCS_JOB, entries)
-        return root
+        return files
+
+    def serve(self, folder: str) -> DataFrame:
+        """Publish, and then write what changed into the folder that serves the old root.
+
+        Returns the stored account of ``update_files`` for the rebuilt and the purged entries.
+        No other entry is touched.
+        """
+        roots = self.snapshot["doc_files"], self.publish()
+        old, new = (publishing.files_of(root, self._changed_entries) for root in roots)
+        return self._store("served_files", lambda: update_files(old, new, folder))
 
     def commit_markers(self, results: DataFrame) -> DataFrame:
         """Store the marker table with successful builds merged in and purged entries dropped."""
@@ -102,20 +136,40 @@ class DocRefresh:
     def purge_only(self) -> DataFrame:
         """Remove orphaned entries without building anything, and return what that freed."""
         projects, links = self.snapshot["tracker_projects"], self.snapshot["repo_links"]
-        orphans = self.run.store(
-            "purges", PURGE, orphan_docs(self.published, projects, links, self.settings.module)
-        )
+        entries = published_entries(self.snapshot)
+        orphans = orphan_docs(entries, projects, links, self.settings.module)
+        orphans = self.run.store("purges", PURGE, orphans)
         plan = orphans.withColumns({"action": F.lit(PURGE), "tag": F.lit(None).cast("string")})
         self._check(plan)
-        old_root = self.snapshot["doc_files"]
-        self.run.store("doc_root", PURGE, publishing.purge_docs(old_root, orphans))
+        self._commit_root(PURGE, orphans, lambda: self.snapshot["doc_files"].limit(0))
         self.run.log(PURGE, audit.doc_entries(plan))
         return orphans
 
+    def requeue_unfinished(self) -> DataFrame:
+        """List the sites whose build never finished, and drop their markers so that they are due.
+
+        Older tools wrote the marker before they built, so their failures are never retried.
+        """
+        files, times = self.snapshot["doc_files"], self.snapshot["doc_file_times"]
+        unfinished = publishing.unfinished_sites(self.plan, files, times)
+        requeued = self.run.store("requeued", REQUEUE, unfinished)
+        unmarked = publishing.files_of(files, requeued).where(F.col("inner_path") != MARKER_FILE)
+        self._commit_root(REQUEUE, requeued, lambda: unmarked)
+        return requeued
+
     @property
     def _files(self) -> DataFrame:
         return self.snapshot["repo_files"]
 
+    @property
+    def _changed_entries(self) -> DataFrame:
+        return purged_entries(self.plan).union(publishing.rebuilt_entries(self.results))
+
+    def _commit_root(
+        self, job: str, changed: DataFrame, files: Callable[[], DataFrame]
+    ) -> RootVersion:
+        return self.run.workspace.docs.commit(self.run.label(job), self.snapshot, changed, files)
+
     def _check(self, plan: DataFrame) -> None:
         counts = guard.refresh_counts(plan, self.published, self.settings.max_purge_fraction)
         summary = guard.enforce(counts, "the documentation refresh")

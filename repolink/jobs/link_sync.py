@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from repolink.jobs.workspace import Run
 from repolink.operators.forges import Forge, NamedForge
 from repolink.plans import audit, guard
 from repolink.plans.links import apply_link_plan, plan_sync
+from repolink.scaling import side_by_side
 from repolink.sinks.database import Applied, TrackerDatabase
 from repolink.sources.named_export import count_copies
 
@@ -27,10 +29,9 @@ class SyncResult(NamedTuple):
 def store_export(run: Run, export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store a parsed export's accepted records, and quarantine its rejected lines."""
     lines, job = count_copies(export), NamedForge.label
-    return (
-        run.store("named_repos", job, lines.where(F.isnull("reason"))),
-        run.store("named_rejects", job, lines.where(F.isnotnull("reason"))),
-    )
+    kinds = {"named_repos": F.isnull("reason"), "named_rejects": F.isnotnull("reason")}
+    writes = [partial(run.store, table, job, lines.where(kind)) for table, kind in kinds.items()]
+    return tuple(side_by_side(export.sparkSession, writes))
 
 
 def store_sync_plan(run: Run, forge: Forge) -> DataFrame:
@@ -48,7 +49,8 @@ def approved_plan(run: Run, forge: Forge) -> DataFrame:
         RunRefused: The plan, which stays stored, deletes too large a share of the links.
     """
     if isinstance(forge, NamedForge):
-        store_export(run, forge.export)
+        records, _ = store_export(run, forge.export)
+        forge = NamedForge(forge.snapshot, forge.settings, records)
     plan = store_sync_plan(run, forge)
     limit = forge.settings.max_delete_fraction
     counts = guard.sync_counts(plan, forge.snapshot["repo_links"], limit)
@@ -68,6 +70,9 @@ def sync_links(run: Run, forge: Forge) -> SyncResult:
 def sync_database(run: Run, forge: Forge, database: TrackerDatabase) -> Applied:
     """Apply the approved plan to the tracker's live database."""
     plan = approved_plan(run, forge)
+    # Sent again after a later sync, a finished plan could put back what that one deleted.
+    if run.workspace.log.has(run.label(forge.label)):
+        return Applied(deleted=0, inserted=0)
     applied = database.apply(plan)
     logger.info("run %s, %s sync, in the database: %s", run.id, forge.label, applied)
     run.log(forge.label, audit.link_entries(plan))

@@ -1,15 +1,21 @@
 """Both syncs and the refresh as one run, so that a new link is documented the same night."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolink.jobs.doc_refresh import DocRefresh
-from repolink.jobs.link_sync import sync_links
+from repolink.jobs.link_sync import sync_database, sync_links
 from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
+from repolink.operators.targets import first_link_per_project
 from repolink.plans.links import new_link_rows
-from repolink.scaling import skew_join, union_all
+from repolink.scaling import side_by_side, skew_join, union_all
 from repolink.settings import DocSettings, SyncSettings
+from repolink.sinks.database import TrackerDatabase
+from repolink.sources.databases import Database, tracker_links, tracker_tables
+from repolink.sources.published import published_markers
 from repolink.sources.snapshot import Snapshot
 
 
@@ -47,3 +53,60 @@ def reconcile(run: Run, snapshot: Snapshot, sync: SyncSettings, docs: DocSetting
             F.coalesce("succeeded", F.lit(False)).alias("published"),
         )
     )
+
+
+def reconcile_live(
+    run: Run,
+    snapshot: Snapshot,
+    sync: SyncSettings,
+    docs: DocSettings,
+    source: Database,
+    target: TrackerDatabase,
+) -> DataFrame:
+    """The same run on the tracker's live database, of which only the links are changed.
+
+    The tracker is copied from ``source`` when the run begins, and its links again after each sync
+    has changed them through ``target``. The copies belong to the run, so a restart plans nothing
+    anew. The snapshot supplies the forges, storage and documentation.
+
+    Returns:
+        Each project_id and identifier; its final ``n_links``; how many the run ``n_added`` and
+        ``n_removed``; the root_url and type of its oldest link; and its ``marker``.
+    """
+    live = tracker_tables(source)
+    copies = [partial(run.store, name, "live", rows) for name, rows in live.items()]
+    snapshot = snapshot.replacing(**dict(zip(live, side_by_side(snapshot.spark, copies))))
+    before = snapshot["repo_links"]
+    for forge_type in (HashedForge, NamedForge):
+        sync_database(run, forge_type(snapshot, sync), target)
+        links = run.store("repo_links", forge_type.label, partial(tracker_links, source))
+        snapshot = snapshot.replacing(repo_links=links)
+
+    refresh = DocRefresh(run, snapshot, docs)
+    refresh.publish()
+    markers = published_markers(snapshot.replacing(**refresh.root._asdict()))
+    changes = _link_changes(before, snapshot["repo_links"])
+    counts = ["n_links", "n_added", "n_removed"]
+    return (
+        snapshot["tracker_projects"]
+        .withColumnRenamed("id", "project_id")
+        .join(first_link_per_project(snapshot["repo_links"]), "project_id", "left")
+        .join(changes, "project_id", "left")
+        .join(markers.withColumnRenamed("tag", "marker"), "identifier", "left")
+        .fillna(0, counts)
+        .select("project_id", "identifier", *counts, "root_url", "type", "marker")
+    )
+
+
+def _link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each project's ``n_added`` and ``n_removed`` links. The database never reuses an id."""
+    old = before.select("id", "project_id", F.lit(True).alias("was_there"))
+    new = after.select("id", "project_id", F.lit(True).alias("is_there"))
+    return (
+        old.join(new, ["id", "project_id"], "full")
+        .groupBy("project_id")
+        .agg(
+            F.count_if(F.isnull("was_there")).alias("n_added"),
+            F.count_if(F.isnull("is_there")).alias("n_removed"),
+        )
+    )

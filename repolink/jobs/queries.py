@@ -61,6 +61,13 @@ def purge_orphan_docs(
     return _refresh(spark, folder, docs).purge_only()
 
 
+def requeue_unfinished_sites(
+    spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS
+) -> DataFrame:
+    """The sites that count as up to date although their build never finished, now due again."""
+    return _refresh(spark, folder, docs).requeue_unfinished()
+
+
 def nightly_reconcile(
     spark: SparkSession,
     folder: str,

@@ -2,9 +2,10 @@
 WITH files AS (SELECT * FROM successful_builds JOIN prepare_docs USING (identifier, tag)),
 layers AS (
     SELECT 1 AS layer, path, content
-    FROM (SELECT *, split_part(path, '/', 1) AS entry FROM doc_files)
-    WHERE entry NOT IN (SELECT identifier FROM plan_doc_refresh WHERE action = 'purge')
-      AND NOT (entry IN (SELECT identifier FROM files) AND prefix(path, entry || '/html/'))
+    FROM doc_files
+    WHERE split_part(path, '/', 1) NOT IN (
+            SELECT identifier FROM plan_doc_refresh WHERE action = 'purge')
+      AND NOT EXISTS (FROM successful_builds WHERE prefix(path, identifier || '/html/'))
     UNION ALL
     SELECT 2, identifier || '/tag', encode(tag || chr(10)) FROM successful_builds
     UNION ALL

@@ -11,12 +11,14 @@ from repolink.errors import InvalidSetting
 from repolink.folders import Folder
 from repolink.learning import charsets, suggestions
 from repolink.plans.audit import LOG
-from repolink.plans.docs import BUILD_ORDERS, DOC_PLAN
+from repolink.plans.docs import BUILD_ORDERS, DOC_PLAN, MANIFEST_ORDERS
 from repolink.plans.links import LINK_PLAN
-from repolink.plans.publishing import BUILD_RESULTS, MARKERS
+from repolink.plans.publishing import BUILD_RESULTS, MARKERS, REQUEUED
 from repolink.plans.work_trees import WORK_TREES
 from repolink.scaling import scratch_path
+from repolink.sinks.doc_root import DocRoot
 from repolink.sinks.tables import AppendTable, Rows, VersionedTable
+from repolink.sources.databases import TRACKER_TABLES
 from repolink.sources.published import PUBLISHED
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import Snapshot
@@ -32,16 +34,25 @@ TABLES = {
         "id bigint, old_id bigint, project_id bigint, url string, root_url string, type string, "
         "path_encoding string, is_default boolean"
     ),
+    # The tracker as a run on its live database found and left it.
+    **{name: SCHEMAS[name] for name in TRACKER_TABLES},
     # The documentation refresh, in the order in which it writes them.
-    "published": PUBLISHED,
+    "old_markers": "identifier string, tag string",
     "doc_plans": DOC_PLAN,
     "build_orders": BUILD_ORDERS,
+    "manifest_orders": MANIFEST_ORDERS,
     "work_trees": WORK_TREES,
     "unconverted_files": "root_url string, tag string, path string, problem string",
     "build_results": BUILD_RESULTS,
-    "doc_root": SCHEMAS["doc_files"],
     "markers": MARKERS,
     # Results of steps that are run on their own.
+    "published": PUBLISHED,
+    "requeued": REQUEUED,
+    "served_files": "path string, change string, reason string",
+    "edited_files": "root_url string, tag string, path string, text string, n_edits bigint",
+    "release_history": (
+        "root_url string, tag string, valid_from date, valid_to date, n_passed_over bigint"
+    ),
     "purges": "identifier string, cause string, n_files bigint, n_bytes bigint",
     "violations": "rule string, subject_id bigint",
     "linked_tags": "root_url string, tag string, is_release boolean",
@@ -75,8 +86,12 @@ class Workspace:
 
     def table(self, name: str) -> VersionedTable:
         """One of the workspace's tables."""
-        elsewhere = self.doc_root if name == "doc_root" else None
-        return VersionedTable(self.spark, elsewhere or f"{self.folder}/{name}", TABLES[name])
+        return VersionedTable(self.spark, f"{self.folder}/{name}", TABLES[name])
+
+    @property
+    def docs(self) -> DocRoot:
+        """The versions of the documentation root."""
+        return DocRoot(self.spark, self.doc_root or f"{self.folder}/doc_root")
 
     @property
     def log(self) -> AppendTable:
@@ -113,22 +128,26 @@ class Run:
             raise InvalidSetting(f"run {self.id} began with other inputs or settings; use a new id")
         pins.mark(fingerprint)
 
+    def label(self, job: str) -> str:
+        """What a job's parts of this run are stored under."""
+        return f"{self.id}.{job}"
+
     def store(self, table: str, job: str, rows: Rows) -> DataFrame:
         """Write a job's version of a table, unless this run has done so, and read it back."""
-        return self.workspace.table(table).commit(f"{self.id}.{job}", rows)
+        return self.workspace.table(table).commit(self.label(job), rows)
 
     def log(self, job: str, entries: DataFrame) -> None:
         """Add a job's entries to the audit log, unless this run has done so."""
         stamped = entries.withColumns({"run_id": F.lit(self.id), "job": F.lit(job)})
-        self.workspace.log.append(f"{self.id}.{job}", stamped)
+        self.workspace.log.append(self.label(job), stamped)
 
     def carry_over(self, snapshot: Snapshot) -> Snapshot:
         """The snapshot, but with the links and documentation that earlier runs left, if any."""
-        for source, table in (("repo_links", "links"), ("doc_files", "doc_root")):
-            left = self.workspace.table(table).latest(self._is_from_another_run)
-            if left is not None:
-                snapshot = snapshot.replacing(**{source: left.drop("old_id")})
-        return snapshot
+        links = self.workspace.table("links").latest(self._is_from_another_run)
+        if links is not None:
+            snapshot = snapshot.replacing(repo_links=links.drop("old_id"))
+        root = self.workspace.docs.latest(self._is_from_another_run)
+        return snapshot.replacing(**root._asdict()) if root else snapshot
 
     def _is_from_another_run(self, label: str) -> bool:
         return not label.startswith(f"{self.id}.")

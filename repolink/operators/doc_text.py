@@ -1,13 +1,14 @@
 """The edits that fit generated documentation into the tracker's pages."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions import text as edit
 from repolink.operators.files import CHECKOUT, TREE, is_file, pick_readme, tool_texts, with_text
-from repolink.scaling import skew_join
+from repolink.operators.rules import Rule, apply_rules
+from repolink.scaling import salted_join
 
 CONFIG = "doxygen.conf"
 FOOTER = "footer.html"
@@ -48,30 +49,51 @@ SITE_SETTINGS = {
     "EXTRA_PACKAGES": "babel",
 }
 
+# Leave the surrounding page's body alone, build the PDF without prompts, and set Russian text.
+STANDARD_RULES = (
+    Rule(STYLESHEET, r"^body, table, div, p, dl \{$", "table, p, dl {", whole_path=True),
+    Rule(
+        PRINT_MAKEFILE, r"(?<!\w)pdflatex(?!\w)", "pdflatex -interaction batchmode", whole_path=True
+    ),
+    Rule(
+        PRINT_SOURCE,
+        r"\\usepackage\{babel\}",
+        r"\usepackage[russian]{babel}",
+        first_only=True,
+        whole_path=True,
+    ),
+)
+
+# Rules for a Russian site that is served below a base address, in its own font sizes.
+LOCALISING_RULES = (
+    Rule(".html", 'href="/', 'href="$BASE/'),
+    Rule("index.html", r"\$BASE/login", "$BASE/account", first_only=True),
+    Rule(".css", "font-size: [0-9]+px", "font-size: inherit"),
+    Rule(".conf", "^OUTPUT_LANGUAGE.*$", "OUTPUT_LANGUAGE = Russian", first_only=True),
+    Rule(
+        ".tex",
+        r"\\usepackage(\[[a-z]+\])?\{babel\}",
+        r"\usepackage[english,russian]{babel}",
+        first_only=True,
+    ),
+)
+
 
 def build_title(project_name: Column, tag: Column) -> Column:
     """The title of a release's documentation."""
     return F.concat(project_name, F.lit("-"), tag)
 
 
-def site_config(config: Column, title: Column) -> Column:
+def site_config(
+    config: Column, title: Column, overrides: Mapping[str, str] = SITE_SETTINGS
+) -> Column:
     """A tool config with the site's settings and a release's title."""
-    return edit.overlay_settings(config, {"PROJECT_NAME": title, **SITE_SETTINGS})
-
+    return edit.overlay_settings(config, {"PROJECT_NAME": title, **overrides})
 
-def embeddable_stylesheet(css: Column) -> Column:
-    """A stylesheet without the rules that would restyle the surrounding page."""
-    narrowed = edit.replace_line(css, "body, table, div, p, dl {", "table, p, dl {")
-    return edit.delete_blocks(edit.delete_blocks(narrowed, "h1.groupheader {", "}"), "a {", "}")
 
-
-def unattended_print_file(path: Column, text: Column) -> Column:
-    """A print file edited to build without prompts and to set Russian text; null for others."""
-    no_prompts = edit.replace_word(text, "pdflatex", "pdflatex -interaction batchmode")
-    russian = edit.replace_first_per_line(
-        text, r"\usepackage{babel}", r"\usepackage[russian]{babel}"
-    )
-    return F.when(path == PRINT_MAKEFILE, no_prompts).when(path == PRINT_SOURCE, russian)
+def without_page_styles(css: Column) -> Column:
+    """A stylesheet without the blocks that would restyle the surrounding page."""
+    return edit.delete_blocks(edit.delete_blocks(css, "h1.groupheader {", "}"), "a {", "}")
 
 
 def readme_html(text: Column, escape: bool) -> Column:
@@ -84,25 +106,26 @@ def front_page(page: Column, readme: Column) -> Column:
     return edit.insert_after_lines(page, CONTENTS_OPENING, readme)
 
 
-def overlay_configs(files: DataFrame, targets: DataFrame) -> DataFrame:
+def overlay_configs(
+    files: DataFrame, targets: DataFrame, overrides: Mapping[str, str] = SITE_SETTINGS
+) -> DataFrame:
     """The edited config ``text`` for each target's identifier and each tag of its repository."""
-    configs = skew_join(tool_texts(files, CONFIG), targets, "root_url")
-    text = site_config(F.col("text"), build_title(F.col("name"), F.col("tag")))
+    configs = salted_join(tool_texts(files, CONFIG), targets, "root_url")
+    text = site_config(F.col("text"), build_title(F.col("name"), F.col("tag")), overrides)
     return configs.select("identifier", "tag", text.alias("text"))
 
 
-def patch_stylesheets(files: DataFrame) -> DataFrame:
+def patch_stylesheets(files: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The edited stylesheet ``text`` of each tree."""
-    text = embeddable_stylesheet(F.col("text"))
-    return tool_texts(files, STYLESHEET).select(*TREE, text.alias("text"))
+    text = without_page_styles(F.col("text"))
+    return apply_rules(tool_texts(files, STYLESHEET), rules).select(*TREE, text.alias("text"))
 
 
-def patch_print_files(files: DataFrame) -> DataFrame:
+def patch_print_files(files: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The path and edited ``text`` of the print files of each tree that asks for a PDF."""
     requests = files.where(is_file(CHECKOUT, PRINT_REQUEST))
     print_files = tool_texts(files, PRINT_MAKEFILE, PRINT_SOURCE)
-    requested = print_files.join(requests, list(TREE), "left_semi")
-    return requested.withColumn("text", unattended_print_file(F.col("path"), F.col("text")))
+    return apply_rules(print_files.join(requests, list(TREE), "left_semi"), rules).drop("n_edits")
 
 
 def readme_texts(files: DataFrame, fallbacks: Sequence[str]) -> DataFrame:

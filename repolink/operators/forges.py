@@ -14,7 +14,7 @@ from repolink.functions.scm import GIT, MERCURIAL, tracker_type
 from repolink.operators import entitlement
 from repolink.scaling import semi_join, union_all
 from repolink.settings import SyncSettings
-from repolink.sources.named_export import accepted_records, parse_export
+from repolink.sources.named_export import RECORD, accepted_records, parse_export
 from repolink.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
@@ -158,6 +158,13 @@ class NamedForge(Forge):
     active_only = True
     tables = (*_TRACKER_TABLES, "named_export")
 
+    def __init__(
+        self, snapshot: Snapshot, settings: SyncSettings, records: DataFrame | None = None
+    ):
+        """``records`` are the export's accepted records, if they have been parsed already."""
+        super().__init__(snapshot, settings)
+        self._records = records
+
     @cached_property
     def export(self) -> DataFrame:
         """The parsed lines of the forge's export, accepted or not."""
@@ -165,7 +172,8 @@ class NamedForge(Forge):
 
     @cached_property
     def repos(self) -> DataFrame:
-        return self._comparable(accepted_records(self.export), "name", "email").distinct()
+        records = accepted_records(self.export) if self._records is None else self._records
+        return self._comparable(records.select(*RECORD), "name", "email").distinct()
 
     @property
     def owned_repos(self) -> DataFrame:

@@ -64,17 +64,23 @@ def with_readable_flag(repos: DataFrame, dirs: DataFrame, path_column: str) -> D
 def mislinked_links(links: DataFrame, projects: DataFrame, repos: DataFrame) -> DataFrame:
     """Links that attach a repository to an existing project with another name.
 
-    Returns one row per link_id and path, with repo_name, project_id and project_name.
+    Returns one row per link_id and path, with project_id, project_name and repo_name: of the
+    path's names, the lowest that isn't the project's.
     """
     # Should a path have several names, one of its extremes differs from the project's name
-    # whenever any does. Two names per path are thus enough, and links are never multiplied.
+    # whenever any does. Links are thus never multiplied, and Spark drops the search for the
+    # second name unless repo_name is used.
     names = repos.groupBy("path").agg(F.min("name").alias("lowest"), F.max("name").alias("highest"))
+    lowest, project_name = F.col("lowest"), F.col("project_name")
+    is_ambiguous = lowest != F.col("highest")
+    others = skew_join(repos, names.where(is_ambiguous), "path").where(F.col("name") > lowest)
+    names = names.join(others.groupBy("path").agg(F.min("name").alias("second")), "path", "left")
     linked = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
-    other_name = F.coalesce(F.nullif("lowest", "project_name"), F.nullif("highest", "project_name"))
+    other_name = F.coalesce(F.nullif(lowest, project_name), "second")
     return (
         skew_join(skew_join(link_paths(links), names, "path"), linked, "project_id")
+        .where(is_ambiguous | (lowest != project_name))
         .select("link_id", "path", other_name.alias("repo_name"), "project_id", "project_name")
-        .where(F.isnotnull("repo_name"))
     )
 
 

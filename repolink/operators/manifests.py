@@ -12,6 +12,7 @@ from repolink.scaling import skew_join
 MANIFEST = "valadoc_env"
 SOURCE_SUFFIX = ".vala"
 BINDING_SUFFIX = ".vapi"
+PACKAGE_FLAG = "--pkg="
 
 # The characters that a manifest value may hold.
 _SAFE_VALUE = "[-+A-Za-z0-9. ]+"
@@ -33,7 +34,8 @@ def read_manifests(files: DataFrame, fallbacks: Sequence[str]) -> DataFrame:
 
 def package_flags(packages: Column) -> Column:
     """The tool's arguments for a list of packages."""
-    return F.array_join(F.transform(packages, lambda name: F.concat(F.lit("--pkg="), name)), " ")
+    flags = F.transform(packages, lambda name: F.concat(F.lit(PACKAGE_FLAG), name))
+    return F.array_join(flags, " ")
 
 
 def source_files(files: DataFrame, manifests: DataFrame) -> DataFrame:

@@ -1,18 +1,31 @@
 """Ready-made queries that show single steps of the jobs, over a snapshot folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolink.functions.scm import family_of
 from repolink.jobs.workspace import Run
-from repolink.operators import doc_text, entitlement, files, links, manifests, releases, targets
+from repolink.operators import (
+    doc_text,
+    entitlement,
+    files,
+    links,
+    manifests,
+    releases,
+    rules,
+    targets,
+)
 from repolink.operators.assignment import assign_first_come
 from repolink.operators.files import TREE
-from repolink.operators.forges import Forge, HashedForge, NamedForge, both_forges, per_forge
-from repolink.operators.pools import joint_pools
+from repolink.operators.forges import HashedForge, NamedForge, both_forges, per_forge
+from repolink.operators.pools import joint_pools, pool_candidates
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sources.snapshot import Snapshot
 
+_LOCALISING = replace(STANDARD_DOCS, rules=doc_text.LOCALISING_RULES)
+
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Git and Mercurial links whose repository is no longer on storage."""
@@ -84,15 +97,18 @@ def named_candidates(
 def unlinked_candidates(
     spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC
 ) -> DataFrame:
-    """The candidates that could be linked right now, without deleting anything."""
-    snapshot = Snapshot(spark, folder)
+    """The projects that a forge could link right now, without deleting anything.
 
-    def free_pairs(forge: Forge) -> DataFrame:
-        repos = links.unlinked_repos(forge.owned_repos, snapshot["repo_links"])
-        grants = links.unlinked_projects(forge.grants, snapshot["repo_links"])
-        return entitlement.candidate_pairs(repos, grants)
-
-    return per_forge(both_forges(snapshot, sync), free_pairs)
+    Each comes with the number of free paths that it may take, and the lowest of them.
+    """
+    snapshot = Snapshot(spark, folder)
+    forges, existing = both_forges(snapshot, sync), snapshot["repo_links"]
+    repos = links.unlinked_repos(per_forge(forges, lambda forge: forge.owned_repos), existing)
+    grants = links.unlinked_projects(per_forge(forges, lambda forge: forge.grants), existing)
+    claims = pool_candidates(repos, grants, apart_by=("forge",)).sized_claims()
+    return claims.groupBy("forge", "name", "project_id").agg(
+        F.sum("n_paths").alias("n_paths"), F.min("first_path").alias("first_path")
+    )
 
 
 def assign_links(spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC) -> DataFrame:
@@ -125,6 +141,12 @@ def latest_release(spark: SparkSession, folder: str) -> DataFrame:
     return releases.latest_release(Snapshot(spark, folder)["repo_tags"])
 
 
+def backfill_release_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When nightly runs would have picked which release, and how many they passed over."""
+    history = releases.release_history(Snapshot(spark, folder)["repo_tags"])
+    return Run.trial(spark).store("release_history", "backfill", history)
+
+
 def transcode_files(
     spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
 ) -> DataFrame:
@@ -169,7 +191,14 @@ def overlay_settings(
     spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
 ) -> DataFrame:
     """Every generated tool config, with the site's settings and its project's title."""
-    return doc_text.overlay_configs(_files(spark, folder), doc_targets(spark, folder, docs))
+    documented = doc_targets(spark, folder, docs)
+    return doc_text.overlay_configs(_files(spark, folder), documented, docs.overrides)
+
+
+def rewrite_text(spark: SparkSession, folder: str, docs: DocSettings = _LOCALISING) -> DataFrame:
+    """Every generated file that a site's own rules fit, edited, with the number of edits."""
+    generated = _files(spark, folder).where(files.is_file(files.TOOL))
+    return Run.trial(spark).store("edited_files", "edit", rules.rewrite_text(generated, docs.rules))
 
 
 def patch_stylesheets(spark: SparkSession, folder: str) -> DataFrame:

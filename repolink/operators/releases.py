@@ -1,8 +1,9 @@
 """Which tags are releases, and which of a repository's releases is the latest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolink.functions.times import utc_date
 from repolink.functions.versions import is_release, version_key
 from repolink.operators.links import readable_roots
 from repolink.scaling import semi_join, with_position
@@ -35,3 +36,31 @@ def rank_versions(tags: DataFrame) -> DataFrame:
     keyed = releases.withColumn("key", version_key(F.col("tag")))
     ranked = with_position(keyed, ["root_url"], [F.desc("key")])
     return ranked.select("root_url", "tag", (F.col("position") + 1).alias("version_rank"))
+
+
+def release_history(tags: DataFrame) -> DataFrame:
+    """Each root_url and ``tag`` that was the latest release seen by the end of some UTC day.
+
+    It stayed so from ``valid_from`` until ``valid_to``, null if it still is. ``n_passed_over``
+    counts the other releases that were first seen in that time. Only a repository's best release
+    of each day is sorted, so its task holds no more rows than the history has days.
+    """
+    day, best = F.col("day"), F.col("best")
+    days = (
+        release_tags(tags)
+        .groupBy("root_url", "tag")
+        .agg(utc_date(F.min("seen_at")).alias("day"))
+        .withColumn("release", F.struct(version_key(F.col("tag")).alias("key"), "tag"))
+        .groupBy("root_url", day)
+        .agg(F.max("release").alias("best"), F.count("*").alias("n_new"))
+    )
+    in_order = Window.partitionBy("root_url").orderBy(day)
+    return (
+        days.withColumns({"best": F.max(best).over(in_order), "next": F.lead(day).over(in_order)})
+        .groupBy("root_url", best["tag"].alias("tag"))
+        .agg(
+            F.min(day).alias("valid_from"),
+            F.max_by("next", day).alias("valid_to"),
+            (F.sum("n_new") - 1).alias("n_passed_over"),
+        )
+    )

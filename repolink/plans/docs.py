@@ -1,18 +1,28 @@
 """Plan a documentation refresh: what to purge, what to build, and how to name the results."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.paths import repo_basename
 from repolink.functions.scm import MERCURIAL, is_family
 from repolink.operators.doc_text import build_title
 from repolink.operators.files import CHECKOUT, TREE, is_file
-from repolink.operators.manifests import MANIFEST
+from repolink.operators.manifests import MANIFEST, PACKAGE_FLAG, read_manifests, source_files
 from repolink.operators.releases import latest_release
 from repolink.operators.targets import doc_targets, release_status, with_latest_tag
-from repolink.scaling import with_match_flag
+from repolink.scaling import (
+    materialize,
+    prefilter,
+    salted_join,
+    semi_join,
+    union_all,
+    with_match_flag,
+    with_position,
+)
 from repolink.settings import DocSettings
-from repolink.sources.published import published_entries
+from repolink.sources.published import published_markers
 from repolink.sources.snapshot import Snapshot
 
 DOC_PLAN = (
@@ -23,12 +33,16 @@ BUILD_ORDERS = (
     "identifier string, root_url string, tag string, generator string, "
     "stem string, title string, pdf string, footer string"
 )
+MANIFEST_ORDERS = (
+    "identifier string, root_url string, tag string, kind string, position bigint, value string"
+)
 DOC_ACTIONS = ("purge", "unreachable", "no_tags", "up_to_date", "build")
 PURGE = "purge"
 BUILD = "build"
 
 MANIFEST_GENERATOR = "valadoc"
 DEFAULT_GENERATOR = "doxygen"
+MANIFEST_OPTION = "--no-protected"
 
 
 def plan_refresh(
@@ -43,9 +57,9 @@ def plan_refresh(
     """
     snapshot.require("tracker_projects", "repo_links", "storage_dirs", "repo_tags", "doc_files")
     if published is None:
-        published = published_entries(snapshot["doc_files"])
+        published = published_markers(snapshot)
     targets = doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], settings.module)
-    latest = latest_release(snapshot["repo_tags"])
+    latest = latest_release(semi_join(snapshot["repo_tags"], targets, "root_url"))
     action = F.when(F.isnull("project_id"), PURGE).otherwise(release_status())
     return (
         with_latest_tag(targets, latest, snapshot["storage_dirs"])
@@ -96,3 +110,37 @@ def build_orders(plan: DataFrame, files: DataFrame) -> DataFrame:
     """One row of ``BUILD_ORDERS`` per project to build."""
     orders = artifact_names(route_generator(due_builds(plan), files))
     return orders.select("identifier", *TREE, "generator", "stem", "title", "pdf", "footer")
+
+
+def manifest_orders(orders: DataFrame, files: DataFrame, fallbacks: Sequence[str]) -> DataFrame:
+    """The arguments of each manifest build among stored orders, as ``MANIFEST_ORDERS``.
+
+    Every build has an ``output`` and an ``option``, and any number of ``basedir``, ``package``
+    and ``source`` rows, each kind numbered from 1. Values are literal. A tree's rows are worked
+    out once, however many projects share it, and are sorted by project within each task.
+    """
+    orders = orders.where(F.col("generator") == MANIFEST_GENERATOR)
+    due = prefilter(files, orders, TREE)
+    manifests = materialize(read_manifests(due, fallbacks), "manifests")
+
+    def listed(rows: DataFrame, kind: str, values: Column | str) -> DataFrame:
+        items = F.posexplode(values).alias("position", "value")
+        return rows.select("*", F.lit(kind).alias("kind"), items)
+
+    flags = F.transform("packages", lambda name: F.concat(F.lit(PACKAGE_FLAG), name))
+    sources = with_position(source_files(due, manifests).drop("n_bytes"), TREE, ["path"])
+    of_trees = union_all(
+        [
+            listed(manifests, "basedir", "basedirs"),
+            listed(manifests, "package", flags),
+            sources.withColumns({"kind": F.lit("source"), "value": F.col("path")}),
+        ]
+    ).select(*TREE, "kind", "position", "value")
+    items = [
+        listed(orders, "output", F.array(F.concat_ws("-", "stem", "tag"))),
+        listed(orders, "option", F.lit([MANIFEST_OPTION])),
+        salted_join(orders, of_trees, TREE),
+    ]
+    position = (F.col("position") + 1).alias("position")
+    rows = union_all(items).select("identifier", *TREE, "kind", position, "value")
+    return rows.sortWithinPartitions("identifier")

@@ -1,15 +1,17 @@
 """Work out the documentation root and the markers that a refresh leads to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolink.functions.paths import first_segment, parent_folders
 from repolink.operators.doc_text import FRONT_PAGE, PRINT_OUTPUT, PRINT_REQUEST
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file
-from repolink.scaling import skew_join, union_all
+from repolink.scaling import anti_join, prefilter, semi_join, skew_join, union_all, with_match_flag
 from repolink.sources.published import MARKER_FILE, SITE_FOLDER, with_entry
 
 BUILD_RESULTS = "identifier string, tag string, succeeded boolean, pdf string"
 MARKERS = "identifier string, previous_tag string, tag string, outcome string"
+REQUEUED = "identifier string, tag string, cause string, marker_at timestamp, page_at timestamp"
 
 
 def build_results(orders: DataFrame, files: DataFrame) -> DataFrame:
@@ -35,33 +37,62 @@ def build_results(orders: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def purge_docs(doc_files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The root without the files of the given entries, each listed once by ``identifier``."""
-    kept = skew_join(with_entry(doc_files), entries.select("identifier"), "identifier", "left_anti")
-    return kept.select("path", "content")
+def rebuilt_entries(results: DataFrame) -> DataFrame:
+    """The entry that each successful build writes into, as ``identifier``."""
+    return results.where("succeeded").select(first_segment(F.col("identifier")).alias("identifier"))
+
+
+def files_of(doc_files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The files of the entries with these identifiers. Those of most others are never shuffled."""
+    return semi_join(prefilter(with_entry(doc_files), entries, "identifier"), entries, "identifier")
 
 
 def publish_docs(
     doc_files: DataFrame, purged: DataFrame, results: DataFrame, work_trees: DataFrame
 ) -> DataFrame:
-    """The root without purged entries, and with a new site and marker for each successful build.
+    """All files of the rebuilt entries, with a new site and marker for each successful build.
 
-    Files that people put beside a site stay, and so does everything of a failed build.
+    Files that people put beside a site stay. An identifier with a slash has its site within
+    another entry, and wins over any shorter identifier that would write to the same place.
     """
     built = results.where("succeeded")
-    changed = purged.select("identifier", F.lit(True).alias("is_purged")).unionByName(
-        built.select("identifier", F.lit(False).alias("is_purged"))
-    )
+    old_files = files_of(doc_files, anti_join(rebuilt_entries(results), purged, "identifier"))
     inner = F.col("inner_path")
-    goes = F.col("is_purged") | inner.startswith(SITE_FOLDER) | (inner == MARKER_FILE)
-    old_files = skew_join(with_entry(doc_files), changed, "identifier", "left")
-    kept = old_files.where(F.isnull("is_purged") | ~goes).select("path", "content")
+    is_replaced = F.col("is_built") & (inner.startswith(SITE_FOLDER) | (inner == MARKER_FILE))
+    kept = with_match_flag(old_files, built, "identifier", "is_built").where(~is_replaced)
 
     markers = built.select(
-        F.concat("identifier", F.lit(f"/{MARKER_FILE}")).alias("path"),
+        "identifier",
+        _place_of(MARKER_FILE).alias("path"),
         F.concat("tag", F.lit("\n")).cast("binary").alias("content"),
     )
-    return union_all([kept, _sites(built, work_trees), markers])
+    files = union_all([kept, _sites(built, work_trees), markers])
+    nested = built.where(F.col("identifier").contains("/"))
+    return (files if nested.isEmpty() else _not_taken_by(files, nested)).select("path", "content")
+
+
+def unfinished_sites(plan: DataFrame, doc_files: DataFrame, times: DataFrame) -> DataFrame:
+    """The projects that count as up to date although no build finished after their marker.
+
+    Returns ``REQUEUED``. The ``cause`` is ``no_front_page`` if that is missing or unreadable, and
+    ``old_site`` if it is older than the marker. An unknown time proves nothing.
+    """
+    listing = doc_files.select("path", F.isnotnull("content").alias("is_readable"))
+
+    def look_up(rows: DataFrame, inner_path: str, time: str) -> DataFrame:
+        found = listing.where(F.col("path").endswith(f"/{inner_path}")).join(times, "path", "left")
+        placed = rows.drop("is_readable").withColumn("path", _place_of(inner_path))
+        return placed.join(found.withColumnRenamed("modified_at", time), "path", "left")
+
+    current = plan.where(F.col("action") == "up_to_date")
+    cause = F.when(~F.col("is_readable").eqNullSafe(True), "no_front_page").when(
+        F.col("page_at") < F.col("marker_at"), "old_site"
+    )
+    return (
+        look_up(look_up(current, MARKER_FILE, "marker_at"), FRONT_PAGE, "page_at")
+        .select("identifier", "tag", cause.alias("cause"), "marker_at", "page_at")
+        .dropna(subset="cause")
+    )
 
 
 def commit_markers(markers: DataFrame, purged: DataFrame, results: DataFrame) -> DataFrame:
@@ -89,6 +120,22 @@ def _sites(built: DataFrame, work_trees: DataFrame) -> DataFrame:
     place = F.when(is_pdf, pdf_path).when(~path.eqNullSafe(pdf_path), path)
     return (
         skew_join(outputs, built.select("identifier", "pdf"), "identifier")
-        .select(F.concat("identifier", F.lit("/"), place).alias("path"), "content")
+        .select("identifier", _place_of(place).alias("path"), "content")
         .where(F.isnotnull("path"))
     )
+
+
+def _not_taken_by(files: DataFrame, nested: DataFrame) -> DataFrame:
+    """The files that aren't in the site or at the marker of an identifier longer than theirs."""
+    path, folder = F.col("path"), F.col("folder")
+    inner = F.substr(path, F.length(folder) + 2)
+    claims = files.withColumn("folder", F.explode(parent_folders(path))).where(
+        (F.length(folder) > F.length("identifier"))
+        & (inner.startswith(SITE_FOLDER) | (inner == MARKER_FILE))
+    )
+    taken = semi_join(claims, nested.select(F.col("identifier").alias("folder")), "folder")
+    return files.join(taken, ["identifier", "path"], "left_anti")
+
+
+def _place_of(inner_path: Column | str) -> Column:
+    return F.concat("identifier", F.lit("/"), F.lit(inner_path))

@@ -13,7 +13,7 @@ from repolink.plans import docs as doc_plans
 from repolink.plans import links as link_plans
 from repolink.scaling import union_all
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
-from repolink.sources.published import published_entries
+from repolink.sources.published import published_markers
 from repolink.sources.snapshot import Snapshot
 
 
@@ -45,6 +45,13 @@ def build_orders(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_
     return doc_plans.build_orders(doc_plans.plan_refresh(snapshot, docs), snapshot["repo_files"])
 
 
+def manifest_build_orders(
+    spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
+) -> DataFrame:
+    """Every argument of each due manifest build: output, option, bases, packages and sources."""
+    return DocRefresh(Run.trial(spark), Snapshot(spark, folder), docs).manifest_orders
+
+
 def delete_batches(spark: SparkSession, folder: str, n_batches: int = 64) -> DataFrame:
     """The ids of broken links as comma-separated lists, each for one bulk delete."""
     snapshot = Snapshot(spark, folder)
@@ -69,7 +76,7 @@ def run_counts_guard(
         job: guard.sync_counts(plan, snapshot["repo_links"], sync.max_delete_fraction)
         for job, plan in sync_plans.items()
     }
-    published = published_entries(snapshot["doc_files"])
+    published = published_markers(snapshot)
     counts[audit.DOCS_JOB] = guard.refresh_counts(doc_plan, published, docs.max_purge_fraction)
     return union_all(rows.select(F.lit(job).alias("job"), "*") for job, rows in counts.items())
 

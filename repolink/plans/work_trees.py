@@ -1,13 +1,14 @@
-"""All text work around the external documentation tools, in one pass over the files."""
+"""All text work around the external documentation tools."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.charsets import decode_as, detect_encoding, utf8_text
 from repolink.operators import doc_text
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file, is_visible_source
+from repolink.operators.rules import any_fits, apply_rules
 from repolink.plans.docs import DEFAULT_GENERATOR
-from repolink.scaling import materialize, semi_join, skew_join, union_all
+from repolink.scaling import materialize, prefilter, salted_join, skew_join, union_all
 from repolink.settings import DocSettings
 
 WORK_TREES = (
@@ -21,54 +22,73 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
 
     ``encoding`` is what a visible checkout file was found to be in, and null for other files.
     Rows are sorted by project within each task, so a stored copy can be read by project.
+
+    Files of trees that aren't due are dropped before any shuffle, and a README travels only to
+    its front page.
     """
-    # Stored first, the orders have a known size. On a usual night they are few enough for Spark
-    # to broadcast, and then the file contents are never shuffled.
-    builds = materialize(_with_tree_facts(orders, files, settings), "builds")
-    is_styled = F.col("generator") == DEFAULT_GENERATOR
+    due = prefilter(files, orders, TREE)
+    wants_pdf = F.bool_or(is_file(CHECKOUT, doc_text.PRINT_REQUEST)).alias("wants_pdf")
+    # Stored first, the builds have a known size. On a usual night they are few enough for Spark
+    # to broadcast, and then no file is shuffled at all.
+    builds = materialize(skew_join(orders, due.groupBy(*TREE).agg(wants_pdf), TREE), "builds")
+    builds = builds.withColumn("is_styled", F.col("generator") == DEFAULT_GENERATOR)
 
-    encoding = detect_encoding(F.col("content"), settings.fallback_charsets)
-    copies = (
-        skew_join(files, builds, TREE)
-        .where(~(is_styled & is_file(TOOL, doc_text.FOOTER)))
-        .withColumn("encoding", F.when(is_visible_source(), encoding))
-        .withColumn("content", F.coalesce(_edited(is_styled, settings).cast("binary"), "content"))
-    )
-    footers = builds.where(is_styled).withColumns(
+    is_page = is_file(TOOL, doc_text.FRONT_PAGE)
+    footers = builds.where("is_styled").withColumns(
         {
             "origin": F.lit(TOOL),
             "path": F.lit(doc_text.FOOTER),
-            "content": F.concat("footer", F.lit("\n")).cast("binary"),
+            "text": F.concat("footer", F.lit("\n")),
         }
     )
+    copies = [
+        _other_files(salted_join(due.where(~is_page), builds, TREE), settings),
+        _front_pages(due.where(is_page), due, builds, settings),
+        footers,
+    ]
+    content = F.coalesce(F.col("text").cast("binary"), "content").alias("content")
     return (
-        union_all([copies, footers])
-        .select("identifier", *TREE, "origin", "path", "content", "encoding")
+        union_all(copies)
+        .select("identifier", *TREE, "origin", "path", content, "encoding")
         .sortWithinPartitions("identifier")
     )
 
 
-def _with_tree_facts(orders: DataFrame, files: DataFrame, settings: DocSettings) -> DataFrame:
-    """The orders that have a tree, with whether it ``wants_pdf`` and its ``readme`` text."""
-    wants_pdf = F.bool_or(is_file(CHECKOUT, doc_text.PRINT_REQUEST)).alias("wants_pdf")
-    readmes = doc_text.readme_texts(semi_join(files, orders, TREE), settings.fallback_charsets)
-    trees = (
-        files.groupBy(*TREE)
-        .agg(wants_pdf)
-        .join(readmes.select(*TREE, F.col("text").alias("readme")), list(TREE), "left")
+def _front_pages(
+    pages: DataFrame, files: DataFrame, builds: DataFrame, settings: DocSettings
+) -> DataFrame:
+    """Each build's front page, with its new ``text``, or null if its bytes stay."""
+    text = F.col("text")
+    readmes = doc_text.readme_texts(files, settings.fallback_charsets).select(
+        *TREE, doc_text.readme_html(text, settings.escape_html).alias("readme")
     )
-    return skew_join(orders, trees, TREE)
+    pages = apply_rules(pages.withColumn("text", utf8_text(F.col("content"))), settings.rules)
+    spliced = doc_text.front_page(text, F.when(F.col("is_styled"), F.col("readme")))
+    copies = skew_join(pages.join(readmes, list(TREE), "left"), builds, TREE)
+    return copies.withColumn("text", spliced)
 
 
-def _edited(is_styled: Column, settings: DocSettings) -> Column:
-    """A file's new text, or null if its bytes stay."""
-    path, text = F.col("path"), utf8_text(F.col("content"))
-    readme = doc_text.readme_html(F.col("readme"), settings.escape_html)
-    tool_file = (
-        F.when(is_styled & (path == doc_text.CONFIG), doc_text.site_config(text, F.col("title")))
-        .when(is_styled & (path == doc_text.STYLESHEET), doc_text.embeddable_stylesheet(text))
-        .when(is_styled & (path == doc_text.FRONT_PAGE), doc_text.front_page(text, readme))
-        .when(F.col("wants_pdf"), doc_text.unattended_print_file(path, text))
+def _other_files(copies: DataFrame, settings: DocSettings) -> DataFrame:
+    """The builds' other files, with their ``encoding`` and new ``text``, or null as above."""
+    text, content, is_styled = F.col("text"), F.col("content"), F.col("is_styled")
+    is_config, is_stylesheet = is_file(TOOL, doc_text.CONFIG), is_file(TOOL, doc_text.STYLESHEET)
+    is_print_file = is_file(TOOL, doc_text.PRINT_MAKEFILE, doc_text.PRINT_SOURCE)
+    is_edited = (
+        F.when(is_config | is_stylesheet, is_styled)
+        .when(is_print_file, F.col("wants_pdf"))
+        .otherwise(is_file(TOOL) & any_fits(settings.rules))
+    )
+    encoding = detect_encoding(content, settings.fallback_charsets)
+    opened = copies.where(~(is_styled & is_file(TOOL, doc_text.FOOTER))).withColumns(
+        {
+            "text": F.when(is_edited, utf8_text(content)),
+            "encoding": F.when(is_visible_source(), encoding),
+        }
+    )
+    finished = (
+        F.when(is_config, doc_text.site_config(text, F.col("title"), settings.overrides))
+        .when(is_stylesheet, doc_text.without_page_styles(text))
+        .when(is_file(TOOL), text)
+        .otherwise(decode_as(content, F.col("encoding"), settings.fallback_charsets))
     )
-    source_file = decode_as(F.col("content"), F.col("encoding"), settings.fallback_charsets)
-    return F.when(is_file(TOOL), tool_file).otherwise(source_file)
+    return apply_rules(opened, settings.rules).withColumn("text", finished)

@@ -14,7 +14,7 @@ from repolink.plans.links import plan_syncs
 from repolink.reports import candidates, identities, links, releases, trees
 from repolink.reports import docs as doc_reports
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
-from repolink.sources.published import published_entries
+from repolink.sources.published import published_markers
 from repolink.sources.snapshot import Snapshot
 
 
@@ -129,7 +129,7 @@ def release_lag(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_D
     """How many releases each project's published documentation is behind its repository."""
     snapshot = Snapshot(spark, folder)
     targets = doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], docs.module)
-    published = published_entries(snapshot["doc_files"])
+    published = published_markers(snapshot)
     return releases.release_lag(targets, published, snapshot["repo_tags"])
 
 
@@ -139,7 +139,7 @@ def retagged_releases(
     """Published releases whose tag was made anew, which a marker can't show."""
     snapshot = Snapshot(spark, folder)
     targets = doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], docs.module)
-    published = published_entries(snapshot["doc_files"])
+    published = published_markers(snapshot)
     return releases.retagged_releases(targets, published, snapshot["repo_tags"])
 
 

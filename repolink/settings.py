@@ -1,9 +1,12 @@
 """Settings of the link syncs and of the documentation refresh."""
 
 import codecs
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from repolink.errors import InvalidSetting
+from repolink.operators.doc_text import SITE_SETTINGS, STANDARD_RULES
+from repolink.operators.rules import Rule
 
 DEFAULT_DELETE_LIMIT = 0.2
 
@@ -52,12 +55,17 @@ class DocSettings:
         fallback_charsets: Charsets to try, in order, on source files that are not UTF-8.
         escape_html: Escape markup in READMEs. Turn it on unless all authors are trusted.
         max_purge_fraction: Refuse a run that purges a larger share of the published entries.
+        rules: The edits to generated files, in order. A file that its build doesn't use is left
+            alone: the config and stylesheet of a manifest build, and print files without a PDF.
+        overrides: The values that replace those of the same keys in each tool config.
     """
 
     module: str
     fallback_charsets: tuple[str, ...] = ("windows-1251",)
     escape_html: bool = False
     max_purge_fraction: float = DEFAULT_DELETE_LIMIT
+    rules: tuple[Rule, ...] = STANDARD_RULES
+    overrides: Mapping[str, str] = field(default_factory=SITE_SETTINGS.copy)
 
     def __post_init__(self) -> None:
         _check_share("max_purge_fraction", self.max_purge_fraction)

@@ -1,9 +1,10 @@
 """Write the link table as a tab-separated dump, for a database's bulk loader."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolink.sources.link_dump import COLUMNS, ESCAPES, HEADER, NULL
+from repolink.functions.escapes import escaped
+from repolink.sources.link_dump import COLUMNS, HEADER, NULL
 
 # The low bits of monotonically_increasing_id() number the rows of a partition.
 _ROWS_PER_PARTITION = 2**33
@@ -12,7 +13,7 @@ _ROWS_PER_PARTITION = 2**33
 def dump_lines(links: DataFrame) -> DataFrame:
     """One ``line`` per link."""
     values = links.withColumn("is_default", F.col("is_default").cast("int"))
-    fields = [_escaped(F.col(name).cast("string")) for name in COLUMNS]
+    fields = [F.coalesce(escaped(F.col(name).cast("string")), F.lit(NULL)) for name in COLUMNS]
     return values.select(F.concat_ws("\t", *fields).alias("line"))
 
 
@@ -23,9 +24,3 @@ def write_dump(lines: DataFrame, folder: str) -> None:
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
     text = F.concat_ws("\n", F.when(starts_file, HEADER), "line")
     padded.union(lines).select(text).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
-
-
-def _escaped(value: Column) -> Column:
-    for character, escape in {"\\": "\\\\", **ESCAPES}.items():
-        value = F.replace(value, F.lit(character), F.lit(escape))
-    return F.coalesce(value, F.lit(NULL))

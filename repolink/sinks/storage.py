@@ -1,52 +1,129 @@
-"""Write a file table out as real files, such as the documentation root for a web server."""
+"""Write a file table out as real files, such as the documentation root for a web server.
+
+Paths hold tags and file names that repository owners choose. One that could lead out of the folder
+is skipped with a ``reason`` rather than trusted, and it doesn't hold up the other projects' sites.
+Nothing here removes a file.
+"""
 
 import os
 from collections.abc import Iterator
+from posixpath import dirname
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolink.functions.paths import is_plain, parent_folders
-from repolink.scaling import materialize, semi_join, skew_join
-
-_MAX_NAME_BYTES = 255
+from repolink.errors import InvalidInput
+from repolink.folders import Folder, open_store
+from repolink.functions.paths import can_exist, is_plain, parent_folders
+from repolink.scaling import materialize, semi_join, ship_package, skew_join, union_all
+from repolink.sources.published import MARKER_FILE
 
 
 def export_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each unique ``path`` and its ``content`` below a new folder.
+    """Write each unique ``path`` and its ``content`` below a new folder that executors can reach.
+
+    Point the web server at it once this returns; nothing that is being served is touched.
+
+    Returns:
+        Every ``path``, with the ``reason`` for which it was left out, or null if it was written.
+    """
+    target = Folder(files.sparkSession, folder)
+    target.create()
+    return _write(_with_skip_reason(files), target)
+
+
+def update_files(old_files: DataFrame, new_files: DataFrame, folder: str) -> DataFrame:
+    """In a folder that serves ``old_files``, write those ``new_files`` that differ, markers last.
 
-    The folder must be on a mount that the executors share, and must not exist. Point the web
-    server at it once this returns; nothing that is being served is touched.
+    Each file is exchanged whole, and a stopped update is finished by repeating it.
 
     Returns:
-        The ``path`` of each file that was left out, and the ``reason``. Paths hold tags and file
-        names that repository owners choose, so one that could lead out of the folder is skipped
-        rather than trusted, and it doesn't hold up the other projects' sites.
+        Every ``path`` of either table, with its ``change``: ``added``, ``modified``,
+        ``unchanged``, ``skipped`` with a ``reason``, or ``stale``. Stale files should no longer be
+        served, and are left for the folder's owner to remove. Until then they may be
+        ``in_the_way`` of a new file.
     """
-    os.makedirs(folder)
+    target = Folder(new_files.sparkSession, folder)
+    if not target.holds("."):
+        raise InvalidInput(f"there is no folder {folder} to update")
+    was_served = F.isnull("reason")
+    old = _with_skip_reason(old_files).select(
+        "path",
+        F.when(was_served, F.sha2("content", 256)).alias("old_digest"),
+        F.col("reason").alias("old_reason"),
+    )
+    new = _with_skip_reason(new_files).withColumn("is_servable", F.isnull("reason"))
+    is_servable, old_digest = F.col("is_servable"), F.col("old_digest")
+    change = (
+        F.when(is_servable & old_digest.isNull(), "added")
+        .when(is_servable & (old_digest != F.sha2("content", 256)), "modified")
+        .when(is_servable, "unchanged")
+        .when(old_digest.isNotNull(), "stale")
+        .otherwise("skipped")
+    )
+    is_due = F.col("change").isin("added", "modified")
+    reason = F.when(is_servable.isNull(), F.col("old_reason")).otherwise(F.col("reason"))
+    plan = new.join(old, "path", "full").withColumns({"change": change, "reason": reason})
+    plan = plan.select("path", "change", "reason", F.when(is_due, plan.content).alias("content"))
+    plan = materialize(plan, "file-changes")
+
+    is_marker = F.col("path").endswith(f"/{MARKER_FILE}")
+    done = union_all(_write(plan.where(is_due & turn), target) for turn in (~is_marker, is_marker))
+    done = done.withColumn("change", F.when(F.isnull("reason"), done.change).otherwise("skipped"))
+    return done.unionByName(plan.where(~is_due).drop("content"))
+
+
+def _write(files: DataFrame, folder: Folder) -> DataFrame:
+    """Write the files that have no ``reason`` not to, and return all rows without their content."""
+    address = folder.address()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_store(address)
+        if file_system.get_file_info(root).type != FileType.Directory:
+            raise InvalidInput(f"{address} is not shared with the executors")
         for batch in batches:
-            for row in batch.filter(batch["reason"].is_null()).to_pylist():
-                target = os.path.join(folder, row["path"]).encode()
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                # Without truncation, a second attempt at a task only writes the same bytes again.
-                with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o664), "wb") as file:
-                    file.write(row["content"])
-            yield batch.select(["path", "reason"]).drop_null()
+            reasons = [
+                row["reason"] or _put(file_system, root, row["path"], row["content"])
+                for row in batch.to_pylist()
+            ]
+            others = batch.drop_columns(["content", "reason"])
+            yield others.append_column("reason", pa.array(reasons, pa.string()))
+
+    ship_package(files.sparkSession)
+    schema = files.drop("content", "reason").schema.toNullable().add("reason", "string")
+    return materialize(files.mapInArrow(write_partition, schema), "written")
+
+
+def _put(file_system: FileSystem, root: str, path: str, content: bytes) -> str | None:
+    """Write one file, or say why it can't be written."""
+    target, is_mounted = f"{root}/{path}", file_system.type_name == "local"
+    parent = dirname(target)
+    if is_mounted and not f"{os.path.realpath(parent)}/".startswith(f"{os.path.realpath(root)}/"):
+        return "bad_path"
+    above = [target[:at] for at in range(len(root) + 1, len(target)) if target[at] == "/"]
+    itself, *folders = (entry.type for entry in file_system.get_file_info([target, *above]))
+    if itself == FileType.Directory or FileType.File in folders:
+        return "in_the_way"
 
-    skipped = _with_skip_reason(files).mapInArrow(write_partition, "path string, reason string")
-    return materialize(skipped, "skipped")
+    file_system.create_dir(parent)
+    # On a mount, a web server could otherwise read half a file.
+    draft = f"{parent}/.{uuid4().hex}" if is_mounted else target
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if is_mounted:
+        file_system.move(draft, target)
+    return None
 
 
 def _with_skip_reason(files: DataFrame) -> DataFrame:
     path = F.col("path")
     folders = files.select(F.explode(parent_folders(path)).alias("path"))
     clashes = semi_join(files.select("path", F.lit(True).alias("is_folder")), folders, "path")
-    too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
     reason = (
-        F.when(~is_plain(path) | path.contains("\0") | too_long, "bad_path")
+        F.when(~is_plain(path) | ~can_exist(path), "bad_path")
         .when(F.col("is_folder"), "also_a_folder")
         .when(F.isnull("content"), "unreadable")
     )

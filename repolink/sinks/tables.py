@@ -7,13 +7,14 @@ and does nothing. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repolink.errors import InvalidInput
 from repolink.folders import Folder
 
 # Rows, or a function that computes them and is called only if they are still to be written.
@@ -80,24 +81,67 @@ class VersionedTable(_PartedTable):
 
     def latest(self, accept: Callable[[str], bool] = lambda label: True) -> DataFrame | None:
         """The newest complete version with an accepted label, or None."""
+        label = self.latest_label(accept)
+        return self.read([label]) if label else None
+
+    def latest_label(self, accept: Callable[[str], bool] = lambda label: True) -> str | None:
+        """That version's label, or None."""
         newest_first = [part for part in reversed(self._parts()) if accept(part.label)]
-        part = next(self._complete(newest_first), None)
-        return self._read([part]) if part else None
+        return next((part.label for part in self._complete(newest_first)), None)
+
+    def read(self, labels: Collection[str]) -> DataFrame:
+        """The rows of the given versions, which must all be complete."""
+        parts = list(self._complete([part for part in self._parts() if part.label in labels]))
+        if missing := set(labels) - {part.label for part in parts}:
+            raise InvalidInput(f"{self.path} lacks the part {min(missing)}")
+        return self._read(parts)
+
+
+class _LayeredTable(_PartedTable):
+    """A table whose parts add up. Readers skip all that precede its newest *base* part."""
+
+    _BASE = ".base"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int | None):
+        super().__init__(spark, path, schema)
+        self.compact_after = compact_after
+
+    def has(self, label: str) -> bool:
+        """Whether a part has been completed under a label."""
+        return self._find(label, self._parts()) is not None
+
+    def _compact_if_due(self, label: str, all_rows: Callable[[], DataFrame]) -> None:
+        if self.compact_after and len(self._live_parts()) > self.compact_after:
+            self._write_once(label + self._BASE, lambda _: all_rows())
+
+    def _live_parts(self) -> list[_Part]:
+        live = []
+        for part in self._complete(self._parts()[::-1]):
+            live.append(part)
+            if part.label.endswith(self._BASE):
+                break
+        return live
 
 
-class AppendTable(_PartedTable):
-    """A table that consists of the rows of all its parts."""
+class AppendTable(_LayeredTable):
+    """A table of all rows appended. They are merged into a base after ``compact_after`` parts."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, compact_after: int | None = None
+    ):
+        super().__init__(spark, path, schema, compact_after)
 
     def append(self, label: str, rows: Rows) -> None:
         """Add rows, unless they were already added under this label."""
         self._write_once(label, lambda _: _computed(rows))
+        self._compact_if_due(label, self.read)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._read(list(self._complete(self._parts())))
+        return self._read(self._live_parts())
 
 
-class KeyedTable(_PartedTable):
+class KeyedTable(_LayeredTable):
     """A table with one row per key, changed by upserts that write only the changed rows.
 
     Readers take each key's newest row, except that the columns in ``merge`` are aggregated over
@@ -105,8 +149,6 @@ class KeyedTable(_PartedTable):
     readers skip everything before it, which the table's owner may then retire.
     """
 
-    _BASE = ".base"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -116,23 +158,21 @@ class KeyedTable(_PartedTable):
         merge: Merge | None = None,
         compact_after: int = 32,
     ):
-        super().__init__(spark, path, f"{schema}, deleted boolean, part int")
+        super().__init__(spark, path, f"{schema}, deleted boolean, part int", compact_after)
         self.key = list(key)
         self.merge = merge or {}
-        self.compact_after = compact_after
 
     def upsert(self, label: str, changes: DataFrame) -> bool:
         """Apply at most one change per key. A true ``deleted`` column removes the key.
 
         Returns False, without reading the changes, if the label has been applied before.
         """
-        if self._find(label, self._parts()):
+        if self.has(label):
             return False
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         self._write_once(label, lambda part: changes.withColumn("part", F.lit(part.number)))
-        if len(self._live_parts()) > self.compact_after:
-            self._write_once(label + self._BASE, lambda _: self._current_rows())
+        self._compact_if_due(label, self._current_rows)
         return True
 
     def read(self) -> DataFrame:
@@ -147,14 +187,6 @@ class KeyedTable(_PartedTable):
         ]
         return changes.groupBy(*self.key).agg(*values).where(~F.col("deleted"))
 
-    def _live_parts(self) -> list[_Part]:
-        live = []
-        for part in self._complete(self._parts()[::-1]):
-            live.append(part)
-            if part.label.endswith(self._BASE):
-                break
-        return live
-
 
 def _computed(rows: Rows) -> DataFrame:
     return rows if isinstance(rows, DataFrame) else rows()

@@ -21,6 +21,13 @@ from repolink.scaling import skew_join
 from repolink.sources.named_export import REPO_LISTING, ROOT_LISTING
 from repolink.sources.schemas import SCHEMAS
 
+TRACKER_TABLES = (
+    "tracker_projects",
+    "tracker_users",
+    "tracker_roles",
+    "member_roles",
+    "repo_links",
+)
 IDS_PER_CONNECTION = 50_000
 MAX_CONNECTIONS_PER_TABLE = 16
 
@@ -102,7 +109,7 @@ def tracker_tables(database: Database) -> dict[str, DataFrame]:
     modules = (
         read("enabled_modules", "project_id bigint, name string")
         .groupBy(F.col("project_id").alias("id"))
-        .agg(F.sort_array(F.collect_set("name")).alias("modules"))
+        .agg(F.sort_array(F.collect_set(F.struct("name")))["name"].alias("modules"))
     )
     users = read("users", "id bigint, type string, status int")
     emails = (
@@ -116,13 +123,18 @@ def tracker_tables(database: Database) -> dict[str, DataFrame]:
         "tracker_projects": projects.join(modules, "id", "left"),
         "tracker_users": users.join(emails, "id", "left"),
         "tracker_roles": read("roles", SCHEMAS["tracker_roles"]),
-        "member_roles": members.withColumnRenamed("id", "member_id").join(
-            roles_held.distinct(), "member_id", "left"
+        "member_roles": skew_join(
+            members.withColumnRenamed("id", "member_id"), roles_held.distinct(), "member_id", "left"
         ),
-        "repo_links": read("repositories", SCHEMAS["repo_links"]),
+        "repo_links": tracker_links(database),
     }
 
 
+def tracker_links(database: Database) -> DataFrame:
+    """Just the tracker's link table."""
+    return database.read("repositories", SCHEMAS["repo_links"])
+
+
 def hashed_forge_tables(database: Database) -> dict[str, DataFrame]:
     """The hashed forge's snapshot tables."""
     live_names = {"hashed_users": "users", "hashed_repos": "repositories", "hashed_roles": "roles"}

@@ -4,17 +4,16 @@ Each file starts with a header line. ``\\N`` is null, flags are 1 or 0, and the
 would break a line or a field are escaped with a backslash. Nothing is quoted or trimmed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolink.errors import InvalidInput
-from repolink.sources.snapshot import STRICT_READ
+from repolink.functions.escapes import unescaped
+from repolink.sources.text_files import read_text_files
 
 COLUMNS = ("id", "project_id", "url", "root_url", "type", "path_encoding", "is_default")
 HEADER = "\t".join(COLUMNS)
 NULL = r"\N"
-# The escaped characters, besides the backslash itself.
-ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
 
 
 def read_link_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,14 +22,14 @@ def read_link_dump(spark: SparkSession, folder: str) -> DataFrame:
     A sound line has a null ``reason``. A damaged one has nothing but its id, if that is legible.
 
     Raises:
-        InvalidInput: The dump is empty, or some file doesn't start with the expected header.
+        InvalidInput: The dump is empty, or a file is unreadable or lacks the expected header.
     """
-    lines = spark.read.options(**STRICT_READ).schema("line string").text(folder, lineSep="\n")
-    _check_headers(lines)
+    lines, n_files = read_text_files(spark, folder)
+    _check_headers(lines, n_files)
 
     fields = F.col("fields")
     raw = {name: F.nullif(F.get(fields, i), F.lit(NULL)) for i, name in enumerate(COLUMNS)}
-    values = {name: _unescaped(field) for name, field in raw.items()} | {
+    values = {name: unescaped(field) for name, field in raw.items()} | {
         "id": raw["id"].try_cast("bigint"),
         "project_id": raw["project_id"].try_cast("bigint"),
         "is_default": raw["is_default"] == "1",
@@ -55,26 +54,15 @@ def read_link_dump(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _check_headers(lines: DataFrame) -> None:
+def _check_headers(lines: DataFrame, n_files: int) -> None:
     """A file with other columns, or with the same in another order, would load without a sign."""
     numbered = lines.where(F.col("_metadata.file_block_start") == 0).select(
         "line", "_metadata.file_path", F.monotonically_increasing_id().alias("number")
     )
     headers = numbered.groupBy("file_path").agg(F.min_by("line", "number").alias("header"))
     wrong = F.when(F.col("header") != HEADER, F.col("file_path"))
-    n_files, first_wrong = headers.agg(F.count("*"), F.min(wrong)).first()
-    if n_files == 0:
-        raise InvalidInput("the dump has no lines, not even a header")
+    n_headers, first_wrong = headers.agg(F.count("*"), F.min(wrong)).first()
+    if n_headers < max(n_files, 1):
+        raise InvalidInput("the dump, or a file of it, has no lines, not even a header")
     if first_wrong:
         raise InvalidInput(f"{first_wrong} doesn't start with the header {HEADER!r}")
-
-
-def _unescaped(field: Column) -> Column:
-    def between_backslashes(piece: Column) -> Column:
-        for character, escape in ESCAPES.items():
-            piece = F.replace(piece, F.lit(escape), F.lit(character))
-        return piece
-
-    # Escaped backslashes are taken out first, so that one followed by "n" isn't a line feed.
-    pieces = F.transform(F.split(field, r"\\\\"), between_backslashes)
-    return F.when(field.contains("\\"), F.array_join(pieces, "\\")).otherwise(field)

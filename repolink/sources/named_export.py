@@ -9,6 +9,7 @@ from repolink.functions.scm import scm_type
 
 ROOT_LISTING = "paths"
 REPO_LISTING = "repositories"
+RECORD = ("name", "path", "type", "email")
 
 
 def storage_root(export: DataFrame) -> str:
@@ -54,7 +55,7 @@ def parse_export(export: DataFrame) -> DataFrame:
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The repositories of a parsed export: name, path, type and email."""
-    return parsed.where(F.isnull("reason")).select("name", "path", "type", "email")
+    return parsed.where(F.isnull("reason")).select(*RECORD)
 
 
 def count_copies(parsed: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The state of the documentation root: its entries and the tag last published in each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.charsets import utf8_text
 from repolink.functions.paths import first_segment
+from repolink.scaling import union_all
+from repolink.sources.snapshot import Snapshot
 
 MARKER_FILE = "tag"
 SITE_FOLDER = "html/"
@@ -20,14 +22,38 @@ def with_entry(doc_files: DataFrame) -> DataFrame:
     )
 
 
-def published_entries(doc_files: DataFrame) -> DataFrame:
-    """One row per visible entry. ``tag`` is null if the marker is missing or unreadable."""
-    marker = F.rtrim(utf8_text(F.col("content")), F.lit("\n"))
-    files = with_entry(doc_files.where(~F.col("path").startswith("."))).select(
-        "identifier",
-        F.when(F.col("inner_path") == MARKER_FILE, marker).alias("marker"),
-        F.coalesce(F.length("content"), F.lit(0)).alias("size"),
+def summarize_entries(doc_files: DataFrame) -> DataFrame:
+    """``PUBLISHED`` for every entry. ``tag`` is null if the marker is missing or unreadable."""
+    files = with_entry(doc_files).select(
+        "identifier", _marker(), F.coalesce(F.length("content"), F.lit(0)).alias("size")
     )
     return files.groupBy("identifier").agg(
-        F.max("marker").alias("tag"), F.count("*").alias("n_files"), F.sum("size").alias("n_bytes")
+        F.max("tag").alias("tag"), F.count("*").alias("n_files"), F.sum("size").alias("n_bytes")
     )
+
+
+def published_entries(snapshot: Snapshot) -> DataFrame:
+    """``PUBLISHED`` for the visible entries. All files are read, unless a run has listed them."""
+    stored = snapshot.optional("doc_entries")
+    entries = summarize_entries(snapshot["doc_files"]) if stored is None else stored.drop("part")
+    return _visible(entries)
+
+
+def published_markers(snapshot: Snapshot) -> DataFrame:
+    """Just the identifier and ``tag`` of those entries, which takes only paths and marker files."""
+    entries = snapshot.optional("doc_entries")
+    if entries is None:
+        files = with_entry(snapshot["doc_files"])
+        markers = files.where(F.col("path").endswith(f"/{MARKER_FILE}"))
+        both = union_all([files.select("identifier"), markers.select("identifier", _marker())])
+        entries = both.groupBy("identifier").agg(F.max("tag").alias("tag"))
+    return _visible(entries).select("identifier", "tag")
+
+
+def _marker() -> Column:
+    text = F.rtrim(utf8_text(F.col("content")), F.lit("\n"))
+    return F.when(F.col("inner_path") == MARKER_FILE, text).alias("tag")
+
+
+def _visible(entries: DataFrame) -> DataFrame:
+    return entries.where(~F.col("identifier").startswith("."))

@@ -48,5 +48,5 @@ def scan_linked_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_published(spark: SparkSession, folder: str) -> DataFrame:
     """Each visible entry of the documentation root, with the tag last published in it."""
-    entries = published_entries(Snapshot(spark, folder)["doc_files"])
+    entries = published_entries(Snapshot(spark, folder))
     return Run.trial(spark).store("published", JOB, entries)

@@ -3,26 +3,28 @@
 Spark's ``binaryFile`` source won't do here: it silently skips empty files and all names that
 start with a dot or an underscore, and it knows nothing of directories.
 
-A *location* is a folder on a mount that the executors share, or a ``.zip`` archive, which may
-also be on HDFS or in an object store.
+A *location* is a folder or a ``.zip`` archive, on a mount that the executors share, on HDFS or in
+an object store. An error that may pass fails its task, so that Spark tries again or stops the job.
+It is never taken to mean that something is absent.
 """
 
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from itertools import batched, groupby
 from typing import IO
 from zipfile import BadZipFile, ZipFile
 
-import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from repolink.scaling import materialize, union_all
+from repolink.folders import open_store, qualified
+from repolink.functions.paths import can_exist
+from repolink.scaling import materialize, ship_package, union_all
 
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
@@ -30,15 +32,28 @@ _BYTES_PER_BATCH = 16 << 20
 _OPEN_COST = 4 << 10
 
 
-def probe_dirs(paths: DataFrame) -> DataFrame:
-    """The distinct ``path`` values that are directories, as an inventory for the link checks."""
+def probe_dirs(paths: DataFrame, mount: str = "file:/") -> DataFrame:
+    """The distinct ``path`` values that are directories, as an inventory for the link checks.
 
-    def keep_directories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Args:
+        paths: Paths on repository storage. Only absolute ones can exist.
+        mount: Where the executors find the top of that storage; by default, their own ``/``.
+    """
+    address = qualified(paths.sparkSession, mount)
+
+    def keep_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = open_store(address)
+        if file_system.get_file_info(top).type != FileType.Directory:
+            raise FileNotFoundError(f"{address} is not mounted on the executors")
         for batch in batches:
-            yield batch[batch["path"].map(os.path.isdir)]
+            places = [top.rstrip("/") + path for path in batch["path"].to_pylist()]
+            found = [each.type == FileType.Directory for each in file_system.get_file_info(places)]
+            yield batch.filter(pa.array(found, pa.bool_()))
 
-    asked = paths.select("path").dropna().distinct()
-    return asked.repartition(_n_cores(paths)).mapInPandas(keep_directories, "path string")
+    ship_package(paths.sparkSession)
+    path = F.col("path")
+    asked = paths.select(path).distinct().where(path.startswith("/") & can_exist(path))
+    return asked.repartition(_n_cores(paths)).mapInArrow(keep_directories, "path string")
 
 
 def scan_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -50,9 +65,17 @@ def scan_files(locations: DataFrame) -> DataFrame:
     """Every regular file below each ``location``, at any depth. Symbolic links aren't followed.
 
     Returns the other columns of ``locations``, the file's relative ``path``, and its ``content``,
-    which is null if the file can't be read. A location that can't be listed stops the job.
+    which is null if reading it is forbidden or its archive has it damaged. A location without a
+    scheme is on the session's default file system. One that can't be listed stops the job.
     """
-    listing = _list_files(locations)
+    spark, location = locations.sparkSession, F.col("location")
+    ship_package(spark)
+    home = (
+        F.when(location.rlike(r"\A[a-z][a-z0-9]*:/"), "")
+        .when(location.startswith("/"), qualified(spark, "/").rstrip("/"))
+        .otherwise(qualified(spark, ".") + "/")
+    )
+    listing = _list_files(locations.withColumn("location", F.concat(home, location)))
     work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
     n_tasks = max(_n_cores(listing), work // _BYTES_PER_TASK)
     # Ranges keep an archive's files together, yet spread a huge one over many tasks.
@@ -72,26 +95,13 @@ def _list_files(locations: DataFrame) -> DataFrame:
     )
     schema = folders.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
-    open_archive = _archive_opener()
-
-    def entries(location: str, prefix: bytes) -> Iterator[tuple[bytes, int, bool]]:
-        if location.endswith(".zip"):
-            with open_archive(location) as archive:
-                members = [member for member in archive.infolist() if not member.is_dir()]
-            yield from ((member.filename.encode(), member.file_size, False) for member in members)
-            return
-        for entry in os.scandir(os.path.join(location.encode(), prefix)):
-            if entry.is_dir(follow_symlinks=False):
-                yield prefix + entry.name + b"/", 0, True
-            elif entry.is_file(follow_symlinks=False):
-                yield prefix + entry.name, entry.stat().st_size, False
 
     def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         children = (
             folder | {"name": name, "size": size, "is_folder": is_folder}
             for batch in batches
             for folder in batch.to_pylist()
-            for name, size, is_folder in entries(folder["location"], folder["name"])
+            for name, size, is_folder in _entries(folder["location"], folder["name"])
         )
         for some_children in batched(children, 10_000):
             yield pa.RecordBatch.from_pylist(some_children, arrow_schema)
@@ -108,30 +118,12 @@ def _list_files(locations: DataFrame) -> DataFrame:
 def _read_files(listing: DataFrame) -> DataFrame:
     schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
     arrow_schema = to_arrow_schema(schema)
-    open_archive = _archive_opener()
-
-    def readable(open_file: Callable[[bytes], IO[bytes]], rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            try:
-                with open_file(row["name"]) as file:
-                    content = file.read()
-            except (OSError, BadZipFile, zlib.error):
-                content = None
-            yield row | {"content": content}
-
-    def read_location(location: str, rows: Iterator[dict]) -> Iterator[dict]:
-        if location.endswith(".zip"):
-            with open_archive(location) as archive:
-                yield from readable(lambda name: archive.open(name.decode()), rows)
-        else:
-            folder = location.encode()
-            yield from readable(lambda name: open(os.path.join(folder, name), "rb"), rows)
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, n_bytes = [], 0
             for location, rows in groupby(batch.to_pylist(), lambda row: row["location"]):
-                for file in read_location(location, rows):
+                for file in _read_location(location, rows):
                     held.append(file)
                     n_bytes += file["size"]
                     if n_bytes >= _BYTES_PER_BATCH:
@@ -142,16 +134,53 @@ def _read_files(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(read_partition, schema)
 
 
-def _archive_opener() -> Callable[[str], AbstractContextManager[ZipFile]]:
-    """A function that opens an archive. It is nested so that it travels with each task."""
-
-    @contextmanager
-    def open_archive(location: str) -> Iterator[ZipFile]:
-        file_system, path = FileSystem.from_uri(location)
-        with file_system.open_input_file(path) as file, ZipFile(file) as archive:
-            yield archive
-
-    return open_archive
+def _entries(location: str, prefix: bytes) -> Iterator[tuple[bytes, int, bool]]:
+    """The name and size of each thing in one folder, or in an archive, and if it is a folder."""
+    file_system, top = open_store(location)
+    if location.endswith(".zip"):
+        with _open_archive(location) as archive:
+            members = (member for member in archive.infolist() if not member.is_dir())
+            yield from ((member.filename.encode(), member.file_size, False) for member in members)
+    elif file_system.type_name == "local":
+        # Arrow would follow symbolic links, and fail on names that aren't UTF-8.
+        for entry in os.scandir(os.path.join(top.encode(), prefix)):
+            if entry.is_dir(follow_symlinks=False):
+                yield prefix + entry.name + b"/", 0, True
+            elif entry.is_file(follow_symlinks=False):
+                yield prefix + entry.name, entry.stat().st_size, False
+    else:
+        for entry in file_system.get_file_info(FileSelector(f"{top}/{prefix.decode()}")):
+            name = prefix + entry.base_name.encode()
+            yield (name, entry.size, False) if entry.is_file else (name + b"/", 0, True)
+
+
+def _read_location(location: str, rows: Iterator[dict]) -> Iterator[dict]:
+    file_system, top = open_store(location)
+    if location.endswith(".zip"):
+        with _open_archive(location) as archive:
+            yield from _with_content(rows, lambda name: archive.open(name.decode()))
+    elif file_system.type_name == "local":
+        yield from _with_content(rows, lambda name: open(os.path.join(top.encode(), name), "rb"))
+    else:
+        open_file = file_system.open_input_file
+        yield from _with_content(rows, lambda name: open_file(f"{top}/{name.decode()}"))
+
+
+def _with_content(rows: Iterator[dict], open_file: Callable[[bytes], IO[bytes]]) -> Iterator[dict]:
+    for row in rows:
+        try:
+            with open_file(row["name"]) as file:
+                content = file.read()
+        except (PermissionError, BadZipFile, zlib.error):
+            content = None
+        yield row | {"content": content}
+
+
+@contextmanager
+def _open_archive(location: str) -> Iterator[ZipFile]:
+    file_system, path = open_store(location)
+    with file_system.open_input_file(path) as file, ZipFile(file) as archive:
+        yield archive
 
 
 def _n_cores(rows: DataFrame) -> int:

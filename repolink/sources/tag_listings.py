@@ -1,19 +1,21 @@
 """Read the listings that a poll of the repositories' tags leaves in a folder.
 
-A line is a repository's root_url, a tab and a tag, and optionally another tab and the tag's date
-in Unix seconds. Both ``git for-each-ref`` and ``hg tags`` can print that.
+A line has tab-separated fields: a repository's root_url and a tag, both escaped as in a dump, and
+optionally when the tag was made and when it was seen. Times are Unix seconds, with up to six
+decimals. Both ``git for-each-ref`` and ``hg tags`` can print that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolink.sources.snapshot import STRICT_READ
+from repolink.functions.escapes import unescaped
+from repolink.sources.text_files import read_text_files
 
-_LINE = r"\A[^\t]+\t[^\t]+(?:\t(?:-?[0-9]{1,12})?)?\z"
+_LINE = r"\A[^\t]*\t[^\t]*(?:\t(?:-?[0-9]{1,12}(?:\.[0-9]{1,6})?)?){0,2}\z"
 
 
 def read_tag_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``repo_tags`` row per line that isn't blank, seen when its file was written.
+    """One ``repo_tags`` row per line that isn't blank, by default seen when its file was written.
 
     A malformed line fails the read: skipping it could hide a repository's latest release and so
     replace its documentation with that of an older one.
@@ -22,15 +24,17 @@ def read_tag_listings(spark: SparkSession, folder: str) -> DataFrame:
     complaint = F.format_string("malformed tag listing %s: %s", "_metadata.file_path", line)
     fields = F.when(line.rlike(_LINE), F.split(line, "\t")).otherwise(F.raise_error(complaint))
     return (
-        spark.read.options(**STRICT_READ)
-        .schema("line string")
-        .text(folder, lineSep="\n")
-        .where(line != "")
+        read_text_files(spark, folder)
+        .lines.where(line != "")
         .select(fields.alias("fields"), "_metadata.file_modification_time")
         .select(
-            F.get("fields", 0).alias("root_url"),
-            F.get("fields", 1).alias("tag"),
-            F.timestamp_seconds(F.get("fields", 2).try_cast("bigint")).alias("tagged_at"),
-            F.col("file_modification_time").alias("seen_at"),
+            unescaped(F.get("fields", 0)).alias("root_url"),
+            unescaped(F.get("fields", 1)).alias("tag"),
+            _time(F.get("fields", 2)).alias("tagged_at"),
+            F.coalesce(_time(F.get("fields", 3)), "file_modification_time").alias("seen_at"),
         )
     )
+
+
+def _time(seconds: Column) -> Column:
+    return F.timestamp_seconds(seconds.try_cast("decimal(18, 6)"))

@@ -30,7 +30,8 @@ from repolink.streaming.base import StreamJob
 class HashedAttach(StreamJob):
     """Attaches each new hashed-forge repository to the lowest free project that may have it.
 
-    Repositories must arrive in the order of their ids. Nothing is deleted or withdrawn.
+    Repositories must arrive in the order of their ids. Nothing is deleted or withdrawn. Those that
+    share a path are each judged by their own name and owner, until one of them is attached.
     """
 
     table = "hashed_repos"
@@ -38,14 +39,17 @@ class HashedAttach(StreamJob):
     def __init__(self, snapshot: Snapshot, folder: str, settings: SyncSettings):
         super().__init__(snapshot, folder)
         self.settings = settings
+        schema = "repo_id bigint, project_id bigint, path string"
         self.attachments = AppendTable(
-            self.spark, f"{folder}/attachments", "repo_id bigint, project_id bigint, path string"
+            self.spark, f"{folder}/attachments", schema, compact_after=32
         )
 
     def prepare(self) -> None:
+        links = self.snapshot["repo_links"]
         grants = HashedForge(self.snapshot, self.settings).grants
-        open_grants = unlinked_projects(grants, self.snapshot["repo_links"])
-        self._open_grants = materialize(open_grants, "grants")
+        self._open_grants = materialize(unlinked_projects(grants, links), "grants")
+        hosted = link_paths(links).where(F.col("path").startswith(self.settings.hashed_root))
+        self._linked_paths = materialize(hosted.select("path"), "paths")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.attachments.append(label, lambda: self._attach(batch))
@@ -62,11 +66,10 @@ class HashedAttach(StreamJob):
     def _attach(self, batch: DataFrame) -> DataFrame:
         forge = HashedForge(self.snapshot.replacing(hashed_repos=self.stored(batch)), self.settings)
         earlier = self.attachments.read()
-        held = union_all([link_paths(self.snapshot["repo_links"]), earlier])
+        held = union_all([self._linked_paths, earlier])
         repos = anti_join(forge.owned_repos, semi_join(held, forge.repos, "path"), "path")
         grants = semi_join(self._open_grants, forge.repos, "name")
-        pools = pool_candidates(repos, skew_join(grants, earlier, "project_id", "left_anti"))
-        return assign_first_come(pools, queue_by="repo_id").withColumnRenamed("turn", "repo_id")
+        return _attach_in_order(repos, skew_join(grants, earlier, "project_id", "left_anti"))
 
 
 class LinkChecks(StreamJob):
@@ -112,3 +115,25 @@ class LinkChecks(StreamJob):
         return skew_join(judged, project_names(projects), "project_id", "left").select(
             F.col("id").alias("link_id"), "project_id", verdict.alias("verdict")
         )
+
+
+def _attach_in_order(repos: DataFrame, grants: DataFrame) -> DataFrame:
+    """The repo_id, project_id and path of each attachment, as if made one at a time.
+
+    Every repository first competes as though its path were its own. Taking a rival out never
+    costs another its attachment, so once a path is attached, all its later repositories can go.
+    That is repeated until no path is attached twice, which with unique paths is at once.
+    """
+    own_path = F.concat_ws(":", "repo_id", "path")
+    true_path = F.substr("path", F.instr("path", ":") + 1).alias("path")
+    while True:
+        pools = pool_candidates(repos.withColumn("path", own_path), grants)
+        assigned = assign_first_come(pools, queue_by="repo_id").withColumnRenamed("turn", "repo_id")
+        attached = materialize(assigned.select("repo_id", "project_id", true_path), "attached")
+        holders = attached.groupBy("path").agg(F.min("repo_id"), F.count("*"))
+        doubled = holders.toDF("path", "first_id", "n_repos").where(F.col("n_repos") > 1)
+        if doubled.isEmpty():
+            return attached
+        stays = F.isnull("first_id") | (F.col("repo_id") <= F.col("first_id"))
+        rivals = skew_join(repos, doubled, "path", "left").where(stays)
+        repos = materialize(rivals.select(*repos.columns), "rivals")

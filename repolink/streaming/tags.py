@@ -11,9 +11,9 @@ from repolink.operators.links import with_readable_flag
 from repolink.operators.releases import latest_release, release_tags
 from repolink.operators.targets import doc_targets
 from repolink.plans.docs import markers_of
-from repolink.scaling import materialize, skew_join
+from repolink.scaling import materialize, prefilter, skew_join
 from repolink.settings import DocSettings
-from repolink.sources.published import published_entries
+from repolink.sources.published import published_markers
 from repolink.sources.snapshot import Snapshot
 from repolink.streaming.base import UpsertJob
 
@@ -21,8 +21,8 @@ from repolink.streaming.base import UpsertJob
 class ReleaseQueue(UpsertJob):
     """Keeps a queue of the projects whose latest release differs from their marker.
 
-    The state is one tag per repository. A stream can't see a tag being withdrawn; the nightly
-    refresh repairs that.
+    The state is one tag per watched repository. A stream can't see a tag being withdrawn, nor
+    the earlier tags of a repository that is watched only later; the nightly refresh repairs both.
     """
 
     table = "repo_tags"
@@ -37,12 +37,12 @@ class ReleaseQueue(UpsertJob):
         tables, module = self.snapshot, self.settings.module
         targets = doc_targets(tables["tracker_projects"], tables["repo_links"], module)
         readable = with_readable_flag(targets, tables["storage_dirs"], "root_url").where("readable")
-        markers = markers_of(published_entries(tables["doc_files"]))
+        markers = markers_of(published_markers(tables))
         watched = readable.select("identifier", "root_url").join(markers, "identifier", "left")
         self._watched = materialize(watched, "watched")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return latest_release(arrivals)
+        return latest_release(prefilter(arrivals, self._watched, "root_url"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         due = skew_join(self._watched, self.stored(batch), "root_url")

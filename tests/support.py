@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from repolink.sources.schemas import SCHEMAS
 
-OPTIONAL_TABLES = ("hashed_roles", "link_dump_rejects")
+OPTIONAL_TABLES = ("hashed_roles", "link_dump_rejects", "doc_entries")
 TABLES = [name for name in SCHEMAS if name not in OPTIONAL_TABLES]
 
 

@@ -8,8 +8,11 @@ from repolink.errors import RunRefused
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS
 from repolink.jobs.workspace import Run
+from repolink.sinks import doc_root
+from repolink.sinks.storage import export_files
+from repolink.sources.published import published_markers
 from tests.cases import DOCS, REPLACED, UNTOUCHED
-from tests.support import assert_rows, stopping_at
+from tests.support import assert_rows, frame, stopping_at
 
 PUBLISHED = [
     *UNTOUCHED,
@@ -24,7 +27,7 @@ def test_a_stopped_refresh_finishes_and_the_next_changes_nothing(make_snapshot,
     snapshot, monday = make_snapshot(**DOCS), Run(workspace, "monday")
     with stopping_at(DocRefresh, "commit_markers"):
         DocRefresh(monday, snapshot, SETTINGS).publish()
-    assert_rows(workspace.table("doc_root").latest(), PUBLISHED)
+    assert_rows(workspace.docs.latest().doc_files, PUBLISHED)
     assert workspace.table("markers").latest() is None
 
     restarted = DocRefresh(monday, monday.carry_over(snapshot), SETTINGS)
@@ -56,7 +59,7 @@ def test_a_purge_leaves_all_else_and_is_needed_once(make_snapshot, workspace):
     snapshot = make_snapshot(**DOCS)
     freed = DocRefresh(Run(workspace, "monday"), snapshot, SETTINGS).purge_only()
     assert_rows(freed, [("unlinked", "no_link", 1, 1), ("gone", "no_project", 1, 0)])
-    assert_rows(workspace.table("doc_root").latest(), UNTOUCHED + REPLACED)
+    assert_rows(workspace.docs.latest().doc_files, UNTOUCHED + REPLACED)
 
     tuesday = Run(workspace, "tuesday")
     assert DocRefresh(tuesday, tuesday.carry_over(snapshot), SETTINGS).purge_only().isEmpty()
@@ -68,4 +71,62 @@ def test_an_empty_project_table_does_not_purge_everything(make_snapshot, workspa
     careful = replace(SETTINGS, max_purge_fraction=0.5)
     with pytest.raises(RunRefused, match="100.0%"):
         step(DocRefresh(Run(workspace, "monday"), snapshot, careful))
-    assert workspace.table("doc_root").latest() is None
+    assert workspace.docs.latest() is None
+
+
+def test_later_nights_write_only_the_entries_that_change(spark, make_snapshot, workspace):
+    def written_by(run_id):
+        return spark.read.parquet(f"{workspace.doc_root}/files/*-{run_id}.docs")
+
+    def refresh(run_id, snapshot):
+        run = Run(workspace, run_id)
+        return DocRefresh(run, run.carry_over(snapshot), SETTINGS)
+
+    snapshot = make_snapshot(**DOCS)
+    refresh("monday", snapshot).publish()
+    tuesday = refresh("tuesday", snapshot)
+    assert all("/entries/" in path for path in published_markers(tuesday.snapshot).inputFiles())
+    tuesday.publish()
+    assert written_by("tuesday").isEmpty()
+
+    page = ("/r/repo1/", "2.0.0", "tool", "html/index.html", b"mended")
+    snapshot = snapshot.replacing(repo_files=frame(spark, [page], "repo_files"))
+    with stopping_at(doc_root, "summarize_entries"):
+        refresh("wednesday", snapshot).publish()
+    assert_rows(workspace.docs.latest().doc_files, PUBLISHED)
+    mended = {"failing/tag": b"2.0.0\n", "failing/html/index.html": b"mended"}
+    assert_rows(refresh("wednesday", snapshot).publish(), (dict(PUBLISHED) | mended).items())
+    assert_rows(written_by("wednesday"), mended.items(), "path", "content")
+
+
+def test_serving_writes_rebuilt_sites_and_lists_what_is_stale(make_snapshot, workspace, tmp_path):
+    def served():
+        files = (path for path in site.rglob("*") if path.is_file())
+        return {str(path.relative_to(site)): path.stat().st_mtime_ns for path in files}
+
+    snapshot, site = make_snapshot(**DOCS), tmp_path / "site"
+    export_files(snapshot["doc_files"], str(site))
+    before = served()
+    changes = DocRefresh(Run(workspace, "monday"), snapshot, SETTINGS).serve(str(site))
+    written = {"due/tag": "modified", "due/html/index.html": "added"}
+    written["due/html/repo0-2.0.0.pdf"] = "added"
+    others = {"due/notes.txt": "unchanged", "gone/.x": "skipped"}
+    others |= {"due/html/stale.html": "stale", "unlinked/tag": "stale"}
+    assert_rows(changes, (written | others).items(), "path", "change")
+    assert served().keys() == before.keys() | written.keys()
+    assert {path for path, _ in served().items() - before.items()} == written.keys()
+    assert all((site / path).read_bytes() == dict(PUBLISHED)[path] for path in written)
+    assert max(served().values()) == served()["due/tag"]
+
+
+def test_requeued_sites_are_due_again(make_snapshot, workspace):
+    snapshot, monday = make_snapshot(**DOCS), Run(workspace, "monday")
+    requeued = DocRefresh(monday, snapshot, SETTINGS).requeue_unfinished()
+    assert_rows(requeued, [("current", "no_front_page")], "identifier", "cause")
+    kept = [file for file in DOCS["doc_files"] if file[0] != "current/tag"]
+    assert_rows(workspace.docs.latest().doc_files, kept)
+
+    tuesday = Run(workspace, "tuesday")
+    again = DocRefresh(tuesday, tuesday.carry_over(snapshot), SETTINGS)
+    assert again.requeue_unfinished().isEmpty()
+    assert_rows(again.plan.where("identifier = 'current'"), [("build",)], "action")

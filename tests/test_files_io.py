@@ -1,15 +1,19 @@
 """Reading snapshots, dumps, tag listings and storage, and writing dumps and files."""
 
+import errno
 import os
+from unittest.mock import Mock, patch
 from zipfile import ZipFile
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from repolink.errors import InvalidInput
 from repolink.jobs import ingest
 from repolink.sinks.link_dump import dump_lines, write_dump
-from repolink.sinks.storage import export_files
+from repolink.sinks.storage import export_files, update_files
+from repolink.sources import storage
 from repolink.sources.link_dump import HEADER, read_link_dump
 from repolink.sources.snapshot import Snapshot, read_checked
 from repolink.sources.tag_listings import read_tag_listings
@@ -84,7 +88,8 @@ def test_tag_listings(spark, tmp_path, new_snapshot):
 def test_trees_come_back_whole_from_folders_and_archives(spark, tmp_path, new_snapshot):
     folder, archive = tmp_path / "a tree", tmp_path / "a tree.zip"
     files = frame(spark, [*AWKWARD_FILES.items(), ("unreadable", None)], "doc_files")
-    assert_rows(export_files(files, str(folder)), [("unreadable", "unreadable")])
+    outcomes = [("unreadable", "unreadable"), *[(path, None) for path in AWKWARD_FILES]]
+    assert_rows(export_files(files, str(folder)), outcomes)
     (folder / "loop").symlink_to(folder)
     (folder / "outside").symlink_to(archive)
     with ZipFile(archive, "w") as packed:
@@ -107,7 +112,7 @@ def test_a_file_name_need_not_be_utf8(tmp_path, new_snapshot):
 def test_an_export_stays_inside_its_folder(spark, tmp_path):
     bad_paths = ["p/html/x-1.0.0/../../../../escaped.pdf", f"{tmp_path}/absolute", "я" * 128, ""]
     files = frame(spark, [(path, b"") for path in [*bad_paths, "p", "p/tag"]], "doc_files")
-    skipped = export_files(files, str(tmp_path / "site"))
+    skipped = export_files(files, str(tmp_path / "site")).dropna()
     assert_rows(skipped, [("p", "also_a_folder"), *[(path, "bad_path") for path in bad_paths]])
     assert [path for path in tmp_path.rglob("*") if path.is_file()] == [tmp_path / "site/p/tag"]
 
@@ -128,3 +133,64 @@ def test_probing_finds_only_directories(spark, tmp_path, new_snapshot):
     ]
     snapshot = new_snapshot.replacing(repo_links=frame(spark, links, "repo_links"))
     assert_rows(ingest.probe_storage(snapshot), [(f"{tmp_path}/a.git",), (f"{tmp_path}/b/.hg",)])
+
+
+def test_a_failed_probe_is_no_missing_directory(spark):
+    # The system refuses to look up so long a path, even for a privileged user.
+    paths = frame(spark, [("/x" * 3000,)], "storage_dirs")
+    with pytest.raises(PythonException, match="OSError"):
+        storage.probe_dirs(paths).collect()
+
+
+def test_a_probe_needs_its_mount(spark, tmp_path):
+    with pytest.raises(PythonException, match="not mounted"):
+        storage.probe_dirs(frame(spark, [("/a",)], "storage_dirs"), f"{tmp_path}/gone").collect()
+
+
+def test_only_a_lasting_read_error_gives_null_content():
+    def read(code):
+        failing = Mock(side_effect=OSError(code, os.strerror(code)))
+        return next(storage._with_content(iter([{"name": b"a"}]), failing))["content"]
+
+    assert read(errno.EACCES) is None
+    for code in (errno.EIO, errno.ESTALE, errno.ETIMEDOUT, errno.ENOENT):
+        with pytest.raises(OSError):
+            read(code)
+
+
+def test_folders_can_be_in_a_store_that_is_no_mount(tmp_path):
+    (tmp_path / "tree/a").mkdir(parents=True)
+    (tmp_path / "tree/a/.b").write_bytes(b"text")
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    with patch.object(storage, "open_store", return_value=(store, "tree")):
+        assert list(storage._entries("store:tree", b"")) == [(b"a/", 0, True)]
+        assert list(storage._entries("store:tree", b"a/")) == [(b"a/.b", 4, False)]
+        (file,) = storage._read_location("store:tree", iter([{"name": b"a/.b"}]))
+    assert file["content"] == b"text"
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "complaint"),
+    [("b.tsv", "", "no lines"), ("_c.tsv", HEADER, "_c.tsv"), (".d", HEADER, "not be read")],
+)
+def test_no_dump_file_is_passed_over(spark, tmp_path, name, text, complaint):
+    (tmp_path / "a.tsv").write_text(HEADER)
+    (tmp_path / name).write_text(text)
+    with pytest.raises(InvalidInput, match=complaint):
+        read_link_dump(spark, str(tmp_path))
+
+
+def test_tag_listings_carry_any_text_and_both_times(spark, tmp_path):
+    (tmp_path / "poll").write_text("\t1.0.0\\n\\t\\\\\t-0.000001\t1.5\n")
+    assert_rows(read_tag_listings(spark, str(tmp_path)), [("", "1.0.0\n\t\\", -1, 1_500_000)])
+
+
+def test_an_update_neither_follows_links_nor_clears_its_way(spark, tmp_path):
+    old, site = frame(spark, [("a", b""), ("b/c", b"")], "doc_files"), tmp_path / "site"
+    export_files(old, str(site))
+    (site / "link").symlink_to(tmp_path)
+    new = frame(spark, [("a/x", b""), ("b", b""), ("link/escaped", b"")], "doc_files")
+    expected = [("a", "stale", None), ("b/c", "stale", None), ("b", "skipped", "in_the_way")]
+    expected += [("a/x", "skipped", "in_the_way"), ("link/escaped", "skipped", "bad_path")]
+    assert_rows(update_files(old, new, str(site)), expected)
+    assert list(tmp_path.iterdir()) == [site] and (site / "b/c").exists()

@@ -1,16 +1,22 @@
 """The nightly run, held to its three jobs' SQL applied one after the other."""
 
+import sqlite3
+from contextlib import closing
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from repolink.catalog import equivalent_sql
 from repolink.errors import RunRefused
-from repolink.jobs.nightly import reconcile
+from repolink.jobs.nightly import reconcile, reconcile_live
 from repolink.jobs.queries import TRIAL_DOCS, TRIAL_SYNC
 from repolink.jobs.workspace import Run
+from repolink.sinks.database import TrackerDatabase
+from repolink.sources.databases import SqliteDatabase
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, rows_of, run_sql
+from tests.cases import GIT, TRACKER_DATABASE
+from tests.support import assert_rows, rows_of, run_sql, stopping_at
 
 
 def test_a_refused_night_resumes_and_equals_its_jobs_in_turn(make_snapshot, workspace):
@@ -44,6 +50,30 @@ def test_a_refused_night_resumes_and_equals_its_jobs_in_turn(make_snapshot, work
     assert_rows(reconcile(run, snapshot, TRIAL_SYNC, TRIAL_DOCS), expected)
     final_links = workspace.table("links").latest().drop("id", "old_id")
     assert_rows(final_links, [link[1:] for link in tables["repo_links"]])
-    assert_rows(workspace.table("doc_root").latest(), stated("doc_refresh"))
+    assert_rows(workspace.docs.latest().doc_files, stated("doc_refresh"))
     jobs = [("monday", job) for job in ("hashed", "named", "docs")]
     assert_rows(workspace.log.read().select("run_id", "job").distinct(), jobs)
+
+
+def test_a_night_on_the_live_tracker_survives_a_stop(spark, make_snapshot, workspace, tmp_path):
+    connect = partial(sqlite3.connect, tmp_path / "tracker.db", timeout=60)
+    with closing(connect()) as connection:
+        connection.executescript(TRACKER_DATABASE + "INSERT INTO roles VALUES (3, 'Manager');")
+    snapshot = make_snapshot(
+        hashed_users=[(5, "a@x")],
+        hashed_repos=[(1, "Жук", "h", 5)],
+        storage_dirs=[("/g/h.git",)],
+        repo_tags=[("/g/h.git", "1.0.0")],
+        repo_files=[("/g/h.git", "1.0.0", "tool", "html/index.html", b"")],
+    )
+    live = SqliteDatabase(spark, str(tmp_path / "tracker.db")), TrackerDatabase(connect)
+    night = Run(workspace, "monday"), snapshot, TRIAL_SYNC, TRIAL_DOCS, *live
+    with stopping_at(Run, "log"):
+        reconcile_live(*night)
+
+    expected = [(1, "zhuk", 1, 1, 1, "/g/h.git", GIT, "1.0.0")]
+    expected += [(2, "b", 1, 0, 0, "/kept", None, None)]
+    assert_rows(reconcile_live(*night), expected)
+    with closing(connect()) as connection:
+        links = connection.execute("SELECT project_id, root_url FROM repositories")
+        assert sorted(links) == [(1, "/g/h.git"), (2, "/kept")]

@@ -1,12 +1,23 @@
 """Physical plans have the shapes that large and skewed inputs need."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from repolink.catalog import all_queries
-from repolink.scaling import anti_join, salted_join, side_by_side, skew_join, with_match_flag
+from repolink.operators import closure
+from repolink.plans.work_trees import prepare_work_trees
+from repolink.scaling import (
+    anti_join,
+    prefilter,
+    salted_join,
+    side_by_side,
+    skew_join,
+    with_match_flag,
+)
+from repolink.settings import STANDARD_DOCS
 from tests.support import assert_rows, rows_of, spark_settings
 
 # Spark's thresholds for broadcasting and for skew, scaled down to a test's data.
@@ -66,6 +77,61 @@ def test_the_pairs_of_a_hot_key_are_made_by_many_tasks(spark):
     assert max(rows_of(made, "task").values()) < made.num_rows / 3
 
 
+def busiest_share(rows):
+    """The share of all rows that the busiest task makes, and their number."""
+    tasks = rows.groupBy(F.spark_partition_id()).count()
+    most, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    return most / total, total
+
+
+@pytest.mark.parametrize("sizes", [(1000, 20_000), (20_000, 1000)])
+def test_pairs_are_split_whichever_side_is_the_large_one(spark, sizes):
+    left, right = (
+        spark.range(size, numPartitions=1).selectExpr("0 AS key", f"id AS id_{size}")
+        for size in sizes
+    )
+    share, total = busiest_share(salted_join(left, right, "key"))
+    assert share < 1 / 3 and total == 20_000_000
+
+
+def test_paths_through_a_hub_are_made_by_many_tasks(spark):
+    edges = spark.range(1, 2001).selectExpr(
+        "if(id % 2 = 0, id, 0) AS source", "if(id % 2 = 0, 0, id) AS target"
+    )
+    joins = []
+
+    def watched_join(*sides):
+        joins.append(salted_join(*sides))
+        return joins[-1]
+
+    with patch.object(closure, "salted_join", watched_join):
+        assert closure.shortest_paths(edges).count() == 1_002_000
+    assert busiest_share(joins[0])[0] < 1 / 3
+
+
+def test_many_projects_on_one_tree_are_copied_by_many_tasks_without_its_readme(spark):
+    tree = "'r' AS root_url", "'1' AS tag"
+    orders = spark.range(1000, numPartitions=1).selectExpr(
+        "string(id) AS identifier", *tree, "'doxygen' AS generator", "'' AS title", "'' AS footer"
+    )
+    files = spark.range(2000, numPartitions=1).selectExpr(
+        *tree,
+        "if(id = 0, 'tool', 'checkout') AS origin",
+        "CASE id WHEN 0 THEN 'html/index.html' WHEN 1 THEN 'README' ELSE string(id) END AS path",
+        "binary(string(id)) AS content",
+    )
+    trees = prepare_work_trees(orders, files, STANDARD_DOCS)
+    share, total = busiest_share(trees.select("identifier"))
+    assert share < 1 / 3 and total == 2_001_000
+    other_files, front_pages = re.split(r"\n {3,6}:- ", physical_plan(trees))[1:3]
+    assert "readme#" in front_pages and "readme#" not in other_files
+
+
+def test_a_prefilter_keeps_all_wanted_keys_and_few_others(spark):
+    kept = rows_of(prefilter(spark.range(100_000), spark.range(1000), "id"))
+    assert {(key,) for key in range(1000)} <= kept.keys() and len(kept) < 1100
+
+
 @pytest.mark.parametrize(
     "name",
     [

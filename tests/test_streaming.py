@@ -99,6 +99,17 @@ def test_later_repositories_see_earlier_attachments(follow, make_snapshot):
     follow(HashedAttach, make_snapshot(**cases.HASHED), [STANDARD_SYNC], steps)
 
 
+def test_repositories_on_one_path_are_each_judged_by_their_own_row(follow, make_snapshot):
+    first = [(1, "twin", "y", 14), (2, "alpha", "z", 11)]
+    first += [(3, "twin", "z", 11), (4, "twin", "x", 11)]
+    attached = [(2, 1, "/g/z.git"), (4, 4, "/g/x.git")]
+    steps = [
+        (first, attached),
+        ([(8, "beta", "z", 11), (9, "twin", "y", 11)], [*attached, (9, 5, "/g/y.git")]),
+    ]
+    follow(HashedAttach, make_snapshot(**cases.HASHED | {"repo_links": []}), [STANDARD_SYNC], steps)
+
+
 def test_faulty_links_are_quarantined(follow, make_snapshot, tmp_path):
     snapshot = make_snapshot(**cases.HASHED)
     good = [(1, 1, "ok"), (2, 1, "unchecked")]

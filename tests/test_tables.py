@@ -37,6 +37,15 @@ def test_a_label_is_appended_once(spark, tmp_path):
         table.append("../a", spark.range(1))
 
 
+def test_appended_parts_are_merged(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", compact_after=2)
+    for label in "abcad":
+        table.append(label, spark.range(1))
+    assert table.read().count() == 4
+    parts_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert parts_read == {"00000004-c.base", "00000005-d"}
+
+
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], compact_after=2)
     steps = [
@@ -83,11 +92,11 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
 
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None})
-    session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
-    with pytest.raises(InvalidInput, match="spark.checkpoint.dir"):
-        shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_not_called()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
+        with pytest.raises(InvalidInput, match="spark.checkpoint.dir"):
+            shared_folder(session)
 
     session.sparkContext.master = "local[2]"
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once()
+    assert shared_folder(session).startswith("file:/")
+    session.sparkContext.setCheckpointDir.assert_not_called()

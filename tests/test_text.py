@@ -33,14 +33,13 @@ CASES = {
     ),
     "escape_html": (text.escape_html, {'<a b="&lt;">': "&lt;a b=&quot;&amp;lt;&quot;&gt;"}),
     "stylesheet": (
-        doc_text.embeddable_stylesheet,
+        doc_text.without_page_styles,
         {
             "a {\n x\n}\na.el {\n}\n": "a.el {\n}\n",
             "p {\n}\na {\n x\n": "p {\n}\n",
             "a {\n }\n}\nz\na {\n}": "z\n",
             "a {\r\n}\r\n": "a {\r\n}\r\n",
             "a {\nh1.groupheader {\n}\nx\n}\ny": "y",
-            "body, table, div, p, dl {\n}": "table, p, dl {\n}",
             "a {\n" + " x\n" * 100_000 + "}\nend": "end",
         },
     ),
@@ -65,7 +64,7 @@ CASES = {
         },
     ),
     "whole_words": (
-        lambda line: text.replace_word(line, "a.b", "$X"),
+        lambda line: text.replace_in_lines(line, r"(?<!\w)a\.b(?!\w)", "$X"),
         {"a.b xa.b a.b_ éa.bé a-b": "$X xa.b a.b_ é$Xé a-b"},
     ),
     "repo_basename": (
