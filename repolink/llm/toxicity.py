@@ -1,13 +1,15 @@
 """A toxicity classifier: a linear model over character n-grams with naive Bayes scaling.
 
-An n-gram that occurs in a text has the value of its log-count ratio: how much more common it is
-in toxic texts than in clean ones (Wang and Manning, "Baselines and bigrams", 2012). Values don't
-shrink with the length of the text, so a few insults show in a long document too.
+An n-gram's value is scaled by its log-count ratio: how much more common it is in toxic texts than
+in clean ones (Wang and Manning, "Baselines and bigrams", 2012). It is counted once per distinct
+word, so that a stem of many insults stands out and a repeated word doesn't. Values don't shrink
+with the length of the text, so a few insults show in a long document too.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from repolink.llm.linear import HASH_MULTIPLIER, Ftrl, LinearModel, SparseVector
 from repolink.scaling import materialize, ship_package
 
 _WORD = re.compile(r"\w+|[^\w\s]+")
+_WORDS_AT_A_TIME = 20_000
 
 
 @dataclass(frozen=True)
@@ -30,9 +33,16 @@ class CharGrams:
     longest: int = 8
     bits: int = 22
 
-    def hashes(self, passage: str) -> np.ndarray:
-        """The hashes of all n-grams, in no order and not always once each."""
-        words = set(_WORD.findall(" ".join(set(passage.lower().split()))))
+    def count(self, text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and counts of all, or the ``wanted``, n-grams in a text's distinct words."""
+        words, found = set(), [np.empty(0, np.int32)]
+        for passage in passages(text):
+            words.update(_WORD.findall(" ".join(set(passage.lower().split()))))
+        for hashes in map(self._hashes, batched(words, _WORDS_AT_A_TIME)):
+            found.append(hashes if wanted is None else hashes[wanted.take(hashes)])
+        return np.unique(np.concatenate(found), return_counts=True)
+
+    def _hashes(self, words: Iterable[str]) -> np.ndarray:
         chars = np.frombuffer(" ".join(["", *words, ""]).encode("utf-32-le"), "<u4")
         in_word, chars = chars != ord(" "), chars.astype(np.uint64)
         hashes, unbroken, found = chars * HASH_MULTIPLIER, np.ones(len(chars), bool), []
@@ -42,28 +52,19 @@ class CharGrams:
                 unbroken = unbroken[:-1] & (length == 2 or in_word[length - 2 : -1])
             if length >= self.shortest:
                 found.append(hashes[unbroken])
-        return (np.concatenate(found) >> np.uint64(64 - self.bits)).view(np.int64)
-
-    def present(self, text: str, wanted: np.ndarray | None = None) -> np.ndarray:
-        """The distinct hashes of a text's n-grams; if given, only those that ``wanted`` marks."""
-        found = np.empty(0, np.int32)
-        for hashes in map(self.hashes, passages(text)):
-            kept = hashes if wanted is None else hashes[wanted.take(hashes)]
-            found = np.sort(np.concatenate([found, kept], dtype=np.int32))
-            found = np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
-        return found
+        return (np.concatenate(found) >> np.uint64(64 - self.bits)).astype(np.int32)
 
 
 class ScaledGrams:
-    """The n-grams of a text, each valued at its ratio. Those with a ratio of 0 are left out."""
+    """A text's n-grams, each at its ratio times the root of its count, unless that ratio is 0."""
 
     def __init__(self, grams: CharGrams, ratios: np.ndarray):
         self.grams, self.ratios, self.bits = grams, ratios, grams.bits
         self._telling = ratios != 0
 
     def __call__(self, text: str) -> SparseVector:
-        indices = self.grams.present(text, self._telling)
-        return SparseVector(indices, self.ratios[indices])
+        indices, counts = self.grams.count(text, self._telling)
+        return SparseVector(indices, self.ratios[indices] * np.sqrt(counts, dtype=np.float32))
 
 
 def train_toxicity(
@@ -98,15 +99,15 @@ def drop_toxic(docs: DataFrame, model: LinearModel, threshold: float = 0.7) -> D
 
 
 def log_count_ratios(
-    examples: DataFrame, grams: CharGrams, min_ratio: float = 1.5, min_evidence: float = 10.83
+    examples: DataFrame, grams: CharGrams, min_ratio: float = 2.3, min_evidence: float = 10.83
 ) -> np.ndarray:
     """For each hashed n-gram, the log of its smoothed share in toxic over that in clean texts.
 
     A long text holds thousands of n-grams that lean one way by chance, and they would drown its
     few telling ones. So a ratio counts as 0 if it is closer to 0 than ``min_ratio``, or if its
-    G statistic is below ``min_evidence``. The default is a one-in-a-thousand chance.
+    G statistic is below ``min_evidence``. The defaults are a factor of ten, and a chance of 0.1%.
     """
-    counts = materialize(_count_texts(examples, grams), "gram-counts")
+    counts = materialize(_count_grams(examples, grams), "gram-counts")
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:
         return np.zeros(1 << grams.bits, np.float32)
@@ -123,14 +124,15 @@ def log_count_ratios(
     return linear.dense_vector(telling.withColumn("value", ratio), 1 << grams.bits)
 
 
-def _count_texts(examples: DataFrame, grams: CharGrams) -> DataFrame:
-    """In how many ``clean`` and how many ``toxic`` texts each hashed ``feature`` occurs."""
+def _count_grams(examples: DataFrame, grams: CharGrams) -> DataFrame:
+    """Each hashed ``feature``'s count in all ``clean`` texts, and in all ``toxic`` ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << grams.bits), np.int32)
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                counts[label][grams.present(text.as_py())] += 1
+                features, in_text = grams.count(text.as_py())
+                counts[label][features] += in_text
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 

@@ -72,10 +72,11 @@ def test_samples_are_bounded_per_label_whatever_the_partitioning(spark):
 
 def test_character_grams_stay_within_words():
     grams = CharGrams(shortest=3, longest=4)
-    assert len(grams.present("abc")) == len({" ab", "abc", "bc ", " abc", "abc "})
-    both = np.union1d(grams.present("abc"), grams.present("xy"))
-    assert grams.present("ABC xy abc").tolist() == both.tolist()
-    assert len(grams.present("")) == 0
+    assert len(grams.count("abc")[0]) == len({" ab", "abc", "bc ", " abc", "abc "})
+    both = np.union1d(grams.count("abc")[0], grams.count("ab")[0])
+    hashes, counts = grams.count("ABC ab abc")
+    assert hashes.tolist() == both.tolist() and sorted(counts) == [1] * 6 + [2]
+    assert len(grams.count("")[0]) == 0
 
 
 def test_repeated_words_share_a_feature():
@@ -90,7 +91,7 @@ def test_ratios_are_naive_bayes_log_counts(spark):
     ratios = toxicity.log_count_ratios(examples, grams, min_ratio=0, min_evidence=0)
     counts = [(2, 0), (1, 2), (0, 2)]
     expected = [math.log((toxic + 1) / 3) - math.log((clean + 1) / 4) for toxic, clean in counts]
-    assert [ratios[grams.present(word)[0]] for word in "abc"] == pytest.approx(expected)
+    assert [ratios[grams.count(word)[0][0]] for word in "abc"] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
