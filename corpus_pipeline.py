@@ -5,12 +5,15 @@ which holds what the models learn from and the benchmark. All but the last retur
 they keep, with every column unchanged, whatever its name or nulls. No rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repolink.llm import decontamination, language, pieces, simhash, toxicity
 from repolink.llm.corpus import PIECE_MODEL, Corpus, tokenizer_file
 from repolink.llm.queries import piece_digests
 from repolink.scaling import materialize
+from repolink.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder of the corpus tables")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
