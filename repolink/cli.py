@@ -145,6 +145,12 @@ def purge_docs(spark: SparkSession, args: Namespace) -> None:
     DocRefresh(*_run_on_snapshot(spark, args), _settings(STANDARD_DOCS, args)).purge_only()
 
 
+@command(RUN | DOC_ROOT | DOCS)
+def requeue_docs(spark: SparkSession, args: Namespace) -> None:
+    """Drop the markers of sites whose build never finished, so that they are built again."""
+    DocRefresh(*_run_on_snapshot(spark, args), _settings(STANDARD_DOCS, args)).requeue_unfinished()
+
+
 @command(
     RUN
     | HASHED_ROOT
