@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from repolink.scaling import ship_package
 
 # Array code needs several times its input in working memory, so it gets text in slices.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 _PASSAGE_CHARS = 1 << 18
 _PASSAGE = re.compile(rf".{{1,{_PASSAGE_CHARS}}}\S*", re.ASCII | re.DOTALL)
 

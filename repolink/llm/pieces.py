@@ -51,6 +51,7 @@ class PieceCodec:
         self._cache = WordCache(
             lambda words: self._splitter.encode(words, num_threads=1),
             lambda data: separable.take(_byte_pairs(data)),
+            self._widths,
         )
 
     def encode(self, sources: Sequence[bytes]) -> Iterator[Encoding]:

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from repolink.errors import InvalidSetting
 from repolink.llm import file_sets
@@ -25,14 +26,15 @@ from repolink.llm.word_cache import WordCache
 from repolink.scaling import materialize
 
 _WRITTEN = "name string, task bigint, number bigint, n_documents bigint, n_tokens bigint"
+# The Latin, Greek and Cyrillic letters, on which all Unicode versions in use agree.
+_TWO_BYTE_LETTERS = np.reshape([n < 0x530 and chr(n).isalpha() for n in range(0x800)], (32, 64))
 
 
 def cached_tokenizer(definition: bytes) -> WordCache:
     """The tokenizer of a ``tokenizer.json``, which adds, pads and cuts off nothing.
 
-    The byte-level pre-tokenizer ends a word after a letter that no letter follows, and before
-    white space that follows anything else. Texts are cut there if both characters are ASCII and
-    not part of an added token. With any other tokenizer, they are encoded whole.
+    Texts are cut where the byte-level pre-tokenizer would end a word, except within added tokens.
+    With any other tokenizer, they are encoded whole.
     """
     # Spark runs a task on every core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -47,14 +49,16 @@ def cached_tokenizer(definition: bytes) -> WordCache:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def may_cut(data: np.ndarray) -> np.ndarray:
-        is_letter = (data | 0x20) - ord("a") < 26
-        is_visible, is_blank = data - ord("!") < 94, (data == ord(" ")) | (data == ord("\n"))
-        cuts = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_visible[:-1] & is_blank[1:]
+        cuts = _word_ends(data)
         for match in chain.from_iterable(token.finditer(data) for token in added):
             cuts[match.start() : match.end() + len(match[0])] = False
         return cuts & splits_words
 
-    return WordCache(tokenize, may_cut)
+    # A byte-level token is spelled with one character per byte.
+    widths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        widths[number] = len(token.content.encode())
+    return WordCache(tokenize, may_cut, np.bincount([*widths], [*widths.values()]).astype(np.int32))
 
 
 def write_token_files(
@@ -131,15 +135,32 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read_files, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Mark places between UTF-8 bytes where that pre-tokenizer is sure to end a word.
+
+    It does so between a letter and any other ASCII character, and between a visible character
+    and white space. A lone line feed before a visible character is a word of its own.
+    """
+    is_letter, is_visible = (data | 0x20) - ord("a") < 26, data - ord("!") < 94
+    ends_letter, leads = is_letter.copy(), np.flatnonzero((data & 0xE0) == 0xC0)
+    ends_letter[leads + 1] = _TWO_BYTE_LETTERS[data[leads] & 0x1F, data[leads + 1] & 0x3F]
+    after = data[1:]
+    cuts = ends_letter[:-1] & ~is_letter[1:] & (after < 0x80)
+    cuts |= is_visible[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    cuts[1:] |= cuts[:-1] & (after[:-1] == ord("\n")) & is_visible[2:]
+    return cuts
+
+
 def _is_plain_byte_level(parts: dict) -> bool:
-    """Whether a word's ids depend on nothing but the word."""
-    splitter = parts["pre_tokenizer"] or {}
+    """Whether a word's ids depend on nothing but the word, and spell exactly its bytes."""
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     looks_around = ("lstrip", "rstrip", "single_word")
     return (
         parts["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not parts["model"].get("dropout")
+        and set(model["vocab"] if "merges" in model else ()) >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token[option] for token in parts["added_tokens"] for option in looks_around)
     )

@@ -5,38 +5,39 @@ resulting words have been seen before, and looking them up is several times fast
 them again.
 """
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from repolink.llm.documents import bounds_of
+from repolink.llm.documents import bounds_of, runs_of
 
-_WORDS_PER_CALL = 2000
+# A tokenizer is fastest on texts of about so many words, and on batches of so many bytes.
+_WORDS_PER_TEXT = 32
+_BYTES_PER_CALL = 8 << 10
 
 
 class WordCache:
-    """A tokenizer with a memory, which is emptied when it holds about ``max_bytes``.
+    """A tokenizer with a memory, half of which is dropped when it holds over ``max_bytes``.
 
     Args:
         tokenize: Gives the ids of each of some UTF-8 strings.
         may_cut: Given n bytes, marks the n - 1 places between them at which a text can be cut.
+        widths: How many bytes each id stands for. It matters only if texts can be cut at all.
     """
 
-    # What Python needs for an entry besides its word and ids.
-    _ENTRY_BYTES = 120
-
     def __init__(
         self,
-        tokenize: Callable[[list[bytes]], Iterable[Sequence[int]]],
+        tokenize: Callable[[list[bytes]], list[list[int]]],
         may_cut: Callable[[np.ndarray], np.ndarray],
-        max_bytes: int = 128 << 20,
+        widths: np.ndarray,
+        max_bytes: int = 96 << 20,
     ):
-        self._tokenize, self._may_cut, self._max_bytes = tokenize, may_cut, max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._tokenize, self._may_cut, self._widths = tokenize, may_cut, widths
+        self._max_bytes = max_bytes
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts end to end, and the bounds of each text's ids."""
@@ -47,21 +48,51 @@ class WordCache:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
-        _, byte_bounds, ids = encoded.buffers()
-        bounds = np.frombuffer(byte_bounds, np.int64)[np.searchsorted(cuts, text_bounds)] // 4
-        return np.frombuffer(ids, np.uint32, bounds[-1]), bounds
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        for places in batched([at for at, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new_words = [words[at] for at in places]
-            for at, word, ids in zip(places, new_words, self._tokenize(new_words), strict=True):
-                found[at] = self._known[word] = array("I", ids).tobytes()
-                self._n_bytes += len(word) + 4 * len(ids) + self._ENTRY_BYTES
-        return found
+        words = _strings(data, cuts).dictionary_encode()
+        ids, bounds = _contents(self._look_up(words.dictionary).take(words.indices))
+        return ids.view(np.uint32), bounds[np.searchsorted(cuts, text_bounds)] // 4
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        if self._known.nbytes > self._max_bytes:
+            # Common words are met early, so the older half is the one worth keeping.
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        places = pc.index_in(self._known["word"], words)
+        old_ids, old_places = self._known["ids"].filter(places.is_valid()), places.drop_null()
+        new_places = np.delete(np.arange(len(words)), old_places)
+        new_words = words.take(new_places)
+        new_ids = self._encode_new(new_words)
+        if len(new_words):
+            learned = pa.table({"word": new_words, "ids": new_ids})
+            self._known = pa.concat_tables([self._known, learned])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([old_places, new_places])] = np.arange(len(words))
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(order)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Words that could be cut apart again go to the tokenizer as one text."""
+        data, bounds = _contents(words)
+        is_apart = np.ones(len(bounds), bool)
+        is_apart[1:-1] = ~self._may_cut(data)[bounds[1:-1] - 1]
+        is_apart[::_WORDS_PER_TEXT] = True
+        texts, parts, counts = _strings(data, bounds[is_apart]), [np.empty(0, np.uint32)], []
+        for first, stop in runs_of(np.diff(bounds[is_apart]), _BYTES_PER_CALL):
+            lists = self._tokenize(texts[first:stop].to_pylist())
+            parts.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            counts += map(len, lists)
+        ids = np.concatenate(parts)
+        if is_apart.all():
+            return _strings(ids, 4 * bounds_of(counts))
+        return _strings(ids, 4 * np.searchsorted(bounds_of(self._widths[ids]), bounds))
+
+
+def _strings(data: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(byte_bounds) - 1, buffers)
+
+
+def _contents(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the bounds of an array that isn't a slice of another."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds

@@ -35,7 +35,7 @@ TRICKY_TEXTS = st.lists(
     st.sampled_from(
         [*" \n\t\r\0'.,1aAsé\u00a0\u3000▁\u0301\u200b\ufeff\U00010348", "  ", "'ll", "the"]
         + ["ﬁ", "ｶ", "ﾞ", "㈱", "¨", "ᄀ", "ᅡ", "ᆨ", "①"]
-        + ["<|endoftext|>", "<|end", "<s>", "<sep>", "<0x0A>"]
+        + ["<|endoftext|>", "<|end", "<s>", "<sep>", "<0x0A>", "×", "Ж", "\x85", "a\nb"]
     )
     | st.text(max_size=3),
     max_size=12,

@@ -87,17 +87,17 @@ def test_cached_words_give_the_ids_of_the_whole_text(tokenizers, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
-def test_a_full_cache_starts_afresh():
+def test_a_full_cache_keeps_its_older_words():
     asked = []
 
-    def tokenize(words):
-        asked.extend(words)
-        return [[len(word)] for word in words]
+    def tokenize(texts):
+        asked.extend(texts)
+        return [[1 + len(word) for word in text.split()] for text in texts]
 
-    cache = WordCache(tokenize, lambda data: data[1:] == ord(" "), max_bytes=300)
-    for text in (b" a bb a", b" bb ccc", b" a"):
-        cache.encode([text])
-    assert asked == [b" a", b" bb", b" ccc", b" a"]
+    cache = WordCache(tokenize, lambda data: data[1:] == ord(" "), np.arange(5), max_bytes=60)
+    encoded = [cache.encode([text])[0].tolist() for text in (b" a bb a", b" bb ccc", b" a ccc")]
+    assert encoded == [[2, 3, 2], [3, 4], [2, 4]]
+    assert asked == [b" a bb", b" ccc", b" ccc"]
 
 
 def test_the_stream_is_the_librarys_in_order_of_id(spark, sample, texts, byte_tokenizer):
@@ -112,14 +112,14 @@ def test_the_stream_is_the_librarys_in_order_of_id(spark, sample, texts, byte_to
 
 
 def test_odd_rows_over_several_files(spark, tmp_path, byte_tokenizer):
-    given_rows = ODD_DOCUMENTS + [(9, LONG_TEXT)] * 4
+    given_rows = ODD_DOCUMENTS + [(9, LONG_TEXT)] * 7
     docs, folder = documents(spark, given_rows), str(tmp_path)
     with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         token_files.write_token_files(docs, folder, byte_tokenizer, 2**32 - 1, file_tokens=1000)
     assert file_sets.listed_files(spark, folder).count() > 1
 
     rows = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda row: row.start)
-    assert [row.doc_id for row in rows] == [None, None, -8, 1, 2, 3, 4, 5, 5, 6, 7, 7] + [9] * 5
+    assert [row.doc_id for row in rows] == [None, None, -8, 1, 2, 3, 4, 5, 5, 6, 7, 7] + [9] * 8
     assert [row.start for row in rows] == bounds_of([row.n_tokens for row in rows])[:-1].tolist()
     library = Tokenizer.from_buffer(byte_tokenizer)
     streams = [np.frombuffer(row.ids, "<u4").tolist() for row in rows]
