@@ -14,8 +14,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from repolink.scaling import ship_package
 
-# Array code needs several times its input in working memory, so it gets text in slices.
-_SLICE_BYTES = 4 << 20
 _PASSAGE_CHARS = 1 << 18
 _PASSAGE = re.compile(rf".{{1,{_PASSAGE_CHARS}}}\S*", re.ASCII | re.DOTALL)
 
@@ -58,11 +56,15 @@ def passages(text: str) -> Iterable[str]:
     return (match[0] for match in _PASSAGE.finditer(text))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches, a few megabytes of ``text`` at a time."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = 4 << 20
+) -> Iterator[pa.RecordBatch]:
+    """The rows, about so much ``text`` at a time, as array code needs many times its input."""
     for batch in batches:
-        for start, stop in runs_of(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
+        for start, stop in runs_of(pc.binary_length(batch["text"]).to_numpy(), n_bytes):
             yield batch[start:stop]
+            # Arrow would otherwise hold on to its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def runs_of(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:

@@ -84,10 +84,11 @@ class Ftrl:
     passes: int = 6
     lane_bytes: int = 16 << 20
 
-    def run(
-        self, examples: Sequence[tuple[SparseVector, int]], size: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from one example at a time. Returns each feature's weight and gradient norm."""
+    def run(self, examples: Sequence[tuple[SparseVector, int]], size: int) -> pa.Table:
+        """Learn from one example at a time.
+
+        Returns each ``feature`` met, its ``weight``, and its ``say``: the norm of its gradients.
+        """
         pull, norm = np.zeros(size), np.zeros(size)
         for _ in range(self.passes):
             for (indices, values), label in examples:
@@ -98,9 +99,8 @@ class Ftrl:
                 pull[indices] = old_pull + gradient - (new_norm - old_norm) / self.alpha * weights
                 norm[indices] = new_norm
         seen = np.flatnonzero(norm)
-        weights = np.zeros(size)
-        weights[seen] = self._leader(pull[seen], norm[seen])
-        return weights, norm
+        weights = self._leader(pull[seen], norm[seen])
+        return pa.table({"feature": seen, "weight": weights, "say": norm[seen]})
 
     def _leader(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         """The weights that minimise the penalties and the linearised losses so far."""
@@ -145,9 +145,7 @@ def train(examples: Examples, featurizer: Featurizer, ftrl: Ftrl) -> LinearModel
             )
             for row in np.argsort(lane["turn"].to_numpy())
         ]
-        weights, norm = ftrl.run(in_turn, size)
-        seen = np.flatnonzero(norm)
-        return pa.table({"feature": seen, "weight": weights[seen], "say": norm[seen]})
+        return ftrl.run(in_turn, size)
 
     n_bytes = rows.agg(F.sum(F.octet_length("text") + _EXAMPLE_BYTES)).first()[0] or 1
     lane = F.pmod("turn", F.lit(math.ceil(n_bytes / ftrl.lane_bytes)))

@@ -50,7 +50,7 @@ class PieceCodec:
         separable = _separable_pairs(plain)
         self._cache = WordCache(
             lambda words: self._splitter.encode(words, num_threads=1),
-            lambda data: separable.take(_byte_pairs(data)),
+            lambda data: separable[_byte_pairs(data)],
             self._widths,
         )
 
@@ -97,7 +97,7 @@ def encode_pieces(
     codec = once_per_worker(docs.sparkSession, PieceCodec, model, add_end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, n_bytes=2 << 20):
             encodings = list(codec().encode(batch["text"].cast(pa.binary()).to_pylist()))
             columns = dict(zip(Encoding._fields, map(pa.array, zip(*encodings))))
             if decode_again:

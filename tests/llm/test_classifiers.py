@@ -57,7 +57,7 @@ def test_ftrl_is_the_published_algorithm():
         (SparseVector(np.array([*features]), np.array([*features.values()], np.float32)), label)
         for features, label in examples
     ]
-    assert FTRL.run(vectors, 31)[0] == pytest.approx(plain_ftrl(examples, 31))
+    assert FTRL.run(vectors, 30)["weight"].to_pylist() == pytest.approx(plain_ftrl(examples, 30))
 
 
 def test_samples_are_bounded_per_label_whatever_the_partitioning(spark):
