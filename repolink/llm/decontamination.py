@@ -57,7 +57,7 @@ def find_contamination(
         ``spans`` as word numbers from ``start`` up to but without ``stop``; the ``item_ids`` as
         sorted strings; and whether the document is ``contaminated``.
     """
-    report = _report(docs, benchmark, overlap)
+    report = _report(_scan(docs, benchmark, overlap), overlap)
     return report.select("document.doc_id", *report.drop("document").columns)
 
 
@@ -65,7 +65,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that aren't contaminated, unchanged. Each row is judged by its own text."""
-    report = _report(docs, benchmark, overlap)
+    report = _report(_scan(docs, benchmark, overlap).dropna(subset="hit"), overlap)
     tainted = materialize(report.where("contaminated").select("document"), "contaminated")
     return docs.join(tainted, identity(docs) == tainted["document"], "left_anti")
 
@@ -74,8 +74,8 @@ def cut_benchmark_spans(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """All rows, with every hit word and the separators after it cut out of their ``text``."""
-    report = _report(docs, benchmark, overlap)
-    cuts = materialize(report.where(F.col("n_hit") > 0).select("document", "spans"), "spans")
+    report = _report(_scan(docs, benchmark, overlap).dropna(subset="hit"), overlap)
+    cuts = materialize(report.select("document", "spans"), "spans")
     rows = docs.select(F.struct("*").alias("row"), identity(docs).alias("document"))
     text, spans = F.col("row.text"), F.col("spans")
     shortened = F.when(spans.isNull(), text).otherwise(_without(text, spans))
@@ -83,7 +83,7 @@ def cut_benchmark_spans(
     return rows.join(cuts, "document", "left").select(edited).select("row.*")
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     windows = materialize(_windows(benchmark, overlap.window_words), "windows")
     n_bytes, lengths = windows.agg(F.sum("n_bytes"), F.collect_set("length")).first()
     n_parts = math.ceil((n_bytes or 1) / overlap.max_broadcast_bytes)
@@ -91,8 +91,10 @@ def _report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFram
     parts = [windows.where(F.pmod("hash", F.lit(n_parts)) == part) for part in range(n_parts)]
     # Storing a part's hits frees its table before the next one is sent.
     stored = [materialize(_hits(probes, part), "hits") for part in parts[1:]]
-    hits = union_all([_hits(probes, parts[0]), *stored])
+    return union_all([_hits(probes, parts[0]), *stored])
 
+
+def _report(hits: DataFrame, overlap: Overlap) -> DataFrame:
     def gathered(lists: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(lists)))
 
