@@ -199,13 +199,13 @@ def _to_member(
     }
     if original is None:
         return warc_format.to_member(fields, _HTTP_HEADER % len(payload) + payload, level)
-    reference = {
+    pointers = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original,
     }
-    return warc_format.to_member(fields | reference, _HTTP_HEADER % len(payload), level)
+    return warc_format.to_member(fields | pointers, _HTTP_HEADER % len(payload), level)
 
 
 def _describe(record: Record) -> dict:
