@@ -163,11 +163,12 @@ def _cells(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     n_parts = F.ceil(F.count("*") / settings.cell_size).alias("n_parts")
     crowded = entries.groupBy("bucket").agg(n_parts).where(F.col("n_parts") > 1)
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_parts", F.lit(1))).alias("part")
+    is_alone = (F.count("*") == 1) & (F.count("n_parts") == 0)
     return (
         skew_join(entries, crowded, "bucket", "left")
         .groupBy("bucket", part)
-        .agg(F.collect_list("fingerprint").alias("members"), F.count("*").alias("size"))
-        .select("bucket", F.struct("bucket", "part").alias("cell"), "members", "size")
+        .agg(F.collect_list("fingerprint").alias("members"), is_alone.alias("is_alone"))
+        .select("bucket", F.struct("bucket", "part").alias("cell"), "members", "is_alone")
     )
 
 
@@ -178,14 +179,18 @@ def _cells_to_compare(cells: DataFrame, settings: SimHash) -> DataFrame:
         for n_bits in range(settings.max_distance // settings.segments + 1)
         for bits in combinations(range(_BITS // settings.segments), n_bits)
     ]
-    own, other = F.col("own_cell"), F.col("cell")
+    # Probes far outnumber matches, so they carry no more than the way back to their own cell.
+    flipped = F.col("bucket").bitwiseXOR(F.lit(flips)[F.col("flip")])
+    first_flip = F.when(F.col("is_alone"), 1).otherwise(0)
+    ball = F.explode(F.slice(F.lit([*range(len(flips))]), first_flip + 1, len(flips))).alias("flip")
     probes = (
-        cells.select(other.alias("own_cell"), "size", F.explode(F.lit(flips)).alias("flip"))
-        .withColumn("bucket", own["bucket"].bitwiseXOR(F.col("flip")))
-        .where(F.col("bucket") <= own["bucket"])
+        cells.select("bucket", "cell.part", ball)
+        .where(flipped <= F.col("bucket"))
+        .withColumn("bucket", flipped)
     )
-    matches = skew_join(probes, cells.select("bucket", "cell"), "bucket")
-    return matches.where((other < own) | (other == own) & (F.col("size") > 1)).select(own, other)
+    own, other = F.struct(flipped.alias("bucket"), "part").alias("own_cell"), F.col("cell")
+    matches = probes.join(cells.select("bucket", "cell"), "bucket").select(own, other)
+    return matches.where(other <= F.col("own_cell"))
 
 
 def _spanning_edges(one: np.ndarray, other: np.ndarray, settings: SimHash) -> np.ndarray:
