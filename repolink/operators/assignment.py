@@ -49,36 +49,39 @@ def assign_first_come(
         ``queue_by`` as ``turn``.
     """
     entries = materialize(_entries(pools, queue_by), "entries")
+    is_real, is_large = ~F.col("walkover"), F.col("size") > task_rows
+    # On most nights, one look shows that no name needs either kind of special care.
+    is_usual = _summarize(entries).where(F.col("is_tied") | is_real & is_large).isEmpty()
+    if not is_usual:
+        entries = _merge_tied(entries, pools.repos.where("shares_path"))
     contests = _summarize(entries)
-    real = contests.where(~F.col("walkover"))
-    small = real.where(F.col("size") <= task_rows)
-    large = real.where(F.col("size") > task_rows)
+    small, large = contests.where(is_real & ~is_large), contests.where(is_real & is_large)
 
     assigned = [_walkovers(contests), _play(semi_join(entries, small, "contest"))]
-    if not large.isEmpty():
+    if not is_usual and not large.isEmpty():
         assigned.append(_play_in_chunks(semi_join(entries, large, "contest"), task_rows))
     return union_all(assigned).select(*_RESULT)
 
 
 def _entries(pools: Pools, queue_by: str) -> DataFrame:
-    """The claims (with a project_id) and the queued paths (without one) of every contest."""
-    firsts = {"turn": queue_by, "name": "name", "type": "type"}
+    """The claims (with a project_id) and the queued paths (without one) of every name."""
+    firsts = {"turn": queue_by, "name": "name", "type": "type", "shares_path": "shares_path"}
     paths = (
         pools.claimed_repos()
         .groupBy("pool", "path")
         .agg(*[F.min(column).alias(name) for name, column in firsts.items()])
     )
-    # Merging contests never changes their outcome, so a hash can stand for the name. Names that
-    # common paths tie together play in one contest.
-    node = F.xxhash64("name").alias("node")
-    entries = union_all([paths, pools.claims.drop("roles")]).withColumns(
-        {"contest": node, "chunk": F.lit(0)}
-    )
-    tied = pools.repos.where("shares_path")
+    # Merging contests never changes their outcome, so a hash can stand for the name.
+    entries = union_all([paths, pools.claims.drop("roles")])
+    return entries.withColumns({"contest": F.xxhash64("name"), "chunk": F.lit(0)})
+
+
+def _merge_tied(entries: DataFrame, tied: DataFrame) -> DataFrame:
+    """Put names into one contest if the common paths of ``tied`` repositories connect them."""
     if tied.isEmpty():
         return entries
-    groups = connected_groups(tied.select(node, "path")).nodes.withColumnRenamed("node", "contest")
-    merged = skew_join(entries, groups, "contest", "left")
+    groups = connected_groups(tied.select(F.xxhash64("name").alias("node"), "path")).nodes
+    merged = skew_join(entries, groups.withColumnRenamed("node", "contest"), "contest", "left")
     return merged.withColumn("contest", F.coalesce("group_id", "contest")).drop("group_id")
 
 
@@ -90,6 +93,7 @@ def _summarize(entries: DataFrame) -> DataFrame:
     is_claim = F.isnotnull("project_id")
     return entries.groupBy("contest").agg(
         F.count("*").alias("size"),
+        F.bool_or("shares_path").alias("is_tied"),
         (one_pool & (one_project | one_path)).alias("walkover"),
         F.min(F.when(is_claim, F.struct("project_id", "name", "type"))).alias("claim"),
         F.min(F.when(~is_claim, F.struct("turn", "path", "type"))).alias("offer"),

@@ -106,8 +106,10 @@ def test_only_names_with_a_common_path_play_together(spark):
     paths = {"a": "/1", "b": "/1", "c": "/2", "d": "/2"}
     repos = frame(spark, [("u", name, path, "git") for name, path in paths.items()], REPOS)
     grants = frame(spark, [("u", name, n, "Manager") for n, name in enumerate(paths)], GRANTS)
-    entries = assignment._entries(pool_candidates(repos, grants), "path")
-    contest = dict(list(rows_of(entries, "name", "contest")))
+    with patch.object(assignment, "_summarize", wraps=assignment._summarize) as summarize:
+        assigned = assign_first_come(pool_candidates(repos, grants))
+    assert_rows(assigned, [(0, "/1"), (2, "/2")], "project_id", "path")
+    contest = dict(list(rows_of(summarize.call_args.args[0], "name", "contest")))
     assert contest["a"] == contest["b"] != contest["c"] == contest["d"]
 
 

@@ -66,6 +66,19 @@ def test_refreshed_docs_can_be_served(make_snapshot, workspace, tmp_path):
     assert main(["refresh-docs", *options, "--max-purge-fraction", "0.4"]) == 0
     assert main(export) == 0
     assert "<Ёж><br>" in (tmp_path / "site/due/html/index.html").read_text()
+    skipped = workspace.spark.read.parquet(str(tmp_path / "site.skipped"))
+    assert_rows(skipped, [(".hidden/x", "unreadable")])
+
+
+def test_a_refresh_edits_by_a_rule_file_and_serves_in_place(make_snapshot, workspace, tmp_path):
+    (tmp_path / "site").mkdir()
+    rule = '{"ending": ".html", "pattern": "</div>", "replacement": "$"}'
+    (tmp_path / "rules").write_text(f"[{rule}]")
+    options = [*run_options(make_snapshot(**cases.DOCS), workspace), "--max-purge-fraction=1"]
+    options += [f"--doc-root={workspace.doc_root}", "--module=embedded"]
+    options += [f"--rules={tmp_path}/rules", f"--served={tmp_path}/site"]
+    assert main(["refresh-docs", *options]) == 0
+    assert (tmp_path / "site/due/html/index.html").read_text().endswith("<br>$\n")
 
 
 def test_a_query_takes_settings(spark, make_snapshot, tmp_path):
@@ -74,7 +87,10 @@ def test_a_query_takes_settings(spark, make_snapshot, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "pairs")), [(4, 6, "Developer")])
 
 
-def test_from_databases_and_storage_to_a_served_site(spark, workspace, tmp_path):
+@pytest.mark.parametrize("is_live", [False, True], ids=["copied", "live"])
+def test_from_databases_and_storage_to_a_served_site(
+    spark, workspace, tmp_path, monkeypatch, is_live
+):
     store = tmp_path / "g" / "h.git"
     files = {
         "g/h.git/HEAD": "",
@@ -114,6 +130,10 @@ def test_from_databases_and_storage_to_a_served_site(spark, workspace, tmp_path)
 
     doc_root = f"--doc-root={workspace.doc_root}"
     settings = [hashed_root, "--roles=Manager", "--module=embedded", "--max-delete-fraction=0.5"]
+    if is_live:
+        connect = partial(sqlite3.connect, tmp_path / "tracker", timeout=60)
+        monkeypatch.setattr(cases, "connect", connect, raising=False)
+        settings += ["--connect=tests.cases:connect", f"--tracker={tmp_path}/tracker"]
     assert main(["nightly", *run_options(snapshot, workspace), doc_root, *settings]) == 0
     assert main(["export-docs", doc_root, f"--output={tmp_path}/site"]) == 0
     site = {path.name: path.read_text() for path in tmp_path.glob("site/**/*") if path.is_file()}
