@@ -56,6 +56,10 @@ class Folder:
         """Those names, each with whether it is a folder."""
         return {entry.getPath().getName(): entry.isDirectory() for entry in self._listing()}
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         """Make the folder, which must not exist yet."""
         if self._fs.exists(self._location):

@@ -69,13 +69,10 @@ class DocRefresh:
 
     @cached_property
     def work_trees(self) -> DataFrame:
-        """The edited trees of the ordered projects. Files left unconverted are reported."""
-        trees = self._store(
+        """The edited trees of the ordered projects."""
+        return self._store(
             "work_trees", lambda: prepare_work_trees(self.orders, self._files, self.settings)
         )
-        problems = trees.select(*TREE, "path", conversion_problem().alias("problem"))
-        self._store("unconverted_files", problems.dropna(subset="problem").distinct())
-        return trees
 
     @cached_property
     def results(self) -> DataFrame:
@@ -101,6 +98,11 @@ class DocRefresh:
             lambda: publishing.publish_docs(old_root, purged, results, self.work_trees),
         )
 
+    def report_unconverted(self) -> DataFrame:
+        """Store which files of the work trees could not be converted, and why."""
+        problems = self.work_trees.select(*TREE, "path", conversion_problem().alias("problem"))
+        return self._store("unconverted_files", problems.dropna(subset="problem").distinct())
+
     def work_tree(self, identifier: str) -> DataFrame:
         """One project's work tree. Parquet's statistics let the read skip other projects' pages."""
         return self.work_trees.where(F.col("identifier") == identifier)
@@ -113,7 +115,8 @@ class DocRefresh:
             RunRefused: The plan, which stays stored, purges too large a share of the entries.
         """
         files = self.root.doc_files
-        self.commit_markers(self.results)
+        reports = [lambda: self.commit_markers(self.results), self.report_unconverted]
+        side_by_side(self.snapshot.spark, reports)
         entries = audit.doc_entries(self.plan).unionByName(audit.failure_entries(self.results))
         self.run.log(audit.DOCS_JOB, entries)
         return files

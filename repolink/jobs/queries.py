@@ -43,8 +43,9 @@ def doc_refresh(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS
 
 def prepare_docs(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
     """The transcoded and edited work tree of every project that is due for a build."""
-    trees = _refresh(spark, folder, docs).work_trees
-    return trees.select("identifier", "tag", "origin", "path", "content")
+    refresh = _refresh(spark, folder, docs)
+    refresh.report_unconverted()
+    return refresh.work_trees.select("identifier", "tag", "origin", "path", "content")
 
 
 def commit_markers(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:

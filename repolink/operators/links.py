@@ -6,7 +6,7 @@ OR as a nested loop, so every check is written as equi-joins instead.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolink.functions.paths import non_empty
@@ -64,26 +64,33 @@ def with_readable_flag(repos: DataFrame, dirs: DataFrame, path_column: str) -> D
 def mislinked_links(links: DataFrame, projects: DataFrame, repos: DataFrame) -> DataFrame:
     """Links that attach a repository to an existing project with another name.
 
-    Returns one row per link_id and path, with project_id, project_name and repo_name: of the
-    path's names, the lowest that isn't the project's.
+    Returns one row per link_id and path, with project_id, project_name and the ``lowest_name``
+    of the repositories at that path.
     """
     # Should a path have several names, one of its extremes differs from the project's name
-    # whenever any does. Links are thus never multiplied, and Spark drops the search for the
-    # second name unless repo_name is used.
-    names = repos.groupBy("path").agg(F.min("name").alias("lowest"), F.max("name").alias("highest"))
-    lowest, project_name = F.col("lowest"), F.col("project_name")
-    is_ambiguous = lowest != F.col("highest")
-    others = skew_join(repos, names.where(is_ambiguous), "path").where(F.col("name") > lowest)
-    names = names.join(others.groupBy("path").agg(F.min("name").alias("second")), "path", "left")
+    # whenever any does. Two names per path are thus enough, and links are never multiplied.
+    lowest, project_name = F.col("lowest_name"), F.col("project_name")
+    names = repos.groupBy("path").agg(
+        F.min("name").alias("lowest_name"), F.max("name").alias("highest_name")
+    )
     linked = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
-    other_name = F.coalesce(F.nullif(lowest, project_name), "second")
     return (
         skew_join(skew_join(link_paths(links), names, "path"), linked, "project_id")
-        .where(is_ambiguous | (lowest != project_name))
-        .select("link_id", "path", other_name.alias("repo_name"), "project_id", "project_name")
+        .where((lowest != project_name) | (F.col("highest_name") != project_name))
+        .select("link_id", "path", "project_id", project_name, lowest)
     )
 
 
+def with_repo_name(mislinked: DataFrame, repos: DataFrame) -> DataFrame:
+    """Add ``repo_name``: of the names at a mislinked path, the lowest that isn't the project's."""
+    in_order = Window.partitionBy("path").orderBy("name")
+    # Spark keeps only two names per path before this shuffle, however many there are.
+    numbered = repos.select("path", "name").distinct().withColumn("n", F.rank().over(in_order))
+    seconds = numbered.where(F.col("n") == 2).select("path", F.col("name").alias("second_name"))
+    name = F.coalesce(F.nullif("lowest_name", "project_name"), "second_name").alias("repo_name")
+    return skew_join(mislinked, seconds, "path", "left").select(*mislinked.columns, name)
+
+
 def unlinked_repos(repos: DataFrame, links: DataFrame) -> DataFrame:
     """The rows whose ``path`` no link of any type holds."""
     return anti_join(repos, link_paths(links), "path")

@@ -19,7 +19,7 @@ from repolink.operators import (
 )
 from repolink.operators.assignment import assign_first_come
 from repolink.operators.files import TREE
-from repolink.operators.forges import HashedForge, NamedForge, both_forges, per_forge
+from repolink.operators.forges import Forge, HashedForge, NamedForge, both_forges, per_forge
 from repolink.operators.pools import joint_pools, pool_candidates
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sources.snapshot import Snapshot
@@ -41,12 +41,13 @@ def mislinked_links(
 ) -> DataFrame:
     """Links that attach a forge's repository to a project with another name."""
     snapshot = Snapshot(spark, folder)
-    found = per_forge(
-        both_forges(snapshot, sync),
-        lambda forge: links.mislinked_links(
-            snapshot["repo_links"], forge.all_projects, forge.policed_repos
-        ),
-    )
+
+    def on_forge(forge: Forge) -> DataFrame:
+        repos = forge.policed_repos
+        mislinked = links.mislinked_links(snapshot["repo_links"], forge.all_projects, repos)
+        return links.with_repo_name(mislinked, repos)
+
+    found = per_forge(both_forges(snapshot, sync), on_forge)
     return found.select("link_id", "forge", "path", "repo_name", "project_id", "project_name")
 
 

@@ -1,12 +1,13 @@
 """What all streaming jobs share: the source, saved progress, and replaying a snapshot."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repolink.scaling import scratch_path, scratch_scope
+from repolink.scaling import scratch_path, scratch_scope, side_by_side
 from repolink.sinks.tables import AppendTable, KeyedTable, Merge
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import STRICT_READ, Snapshot
@@ -72,9 +73,7 @@ class StreamJob(ABC):
             interval: How often to look, such as "1 minute". Without it, stop when caught up.
             files_per_batch: Work off a backlog in batches of at most this many files.
         """
-        if not self._is_prepared:
-            self.prepare()
-            self._is_prepared = True
+        self._prepare_once()
         reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(
             recursiveFileLookup=True, **STRICT_READ
         )
@@ -101,7 +100,8 @@ class StreamJob(ABC):
         landing = AppendTable(self.spark, f"{self.folder}/landing", SCHEMAS[self.table])
         batch = self.replay_batch(rows, n_batches)
         for number in range(n_batches):
-            landing.append(f"replay-{number}-of-{n_batches}", rows.where(batch == number))
+            label, arrivals = f"replay-{number}-of-{n_batches}", rows.where(batch == number)
+            side_by_side(self.spark, [self._prepare_once, partial(landing.append, label, arrivals)])
             self.catch_up(landing.path)
         return self.result()
 
@@ -110,6 +110,11 @@ class StreamJob(ABC):
         small_columns = [name for name, kind in rows.dtypes if kind != "binary"]
         return F.pmod(F.xxhash64(*small_columns), F.lit(n_batches))
 
+    def _prepare_once(self) -> None:
+        if not self._is_prepared:
+            self.prepare()
+            self._is_prepared = True
+
     def _handle(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.write_batch(batch, f"batch-{number}")
