@@ -1,13 +1,16 @@
 """A folder of corpus tables, the models that are trained on it, and the tokenizers' files."""
 
 import os
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolink.errors import InvalidSetting
+from repolink.folders import Folder
 from repolink.llm import language, quality, toxicity
 from repolink.llm.linear import LinearModel
+from repolink.scaling import materialize
 from repolink.sources.snapshot import STRICT_READ
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -15,6 +18,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # For each model, the number of folds and the one that it never learns from.
 _HELD_OUT_FOLDS = {"language": (5, 0), "quality": (5, 0), "toxicity": (3, 1)}
+_SMALLEST_SPLIT = 4 << 20
 
 
 def held_out(model: str) -> Column:
@@ -48,12 +52,21 @@ class Corpus:
     def __getitem__(self, name: str) -> DataFrame:
         return self._spark.read.options(**STRICT_READ).parquet(f"{self._folder}/{name}.parquet")
 
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The documents, dealt over all cores if their files are too small for Spark to do so."""
+        docs, n_cores = self["documents"], self._spark.sparkContext.defaultParallelism
+        table = Folder(self._spark, f"{self._folder}/documents.parquet")
+        if len(docs.inputFiles()) >= n_cores or table.size() >= n_cores * _SMALLEST_SPLIT:
+            return docs
+        return materialize(docs.repartition(n_cores), "documents")
+
     def language_dictionaries(self) -> dict[str, bytes]:
-        return language.train_dictionaries(self["documents"].where(~held_out("language")))
+        return language.train_dictionaries(self.documents.where(~held_out("language")))
 
     def quality_model(self) -> LinearModel:
-        return quality.train_quality(self["documents"], self["labels"].where(~held_out("quality")))
+        return quality.train_quality(self.documents, self["labels"].where(~held_out("quality")))
 
     def toxicity_model(self) -> LinearModel:
         labels = self["labels"].where(~held_out("toxicity"))
-        return toxicity.train_toxicity(self["documents"], labels)
+        return toxicity.train_toxicity(self.documents, labels)

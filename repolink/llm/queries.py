@@ -30,7 +30,7 @@ NEAREST_VECTORS_SQL = (_SQL / "nearest_vectors.sql").read_text("utf-8")
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, in hex, and its group within 3 bits."""
-    groups = simhash.near_duplicate_groups(Corpus(spark, folder)["documents"])
+    groups = simhash.near_duplicate_groups(Corpus(spark, folder).documents)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -45,14 +45,14 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeliest language and its margin, learned from four fifths of them."""
     corpus = Corpus(spark, folder)
-    guesses = language.identify_languages(corpus["documents"], corpus.language_dictionaries())
+    guesses = language.identify_languages(corpus.documents, corpus.language_dictionaries())
     return guesses.select("doc_id", held_out("language"), "lang_pred", "score", "rejected")
 
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = tokenizer_file(spark, PIECE_MODEL, tokenizers)
-    encoded = pieces.encode_pieces(Corpus(spark, folder)["documents"], model, decode_again=True)
+    encoded = pieces.encode_pieces(Corpus(spark, folder).documents, model, decode_again=True)
     return encoded.select("doc_id", *piece_digests())
 
 
@@ -79,7 +79,7 @@ def token_file_round_trip(
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of which benchmark items."""
     corpus = Corpus(spark, folder)
-    return decontamination.find_contamination(corpus["documents"], corpus["benchmark"]).select(
+    return decontamination.find_contamination(corpus.documents, corpus["benchmark"]).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -113,12 +113,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, learned from four fifths of the labels."""
     corpus = Corpus(spark, folder)
-    scored = quality.score_quality(corpus["documents"], corpus.quality_model())
+    scored = quality.score_quality(corpus.documents, corpus.quality_model())
     return scored.select("doc_id", held_out("quality"), "score", "predicted")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from two thirds of the labels."""
     corpus = Corpus(spark, folder)
-    scored = toxicity.score_toxicity(corpus["documents"], corpus.toxicity_model())
+    scored = toxicity.score_toxicity(corpus.documents, corpus.toxicity_model())
     return scored.select("doc_id", held_out("toxicity"), "score", "predicted")
