@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus's documents, storing each result as Parquet for the next."""
-    docs = Corpus(spark, sf_dir)["documents"]
+    docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
