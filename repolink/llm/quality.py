@@ -46,7 +46,7 @@ def train_quality(
     labels: DataFrame,
     max_per_label: int = 10_000,
     grams: WordGrams = WordGrams(),
-    ftrl: Ftrl = Ftrl(alpha=2.0, beta=0.05, l1=0.01, l2=0.001),
+    ftrl: Ftrl = Ftrl(alpha=5.0, beta=0.01, l1=0.01, l2=0.001, passes=10),
 ) -> LinearModel:
     """Learn from the documents that ``labels`` (doc_id, quality) marks as good, 1, or poor, 0.
 
