@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+from repolink.llm.piece_model import USER_DEFINED, PieceModel
 
 _SPACE = b" "
 _SPACE_SYMBOL = "\N{LOWER ONE EIGHTH BLOCK}".encode()
@@ -57,13 +58,12 @@ class CharacterMap:
 class Normalizer:
     """Applies a model's character map and its rules for white space."""
 
-    def __init__(self, model: ModelProto):
-        self._spec = model.normalizer_spec
-        self._space_goes_last = model.trainer_spec.treat_whitespace_as_suffix
-        self._space = _SPACE_SYMBOL if self._spec.escape_whitespaces else _SPACE
-        compiled = self._spec.precompiled_charsmap
-        self._map = CharacterMap(compiled) if compiled else None
-        symbols = [each.piece.encode() for each in model.pieces if each.type == each.USER_DEFINED]
+    def __init__(self, model: PieceModel):
+        self._trims, self._adds_space = model.remove_extra_spaces, model.add_dummy_prefix
+        self._space_goes_last = model.space_as_suffix
+        self._space = _SPACE_SYMBOL if model.escape_spaces else _SPACE
+        self._map = CharacterMap(model.character_map) if model.character_map else None
+        symbols = [piece.spelling for piece in model.pieces if piece.kind == USER_DEFINED]
         longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
         self._symbol = re.compile(b"(?=(%b))" % longest_first) if symbols else None
 
@@ -75,23 +75,22 @@ class Normalizer:
         rewrites = self._rewrites(source, starts_char)
         text, origins = _apply(rewrites, source, origins) if rewrites else (source, origins)
 
-        trim = self._spec.remove_extra_whitespaces
-        first = _past_leading_spaces(source, rewrites) if trim else 0
+        first = _past_leading_spaces(source, rewrites) if self._trims else 0
         if first == len(source):
             return Aligned(b"", np.zeros(1, np.int32))
-        if trim:
+        if self._trims:
             text, origins = _squeeze_spaces(text, origins)
 
-        prefixed = self._spec.add_dummy_prefix and not self._space_goes_last
+        prefixed = self._adds_space and not self._space_goes_last
         if prefixed:
             text, origins = _SPACE + text, np.append(np.int32(first), origins)
         widths = np.where(np.frombuffer(text, np.uint8) == ord(_SPACE), len(self._space), 1)
         text = text.replace(_SPACE, self._space)
         origins = np.append(origins.repeat(widths), np.int32(len(source)))
-        if trim:
+        if self._trims:
             text = text.decode().rstrip(self._space.decode()).encode()
             origins = origins[: len(text) + 1]
-        if self._spec.add_dummy_prefix and not prefixed:
+        if self._adds_space and not prefixed:
             text, origins = text + self._space, np.pad(origins, (0, len(self._space)), "edge")
         return Aligned(text, origins)
 

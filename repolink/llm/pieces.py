@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from repolink.errors import InvalidSetting
 from repolink.llm.documents import bounds_of, once_per_worker, readable_text, text_slices
 from repolink.llm.normalizer import Aligned, Normalizer
+from repolink.llm.piece_model import BYTE, PieceModel
 from repolink.llm.word_cache import WordCache
 
 
@@ -37,17 +37,12 @@ class PieceCodec:
         if add_end_id and self._library.eos_id() < 0:
             raise InvalidSetting("the model has no end id")
         self._end_ids = np.array([self._library.eos_id()] * add_end_id, np.int32)
-        self._normalize = Normalizer(ModelProto.FromString(model))
-
-        plain = ModelProto.FromString(model)
-        as_it_is = NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False)
-        as_it_is.escape_whitespaces = plain.normalizer_spec.escape_whitespaces
-        plain.normalizer_spec.CopyFrom(as_it_is)
-        self._splitter = SentencePieceProcessor(model_proto=plain.SerializeToString())
-        self._widths = np.array(
-            [1 if entry.type == entry.BYTE else len(entry.piece.encode()) for entry in plain.pieces]
-        )
-        separable = _separable_pairs(plain)
+
+        parsed = PieceModel(model)
+        self._normalize = Normalizer(parsed)
+        self._splitter = SentencePieceProcessor(model_proto=parsed.for_normalized_text())
+        self._widths = np.array([1 if kind == BYTE else len(text) for text, kind in parsed.pieces])
+        separable = _separable_pairs(parsed)
         self._cache = WordCache(
             lambda words: self._splitter.encode(words, num_threads=1),
             lambda data: separable[_byte_pairs(data)],
@@ -130,18 +125,17 @@ def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
 
-def _separable_pairs(model: ModelProto) -> np.ndarray:
+def _separable_pairs(model: PieceModel) -> np.ndarray:
     """Mark the pairs of bytes between which a text can be cut without changing its pieces.
 
     Merging only ever forms pieces of the vocabulary, so it can't join two characters whose
     touching bytes are neighbours in no piece. Unigram scores and runs of unknown characters do
     reach across such a place, so texts are cut only for BPE models that know every byte.
     """
-    trainer = model.trainer_spec
-    if trainer.model_type != TrainerSpec.BPE or not trainer.byte_fallback:
+    if not (model.is_bpe and model.byte_fallback):
         return np.zeros(1 << 16, bool)
     separable = (np.arange(1 << 16) & 0xC0) != 0x80
     # 0xFF never occurs in UTF-8, so the pairs that it forms here don't matter.
-    spelled = b"\xff".join(entry.piece.encode() for entry in model.pieces)
+    spelled = b"\xff".join(piece.spelling for piece in model.pieces)
     separable[_byte_pairs(np.frombuffer(spelled, np.uint8))] = False
     return separable
