@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
+from repolink.llm import piece_model as spec
 from repolink.llm import pieces, queries
+from repolink.llm.piece_model import read_fields, write_fields
 from repolink.llm.pieces import PieceCodec
 from tests.llm.rows import ODD_DOCUMENTS, TRICKY_TEXTS, documents
 from tests.support import assert_rows, frame
@@ -23,23 +24,28 @@ VARIANTS = [
 def codecs(request, piece_model):
     """Our codec and the library, for the sample model with other normalisation settings."""
     rules, options = request.param
-    model = ModelProto.FromString(piece_model)
-    spec, trainer = model.normalizer_spec, model.trainer_spec
+    fields = list(read_fields(piece_model))
+    trainer = {spec.SPACE_AS_SUFFIX: "suffix" in options}
+    normalizer = {
+        spec.REMOVE_EXTRA_SPACES: "trim" in options,
+        spec.ADD_DUMMY_PREFIX: "no_prefix" not in options,
+    }
     if rules:
         compiled = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
-        spec.precompiled_charsmap = NormalizerSpec.FromString(compiled).precompiled_charsmap
-    spec.remove_extra_whitespaces = "trim" in options
-    spec.add_dummy_prefix = "no_prefix" not in options
-    trainer.treat_whitespace_as_suffix = "suffix" in options
+        normalizer[spec.CHARACTER_MAP] = dict(read_fields(compiled))[spec.CHARACTER_MAP]
     if "unigram" in options:
-        trainer.model_type = TrainerSpec.UNIGRAM
+        trainer[spec.MODEL_TYPE] = spec.UNIGRAM
     if "symbols" in options:
         for symbol in ("<sep>", "①①", "ﬁa"):
-            model.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+            piece = {spec.SPELLING: symbol.encode(), spec.KIND: spec.USER_DEFINED}
+            fields.append((spec.PIECES, write_fields(piece.items())))
     if "unknowns" in options:
-        trainer.byte_fallback = False
-        del model.pieces[3:259]
-    content = model.SerializeToString()
+        trainer[spec.BYTE_FALLBACK] = False
+        del fields[3:259]
+    # Settings that come later in the file override earlier ones.
+    fields.append((spec.TRAINER, write_fields(trainer.items())))
+    fields.append((spec.NORMALIZER, write_fields(normalizer.items())))
+    content = write_fields(fields)
     return PieceCodec(content, add_end_id=False), SentencePieceProcessor(model_proto=content)
 
 
@@ -48,8 +54,22 @@ def codecs(request, piece_model):
 def test_ids_and_spans_are_the_librarys(codecs, texts):
     codec, library = codecs
     for text, encoding in zip(texts, codec.encode([text.encode() for text in texts]), strict=True):
-        expected = library.encode_as_proto(text).pieces
-        assert list(zip(*encoding)) == [(piece.id, piece.begin, piece.end) for piece in expected]
+        expected = library.encode_as_offset_mapping(text.encode())
+        assert encoding.ids.tolist() == expected["ids"]
+        assert list(zip(encoding.begins, encoding.ends)) == expected["offsets"]
+
+
+def test_a_model_file_is_written_as_it_was_read(piece_model):
+    assert write_fields(read_fields(piece_model)) == piece_model
+    for _, message in read_fields(piece_model):
+        assert write_fields(read_fields(message)) == message
+
+
+def test_a_model_that_tests_itself_on_raw_text_can_be_used(piece_model):
+    sample = write_fields([(1, b"the"), (2, "\N{LOWER ONE EIGHTH BLOCK}the".encode())])
+    content = piece_model + write_fields([(4, write_fields([(1, sample)]))])
+    (encoding,) = PieceCodec(content, add_end_id=False).encode([b"the"])
+    assert encoding.ids.tolist() == SentencePieceProcessor(model_proto=content).encode("the")
 
 
 def test_spans_tile_the_source_bytes(piece_model):
