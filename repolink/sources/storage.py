@@ -8,13 +8,13 @@ an object store. An error that may pass fails its task, so that Spark tries agai
 It is never taken to mean that something is absent.
 """
 
+import io
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import batched, groupby
-from typing import IO
-from zipfile import BadZipFile, ZipFile
+from typing import IO, NamedTuple
+from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -25,11 +25,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from repolink.folders import open_store, qualified
 from repolink.functions.paths import can_exist
 from repolink.scaling import materialize, ship_package, union_all
+from repolink.sources.zip_members import Member, list_members, open_member
 
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 4 << 10
+_ARCHIVE_BUFFER = 64 << 10
+
+
+class _Entry(NamedTuple):
+    name: bytes
+    size: int = 0
+    is_folder: bool = False
+    member: Member | None = None
 
 
 def probe_dirs(paths: DataFrame, mount: str = "file:/") -> DataFrame:
@@ -79,8 +88,8 @@ def scan_files(locations: DataFrame) -> DataFrame:
     work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
     n_tasks = max(_n_cores(listing), work // _BYTES_PER_TASK)
     # Ranges keep an archive's files together, yet spread a huge one over many tasks.
-    spread = listing.repartitionByRange(n_tasks, "location", "name")
-    files = _read_files(spread.sortWithinPartitions("location"))
+    order = ["location", F.col("member")[Member._fields.index("offset")], "name"]
+    files = _read_files(listing.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order))
     path = F.make_valid_utf8(F.col("name").cast("string")).alias("path")
     return files.select(*locations.drop("location").columns, path, "content")
 
@@ -92,16 +101,16 @@ def _list_files(locations: DataFrame) -> DataFrame:
     """
     folders = locations.withColumns(
         {"name": F.lit(b""), "size": F.lit(0).cast("bigint"), "is_folder": F.lit(True)}
-    )
+    ).withColumn("member", F.lit(None).cast("array<bigint>"))
     schema = folders.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         children = (
-            folder | {"name": name, "size": size, "is_folder": is_folder}
+            folder | entry._asdict()
             for batch in batches
             for folder in batch.to_pylist()
-            for name, size, is_folder in _entries(folder["location"], folder["name"])
+            for entry in _entries(folder["location"], folder["name"])
         )
         for some_children in batched(children, 10_000):
             yield pa.RecordBatch.from_pylist(some_children, arrow_schema)
@@ -134,53 +143,52 @@ def _read_files(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(read_partition, schema)
 
 
-def _entries(location: str, prefix: bytes) -> Iterator[tuple[bytes, int, bool]]:
-    """The name and size of each thing in one folder, or in an archive, and if it is a folder."""
+def _entries(location: str, prefix: bytes) -> Iterator[_Entry]:
+    """Each file and folder in one folder, or each file of an archive."""
     file_system, top = open_store(location)
     if location.endswith(".zip"):
         with _open_archive(location) as archive:
-            members = (member for member in archive.infolist() if not member.is_dir())
-            yield from ((member.filename.encode(), member.file_size, False) for member in members)
+            for name, member in list_members(archive):
+                yield _Entry(name, member.size, member=member)
     elif file_system.type_name == "local":
         # Arrow would follow symbolic links, and fail on names that aren't UTF-8.
         for entry in os.scandir(os.path.join(top.encode(), prefix)):
             if entry.is_dir(follow_symlinks=False):
-                yield prefix + entry.name + b"/", 0, True
+                yield _Entry(prefix + entry.name + b"/", is_folder=True)
             elif entry.is_file(follow_symlinks=False):
-                yield prefix + entry.name, entry.stat().st_size, False
+                yield _Entry(prefix + entry.name, entry.stat().st_size)
     else:
         for entry in file_system.get_file_info(FileSelector(f"{top}/{prefix.decode()}")):
             name = prefix + entry.base_name.encode()
-            yield (name, entry.size, False) if entry.is_file else (name + b"/", 0, True)
+            yield _Entry(name, entry.size) if entry.is_file else _Entry(name + b"/", is_folder=True)
 
 
 def _read_location(location: str, rows: Iterator[dict]) -> Iterator[dict]:
     file_system, top = open_store(location)
     if location.endswith(".zip"):
         with _open_archive(location) as archive:
-            yield from _with_content(rows, lambda name: archive.open(name.decode()))
+            yield from _with_content(rows, lambda row: open_member(archive, Member(*row["member"])))
     elif file_system.type_name == "local":
-        yield from _with_content(rows, lambda name: open(os.path.join(top.encode(), name), "rb"))
+        folder = top.encode()
+        yield from _with_content(rows, lambda row: open(os.path.join(folder, row["name"]), "rb"))
     else:
         open_file = file_system.open_input_file
-        yield from _with_content(rows, lambda name: open_file(f"{top}/{name.decode()}"))
+        yield from _with_content(rows, lambda row: open_file(f"{top}/{row['name'].decode()}"))
 
 
-def _with_content(rows: Iterator[dict], open_file: Callable[[bytes], IO[bytes]]) -> Iterator[dict]:
+def _with_content(rows: Iterator[dict], open_file: Callable[[dict], IO[bytes]]) -> Iterator[dict]:
     for row in rows:
         try:
-            with open_file(row["name"]) as file:
+            with open_file(row) as file:
                 content = file.read()
         except (PermissionError, BadZipFile, zlib.error):
             content = None
         yield row | {"content": content}
 
 
-@contextmanager
-def _open_archive(location: str) -> Iterator[ZipFile]:
+def _open_archive(location: str) -> io.BufferedReader:
     file_system, path = open_store(location)
-    with file_system.open_input_file(path) as file, ZipFile(file) as archive:
-        yield archive
+    return io.BufferedReader(file_system.open_input_file(path), _ARCHIVE_BUFFER)
 
 
 def _n_cores(rows: DataFrame) -> int:

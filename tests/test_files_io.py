@@ -163,8 +163,8 @@ def test_folders_can_be_in_a_store_that_is_no_mount(tmp_path):
     (tmp_path / "tree/a/.b").write_bytes(b"text")
     store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
     with patch.object(storage, "open_store", return_value=(store, "tree")):
-        assert list(storage._entries("store:tree", b"")) == [(b"a/", 0, True)]
-        assert list(storage._entries("store:tree", b"a/")) == [(b"a/.b", 4, False)]
+        assert list(storage._entries("store:tree", b"")) == [(b"a/", 0, True, None)]
+        assert list(storage._entries("store:tree", b"a/")) == [(b"a/.b", 4, False, None)]
         (file,) = storage._read_location("store:tree", iter([{"name": b"a/.b"}]))
     assert file["content"] == b"text"
 
