@@ -6,12 +6,14 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# The state grows with the data, so it is kept on disk and saved as changes.
+# The state grows with the data, so it is kept on disk, tightly compressed, and saved as changes.
 ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.compression": "zstd",
+    "spark.sql.streaming.stateStore.compression.codec": "zstd",
 }
 ROWS_PER_PARTITION = 250_000
 

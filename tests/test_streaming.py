@@ -15,6 +15,7 @@ from tests.support import Stop, assert_rows, frame, spark_settings
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 DAY = timedelta(days=1)
+ZSTANDARD_MAGIC = b"\x28\xb5\x2f\xfd"
 
 
 def stop_after_storing(job, landing):
@@ -151,3 +152,4 @@ def test_state_is_on_disk_in_few_parts_and_the_session_stays(spark, make_snapsho
         assert spark.conf.getAll == before
     changelogs = list(tmp_path.glob("progress/state/0/*/1.changelog"))
     assert len(changelogs) == spark.sparkContext.defaultParallelism
+    assert all(changelog.read_bytes().startswith(ZSTANDARD_MAGIC) for changelog in changelogs)
