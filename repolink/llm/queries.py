@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repolink.llm import (
     decontamination,
     language,
+    packing,
     pieces,
     quality,
     search,
@@ -122,3 +123,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     scored = toxicity.score_toxicity(corpus.documents, corpus.toxicity_model())
     return scored.select("doc_id", held_out("toxicity"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of up to 1024 ids, and in which step."""
+    tokenizer = tokenizer_file(spark, BYTE_TOKENIZER, tokenizers)
+    sequences = packing.pack_documents(Corpus(spark, folder).documents, tokenizer, end_id=0)
+    placed = packing.list_pieces(sequences).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.join(packing.balance_steps(sequences), "sequence_id").select(
+        *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
+        *("window", "step", "device"),
+    )
