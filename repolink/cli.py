@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from datetime import datetime
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -17,6 +18,7 @@ from repolink.errors import InvalidInput, InvalidSetting, RepolinkError
 from repolink.jobs import ingest, link_sync, training
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.nightly import reconcile, reconcile_live
+from repolink.jobs.refresh_series import RefreshSeries, refresh_current_root
 from repolink.jobs.workspace import Run, Workspace
 from repolink.operators.forges import Forge, HashedForge, NamedForge
 from repolink.operators.rules import Rule
@@ -57,10 +59,11 @@ def override_file(path: str) -> dict[str, str]:
 
 SNAPSHOT = {"--snapshot": dict(required=True, help="folder of the input tables")}
 WORKSPACE = {"--workspace": dict(required=True, help="folder for plans, results and the log")}
+RUN_ID = {"--run-id": dict(required=True, help="names this run; repeat it to resume after a stop")}
 RUN = {
     **SNAPSHOT,
     **WORKSPACE,
-    "--run-id": dict(required=True, help="names this run; repeat it to resume after a stop"),
+    **RUN_ID,
     "--carry-over": dict(action="store_true", help="start from the links and docs of earlier runs"),
 }
 DRY_RUN = {"--dry-run": dict(action="store_true", help="only store the plan")}
@@ -80,6 +83,8 @@ LIVE = {
     "--placeholder": dict(default="?", help="how that database's client marks a bound value"),
 }
 DOC_ROOT = {"--doc-root": dict(required=True, help="folder of the documentation root's versions")}
+TREES = {"--trees": dict(help="a Parquet table of tree locations, to read due trees from storage")}
+SITES = {"--sites": dict(help="a serving folder, in which the result becomes the current edition")}
 DOCS = {
     "--module": dict(required=True, help="the tracker module that turns documentation on"),
     "--fallback-charsets": dict(type=lambda text: tuple(text.split()), help="in order, by spaces"),
@@ -126,6 +131,7 @@ def named_sync(spark: SparkSession, args: Namespace) -> None:
     | DRY_RUN
     | DOC_ROOT
     | DOCS
+    | TREES
     | {"--served": dict(help="a folder that serves the old root, to write the changes into")}
 )
 def refresh_docs(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +142,46 @@ def refresh_docs(spark: SparkSession, args: Namespace) -> None:
     elif args.served:
         refresh.serve(args.served).groupBy("change", "reason").count().show()
     else:
-        refresh.publish()
+        refresh.finish()
+
+
+@command(
+    SNAPSHOT
+    | WORKSPACE
+    | RUN_ID
+    | DOC_ROOT
+    | DOCS
+    | TREES
+    | {"--sites": SITES["--sites"] | dict(required=True)}
+)
+def serve_docs(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the current root, anew if another run comes first, and serve it as an edition."""
+    refresh = refresh_current_root(*_run_on_snapshot(spark, args), _settings(STANDARD_DOCS, args))
+    print(f"edition {refresh.serve_edition(args.sites)} is being served")
+
+
+@command(
+    SNAPSHOT
+    | WORKSPACE
+    | RUN_ID
+    | DOC_ROOT
+    | DOCS
+    | TREES
+    | RESULT
+    | {
+        "--cutoff": dict(
+            action="append",
+            required=True,
+            type=datetime.fromisoformat,
+            help="a time such as 2024-11-01T00:00Z; give one per missed night",
+        )
+    }
+)
+def replay_docs(spark: SparkSession, args: Namespace) -> None:
+    """Refresh once for the tags seen before each cutoff, and then for all of them."""
+    settings = _settings(STANDARD_DOCS, args)
+    series = RefreshSeries(*_run_on_snapshot(spark, args), settings, args.cutoff)
+    _deliver(series.finish_all(), args)
 
 
 @command(RUN | DOC_ROOT | DOCS)
@@ -157,6 +202,8 @@ def requeue_docs(spark: SparkSession, args: Namespace) -> None:
     | SYNC
     | DOC_ROOT
     | DOCS
+    | TREES
+    | SITES
     | LIVE
     | {"--tracker": dict(help="with --connect: that database's JDBC URL or SQLite file")}
     | JDBC
@@ -168,9 +215,9 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
         raise InvalidSetting("a run on the live tracker needs both --connect and --tracker")
     if args.connect:
         live = _database(spark, args, args.tracker), TrackerDatabase(args.connect, args.placeholder)
-        reconcile_live(*_run_on_snapshot(spark, args), *settings, *live)
+        reconcile_live(*_run_on_snapshot(spark, args), *settings, *live, args.sites)
     else:
-        reconcile(*_run_on_snapshot(spark, args), *settings)
+        reconcile(*_run_on_snapshot(spark, args), *settings, args.sites)
 
 
 @command(
@@ -276,6 +323,7 @@ def import_docs(spark: SparkSession, args: Namespace) -> None:
     SNAPSHOT
     | HASHED_ROOT
     | {"--mount": dict(default="file:/", help="where executors find the top of that storage")}
+    | {"--root": dict(action="append", default=[], help="a further path that must be mounted")}
 )
 def probe_storage(spark: SparkSession, args: Namespace) -> None:
     """Add a directory inventory to a snapshot, by testing its links' and forges' paths."""
@@ -285,7 +333,7 @@ def probe_storage(spark: SparkSession, args: Namespace) -> None:
         for forge_type, table in ((HashedForge, "hashed_repos"), (NamedForge, "named_export"))
         if snapshot.optional(table) is not None
     ]
-    ingest.probe_storage(snapshot, forges, args.mount)
+    ingest.probe_storage(snapshot, forges, args.mount, [args.hashed_root, *args.root])
 
 
 @command(
@@ -337,7 +385,7 @@ def _sync(spark: SparkSession, args: Namespace, forge_type: type[Forge]) -> None
     run, snapshot = _run_on_snapshot(spark, args)
     forge = forge_type(snapshot, _settings(STANDARD_SYNC, args))
     if args.dry_run:
-        link_sync.store_sync_plan(run, forge).groupBy("action", "reason").count().show()
+        link_sync.store_sync_plan(run, forge).rows.groupBy("action", "reason").count().show()
     elif args.connect:
         link_sync.sync_database(run, forge, TrackerDatabase(args.connect, args.placeholder))
     else:
@@ -358,9 +406,16 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _run_on_snapshot(spark: SparkSession, args: Namespace) -> tuple[Run, Snapshot]:
-    run = Run(Workspace(spark, args.workspace, getattr(args, "doc_root", None)), args.run_id)
+    given = vars(args)
+    run = Run(Workspace(spark, args.workspace, given.get("doc_root")), args.run_id)
     snapshot = Snapshot(spark, args.snapshot)
-    return run, run.carry_over(snapshot) if args.carry_over else snapshot
+    if given.get("trees"):
+        locations = read_checked(spark, args.trees, ingest.TREE_LOCATIONS)
+        snapshot = snapshot.replacing(tree_locations=locations)
+    if given.get("carry_over"):
+        carry_over = run.carry_over if "doc_root" in given else run.carry_over_links
+        snapshot = carry_over(snapshot)
+    return run, snapshot
 
 
 def _settings[S: (SyncSettings, DocSettings)](standard: S, args: Namespace) -> S:

@@ -15,3 +15,14 @@ class InvalidSetting(RepolinkError, ValueError):
 
 class RunRefused(RepolinkError):
     """A plan would delete a larger share of a table than the settings allow."""
+
+
+class CommitConflict(RepolinkError):
+    """Another run has committed since this one began, so its work is based on an old version."""
+
+
+def refuse_above(limit: float, n_deleted: int, n_stock: int, job: str) -> None:
+    """Raise ``RunRefused`` if a job would delete a larger share of the stock than the limit."""
+    share = n_deleted / n_stock if n_stock else 0
+    if share > limit:
+        raise RunRefused(f"{job} would delete {share:.1%}, which is too much")

@@ -60,12 +60,16 @@ class Folder:
         """The bytes of all files at or below this path."""
         return self._fs.getContentSummary(self._location).getLength()
 
-    def create(self) -> None:
-        """Make the folder, which must not exist yet."""
-        if self._fs.exists(self._location):
+    def create(self, exist_ok: bool = False) -> None:
+        """Make the folder, which must not exist yet unless that is allowed."""
+        if not exist_ok and self._fs.exists(self._location):
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._location)
 
+    def move(self, path: str) -> None:
+        """Give the folder another path. It never replaces a folder that holds anything."""
+        self._fs.rename(self._location, self._to_hadoop(path))
+
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this one."""
         return self._fs.exists(self._to_hadoop(f"{self.path}/{relative_path}"))

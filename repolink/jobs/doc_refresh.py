@@ -4,24 +4,44 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolink.errors import refuse_above
+from repolink.folders import Folder, qualified
 from repolink.jobs.workspace import Run
 from repolink.operators.files import TREE, conversion_problem
 from repolink.operators.rules import check_rules
 from repolink.operators.targets import orphan_docs
 from repolink.plans import audit, guard, publishing
-from repolink.plans.docs import PURGE, build_orders, manifest_orders, plan_refresh, purged_entries
+from repolink.plans.docs import (
+    DOC_ACTIONS,
+    PURGE,
+    build_orders,
+    due_builds,
+    manifest_orders,
+    plan_refresh,
+    purged_entries,
+)
 from repolink.plans.work_trees import prepare_work_trees
-from repolink.scaling import side_by_side
+from repolink.scaling import anti_join, materialize, semi_join, side_by_side
+from repolink.scaling.observing import Measured
 from repolink.settings import DocSettings
 from repolink.sinks.doc_root import RootVersion
+from repolink.sinks.editions import ServingFolder
 from repolink.sinks.storage import update_files
 from repolink.sinks.tables import Rows
-from repolink.sources.published import MARKER_FILE, published_entries, published_markers
+from repolink.sources.published import (
+    MARKER_FILE,
+    all_entries,
+    entry_files,
+    published_entries,
+    published_markers,
+)
 from repolink.sources.snapshot import Snapshot
+from repolink.sources.storage import scan_files
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +52,8 @@ class DocRefresh:
     """The steps of a refresh. Each property stores its table once, after those that it needs.
 
     ``plan`` is a dry run, and ``work_trees`` stops after the text work. Of the properties, only
-    ``root`` changes what is published.
+    ``root`` changes what is published. Rows are counted while they are stored, so the guard starts
+    no job, unless the run is resumed.
     """
 
     def __init__(self, run: Run, snapshot: Snapshot, settings: DocSettings):
@@ -41,62 +62,72 @@ class DocRefresh:
         self.settings = settings
         check_rules(snapshot.spark, settings.rules)
         run.pin(audit.DOCS_JOB, snapshot, replace(settings, max_purge_fraction=1))
+        self._docs, root = run.workspace.docs, snapshot.stored_root
+        self._parent = root.number if root else self._docs.begin(run.id)
 
-    @cached_property
+    @property
     def published(self) -> DataFrame:
         """The root's entries and markers before this run."""
-        return self._store("old_markers", lambda: published_markers(self.snapshot))
+        return self._published.rows
 
-    @cached_property
+    @property
     def plan(self) -> DataFrame:
         """The action for every target and every published entry."""
-        return self._store(
-            "doc_plans", lambda: plan_refresh(self.snapshot, self.settings, self.published)
-        )
+        return self._plan.rows
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The files to build from. With ``tree_locations``, just the due trees are read in."""
+        locations = self.snapshot.optional("tree_locations")
+        if locations is None:
+            return self.snapshot["repo_files"]
+        due = semi_join(locations, due_builds(self.plan), TREE)
+        return self._store("due_files", lambda: scan_files(due.distinct()))
 
     @cached_property
     def orders(self) -> DataFrame:
         """One order per project that is due."""
-        return self._store("build_orders", lambda: build_orders(self.plan, self._files))
+        return self._store("build_orders", lambda: build_orders(self.plan, self.files))
 
     @cached_property
     def manifest_orders(self) -> DataFrame:
         """The arguments of each ordered manifest build."""
         charsets = self.settings.fallback_charsets
         return self._store(
-            "manifest_orders", lambda: manifest_orders(self.orders, self._files, charsets)
+            "manifest_orders", lambda: manifest_orders(self.orders, self.files, charsets)
         )
 
     @cached_property
     def work_trees(self) -> DataFrame:
         """The edited trees of the ordered projects."""
         return self._store(
-            "work_trees", lambda: prepare_work_trees(self.orders, self._files, self.settings)
+            "work_trees", lambda: prepare_work_trees(self.orders, self.files, self.settings)
         )
 
-    @cached_property
+    @property
     def results(self) -> DataFrame:
         """Whether each order's build succeeded."""
-        return self._store(
-            "build_results", lambda: publishing.build_results(self.orders, self.work_trees)
-        )
+        return self._results.rows
 
     @cached_property
     def root(self) -> RootVersion:
-        """The new documentation root, if the plan passes the guard.
+        """The new documentation root, if the plan passes the guard and no other run came first.
 
         Sites and their marker files are one version of it, so neither shows without the other.
         """
-        spark = self.snapshot.spark
-        plan = self.plan
-        side_by_side(spark, [lambda: self._check(plan), lambda: self.orders])
-        results, _ = side_by_side(spark, [lambda: self.results, lambda: self.manifest_orders])
-        old_root, purged = self.snapshot["doc_files"], purged_entries(plan)
-        return self._commit_root(
-            audit.DOCS_JOB,
-            self._changed_entries,
-            lambda: publishing.publish_docs(old_root, purged, results, self.work_trees),
-        )
+        self._docs.check_turn(self.run.label(audit.DOCS_JOB), self._parent)
+        self._check_purges(self._plan.values[PURGE])
+        logger.info("run %s, documentation: %s", self.run.id, self._plan.values)
+        steps = [lambda: self._results, lambda: self.manifest_orders]
+        (results, counts), _ = side_by_side(self.orders.sparkSession, steps)
+
+        def new_files() -> DataFrame:
+            rebuilt = publishing.rebuilt_entries(results)
+            surviving = anti_join(rebuilt, purged_entries(self.plan), "identifier")
+            old = entry_files(self.snapshot, surviving)
+            return publishing.publish_docs(old, results, self.work_trees, counts["nested"] > 0)
+
+        return self._commit_root(audit.DOCS_JOB, self._changed_entries, new_files, counts["built"])
 
     def report_unconverted(self) -> DataFrame:
         """Store which files of the work trees could not be converted, and why."""
@@ -107,32 +138,77 @@ class DocRefresh:
         """One project's work tree. Parquet's statistics let the read skip other projects' pages."""
         return self.work_trees.where(F.col("identifier") == identifier)
 
-    def publish(self) -> DataFrame:
-        """Run the whole refresh, and return every file of the new documentation root.
+    def finish(self) -> RootVersion:
+        """Run the whole refresh: commit the new root, and then store its reports and its log.
 
         Raises:
             InvalidInput: An input can't be read or is malformed.
             RunRefused: The plan, which stays stored, purges too large a share of the entries.
+            CommitConflict: Another run has changed the root since this one began.
         """
-        files = self.root.doc_files
-        reports = [lambda: self.commit_markers(self.results), self.report_unconverted]
-        side_by_side(self.snapshot.spark, reports)
+        root = self.root
         entries = audit.doc_entries(self.plan).unionByName(audit.failure_entries(self.results))
-        self.run.log(audit.DOCS_JOB, entries)
-        return files
+        reports = [
+            lambda: self.commit_markers(self.results),
+            self.report_unconverted,
+            self._report_counts,
+            lambda: self.run.log(audit.DOCS_JOB, entries),
+        ]
+        side_by_side(self.snapshot.spark, reports)
+        return root
+
+    def publish(self) -> DataFrame:
+        """``finish``, and return every file of the new documentation root."""
+        return self.finish().doc_files
+
+    def outcomes(self) -> DataFrame:
+        """Each identifier that the run purged, built or failed to build, with its entry now."""
+        after = published_entries(self.snapshot.with_root(self.root))
+        return publishing.run_outcomes(self.plan, self.results, after)
+
+    def serve_edition(self, folder: str) -> int:
+        """``finish``, make the root a serving folder's current edition, and return its number."""
+        self.finish()
+        served = ServingFolder(self.snapshot.spark, folder)
+        return served.publish(self._docs, self.settings.max_purge_fraction)
 
     def serve(self, folder: str) -> DataFrame:
-        """Publish, and then write what changed into the folder that serves the old root.
+        """``finish``, and then write what changed into a folder that serves the root in place.
+
+        The workspace remembers which version the folder last held in full, so what an earlier run
+        left unwritten is written now. No other entry is touched.
 
-        Returns the stored account of ``update_files`` for the rebuilt and the purged entries.
-        No other entry is touched.
+        Returns the stored account of ``update_files`` for the entries that differ.
         """
-        roots = self.snapshot["doc_files"], self.publish()
-        old, new = (publishing.files_of(root, self._changed_entries) for root in roots)
-        return self._store("served_files", lambda: update_files(old, new, folder))
+        spark, stored_root = self.snapshot.spark, self.snapshot.stored_root
+        name = sha256(qualified(spark, folder).encode()).hexdigest()
+        history = Folder(spark, f"{self.run.workspace.folder}/served_versions/{name}")
+        own_start = stored_root.number if stored_root else 0
+        last_served = max(map(int, history.names()), default=own_start)
+        history.mark(str(last_served))
+        before = self.snapshot.with_root(self._docs.version(last_served))
+        after = self.snapshot.with_root(self.finish())
+
+        def update() -> DataFrame:
+            entries = self._changed_entries
+            if last_served != own_start:
+                entries = publishing.differing_entries(all_entries(before), all_entries(after))
+            entries = materialize(entries, "entries")
+            return update_files(entry_files(before, entries), entry_files(after, entries), folder)
+
+        blocked = F.count_if(F.col("reason").isin("in_the_way", "held_back"))
+        account, counts = self._store_measured("served_files", update, blocked=blocked)
+        if not counts["blocked"]:
+            history.mark(str(self.root.number))
+        return account
 
     def commit_markers(self, results: DataFrame) -> DataFrame:
-        """Store the marker table with successful builds merged in and purged entries dropped."""
+        """Store the marker table with successful builds merged in and purged entries dropped.
+
+        Raises:
+            CommitConflict: Another run has moved markers since this one read them.
+        """
+        self._docs.check_turn(self.run.label(audit.DOCS_JOB), self._parent)
         merged = publishing.commit_markers(self.published, purged_entries(self.plan), results)
         return self._store("markers", merged)
 
@@ -141,10 +217,11 @@ class DocRefresh:
         projects, links = self.snapshot["tracker_projects"], self.snapshot["repo_links"]
         entries = published_entries(self.snapshot)
         orphans = orphan_docs(entries, projects, links, self.settings.module)
-        orphans = self.run.store("purges", PURGE, orphans)
+        orphans, counts = self.run.store_measured("purges", PURGE, orphans, {"n": F.count("*")})
+        self._check_purges(counts["n"])
+        nothing = self.snapshot.spark.createDataFrame([], "path string, content binary").limit(0)
+        self._commit_root(PURGE, orphans, lambda: nothing, 0)
         plan = orphans.withColumns({"action": F.lit(PURGE), "tag": F.lit(None).cast("string")})
-        self._check(plan)
-        self._commit_root(PURGE, orphans, lambda: self.snapshot["doc_files"].limit(0))
         self.run.log(PURGE, audit.doc_entries(plan))
         return orphans
 
@@ -154,29 +231,67 @@ class DocRefresh:
         Older tools wrote the marker before they built, so their failures are never retried.
         """
         files, times = self.snapshot["doc_files"], self.snapshot["doc_file_times"]
-        unfinished = publishing.unfinished_sites(self.plan, files, times)
-        requeued = self.run.store("requeued", REQUEUE, unfinished)
-        unmarked = publishing.files_of(files, requeued).where(F.col("inner_path") != MARKER_FILE)
-        self._commit_root(REQUEUE, requeued, lambda: unmarked)
-        return requeued
+        sites = publishing.unfinished_sites(self.plan, files, times)
+        sites, counts = self.run.store_measured("requeued", REQUEUE, sites, {"n": F.count("*")})
 
-    @property
-    def _files(self) -> DataFrame:
-        return self.snapshot["repo_files"]
+        def unmarked() -> DataFrame:
+            return entry_files(self.snapshot, sites).where(F.col("inner_path") != MARKER_FILE)
+
+        self._commit_root(REQUEUE, sites, unmarked, counts["n"])
+        return sites
+
+    @cached_property
+    def _published(self) -> Measured:
+        return self._store_measured(
+            "old_markers", lambda: published_markers(self.snapshot), n=F.count("*")
+        )
+
+    @cached_property
+    def _plan(self) -> Measured:
+        return self._store_measured(
+            "doc_plans",
+            lambda: plan_refresh(self.snapshot, self.settings, self.published),
+            **guard.counts_of("action", DOC_ACTIONS),
+        )
+
+    @cached_property
+    def _results(self) -> Measured:
+        succeeded = F.col("succeeded")
+        return self._store_measured(
+            "build_results",
+            lambda: publishing.build_results(self.orders, self.work_trees),
+            built=F.count_if(succeeded),
+            failed=F.count_if(~succeeded),
+            nested=F.count_if(succeeded & publishing.is_nested()),
+        )
 
     @property
     def _changed_entries(self) -> DataFrame:
         return purged_entries(self.plan).union(publishing.rebuilt_entries(self.results))
 
     def _commit_root(
-        self, job: str, changed: DataFrame, files: Callable[[], DataFrame]
+        self, job: str, changed: DataFrame, files: Callable[[], DataFrame], n_entries: int
     ) -> RootVersion:
-        return self.run.workspace.docs.commit(self.run.label(job), self.snapshot, changed, files)
-
-    def _check(self, plan: DataFrame) -> None:
-        counts = guard.refresh_counts(plan, self.published, self.settings.max_purge_fraction)
-        summary = guard.enforce(counts, "the documentation refresh")
-        logger.info("run %s, documentation: %s", self.run.id, summary)
+        if not self.snapshot.stored_root:
+            n_entries += self._published.values["n"]
+        label = self.run.label(job)
+        return self._docs.commit(label, self._parent, self.snapshot, changed, files, n_entries)
+
+    def _check_purges(self, n_purged: int) -> None:
+        limit, n_entries = self.settings.max_purge_fraction, self._published.values["n"]
+        refuse_above(limit, n_purged, n_entries, "the documentation refresh")
+
+    def _report_counts(self) -> DataFrame:
+        counts = {"purged": self._plan.values[PURGE], **self._results.values}
+        rows = [
+            F.struct(F.lit(self.run.id), F.lit(outcome), F.lit(counts[outcome]).cast("bigint"))
+            for outcome in ("purged", "built", "failed")
+        ]
+        listed = self.snapshot.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        return self._store("outcome_counts", listed.toDF("run_id", "outcome", "n"))
 
     def _store(self, table: str, rows: Rows) -> DataFrame:
         return self.run.store(table, audit.DOCS_JOB, rows)
+
+    def _store_measured(self, table: str, rows: Rows, **metrics: Column) -> Measured:
+        return self.run.store_measured(table, audit.DOCS_JOB, rows, metrics)

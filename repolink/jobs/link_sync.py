@@ -8,11 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolink.errors import refuse_above
 from repolink.jobs.workspace import Run
 from repolink.operators.forges import Forge, NamedForge
 from repolink.plans import audit, guard
-from repolink.plans.links import apply_link_plan, plan_sync
+from repolink.plans.links import LINK_REASONS, apply_link_plan, link_stock, plan_sync
 from repolink.scaling import side_by_side
+from repolink.scaling.observing import Measured
 from repolink.sinks.database import Applied, TrackerDatabase
 from repolink.sources.named_export import count_copies
 
@@ -34,15 +36,16 @@ def store_export(run: Run, export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(side_by_side(export.sparkSession, writes))
 
 
-def store_sync_plan(run: Run, forge: Forge) -> DataFrame:
-    """A dry run. ``sync_links`` under the same run id later applies exactly this plan."""
+def store_sync_plan(run: Run, forge: Forge) -> Measured:
+    """A dry run, counted by reason. ``sync_links`` under the same run id applies just this plan."""
     # The limit isn't pinned, so that a refused plan can be looked at and then let through.
     run.pin(forge.label, forge.snapshot, replace(forge.settings, max_delete_fraction=1))
-    return run.store("link_plans", forge.label, lambda: plan_sync(forge))
+    counts = guard.counts_of("reason", LINK_REASONS)
+    return run.store_measured("link_plans", forge.label, lambda: plan_sync(forge), counts)
 
 
-def approved_plan(run: Run, forge: Forge) -> DataFrame:
-    """The run's stored plan, once it has passed the guard.
+def approved_plan(run: Run, forge: Forge) -> tuple[DataFrame, int]:
+    """The run's stored plan, once it has passed the guard, and the highest id of any link.
 
     Raises:
         InvalidInput: An input can't be read or is malformed.
@@ -51,25 +54,26 @@ def approved_plan(run: Run, forge: Forge) -> DataFrame:
     if isinstance(forge, NamedForge):
         records, _ = store_export(run, forge.export)
         forge = NamedForge(forge.snapshot, forge.settings, records)
-    plan = store_sync_plan(run, forge)
-    limit = forge.settings.max_delete_fraction
-    counts = guard.sync_counts(plan, forge.snapshot["repo_links"], limit)
-    summary = guard.enforce(counts, f"the {forge.label} sync")
-    logger.info("run %s, %s sync: %s", run.id, forge.label, summary)
-    return plan
+    links, job = forge.snapshot["repo_links"], f"the {forge.label} sync"
+    steps = [partial(store_sync_plan, run, forge), partial(link_stock, links)]
+    (plan, counts), (n_links, highest_id) = side_by_side(links.sparkSession, steps)
+    n_deleted = counts["broken"] + counts["mislinked"]
+    refuse_above(forge.settings.max_delete_fraction, n_deleted, n_links, job)
+    logger.info("run %s, %s: %s", run.id, job, counts)
+    return plan, highest_id
 
 
 def sync_links(run: Run, forge: Forge) -> SyncResult:
     """Apply the approved plan by writing the next version of the workspace's link table."""
-    plan, before = approved_plan(run, forge), forge.snapshot["repo_links"]
-    after = run.store("links", forge.label, lambda: apply_link_plan(before, plan))
+    (plan, highest_id), before = approved_plan(run, forge), forge.snapshot["repo_links"]
+    after = run.store("links", forge.label, lambda: apply_link_plan(before, plan, highest_id))
     run.log(forge.label, audit.link_entries(plan))
     return SyncResult(plan, after)
 
 
 def sync_database(run: Run, forge: Forge, database: TrackerDatabase) -> Applied:
     """Apply the approved plan to the tracker's live database."""
-    plan = approved_plan(run, forge)
+    plan, _ = approved_plan(run, forge)
     # Sent again after a later sync, a finished plan could put back what that one deleted.
     if run.workspace.log.has(run.label(forge.label)):
         return Applied(deleted=0, inserted=0)

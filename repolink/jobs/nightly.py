@@ -19,10 +19,13 @@ from repolink.sources.published import published_markers
 from repolink.sources.snapshot import Snapshot
 
 
-def reconcile(run: Run, snapshot: Snapshot, sync: SyncSettings, docs: DocSettings) -> DataFrame:
+def reconcile(
+    run: Run, snapshot: Snapshot, sync: SyncSettings, docs: DocSettings, sites: str | None = None
+) -> DataFrame:
     """Run the hashed sync, the named sync and the refresh, each on the links left before it.
 
-    A job that fails or is refused stops the later ones.
+    A job that fails or is refused stops the later ones. If ``sites`` names a serving folder, the
+    new documentation then becomes its current edition.
 
     Returns:
         The documentation plan's identifier, action, tag and root_url, with ``linked_by``, the
@@ -35,8 +38,7 @@ def reconcile(run: Run, snapshot: Snapshot, sync: SyncSettings, docs: DocSetting
         stamp = {"turn": F.lit(turn), "sync": F.lit(forge_type.label)}
         attached.append(new_link_rows(plan).withColumns(stamp))
 
-    refresh = DocRefresh(run, snapshot, docs)
-    refresh.publish()
+    refresh = _refresh(run, snapshot, docs, sites)
 
     # A sync links only projects that have no link, so the last sync to do so made the only one.
     makers = union_all(attached).groupBy("project_id").agg(F.max_by("sync", "turn").alias("sync"))
@@ -62,6 +64,7 @@ def reconcile_live(
     docs: DocSettings,
     source: Database,
     target: TrackerDatabase,
+    sites: str | None = None,
 ) -> DataFrame:
     """The same run on the tracker's live database, of which only the links are changed.
 
@@ -82,9 +85,7 @@ def reconcile_live(
         links = run.store("repo_links", forge_type.label, partial(tracker_links, source))
         snapshot = snapshot.replacing(repo_links=links)
 
-    refresh = DocRefresh(run, snapshot, docs)
-    refresh.publish()
-    markers = published_markers(snapshot.replacing(**refresh.root._asdict()))
+    markers = published_markers(snapshot.with_root(_refresh(run, snapshot, docs, sites).root))
     changes = _link_changes(before, snapshot["repo_links"])
     counts = ["n_links", "n_added", "n_removed"]
     return (
@@ -98,6 +99,15 @@ def reconcile_live(
     )
 
 
+def _refresh(run: Run, snapshot: Snapshot, docs: DocSettings, sites: str | None) -> DocRefresh:
+    refresh = DocRefresh(run, snapshot, docs)
+    if sites:
+        refresh.serve_edition(sites)
+    else:
+        refresh.finish()
+    return refresh
+
+
 def _link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each project's ``n_added`` and ``n_removed`` links. The database never reuses an id."""
     old = before.select("id", "project_id", F.lit(True).alias("was_there"))

@@ -7,6 +7,7 @@ harm there, it may delete any share of the links and entries.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.link_sync import sync_links
@@ -15,7 +16,9 @@ from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
 from repolink.plans.docs import build_orders
 from repolink.plans.publishing import build_results
+from repolink.scaling import scratch_path
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
+from repolink.sinks.editions import ServingFolder
 from repolink.sources.snapshot import Snapshot
 
 TRIAL_SYNC = replace(STANDARD_SYNC, max_delete_fraction=1.0)
@@ -41,6 +44,22 @@ def doc_refresh(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS
     return _refresh(spark, folder, docs).publish()
 
 
+def serve_site_versions(
+    spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS
+) -> DataFrame:
+    """The files that a web server reaches before a refresh, in edition 1, and after it, in 2.
+
+    Both are read back at the end. ``written_in`` shows which sites the second edition took over.
+    """
+    run, snapshot, sites = Run.trial(spark), Snapshot(spark, folder), scratch_path(spark, "sites")
+    run.workspace.docs.take_in("before", snapshot)
+    served = ServingFolder(spark, sites)
+    old = served.publish(run.workspace.docs, docs.max_purge_fraction)
+    new = DocRefresh(run, run.carry_over(snapshot), docs).serve_edition(sites)
+    sizes = {"n_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+    return served.read(old, new).withColumns(sizes).drop("content")
+
+
 def prepare_docs(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
     """The transcoded and edited work tree of every project that is due for a build."""
     refresh = _refresh(spark, folder, docs)

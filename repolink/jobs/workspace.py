@@ -16,6 +16,7 @@ from repolink.plans.links import LINK_PLAN
 from repolink.plans.publishing import BUILD_RESULTS, MARKERS, REQUEUED
 from repolink.plans.work_trees import WORK_TREES
 from repolink.scaling import scratch_path
+from repolink.scaling.observing import Measured, Metrics
 from repolink.sinks.doc_root import DocRoot
 from repolink.sinks.tables import AppendTable, Rows, VersionedTable
 from repolink.sources.databases import TRACKER_TABLES
@@ -39,12 +40,14 @@ TABLES = {
     # The documentation refresh, in the order in which it writes them.
     "old_markers": "identifier string, tag string",
     "doc_plans": DOC_PLAN,
+    "due_files": "root_url string, tag string, origin string, path string, content binary",
     "build_orders": BUILD_ORDERS,
     "manifest_orders": MANIFEST_ORDERS,
     "work_trees": WORK_TREES,
     "unconverted_files": "root_url string, tag string, path string, problem string",
     "build_results": BUILD_RESULTS,
     "markers": MARKERS,
+    "outcome_counts": "run_id string, outcome string, n bigint",
     # Results of steps that are run on their own.
     "published": PUBLISHED,
     "requeued": REQUEUED,
@@ -122,7 +125,9 @@ class Run:
     def pin(self, job: str, snapshot: Snapshot, settings: object) -> None:
         """Tie a job to its inputs, so that a stored plan is never applied to any others."""
         link_files = sorted(snapshot["repo_links"].inputFiles())
-        fingerprint = sha256(repr((snapshot.folder, link_files, settings)).encode()).hexdigest()
+        root = snapshot.stored_root and snapshot.stored_root.number
+        inputs = repr((snapshot.folder, link_files, root, settings))
+        fingerprint = sha256(inputs.encode()).hexdigest()
         pins = Folder(self.workspace.spark, f"{self.workspace.folder}/runs/{self.id}.{job}")
         if pins.names() not in ([], [fingerprint]):
             raise InvalidSetting(f"run {self.id} began with other inputs or settings; use a new id")
@@ -136,18 +141,24 @@ class Run:
         """Write a job's version of a table, unless this run has done so, and read it back."""
         return self.workspace.table(table).commit(self.label(job), rows)
 
+    def store_measured(self, table: str, job: str, rows: Rows, metrics: Metrics) -> Measured:
+        """The same, with metrics that are taken during the write."""
+        return self.workspace.table(table).commit_measured(self.label(job), rows, metrics)
+
     def log(self, job: str, entries: DataFrame) -> None:
         """Add a job's entries to the audit log, unless this run has done so."""
         stamped = entries.withColumns({"run_id": F.lit(self.id), "job": F.lit(job)})
         self.workspace.log.append(self.label(job), stamped)
 
-    def carry_over(self, snapshot: Snapshot) -> Snapshot:
-        """The snapshot, but with the links and documentation that earlier runs left, if any."""
+    def carry_over_links(self, snapshot: Snapshot) -> Snapshot:
+        """The snapshot, but with the links that earlier runs left, if any."""
         links = self.workspace.table("links").latest(self._is_from_another_run)
-        if links is not None:
-            snapshot = snapshot.replacing(repo_links=links.drop("old_id"))
-        root = self.workspace.docs.latest(self._is_from_another_run)
-        return snapshot.replacing(**root._asdict()) if root else snapshot
+        return snapshot if links is None else snapshot.replacing(repo_links=links.drop("old_id"))
+
+    def carry_over(self, snapshot: Snapshot) -> Snapshot:
+        """The same, and with the documentation root as it was stored when this run began."""
+        docs = self.workspace.docs
+        return self.carry_over_links(snapshot).with_root(docs.version(docs.begin(self.id)))
 
     def _is_from_another_run(self, label: str) -> bool:
         return not label.startswith(f"{self.id}.")

@@ -24,6 +24,7 @@ from repolink.operators.pools import Pools
 from repolink.scaling import (
     TASK_ROWS,
     materialize,
+    materialize_counted,
     semi_join,
     skew_join,
     union_all,
@@ -164,12 +165,12 @@ def _play_in_chunks(entries: DataFrame, task_rows: int) -> DataFrame:
             .withColumnRenamed("position", "guess")
             .withColumn("position", F.coalesce(F.sum("taken").over(earlier), zero))
         )
-        corrected = materialize(corrected.drop("count"), "starts")
-        wrong = corrected.where(F.col("guess") != F.col("position"))
-        if wrong.isEmpty():
+        is_wrong = F.col("guess") != F.col("position")
+        corrected, n_wrong = materialize_counted(corrected.drop("count"), "starts", is_wrong)
+        if not n_wrong:
             return semi_join(union_all(played), corrected, [*chunk, "last_pass"])
         next_pass = F.when(F.col("again"), number + 1).otherwise(F.col("last_pass"))
-        flagged = with_match_flag(corrected, wrong, chunk, "again")
+        flagged = with_match_flag(corrected, corrected.where(is_wrong), chunk, "again")
         starts = flagged.withColumn("last_pass", next_pass).drop("again", "guess")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolink.scaling import materialize, salted_join, union_all
+from repolink.scaling import materialize_counted, salted_join, union_all
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -15,9 +15,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass stores only the pairs that are new. A node reaches itself only through a cycle.
     """
     edges = edges.select("source", "target").distinct().withColumn("hops", F.lit(1))
-    edges = paths = frontier = materialize(edges, "edges")
-    n_edges = n_frontier = edges.count()
-    depth = 1
+    edges, n_edges = materialize_counted(edges, "edges")
+    paths, frontier, n_frontier, depth = edges, edges, n_edges, 1
     while n_frontier:
         steps, stride = (paths, depth) if n_frontier <= 2 * n_edges else (edges, 1)
         onward = steps.toDF("target", "next_target", "next_hops")
@@ -26,8 +25,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .groupBy("source", F.col("next_target").alias("target"))
             .agg(F.min(F.col("hops") + F.col("next_hops")).alias("hops"))
         )
-        found = materialize(longer.join(paths, ["source", "target"], "left_anti"), "paths")
-        paths, depth = union_all([paths, found]), depth + stride
-        frontier = found.where(F.col("hops") == depth)
-        n_frontier = frontier.count()
+        depth += stride
+        is_longest = F.col("hops") == depth
+        found = longer.join(paths, ["source", "target"], "left_anti")
+        found, n_frontier = materialize_counted(found, "paths", is_longest)
+        paths, frontier = union_all([paths, found]), found.where(is_longest)
     return paths

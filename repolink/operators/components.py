@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolink.scaling import TASK_ROWS, materialize, skew_join
+from repolink.scaling import TASK_ROWS, materialize, materialize_counted, skew_join
 
 
 class Groups(NamedTuple):
@@ -58,8 +58,8 @@ def label_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         contractions.append(leaders)
         for end in ("a", "b"):
             edges = skew_join(edges, leaders.toDF(end, f"leader_{end}"), end)
-        edges = materialize(_edges(edges, "leader_a", "leader_b"), "edges")
-        if edges.count() <= task_rows:
+        edges, n_edges = materialize_counted(_edges(edges, "leader_a", "leader_b"), "edges")
+        if n_edges <= task_rows:
             break
 
     labels = _union_find(edges)

@@ -64,31 +64,28 @@ def with_readable_flag(repos: DataFrame, dirs: DataFrame, path_column: str) -> D
 def mislinked_links(links: DataFrame, projects: DataFrame, repos: DataFrame) -> DataFrame:
     """Links that attach a repository to an existing project with another name.
 
-    Returns one row per link_id and path, with project_id, project_name and the ``lowest_name``
-    of the repositories at that path.
+    Returns one row per link_id and path, with project_id, project_name and a ``repo_name`` at
+    that path which differs from it: the lowest name there, or else the highest.
     """
     # Should a path have several names, one of its extremes differs from the project's name
     # whenever any does. Two names per path are thus enough, and links are never multiplied.
-    lowest, project_name = F.col("lowest_name"), F.col("project_name")
-    names = repos.groupBy("path").agg(
-        F.min("name").alias("lowest_name"), F.max("name").alias("highest_name")
-    )
+    names = repos.groupBy("path").agg(F.min("name").alias("lowest"), F.max("name").alias("highest"))
+    differing = (F.nullif(name, "project_name") for name in ("lowest", "highest"))
     linked = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
     return (
         skew_join(skew_join(link_paths(links), names, "path"), linked, "project_id")
-        .where((lowest != project_name) | (F.col("highest_name") != project_name))
-        .select("link_id", "path", "project_id", project_name, lowest)
+        .withColumn("repo_name", F.coalesce(*differing))
+        .dropna(subset=["project_name", "repo_name"])
+        .select("link_id", "path", "project_id", "project_name", "repo_name")
     )
 
 
-def with_repo_name(mislinked: DataFrame, repos: DataFrame) -> DataFrame:
-    """Add ``repo_name``: of the names at a mislinked path, the lowest that isn't the project's."""
+def two_lowest_names(repos: DataFrame) -> DataFrame:
+    """Each path with just those names, so that a ``repo_name`` is the lowest that differs."""
     in_order = Window.partitionBy("path").orderBy("name")
     # Spark keeps only two names per path before this shuffle, however many there are.
     numbered = repos.select("path", "name").distinct().withColumn("n", F.rank().over(in_order))
-    seconds = numbered.where(F.col("n") == 2).select("path", F.col("name").alias("second_name"))
-    name = F.coalesce(F.nullif("lowest_name", "project_name"), "second_name").alias("repo_name")
-    return skew_join(mislinked, seconds, "path", "left").select(*mislinked.columns, name)
+    return numbered.where(F.col("n") <= 2)
 
 
 def unlinked_repos(repos: DataFrame, links: DataFrame) -> DataFrame:

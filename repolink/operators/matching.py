@@ -20,6 +20,7 @@ from repolink.scaling import (
     TASK_ROWS,
     anti_join,
     materialize,
+    materialize_counted,
     semi_join,
     skew_join,
     union_all,
@@ -163,14 +164,15 @@ def _match_across_tasks(claims: DataFrame) -> DataFrame:
 
 def _search_layers(claims: DataFrame, seated: DataFrame) -> list[DataFrame]:
     """The claims by which each pool is first reached, grouped by distance from the unseated."""
-    layers = []
-    layer = materialize(skew_join(claims, seated, "project_id", "left_anti"), "layer")
-    while not layer.isEmpty():
+    layers, layer = [], skew_join(claims, seated, "project_id", "left_anti")
+    while True:
+        layer, n_claims = materialize_counted(layer, "layer")
+        if not n_claims:
+            return layers
         layers.append(layer)
         claims = materialize(anti_join(claims, layer, "pool"), "unreached")
         occupants = semi_join(seated, layer, "pool")
-        layer = materialize(skew_join(claims, occupants, "project_id", "left_semi"), "layer")
-    return layers
+        layer = skew_join(claims, occupants, "project_id", "left_semi")
 
 
 def _fill_spare_seats(layer: DataFrame, seated: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def mislinked_links(
     snapshot = Snapshot(spark, folder)
 
     def on_forge(forge: Forge) -> DataFrame:
-        repos = forge.policed_repos
-        mislinked = links.mislinked_links(snapshot["repo_links"], forge.all_projects, repos)
-        return links.with_repo_name(mislinked, repos)
+        repos = links.two_lowest_names(forge.policed_repos)
+        return links.mislinked_links(snapshot["repo_links"], forge.all_projects, repos)
 
     found = per_forge(both_forges(snapshot, sync), on_forge)
     return found.select("link_id", "forge", "path", "repo_name", "project_id", "project_name")

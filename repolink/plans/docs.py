@@ -55,7 +55,7 @@ def plan_refresh(
         settings: Names the module that makes a project a target.
         published: The snapshot's published entries, if the caller has scanned them already.
     """
-    snapshot.require("tracker_projects", "repo_links", "storage_dirs", "repo_tags", "doc_files")
+    snapshot.require("tracker_projects", "repo_links", "storage_dirs", "repo_tags")
     if published is None:
         published = published_markers(snapshot)
     targets = doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], settings.module)

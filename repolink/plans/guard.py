@@ -1,11 +1,10 @@
-"""Stop a run that would delete too much, as after a cut export or with a missing mount."""
+"""Count a run's work, to stop one that would delete too much, as after a cut export."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolink.errors import RunRefused
 from repolink.plans.docs import DOC_ACTIONS, PURGE
 from repolink.plans.links import LINK_REASONS
 from repolink.scaling import union_all
@@ -38,8 +37,8 @@ def run_counts(
     rows = union_all([plan.select("action"), stock.select(F.lit(1).alias("in_stock"))])
     share = F.try_divide(F.count_if(action.isin(*deleting)), F.count("in_stock"))
     counts = [
-        F.struct(F.lit(name).alias("action"), F.count_if(action == name).alias("n"))
-        for name in actions
+        F.struct(F.lit(name).alias("action"), count.alias("n"))
+        for name, count in counts_of("action", actions).items()
     ]
     totals = rows.agg(
         F.array(*counts).alias("counts"), F.coalesce(share, F.lit(0.0)).alias("delete_fraction")
@@ -48,9 +47,6 @@ def run_counts(
     return totals.select(F.inline("counts"), "delete_fraction", refused.alias("refused"))
 
 
-def enforce(counts: DataFrame, job: str) -> dict[str, int]:
-    """Raise ``RunRefused`` if ``run_counts`` refuses the run; else return the counts by action."""
-    rows = counts.collect()
-    if rows[0].refused:
-        raise RunRefused(f"{job} would delete {rows[0].delete_fraction:.1%}, which is too much")
-    return {row.action: row.n for row in rows}
+def counts_of(column: str, values: Sequence[str]) -> dict[str, Column]:
+    """Metrics that count the rows with each of some values, as jobs do while they store a plan."""
+    return {value: F.count_if(F.col(column) == value) for value in values}

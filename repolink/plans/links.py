@@ -106,13 +106,20 @@ def new_link_rows(plan: DataFrame) -> DataFrame:
     )
 
 
-def apply_link_plan(links: DataFrame, plan: DataFrame) -> DataFrame:
+def link_stock(links: DataFrame) -> tuple[int, int]:
+    """How many links there are, and the id above which new ones are numbered."""
+    return tuple(links.agg(F.count("*"), F.greatest(F.max("id"), F.lit(0))).first())
+
+
+def apply_link_plan(links: DataFrame, plan: DataFrame, highest_id: int | None = None) -> DataFrame:
     """The link table after a plan. ``old_id`` is a surviving link's id and null for a new one.
 
     New ids lie above all ids in ``links``, deleted ones included. They may have gaps, but they
-    depend only on the data, so a retried task gives the same ones.
+    depend only on the data, so a retried task gives the same ones. A caller that has asked for
+    the ``link_stock`` can pass its ``highest_id`` on.
     """
-    highest_id = links.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    if highest_id is None:
+        _, highest_id = link_stock(links)
     sequence = F.pmod(F.xxhash64("project_id"), F.lit(_ID_SEQUENCES))
     step = F.row_number().over(Window.partitionBy(sequence).orderBy("project_id")) - 1
     new_id = step.cast("bigint") * _ID_SEQUENCES + sequence + highest_id + 1

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from repolink.functions.paths import first_segment, parent_folders
 from repolink.operators.doc_text import FRONT_PAGE, PRINT_OUTPUT, PRINT_REQUEST
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file
-from repolink.scaling import anti_join, prefilter, semi_join, skew_join, union_all, with_match_flag
-from repolink.sources.published import MARKER_FILE, SITE_FOLDER, with_entry
+from repolink.plans.docs import BUILD, PURGE
+from repolink.scaling import semi_join, skew_join, union_all, with_match_flag
+from repolink.sources.published import MARKER_FILE, SITE_FOLDER
 
 BUILD_RESULTS = "identifier string, tag string, succeeded boolean, pdf string"
 MARKERS = "identifier string, previous_tag string, tag string, outcome string"
@@ -42,21 +43,24 @@ def rebuilt_entries(results: DataFrame) -> DataFrame:
     return results.where("succeeded").select(first_segment(F.col("identifier")).alias("identifier"))
 
 
-def files_of(doc_files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The files of the entries with these identifiers. Those of most others are never shuffled."""
-    return semi_join(prefilter(with_entry(doc_files), entries, "identifier"), entries, "identifier")
+def is_nested() -> Column:
+    """Whether a row's identifier has its site within another entry."""
+    return F.col("identifier").contains("/")
 
 
 def publish_docs(
-    doc_files: DataFrame, purged: DataFrame, results: DataFrame, work_trees: DataFrame
+    old_files: DataFrame, results: DataFrame, work_trees: DataFrame, any_nested: bool = True
 ) -> DataFrame:
     """All files of the rebuilt entries, with a new site and marker for each successful build.
 
-    Files that people put beside a site stay. An identifier with a slash has its site within
-    another entry, and wins over any shorter identifier that would write to the same place.
+    Files that people put beside a site stay. A nested identifier wins over any shorter one that
+    would write to the same place.
+
+    Args:
+        old_files: The ``entry_files`` of the rebuilt entries that aren't purged.
+        any_nested: False saves two joins, if it is known that no build ``is_nested``.
     """
     built = results.where("succeeded")
-    old_files = files_of(doc_files, anti_join(rebuilt_entries(results), purged, "identifier"))
     inner = F.col("inner_path")
     is_replaced = F.col("is_built") & (inner.startswith(SITE_FOLDER) | (inner == MARKER_FILE))
     kept = with_match_flag(old_files, built, "identifier", "is_built").where(~is_replaced)
@@ -67,8 +71,26 @@ def publish_docs(
         F.concat("tag", F.lit("\n")).cast("binary").alias("content"),
     )
     files = union_all([kept, _sites(built, work_trees), markers])
-    nested = built.where(F.col("identifier").contains("/"))
-    return (files if nested.isEmpty() else _not_taken_by(files, nested)).select("path", "content")
+    nested = built.where(is_nested())
+    return (_not_taken_by(files, nested) if any_nested else files).select("path", "content")
+
+
+def differing_entries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``identifier`` of each entry that doesn't have the same digest in two roots."""
+    both = union_all([old, new]).groupBy("identifier", "digest").count()
+    return both.where(F.col("count") == 1).select("identifier")
+
+
+def run_outcomes(plan: DataFrame, results: DataFrame, published: DataFrame) -> DataFrame:
+    """What became of each identifier that a plan purges or builds, given the entries after it."""
+    succeeded = F.col("succeeded")
+    outcome = F.when(succeeded, "built").when(~succeeded, "failed").otherwise("purged")
+    return (
+        plan.where(F.col("action").isin(PURGE, BUILD))
+        .join(results.select("identifier", succeeded), "identifier", "left")
+        .select("identifier", outcome.alias("outcome"), F.col("marker").alias("previous_tag"))
+        .join(published, "identifier", "left")
+    )
 
 
 def unfinished_sites(plan: DataFrame, doc_files: DataFrame, times: DataFrame) -> DataFrame:

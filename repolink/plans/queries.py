@@ -21,14 +21,14 @@ def plan_hashed_sync(
     spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC
 ) -> DataFrame:
     """Every link that the hashed-forge sync would delete or create, and why."""
-    return store_sync_plan(Run.trial(spark), HashedForge(Snapshot(spark, folder), sync))
+    return store_sync_plan(Run.trial(spark), HashedForge(Snapshot(spark, folder), sync)).rows
 
 
 def plan_named_sync(
     spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC
 ) -> DataFrame:
     """Every link that the named-forge sync would delete or create, and why."""
-    return store_sync_plan(Run.trial(spark), NamedForge(Snapshot(spark, folder), sync))
+    return store_sync_plan(Run.trial(spark), NamedForge(Snapshot(spark, folder), sync)).rows
 
 
 def plan_doc_refresh(

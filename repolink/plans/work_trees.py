@@ -8,13 +8,15 @@ from repolink.operators import doc_text
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file, is_visible_source
 from repolink.operators.rules import any_fits, apply_rules
 from repolink.plans.docs import DEFAULT_GENERATOR
-from repolink.scaling import materialize, prefilter, salted_join, skew_join, union_all
+from repolink.scaling import materialize_measured, prefilter, salted_join, skew_join, union_all
+from repolink.scaling.joins import PAIRS_PER_TASK
 from repolink.settings import DocSettings
 
 WORK_TREES = (
     "identifier string, root_url string, tag string, origin string, path string, "
     "content binary, encoding string"
 )
+_PAGES_PER_TASK = 10_000
 
 
 def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSettings) -> DataFrame:
@@ -28,11 +30,20 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
     """
     due = prefilter(files, orders, TREE)
     wants_pdf = F.bool_or(is_file(CHECKOUT, doc_text.PRINT_REQUEST)).alias("wants_pdf")
+    trees = due.groupBy(*TREE).agg(wants_pdf, F.count("*").alias("n_files"))
     # Stored first, the builds have a known size. On a usual night they are few enough for Spark
     # to broadcast, and then no file is shuffled at all.
-    builds = materialize(skew_join(orders, due.groupBy(*TREE).agg(wants_pdf), TREE), "builds")
+    builds, n_copies = materialize_measured(
+        skew_join(orders, trees, TREE), "builds", pages=F.count("*"), files=F.sum("n_files")
+    )
     builds = builds.withColumn("is_styled", F.col("generator") == DEFAULT_GENERATOR)
 
+    def copied(rows: DataFrame, kind: str, share: int) -> DataFrame:
+        """If one task could make all copies, there is no need to look for a tree with too many."""
+        if (n_copies[kind] or 0) <= share:
+            return skew_join(rows, builds, TREE)
+        return salted_join(rows, builds, TREE, share)
+
     is_page = is_file(TOOL, doc_text.FRONT_PAGE)
     footers = builds.where("is_styled").withColumns(
         {
@@ -41,9 +52,11 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
             "text": F.concat("footer", F.lit("\n")),
         }
     )
+    pages = copied(_front_pages(due.where(is_page), due, settings), "pages", _PAGES_PER_TASK)
+    spliced = doc_text.front_page(F.col("text"), F.when(F.col("is_styled"), F.col("readme")))
     copies = [
-        _other_files(salted_join(due.where(~is_page), builds, TREE), settings),
-        _front_pages(due.where(is_page), due, builds, settings),
+        _other_files(copied(due.where(~is_page), "files", PAIRS_PER_TASK), settings),
+        pages.withColumn("text", spliced),
         footers,
     ]
     content = F.coalesce(F.col("text").cast("binary"), "content").alias("content")
@@ -54,18 +67,13 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
     )
 
 
-def _front_pages(
-    pages: DataFrame, files: DataFrame, builds: DataFrame, settings: DocSettings
-) -> DataFrame:
-    """Each build's front page, with its new ``text``, or null if its bytes stay."""
-    text = F.col("text")
+def _front_pages(pages: DataFrame, files: DataFrame, settings: DocSettings) -> DataFrame:
+    """Each tree's front page with its ``readme`` and edited ``text``, or null if its bytes stay."""
     readmes = doc_text.readme_texts(files, settings.fallback_charsets).select(
-        *TREE, doc_text.readme_html(text, settings.escape_html).alias("readme")
+        *TREE, doc_text.readme_html(F.col("text"), settings.escape_html).alias("readme")
     )
     pages = apply_rules(pages.withColumn("text", utf8_text(F.col("content"))), settings.rules)
-    spliced = doc_text.front_page(text, F.when(F.col("is_styled"), F.col("readme")))
-    copies = skew_join(pages.join(readmes, list(TREE), "left"), builds, TREE)
-    return copies.withColumn("text", spliced)
+    return pages.join(readmes, list(TREE), "left")
 
 
 def _other_files(copies: DataFrame, settings: DocSettings) -> DataFrame:

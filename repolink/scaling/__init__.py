@@ -7,9 +7,12 @@ from repolink.scaling.joins import (
     salted_join,
     semi_join,
     skew_join,
+    sparse_anti_join,
+    sparse_semi_join,
     union_all,
     with_match_flag,
 )
+from repolink.scaling.observing import materialize_counted, materialize_measured
 from repolink.scaling.ranking import with_position
 from repolink.scaling.scratch import materialize, scratch_path, scratch_scope
 from repolink.scaling.shipping import ship_package
@@ -21,6 +24,8 @@ __all__ = [
     "TASK_ROWS",
     "anti_join",
     "materialize",
+    "materialize_counted",
+    "materialize_measured",
     "prefilter",
     "salted_join",
     "scratch_path",
@@ -29,6 +34,8 @@ __all__ = [
     "ship_package",
     "side_by_side",
     "skew_join",
+    "sparse_anti_join",
+    "sparse_semi_join",
     "union_all",
     "with_match_flag",
     "with_position",

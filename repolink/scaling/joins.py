@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Only ``prefilter`` hints a broadcast, of a table with a fixed bound. Elsewhere, Spark broadcasts a
-side when its size is below the session's threshold, and shuffles it otherwise.
+Only the slots of ``prefilter`` and the sparse joins are hinted for a broadcast, and they have a
+fixed bound. Elsewhere, Spark broadcasts a side that is below the session's threshold.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,10 +11,12 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolink.scaling.scratch import materialize
+from repolink.scaling.observing import materialize_counted
 
 Keys = str | Sequence[str]
 
+PAIRS_PER_TASK = 100_000
+
 _KEY_HASH = "_key_hash"
 # With so few rows of a key on one side, the other side's size is a fair measure of its pairs.
 _FEW_ROWS = 8
@@ -39,29 +41,34 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Keys, share: int = 100_000) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Keys, share: int = PAIRS_PER_TASK
+) -> DataFrame:
     """An inner join of distinct rows on a key that both sides may repeat.
 
     The result can dwarf the inputs. Adaptive execution measures only those, and would leave all
     of a key's pairs to one task. So a key with more than ``share`` pairs gets a grid of cells
     with about that many. Its left rows are dealt over the grid's rows, and its right ones over
-    its columns.
+    its columns. The right side is counted first, and the left only if that has a crowded key.
     """
     keys = _as_list(on)
 
-    def repeats(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > _FEW_ROWS)
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
     def n_parts(own: str, other: str) -> Column:
         return F.ceil(F.col(own) / F.greatest(F.lit(isqrt(share)), share / F.col(other))).alias(own)
 
-    counts = repeats(left, "_left").join(repeats(right, "_right"), keys)
-    hot = counts.where(F.col("_left") > share / F.col("_right"))
-    if hot.isEmpty():
+    crowded = sizes(right, "_right").where(F.col("_right") > _FEW_ROWS).dropna(subset=keys)
+    crowded, n_keys = materialize_counted(crowded, "crowded")
+    if not n_keys:
         return skew_join(left, right, keys)
-
+    hot = sizes(left, "_left").join(crowded, keys).where(F.col("_left") > share / F.col("_right"))
     grids = hot.select(*keys, n_parts("_left", "_right"), n_parts("_right", "_left"))
-    grids = materialize(grids, "grids")
+    grids, n_keys = materialize_counted(grids, "grids")
+    if not n_keys:
+        return skew_join(left, right, keys)
+
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Sides that differed in nullability would be cast by the join, and so shuffled and merged anew.
     cell = F.struct(*grids.columns).cast(grids.schema.toNullable()).alias("_cell")
@@ -88,9 +95,18 @@ def prefilter(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     Keys are hashed to a fixed number of slots, and only the numbers of the used slots are
     broadcast. The more keys there are, the more strangers pass. The keys' types must be equal.
     """
-    slot = F.pmod(F.xxhash64(*_as_list(on)), F.lit(_FILTER_SLOTS))
-    used = other.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+    return _join_slots(rows, other, on, "left_semi")
+
+
+def sparse_semi_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+    """``semi_join`` for a stored ``other`` that few rows match. Most others aren't shuffled."""
+    return semi_join(prefilter(rows, other, on), other, on)
+
+
+def sparse_anti_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+    """``anti_join`` in the same way. It scans the rows twice, and shuffles few of them."""
+    suspects = anti_join(prefilter(rows, other, on), other, on)
+    return _join_slots(rows, other, on, "left_anti").unionByName(suspects)
 
 
 def semi_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
@@ -121,6 +137,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def _join_slots(rows: DataFrame, other: DataFrame, on: Keys, how: str) -> DataFrame:
+    slot = F.pmod(F.xxhash64(*_as_list(on)), F.lit(_FILTER_SLOTS))
+    used = other.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(used), slot == F.col("_slot"), how)
+
+
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
     """Copies of a key collapse before the shuffle; the probed side of a join can't be split."""
     return rows.select(*_as_list(on)).distinct()

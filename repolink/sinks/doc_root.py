@@ -1,74 +1,169 @@
-"""The stored documentation root, of which a run writes only the entries that it changes.
+"""The stored documentation root, of which a run reads and writes only the entries that it changes.
 
-``files`` gets one part per run, with the whole of each changed entry. ``entries`` gets one version
-per run: a row for every entry with its marker, its size and the part that holds it. That version
-is written last, so a stop leaves either the old root or the new one, and the next run can plan
-from it without reading a single file.
+``files`` gets one part per run, with the whole of each changed entry. A part is divided into
+*buckets* by a hash of the entry. ``entries`` gets one index per run: a row for every entry with its
+marker, size and digest, and the part and bucket that hold it. A run plans from that index alone.
+
+Neither counts until the run is entered in ``commits``. So a stop leaves the old root or the new
+one, and a run is refused if another has committed since it began.
 """
 
+import math
 from collections.abc import Callable
-from typing import NamedTuple
+from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolink.scaling import anti_join, semi_join, union_all
-from repolink.sinks.tables import VersionedTable
-from repolink.sources.published import summarize_entries, with_entry
-from repolink.sources.schemas import SCHEMAS
+from repolink.folders import Folder
+from repolink.scaling import (
+    anti_join,
+    materialize,
+    semi_join,
+    sparse_anti_join,
+    sparse_semi_join,
+    union_all,
+)
+from repolink.sinks.commit_log import CommitLog
+from repolink.sinks.tables import BucketedTable, VersionedTable
+from repolink.sources.published import PUBLISHED, summarize_entries, with_entry
 from repolink.sources.snapshot import Snapshot
 
+_INDEX = f"{PUBLISHED}, digest string, part string, bucket int"
+_FILES = "identifier string, path string, content binary, part string"
+_COPY = ["identifier", "part"]
+_MAX_BUCKETS = 1 << 16
+
+
+class RootVersion:
+    """One committed state of the root, which never changes.
+
+    Attributes:
+        number: Its place among the root's versions, from 1.
+        doc_entries: Its index.
+    """
+
+    def __init__(self, number: int, label: str, doc_entries: DataFrame, files: BucketedTable):
+        self.number, self.doc_entries = number, doc_entries
+        self._label, self._files = label, files
+
+    @property
+    def token(self) -> str:
+        """Tells this version from those of any root, as the names of Parquet files are unique."""
+        return sha256(repr(sorted(self.doc_entries.inputFiles())).encode()).hexdigest()[:16]
+
+    @cached_property
+    def doc_files(self) -> DataFrame:
+        """The path and content of every file. Little but replaced copies is ever shuffled."""
+        files = [self._files.read([self._label])]
+        earlier = self.doc_entries.where(F.col("part") != self._label)
+        # There is one part per run, so their labels are few.
+        if self.number > 1 and (parts := earlier.select("part").distinct().collect()):
+            held = self._files.read([row.part for row in parts])
+            replaced = anti_join(held.select(*_COPY).distinct(), earlier, _COPY)
+            files.append(sparse_anti_join(held, materialize(replaced, "replaced"), _COPY))
+        return union_all(files).select("path", "content")
+
+    def files_of(self, entries: DataFrame) -> DataFrame:
+        """The files of the entries with these identifiers. Only their buckets are opened."""
+        wanted = materialize(semi_join(self.doc_entries, entries, "identifier"), "entries")
+        return sparse_semi_join(self._buckets_of(wanted), wanted, _COPY).select("path", "content")
 
-class RootVersion(NamedTuple):
-    """One state of the root, as the two snapshot tables that describe it."""
+    def entry(self, identifier: str) -> DataFrame:
+        """The files of one entry, from the sorted pages of one bucket and without a shuffle."""
+        is_wanted = F.col("identifier") == identifier
+        bucket = self._buckets_of(self.doc_entries.where(is_wanted))
+        return bucket.where(is_wanted).select("path", "content")
 
-    doc_entries: DataFrame
-    doc_files: DataFrame
+    def _buckets_of(self, entries: DataFrame) -> DataFrame:
+        return self._files.read_buckets(entries.select("part", "bucket").distinct().collect())
 
 
 class DocRoot:
-    """All versions of a root. Parts that no version of interest names may be retired."""
+    """All versions of a root. Parts that no version of interest names may be retired.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._entries = VersionedTable(spark, f"{folder}/entries", SCHEMAS["doc_entries"])
-        self._files = VersionedTable(
-            spark, f"{folder}/files", f"{SCHEMAS['doc_files']}, part string"
-        )
+    Args:
+        bucket_entries: About how many entries share a bucket, and so are read together.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bucket_entries: int = 256):
+        self._spark, self._folder, self._bucket_entries = spark, folder, bucket_entries
+        self._commits = CommitLog(spark, f"{folder}/commits")
+        self._entries = VersionedTable(spark, f"{folder}/entries", _INDEX)
+        self._files = BucketedTable(spark, f"{folder}/files", _FILES)
+
+    def begin(self, run_id: str) -> int:
+        """The number of the version that was current when a run first asked; 0 if there was none.
+
+        A resumed run thus goes on from the root that it has planned for.
+        """
+        starts = Folder(self._spark, f"{self._folder}/starts/{run_id}")
+        if not starts.names():
+            starts.mark(str(self._commits.head()))
+        return int(starts.names()[0])
+
+    def check_turn(self, label: str, parent: int) -> None:
+        """Raise ``CommitConflict`` if another run has committed on top of a version."""
+        self._commits.check_turn(label, parent)
 
     def commit(
-        self, label: str, before: Snapshot, changed: DataFrame, files: Callable[[], DataFrame]
+        self,
+        label: str,
+        parent: int,
+        before: Snapshot,
+        changed: DataFrame,
+        files: Callable[[], DataFrame],
+        n_entries: int,
     ) -> RootVersion:
-        """Store a version, unless it exists.
+        """Store the version that follows ``parent``, unless it exists under this label.
 
         Args:
-            before: Holds the old root. If it isn't a version of this one, its files are taken in.
+            before: Holds the old root. If that isn't a stored one, its files are taken in.
             changed: The ``identifier`` of each entry that changes or goes.
             files: Gives the path and content of all that those entries hold from now on.
-        """
+            n_entries: About how many entries are written, which sets the number of buckets.
 
-        def new_entries() -> DataFrame:
-            fresh, stored = files(), before.optional("doc_entries")
-            if stored is None:
-                others = anti_join(with_entry(before["doc_files"]), changed, "identifier")
-                fresh = union_all([fresh, others])
-            written = self._files.commit(label, fresh.withColumn("part", F.lit(label)))
-            entries = summarize_entries(written).withColumn("part", F.lit(label))
-            kept = [] if stored is None else [anti_join(stored, changed, "identifier")]
-            return union_all([entries, *kept])
-
-        return self._version(label, self._entries.commit(label, new_entries))
-
-    def latest(self, accept: Callable[[str], bool] = lambda label: True) -> RootVersion | None:
-        """The newest complete version with an accepted label, or None."""
-        label = self._entries.latest_label(accept)
-        return self._version(label, self._entries.read([label])) if label else None
-
-    def _version(self, label: str, entries: DataFrame) -> RootVersion:
-        # There is at most one part per run, so their labels are few.
-        earlier = entries.where(F.col("part") != label)
-        labels = {row.part for row in earlier.select("part").distinct().collect()}
-        files = [self._files.read([label])]
-        if labels:
-            held = with_entry(self._files.read(labels))
-            files.append(semi_join(held, earlier, ["identifier", "part"]))
-        return RootVersion(entries, union_all(files).select("path", "content"))
+        Raises:
+            CommitConflict: Another run has committed first. The root stays as that one left it.
+        """
+        n_buckets = min(math.ceil(max(n_entries, 1) / self._bucket_entries), _MAX_BUCKETS)
+        bucket = F.pmod(F.xxhash64("identifier"), F.lit(n_buckets)).cast("int")
+        place = {"part": F.lit(label), "bucket": bucket}
+
+        def new_files() -> DataFrame:
+            fresh = with_entry(files())
+            if not before.stored_root:
+                old = with_entry(before["doc_files"])
+                fresh = union_all([fresh, anti_join(old, changed, "identifier")])
+            # The bucket of a very large entry is written by many tasks.
+            spread = fresh.withColumns(place).hint("rebalance", "bucket")
+            return spread.sortWithinPartitions("bucket", "identifier")
+
+        def new_index() -> DataFrame:
+            index = summarize_entries(self._files.commit(label, new_files)).withColumns(place)
+            if before.stored_root:
+                kept = anti_join(before.stored_root.doc_entries, changed, "identifier")
+                index = union_all([index, kept])
+            return index.sortWithinPartitions("identifier")
+
+        self.check_turn(label, parent)
+        index = self._entries.commit(label, new_index)
+        return RootVersion(self._commits.append(label, parent), label, index, self._files)
+
+    def take_in(self, run_id: str, snapshot: Snapshot) -> RootVersion:
+        """Store a snapshot's own documentation as the next version, unchanged."""
+        files = snapshot["doc_files"]
+        n_entries = with_entry(files).agg(F.approx_count_distinct("identifier")).first()[0]
+        none, parent = with_entry(files.limit(0)), self.begin(run_id)
+        return self.commit(f"{run_id}.import", parent, snapshot, none, lambda: none, n_entries)
+
+    def version(self, number: int) -> RootVersion | None:
+        """A committed version, or None."""
+        if label := self._commits.label(number):
+            return RootVersion(number, label, self._entries.read([label]), self._files)
+        return None
+
+    def latest(self) -> RootVersion | None:
+        """The current version, or None."""
+        return self.version(self._commits.head())

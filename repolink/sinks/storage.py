@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from repolink.errors import InvalidInput
 from repolink.folders import Folder, open_store
-from repolink.functions.paths import can_exist, is_plain, parent_folders
+from repolink.functions.paths import can_exist, first_segment, is_plain, parent_folders
 from repolink.scaling import materialize, semi_join, ship_package, skew_join, union_all
 from repolink.sources.published import MARKER_FILE
 
@@ -32,7 +32,7 @@ def export_files(files: DataFrame, folder: str) -> DataFrame:
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    return _write(_with_skip_reason(files), target)
+    return _write(with_skip_reason(files), target)
 
 
 def update_files(old_files: DataFrame, new_files: DataFrame, folder: str) -> DataFrame:
@@ -44,18 +44,18 @@ def update_files(old_files: DataFrame, new_files: DataFrame, folder: str) -> Dat
         Every ``path`` of either table, with its ``change``: ``added``, ``modified``,
         ``unchanged``, ``skipped`` with a ``reason``, or ``stale``. Stale files should no longer be
         served, and are left for the folder's owner to remove. Until then they may be
-        ``in_the_way`` of a new file.
+        ``in_the_way`` of a new file, whose entry's marker is then ``held_back``.
     """
     target = Folder(new_files.sparkSession, folder)
     if not target.holds("."):
         raise InvalidInput(f"there is no folder {folder} to update")
     was_served = F.isnull("reason")
-    old = _with_skip_reason(old_files).select(
+    old = with_skip_reason(old_files).select(
         "path",
         F.when(was_served, F.sha2("content", 256)).alias("old_digest"),
         F.col("reason").alias("old_reason"),
     )
-    new = _with_skip_reason(new_files).withColumn("is_servable", F.isnull("reason"))
+    new = with_skip_reason(new_files).withColumn("is_servable", F.isnull("reason"))
     is_servable, old_digest = F.col("is_servable"), F.col("old_digest")
     change = (
         F.when(is_servable & old_digest.isNull(), "added")
@@ -70,12 +70,44 @@ def update_files(old_files: DataFrame, new_files: DataFrame, folder: str) -> Dat
     plan = plan.select("path", "change", "reason", F.when(is_due, plan.content).alias("content"))
     plan = materialize(plan, "file-changes")
 
-    is_marker = F.col("path").endswith(f"/{MARKER_FILE}")
-    done = union_all(_write(plan.where(is_due & turn), target) for turn in (~is_marker, is_marker))
+    its_marker = F.concat(first_segment(F.col("path")), F.lit(f"/{MARKER_FILE}"))
+    is_marker = F.col("path") == its_marker
+    sites = _write(plan.where(is_due & ~is_marker), target)
+    held = sites.dropna(subset="reason").select(its_marker, F.lit("held_back")).distinct()
+    markers = plan.where(is_due & is_marker).drop("reason")
+    markers = markers.join(held.toDF("path", "reason"), "path", "left")
+    done = union_all([sites, _write(markers, target)])
     done = done.withColumn("change", F.when(F.isnull("reason"), done.change).otherwise("skipped"))
     return done.unionByName(plan.where(~is_due).drop("content"))
 
 
+def with_skip_reason(files: DataFrame, max_path_bytes: int | None = None) -> DataFrame:
+    """Each path and content, with the ``reason`` for which it can't be a real file, if any."""
+    path = F.col("path")
+    folders = files.select(F.explode(parent_folders(path)).alias("path"))
+    clashes = semi_join(files.select("path", F.lit(True).alias("is_folder")), folders, "path")
+    reason = (
+        F.when(~is_plain(path) | ~can_exist(path), "bad_path")
+        .when(F.col("is_folder"), "also_a_folder")
+        .when(F.isnull("content"), "unreadable")
+        .when(F.octet_length(path) > F.lit(max_path_bytes), "too_long")
+    )
+    flagged = skew_join(files, materialize(clashes, "clashes"), "path", "left")
+    return flagged.select("path", "content", reason.alias("reason"))
+
+
+def write_whole(file_system: FileSystem, target: str, content: bytes, drafts: str) -> None:
+    """Within a task, write a file so that a web server never reads half of it."""
+    file_system.create_dir(dirname(target))
+    # Object stores show a file only when it is complete.
+    is_direct = file_system.type_name not in ("local", "hdfs")
+    draft = target if is_direct else f"{drafts}/.{uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if not is_direct:
+        file_system.move(draft, target)
+
+
 def _write(files: DataFrame, folder: Folder) -> DataFrame:
     """Write the files that have no ``reason`` not to, and return all rows without their content."""
     address = folder.address()
@@ -107,25 +139,5 @@ def _put(file_system: FileSystem, root: str, path: str, content: bytes) -> str |
     itself, *folders = (entry.type for entry in file_system.get_file_info([target, *above]))
     if itself == FileType.Directory or FileType.File in folders:
         return "in_the_way"
-
-    file_system.create_dir(parent)
-    # On a mount, a web server could otherwise read half a file.
-    draft = f"{parent}/.{uuid4().hex}" if is_mounted else target
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if is_mounted:
-        file_system.move(draft, target)
+    write_whole(file_system, target, content, parent)
     return None
-
-
-def _with_skip_reason(files: DataFrame) -> DataFrame:
-    path = F.col("path")
-    folders = files.select(F.explode(parent_folders(path)).alias("path"))
-    clashes = semi_join(files.select("path", F.lit(True).alias("is_folder")), folders, "path")
-    reason = (
-        F.when(~is_plain(path) | ~can_exist(path), "bad_path")
-        .when(F.col("is_folder"), "also_a_folder")
-        .when(F.isnull("content"), "unreadable")
-    )
-    flagged = skew_join(files, materialize(clashes, "clashes"), "path", "left")
-    return flagged.select("path", "content", reason.alias("reason"))

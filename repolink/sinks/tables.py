@@ -3,19 +3,23 @@
 A table is a folder of numbered, labelled parts, such as ``00000007-night-42.hashed``. A part
 counts once Spark has put its ``_SUCCESS`` file there, so readers see all of it or none. Parts
 are never changed or removed, and a label is written only once: a repeated step finds its part
-and does nothing. A table takes one writer at a time.
+and does nothing. Runs that overlap write under labels of their own; where only one of them may
+count, a ``CommitLog`` decides.
 """
 
 import re
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repolink.errors import InvalidInput
 from repolink.folders import Folder
+from repolink.scaling.observing import Measured, Metrics, measure, write_measured
+from repolink.sources.snapshot import STRICT_READ
 
 # Rows, or a function that computes them and is called only if they are still to be written.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -60,16 +64,22 @@ class _PartedTable:
         part = self._find(label, parts)
         if part is None:
             part = _Part(parts[-1].number + 1 if parts else 1, label)
-            writer = rows_of(part).to(StructType.fromDDL(self.schema)).write
+            writer = self._writer(rows_of(part))
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.path}/{part.name}")
         return part
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.to(StructType.fromDDL(self.schema)).write
+
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
+        return self._read_folders([part.name for part in parts])
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        paths = [f"{self.path}/{part.name}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.options(recursiveFileLookup=True, **STRICT_READ)
+        return reader.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
 
 
 class VersionedTable(_PartedTable):
@@ -79,22 +89,39 @@ class VersionedTable(_PartedTable):
         """Store a version unless it exists, and return what is stored."""
         return self._read([self._write_once(label, lambda _: _computed(rows))])
 
+    def commit_measured(self, label: str, rows: Rows, metrics: Metrics) -> Measured:
+        """The same with metrics, which take a job of their own only if the version exists."""
+        if part := self._find(label, self._parts()):
+            return measure(self._read([part]), metrics)
+        return write_measured(_computed(rows), partial(self.commit, label), metrics)
+
     def latest(self, accept: Callable[[str], bool] = lambda label: True) -> DataFrame | None:
         """The newest complete version with an accepted label, or None."""
-        label = self.latest_label(accept)
-        return self.read([label]) if label else None
-
-    def latest_label(self, accept: Callable[[str], bool] = lambda label: True) -> str | None:
-        """That version's label, or None."""
         newest_first = [part for part in reversed(self._parts()) if accept(part.label)]
-        return next((part.label for part in self._complete(newest_first)), None)
+        return next((self._read([part]) for part in self._complete(newest_first)), None)
 
     def read(self, labels: Collection[str]) -> DataFrame:
         """The rows of the given versions, which must all be complete."""
-        parts = list(self._complete([part for part in self._parts() if part.label in labels]))
-        if missing := set(labels) - {part.label for part in parts}:
-            raise InvalidInput(f"{self.path} lacks the part {min(missing)}")
-        return self._read(parts)
+        return self._read(list(self._labelled(labels).values()))
+
+    def _labelled(self, labels: Collection[str]) -> dict[str, _Part]:
+        parts = self._parts()
+        found = {label: self._find(label, parts) for label in labels}
+        if missing := [label for label, part in found.items() if part is None]:
+            raise InvalidInput(f"{self.path} lacks the part {missing[0]}")
+        return found
+
+
+class BucketedTable(VersionedTable):
+    """A table whose rows come with a ``bucket``. Each bucket of a part is a folder of its own."""
+
+    def read_buckets(self, buckets: Collection[tuple[str, int]]) -> DataFrame:
+        """The rows of some buckets, each a label and a number. No other folder is even listed."""
+        parts = self._labelled({label for label, _ in buckets})
+        return self._read_folders([f"{parts[label].name}/bucket={n}" for label, n in buckets])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.to(StructType.fromDDL(f"{self.schema}, bucket int")).write.partitionBy("bucket")
 
 
 class _LayeredTable(_PartedTable):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repolink.functions.charsets import utf8_text
 from repolink.functions.paths import first_segment
-from repolink.scaling import union_all
+from repolink.scaling import sparse_semi_join, union_all
 from repolink.sources.snapshot import Snapshot
 
 MARKER_FILE = "tag"
@@ -23,26 +23,50 @@ def with_entry(doc_files: DataFrame) -> DataFrame:
 
 
 def summarize_entries(doc_files: DataFrame) -> DataFrame:
-    """``PUBLISHED`` for every entry. ``tag`` is null if the marker is missing or unreadable."""
+    """``PUBLISHED`` for every entry. ``tag`` is null if the marker is missing or unreadable.
+
+    The ``digest`` covers an entry's paths and contents. It is made from sums of the files' hashes,
+    so that the files of a large entry need not meet in one task.
+    """
     files = with_entry(doc_files).select(
-        "identifier", _marker(), F.coalesce(F.length("content"), F.lit(0)).alias("size")
+        "identifier",
+        _marker(),
+        F.coalesce(F.length("content"), F.lit(0)).alias("size"),
+        F.sha2(F.concat_ws("", F.sha2("path", 256), F.sha2("content", 256)), 256).alias("hash"),
     )
+    quarters = [F.conv(F.substring("hash", start, 16), 16, 10) for start in range(1, 64, 16)]
+    sums = [F.sum(quarter.cast("decimal(28, 0)")) for quarter in quarters]
     return files.groupBy("identifier").agg(
-        F.max("tag").alias("tag"), F.count("*").alias("n_files"), F.sum("size").alias("n_bytes")
+        F.max("tag").alias("tag"),
+        F.count("*").alias("n_files"),
+        F.sum("size").alias("n_bytes"),
+        F.sha2(F.concat_ws(" ", *sums), 256).alias("digest"),
     )
 
 
+def all_entries(snapshot: Snapshot) -> DataFrame:
+    """That summary of a snapshot's root. All files are read, unless a run has stored its index."""
+    root = snapshot.stored_root
+    return root.doc_entries if root else summarize_entries(snapshot["doc_files"])
+
+
+def entry_files(snapshot: Snapshot, entries: DataFrame) -> DataFrame:
+    """The files of the entries with these identifiers, ``with_entry``. Few others are shuffled."""
+    if snapshot.stored_root:
+        return with_entry(snapshot.stored_root.files_of(entries))
+    return sparse_semi_join(with_entry(snapshot["doc_files"]), entries, "identifier")
+
+
 def published_entries(snapshot: Snapshot) -> DataFrame:
-    """``PUBLISHED`` for the visible entries. All files are read, unless a run has listed them."""
-    stored = snapshot.optional("doc_entries")
-    entries = summarize_entries(snapshot["doc_files"]) if stored is None else stored.drop("part")
-    return _visible(entries)
+    """``PUBLISHED`` for the visible entries."""
+    return _visible(all_entries(snapshot)).select("identifier", "tag", "n_files", "n_bytes")
 
 
 def published_markers(snapshot: Snapshot) -> DataFrame:
     """Just the identifier and ``tag`` of those entries, which takes only paths and marker files."""
-    entries = snapshot.optional("doc_entries")
-    if entries is None:
+    if snapshot.stored_root:
+        entries = snapshot.stored_root.doc_entries
+    else:
         files = with_entry(snapshot["doc_files"])
         markers = files.where(F.col("path").endswith(f"/{MARKER_FILE}"))
         both = union_all([files.select("identifier"), markers.select("identifier", _marker())])

@@ -41,10 +41,10 @@ SCHEMAS = {
         "root_url string, tag string, origin string, path string, content binary, "
         "charset_label string"
     ),
+    # Optional, in place of those files: the folders or archives on storage that hold each tree.
+    "tree_locations": "root_url string, tag string, origin string, location string",
     # The documentation root. <identifier>/tag is a marker, and <identifier>/html/ a site.
     "doc_files": "path string, content binary",
     # When those files were last written, as far as is known.
     "doc_file_times": "path string, modified_at timestamp",
-    # Only with a root that a run has stored: its entries, and the part that holds each.
-    "doc_entries": "identifier string, tag string, n_files bigint, n_bytes bigint, part string",
 }

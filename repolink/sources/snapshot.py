@@ -1,6 +1,7 @@
 """A folder of Parquet tables that holds the state of all systems at one time."""
 
 from functools import partial
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,41 @@ from repolink.sources.schemas import SCHEMAS
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
+class StoredRoot(Protocol):
+    """A version of the documentation root that a run has stored, with an index of its entries."""
+
+    number: int
+    doc_entries: DataFrame
+    doc_files: DataFrame
+
+    def files_of(self, entries: DataFrame) -> DataFrame: ...
+
+
 class Snapshot:
     """The input tables of a run, each stored as ``<folder>/<table>.parquet``.
 
     ``snapshot["repo_links"]`` opens and checks a table on first use, so a job needs only the
     tables that it reads.
+
+    Attributes:
+        stored_root: If given, it takes the place of the folder's ``doc_files``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        stored_root: StoredRoot | None = None,
+        **given: DataFrame,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.stored_root = stored_root
         self._tables = given
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "doc_files" and self.stored_root:
+            return self.stored_root.doc_files
         if name not in self._tables:
             self._tables[name] = read_checked(self.spark, self.path_of(name), SCHEMAS[name])
         return self._tables[name]
@@ -48,7 +71,11 @@ class Snapshot:
 
     def replacing(self, **tables: DataFrame) -> "Snapshot":
         """This snapshot with some tables exchanged, such as the links that a sync left."""
-        return Snapshot(self.spark, self.folder, **(self._tables | tables))
+        return Snapshot(self.spark, self.folder, self.stored_root, **(self._tables | tables))
+
+    def with_root(self, root: StoredRoot | None) -> "Snapshot":
+        """This snapshot with a stored documentation root, or with its own."""
+        return Snapshot(self.spark, self.folder, root, **self._tables)
 
 
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:

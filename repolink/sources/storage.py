@@ -11,7 +11,7 @@ It is never taken to mean that something is absent.
 import io
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 from typing import IO, NamedTuple
 from zipfile import BadZipFile
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from repolink.folders import open_store, qualified
 from repolink.functions.paths import can_exist
-from repolink.scaling import materialize, ship_package, union_all
+from repolink.scaling import materialize_measured, ship_package, union_all
 from repolink.sources.zip_members import Member, list_members, open_member
 
 _BYTES_PER_TASK = 128 << 20
@@ -32,6 +32,7 @@ _BYTES_PER_BATCH = 16 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 4 << 10
 _ARCHIVE_BUFFER = 64 << 10
+HAS_SCHEME = r"\A[a-z][a-z0-9]*:/"
 
 
 class _Entry(NamedTuple):
@@ -41,12 +42,14 @@ class _Entry(NamedTuple):
     member: Member | None = None
 
 
-def probe_dirs(paths: DataFrame, mount: str = "file:/") -> DataFrame:
+def probe_dirs(paths: DataFrame, mount: str = "file:/", roots: Sequence[str] = ()) -> DataFrame:
     """The distinct ``path`` values that are directories, as an inventory for the link checks.
 
     Args:
         paths: Paths on repository storage. Only absolute ones can exist.
         mount: Where the executors find the top of that storage; by default, their own ``/``.
+        roots: Paths at which parts of that storage are mounted. An executor that finds one missing
+            or empty stops the job, rather than report all below it as gone.
     """
     address = qualified(paths.sparkSession, mount)
 
@@ -54,6 +57,9 @@ def probe_dirs(paths: DataFrame, mount: str = "file:/") -> DataFrame:
         file_system, top = open_store(address)
         if file_system.get_file_info(top).type != FileType.Directory:
             raise FileNotFoundError(f"{address} is not mounted on the executors")
+        for root in roots:
+            if not any(_entries(address.removesuffix("/") + root, b"")):
+                raise FileNotFoundError(f"{root} is not mounted on the executors")
         for batch in batches:
             places = [top.rstrip("/") + path for path in batch["path"].to_pylist()]
             found = [each.type == FileType.Directory for each in file_system.get_file_info(places)]
@@ -80,12 +86,11 @@ def scan_files(locations: DataFrame) -> DataFrame:
     spark, location = locations.sparkSession, F.col("location")
     ship_package(spark)
     home = (
-        F.when(location.rlike(r"\A[a-z][a-z0-9]*:/"), "")
+        F.when(location.rlike(HAS_SCHEME), "")
         .when(location.startswith("/"), qualified(spark, "/").rstrip("/"))
         .otherwise(qualified(spark, ".") + "/")
     )
-    listing = _list_files(locations.withColumn("location", F.concat(home, location)))
-    work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
+    listing, work = _list_files(locations.withColumn("location", F.concat(home, location)))
     n_tasks = max(_n_cores(listing), work // _BYTES_PER_TASK)
     # Ranges keep an archive's files together, yet spread a huge one over many tasks.
     order = ["location", F.col("member")[Member._fields.index("offset")], "name"]
@@ -94,9 +99,48 @@ def scan_files(locations: DataFrame) -> DataFrame:
     return files.select(*locations.drop("location").columns, path, "content")
 
 
-def _list_files(locations: DataFrame) -> DataFrame:
-    """Walk all locations one level at a time, so that a large tree's folders spread over tasks.
+def walk_location(location: str) -> Iterator[dict]:
+    """Within a task, each file at a qualified location with its ``path``, in a fixed order."""
+    folders = [b""]
+    while folders:
+        entries = _entries(location, folders.pop())
+        for entry in entries if location.endswith(".zip") else sorted(entries):
+            if entry.is_folder:
+                folders.append(entry.name)
+            else:
+                yield entry._asdict() | {"path": entry.name.decode(errors="replace")}
 
+
+def read_location(location: str, rows: Iterator[dict]) -> Iterator[dict]:
+    """Within a task, add the ``content`` to files that were listed at a location."""
+    file_system, top = open_store(location)
+    if location.endswith(".zip"):
+        with _open_archive(location) as archive:
+            yield from _with_content(rows, lambda row: open_member(archive, Member(*row["member"])))
+    elif file_system.type_name == "local":
+        folder = top.encode()
+        yield from _with_content(rows, lambda row: open(os.path.join(folder, row["name"]), "rb"))
+    else:
+        open_file = file_system.open_input_file
+        yield from _with_content(rows, lambda row: open_file(f"{top}/{row['name'].decode()}"))
+
+
+def in_batches(files: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Files that have been read, as batches of a bounded size."""
+    held, n_bytes = [], 0
+    for file in files:
+        held.append(file)
+        n_bytes += file["size"] + _OPEN_COST
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _list_files(locations: DataFrame) -> tuple[DataFrame, int]:
+    """The files at all locations, and the work of reading them in bytes.
+
+    They are walked one level at a time, so that a large tree's folders spread over tasks.
     Names stay bytes until their files are read, since storage may hold names that aren't UTF-8.
     """
     folders = locations.withColumns(
@@ -115,13 +159,16 @@ def _list_files(locations: DataFrame) -> DataFrame:
         for some_children in batched(children, 10_000):
             yield pa.RecordBatch.from_pylist(some_children, arrow_schema)
 
-    files = []
-    while not files or not folders.isEmpty():
+    is_folder = F.col("is_folder")
+    metrics = {"folders": F.count_if(is_folder), "work": F.sum(F.col("size") + _OPEN_COST)}
+    files, work = [], 0
+    while True:
         level = folders.repartition(_n_cores(folders)).mapInArrow(list_level, schema)
-        level = materialize(level, "listing")
-        files.append(level.where(~F.col("is_folder")))
-        folders = level.where("is_folder")
-    return union_all(files)
+        level, found = materialize_measured(level, "listing", **metrics)
+        files.append(level.where(~is_folder))
+        folders, work = level.where(is_folder), work + (found["work"] or 0)
+        if not found["folders"]:
+            return union_all(files), work
 
 
 def _read_files(listing: DataFrame) -> DataFrame:
@@ -130,15 +177,9 @@ def _read_files(listing: DataFrame) -> DataFrame:
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held, n_bytes = [], 0
-            for location, rows in groupby(batch.to_pylist(), lambda row: row["location"]):
-                for file in _read_location(location, rows):
-                    held.append(file)
-                    n_bytes += file["size"]
-                    if n_bytes >= _BYTES_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                        held, n_bytes = [], 0
-            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+            listed = groupby(batch.to_pylist(), lambda row: row["location"])
+            files = (file for location, rows in listed for file in read_location(location, rows))
+            yield from in_batches(files, arrow_schema)
 
     return listing.mapInArrow(read_partition, schema)
 
@@ -163,19 +204,6 @@ def _entries(location: str, prefix: bytes) -> Iterator[_Entry]:
             yield _Entry(name, entry.size) if entry.is_file else _Entry(name + b"/", is_folder=True)
 
 
-def _read_location(location: str, rows: Iterator[dict]) -> Iterator[dict]:
-    file_system, top = open_store(location)
-    if location.endswith(".zip"):
-        with _open_archive(location) as archive:
-            yield from _with_content(rows, lambda row: open_member(archive, Member(*row["member"])))
-    elif file_system.type_name == "local":
-        folder = top.encode()
-        yield from _with_content(rows, lambda row: open(os.path.join(folder, row["name"]), "rb"))
-    else:
-        open_file = file_system.open_input_file
-        yield from _with_content(rows, lambda row: open_file(f"{top}/{row['name'].decode()}"))
-
-
 def _with_content(rows: Iterator[dict], open_file: Callable[[dict], IO[bytes]]) -> Iterator[dict]:
     for row in rows:
         try:

@@ -1,11 +1,12 @@
 """Helpers to write small snapshots and to compare results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from repolink.sources.schemas import SCHEMAS
 
-OPTIONAL_TABLES = ("hashed_roles", "link_dump_rejects", "doc_entries")
+OPTIONAL_TABLES = ("hashed_roles", "link_dump_rejects", "tree_locations")
 TABLES = [name for name in SCHEMAS if name not in OPTIONAL_TABLES]
 
 
@@ -73,6 +74,34 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows are shuffled to compute a result, if no table counts as small."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    with spark_settings(result.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        planned_anew = result.select("*")
+        planned_anew.toArrow()
+    return below(planned_anew._jdf.queryExecution().executedPlan())
+
+
+def jobs_of(spark: SparkSession, step: Callable[[], object]) -> int:
+    """How many Spark jobs a step starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        step()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 class Stop(Exception):
     """Stands for the machine going down."""
 

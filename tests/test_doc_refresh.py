@@ -11,6 +11,7 @@ from repolink.jobs.workspace import Run
 from repolink.sinks import doc_root
 from repolink.sinks.storage import export_files
 from repolink.sources.published import published_markers
+from repolink.sources.schemas import SCHEMAS
 from tests.cases import DOCS, REPLACED, UNTOUCHED
 from tests.support import assert_rows, frame, stopping_at
 
@@ -76,7 +77,8 @@ def test_an_empty_project_table_does_not_purge_everything(make_snapshot, workspa
 
 def test_later_nights_write_only_the_entries_that_change(spark, make_snapshot, workspace):
     def written_by(run_id):
-        return spark.read.parquet(f"{workspace.doc_root}/files/*-{run_id}.docs")
+        reader = spark.read.schema(SCHEMAS["doc_files"]).option("recursiveFileLookup", True)
+        return reader.parquet(f"{workspace.doc_root}/files/*-{run_id}.docs")
 
     def refresh(run_id, snapshot):
         run = Run(workspace, run_id)

@@ -147,6 +147,14 @@ def test_a_probe_needs_its_mount(spark, tmp_path):
         storage.probe_dirs(frame(spark, [("/a",)], "storage_dirs"), f"{tmp_path}/gone").collect()
 
 
+def test_a_probe_needs_something_in_each_storage_root(spark, tmp_path):
+    paths = frame(spark, [(f"{tmp_path}/a",)], "storage_dirs")
+    with pytest.raises(PythonException, match="not mounted"):
+        storage.probe_dirs(paths, roots=[str(tmp_path)]).collect()
+    (tmp_path / "a").mkdir()
+    assert storage.probe_dirs(paths, roots=[str(tmp_path)]).count() == 1
+
+
 def test_only_a_lasting_read_error_gives_null_content():
     def read(code):
         failing = Mock(side_effect=OSError(code, os.strerror(code)))
@@ -165,7 +173,7 @@ def test_folders_can_be_in_a_store_that_is_no_mount(tmp_path):
     with patch.object(storage, "open_store", return_value=(store, "tree")):
         assert list(storage._entries("store:tree", b"")) == [(b"a/", 0, True, None)]
         assert list(storage._entries("store:tree", b"a/")) == [(b"a/.b", 4, False, None)]
-        (file,) = storage._read_location("store:tree", iter([{"name": b"a/.b"}]))
+        (file,) = storage.read_location("store:tree", iter([{"name": b"a/.b"}]))
     assert file["content"] == b"text"
 
 
