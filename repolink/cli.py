@@ -21,7 +21,7 @@ from repolink.jobs.nightly import reconcile, reconcile_live
 from repolink.jobs.refresh_series import RefreshSeries, refresh_current_root
 from repolink.jobs.workspace import Run, Workspace
 from repolink.operators.forges import Forge, HashedForge, NamedForge
-from repolink.operators.rules import Rule
+from repolink.operators.rules import BlockDeletion, Edit, Rule
 from repolink.session import build_session
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings, role_list
 from repolink.sinks.database import TrackerDatabase
@@ -47,9 +47,10 @@ STREAMS = {
 }
 
 
-def rule_file(path: str) -> tuple[Rule, ...]:
-    """The rules in a JSON file: a list of objects with the fields of ``Rule``."""
-    return tuple(Rule(**rule) for rule in json.loads(Path(path).read_bytes()))
+def rule_file(path: str) -> tuple[Edit, ...]:
+    """The rules in a JSON file: a list of objects with the fields of a Rule or a BlockDeletion."""
+    rules = json.loads(Path(path).read_bytes())
+    return tuple((BlockDeletion if "first_line" in rule else Rule)(**rule) for rule in rules)
 
 
 def override_file(path: str) -> dict[str, str]:
@@ -91,6 +92,8 @@ DOCS = {
     "--escape-html": dict(action="store_true", help="escape markup in READMEs"),
     "--max-purge-fraction": dict(type=float, help="refuse to purge a larger share of entries"),
     "--rules": dict(type=rule_file, help="a JSON file of edits, in place of the standard ones"),
+    "--block-deletions": dict(type=rule_file, help="the same for the blocks deleted after those"),
+    "--decode-wide": dict(action="store_true", help="convert UTF-16 and UTF-32 sources too"),
     "--overrides": dict(type=override_file, help="a JSON file of further tool settings"),
 }
 ANY_SETTINGS = {

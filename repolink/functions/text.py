@@ -13,33 +13,46 @@ from pyspark.sql import functions as F
 _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
-def replace_in_lines(text: Column, pattern: str, new: str, first_only: bool = False) -> Column:
+def replace_in_lines(
+    text: Column, pattern: Column | str, new: Column | str, first_only: Column | bool = False
+) -> Column:
     """Replace every match of a pattern in each line, or only the first."""
-    regex, before_first = F.lit(f"(?d){pattern}"), rf"(?d)\A.*?(?={pattern})"
+    regex = _for_one_line(pattern)
 
     def in_line(line: Column) -> Column:
-        if not first_only:
-            return F.regexp_replace(line, regex, _literal(new))
-        head = F.regexp_extract(line, before_first, 0)
-        match_end = F.length(head) + F.length(F.regexp_extract(line, f"(?d){pattern}", 0))
-        edited = F.concat(head, F.lit(new), F.substr(line, match_end + 1))
-        return F.when(F.rlike(line, regex), edited).otherwise(line)
+        # A line holds no line feed, so one can show where the first match begins.
+        head = F.substring_index(F.regexp_replace(line, regex, F.lit("\n")), "\n", 1)
+        match = F.get(F.regexp_extract_all(line, regex, 0), 0)
+        once = F.concat(head, F.lit(new), F.substr(line, F.length(head) + F.length(match) + 1))
+        everywhere = F.regexp_replace(line, regex, _literal(new))
+        return F.when(F.lit(first_only), F.coalesce(once, line)).otherwise(everywhere)
 
     last_feed = F.when(text.endswith("\n"), "\n").otherwise("")
     return F.concat(F.array_join(F.transform(_lines(text), in_line), "\n"), last_feed)
 
 
-def count_in_lines(text: Column, pattern: str, first_only: bool = False) -> Column:
+def count_in_lines(
+    text: Column, pattern: Column | str, first_only: Column | bool = False
+) -> Column:
     """How many replacements ``replace_in_lines`` makes."""
-    in_line, regex = F.rlike if first_only else F.regexp_count, F.lit(f"(?d){pattern}")
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(_lines(text), zero, lambda n, line: n + in_line(line, regex).cast("int"))
+    most = F.when(F.lit(first_only), 1)
 
+    def add(total: Column, line: Column) -> Column:
+        return total + F.least(F.regexp_count(line, _for_one_line(pattern)), most)
 
-def delete_blocks(text: Column, first_line: str, last_line: str) -> Column:
-    """Delete from each ``first_line`` through the next ``last_line``, or to the end."""
-    block = rf"(?msd)^{re.escape(first_line)}$.*?(?:^{re.escape(last_line)}$\n?|\z)"
-    return F.regexp_replace(text, block, "")
+    return F.aggregate(_lines(text), F.lit(0).cast("bigint"), add)
+
+
+def block_pattern(first_line: str, last_line: str) -> str:
+    """Matches from a ``first_line`` through the next ``last_line``, or to the end of the text.
+
+    It means the same in Java and in Python.
+    """
+
+    def whole(line: str) -> str:
+        return rf"(?<![^\n]){re.escape(line)}(?:\n|(?<=[^\n])(?!.))"
+
+    return f"(?s){whole(first_line)}.*?(?:{whole(last_line)}|(?!.))"
 
 
 def overlay_settings(text: Column, settings: Mapping[str, Column | str]) -> Column:
@@ -88,6 +101,10 @@ def line_breaks(text: Column) -> Column:
     return F.concat(F.replace(text, F.lit("\n"), F.lit("<br>\n")), last_break)
 
 
+def _for_one_line(pattern: Column | str) -> Column:
+    return F.concat(F.lit("(?d)"), F.lit(pattern))
+
+
 def _lines(text: Column) -> Column:
     """Nothing after the last line feed is no line."""
     n_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))

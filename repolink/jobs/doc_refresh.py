@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from repolink.errors import refuse_above
 from repolink.folders import Folder, qualified
 from repolink.jobs.workspace import Run
-from repolink.operators.files import TREE, conversion_problem
+from repolink.operators.files import TREE, conversion_problem, narrow_wide_files
 from repolink.operators.rules import check_rules
 from repolink.operators.targets import orphan_docs
 from repolink.plans import audit, guard, publishing
@@ -60,7 +60,7 @@ class DocRefresh:
         self.run = run
         self.snapshot = snapshot
         self.settings = settings
-        check_rules(snapshot.spark, settings.rules)
+        check_rules(snapshot.spark, settings.script)
         run.pin(audit.DOCS_JOB, snapshot, replace(settings, max_purge_fraction=1))
         self._docs, root = run.workspace.docs, snapshot.stored_root
         self._parent = root.number if root else self._docs.begin(run.id)
@@ -94,14 +94,14 @@ class DocRefresh:
         """The arguments of each ordered manifest build."""
         charsets = self.settings.fallback_charsets
         return self._store(
-            "manifest_orders", lambda: manifest_orders(self.orders, self.files, charsets)
+            "manifest_orders", lambda: manifest_orders(self.orders, self._sources, charsets)
         )
 
     @cached_property
     def work_trees(self) -> DataFrame:
         """The edited trees of the ordered projects."""
         return self._store(
-            "work_trees", lambda: prepare_work_trees(self.orders, self.files, self.settings)
+            "work_trees", lambda: prepare_work_trees(self.orders, self._sources, self.settings)
         )
 
     @property
@@ -265,6 +265,10 @@ class DocRefresh:
             nested=F.count_if(succeeded & publishing.is_nested()),
         )
 
+    @property
+    def _sources(self) -> DataFrame:
+        return narrow_wide_files(self.files) if self.settings.decode_wide else self.files
+
     @property
     def _changed_entries(self) -> DataFrame:
         return purged_entries(self.plan).union(publishing.rebuilt_entries(self.results))

@@ -52,7 +52,9 @@ TABLES = {
     "published": PUBLISHED,
     "requeued": REQUEUED,
     "served_files": "path string, change string, reason string",
-    "edited_files": "root_url string, tag string, path string, text string, n_edits bigint",
+    "edited_files": (
+        "root_url string, tag string, path string, text string, n_blocks bigint, n_edits bigint"
+    ),
     "release_history": (
         "root_url string, tag string, valid_from date, valid_to date, n_passed_over bigint"
     ),
@@ -62,6 +64,9 @@ TABLES = {
     "text_files": (
         "root_url string, tag string, path string, encoding string, text string, problem string"
     ),
+    "wide_files": (
+        "root_url string, tag string, path string, encoding string, has_mark boolean, text string"
+    ),
     # The two models, each with its report and its predictions.
     "charset_model": charsets.MODEL,
     "charset_accuracy": "charset string, n_files bigint, accuracy double",

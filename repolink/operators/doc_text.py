@@ -1,13 +1,21 @@
 """The edits that fit generated documentation into the tracker's pages."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions import text as edit
-from repolink.operators.files import CHECKOUT, TREE, is_file, pick_readme, tool_texts, with_text
-from repolink.operators.rules import Rule, apply_rules
+from repolink.operators.files import (
+    CHECKOUT,
+    TOOL,
+    TREE,
+    is_file,
+    pick_readme,
+    tool_texts,
+    with_text,
+)
+from repolink.operators.rules import BlockDeletion, Edit, Rule, apply_rules
 from repolink.scaling import salted_join
 
 CONFIG = "doxygen.conf"
@@ -64,6 +72,12 @@ STANDARD_RULES = (
     ),
 )
 
+# The blocks of the stylesheet that would restyle the surrounding page.
+STANDARD_DELETIONS = (
+    BlockDeletion(STYLESHEET, "h1.groupheader {", "}", whole_path=True),
+    BlockDeletion(STYLESHEET, "a {", "}", whole_path=True),
+)
+
 # Rules for a Russian site that is served below a base address, in its own font sizes.
 LOCALISING_RULES = (
     Rule(".html", 'href="/', 'href="$BASE/'),
@@ -79,6 +93,22 @@ LOCALISING_RULES = (
 )
 
 
+def symbol_linking_script(files: DataFrame) -> Iterator[Edit]:
+    """A script for a site with its own menu and base address, which links calls to its symbols.
+
+    There is a rule for each class that any tree documents, the longest names first. They reach the
+    driver one partition at a time.
+    """
+    yield BlockDeletion(".css", ".menu a {", "}")
+    yield BlockDeletion(".html", "<ul>", "</ul>")
+    name = F.regexp_extract("path", r"\Ahtml/class_([a-z]+)\.html\z", 1).alias("name")
+    pages = files.where(is_file(TOOL) & F.col("path").startswith("html/class_"))
+    names = pages.select(name).where(F.col("name") != "").distinct()
+    for (symbol,) in names.orderBy(F.length("name").desc(), "name").toLocalIterator():
+        yield Rule(".html", rf"{symbol}\(", f'<a href="/symbols#{symbol}">{symbol}</a>(')
+    yield Rule(".html", 'href="/', 'href="$BASE/')
+
+
 def build_title(project_name: Column, tag: Column) -> Column:
     """The title of a release's documentation."""
     return F.concat(project_name, F.lit("-"), tag)
@@ -91,11 +121,6 @@ def site_config(
     return edit.overlay_settings(config, {"PROJECT_NAME": title, **overrides})
 
 
-def without_page_styles(css: Column) -> Column:
-    """A stylesheet without the blocks that would restyle the surrounding page."""
-    return edit.delete_blocks(edit.delete_blocks(css, "h1.groupheader {", "}"), "a {", "}")
-
-
 def readme_html(text: Column, escape: bool) -> Column:
     """A plain-text README as HTML, with clickable addresses and its line breaks kept."""
     return edit.line_breaks(edit.linkify(edit.escape_html(text) if escape else text))
@@ -115,17 +140,19 @@ def overlay_configs(
     return configs.select("identifier", "tag", text.alias("text"))
 
 
-def patch_stylesheets(files: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+def patch_stylesheets(
+    files: DataFrame, rules: Sequence[Edit] = STANDARD_RULES + STANDARD_DELETIONS
+) -> DataFrame:
     """The edited stylesheet ``text`` of each tree."""
-    text = without_page_styles(F.col("text"))
-    return apply_rules(tool_texts(files, STYLESHEET), rules).select(*TREE, text.alias("text"))
+    return apply_rules(tool_texts(files, STYLESHEET), rules).select(*TREE, "text")
 
 
-def patch_print_files(files: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+def patch_print_files(files: DataFrame, rules: Sequence[Edit] = STANDARD_RULES) -> DataFrame:
     """The path and edited ``text`` of the print files of each tree that asks for a PDF."""
     requests = files.where(is_file(CHECKOUT, PRINT_REQUEST))
     print_files = tool_texts(files, PRINT_MAKEFILE, PRINT_SOURCE)
-    return apply_rules(print_files.join(requests, list(TREE), "left_semi"), rules).drop("n_edits")
+    edited = apply_rules(print_files.join(requests, list(TREE), "left_semi"), rules)
+    return edited.select(*TREE, "path", "text")
 
 
 def readme_texts(files: DataFrame, fallbacks: Sequence[str]) -> DataFrame:

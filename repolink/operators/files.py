@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from repolink.functions.charsets import UNKNOWN, decode_as, detect_encoding, is_binary, utf8_text
 from repolink.functions.paths import is_hidden
+from repolink.functions.wide_charsets import decode_wide, may_be_wide
 
 TREE = ("root_url", "tag")
 CHECKOUT = "checkout"
@@ -40,6 +41,20 @@ def transcode_files(files: DataFrame, fallbacks: Sequence[str]) -> DataFrame:
     return with_text(files.where(is_visible_source()), fallbacks)
 
 
+def decode_wide_files(files: DataFrame) -> DataFrame:
+    """The visible checkout files that may be UTF-16 or UTF-32, with encoding, has_mark and text."""
+    content = F.col("content")
+    suspects = files.where(is_visible_source() & may_be_wide(content))
+    return suspects.withColumn("wide", decode_wide(content)).select(*files.columns, "wide.*")
+
+
+def narrow_wide_files(files: DataFrame) -> DataFrame:
+    """All files, with those texts as their ``content`` in UTF-8, so that any step can read them."""
+    content = F.col("content")
+    text = F.when(is_visible_source() & may_be_wide(content), decode_wide(content)["text"])
+    return files.withColumn("content", F.coalesce(text.cast("binary"), content))
+
+
 def conversion_problem() -> Column:
     """Why a row with an encoding and a content could not be converted; null if it could."""
     reason = (

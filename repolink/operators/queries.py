@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolink.functions.scm import family_of
+from repolink.functions.wide_charsets import BINARY
 from repolink.jobs.workspace import Run
 from repolink.operators import (
     doc_text,
@@ -25,6 +26,7 @@ from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSet
 from repolink.sources.snapshot import Snapshot
 
 _LOCALISING = replace(STANDARD_DOCS, rules=doc_text.LOCALISING_RULES)
+_NO_SCRIPT = replace(STANDARD_DOCS, rules=(), block_deletions=())
 
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +162,15 @@ def transcode_files(
     return stored.drop("problem")
 
 
+def decode_wide_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of source files in UTF-16 or UTF-32. Other files with zero bytes stay binary."""
+    run = Run.trial(spark)
+    stored = run.store("wide_files", "decode", files.decode_wide_files(_files(spark, folder)))
+    binaries = stored.where(F.col("encoding") == BINARY).withColumnRenamed("encoding", "problem")
+    run.store("unconverted_files", "decode", binaries)
+    return stored
+
+
 def extract_manifests(
     spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
 ) -> DataFrame:
@@ -198,7 +209,22 @@ def overlay_settings(
 def rewrite_text(spark: SparkSession, folder: str, docs: DocSettings = _LOCALISING) -> DataFrame:
     """Every generated file that a site's own rules fit, edited, with the number of edits."""
     generated = _files(spark, folder).where(files.is_file(files.TOOL))
-    return Run.trial(spark).store("edited_files", "edit", rules.rewrite_text(generated, docs.rules))
+    edited = rules.rewrite_text(generated, docs.rules)
+    return Run.trial(spark).store("edited_files", "edit", edited).drop("n_blocks")
+
+
+def run_edit_script(spark: SparkSession, folder: str, docs: DocSettings = _NO_SCRIPT) -> DataFrame:
+    """The generated files that a site's script fits, edited, with its deletions and replacements.
+
+    Without a script, all pages and stylesheets lose their menus, and calls link to their symbols.
+    """
+    generated, path = _files(spark, folder).where(files.is_file(files.TOOL)), F.col("path")
+    if docs.script:
+        edited = rules.rewrite_text(generated, docs.script)
+    else:
+        served = generated.where(path.endswith(".html") | path.endswith(".css"))
+        edited = rules.edit_files(served, doc_text.symbol_linking_script(generated))
+    return Run.trial(spark).store("edited_files", "edit", edited)
 
 
 def patch_stylesheets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,15 @@
-"""Edits that a site states as a list of rules, so that they can change while the code stays."""
+"""Edits that a site states as a script of rules, so that they can change while the code stays.
 
-from collections.abc import Sequence
+A few rules are folded over each text in the JVM. A long series of them goes to an automaton that
+finds the few which can fire. Either way the plan names a text once, however long the script is.
+"""
+
+import json
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, groupby
 from operator import or_
 
 from pyspark.errors import PySparkException
@@ -12,6 +19,17 @@ from pyspark.sql import functions as F
 from repolink.errors import InvalidSetting
 from repolink.functions import text as edit
 from repolink.functions.charsets import utf8_text
+from repolink.operators.rule_automaton import EDITED, Step, run_triggered, trigger_of
+from repolink.scaling import materialize, ship_package
+
+# From so many rules in a row, the automaton is worth a trip to Python.
+_LONG_SERIES = 16
+# The most rules that the driver holds and sends at a time. More take further passes over the files.
+_RULES_PER_PASS = 50_000
+_STEPS = (
+    "array<struct<ending: string, whole_path: boolean, trigger: string, pattern: string, "
+    "replacement: string, first_only: boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -37,47 +55,110 @@ class Rule:
         if not all(isinstance(text, str) for text in texts) or not self.pattern:
             raise InvalidSetting(f"a rule needs an ending, a pattern and a replacement: {self}")
 
-    def fits(self) -> Column:
-        """Whether the rule applies to a row's ``path``."""
-        path = F.col("path")
-        return path == self.ending if self.whole_path else path.endswith(self.ending)
+    def step(self) -> Step:
+        scope, trigger = (self.ending, bool(self.whole_path)), trigger_of(self.pattern)
+        return Step(*scope, trigger, self.pattern, self.replacement, bool(self.first_only))
+
 
+@dataclass(frozen=True)
+class BlockDeletion:
+    """Deletes from each line that is exactly ``first_line`` through the next ``last_line``.
+
+    An unclosed block runs to the file's end. Files are chosen as by a ``Rule``.
+    """
+
+    ending: str
+    first_line: str
+    last_line: str
+    whole_path: bool = False
+
+    def __post_init__(self) -> None:
+        texts = self.ending, self.first_line, self.last_line
+        if not all(isinstance(text, str) for text in texts) or "\n" in "".join(texts[1:]):
+            raise InvalidSetting(f"a block deletion needs an ending and two single lines: {self}")
 
-def any_fits(rules: Sequence[Rule]) -> Column:
+    def step(self) -> Step:
+        pattern = edit.block_pattern(self.first_line, self.last_line)
+        return Step(self.ending, bool(self.whole_path), self.first_line, pattern)
+
+
+Edit = Rule | BlockDeletion
+
+
+def any_fits(rules: Iterable[Edit]) -> Column:
     """Whether some rule applies to a row's ``path``."""
-    return reduce(or_, (rule.fits() for rule in rules), F.lit(False))
+    scopes, path = {(rule.ending, rule.whole_path) for rule in rules}, F.col("path")
+    tests = [path == ending if whole else path.endswith(ending) for ending, whole in sorted(scopes)]
+    # Joined in pairs, hundreds of tests make a shallow expression.
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0] if tests else F.lit(False)
 
 
-def check_rules(spark: SparkSession, rules: Sequence[Rule]) -> None:
+def check_rules(spark: SparkSession, rules: Iterable[Edit]) -> None:
     """Refuse a pattern that doesn't compile, even if no file would ever meet it."""
-    for rule in rules:
+    compile_pattern = spark._jvm.java.util.regex.Pattern.compile
+    for pattern in {rule.pattern for rule in rules if isinstance(rule, Rule)}:
         try:
-            spark._jvm.java.util.regex.Pattern.compile(rule.pattern)
+            compile_pattern(pattern)
         except PySparkException as error:
-            raise InvalidSetting(f"{rule.pattern!r} is no regular expression") from error
+            raise InvalidSetting(f"{pattern!r} is no regular expression") from error
+
 
+def rewrite_text(files: DataFrame, rules: Sequence[Edit]) -> DataFrame:
+    """``edit_files`` for the files that some rule fits."""
+    return edit_files(files.where(any_fits(rules)), rules)
 
-def rewrite_text(files: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The files that some rule fits, with their edited ``text`` and the number of ``n_edits``.
 
-    Both are null for a ``content`` that is null or not UTF-8.
+def edit_files(files: DataFrame, rules: Iterable[Edit]) -> DataFrame:
+    """``apply_rules`` to each ``content``. All results are null if that is null or not UTF-8."""
+    return apply_rules(files.withColumn("text", utf8_text(F.col("content"))), rules)
+
+
+def apply_rules(rows: DataFrame, rules: Iterable[Edit]) -> DataFrame:
+    """Edit each ``text`` by the rules that fit its ``path``, each on the result of those before.
+
+    Adds ``n_blocks``, the blocks that were deleted, and ``n_edits``, the replacements.
     """
-    fitting = files.where(any_fits(rules)).withColumn("text", utf8_text(F.col("content")))
-    return apply_rules(fitting, rules)
-
-
-def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Edit each ``text`` by the rules that fit its ``path``, in order, and add ``n_edits``."""
-    check_rules(rows.sparkSession, rules)
-    text = F.col("text")
-    rows = rows.withColumn("n_edits", F.when(text.isNotNull(), F.lit(0).cast("bigint")))
-    for rule in rules:
-        edited = edit.replace_in_lines(text, rule.pattern, rule.replacement, rule.first_only)
-        n_more = edit.count_in_lines(text, rule.pattern, rule.first_only)
-        rows = rows.withColumns(
-            {
-                "text": F.when(rule.fits(), edited).otherwise(text),
-                "n_edits": F.col("n_edits") + F.when(rule.fits(), n_more).otherwise(0),
-            }
+    edited = F.col("_edited")
+    unedited = F.struct("text", F.lit(0), F.lit(0)).cast(EDITED)
+    rows = rows.withColumn("_edited", F.when(F.isnotnull("text"), unedited)).drop("text")
+    for number, some_rules in enumerate(batched(rules, _RULES_PER_PASS)):
+        check_rules(rows.sparkSession, some_rules)
+        if number:
+            rows = materialize(rows, "edited")
+        for is_long, steps in _stretches([rule.step() for rule in some_rules]):
+            if is_long:
+                ship_package(rows.sparkSession)
+            rows = rows.withColumn("_edited", (run_triggered if is_long else _fold)(edited, steps))
+    results = {name: edited[name] for name in ("text", "n_blocks", "n_edits")}
+    return rows.withColumns(results).drop("_edited")
+
+
+def _stretches(steps: list[Step]) -> list[tuple[bool, list[Step]]]:
+    """The steps, cut into long series with triggers and what lies between those."""
+    series = [list(run) for _, run in groupby(steps, lambda step: bool(step.trigger))]
+    kinds = groupby(series, lambda run: bool(run[0].trigger) and len(run) >= _LONG_SERIES)
+    return [(is_long, [step for run in runs for step in run]) for is_long, runs in kinds]
+
+
+def _fold(edited: Column, steps: list[Step]) -> Column:
+    def take(state: Column, step: Column) -> Column:
+        text, path, ending = state["text"], F.col("path"), step["ending"]
+        pattern, new, first_only = step["pattern"], step["replacement"], step["first_only"]
+        deleted = F.struct(
+            F.regexp_replace(text, pattern, F.lit("")),
+            state["n_blocks"] + F.regexp_count(text, pattern),
+            state["n_edits"],
         )
-    return rows
+        replaced = F.struct(
+            edit.replace_in_lines(text, pattern, new, first_only),
+            state["n_blocks"],
+            state["n_edits"] + edit.count_in_lines(text, pattern, first_only),
+        )
+        fits = F.when(step["whole_path"], path == ending).otherwise(path.endswith(ending))
+        changed = F.when(new.isNull(), deleted.cast(EDITED)).otherwise(replaced.cast(EDITED))
+        return F.when(fits & text.contains(step["trigger"]), changed).otherwise(state)
+
+    script = F.from_json(F.lit(json.dumps([step._asdict() for step in steps])), _STEPS)
+    return F.aggregate(script, edited, take)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repolink.functions.charsets import decode_as, detect_encoding, utf8_text
 from repolink.operators import doc_text
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file, is_visible_source
-from repolink.operators.rules import any_fits, apply_rules
+from repolink.operators.rules import any_fits, apply_rules, edit_files
 from repolink.plans.docs import DEFAULT_GENERATOR
 from repolink.scaling import materialize_measured, prefilter, salted_join, skew_join, union_all
 from repolink.scaling.joins import PAIRS_PER_TASK
@@ -72,8 +72,7 @@ def _front_pages(pages: DataFrame, files: DataFrame, settings: DocSettings) -> D
     readmes = doc_text.readme_texts(files, settings.fallback_charsets).select(
         *TREE, doc_text.readme_html(F.col("text"), settings.escape_html).alias("readme")
     )
-    pages = apply_rules(pages.withColumn("text", utf8_text(F.col("content"))), settings.rules)
-    return pages.join(readmes, list(TREE), "left")
+    return edit_files(pages, settings.script).join(readmes, list(TREE), "left")
 
 
 def _other_files(copies: DataFrame, settings: DocSettings) -> DataFrame:
@@ -84,7 +83,7 @@ def _other_files(copies: DataFrame, settings: DocSettings) -> DataFrame:
     is_edited = (
         F.when(is_config | is_stylesheet, is_styled)
         .when(is_print_file, F.col("wants_pdf"))
-        .otherwise(is_file(TOOL) & any_fits(settings.rules))
+        .otherwise(is_file(TOOL) & any_fits(settings.script))
     )
     encoding = detect_encoding(content, settings.fallback_charsets)
     opened = copies.where(~(is_styled & is_file(TOOL, doc_text.FOOTER))).withColumns(
@@ -95,8 +94,7 @@ def _other_files(copies: DataFrame, settings: DocSettings) -> DataFrame:
     )
     finished = (
         F.when(is_config, doc_text.site_config(text, F.col("title"), settings.overrides))
-        .when(is_stylesheet, doc_text.without_page_styles(text))
         .when(is_file(TOOL), text)
         .otherwise(decode_as(content, F.col("encoding"), settings.fallback_charsets))
     )
-    return apply_rules(opened, settings.rules).withColumn("text", finished)
+    return apply_rules(opened, settings.script).withColumn("text", finished)

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from repolink.errors import InvalidSetting
-from repolink.operators.doc_text import SITE_SETTINGS, STANDARD_RULES
-from repolink.operators.rules import Rule
+from repolink.operators.doc_text import SITE_SETTINGS, STANDARD_DELETIONS, STANDARD_RULES
+from repolink.operators.rules import BlockDeletion, Edit
 
 DEFAULT_DELETE_LIMIT = 0.2
 
@@ -58,14 +58,18 @@ class DocSettings:
         rules: The edits to generated files, in order. A file that its build doesn't use is left
             alone: the config and stylesheet of a manifest build, and print files without a PDF.
         overrides: The values that replace those of the same keys in each tool config.
+        block_deletions: The blocks that are deleted after those edits.
+        decode_wide: Convert UTF-16 and UTF-32 sources too, which otherwise count as binary.
     """
 
     module: str
     fallback_charsets: tuple[str, ...] = ("windows-1251",)
     escape_html: bool = False
     max_purge_fraction: float = DEFAULT_DELETE_LIMIT
-    rules: tuple[Rule, ...] = STANDARD_RULES
+    rules: tuple[Edit, ...] = STANDARD_RULES
     overrides: Mapping[str, str] = field(default_factory=SITE_SETTINGS.copy)
+    block_deletions: tuple[BlockDeletion, ...] = STANDARD_DELETIONS
+    decode_wide: bool = False
 
     def __post_init__(self) -> None:
         _check_share("max_purge_fraction", self.max_purge_fraction)
@@ -75,6 +79,11 @@ class DocSettings:
             except LookupError:
                 raise InvalidSetting(f"unknown charset {charset!r}") from None
 
+    @property
+    def script(self) -> tuple[Edit, ...]:
+        """All edits to generated files, in order."""
+        return (*self.rules, *self.block_deletions)
+
 
 # The site settings that the ready-made queries use unless they are given others.
 STANDARD_SYNC = SyncSettings(

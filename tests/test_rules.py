@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -10,8 +11,11 @@ from repolink.errors import InvalidSetting
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS, prepare_docs
 from repolink.jobs.workspace import Run
-from repolink.operators.rules import Rule, rewrite_text
-from tests.support import assert_rows, frame
+from repolink.operators import doc_text, rules
+from repolink.operators.queries import run_edit_script
+from repolink.operators.rule_automaton import TriggeredScript, trigger_of
+from repolink.operators.rules import BlockDeletion, Rule, rewrite_text
+from tests.support import assert_rows, frame, plan_of
 from tests.worked_docs import documented, tree
 
 RULES = [
@@ -23,28 +27,122 @@ RULES = [
 ]
 
 
-def test_rules_equal_a_loop_over_lines(spark):
-    def edited(path, text):
-        n_edits = 0
-        for rule in RULES:
-            if path == rule.ending if rule.whole_path else path.endswith(rule.ending):
+def plain_edit(script, path, text):
+    """Every rule in turn, on every line."""
+    n_blocks = n_edits = 0
+    for rule in script:
+        if not (path == rule.ending if rule.whole_path else path.endswith(rule.ending)):
+            continue
+        lines, text, in_block = re.findall(r"(?=[\s\S])(.*)(\n?)", text), "", False
+        for line, feed in lines:
+            if isinstance(rule, Rule):
                 new, limit = rule.replacement.replace("\\", "\\\\"), int(rule.first_only)
-                lines = re.findall(r"(?=[\s\S])(.*)(\n?)", text)
-                done = [re.subn(f"(?a){rule.pattern}", new, line, count=limit) for line, _ in lines]
-                text = "".join(line + feed for (line, _), (_, feed) in zip(done, lines))
-                n_edits += sum(count for _, count in done)
-        return text, n_edits
+                line, count = re.subn(f"(?a){rule.pattern}", new, line, count=limit)
+                text, n_edits = text + line + feed, n_edits + count
+            elif in_block:
+                in_block = line != rule.last_line
+            elif line == rule.first_line:
+                in_block, n_blocks = True, n_blocks + 1
+            else:
+                text += line + feed
+    return path, text, n_blocks, n_edits
+
+
+def edited(spark, script, files):
+    given = frame(spark, [(path, text.encode()) for path, text in files], "doc_files")
+    return rules.edit_files(given.repartition(4), script).drop("content")
 
-    rng = Random(6)
+
+def test_rules_equal_a_loop_over_lines(spark):
+    rng, script = Random(6), [*RULES, BlockDeletion(".a", "b", "b"), BlockDeletion(".b", "", "")]
     pieces, paths = ["a.b", *"abb😀é \n\n\r$"], ["x.a", "x.b", "y/x.b"]
     files = [(rng.choice(paths), "".join(rng.choices(pieces, k=n % 12))) for n in range(600)]
-    given = frame(spark, [(path, text.encode()) for path, text in files], "doc_files")
-    assert_rows(rewrite_text(given, RULES), [edited(*file) for file in files], "text", "n_edits")
+    assert_rows(edited(spark, script, files), [plain_edit(script, *file) for file in files])
+
+
+@pytest.mark.parametrize(
+    ("limit", "value", "uses_python"),
+    [("_LONG_SERIES", 16, True), ("_LONG_SERIES", 999, False), ("_RULES_PER_PASS", 200, True)],
+)
+def test_500_rules_that_feed_each_other_equal_the_loop(spark, limit, value, uses_python):
+    rng = Random(7)
+
+    def text(n_letters, letters="abc😀 $\\(\r"):
+        return "".join(rng.choices(letters, k=n_letters))
+
+    def rule(number):
+        ending, word = rng.choice([".a", "b", ""]), re.escape(text(rng.randint(2, 3)))
+        if number % 25 == 0:
+            return BlockDeletion(ending, text(1), text(1))
+        shapes = ["{}"] * 5 + ["^{}", "{}$", "{}.", r"\w+?{}", "{}[^a-b ]{{1,2}}", r"\s*{}"]
+        pattern = f"{word}|(a)b" if number % 120 == 7 else rng.choice(shapes).format(word)
+        return Rule(ending, pattern, text(rng.randint(0, 3), "abc😀 $\\(\n"), rng.random() < 0.3)
+
+    script = list(map(rule, range(500)))
+    files = [(rng.choice(["x.a", "x.b"]), text(n % 60, "abc😀 $\\(\r\n\n")) for n in range(200)]
+    with patch.object(rules, limit, value):
+        result = edited(spark, script, files)
+    assert_rows(result.where("n_edits >= 0"), [plain_edit(script, *file) for file in files])
+    assert ("ArrowEvalPython" in plan_of(result)) == uses_python
+
+
+def test_only_rules_that_can_fire_look_at_a_file():
+    script = TriggeredScript([Rule("", f"<{n}>", f"<{n * 3}>").step() for n in range(500)])
+    with patch.object(script, "_replace", wraps=script._replace) as replace_once:
+        assert script.edit("x", "a\n<50> <499>\nb", 0, 0) == ("a\n<1350> <1497>\nb", 0, 4)
+    assert replace_once.call_count == 4
+
+
+def test_a_trigger_is_taken_only_from_patterns_that_python_reads_alike():
+    triggers = {r"ab?cd\(+e": "cd", r"^a.\\b c[x-z]*$": r"\b c", "[0-9]+": ""}
+    triggers |= dict.fromkeys(["ab|c", r"\Qa.b", "(?i)ab", r"ab\b", "ab[c&&d]", "abc++"], "")
+    assert {pattern: trigger_of(pattern) for pattern in triggers} == triggers
+
+
+def test_a_pattern_may_end_within_a_quote_in_both_scopes(spark):
+    script = [Rule("x", r"\Qa.b", "_", first_only=True), Rule("y", r"\Qa.b", "_")]
+    result = edited(spark, script, [(path, "a-b a.b a.b") for path in "xy"])
+    assert_rows(result, [("x", "a-b _ a.b", 0, 1), ("y", "a-b _ _", 0, 2)])
+
+
+def test_a_filter_after_many_rules_does_not_grow_the_plan(spark):
+    def filtered(n_rules):
+        script = [Rule("", f"(x){n}$", f"x{n + 1}") for n in range(n_rules)]
+        return edited(spark, script, [("a", "x0"), ("b", "y")]).where("n_edits > 0")
+
+    assert_rows(filtered(24), [("a", "x24", 0, 24)])
+    assert plan_of(filtered(24)).count("regexp") == plan_of(filtered(2)).count("regexp")
+
+
+def test_the_standard_deletions(spark):
+    sheets = {
+        "a {\n x\n}\na.el {\n}\n": "a.el {\n}\n",
+        "p {\n}\na {\n x\n": "p {\n}\n",
+        "a {\n }\n}\nz\na {\n}": "z\n",
+        "a {\r\n}\r\n": "a {\r\n}\r\n",
+        "a {\nh1.groupheader {\n}\nx\n}\ny": "y",
+        "a {\n" + " x\n" * 100_000 + "}\nend": "end",
+    }
+    files = [(doc_text.STYLESHEET, sheet) for sheet in sheets]
+    assert_rows(edited(spark, doc_text.STANDARD_DELETIONS, files), zip(sheets.values()), "text")
+
+
+def test_calls_are_linked_to_the_longest_symbol_of_any_tree(spark, make_snapshot):
+    page = b'<ul>\nab(\n</ul>\nxab(b() href="/\n<ul>'
+    files = tree("a", "tool", {"x.html": page, "x.css": b".menu a {\n}\nb(", "y.css": b"\xff"})
+    files += tree("b", "tool", dict.fromkeys(["html/class_b.html", "html/class_ab.html"]))
+    links = [f'<a href="$BASE/symbols#{name}">{name}</a>(' for name in ("ab", "b")]
+    linked = f'x{"".join(links)}) href="$BASE/\n'
+    result = run_edit_script(spark, make_snapshot(repo_files=files).folder)
+    expected = [(linked, 2, 5), ("b(", 1, 0), *[(None, None, None)] * 3]
+    assert_rows(result, expected, "text", "n_blocks", "n_edits")
 
 
 def test_an_invalid_rule_is_refused_before_any_work(spark, make_snapshot, workspace):
     with pytest.raises(InvalidSetting):
         Rule(".a", "", "x")
+    with pytest.raises(InvalidSetting):
+        BlockDeletion(".a", "two\nlines", "}")
     unclosed = (Rule(".never", "(", "x"),)
     with pytest.raises(InvalidSetting, match="regular expression"):
         rewrite_text(frame(spark, [], "doc_files"), unclosed)
@@ -60,3 +158,10 @@ def test_a_refresh_takes_the_sites_own_rules_and_overrides(spark, make_snapshot)
     expected = [("doxygen.conf", b"LANG = ru\nRECURSIVE"), ("b.html", b"old")]
     expected += [("html/index.html", b"$0\\"), ("html/a.html", b"$0\\")]
     assert_rows(trees.where("path != 'footer.html'"), expected, "path", "content")
+
+
+def test_a_refresh_takes_the_sites_own_block_deletions(spark, make_snapshot):
+    files = tree("a", "tool", {doc_text.STYLESHEET: b"a {\n}\np {\n}\n"})
+    settings = replace(TRIAL_DOCS, block_deletions=(BlockDeletion(".css", "p {", "}"),))
+    trees = prepare_docs(spark, make_snapshot(**documented("a", repo_files=files)).folder, settings)
+    assert_rows(trees.where("path != 'footer.html'"), [(b"a {\n}\n",)], "content")

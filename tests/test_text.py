@@ -32,17 +32,6 @@ CASES = {
         },
     ),
     "escape_html": (text.escape_html, {'<a b="&lt;">': "&lt;a b=&quot;&amp;lt;&quot;&gt;"}),
-    "stylesheet": (
-        doc_text.without_page_styles,
-        {
-            "a {\n x\n}\na.el {\n}\n": "a.el {\n}\n",
-            "p {\n}\na {\n x\n": "p {\n}\n",
-            "a {\n }\n}\nz\na {\n}": "z\n",
-            "a {\r\n}\r\n": "a {\r\n}\r\n",
-            "a {\nh1.groupheader {\n}\nx\n}\ny": "y",
-            "a {\n" + " x\n" * 100_000 + "}\nend": "end",
-        },
-    ),
     "config": (
         lambda config: doc_text.site_config(config, F.lit("$1 \\\nRECURSIVE")),
         {
