@@ -29,9 +29,10 @@ from repolink.sinks.doc_root import DocRoot
 from repolink.sinks.storage import export_files
 from repolink.sources.databases import Database, JdbcDatabase, SqliteDatabase
 from repolink.sources.snapshot import Snapshot, read_checked
+from repolink.streaming.doc_plan import DocPlan
 from repolink.streaming.links import HashedAttach, LinkChecks
 from repolink.streaming.pages import FrontPages
-from repolink.streaming.tags import ReleaseActivity, ReleaseQueue, TagCatalog
+from repolink.streaming.tags import LiveReleases, ReleaseActivity, ReleaseQueue, TagCatalog
 
 Handler = Callable[[SparkSession, Namespace], None]
 Options = dict[str, dict]
@@ -39,6 +40,8 @@ Options = dict[str, dict]
 # Each streaming job, with the settings that it takes.
 STREAMS = {
     "release-queue": (ReleaseQueue, STANDARD_DOCS),
+    "doc-plan": (DocPlan, STANDARD_DOCS),
+    "live-releases": (LiveReleases,),
     "tag-catalog": (TagCatalog,),
     "release-activity": (ReleaseActivity,),
     "hashed-attach": (HashedAttach, STANDARD_SYNC),
@@ -129,6 +132,12 @@ def named_sync(spark: SparkSession, args: Namespace) -> None:
     _sync(spark, args, NamedForge)
 
 
+@command(RUN)
+def repair_links(spark: SparkSession, args: Namespace) -> None:
+    """Give each link with one dead path its live one in both columns."""
+    link_sync.repair_links(*_run_on_snapshot(spark, args)).plan.groupBy("repaired").count().show()
+
+
 @command(
     RUN
     | DRY_RUN

@@ -1,4 +1,4 @@
-"""Keep the tracker's link table in step with a forge."""
+"""Keep the tracker's link table in step with a forge, and with storage."""
 
 import logging
 from dataclasses import replace
@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from repolink.errors import refuse_above
 from repolink.jobs.workspace import Run
 from repolink.operators.forges import Forge, NamedForge
+from repolink.operators.links import apply_repairs, path_repairs
 from repolink.plans import audit, guard
 from repolink.plans.links import LINK_REASONS, apply_link_plan, link_stock, plan_sync
 from repolink.scaling import side_by_side
 from repolink.scaling.observing import Measured
 from repolink.sinks.database import Applied, TrackerDatabase
 from repolink.sources.named_export import count_copies
+from repolink.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
+REPAIR = "repair"
+
 
 class SyncResult(NamedTuple):
     """The stored plan of a sync, and the stored link table that it led to."""
@@ -81,3 +85,18 @@ def sync_database(run: Run, forge: Forge, database: TrackerDatabase) -> Applied:
     logger.info("run %s, %s sync, in the database: %s", run.id, forge.label, applied)
     run.log(forge.label, audit.link_entries(plan))
     return applied
+
+
+def repair_links(run: Run, snapshot: Snapshot) -> SyncResult:
+    """Give each link with one dead path its live one in both columns.
+
+    The syncs keep such a link, but documentation reads only its root_url. The list of repairs, with
+    the old paths, is stored first, and then the next version of the workspace's link table.
+    """
+    snapshot.require("repo_links", "storage_dirs")
+    run.pin(REPAIR, snapshot, settings=None)
+    before = snapshot["repo_links"].withColumn("old_id", F.col("id"))
+    repairs = run.store("link_repairs", REPAIR, path_repairs(before, snapshot["storage_dirs"]))
+    after = run.store("links", REPAIR, apply_repairs(before, repairs))
+    run.log(REPAIR, audit.repair_entries(repairs))
+    return SyncResult(repairs, after)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolink.jobs.doc_refresh import DocRefresh
-from repolink.jobs.link_sync import sync_links
+from repolink.jobs.link_sync import repair_links, sync_links
 from repolink.jobs.nightly import reconcile
 from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
@@ -39,6 +39,12 @@ def named_forge_sync(
     return sync_links(Run.trial(spark), NamedForge(Snapshot(spark, folder), sync)).links
 
 
+def repair_link_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table after each link with one dead path got its live one, and what was replaced."""
+    repairs, links = repair_links(Run.trial(spark), Snapshot(spark, folder))
+    return links.join(repairs, "id", "left").drop("old_id", "live_path")
+
+
 def doc_refresh(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
     """The documentation root after purging orphans and publishing every release that is due."""
     return _refresh(spark, folder, docs).publish()

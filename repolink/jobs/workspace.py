@@ -31,6 +31,7 @@ TABLES = {
     ),
     "named_rejects": "line string, copies bigint, reason string",
     "link_plans": LINK_PLAN,
+    "link_repairs": "id bigint, repaired string, old_path string, live_path string",
     "links": (
         "id bigint, old_id bigint, project_id bigint, url string, root_url string, type string, "
         "path_encoding string, is_default boolean"

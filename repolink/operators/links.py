@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repolink.functions.paths import non_empty
 from repolink.functions.scm import GIT, MERCURIAL, MERCURIAL_STORE, is_family, store_directory
-from repolink.scaling import anti_join, semi_join, skew_join, with_match_flag
+from repolink.scaling import anti_join, prefilter, semi_join, skew_join, with_match_flag
 
 PATH_COLUMNS = ("url", "root_url")
 
@@ -54,13 +54,44 @@ def broken_links(
     return broken.select(*links.columns)
 
 
-def with_readable_flag(repos: DataFrame, dirs: DataFrame, path_column: str) -> DataFrame:
-    """Add ``readable``: whether a Git or Mercurial repository of that type is at the path."""
+def with_readable_flag(
+    repos: DataFrame, dirs: DataFrame, path_column: str, few: bool = False
+) -> DataFrame:
+    """Add ``readable``: whether a Git or Mercurial repository of that type is at the path.
+
+    For ``few`` repositories, the inventory is thinned out before it is shuffled.
+    """
     probing = repos.withColumn("store", store_directory(F.col("type"), F.col(path_column)))
     stores = dirs.select(F.col("path").alias("store"))
+    if few:
+        stores = prefilter(stores, probing, "store")
     return with_match_flag(probing, stores, "store", "readable").drop("store")
 
 
+def path_repairs(links: DataFrame, dirs: DataFrame) -> DataFrame:
+    """Each link ``id`` with just one ``live_path``, the column ``repaired``, and its old_path."""
+    probed = links_of_family(links, GIT, MERCURIAL).where(~links.url.eqNullSafe(links.root_url))
+    for column in PATH_COLUMNS:
+        probed = with_readable_flag(probed, dirs, column)
+        probed = probed.withColumnRenamed("readable", f"{column}_is_live")
+
+    def by_live_column(if_url: Column, if_root_url: Column) -> Column:
+        return F.when(F.col("url_is_live"), if_url).otherwise(if_root_url)
+
+    return probed.where(F.col("url_is_live") != F.col("root_url_is_live")).select(
+        "id",
+        by_live_column(F.lit("root_url"), F.lit("url")).alias("repaired"),
+        by_live_column(F.col("root_url"), F.col("url")).alias("old_path"),
+        by_live_column(F.col("url"), F.col("root_url")).alias("live_path"),
+    )
+
+
+def apply_repairs(links: DataFrame, repairs: DataFrame) -> DataFrame:
+    """All links, with the live path in both columns of those that ``path_repairs`` lists."""
+    mended = {column: F.coalesce("live_path", column) for column in PATH_COLUMNS}
+    return links.join(repairs, "id", "left").withColumns(mended).select(*links.columns)
+
+
 def mislinked_links(links: DataFrame, projects: DataFrame, repos: DataFrame) -> DataFrame:
     """Links that attach a repository to an existing project with another name.
 

@@ -16,6 +16,15 @@ def link_entries(plan: DataFrame) -> DataFrame:
     )
 
 
+def repair_entries(repairs: DataFrame) -> DataFrame:
+    """An entry per mended link, with the path that was overwritten."""
+    return repairs.select(
+        F.concat(F.lit("repaired_"), "repaired").alias("action"),
+        F.col("id").cast("string").alias("subject"),
+        F.col("old_path").alias("detail"),
+    )
+
+
 def doc_entries(plan: DataFrame) -> DataFrame:
     """An entry per row with an identifier, an action and a tag."""
     return plan.select("action", F.col("identifier").alias("subject"), F.col("tag").alias("detail"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from repolink.errors import InvalidInput
 from repolink.folders import Folder
+from repolink.scaling import materialize, semi_join, sparse_semi_join
 from repolink.scaling.observing import Measured, Metrics, measure, write_measured
 from repolink.sources.snapshot import STRICT_READ
 
@@ -206,8 +207,19 @@ class KeyedTable(_LayeredTable):
         """The current row of every key."""
         return self._current_rows().drop("deleted", "part")
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the values of some stored row. Few others are shuffled."""
+        changes, on = self._read(self._live_parts()), wanted.columns
+        if set(on) <= set(self.key):
+            return self._folded(sparse_semi_join(changes, wanted, on)).drop("deleted", "part")
+        # A key that once had such values may have been given others since.
+        keys = materialize(sparse_semi_join(changes, wanted, on).select(*self.key), "keys")
+        return semi_join(self.look_up(keys), wanted, on)
+
     def _current_rows(self) -> DataFrame:
-        changes = self._read(self._live_parts())
+        return self._folded(self._read(self._live_parts()))
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
         values = [
             (self.merge[name](name) if name in self.merge else F.max_by(name, "part")).alias(name)
             for name in changes.drop(*self.key).columns

@@ -35,6 +35,8 @@ SCHEMAS = {
     "storage_dirs": "path string",
     # Sightings of tags by a poll. A root_url is spelled as in the repository's link.
     "repo_tags": "root_url string, tag string, tagged_at timestamp, seen_at timestamp",
+    # Optional. A feed in which a tag is either sighted or withdrawn at some time.
+    "tag_events": "root_url string, tag string, withdrawn boolean, at timestamp",
     # Files of release trees, of origin "checkout" or "tool". Unreadable content is null.
     # A charset_label has been checked by hand, and is used only for training.
     "repo_files": (

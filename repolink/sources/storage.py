@@ -18,7 +18,7 @@ from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -76,6 +76,14 @@ def scan_folder(spark: SparkSession, location: str) -> DataFrame:
     return scan_files(spark.range(1, numPartitions=1).select(F.lit(location).alias("location")))
 
 
+def list_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The relative ``path`` and ``size`` of the same files, without reading any."""
+    ship_package(spark)
+    top = spark.range(1, numPartitions=1).select(F.lit(qualified(spark, location)))
+    listing, _ = _list_files(top.toDF("location"))
+    return listing.select(_path(), "size")
+
+
 def scan_files(locations: DataFrame) -> DataFrame:
     """Every regular file below each ``location``, at any depth. Symbolic links aren't followed.
 
@@ -95,8 +103,7 @@ def scan_files(locations: DataFrame) -> DataFrame:
     # Ranges keep an archive's files together, yet spread a huge one over many tasks.
     order = ["location", F.col("member")[Member._fields.index("offset")], "name"]
     files = _read_files(listing.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order))
-    path = F.make_valid_utf8(F.col("name").cast("string")).alias("path")
-    return files.select(*locations.drop("location").columns, path, "content")
+    return files.select(*locations.drop("location").columns, _path(), "content")
 
 
 def walk_location(location: str) -> Iterator[dict]:
@@ -219,6 +226,10 @@ def _open_archive(location: str) -> io.BufferedReader:
     return io.BufferedReader(file_system.open_input_file(path), _ARCHIVE_BUFFER)
 
 
+def _path() -> Column:
+    return F.make_valid_utf8(F.col("name").cast("string")).alias("path")
+
+
 def _n_cores(rows: DataFrame) -> int:
     """Lists of names are small but slow to work through, so they are spread by cores, not size."""
     return rows.sparkSession.sparkContext.defaultParallelism

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from repolink.scaling import scratch_path, scratch_scope, side_by_side
 from repolink.sinks.tables import AppendTable, KeyedTable, Merge
@@ -41,6 +41,10 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Work out, once per job, whatever every batch needs from the fixed tables."""
 
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        """The stream of the files in a landing folder."""
+        return reader.schema(SCHEMAS[self.table]).parquet(landing)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job. Aggregates emit only the groups that a batch changed."""
         return arrivals
@@ -74,14 +78,12 @@ class StreamJob(ABC):
             files_per_batch: Work off a backlog in batches of at most this many files.
         """
         self._prepare_once()
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(
-            recursiveFileLookup=True, **STRICT_READ
-        )
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **STRICT_READ)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(reader.parquet(landing))
+            self.transform(self.arrivals(reader, landing))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._handle)

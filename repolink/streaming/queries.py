@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repolink.scaling import scratch_path
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sources.snapshot import Snapshot
+from repolink.streaming.doc_plan import DocPlan
 from repolink.streaming.links import HashedAttach, LinkChecks
 from repolink.streaming.pages import FrontPages
 from repolink.streaming.tags import ReleaseActivity, ReleaseQueue, TagCatalog
@@ -17,6 +18,13 @@ def stream_release_changes(
     return ReleaseQueue(Snapshot(spark, folder), scratch_path(spark, "queue"), docs).replay()
 
 
+def stream_doc_plan(
+    spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS
+) -> DataFrame:
+    """The documentation plan, from links and tags that both arrive as streams."""
+    return DocPlan(Snapshot(spark, folder), scratch_path(spark, "plan"), docs).replay()
+
+
 def stream_tag_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each tag once, with when it was made, first seen and last seen."""
     return TagCatalog(Snapshot(spark, folder), scratch_path(spark, "catalog")).replay()

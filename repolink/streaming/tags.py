@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.times import is_late, release_date
+from repolink.functions.versions import version_key
 from repolink.operators.links import with_readable_flag
 from repolink.operators.releases import latest_release, release_tags
 from repolink.operators.targets import doc_targets
 from repolink.plans.docs import markers_of
 from repolink.scaling import materialize, prefilter, skew_join
 from repolink.settings import DocSettings
+from repolink.sinks.tables import KeyedTable
 from repolink.sources.published import published_markers
 from repolink.sources.snapshot import Snapshot
 from repolink.streaming.base import UpsertJob
@@ -21,8 +23,8 @@ from repolink.streaming.base import UpsertJob
 class ReleaseQueue(UpsertJob):
     """Keeps a queue of the projects whose latest release differs from their marker.
 
-    The state is one tag per watched repository. A stream can't see a tag being withdrawn, nor
-    the earlier tags of a repository that is watched only later; the nightly refresh repairs both.
+    The state is one tag per watched repository, and the links stay fixed. ``DocPlan`` follows new
+    links as well, and ``LiveReleases`` a feed that also withdraws tags.
     """
 
     table = "repo_tags"
@@ -49,6 +51,57 @@ class ReleaseQueue(UpsertJob):
         return due.withColumn("deleted", F.col("tag").eqNullSafe(F.col("marker")))
 
 
+class LiveReleases(UpsertJob):
+    """Keeps each repository's latest release that is live, from sightings and withdrawals.
+
+    A sighted tag is live unless it was withdrawn after its last sighting, in whatever order those
+    events arrive. To fall back to the next release takes all of a repository's others. Spark's
+    state could offer those only as one group, so their times are kept in a keyed table, from which
+    the repositories that a batch mentions are aggregated anew, by any number of tasks.
+    """
+
+    table = "tag_events"
+    schema = "root_url string, tag string, highest_tag string, n_live bigint, n_withdrawn bigint"
+    key = ("root_url",)
+
+    def __init__(self, snapshot: Snapshot, folder: str):
+        super().__init__(snapshot, folder)
+        self.times = KeyedTable(
+            self.spark,
+            f"{folder}/times",
+            "root_url string, tag string, seen_at timestamp, withdrawn_at timestamp",
+            key=["root_url", "tag"],
+            merge={"seen_at": F.max, "withdrawn_at": F.max},
+        )
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return release_tags(arrivals)
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        withdrawn, at = F.col("withdrawn"), F.col("at")
+        times = batch.groupBy("root_url", "tag").agg(
+            F.max(F.when(~withdrawn, at)).alias("seen_at"),
+            F.max(F.when(withdrawn, at)).alias("withdrawn_at"),
+        )
+        times = self.stored(times)
+        self.times.upsert(label, times)
+        super().write_batch(times, label)
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        sighted = self.times.look_up(batch.select("root_url")).dropna(subset="seen_at")
+        is_live = F.coalesce(F.col("withdrawn_at") <= F.col("seen_at"), F.lit(True))
+        return (
+            sighted.withColumn("key", version_key(F.col("tag")))
+            .groupBy("root_url")
+            .agg(
+                F.max_by("tag", F.when(is_live, F.col("key"))).alias("tag"),
+                F.max_by("tag", "key").alias("highest_tag"),
+                F.count_if(is_live).alias("n_live"),
+                F.count_if(~is_live).alias("n_withdrawn"),
+            )
+        )
+
+
 class TagCatalog(UpsertJob):
     """Keeps each tag once, with when it was made, first seen and last seen, and how often."""
 

@@ -5,7 +5,8 @@ from dataclasses import replace
 import pytest
 
 from repolink.errors import InvalidInput, InvalidSetting, RunRefused
-from repolink.jobs.link_sync import sync_links
+from repolink.jobs import link_sync
+from repolink.jobs.link_sync import repair_links, sync_links
 from repolink.jobs.queries import TRIAL_SYNC
 from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
@@ -106,6 +107,24 @@ def test_a_missing_table_stops_the_run(spark, workspace, tmp_path):
     assert workspace.table("link_plans").latest() is None
 
 
+def test_a_repair_is_listed_first_and_needed_once(make_snapshot, workspace):
+    sound = [(3, 1, "/a", "/b", "Git"), (4, 1, "/x", "/y", "Git"), (5, 1, "/a", "/x", "Subversion")]
+    half_dead = [(1, 1, "/a/", None, GIT), (2, 99, "/a", "/b", HG)]
+    dirs = [("/a",), ("/a",), ("/b",), ("/b/.hg",)]
+    snapshot = make_snapshot(repo_links=half_dead + sound, storage_dirs=dirs)
+    monday, tuesday = Run(workspace, "monday"), Run(workspace, "tuesday")
+    with stopping_at(link_sync, "apply_repairs"):
+        repair_links(monday, snapshot)
+    listed = [(1, "root_url", None, "/a/"), (2, "url", "/a", "/b")]
+    assert_rows(workspace.table("link_repairs").latest(), listed)
+    assert workspace.table("links").latest() is None
+
+    mended = [(1, 1, "/a/", "/a/", GIT), (2, 99, "/b", "/b", HG)]
+    columns = "id", "project_id", "url", "root_url", "type"
+    assert_rows(repair_links(monday, snapshot).links, mended + sound, *columns)
+    assert repair_links(tuesday, tuesday.carry_over_links(snapshot)).plan.isEmpty()
+
+
 def test_new_ids_are_distinct_and_above_deleted_ones(spark):
     links = frame(spark, [(5, 1), (900, 2)], "repo_links")
     plan = spark.range(5001).selectExpr(

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC
+from repolink.streaming.doc_plan import DocPlan
 from repolink.streaming.links import HashedAttach, LinkChecks
 from repolink.streaming.pages import FrontPages
-from repolink.streaming.tags import ReleaseActivity, ReleaseQueue, TagCatalog
+from repolink.streaming.tags import LiveReleases, ReleaseActivity, ReleaseQueue, TagCatalog
 from tests import cases
 from tests.support import Stop, assert_rows, frame, spark_settings
 
@@ -70,6 +71,70 @@ def test_the_queue_follows_the_highest_release(follow, make_snapshot):
     follow(ReleaseQueue, make_snapshot(**cases.DOCS), [STANDARD_DOCS], steps)
 
 
+def test_the_plan_follows_links_and_tags_in_any_order(spark, make_snapshot, tmp_path):
+    snapshot, landing = make_snapshot(**cases.DOCS), str(tmp_path / "landing")
+    first, second = "/r/repo0/", "/r/repo1/"
+
+    def new_job():
+        return DocPlan(snapshot, str(tmp_path / "job"), STANDARD_DOCS)
+
+    def link(link_id, project_id, root_url):
+        return link_id, project_id, None, root_url, "Mercurial"
+
+    steps = [
+        ({}, {}),
+        ({"repo_tags": [(first, "2.0.0"), (first, "tip")]}, {}),
+        (
+            {"repo_links": [link(10, 0, first), link(11, 2, first), link(12, 99, first)]},
+            {"due": ("build", "2.0.0", 10, first), "current": ("up_to_date", "2.0.0", 11, first)},
+        ),
+        (
+            {
+                "repo_links": [link(5, 0, second), link(20, 2, second)],
+                "repo_tags": [(first, "3.0.0")],
+            },
+            {"due": ("no_tags", None, 5, second), "current": ("build", "3.0.0", 11, first)},
+        ),
+        (
+            {"repo_tags": [(first, "4.0.0"), (first, "1.0.0"), (second, "1.0.0")]},
+            {"due": ("up_to_date", "1.0.0", 5, second), "current": ("build", "4.0.0", 11, first)},
+        ),
+    ]
+    entries = "due", "failing", "current", "unlinked", "gone"
+    plan = dict.fromkeys(entries, ("purge", None, None, None))
+    for number, (arrivals, changes) in enumerate(steps):
+        for table, rows in arrivals.items():
+            frame(spark, rows, table).write.mode("append").parquet(f"{landing}/{table}")
+        job, plan = new_job(), plan | changes
+        if number == 3:
+            stop_after_storing(job, landing)
+        if number == 4:
+            with patch.object(job.plan, "look_up", side_effect=Stop):
+                pytest.raises(StreamingQueryException, job.catch_up, landing)
+        new_job().catch_up(landing)
+        assert_rows(job.result(), [(entry, *row) for entry, row in plan.items()])
+
+
+def test_a_withdrawal_falls_back_to_the_next_release(follow, make_snapshot):
+    def seen(tag, at):
+        return "r", tag, False, at
+
+    def withdrawn(tag, at):
+        return "r", tag, True, at
+
+    earlier, later = NOON - DAY, NOON + DAY
+    steps = [
+        (
+            [seen("1.9.0", earlier), seen("1.10.0", earlier), withdrawn("2.0.0", later)],
+            [("r", "1.10.0", "1.10.0", 2, 0)],
+        ),
+        ([withdrawn("1.10.0", later), seen("2.0.0", NOON)] * 2, [("r", "1.9.0", "2.0.0", 1, 2)]),
+        ([withdrawn("1.9.0", NOON), seen("1.10.0", NOON)], [("r", None, "2.0.0", 0, 3)]),
+        ([seen("1.10.0", later), seen("tip", later)], [("r", "1.10.0", "2.0.0", 1, 2)]),
+    ]
+    follow(LiveReleases, make_snapshot(), [], steps)
+
+
 def test_the_catalog_counts_each_poll_once(follow, make_snapshot):
     earlier, later = NOON - DAY, NOON + DAY
     steps = [
