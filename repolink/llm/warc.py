@@ -1,6 +1,5 @@
 """Write web pages to WARC archives, and read archives back, saving what can be saved of them."""
 
-import hashlib
 import io
 import re
 from collections.abc import Iterator
@@ -18,12 +17,15 @@ from repolink.folders import Folder
 from repolink.llm import file_sets, warc_format
 from repolink.llm.warc_format import Gap, Record
 from repolink.scaling import materialize, skew_join
+from repolink.sources.storage import list_folder
 
 ENTRY = pa.schema(
     {
         "path": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
+        "inner_offset": pa.int64(),
+        "inner_length": pa.int64(),
         "damage": pa.string(),
         "record_type": pa.string(),
         "url": pa.string(),
@@ -89,13 +91,12 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive in a folder: by its manifest, or else by their names."""
+    """The ``path`` of each archive in a folder: by its manifest, or else by name at any depth."""
     place = Folder(spark, folder)
     if place.holds(file_sets.MANIFEST):
         return file_sets.listed_files(spark, folder)
-    address = place.address()
-    paths = [f"{address}/{name}" for name in place.names() if name.endswith((".warc", ".warc.gz"))]
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    archives = list_folder(spark, folder).where(F.col("path").rlike(r"\.warc(\.gz)?\z"))
+    return archives.select(F.concat(F.lit(f"{place.address()}/"), "path").alias("path"))
 
 
 def read_archives(archives: DataFrame, max_record_bytes: int = 256 << 20) -> DataFrame:
@@ -105,11 +106,12 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 256 << 20) -> Dat
     that can't be read fails the task, since that is no damage. An empty one has no rows.
 
     Returns:
-        The columns of ``ENTRY``. A gap has only its ``path``, ``offset``, ``length`` and the kind
-        of ``damage``, which is null for a record. A record or gzip member that holds more than
-        ``max_record_bytes`` is a gap too, with the damage ``too_large``. ``payload_bytes`` and
-        ``payload_digest``, a hex SHA-1, describe the full payload, even of a revisit, whose own
-        ``payload`` is null. Payloads are as stored, in whatever encoding HTTP sent them.
+        The columns of ``ENTRY``. A gap has only its ``path``, its extent and the kind of
+        ``damage``, which is null for a record. Within a gzip member, ``offset`` and ``length`` are
+        the member's, and the inner ones count its inflated bytes. ``payload_bytes`` and
+        ``payload_digest``, a hex SHA-1, always describe the full payload. The ``payload`` itself is
+        null for a revisit, and for a record of over ``max_record_bytes``, which is checked as a
+        stream. Payloads are as stored, in whatever encoding HTTP sent them.
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,17 +211,20 @@ def _to_member(
 
 
 def _describe(record: Record) -> dict:
-    fields, (http_header, payload) = record.fields, warc_format.split_block(record)
+    fields, http_header, block = record.fields, record.http_header, record.block
     if fields["warc-type"] == "revisit":
         digest = warc_format.parse_digest(fields.get("warc-payload-digest", ""))
         stated = _HTTP_LENGTH.search(http_header)
         payload, n_bytes = None, int(stated[1]) if stated else None
         sha1 = digest.value.hex() if digest and digest.algorithm == "sha1" else None
     else:
-        n_bytes, sha1 = len(payload), hashlib.sha1(payload).hexdigest()
+        n_bytes, sha1 = record.payload_bytes, record.payload_sha1
+        payload = block and block[len(block) - n_bytes :]
     return {
         "offset": record.offset,
         "length": record.length,
+        "inner_offset": record.inner_offset,
+        "inner_length": record.inner_length,
         "record_type": fields["warc-type"],
         "url": fields.get("warc-target-uri"),
         "page_id": _bigint(fields.get("warc-page-id", "")),

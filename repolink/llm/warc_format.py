@@ -2,7 +2,7 @@
 
 An archive is a series of records, each either plain or inside a gzip member. When one fails a
 check, the scan searches on for the next member or version line that passes all of them. Every byte
-of the archive thus ends up in a record or in a gap.
+of the archive thus ends up in a record or in a gap. Members and records may be of any size.
 """
 
 import base64
@@ -10,6 +10,7 @@ import hashlib
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -22,23 +23,35 @@ _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _GZIP = 16 + zlib.MAX_WBITS
 _CHUNK_BYTES = 1 << 13
+_BUFFER_BYTES = 1 << 20
 
 
 class Record(NamedTuple):
-    """A sound record, with the extent of its member. Field names are in lower case."""
+    """A sound record. Field names are in lower case.
+
+    Within a member, it has that member's extent, and its own among the inflated bytes as the inner
+    one. Its ``block`` is None if it is too large to hold. The payload is the end of the block.
+    """
 
     offset: int
     length: int
     fields: dict[str, str]
-    block: bytes
+    block: bytes | None
+    http_header: bytes
+    payload_bytes: int
+    payload_sha1: str
+    inner_offset: int | None = None
+    inner_length: int | None = None
 
 
 class Gap(NamedTuple):
-    """Bytes that yield no record, and the first check that failed in them."""
+    """Bytes that yield no record, placed in the same way, and the first check that failed there."""
 
     offset: int
     length: int
     damage: str
+    inner_offset: int | None = None
+    inner_length: int | None = None
 
 
 class Digest(NamedTuple):
@@ -70,14 +83,6 @@ def parse_digest(field: str) -> Digest | None:
         return Digest(algorithm, b"")
 
 
-def split_block(record: Record) -> tuple[bytes, bytes]:
-    """A record's HTTP header, which is empty if it holds no HTTP message, and its payload."""
-    if not record.fields.get("content-type", "").startswith("application/http"):
-        return b"", record.block
-    header, *payload = re.split(rb"\r?\n\r?\n", record.block, maxsplit=1)
-    return header, b"".join(payload)
-
-
 def to_member(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as one gzip member, with its length and digest but no field that is None."""
     complete = {**fields, "WARC-Block-Digest": digest_field(block), "Content-Length": len(block)}
@@ -86,36 +91,33 @@ def to_member(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     return zlib.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
 
 
-def scan(file: BinaryIO, max_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive, in order. At most ``max_bytes`` are held at a time."""
-    size, offset, gap = file.seek(0, io.SEEK_END), 0, None
+def scan(file: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
+    """The records and gaps of an archive, in order. No block over ``max_bytes`` is held."""
+    return _scan(file, file.seek(0, io.SEEK_END), max_bytes, members=True)
+
+
+def _scan(file: BinaryIO, size: int, max_bytes: int, members: bool) -> Iterator[Record | Gap]:
+    offset, gap = 0, None
     while offset < size:
         try:
-            entries, stop = _read_at(file, offset, max_bytes, members)
-        except _Damage as damage:
-            gap = gap or Gap(offset, 0, str(damage))
+            file.seek(offset)
+            if members and file.read(len(_MEMBER_START)) == _MEMBER_START:
+                entries, stop, damage = _read_member(file, offset, max_bytes)
+            else:
+                record = _read_record(file, offset, size, max_bytes)
+                entries, stop, damage = [record], offset + record.length, None
+        except _Damage as failure:
+            gap = gap or Gap(offset, 0, str(failure))
             offset = _next_start(file, offset + 1, size)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
-        yield from (entry._replace(offset=offset, length=stop - offset) for entry in entries)
-        offset, gap = stop, None
+        yield from entries
+        offset, gap = stop, damage and Gap(stop, 0, damage)
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _read_at(
-    file: BinaryIO, offset: int, max_bytes: int, members: bool
-) -> tuple[Iterator[Record | Gap], int]:
-    """What the member or plain record at an offset holds, and where it ends."""
-    file.seek(offset)
-    is_member = file.read(len(_MEMBER_START)) == _MEMBER_START
-    file.seek(offset)
-    if is_member and members:
-        return scan(io.BytesIO(_inflate(file, max_bytes)), max_bytes, members=False), file.tell()
-    return iter([_read_record(file, max_bytes)]), file.tell()
-
-
 def _next_start(file: BinaryIO, offset: int, size: int) -> int:
     for chunk_at in range(offset, size, _CHUNK_BYTES):
         file.seek(chunk_at)
@@ -124,37 +126,139 @@ def _next_start(file: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def _inflate(file: BinaryIO, max_bytes: int) -> bytearray:
-    """Read one member. Its CRC and length are checked at its end."""
-    inflater, content = zlib.decompressobj(_GZIP), bytearray()
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
-            raise _Damage("cut_off")
+class _Member(io.RawIOBase):
+    """What a gzip member inflates to, up to its end or its ``damage``, as a file.
+
+    It goes back by inflating again, from one of the states that it saved on the way.
+    """
+
+    def __init__(self, archive: BinaryIO, offset: int):
+        self.damage, self.consumed_to = None, offset
+        self._archive, self._position, self._inflater = archive, 0, zlib.decompressobj(_GZIP)
+        self._start, self._saved = offset, deque(maxlen=256)
+
+    def readable(self) -> bool:
+        return True
+
+    seekable = readable
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self.inflate(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        if position < self._position:
+            while self._saved and self._saved[-1][0] > position:
+                self._saved.pop()
+            state = self._saved[-1] if self._saved else (0, self._start, zlib.decompressobj(_GZIP))
+            self._position, self.consumed_to, self._inflater = *state[:2], state[2].copy()
+        while self._position < position and self.inflate(position - self._position):
+            pass
+        return self._position
+
+    def inflate(self, limit: int = _BUFFER_BYTES) -> bytes:
+        """Some of the next bytes; none at the end, where the CRC and the length are checked."""
+        if self._position >= (self._saved[-1][0] if self._saved else 0) + _BUFFER_BYTES:
+            self._saved.append((self._position, self.consumed_to, self._inflater.copy()))
+        data, step = b"", _CHUNK_BYTES
+        while not data and not self._inflater.eof:
+            self._archive.seek(self.consumed_to)
+            if not (chunk := self._archive.read(step)):
+                self.damage = "cut_off" if step else "bad_member"
+                break
+            inflater = self._inflater.copy()
+            try:
+                data = inflater.decompress(chunk, min(limit, _BUFFER_BYTES))
+            except zlib.error:
+                # The error takes all of the chunk's output with it, so its place is narrowed down.
+                step = len(chunk) // 2
+                continue
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self._inflater, self.consumed_to = inflater, self.consumed_to + len(chunk) - len(unread)
+        self._position += len(data)
+        return data
+
+
+def _read_member(
+    file: BinaryIO, offset: int, max_bytes: int
+) -> tuple[Iterator[Record | Gap], int, str | None]:
+    """What a member holds, where its usable bytes end, and the damage that follows those."""
+    member, content = _Member(file, offset), io.BytesIO()
+    for data in iter(member.inflate, b""):
+        if member.tell() <= _BUFFER_BYTES:
+            content.write(data)
+    size, stop, damage = member.tell(), member.consumed_to, member.damage
+    if size > _BUFFER_BYTES:
+        content = io.BufferedReader(_Member(file, offset), _BUFFER_BYTES)
+    if damage:
+        if not (size := _trusted_size(content, size, max_bytes, damage)):
+            raise _Damage(damage)
+        member.seek(size)
+        stop = member.consumed_to
+    entries = (
+        entry._replace(
+            offset=offset, length=stop - offset, inner_offset=entry[0], inner_length=entry[1]
+        )
+        for entry in _scan(content, size, max_bytes, members=False)
+    )
+    return entries, stop, damage
+
+
+def _trusted_size(content: BinaryIO, size: int, max_bytes: int, damage: str) -> int:
+    """How far a damaged member holds sound records, after each of which another begins.
+
+    Unless the member is merely cut off, it may be garbled anywhere, so they need a digest too.
+    """
+    trusted = 0
+    while True:
         try:
-            content += inflater.decompress(chunk)
-        except zlib.error:
-            raise _Damage("bad_member") from None
-        if len(content) > max_bytes:
-            raise _Damage("too_large")
-    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return content
+            record = _read_record(content, trusted, size, max_bytes)
+        except _Damage:
+            return trusted
+        following = content.read(len(b"WARC/"))
+        is_checked = damage == "cut_off" or _claimed_digest(record.fields)
+        if not (is_checked and following and b"WARC/".startswith(following)):
+            return trusted
+        trusted += record.length
 
 
-def _read_record(file: BinaryIO, max_bytes: int) -> Record:
-    offset = file.tell()
+def _read_record(file: BinaryIO, offset: int, size: int, max_bytes: int) -> Record:
+    file.seek(offset)
     if not _VERSION_LINE.fullmatch(file.readline(_LONGEST_START)):
         raise _Damage("no_version_line")
-    fields = _read_fields(file, max_bytes)
+    fields = _read_fields(file, max(max_bytes, _BUFFER_BYTES))
     length = int(fields["content-length"])
-    if length > max_bytes:
-        raise _Damage("too_large")
-    block, ending = file.read(length), file.read(len(_BLANK_LINE))
-    if ending != _BLANK_LINE:
-        raise _Damage("cut_off" if len(ending) < len(_BLANK_LINE) else "bad_length")
-    record = Record(offset, file.tell() - offset, fields, block)
-    if not _matches_digest(record):
+    if file.tell() + length + len(_BLANK_LINE) > size:
+        raise _Damage("cut_off")
+
+    head = file.read(length if length <= max_bytes else min(length, _BUFFER_BYTES))
+    http_header, payload = _split_block(fields, head)
+    claimed, payload_hash = _claimed_digest(fields), hashlib.sha1(payload)
+    covered = head if "warc-block-digest" in fields else payload
+    hashes = [payload_hash, hashlib.new(claimed.algorithm, covered)] if claimed else [payload_hash]
+    for done in range(len(head), length, _BUFFER_BYTES):
+        chunk = file.read(min(length - done, _BUFFER_BYTES))
+        for running in hashes:
+            running.update(chunk)
+    if file.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("bad_length")
+    if claimed and hashes[-1].digest() != claimed.value:
         raise _Damage("bad_digest")
-    return record
+    block, payload_bytes = head if length <= max_bytes else None, length - len(head) + len(payload)
+    contents = fields, block, http_header, payload_bytes, payload_hash.hexdigest()
+    return Record(offset, file.tell() - offset, *contents)
+
+
+def _split_block(fields: dict[str, str], block: bytes) -> tuple[bytes, bytes]:
+    """A block's HTTP header, which is empty if it holds no HTTP message, and its payload."""
+    if not fields.get("content-type", "").startswith("application/http"):
+        return b"", block
+    header, *payload = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
+    return header, b"".join(payload)
 
 
 def _read_fields(file: BinaryIO, max_bytes: int) -> dict[str, str]:
@@ -174,14 +278,10 @@ def _read_fields(file: BinaryIO, max_bytes: int) -> dict[str, str]:
     return fields
 
 
-def _matches_digest(record: Record) -> bool:
-    """Check the block's digest, or failing that the payload's, if the record holds all of it."""
-    fields = record.fields
+def _claimed_digest(fields: dict[str, str]) -> Digest | None:
+    """The block's digest, or failing that the payload's, if the record holds all of it."""
     if "warc-block-digest" in fields:
-        claimed, covered = parse_digest(fields["warc-block-digest"]), record.block
-    elif fields["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*fields}:
-        return True
-    else:
-        claimed = parse_digest(fields.get("warc-payload-digest", ""))
-        _, covered = split_block(record)
-    return not claimed or hashlib.new(claimed.algorithm, covered).digest() == claimed.value
+        return parse_digest(fields["warc-block-digest"])
+    if fields["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*fields}:
+        return None
+    return parse_digest(fields.get("warc-payload-digest", ""))

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import pytest
@@ -35,7 +36,7 @@ def scan(data, max_bytes=1 << 20):
     assert list(extents) == list(pairwise([*(start for start, _ in extents), len(data)]))
     assert not data or entries[0].offset == 0
     blocks = [entry.block for entry in entries if isinstance(entry, Record)]
-    return blocks, [entry for entry in entries if isinstance(entry, Gap)]
+    return blocks, [entry[:3] for entry in entries if isinstance(entry, Gap)]
 
 
 @pytest.mark.parametrize("form", [member, plain])
@@ -75,7 +76,7 @@ def test_the_search_passes_false_starts_and_chunk_borders(length):
         (b"Length: 5", b"Length: x", "bad_header"),
         (b"Length: 5", b"Length: 50", "bad_length"),
         (b"Length: 5", b"Length: 5000", "cut_off"),
-        (b"Length: 5", b"Length: 5000000", "too_large"),
+        (b"Length: 5", b"Length: 5000000", "cut_off"),
         (b"hello", b"jello", "bad_digest"),
     ],
 )
@@ -96,9 +97,55 @@ def test_other_writers_styles_are_read():
     assert scan(b"") == ([], [])
 
 
-def test_a_member_that_inflates_too_far_is_quarantined():
-    bomb = member(bytes(100_000))
-    assert scan(bomb + member(b"a"), 10_000) == ([b"a"], [(0, len(bomb), "too_large")])
+def test_a_member_of_any_size_gives_its_records_in_bounded_memory():
+    records = [plain(bytes([number]) * 300_000) for number in range(200)]
+    records[150] = records[150].replace(b"Length: 300000", b"Length: 3000000")
+    archive = io.BytesIO(gzip.compress(b"".join(records)) + member(b"a"))
+    tracemalloc.start()
+    found = [
+        entry[2:] if isinstance(entry, Gap) else entry.block[0]
+        for entry in warc_format.scan(archive, 1 << 20)
+    ]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    gap = ("bad_length", 150 * len(records[0]), len(records[150]))
+    assert found == [*range(150), gap, *range(151, 200), ord("a")] and peak < 12 << 20
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("sequel", [[], [b"next"]])
+def test_a_cut_member_gives_the_records_before_the_cut_once(level, sequel):
+    blocks = [b"record %d" % number for number in range(1000)]
+    cut = gzip.compress(b"".join(map(plain, blocks)), level)[:-20]
+    found, ((offset, length, _),) = scan(cut + b"".join(map(member, sequel)))
+    assert found == blocks[:-1] + sequel
+    assert offset + length == len(cut) and length < len(plain(blocks[-1]))
+
+
+@pytest.mark.parametrize("form", [member, plain])
+def test_a_record_too_large_to_hold_is_still_checked_and_described(form):
+    block = bytes(range(256)) * 10_000
+    large, small = warc_format.scan(io.BytesIO(form(block) + form(b"a")), 10_000)
+    assert (large.block, large.payload_bytes, small.block) == (None, len(block), b"a")
+    assert large.payload_sha1 == hashlib.sha1(block).hexdigest()
+    garbled = plain(block)[:-5] + b"?\r\n\r\n"
+    assert scan(garbled, 10_000) == ([], [(0, len(garbled), "bad_digest")])
+
+
+def test_the_query_equals_a_plain_version_on_pages_with_copies(spark, tmp_path):
+    bodies = [None, "x" * 999, "é" * 500, "y" * 1000, LONG_TEXT]
+    pages = [(page_id, None, bodies[page_id % 5]) for page_id in range(-3, 14)]
+    frame(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in pages:
+        payload, last = (html or "").encode(), max(page[0] for page in pages if page[2] == html)
+        role = ("revisit", last) if len(payload) >= 1000 and page_id < last else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *role))
+    assert_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
+
+    archives = warc.write_archives(frame(spark, pages, PAGES), f"{tmp_path}/archives")
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert_rows(warc.read_archives(archives, max_record_bytes=500), expected, *columns)
 
 
 def test_round_trip_matches_its_sql(spark, sample):
@@ -134,8 +181,9 @@ def test_odd_pages_come_back_with_their_revisits(spark, tmp_path):
 
 
 def test_salvage_stores_records_and_logs_gaps(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in/_a.warc.gz").write_bytes(member(b"a") + b"noise" + member(b"b"))
+    (tmp_path / "in/crawl/1").mkdir(parents=True)
+    (tmp_path / "in/crawl/notes").write_text("no archive")
+    (tmp_path / "in/crawl/1/_a.warc.gz").write_bytes(member(b"a") + b"noise" + member(b"b"))
     (tmp_path / "in/b.warc").write_bytes(plain(b"c") + plain(b"d")[:-1])
     (tmp_path / "in/empty.warc").touch()
     listed = warc.list_archives(spark, str(tmp_path / "in"))
