@@ -11,9 +11,6 @@ from typing import NamedTuple
 # Pairs of a positive size and how many items have it, largest size first.
 Histogram = Sequence[tuple[int, int]]
 
-# The search for a capacity ends when it is known to one part in so many.
-_PRECISION = 10_000
-
 
 class Run(NamedTuple):
     """The bin of the items from ``first`` up to but without ``stop``, counted from the largest."""
@@ -23,16 +20,23 @@ class Run(NamedTuple):
     bin: int
 
 
-def pack(histogram: Histogram, capacity: int) -> list[Run]:
-    """Place all items. Of equally tight bins the oldest wins; an oversized item gets its own."""
-    open_bins, n_bins, n_placed, runs = None, 0, 0, []
+def pack(histogram: Histogram, capacity: int, n_fixed: int = 0) -> list[Run]:
+    """Place all items. Of equally tight bins the oldest wins.
+
+    An item that fits nowhere opens a new bin. If there are ``n_fixed`` bins, all open from the
+    start, it goes into the emptiest instead.
+    """
+    open_bins, n_bins, n_placed, runs = None, n_fixed, 0, []
+    for number in range(n_fixed):
+        open_bins = _insert(open_bins, (capacity, number))
     for size, n_left in histogram:
         size, n_left = int(size), int(n_left)
         while n_left:
-            tightest, open_bins = _pop_ceiling(open_bins, (size, 0))
+            needed = min(size, _most_room(open_bins)) if n_fixed else size
+            tightest, open_bins = _pop_ceiling(open_bins, (needed, 0))
             room, number = tightest or (capacity, n_bins)
             n_taken = min(n_left, max(1, room // size))
-            if room > n_taken * size:
+            if n_fixed or room > n_taken * size:
                 open_bins = _insert(open_bins, (room - n_taken * size, number))
             first = runs.pop().first if runs and runs[-1].bin == number else n_placed
             n_bins, n_placed, n_left = max(n_bins, number + 1), n_placed + n_taken, n_left - n_taken
@@ -40,27 +44,23 @@ def pack(histogram: Histogram, capacity: int) -> list[Run]:
     return runs
 
 
-def tight_capacity(histogram: Histogram, n_bins: int) -> int:
-    """About the least capacity at which ``pack`` needs no more than ``n_bins``, so that they fill
-    evenly. Items that exceed an even share get bins of their own and don't count towards it."""
-    total, n_shared = sum(int(size) * int(count) for size, count in histogram), n_bins
-    for size, count in histogram:
-        if int(size) * n_shared <= total:
-            break
-        total, n_shared = total - int(size) * int(count), n_shared - int(count)
+def pack_evenly(histogram: Histogram, n_bins: int) -> list[Run]:
+    """Fill bins whose capacity is an even share, apart from the items that exceed one.
 
-    def suffices(capacity: int) -> bool:
-        return all(run.bin < n_bins for run in pack(histogram, capacity))
+    Since that leaves no room to spare, no bin stays empty while another holds two items. And only
+    the emptiest bin ever overflows, so loads differ by at most the largest item.
+    """
+    return pack(histogram, even_share(histogram, n_bins), n_bins)
 
-    too_small = max(0, total - 1) // n_shared
-    step = tolerance = max(1, too_small // _PRECISION)
-    while not suffices(too_small + step):
-        too_small, step = too_small + step, 2 * step
-    enough = too_small + step
-    while enough - too_small > tolerance:
-        middle = (too_small + enough) // 2
-        too_small, enough = (too_small, middle) if suffices(middle) else (middle, enough)
-    return enough
+
+def even_share(histogram: Histogram, n_bins: int) -> int:
+    """The mean load, rounded down, of the bins that aren't taken by an item larger than that."""
+    total = sum(int(size) * int(count) for size, count in histogram)
+    for size, count in histogram:
+        if int(size) * n_bins <= total:
+            break
+        total, n_bins = total - int(size) * int(count), n_bins - int(count)
+    return total // n_bins
 
 
 class _Node(NamedTuple):
@@ -80,6 +80,10 @@ def _insert(tree: _Node | None, key: tuple[int, int]) -> _Node:
     return _balanced(tree.left, tree.key, _insert(tree.right, key))
 
 
+def _most_room(tree: _Node) -> int:
+    return _most_room(tree.right) if tree.right else tree.key[0]
+
+
 def _pop_ceiling(
     tree: _Node | None, bound: tuple[int, int]
 ) -> tuple[tuple[int, int] | None, _Node | None]:

@@ -29,8 +29,8 @@ def assign_shards(
 
     Args:
         capacity: The bytes that a shard may hold. A larger group gets a shard of its own.
-        n_shards: Instead of a capacity, the most shards to use. The least capacity that allows it
-            is chosen, which makes their sizes nearly equal.
+        n_shards: Instead of a capacity, how many shards to fill evenly. None stays empty if there
+            are as many groups, and their sizes differ by at most the largest group.
         group: The column whose equal values stay together. Its nulls are one group.
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
@@ -66,7 +66,7 @@ def pack_groups(rows: DataFrame, capacity: int | None, n_shards: int | None) ->
     groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size")), "groups")
     counts = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     histogram = np.column_stack([column.to_numpy() for column in counts.columns])
-    packed = best_fit.pack(histogram, capacity or best_fit.tight_capacity(histogram, n_shards))
+    packed = (best_fit.pack if capacity else best_fit.pack_evenly)(histogram, *limits)
 
     columns = np.array(packed, np.int64).reshape(-1, len(best_fit.Run._fields)).T
     runs = rows.sparkSession.createDataFrame(pa.table(list(columns), list(best_fit.Run._fields)))

@@ -2,7 +2,7 @@ import zlib
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from repolink.errors import InvalidSetting
@@ -37,15 +37,37 @@ def test_runs_equal_placing_one_item_at_a_time(sizes, capacity):
     assert bins == plain_best_fit(sizes, capacity)
 
 
+def plain_even_loads(sizes, n_bins):
+    loads, share = [0] * n_bins, best_fit.even_share(histogram_of(sizes), n_bins)
+    for size in sorted(sizes, reverse=True):
+        fitting = [load for load in loads if load + size <= share]
+        loads[loads.index(max(fitting, default=min(loads)))] += size
+    return loads
+
+
 @given(SIZES, st.integers(1, 20))
-@settings(deadline=None)
-def test_the_tight_capacity_suffices(sizes, n_bins):
-    capacity = best_fit.tight_capacity(histogram_of(sizes), n_bins)
-    assert len(set(plain_best_fit(sizes, capacity))) <= n_bins
+@example([100] * 17, 16)
+@example([100] * 33, 16)
+@example([100] * 100, 16)
+@settings(max_examples=500, deadline=None)
+def test_even_bins_are_all_used_and_differ_by_at_most_one_item(sizes, n_bins):
+    loads, ordered = [0] * n_bins, sorted(sizes, reverse=True)
+    for run in best_fit.pack_evenly(histogram_of(sizes), n_bins):
+        loads[run.bin] += sum(ordered[run.first : run.stop])
+    assert loads == plain_even_loads(sizes, n_bins)
+    assert loads.count(0) == max(0, n_bins - len(sizes))
+    assert max(loads) - min(loads) <= max(sizes, default=0)
 
 
 def test_a_giant_leaves_the_other_bins_even():
-    assert best_fit.tight_capacity([(10_000, 1), (1, 300)], 4) == 100
+    runs = best_fit.pack_evenly([(10_000, 1), (1, 300)], 4)
+    assert runs == [(0, 1, 0), (1, 101, 1), (101, 201, 2), (201, 301, 3)]
+
+
+def test_documents_of_one_size_reach_every_shard(spark):
+    docs = documents(spark, [(number, f"{number:099d}") for number in range(33)])
+    counts = rows_of(sharding.assign_shards(docs, n_shards=16), "shard")
+    assert sorted(counts.values()) == [2] * 15 + [3]
 
 
 def test_the_tree_stays_shallow_when_bins_open_in_order():
@@ -63,10 +85,7 @@ def test_sixteen_even_shards_with_gapless_slots(spark, sample, texts):
     assert (rows.groupby(encoded).shard.nunique() == 1).all()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard").slot)
 
-    sizes = sorted(rows.groupby(encoded)["size"].sum(), reverse=True)
-    capacity, loads = best_fit.tight_capacity(histogram_of(sizes), 16), [0] * 16
-    for size, shard in zip(sizes, plain_best_fit(sizes, capacity)):
-        loads[shard] += size
+    loads = plain_even_loads(rows.groupby(encoded)["size"].sum().tolist(), 16)
     assert rows.groupby("shard")["size"].sum().tolist() == loads
     assert max(loads) < 1.02 * min(loads)
 
