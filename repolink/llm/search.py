@@ -1,24 +1,27 @@
 """Exact top-k search by inner product.
 
-Queries and candidates are packed into blocks of a bounded size, and each query block meets each
-shard of candidates in one task. There, matrix products give the scores, and a partial selection
-keeps each query's best. The lists of all shards are then merged in a tree. Nothing is broadcast
-or collected, so both sides may be of any size.
+Vectors are packed into stored blocks of a bounded size. The candidates' blocks stay where they are,
+as one shard per core, and the queries are broadcast to them in batches of a bounded size. In each
+tile of two blocks, matrix products give the scores, and a partial selection keeps each query's
+best. A task carries one list per query through its whole shard, and those are merged in a tree.
 """
 
 import io
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from repolink.errors import InvalidSetting
-from repolink.scaling import materialize, ship_package
+from repolink.llm.documents import runs_of
+from repolink.scaling import materialize, scratch_path, ship_package
 
 _SCORES_PER_PRODUCT = 1 << 21
 _MAX_BIGINT = 2**63 - 1
@@ -40,6 +43,14 @@ class _Block(NamedTuple):
         return cls(**np.load(io.BytesIO(packed)))
 
 
+class _Matches(NamedTuple):
+    """Candidates for the queries in some ``rows`` of a block. A loss is a negated score."""
+
+    rows: np.ndarray
+    losses: np.ndarray
+    ids: np.ndarray
+
+
 def is_finite(vector: Column) -> Column:
     """Whether a vector and all its components are neither null, NaN nor infinite."""
     all_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
@@ -52,19 +63,21 @@ def top_k(
     k: int,
     skip_own_id: bool = True,
     block_values: int = 1 << 19,
+    batch_values: int = 1 << 23,
     fan_in: int = 32,
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product; all, if there are fewer.
 
     Rows with a null id or a vector that isn't finite take no part, and a repeated row counts once.
     Different vectors under one id are separate queries or candidates. Shorter vectors are padded
-    with zeros. If both sides hold integers, scores are exact bigints, held at the ends of that
-    type's range; otherwise they are doubles.
+    with zeros. If both sides hold integers, scores are exact bigints, and one beyond that
+    type's range stops the job; otherwise they are doubles.
 
     Args:
         queries, candidates: A bigint ``vec_id`` and a numeric array ``embedding``.
         skip_own_id: Whether a query passes over the candidates that have its id.
-        block_values: About how many components a block or shard holds.
+        block_values: About how many components a block holds.
+        batch_values: How many are broadcast at once at most, unless one block has more.
         fan_in: How many lists are merged at a time.
 
     Returns:
@@ -76,29 +89,20 @@ def top_k(
     ship_package(spark)
     elements = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     kind = "bigint" if all(isinstance(element, IntegralType) for element in elements) else "double"
-    blocks, n_blocks = _pack(queries, kind, block_values, row_cost=k)
-    shards, n_shards = _pack(candidates, kind, block_values, row_cost=2)
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    # A tile is small to read but slow to score, so the stated number keeps tasks from merging.
-    n_tasks = min(n_blocks * n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tile = ["block", "shard"]
-    blocks = blocks.toDF("block", "queries").withColumn("shard", each_of(n_shards))
-    shards = shards.toDF("shard", "candidates").withColumn("block", each_of(n_blocks))
-    tiles = blocks.repartition(n_tasks, *tile).join(shards.repartition(n_tasks, *tile), tile)
-
-    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, *sides in zip(batch["shard"], batch["queries"], batch["candidates"]):
-                block, others = (_Block.from_bytes(side.as_py()) for side in sides)
-                for lists in _search_tile(block, others, k, skip_own_id):
-                    yield lists.append_column("shard", pa.repeat(shard, len(lists)))
-
-    best = f"best array<struct<loss: {kind}, vec_id: bigint>>"
-    lists = tiles.mapInArrow(search_tiles, f"query_id bigint, variant bigint, {best}, shard int")
-    ranked = _merge(lists, n_shards, k, fan_in).select("query_id", F.posexplode("best"))
+    shards = _pack(candidates, kind, block_values, row_cost=2).select("packed")
+    n_shards, folder = spark.sparkContext.defaultParallelism, scratch_path(spark, "lists")
+    schema = f"query_id bigint, variant bigint, best array<struct<loss: {kind}, vec_id: bigint>>"
+    blocks = _pack(queries, kind, block_values, row_cost=2 * k)
+    for number, batch in enumerate(_batches(blocks, batch_values)):
+        shared = spark.sparkContext.broadcast(batch)
+        search = partial(_search_shard, queries=shared, k=k, skip_own_id=skip_own_id)
+        lists = shards.coalesce(n_shards).mapInArrow(search, schema)
+        merged = _merge(lists.withColumn("shard", F.spark_partition_id()), n_shards, k, fan_in)
+        merged.write.parquet(f"{folder}/{number}")
+        shared.destroy()
+
+    stored = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    ranked = stored.select("query_id", F.posexplode("best"))
     return ranked.select(
         "query_id",
         (F.col("pos") + 1).alias("rank"),
@@ -107,33 +111,64 @@ def top_k(
     )
 
 
-def _pack(rows: DataFrame, kind: str, block_values: int, row_cost: int) -> tuple[DataFrame, int]:
-    """Deal the usable rows into numbered blocks. Returns these, and the range of their numbers."""
+def _pack(rows: DataFrame, kind: str, block_values: int, row_cost: int) -> DataFrame:
+    """The usable rows as stored blocks, each ``packed`` and with its ``n_values``."""
     vector = F.col("embedding")
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite(vector)).select(
         F.col("vec_id").cast("bigint"), vector.cast(f"array<{kind}>")
     )
-    n_values = usable.agg(F.sum(F.size(vector) + row_cost)).first()[0] or 1
-    n_blocks = math.ceil(n_values / block_values)
-
-    def pack_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("vec_id", "ascending"), ("variant", "ascending")])
-        keys = block["vec_id"].to_numpy(), block["variant"].to_numpy()
-        packed = _Block(*keys, _matrix(block["embedding"].combine_chunks())).to_bytes()
-        return pa.table({"number": block["number"][:1], "packed": [packed]})
-
-    blocks = (
-        usable.distinct()
-        .withColumn("variant", F.xxhash64("vec_id", vector))
-        .withColumn("number", F.pmod("variant", F.lit(n_blocks)).cast("int"))
-        .groupBy("number")
-        .applyInArrow(pack_block, "number int, packed binary")
-    )
-    return materialize(blocks, "blocks"), n_blocks
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            costs = batch["embedding"].value_lengths().to_numpy().astype(np.int64) + row_cost
+            for first, stop in runs_of(costs, block_values):
+                block = batch[first:stop].sort_by("vec_id")
+                keys = block["vec_id"].to_numpy(), block["variant"].to_numpy()
+                matrix = _matrix(block["embedding"])
+                sizes = {"n_values": [matrix.size + row_cost * len(block)]}
+                yield pa.record_batch({"packed": [_Block(*keys, matrix).to_bytes()], **sizes})
+
+    distinct = usable.distinct().withColumn("variant", F.xxhash64("vec_id", vector))
+    return materialize(distinct.mapInArrow(pack, "packed binary, n_values bigint"), "blocks")
+
+
+def _batches(blocks: DataFrame, limit: int) -> Iterator[list[bytes]]:
+    """At least one batch of blocks. The driver holds it and one partition of them at a time."""
+    batch, n_held = [], 0
+    for packed, n_values in blocks.toLocalIterator():
+        if batch and n_held + n_values > limit:
+            yield batch
+            batch, n_held = [], 0
+        batch.append(packed)
+        n_held += n_values
+    yield batch
+
+
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    blocks, best = list(map(_Block.from_bytes, queries.value)), {}
+    for packed in (packed for batch in batches for packed in batch["packed"]):
+        candidates = _Block.from_bytes(packed.as_py())
+        for number, block in enumerate(blocks):
+            found = [*best.get(number, []), *_search_tile(block, candidates, k, skip_own_id)]
+            best[number] = [_first_per_row(found, k)]
+    for number, ((rows, losses, ids),) in best.items():
+        query_ids, variants, _ = blocks[number]
+        entries = pa.StructArray.from_arrays([losses, ids], ["loss", "vec_id"])
+        lists = pa.ListArray.from_arrays(np.searchsorted(rows, range(len(query_ids) + 1)), entries)
+        yield pa.record_batch({"query_id": query_ids, "variant": variants, "best": lists})
+
+
+def _first_per_row(found: list[_Matches], k: int) -> _Matches:
+    rows, losses, ids = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, losses, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    return _Matches(rows[kept], losses[kept], ids[kept])
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors padded with zeros. Integers get the narrowest type, as each block travels often."""
+    """Vectors padded with zeros. Integers get the narrowest type, as blocks are read often."""
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     kind = np.min_scalar_type(-min(_peak(values) + 1, 2**63)) if values.dtype.kind == "i" else float
     matrix = np.zeros((len(lengths), lengths.max()), kind)
@@ -152,10 +187,8 @@ def _exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
     return next((kind for kind, limit in ranges.items() if bound <= limit), object)
 
 
-def _search_tile(
-    block: _Block, shard: _Block, k: int, skip_own_id: bool
-) -> Iterator[pa.RecordBatch]:
-    """Each query's ``best`` in a shard. Scores are negated, so that ascending order ranks them."""
+def _search_tile(block: _Block, shard: _Block, k: int, skip_own_id: bool) -> Iterator[_Matches]:
+    """Each query's best ``k`` in one block of a shard."""
     width = min(block.matrix.shape[1], shard.matrix.shape[1])
     queries, candidates = block.matrix[:, :width], shard.matrix[:, :width]
     integral = queries.dtype.kind == "i"
@@ -170,15 +203,11 @@ def _search_tile(
         scores[own] = -_MAX_BIGINT - 1 if kind is np.int64 else -math.inf
         chosen = _highest(scores, k) & ~own
         found = scores[chosen]
-        if integral:
-            found = np.clip(found, -_MAX_BIGINT, _MAX_BIGINT).astype(np.int64)
+        if kind is object and _peak(found) > _MAX_BIGINT:
+            raise OverflowError("a score is too large for a bigint; search with doubles instead")
         at_rows, at_columns = np.nonzero(chosen)
-        entries = pa.StructArray.from_arrays([-found, shard.ids[at_columns]], ["loss", "vec_id"])
-        bounds = np.searchsorted(at_rows, np.arange(len(scores) + 1))
-        best = pa.ListArray.from_arrays(bounds, entries)
-        yield pa.record_batch(
-            {"query_id": block.ids[rows], "variant": block.variants[rows], "best": best}
-        )
+        losses = -found.astype(np.int64 if integral else np.float64)
+        yield _Matches(first + at_rows, losses, shard.ids[at_columns])
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:

@@ -2,10 +2,11 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from repolink.llm import queries, search
 from tests.llm.rows import with_clashes
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, spark_settings
 
 
 def vectors(spark, rows, kind="bigint"):
@@ -23,9 +24,9 @@ def plain_top_k(asked, rows, k):
 def test_tiles_and_a_deep_merge_equal_a_plain_search(spark, peak):
     rng = random.Random(peak)
     rows = [(vec_id, [rng.randint(-peak, peak) for _ in range(4)]) for vec_id in range(-20, 130)]
-    found = search.top_k(
-        vectors(spark, rows[::3]), vectors(spark, rows), k=7, block_values=120, fan_in=2
-    )
+    sizes = {"block_values": 50, "batch_values": 500, "fan_in": 2}
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = search.top_k(vectors(spark, rows[::3]), vectors(spark, rows), k=7, **sizes)
     assert_rows(found, plain_top_k(rows[::3], rows, 7))
 
 
@@ -42,10 +43,19 @@ def test_odd_rows(spark):
     assert_rows(found, [(1, 1, 4, 3.0), (1, 2, 2, 0.5), (1, 3, 3, 0.0), (1, 4, 4, -1.0)])
 
 
-def test_scores_beyond_bigint_are_held_at_its_ends(spark):
+def test_the_query_quantises_downwards(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [(vec_id, [rng.randint(-999, 999) / 512 for _ in range(3)]) for vec_id in range(-20, 41)]
+    vectors(spark, rows, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector in rows]
+    assert_rows(queries.nearest_vectors(spark, str(tmp_path)), plain_top_k(rows[::20], rows, 20))
+
+
+def test_a_score_beyond_bigint_is_an_error_if_it_is_wanted(spark):
     rows = vectors(spark, [(1, [2**62]), (2, [-(2**63)]), (3, [1])])
-    found = search.top_k(rows.where("vec_id = 1"), rows, k=3, skip_own_id=False)
-    assert_rows(found, [(1, 1, 1, 2**63 - 1), (1, 2, 3, 2**62), (1, 3, 2, 1 - 2**63)])
+    assert_rows(search.top_k(rows.where("vec_id = 1"), rows, k=1), [(1, 1, 3, 2**62)])
+    with pytest.raises(PythonException, match="too large for a bigint"):
+        search.top_k(rows.where("vec_id = 1"), rows, k=1, skip_own_id=False)
 
 
 def test_nothing_to_find(spark):
