@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolink.errors import InvalidSetting
-from repolink.folders import Folder
+from repolink.folders import Folder, open_store, qualified
 from repolink.llm import language, quality, toxicity
 from repolink.llm.linear import LinearModel
 from repolink.scaling import materialize
@@ -29,11 +29,13 @@ def held_out(model: str) -> Column:
 
 
 def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
-    """The content of a file in a folder, by default the local one that TOKENIZER_DIR names."""
+    """A file's content, read on the driver; by default from its own folder TOKENIZER_DIR."""
     if folder is None and "TOKENIZER_DIR" not in os.environ:
         raise InvalidSetting("name the tokenizers' folder, or set TOKENIZER_DIR")
     folder = folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    return bytes(spark.read.format("binaryFile").load(f"{folder}/{name}").first()["content"])
+    file_system, path = open_store(qualified(spark, f"{folder}/{name}"))
+    with file_system.open_input_file(path) as file:
+        return file.read()
 
 
 class Corpus:

@@ -1,8 +1,8 @@
 """Logistic regression over hashed features, for the quality and toxicity classifiers.
 
 Training uses FTRL-Proximal (McMahan and others, "Ad click prediction: a view from the trenches",
-2013). Its updates are sequential, so the examples are dealt into lanes that each fit a task, and
-the lanes' weights are then mixed. Only the weights are ever collected.
+2013). Its updates are sequential, so a bounded sample of examples is dealt into a stated number of
+lanes, one task each, whose weights are then mixed. Only the weights are ever collected.
 """
 
 import math
@@ -21,8 +21,6 @@ from repolink.scaling import materialize
 
 # An odd constant with well-spread bits. A product with it is best mixed in its highest bits.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# What an example costs a lane besides its text.
-_EXAMPLE_BYTES = 500
 
 
 class SparseVector(NamedTuple):
@@ -74,7 +72,8 @@ class Ftrl:
         alpha, beta: A feature's learning rate is alpha / (beta + the norm of its past gradients).
         l1, l2: The strengths of the two penalties. The first keeps weights at exactly zero.
         passes: How often a lane goes through its examples.
-        lane_bytes: About how much text one lane learns from.
+        lanes: How many runs share the examples. One is the published algorithm. More give a close
+            but different model, and suit a sample that is too large for one task.
     """
 
     alpha: float
@@ -82,7 +81,7 @@ class Ftrl:
     l1: float
     l2: float
     passes: int = 6
-    lane_bytes: int = 16 << 20
+    lanes: int = 1
 
     def run(self, examples: Sequence[tuple[SparseVector, int]], size: int) -> pa.Table:
         """Learn from one example at a time.
@@ -118,7 +117,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_per_label: int) ->
     drawn = sample_per_label(usable.select("doc_id", F.col("label").cast("int")), max_per_label)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn.rows), "doc_id")
     rows = materialize(texts.select(readable_text(), "label").distinct(), "examples")
-    return Examples(rows, math.log(drawn.shares.get(1, 1) / drawn.shares.get(0, 1)))
+    shares = drawn.shares
+    return Examples(rows, math.log(shares.get(1, 1) / shares.get(0, 1)))
 
 
 def train(examples: Examples, featurizer: Featurizer, ftrl: Ftrl) -> LinearModel:
@@ -147,8 +147,7 @@ def train(examples: Examples, featurizer: Featurizer, ftrl: Ftrl) -> LinearModel
         ]
         return ftrl.run(in_turn, size)
 
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + _EXAMPLE_BYTES)).first()[0] or 1
-    lane = F.pmod("turn", F.lit(math.ceil(n_bytes / ftrl.lane_bytes)))
+    lane = F.pmod("turn", F.lit(ftrl.lanes))
     mixed = (
         rows.withColumn("turn", F.xxhash64("text", "label"))
         .mapInArrow(vectorize, "turn bigint, label int, indices array<int>, values array<float>")

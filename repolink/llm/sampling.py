@@ -5,18 +5,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolink.errors import InvalidInput
+from repolink.scaling import materialize, skew_join
 
-MAX_LABELS = 1000
 # Each level holds about 1% more tickets than the one below, whatever the size of the table.
 _LEVELS_PER_DOUBLING = 64
 
 
 class Sample(NamedTuple):
-    """The distinct ``rows`` that were drawn, and for each label the share that they make up."""
+    """The distinct ``rows`` that were drawn, and the ``quotas`` by which their labels were."""
 
     rows: DataFrame
-    shares: dict[object, float]
+    quotas: DataFrame
+
+    @property
+    def shares(self) -> dict[object, float]:
+        """For each label, the share of its rows that was drawn. Ask only if labels are few."""
+        return dict(self.quotas.select("label", "share").collect())
 
 
 def sample_per_label(rows: DataFrame, limit: int) -> Sample:
@@ -39,16 +43,10 @@ def sample_per_label(rows: DataFrame, limit: int) -> Sample:
             (F.max(F.when(fits, F.col("so_far"))) / F.max("so_far")).alias("share"),
         )
         .dropna()
-        .take(MAX_LABELS + 1)
     )
-    if len(quotas) > MAX_LABELS:
-        raise InvalidInput(f"there are over {MAX_LABELS} different labels")
-    if not quotas:
-        return Sample(rows.limit(0), {})
-
-    labels, top_levels, shares = map(list, zip(*quotas))
-    top_level = F.try_element_at(F.map_from_arrays(F.lit(labels), F.lit(top_levels)), "label")
-    return Sample(rows.where(_level(ticket) <= top_level).distinct(), dict(zip(labels, shares)))
+    quotas = materialize(quotas, "quotas")
+    drawn = skew_join(rows, quotas, "label").where(_level(ticket) <= F.col("top_level"))
+    return Sample(drawn.select(*rows.columns).distinct(), quotas)
 
 
 def _level(ticket: Column) -> Column:

@@ -105,6 +105,8 @@ def test_held_out_accuracy(spark, data_dir, query, label, least_accuracy):
     labels = pq.read_table(data_dir / "sf0.1/labels.parquet").to_pandas()
     tested = scores[scores.held_out].merge(labels)
     assert (tested.predicted == tested[label]).mean() >= least_accuracy
+    n_found = (tested.predicted * tested[label]).sum()
+    assert n_found >= 0.95 * tested[label].sum() and n_found >= 0.95 * tested.predicted.sum()
 
 
 def test_held_out_rows_teach_nothing(spark, corpus, tmp_path):
@@ -132,7 +134,7 @@ def test_toxicity_of_odd_rows(spark, marked):
 
 
 def test_quality_of_odd_rows_from_several_lanes(spark, marked):
-    lanes = replace(FTRL, alpha=4.0, beta=0.05, l1=0.0, l2=0.0, lane_bytes=30_000)
+    lanes = replace(FTRL, alpha=4.0, beta=0.05, l1=0.0, l2=0.0, lanes=4)
     model = quality.train_quality(*marked, ftrl=lanes)
     assert model.probability("sun rain grobnik") < 0.3 < model.probability("sun rain wind")
     scored = quality.score_quality(documents(spark, ODD_DOCUMENTS), model).collect()
@@ -141,6 +143,13 @@ def test_quality_of_odd_rows_from_several_lanes(spark, marked):
     assert all(row.predicted == (row.score >= 0.3) and row.label == "own" for row in scored)
 
 
+def test_many_lanes_decide_like_one(marked):
+    one, many = (toxicity.train_toxicity(*marked, ftrl=replace(FTRL, lanes=n)) for n in (1, 5))
+    assert not np.array_equal(one.weights, many.weights)
+    for model in (one, many):
+        assert model.probability("sun rain") < 0.3 and model.probability("sun grobnik") > 0.7
+
+
 def test_the_bias_makes_up_for_uneven_sampling(marked):
     docs, labels = marked
     examples = linear.labelled_examples(docs, labels.withColumn("label", F.col("toxic")), 51)

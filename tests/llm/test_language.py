@@ -35,6 +35,11 @@ def test_dictionaries_are_bounded_and_end_in_the_commonest_word(spark):
     assert 90 < len(words) <= 100 and words.endswith(b" common ")
 
 
+def test_any_number_of_languages_is_learned(spark):
+    docs = documents(spark, [(n, "word", f"language {n}") for n in range(1001)])
+    assert len(language.train_dictionaries(docs)) == 1001
+
+
 def test_the_whole_text_decides(dictionaries):
     guess = Identifier(dictionaries).guess
     assert guess(f"{ENGLISH} " * 5000 + f"{RUSSIAN} " * 20_000)[::2] == ("ru", False)
