@@ -22,6 +22,8 @@ from repolink.scaling import materialize, union_all
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # What a window, and each item listed with it, take in a hash table besides their text.
 _ENTRY_BYTES = 64
+# A window's row carries the words of so many windows around it, however long its text is.
+_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -128,20 +130,35 @@ def _window_text(length: Column) -> Column:
     return F.array_join(F.slice("words", F.col("start") + 1, length), " ")
 
 
-def _starts(rows: DataFrame, length: int) -> DataFrame:
-    """Each row once for every ``start`` of a window in its text, and at least once."""
-    last_start = F.greatest(F.size("words") - length, F.lit(0))
+def _starts(rows: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Each row once for every window in its text, and at least once, with its ``n_words``.
+
+    The window has its ``start`` in a stretch of the ``words``, which ``n_before`` others precede.
+    """
+
+    def last_start(words: str) -> Column:
+        return F.greatest(F.size(words) - shortest, F.lit(0))
+
+    def stretch(n_before: Column) -> Column:
+        words = F.slice("text", n_before + 1, _STRETCH + longest - 1)
+        return F.struct(n_before.alias("n_before"), words.alias("words"))
+
+    stretches = F.transform(F.sequence(F.lit(0), last_start("text"), F.lit(_STRETCH)), stretch)
+    n_words = F.size("text").cast("bigint").alias("n_words")
+    starts = F.sequence(F.lit(0), F.least(last_start("words"), F.lit(_STRETCH - 1)))
     return (
-        rows.withColumn("words", _words("text"))
+        rows.withColumn("text", _words("text"))
+        .select(*rows.drop("text").columns, n_words, stretches.alias("stretches"))
+        .select(*rows.drop("text").columns, "n_words", F.inline_outer("stretches"))
         .withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(0), last_start)))
+        .withColumn("start", F.explode_outer(starts))
     )
 
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
     """Each distinct ``window``, with its ``length``, its ``hash`` and the items that hold it."""
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    windows = _starts(items, length).select(
+    windows = _starts(items, length, length).select(
         "item_id",
         _window_text(F.lit(length)).alias("window"),
         F.least(F.size("words"), F.lit(length)).alias("length"),
@@ -161,18 +178,19 @@ def _probes(docs: DataFrame, lengths: list[int]) -> DataFrame:
     rows = docs.select(identity(docs).alias("document"), "text")
     hashes = [_window_hash(length) for length in lengths]
     each_hash = F.explode_outer(F.array(*hashes)) if len(hashes) > 1 else hashes[0]
-    return _starts(rows, min(lengths)).select("document", "words", "start", each_hash.alias("hash"))
+    starts = _starts(rows, min(lengths), max(lengths))
+    return starts.withColumn("hash", each_hash).drop("word_hashes")
 
 
 def _hits(probes: DataFrame, windows: DataFrame) -> DataFrame:
     """The verified hits. Every document's first window stays as well, to carry its word count."""
-    start, length = F.col("start"), F.col("length")
+    start, length = F.col("n_before") + F.col("start"), F.col("length")
     found = probes.join(F.broadcast(windows), "hash", "left")
     verified = _window_text(length) == F.col("window")
     hit = F.struct(start.alias("first"), (start + length - 1).alias("last"))
     return found.where(length.isNotNull() | (start == 0)).select(
         "document",
-        F.size("words").cast("bigint").alias("n_words"),
+        "n_words",
         F.when(verified, hit).alias("hit"),
         F.when(verified, F.col("item_ids")).alias("item_ids"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repolink.llm import decontamination, queries
 from repolink.llm.decontamination import Overlap
+from tests.llm.plain_versions import digest
 from tests.llm.rows import LONG_TEXT, ODD_DOCUMENTS, documents, with_clashes
 from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_of
 
@@ -56,6 +57,18 @@ def test_reports_equal_a_plain_search(spark, limit):
     assert_plain_reports(spark, Overlap(window_words=4, max_broadcast_bytes=limit))
 
 
+def test_windows_reach_across_stretches(spark):
+    with patch.object(decontamination, "_STRETCH", 3):
+        assert_plain_reports(spark, Overlap(window_words=4))
+
+
+def test_the_query_lists_items_in_the_order_of_their_spelling(spark, tmp_path):
+    documents(spark, [(1, "nine, ten"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, [(9, "nine"), (10, "Ten")]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = [(1, 2, 2, 2, digest("10,9"), True), (2, 0, 0, 0, digest(""), False)]
+    assert_rows(queries.benchmark_contamination(spark, str(tmp_path)), expected)
+
+
 def test_colliding_hashes_are_no_hits(spark):
     with patch.object(decontamination, "_window_hash", lambda _: F.get("word_hashes", "start") % 2):
         assert_plain_reports(spark, Overlap(window_words=4))
