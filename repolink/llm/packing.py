@@ -80,7 +80,7 @@ def pack_documents(
     """Encode every text, append ``end_id``, and put each id into exactly one stored sequence.
 
     A null or empty text is just the end id, and a text longer than the longest window is cut into
-    such windows and a rest. Encoding a text takes about 30 times its size in memory. Ids may be
+    such windows and a rest. Encoding a text takes about ten times its size in memory. Ids may be
     null, and repeated rows are all packed. Which pieces share a sequence depends on how the rows
     are partitioned, and of equally long ones the last read is taken first.
 

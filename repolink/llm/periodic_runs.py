@@ -59,7 +59,7 @@ def find_runs(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
 
     A null or empty text has no words, and collapses to the empty string. Null ids stay, and
     repeated rows repeat. A text of n words takes about n log n steps however periodic it is, and
-    about 100 bytes of memory per word.
+    about 130 bytes of memory per word.
 
     Returns:
         The ``doc_id``; ``n_words``; all ``runs`` (start, length, period) in words, ordered by start

@@ -83,7 +83,7 @@ def encode_pieces(
     Where several pieces stand for one character, the last has its span and the others are empty.
     The end id has the empty span at the text's end, and is all that a null or empty text gets.
     Bytes that aren't UTF-8 are read as U+FFFD, and spans then count the text so repaired.
-    Repeated rows repeat.
+    Repeated rows repeat. A text is encoded whole, in about 35 times its size of memory.
 
     Args:
         model: The content of a SentencePiece ``.model`` file.

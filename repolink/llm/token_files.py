@@ -72,7 +72,8 @@ def write_token_files(
     """Encode every text, append ``end_id``, and store the ids in ascending order of ``doc_id``.
 
     A null or empty text gets only the end id. Null ids come first, a hash of the text orders equal
-    ids, and repeated rows are all written.
+    ids, and repeated rows are all written. A text is encoded whole, in about ten times its size of
+    memory.
 
     Args:
         folder: Where the files and their manifest go. It must not have a manifest yet.
