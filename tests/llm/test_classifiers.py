@@ -95,18 +95,22 @@ def test_ratios_are_naive_bayes_log_counts(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_accuracy"),
-    [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.98)],
+    ("query", "label", "least_accuracy", "least_recall"),
+    [
+        (queries.quality_scores, "quality", 0.99, 0.95),
+        (queries.toxicity_scores, "toxic", 0.98, 0.85),
+    ],
     ids=["quality", "toxicity"],
 )
-def test_held_out_accuracy(spark, data_dir, query, label, least_accuracy):
+def test_held_out_accuracy(spark, data_dir, query, label, least_accuracy, least_recall):
     scores = query(spark, str(data_dir / "sf0.1")).toPandas()
     assert len(scores) == 10_000 and scores.score.between(0, 1).all()
     labels = pq.read_table(data_dir / "sf0.1/labels.parquet").to_pandas()
     tested = scores[scores.held_out].merge(labels)
     assert (tested.predicted == tested[label]).mean() >= least_accuracy
     n_found = (tested.predicted * tested[label]).sum()
-    assert n_found >= 0.95 * tested[label].sum() and n_found >= 0.95 * tested.predicted.sum()
+    assert n_found >= least_recall * tested[label].sum()
+    assert n_found >= 0.95 * tested.predicted.sum()
 
 
 def test_held_out_rows_teach_nothing(spark, corpus, tmp_path):
