@@ -118,8 +118,10 @@ class DocRefresh:
         self._docs.check_turn(self.run.label(audit.DOCS_JOB), self._parent)
         self._check_purges(self._plan.values[PURGE])
         logger.info("run %s, documentation: %s", self.run.id, self._plan.values)
+        # Both of the next steps need the orders, which must not be stored by two threads.
+        _ = self.orders
         steps = [lambda: self._results, lambda: self.manifest_orders]
-        (results, counts), _ = side_by_side(self.orders.sparkSession, steps)
+        (results, counts), _ = side_by_side(self.snapshot.spark, steps)
 
         def new_files() -> DataFrame:
             rebuilt = publishing.rebuilt_entries(results)
