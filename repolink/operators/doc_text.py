@@ -16,7 +16,7 @@ from repolink.operators.files import (
     with_text,
 )
 from repolink.operators.rules import BlockDeletion, Edit, Rule, apply_rules
-from repolink.scaling import salted_join
+from repolink.scaling import materialize, salted_join
 
 CONFIG = "doxygen.conf"
 FOOTER = "footer.html"
@@ -135,7 +135,8 @@ def overlay_configs(
     files: DataFrame, targets: DataFrame, overrides: Mapping[str, str] = SITE_SETTINGS
 ) -> DataFrame:
     """The edited config ``text`` for each target's identifier and each tag of its repository."""
-    configs = salted_join(tool_texts(files, CONFIG), targets, "root_url")
+    named = materialize(targets.select("root_url", "identifier", "name"), "targets")
+    configs = salted_join(tool_texts(files, CONFIG), named, "root_url")
     text = site_config(F.col("text"), build_title(F.col("name"), F.col("tag")), overrides)
     return configs.select("identifier", "tag", text.alias("text"))
 

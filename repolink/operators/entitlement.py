@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolink.functions.paths import non_empty
-from repolink.scaling import salted_join, skew_join
+from repolink.scaling import materialize, salted_join, skew_join
 
 ACTIVE = 1
 
@@ -110,6 +110,6 @@ def grants_by_address(holders: DataFrame, addresses: DataFrame, projects: DataFr
 
 def candidate_pairs(repos: DataFrame, grants: DataFrame) -> DataFrame:
     """Each distinct name, project_id, path and type that the owner's roles allow."""
-    entitled = grants.select("email", "name", "project_id").distinct()
+    entitled = materialize(grants.select("email", "name", "project_id").distinct(), "entitled")
     pairs = salted_join(repos, entitled, ["email", "name"])
     return pairs.select("name", "project_id", "path", "type").distinct()

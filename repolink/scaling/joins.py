@@ -18,7 +18,7 @@ Keys = str | Sequence[str]
 PAIRS_PER_TASK = 100_000
 
 _KEY_HASH = "_key_hash"
-# With so few rows of a key on one side, the other side's size is a fair measure of its pairs.
+# With so few rows of a key on the right, the left side's size is a fair measure of its pairs.
 _FEW_ROWS = 8
 _FILTER_SLOTS = 1 << 22
 
@@ -49,21 +49,18 @@ def salted_join(
     The result can dwarf the inputs. Adaptive execution measures only those, and would leave all
     of a key's pairs to one task. So a key with more than ``share`` pairs gets a grid of cells
     with about that many. Its left rows are dealt over the grid's rows, and its right ones over
-    its columns. The right side is counted first, and the left only if that has a crowded key.
+    its columns. One pass over both sides' keys finds those, so a costly side is best stored first.
     """
     keys = _as_list(on)
 
-    def sizes(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias(name))
-
     def n_parts(own: str, other: str) -> Column:
         return F.ceil(F.col(own) / F.greatest(F.lit(isqrt(share)), share / F.col(other))).alias(own)
 
-    crowded = sizes(right, "_right").where(F.col("_right") > _FEW_ROWS).dropna(subset=keys)
-    crowded, n_keys = materialize_counted(crowded, "crowded")
-    if not n_keys:
-        return skew_join(left, right, keys)
-    hot = sizes(left, "_left").join(crowded, keys).where(F.col("_left") > share / F.col("_right"))
+    is_left = F.col("_is_left").isNotNull()
+    both = union_all([left.select(*keys, F.lit(True).alias("_is_left")), right.select(*keys)])
+    counts = F.count_if(is_left).alias("_left"), F.count_if(~is_left).alias("_right")
+    is_hot = (F.col("_right") > _FEW_ROWS) & (F.col("_left") > F.try_divide(F.lit(share), "_right"))
+    hot = both.dropna(subset=keys).groupBy(*keys).agg(*counts).where(is_hot)
     grids = hot.select(*keys, n_parts("_left", "_right"), n_parts("_right", "_left"))
     grids, n_keys = materialize_counted(grids, "grids")
     if not n_keys:
