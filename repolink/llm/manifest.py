@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repolink.errors import InvalidSetting
 from repolink.llm.postorder_log import PostorderLog, fold, in_hex
-from repolink.scaling import side_by_side, skew_join, with_position
+from repolink.scaling import materialize, side_by_side, skew_join, with_position
 from repolink.sources.snapshot import read_checked
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -118,7 +118,9 @@ def write_manifest(
 
     # The null group gets the empty name, which sorts before all the others.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree")
-    subroots = write_trees("rows", _digests(docs, fields, tree), ["doc_id", "digest"])
+    # Sorting samples its input first, which would read and hash all texts a second time.
+    digests = materialize(_digests(docs, fields, tree), "digests")
+    subroots = write_trees("rows", digests, ["doc_id", "digest"])
     top_leaves = subroots.toDF("group", "digest").withColumn("tree", F.lit("top"))
     write_trees("groups", top_leaves, ["group"]).select(
         in_hex(F.max("digest")).alias("root"),
