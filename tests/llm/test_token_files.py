@@ -112,7 +112,7 @@ def test_the_stream_is_the_librarys_in_order_of_id(spark, sample, texts, byte_to
 
 
 def test_odd_rows_over_several_files(spark, tmp_path, byte_tokenizer):
-    given_rows = ODD_DOCUMENTS + [(9, LONG_TEXT)] * 7
+    given_rows = ODD_DOCUMENTS + [(9, LONG_TEXT)] * 6 + [(9, LONG_TEXT * 6)]
     docs, folder = documents(spark, given_rows), str(tmp_path)
     with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         token_files.write_token_files(docs, folder, byte_tokenizer, 2**32 - 1, file_tokens=1000)
