@@ -25,6 +25,7 @@ from repolink.scaling import (
     TASK_ROWS,
     materialize,
     materialize_counted,
+    materialize_measured,
     semi_join,
     skew_join,
     union_all,
@@ -49,17 +50,17 @@ def assign_first_come(
         The name, project_id, path and type of each link to make, and the path's value of
         ``queue_by`` as ``turn``.
     """
-    entries = materialize(_entries(pools, queue_by), "entries")
+    entries, seen = materialize_measured(
+        _entries(pools, queue_by), "entries", all=F.count("*"), tied=F.count_if("shares_path")
+    )
     is_real, is_large = ~F.col("walkover"), F.col("size") > task_rows
-    # On most nights, one look shows that no name needs either kind of special care.
-    is_usual = _summarize(entries).where(F.col("is_tied") | is_real & is_large).isEmpty()
-    if not is_usual:
+    if seen["tied"]:
         entries = _merge_tied(entries, pools.repos.where("shares_path"))
     contests = _summarize(entries)
     small, large = contests.where(is_real & ~is_large), contests.where(is_real & is_large)
 
     assigned = [_walkovers(contests), _play(semi_join(entries, small, "contest"))]
-    if not is_usual and not large.isEmpty():
+    if seen["all"] > task_rows and not large.isEmpty():
         assigned.append(_play_in_chunks(semi_join(entries, large, "contest"), task_rows))
     return union_all(assigned).select(*_RESULT)
 
@@ -79,8 +80,6 @@ def _entries(pools: Pools, queue_by: str) -> DataFrame:
 
 def _merge_tied(entries: DataFrame, tied: DataFrame) -> DataFrame:
     """Put names into one contest if the common paths of ``tied`` repositories connect them."""
-    if tied.isEmpty():
-        return entries
     groups = connected_groups(tied.select(F.xxhash64("name").alias("node"), "path")).nodes
     merged = skew_join(entries, groups.withColumnRenamed("node", "contest"), "contest", "left")
     return merged.withColumn("contest", F.coalesce("group_id", "contest")).drop("group_id")
@@ -94,7 +93,6 @@ def _summarize(entries: DataFrame) -> DataFrame:
     is_claim = F.isnotnull("project_id")
     return entries.groupBy("contest").agg(
         F.count("*").alias("size"),
-        F.bool_or("shares_path").alias("is_tied"),
         (one_pool & (one_project | one_path)).alias("walkover"),
         F.min(F.when(is_claim, F.struct("project_id", "name", "type"))).alias("claim"),
         F.min(F.when(~is_claim, F.struct("turn", "path", "type"))).alias("offer"),

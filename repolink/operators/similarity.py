@@ -10,7 +10,14 @@ Where too little is left for that, the bucket's comparisons are spread over many
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolink.scaling import anti_join, materialize, salted_join, skew_join, union_all
+from repolink.scaling import (
+    anti_join,
+    materialize,
+    materialize_counted,
+    salted_join,
+    skew_join,
+    union_all,
+)
 
 # Strings are compared once one side of their bucket has no more than this many.
 BUCKET_WIDTH = 32
@@ -57,14 +64,15 @@ def near_pairs(
         strings = materialize(_cut_segment(strings, max_edits), "segments")
         width = F.least(F.count_if(is_probe), F.count_if(~is_probe)).alias("width")
         buckets = strings.groupBy("bucket").agg(width)
-        crowded = materialize(buckets.where(F.col("width") > bucket_width), "crowded")
-        if not crowded.isEmpty():
+        too_wide = buckets.where(F.col("width") > bucket_width)
+        crowded, n_crowded = materialize_counted(too_wide, "crowded")
+        if n_crowded:
             crowds = skew_join(strings.where(~is_probe), crowded, "bucket", "left_semi")
-            crowded = materialize(_telling_cuts(crowds, max_edits + 1), "cuts")
+            crowded, n_crowded = materialize_counted(_telling_cuts(crowds, max_edits + 1), "cuts")
 
         settled = skew_join(strings.where(is_probe), crowded, "bucket", "left_anti")
         pairs.append(_compare(settled, strings.where(~is_probe), max_edits))
-        if crowded.isEmpty():
+        if not n_crowded:
             return union_all(pairs).distinct()
         strings = skew_join(strings, crowded, "bucket").distinct()
 
