@@ -26,7 +26,7 @@ from repolink.plans.docs import (
     purged_entries,
 )
 from repolink.plans.work_trees import prepare_work_trees
-from repolink.scaling import anti_join, materialize, semi_join, side_by_side
+from repolink.scaling import materialize, semi_join, side_by_side
 from repolink.scaling.observing import Measured
 from repolink.settings import DocSettings
 from repolink.sinks.doc_root import RootVersion
@@ -124,9 +124,7 @@ class DocRefresh:
         (results, counts), _ = side_by_side(self.snapshot.spark, steps)
 
         def new_files() -> DataFrame:
-            rebuilt = publishing.rebuilt_entries(results)
-            surviving = anti_join(rebuilt, purged_entries(self.plan), "identifier")
-            old = entry_files(self.snapshot, surviving)
+            old = publishing.files_to_merge(self.snapshot, purged_entries(self.plan), results)
             return publishing.publish_docs(old, results, self.work_trees, counts["nested"] > 0)
 
         return self._commit_root(audit.DOCS_JOB, self._changed_entries, new_files, counts["built"])

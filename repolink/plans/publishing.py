@@ -7,8 +7,9 @@ from repolink.functions.paths import first_segment, parent_folders
 from repolink.operators.doc_text import FRONT_PAGE, PRINT_OUTPUT, PRINT_REQUEST
 from repolink.operators.files import CHECKOUT, TOOL, TREE, is_file
 from repolink.plans.docs import BUILD, PURGE
-from repolink.scaling import semi_join, skew_join, union_all, with_match_flag
-from repolink.sources.published import MARKER_FILE, SITE_FOLDER
+from repolink.scaling import anti_join, semi_join, skew_join, union_all, with_match_flag
+from repolink.sources.published import MARKER_FILE, SITE_FOLDER, entry_files, is_generated
+from repolink.sources.snapshot import Snapshot
 
 BUILD_RESULTS = "identifier string, tag string, succeeded boolean, pdf string"
 MARKERS = "identifier string, previous_tag string, tag string, outcome string"
@@ -43,6 +44,18 @@ def rebuilt_entries(results: DataFrame) -> DataFrame:
     return results.where("succeeded").select(first_segment(F.col("identifier")).alias("identifier"))
 
 
+def files_to_merge(snapshot: Snapshot, purged: DataFrame, results: DataFrame) -> DataFrame:
+    """The old files of those rebuilt entries of which anything may stay.
+
+    A stored root knows which entries a build replaces whole, so most are never read.
+    """
+    gone = purged
+    if snapshot.stored_root:
+        bare = snapshot.stored_root.doc_entries.where("is_bare")
+        gone = union_all([gone, results.where("succeeded").join(bare, "identifier", "left_semi")])
+    return entry_files(snapshot, anti_join(rebuilt_entries(results), gone, "identifier"))
+
+
 def is_nested() -> Column:
     """Whether a row's identifier has its site within another entry."""
     return F.col("identifier").contains("/")
@@ -57,12 +70,11 @@ def publish_docs(
     would write to the same place.
 
     Args:
-        old_files: The ``entry_files`` of the rebuilt entries that aren't purged.
+        old_files: The ``files_to_merge``.
         any_nested: False saves two joins, if it is known that no build ``is_nested``.
     """
     built = results.where("succeeded")
-    inner = F.col("inner_path")
-    is_replaced = F.col("is_built") & (inner.startswith(SITE_FOLDER) | (inner == MARKER_FILE))
+    is_replaced = F.col("is_built") & is_generated(F.col("inner_path"))
     kept = with_match_flag(old_files, built, "identifier", "is_built").where(~is_replaced)
 
     markers = built.select(
@@ -152,8 +164,7 @@ def _not_taken_by(files: DataFrame, nested: DataFrame) -> DataFrame:
     path, folder = F.col("path"), F.col("folder")
     inner = F.substr(path, F.length(folder) + 2)
     claims = files.withColumn("folder", F.explode(parent_folders(path))).where(
-        (F.length(folder) > F.length("identifier"))
-        & (inner.startswith(SITE_FOLDER) | (inner == MARKER_FILE))
+        (F.length(folder) > F.length("identifier")) & is_generated(inner)
     )
     taken = semi_join(claims, nested.select(F.col("identifier").alias("folder")), "folder")
     return files.join(taken, ["identifier", "path"], "left_anti")

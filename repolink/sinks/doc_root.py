@@ -17,20 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolink.folders import Folder
-from repolink.scaling import (
-    anti_join,
-    materialize,
-    semi_join,
-    sparse_anti_join,
-    sparse_semi_join,
-    union_all,
-)
+from repolink.scaling import anti_join, materialize, sparse_anti_join, sparse_semi_join, union_all
 from repolink.sinks.commit_log import CommitLog
 from repolink.sinks.tables import BucketedTable, VersionedTable
 from repolink.sources.published import PUBLISHED, summarize_entries, with_entry
 from repolink.sources.snapshot import Snapshot
 
-_INDEX = f"{PUBLISHED}, digest string, part string, bucket int"
+_INDEX = f"{PUBLISHED}, digest string, is_bare boolean, part string, bucket int"
 _FILES = "identifier string, path string, content binary, part string"
 _COPY = ["identifier", "part"]
 _MAX_BUCKETS = 1 << 16
@@ -67,7 +60,7 @@ class RootVersion:
 
     def files_of(self, entries: DataFrame) -> DataFrame:
         """The files of the entries with these identifiers. Only their buckets are opened."""
-        wanted = materialize(semi_join(self.doc_entries, entries, "identifier"), "entries")
+        wanted = materialize(sparse_semi_join(self.doc_entries, entries, "identifier"), "entries")
         return sparse_semi_join(self._buckets_of(wanted), wanted, _COPY).select("path", "content")
 
     def entry(self, identifier: str) -> DataFrame:

@@ -22,15 +22,22 @@ def with_entry(doc_files: DataFrame) -> DataFrame:
     )
 
 
+def is_generated(inner_path: Column) -> Column:
+    """Whether a path below a project's folder is one that its builds replace."""
+    return inner_path.startswith(SITE_FOLDER) | (inner_path == MARKER_FILE)
+
+
 def summarize_entries(doc_files: DataFrame) -> DataFrame:
     """``PUBLISHED`` for every entry. ``tag`` is null if the marker is missing or unreadable.
 
     The ``digest`` covers an entry's paths and contents. It is made from sums of the files' hashes,
-    so that the files of a large entry need not meet in one task.
+    so that the files of a large entry need not meet in one task. An entry ``is_bare`` if it holds
+    nothing but a site and a marker.
     """
     files = with_entry(doc_files).select(
         "identifier",
         _marker(),
+        is_generated(F.col("inner_path")).alias("is_generated"),
         F.coalesce(F.length("content"), F.lit(0)).alias("size"),
         F.sha2(F.concat_ws("", F.sha2("path", 256), F.sha2("content", 256)), 256).alias("hash"),
     )
@@ -41,6 +48,7 @@ def summarize_entries(doc_files: DataFrame) -> DataFrame:
         F.count("*").alias("n_files"),
         F.sum("size").alias("n_bytes"),
         F.sha2(F.concat_ws(" ", *sums), 256).alias("digest"),
+        F.bool_and("is_generated").alias("is_bare"),
     )
 
 

@@ -13,6 +13,7 @@ from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS
 from repolink.jobs.refresh_series import RefreshSeries, refresh_current_root
 from repolink.jobs.workspace import Run
+from repolink.plans.publishing import BUILD_RESULTS, files_to_merge
 from repolink.sinks import doc_root
 from repolink.sinks.commit_log import CommitLog
 from repolink.sinks.doc_root import DocRoot
@@ -70,6 +71,15 @@ def test_a_third_night_reads_and_shuffles_only_the_entries_it_asks_for(
     assert root.version(1).doc_files.count() == 2000
 
 
+def test_an_entry_that_a_build_replaces_whole_is_not_read(spark, make_snapshot, workspace):
+    needed = [("noted/tag",), ("noted/notes",), ("host/html/x",)]
+    snapshot = make_snapshot(doc_files=[("bare/tag",), ("bare/html/x",), *needed])
+    stored = snapshot.with_root(workspace.docs.take_in("import", snapshot))
+    built = [(identifier, "1.0.0", True) for identifier in ("bare", "noted", "host/nested")]
+    results = frame(spark, built, BUILD_RESULTS)
+    assert_rows(files_to_merge(stored, results.limit(0), results), needed, "path")
+
+
 @pytest.fixture
 def overlapping(make_snapshot, workspace):
     """Two runs from one root. The early one can build only a, and the late one only b."""
