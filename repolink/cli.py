@@ -26,6 +26,7 @@ from repolink.session import build_session
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings, role_list
 from repolink.sinks.database import TrackerDatabase
 from repolink.sinks.doc_root import DocRoot
+from repolink.sinks.editions import ServingFolder
 from repolink.sinks.storage import export_files
 from repolink.sources.databases import Database, JdbcDatabase, SqliteDatabase
 from repolink.sources.snapshot import Snapshot, read_checked
@@ -99,6 +100,8 @@ DOCS = {
     "--decode-wide": dict(action="store_true", help="convert UTF-16 and UTF-32 sources too"),
     "--overrides": dict(type=override_file, help="a JSON file of further tool settings"),
 }
+REQUIRED_SITES = {"--sites": dict(required=True, help="the serving folder")}
+ON_CURRENT_ROOT = SNAPSHOT | WORKSPACE | RUN_ID | DOC_ROOT | DOCS | TREES
 ANY_SETTINGS = {
     name: spec | dict(required=False) for name, spec in (HASHED_ROOT | SYNC | DOCS).items()
 }
@@ -157,28 +160,22 @@ def refresh_docs(spark: SparkSession, args: Namespace) -> None:
         refresh.finish()
 
 
-@command(
-    SNAPSHOT
-    | WORKSPACE
-    | RUN_ID
-    | DOC_ROOT
-    | DOCS
-    | TREES
-    | {"--sites": SITES["--sites"] | dict(required=True)}
-)
+@command(ON_CURRENT_ROOT | REQUIRED_SITES)
 def serve_docs(spark: SparkSession, args: Namespace) -> None:
     """Refresh the current root, anew if another run comes first, and serve it as an edition."""
     refresh = refresh_current_root(*_run_on_snapshot(spark, args), _settings(STANDARD_DOCS, args))
     print(f"edition {refresh.serve_edition(args.sites)} is being served")
 
 
+@command(REQUIRED_SITES | RESULT)
+def list_routes(spark: SparkSession, args: Namespace) -> None:
+    """Show or store the folder that each entry of the current edition is served from."""
+    served = ServingFolder(spark, args.sites)
+    _deliver(served.routes(served.current()), args)
+
+
 @command(
-    SNAPSHOT
-    | WORKSPACE
-    | RUN_ID
-    | DOC_ROOT
-    | DOCS
-    | TREES
+    ON_CURRENT_ROOT
     | RESULT
     | {
         "--cutoff": dict(

@@ -134,12 +134,14 @@ class ServingFolder:
             file_system, top = open_store(address)
             if file_system.get_file_info(f"{top}/drafts").type != FileType.Directory:
                 raise InvalidInput(f"{address} is not shared with the executors")
+            # An object store shows a file only when it is complete.
+            drafts = f"{top}/drafts" if file_system.type_name in ("local", "hdfs") else None
             for batch in batches:
                 targets = [f"{top}/{place}" for place in batch["place"].to_pylist()]
                 found = file_system.get_file_info(targets)
                 for target, there, content in zip(targets, found, batch["content"]):
                     if there.type == FileType.NotFound:
-                        write_whole(file_system, target, content.as_py(), f"{top}/drafts")
+                        write_whole(file_system, target, content.as_py(), drafts)
             yield from ()
 
         ship_package(self._spark)

@@ -96,15 +96,13 @@ def with_skip_reason(files: DataFrame, max_path_bytes: int | None = None) -> Dat
     return flagged.select("path", "content", reason.alias("reason"))
 
 
-def write_whole(file_system: FileSystem, target: str, content: bytes, drafts: str) -> None:
-    """Within a task, write a file so that a web server never reads half of it."""
+def write_whole(file_system: FileSystem, target: str, content: bytes, drafts: str | None) -> None:
+    """Within a task, write a file. Given a folder for ``drafts``, nobody ever reads half of it."""
     file_system.create_dir(dirname(target))
-    # Object stores show a file only when it is complete.
-    is_direct = file_system.type_name not in ("local", "hdfs")
-    draft = target if is_direct else f"{drafts}/.{uuid4().hex}"
+    draft = f"{drafts}/.{uuid4().hex}" if drafts else target
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
-    if not is_direct:
+    if drafts:
         file_system.move(draft, target)
 
 
@@ -139,5 +137,5 @@ def _put(file_system: FileSystem, root: str, path: str, content: bytes) -> str |
     itself, *folders = (entry.type for entry in file_system.get_file_info([target, *above]))
     if itself == FileType.Directory or FileType.File in folders:
         return "in_the_way"
-    write_whole(file_system, target, content, parent)
+    write_whole(file_system, target, content, parent if is_mounted else None)
     return None

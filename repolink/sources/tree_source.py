@@ -48,6 +48,7 @@ def read_trees(spark: SparkSession, locations: str, condition: Column) -> DataFr
 
     This suits a look at some trees or files. Where a table names the trees, join it with their
     locations and call ``scan_files``, which also balances tasks by the sizes of the files.
+    Filter pushdown for Python sources is turned on in the session.
 
     Args:
         locations: The path of a Parquet table of ``tree_locations``.
@@ -62,7 +63,6 @@ def read_trees(spark: SparkSession, locations: str, condition: Column) -> DataFr
         home=qualified(spark, ".") + "/",
     )
     files = reader.load(qualified(spark, locations))
-    # All scans of one loaded source share the filters that were pushed last, so it is scanned once.
     return materialize(files.where(condition), "trees")
 
 
@@ -70,6 +70,9 @@ class ReleaseTrees(DataSource):
     """Takes the qualified ``path`` of the locations, and about how many ``tasks`` to use.
 
     A location without a scheme lies below the option ``top`` if it is absolute, else ``home``.
+
+    Use it through ``read_trees``, which scans it just once. In Spark 4.1, all scans of a loaded
+    Python source share the filters that were pushed last, so a second one can miss rows.
     """
 
     @classmethod

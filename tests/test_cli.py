@@ -3,11 +3,13 @@
 import sqlite3
 from contextlib import closing
 from functools import partial
+from pathlib import Path
 
 import pytest
 
-from repolink.cli import main
+from repolink.cli import build_parser, main
 from repolink.jobs.ingest import TREE_LOCATIONS
+from repolink.operators.rules import BlockDeletion, Rule
 from repolink.settings import DocSettings, SyncSettings, role_list
 from repolink.sources.snapshot import Snapshot
 from repolink.streaming.tags import TagCatalog
@@ -81,6 +83,28 @@ def test_a_refresh_edits_by_a_rule_file_and_serves_in_place(make_snapshot, works
     assert (tmp_path / "site/due/html/index.html").read_text().endswith("<br>$\n")
 
 
+def test_a_served_edition_can_be_followed_to_its_files(spark, make_snapshot, workspace, tmp_path):
+    sites = f"--sites={tmp_path}/sites"
+    options = [*run_options(make_snapshot(**cases.DOCS), workspace), "--max-purge-fraction=1"]
+    options += [f"--doc-root={workspace.doc_root}", "--module=embedded"]
+    assert main(["serve-docs", *options, sites]) == 0
+    assert main(["list-routes", sites, f"--output={tmp_path}/routes"]) == 0
+    routes = dict(spark.read.parquet(f"{tmp_path}/routes").drop("written_in").collect())
+    assert routes.keys() == {"due", "failing", "current"}
+    assert Path(routes["due"].removeprefix("file:"), "due/tag").read_text() == "2.0.0\n"
+
+
+def test_scripts_and_cutoffs_are_parsed(tmp_path):
+    script = tmp_path / "script"
+    deletion = '{"ending": "", "first_line": "<ul>", "last_line": "</ul>"}'
+    script.write_text(f'[{deletion}, {{"ending": "", "pattern": "a", "replacement": "b"}}]')
+    required = [f"--{name}=x" for name in ("snapshot", "workspace", "run-id", "doc-root", "module")]
+    options = ["replay-docs", *required, f"--rules={script}", "--cutoff=1970-01-02T00:00Z"]
+    args = build_parser().parse_args(options)
+    assert args.rules == (BlockDeletion("", "<ul>", "</ul>"), Rule("", "a", "b"))
+    assert [cutoff.timestamp() for cutoff in args.cutoff] == [86_400]
+
+
 def test_a_query_takes_settings(spark, make_snapshot, tmp_path):
     options = ["--snapshot", make_snapshot(**cases.TRACKER).folder, "--roles", "Developer"]
     assert main(["query", "authorized_pairs", *options, "--output", str(tmp_path / "pairs")]) == 0
@@ -134,11 +158,15 @@ def test_from_databases_and_storage_to_a_served_site(
         connect = partial(sqlite3.connect, tmp_path / "tracker", timeout=60)
         monkeypatch.setattr(cases, "connect", connect, raising=False)
         settings += ["--connect=tests.cases:connect", f"--tracker={tmp_path}/tracker"]
+    else:
+        settings += [f"--trees={tmp_path}/trees", f"--sites={tmp_path}/sites"]
     assert main(["nightly", *run_options(snapshot, workspace), doc_root, *settings]) == 0
     assert main(["export-docs", doc_root, f"--output={tmp_path}/site"]) == 0
     site = {path.name: path.read_text() for path in tmp_path.glob("site/**/*") if path.is_file()}
     front_page = '<div class="contents">\nhello<br>'
     assert site == {"notes": "by hand", "tag": "1.0.0\n", "index.html": front_page}
+    served = [page.read_text() for page in tmp_path.glob("sites/versions/**/*.html")]
+    assert served == ([] if is_live else [front_page])
 
 
 def test_a_saved_model_serves_a_later_snapshot(spark, make_snapshot, workspace, tmp_path):

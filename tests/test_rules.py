@@ -160,8 +160,10 @@ def test_a_refresh_takes_the_sites_own_rules_and_overrides(spark, make_snapshot)
     assert_rows(trees.where("path != 'footer.html'"), expected, "path", "content")
 
 
-def test_a_refresh_takes_the_sites_own_block_deletions(spark, make_snapshot):
-    files = tree("a", "tool", {doc_text.STYLESHEET: b"a {\n}\np {\n}\n"})
-    settings = replace(TRIAL_DOCS, block_deletions=(BlockDeletion(".css", "p {", "}"),))
+def test_a_refresh_takes_a_long_script_and_the_sites_own_block_deletions(spark, make_snapshot):
+    files = tree("a", "tool", {doc_text.STYLESHEET: b"a {\n}\nh1 {\n}\n"})
+    renamings = tuple(Rule(".css", f"^h{n} ", f"h{n + 1} ") for n in range(1, 20))
+    deletions = (BlockDeletion(".css", "h20 {", "}"),)
+    settings = replace(TRIAL_DOCS, rules=renamings, block_deletions=deletions)
     trees = prepare_docs(spark, make_snapshot(**documented("a", repo_files=files)).folder, settings)
     assert_rows(trees.where("path != 'footer.html'"), [(b"a {\n}\n",)], "content")
