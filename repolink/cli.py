@@ -25,7 +25,7 @@ from repolink.operators.rules import BlockDeletion, Edit, Rule
 from repolink.session import build_session
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings, role_list
 from repolink.sinks.database import TrackerDatabase
-from repolink.sinks.doc_root import DocRoot
+from repolink.sinks.doc_root import Compaction, DocRoot
 from repolink.sinks.editions import ServingFolder
 from repolink.sinks.storage import export_files
 from repolink.sources.databases import Database, JdbcDatabase, SqliteDatabase
@@ -72,6 +72,7 @@ RUN = {
     "--carry-over": dict(action="store_true", help="start from the links and docs of earlier runs"),
 }
 DRY_RUN = {"--dry-run": dict(action="store_true", help="only store the plan")}
+ATTEMPTS = {"--attempts": dict(type=int, default=1, help="with --carry-over: plans if overtaken")}
 HASHED_ROOT = {"--hashed-root": dict(required=True, help="the hashed forge's storage folder")}
 SYNC = {
     "--roles": dict(required=True, type=role_list, help="allowed roles, separated by spaces"),
@@ -123,13 +124,13 @@ def command(options: Options) -> Callable[[Handler], Handler]:
     return register
 
 
-@command(RUN | DRY_RUN | HASHED_ROOT | SYNC | LIVE)
+@command(RUN | DRY_RUN | ATTEMPTS | HASHED_ROOT | SYNC | LIVE)
 def hashed_sync(spark: SparkSession, args: Namespace) -> None:
     """Bring the tracker's links in step with the hashed forge."""
     _sync(spark, args, HashedForge)
 
 
-@command(RUN | DRY_RUN | SYNC | LIVE)
+@command(RUN | DRY_RUN | ATTEMPTS | SYNC | LIVE)
 def named_sync(spark: SparkSession, args: Namespace) -> None:
     """Bring the tracker's links in step with the named forge."""
     _sync(spark, args, NamedForge)
@@ -174,6 +175,59 @@ def list_routes(spark: SparkSession, args: Namespace) -> None:
     _deliver(served.routes(served.current()), args)
 
 
+@command(
+    REQUIRED_SITES
+    | RESULT
+    | {
+        "--doc-root": dict(help="mend what isn't sound, by publishing this documentation root"),
+        "--max-purge-fraction": DOCS["--max-purge-fraction"],
+    }
+)
+def audit_sites(spark: SparkSession, args: Namespace) -> None:
+    """Check the real files of the current edition against their digests."""
+    served = ServingFolder(spark, args.sites)
+    if args.doc_root:
+        limit = _settings(STANDARD_DOCS, args).max_purge_fraction
+        _deliver(served.mend(DocRoot(spark, args.doc_root), limit), args)
+    else:
+        _deliver(served.audit(served.current()), args)
+
+
+@command(REQUIRED_SITES | {"--edition": dict(required=True, type=int, help="the one to return to")})
+def roll_back_sites(spark: SparkSession, args: Namespace) -> None:
+    """Serve an earlier edition again, until the next publication."""
+    print(f"edition {ServingFolder(spark, args.sites).roll_back(args.edition)} is being served")
+
+
+@command(
+    REQUIRED_SITES
+    | RESULT
+    | {
+        "--keep": dict(required=True, type=int, help="how many of the newest editions stay whole"),
+        "--since": dict(type=int, default=1, help="the first edition that isn't cleaned up yet"),
+    }
+)
+def list_retirable(spark: SparkSession, args: Namespace) -> None:
+    """Show or store the version folders that only older editions need."""
+    _deliver(ServingFolder(spark, args.sites).retirable(args.keep, args.since), args)
+
+
+@command(
+    DOC_ROOT
+    | WORKSPACE
+    | RUN_ID
+    | {
+        "--min-live-share": dict(type=float, help="give up parts of which less is still in use"),
+        "--max-parts": dict(type=int, help="merge the smallest parts beyond so many"),
+    }
+)
+def compact_docs(spark: SparkSession, args: Namespace) -> None:
+    """Move the live entries out of thin and small parts of the root, and name those parts."""
+    run = Run(Workspace(spark, args.workspace, args.doc_root), args.run_id)
+    for use in run.workspace.docs.compact(run.id, _settings(Compaction(), args)):
+        print(f"{use.part}: moved {use.live_files} of {use.stored_files} files")
+
+
 @command(
     ON_CURRENT_ROOT
     | RESULT
@@ -397,6 +451,8 @@ def _sync(spark: SparkSession, args: Namespace, forge_type: type[Forge]) -> None
         link_sync.store_sync_plan(run, forge).rows.groupBy("action", "reason").count().show()
     elif args.connect:
         link_sync.sync_database(run, forge, TrackerDatabase(args.connect, args.placeholder))
+    elif args.carry_over:
+        link_sync.sync_current_links(run, snapshot, forge_type, forge.settings, args.attempts)
     else:
         link_sync.sync_links(run, forge)
 
@@ -427,7 +483,7 @@ def _run_on_snapshot(spark: SparkSession, args: Namespace) -> tuple[Run, Snapsho
     return run, snapshot
 
 
-def _settings[S: (SyncSettings, DocSettings)](standard: S, args: Namespace) -> S:
+def _settings[S: (SyncSettings, DocSettings, Compaction)](standard: S, args: Namespace) -> S:
     """The standard settings, with those that the command line gives in their place."""
     given = {field.name: getattr(args, field.name, None) for field in fields(standard)}
     return replace(standard, **{name: value for name, value in given.items() if value is not None})

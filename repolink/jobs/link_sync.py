@@ -16,6 +16,7 @@ from repolink.plans import audit, guard
 from repolink.plans.links import LINK_REASONS, apply_link_plan, link_stock, plan_sync
 from repolink.scaling import side_by_side
 from repolink.scaling.observing import Measured
+from repolink.settings import SyncSettings
 from repolink.sinks.database import Applied, TrackerDatabase
 from repolink.sources.named_export import count_copies
 from repolink.sources.snapshot import Snapshot
@@ -68,13 +69,34 @@ def approved_plan(run: Run, forge: Forge) -> tuple[DataFrame, int]:
 
 
 def sync_links(run: Run, forge: Forge) -> SyncResult:
-    """Apply the approved plan by writing the next version of the workspace's link table."""
+    """Apply the approved plan by writing the next version of the workspace's link table.
+
+    Raises:
+        CommitConflict: Another run has changed that table since this one began.
+    """
+    table = run.workspace.links
+    table.check_turn(run.id, forge.label)
     (plan, highest_id), before = approved_plan(run, forge), forge.snapshot["repo_links"]
-    after = run.store("links", forge.label, lambda: apply_link_plan(before, plan, highest_id))
+    after = table.commit(run.id, forge.label, lambda: apply_link_plan(before, plan, highest_id))
     run.log(forge.label, audit.link_entries(plan))
     return SyncResult(plan, after)
 
 
+def sync_current_links(
+    run: Run,
+    snapshot: Snapshot,
+    forge_type: type[Forge],
+    settings: SyncSettings,
+    max_attempts: int = 3,
+) -> SyncResult:
+    """Sync the links that earlier runs left, and plan anew whenever another run commits first."""
+
+    def sync_once(attempt: Run) -> SyncResult:
+        return sync_links(attempt, forge_type(attempt.carry_over_links(snapshot), settings))
+
+    return run.until_committed(sync_once, max_attempts)
+
+
 def sync_database(run: Run, forge: Forge, database: TrackerDatabase) -> Applied:
     """Apply the approved plan to the tracker's live database."""
     plan, _ = approved_plan(run, forge)
@@ -95,8 +117,9 @@ def repair_links(run: Run, snapshot: Snapshot) -> SyncResult:
     """
     snapshot.require("repo_links", "storage_dirs")
     run.pin(REPAIR, snapshot, settings=None)
+    run.workspace.links.check_turn(run.id, REPAIR)
     before = snapshot["repo_links"].withColumn("old_id", F.col("id"))
     repairs = run.store("link_repairs", REPAIR, path_repairs(before, snapshot["storage_dirs"]))
-    after = run.store("links", REPAIR, apply_repairs(before, repairs))
+    after = run.workspace.links.commit(run.id, REPAIR, apply_repairs(before, repairs))
     run.log(REPAIR, audit.repair_entries(repairs))
     return SyncResult(repairs, after)

@@ -16,9 +16,11 @@ from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
 from repolink.plans.docs import build_orders
 from repolink.plans.publishing import build_results
-from repolink.scaling import scratch_path
+from repolink.scaling import scratch_path, skew_join
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
+from repolink.sinks.doc_root import Compaction
 from repolink.sinks.editions import ServingFolder
+from repolink.sources.published import with_entry
 from repolink.sources.snapshot import Snapshot
 
 TRIAL_SYNC = replace(STANDARD_SYNC, max_delete_fraction=1.0)
@@ -66,6 +68,21 @@ def serve_site_versions(
     return served.read(old, new).withColumns(sizes).drop("content")
 
 
+def compact_doc_root(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
+    """The stored root after a refresh and a compaction that leaves no replaced copy in use.
+
+    Every file is read back, with whether the compaction ``moved`` it to a new part.
+    """
+    run, snapshot = Run.trial(spark), Snapshot(spark, folder)
+    root = run.workspace.docs
+    root.take_in("before", snapshot)
+    refreshed = DocRefresh(run, run.carry_over(snapshot), docs).finish()
+    emptied = [use.part for use in root.compact("after", Compaction(min_live_share=1))]
+    moves = refreshed.doc_entries.select("identifier", F.col("part").isin(emptied).alias("moved"))
+    files = skew_join(with_entry(root.latest().doc_files), moves, "identifier")
+    return files.select("path", "content", "moved")
+
+
 def prepare_docs(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
     """The transcoded and edited work tree of every project that is due for a build."""
     refresh = _refresh(spark, folder, docs)

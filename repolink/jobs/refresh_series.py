@@ -1,44 +1,30 @@
 """Refreshes that follow each other on one stored root, even where they overlap in time."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolink.errors import CommitConflict, InvalidSetting
+from repolink.errors import InvalidSetting
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.workspace import Run
 from repolink.scaling import union_all
 from repolink.settings import DocSettings
 from repolink.sources.snapshot import Snapshot
 
-logger = logging.getLogger(__name__)
-
 
 def refresh_current_root(
     run: Run, snapshot: Snapshot, settings: DocSettings, max_attempts: int = 3
 ) -> DocRefresh:
-    """Refresh what earlier runs left, and start anew whenever another run commits first.
-
-    Each attempt is a run of its own. After a stop, those that were refused are refused again
-    before they do any work, and the last one is resumed.
+    """Refresh what earlier runs left, and start anew whenever another run commits first."""
 
-    Raises:
-        CommitConflict: Every attempt was overtaken.
-    """
-    for number in count(1):
-        attempt = Run(run.workspace, f"{run.id}-attempt-{number}") if number > 1 else run
+    def refresh_once(attempt: Run) -> DocRefresh:
         refresh = DocRefresh(attempt, attempt.carry_over(snapshot), settings)
-        try:
-            refresh.finish()
-            return refresh
-        except CommitConflict as conflict:
-            if number >= max_attempts:
-                raise
-            logger.warning("%s; starting anew", conflict)
+        refresh.finish()
+        return refresh
+
+    return run.until_committed(refresh_once, max_attempts)
 
 
 class RefreshSeries:

@@ -1,13 +1,16 @@
 """Where jobs keep their plans, results and log."""
 
+import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolink.errors import InvalidSetting
+from repolink.errors import CommitConflict, InvalidSetting
 from repolink.folders import Folder
 from repolink.learning import charsets, suggestions
 from repolink.plans.audit import LOG
@@ -18,12 +21,15 @@ from repolink.plans.work_trees import WORK_TREES
 from repolink.scaling import scratch_path
 from repolink.scaling.observing import Measured, Metrics
 from repolink.sinks.doc_root import DocRoot
+from repolink.sinks.link_table import LinkTable
 from repolink.sinks.tables import AppendTable, Rows, VersionedTable
 from repolink.sources.databases import TRACKER_TABLES
 from repolink.sources.published import PUBLISHED
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import Snapshot
 
+logger = logging.getLogger(__name__)
+
 TABLES = {
     # The syncs: the parsed export and its quarantine, the plans, and the resulting links.
     "named_repos": (
@@ -97,6 +103,11 @@ class Workspace:
         """One of the workspace's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", TABLES[name])
 
+    @property
+    def links(self) -> LinkTable:
+        """The versions of the link table that count."""
+        return LinkTable(self.table("links"))
+
     @property
     def docs(self) -> DocRoot:
         """The versions of the documentation root."""
@@ -157,8 +168,8 @@ class Run:
         self.workspace.log.append(self.label(job), stamped)
 
     def carry_over_links(self, snapshot: Snapshot) -> Snapshot:
-        """The snapshot, but with the links that earlier runs left, if any."""
-        links = self.workspace.table("links").latest(self._is_from_another_run)
+        """The snapshot, but with the links that earlier runs had left when this one began."""
+        links = self.workspace.links.at_start_of(self.id)
         return snapshot if links is None else snapshot.replacing(repo_links=links.drop("old_id"))
 
     def carry_over(self, snapshot: Snapshot) -> Snapshot:
@@ -166,5 +177,21 @@ class Run:
         docs = self.workspace.docs
         return self.carry_over_links(snapshot).with_root(docs.version(docs.begin(self.id)))
 
-    def _is_from_another_run(self, label: str) -> bool:
-        return not label.startswith(f"{self.id}.")
+    def until_committed[T](self, job: Callable[["Run"], T], max_attempts: int) -> T:
+        """Do a job in this run, and anew in a further one whenever another commits first.
+
+        After a stop, the attempts that were refused are refused again before they do any work, and
+        the last one is resumed.
+
+        Raises:
+            CommitConflict: Every attempt was overtaken.
+        """
+        attempt = self
+        for number in count(1):
+            try:
+                return job(attempt)
+            except CommitConflict as conflict:
+                if number >= max_attempts:
+                    raise
+                logger.warning("%s; starting anew", conflict)
+                attempt = Run(self.workspace, f"{self.id}-attempt-{number + 1}")

@@ -25,6 +25,16 @@ class CommitLog:
         names = Folder(self._spark, self._path).names()
         return max((int(name) for name in names if name.isdecimal()), default=0)
 
+    def begin(self, run_id: str) -> int:
+        """The number of the version that was current when a run first asked.
+
+        A resumed run thus goes on from the version that it has planned for.
+        """
+        starts = Folder(self._spark, f"{self._path}/starts/{run_id}")
+        if not starts.names():
+            starts.mark(str(self.head()))
+        return min(map(int, starts.names()))
+
     def label(self, number: int) -> str | None:
         """A version's label, or None if there is no such version."""
         entries = self._record(number).entries()

@@ -6,17 +6,22 @@ marker, size and digest, and the part and bucket that hold it. A run plans from
 
 Neither counts until the run is entered in ``commits``. So a stop leaves the old root or the new
 one, and a run is refused if another has committed since it began.
+
+Replaced copies stay in their parts. A *compaction* moves what is still live out of the thinnest and
+smallest parts, so that neither the dead share nor the number of parts grows with the nights.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolink.folders import Folder
+from repolink.errors import InvalidInput, InvalidSetting
 from repolink.scaling import anti_join, materialize, sparse_anti_join, sparse_semi_join, union_all
 from repolink.sinks.commit_log import CommitLog
 from repolink.sinks.tables import BucketedTable, VersionedTable
@@ -29,6 +34,39 @@ _COPY = ["identifier", "part"]
 _MAX_BUCKETS = 1 << 16
 
 
+class PartUsage(NamedTuple):
+    """How many of a part's files and entries a version still uses, and how many files it has."""
+
+    part: str
+    live_files: int
+    live_entries: int
+    stored_files: int
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """Which parts are worth writing anew.
+
+    Attributes:
+        min_live_share: A part goes if a smaller share of its files is still in use.
+        max_parts: Beyond so many, the parts with the fewest live files go as well.
+    """
+
+    min_live_share: float = 0.5
+    max_parts: int = 32
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.min_live_share <= 1 or self.max_parts < 1:
+            raise InvalidSetting("the live share lies between 0 and 1, and a root needs a part")
+
+    def choose(self, parts: Sequence[PartUsage]) -> list[PartUsage]:
+        """The parts whose live entries are to become one new part."""
+        thin = [use for use in parts if use.live_files < self.min_live_share * use.stored_files]
+        others = sorted(set(parts) - set(thin), key=lambda use: (-use.live_files, use.part))
+        has_room = len(others) + bool(thin) <= self.max_parts
+        return thin if has_room else thin + others[self.max_parts - 1 :]
+
+
 class RootVersion:
     """One committed state of the root, which never changes.
 
@@ -69,6 +107,13 @@ class RootVersion:
         bucket = self._buckets_of(self.doc_entries.where(is_wanted))
         return bucket.where(is_wanted).select("path", "content")
 
+    def usage(self) -> list[PartUsage]:
+        """One line per part that this version reads from, by label. No content is read for it."""
+        live = self.doc_entries.groupBy("part").agg(F.sum("n_files"), F.count("*")).collect()
+        held = self._files.read([row.part for row in live])
+        stored = dict(held.groupBy("part").count().collect())
+        return sorted(PartUsage(*row, stored[row.part]) for row in live)
+
     def _buckets_of(self, entries: DataFrame) -> DataFrame:
         return self._files.read_buckets(entries.select("part", "bucket").distinct().collect())
 
@@ -87,14 +132,8 @@ class DocRoot:
         self._files = BucketedTable(spark, f"{folder}/files", _FILES)
 
     def begin(self, run_id: str) -> int:
-        """The number of the version that was current when a run first asked; 0 if there was none.
-
-        A resumed run thus goes on from the root that it has planned for.
-        """
-        starts = Folder(self._spark, f"{self._folder}/starts/{run_id}")
-        if not starts.names():
-            starts.mark(str(self._commits.head()))
-        return int(starts.names()[0])
+        """The number of the version that was current when a run first asked; 0 before any."""
+        return self._commits.begin(run_id)
 
     def check_turn(self, label: str, parent: int) -> None:
         """Raise ``CommitConflict`` if another run has committed on top of a version."""
@@ -151,6 +190,30 @@ class DocRoot:
         none, parent = with_entry(files.limit(0)), self.begin(run_id)
         return self.commit(f"{run_id}.import", parent, snapshot, none, lambda: none, n_entries)
 
+    def compact(self, run_id: str, policy: Compaction = Compaction()) -> list[PartUsage]:
+        """Commit a version with the same files that does without some parts, and return those.
+
+        Their owner may retire them once nobody reads an earlier version. The other parts aren't
+        touched, and if none is worth it, nothing is committed. A stopped run can be repeated.
+
+        Raises:
+            CommitConflict: Another run has committed since this one began.
+        """
+        before = self.version(self.begin(run_id))
+        if before is None:
+            raise InvalidInput("there is no documentation root to compact")
+        if emptied := policy.choose(before.usage()):
+            moving = before.doc_entries.where(F.col("part").isin([use.part for use in emptied]))
+            self.commit(
+                f"{run_id}.compact",
+                before.number,
+                Snapshot(self._spark, self._folder, before),
+                moving,
+                lambda: before.files_of(moving),
+                sum(use.live_entries for use in emptied),
+            )
+        return emptied
+
     def version(self, number: int) -> RootVersion | None:
         """A committed version, or None."""
         if label := self._commits.label(number):

@@ -4,6 +4,9 @@ Each *version* of an entry has a folder of its own below ``versions``. An *editi
 ``routes`` that names one version per entry, and the newest in ``commits`` is the current one. It is
 entered there only when all its files are written, so readers get the old edition or the new one.
 Replaced pages and purged entries can then no longer be reached, although no file is removed.
+
+A version is named by the digest of its files. So the folder can be audited without the root, and
+an earlier edition can be served again without writing anything.
 """
 
 from collections.abc import Iterator
@@ -14,27 +17,30 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolink.errors import InvalidInput, refuse_above
+from repolink.errors import InvalidInput, InvalidSetting, refuse_above
 from repolink.folders import Folder, open_store, qualified
 from repolink.scaling import (
     materialize,
+    materialize_counted,
     materialize_measured,
     semi_join,
     ship_package,
     side_by_side,
     skew_join,
     union_all,
+    with_match_flag,
 )
 from repolink.sinks.commit_log import CommitLog
 from repolink.sinks.doc_root import DocRoot, RootVersion
 from repolink.sinks.storage import with_skip_reason, write_whole
 from repolink.sinks.tables import VersionedTable
-from repolink.sources.published import summarize_entries, with_entry
-from repolink.sources.storage import scan_files
+from repolink.sources.published import file_hash, files_digest, summarize_entries, with_entry
+from repolink.sources.storage import probe_dirs, scan_files
 
 # The digest covers all that the root holds of an entry, and the version what can be served of it.
 _ROUTES = "identifier string, digest string, version string, written_in int"
 _UNSERVABLE = "identifier string, path string, reason string"
+_SOUND = "sound"
 
 
 class ServingFolder:
@@ -58,9 +64,7 @@ class ServingFolder:
 
     def routes(self, edition: int) -> DataFrame:
         """Each served ``identifier``, the ``location`` of its version, and its ``written_in``."""
-        location = F.concat(F.lit(f"{self._address}/"), _version_folder()).alias("location")
-        served = self._read(self._routes, edition).dropna(subset="version")
-        return served.select("identifier", location, "written_in")
+        return self._versions(edition).drop("version")
 
     def unservable(self, edition: int) -> DataFrame:
         """Each ``path`` that an edition leaves out, and the ``reason``."""
@@ -86,13 +90,88 @@ class ServingFolder:
         """
         # Read in this order, a later edition can never serve an earlier root.
         parent, source = self.current(), root.latest()
+        if parent and source and self._commits.label(parent).startswith(source.token):
+            return parent
+        return self._add_edition(source, parent, max_purge_fraction)
+
+    def audit(self, edition: int) -> DataFrame:
+        """An edition's routes, each with the ``state`` of its version's real files.
+
+        That is ``missing`` if the folder is gone or holds no file, ``damaged`` if any file has been
+        changed, added or removed or can't be read, and otherwise ``sound``. The files of a large
+        site are read by many tasks. An executor that can't see the serving folder stops the job.
+        """
+        if not edition:
+            raise InvalidInput(f"{self._address} serves nothing")
+        versions = self._versions(edition)
+        folders = versions.withColumn("path", F.concat(F.lit("/"), _version_folder()))
+        present = folders.join(probe_dirs(folders, self._address, roots=["/commits"]), "path")
+        files = scan_files(present.select("identifier", "location"))
+        found = files.select("identifier", file_hash()).groupBy("identifier").agg(files_digest())
+        state = (
+            F.when(F.isnull("digest"), "missing")
+            .when(F.col("digest") != F.col("version"), "damaged")
+            .otherwise(_SOUND)
+        )
+        compared = versions.join(found, "identifier", "left").withColumn("state", state)
+        return compared.drop("version", "digest")
+
+    def mend(self, root: DocRoot, max_purge_fraction: float) -> DataFrame:
+        """Return the ``audit`` of the current edition, after putting right what it finds.
+
+        If any version isn't sound, the root is published with a whole new one for each such entry.
+        The faulty folders stay as they are, but no route leads to them any more.
+        """
+        parent = self.current()
+        findings, n_faults = materialize_counted(self.audit(parent), "audit", _is_faulty())
+        if n_faults:
+            faults = findings.where(_is_faulty())
+            self._add_edition(root.latest(), parent, max_purge_fraction, faults)
+        return findings
+
+    def roll_back(self, edition: int) -> int:
+        """Serve an earlier edition's routes again, as a new edition, and return its number.
+
+        It lasts until the next publication. If those routes are being served, nothing happens.
+
+        Raises:
+            InvalidInput: There is no such edition, or not all of its versions are still sound.
+            CommitConflict: A publication has finished meanwhile.
+        """
+        parent, label = self.current(), self._commits.label(edition)
+        if label and label == self._commits.label(parent):
+            return parent
+        if fault := self.audit(edition).where(_is_faulty()).first():
+            raise InvalidInput(f"in edition {edition}, {fault.identifier!r} is {fault.state}")
+        return self._commits.append(label, parent)
+
+    def retirable(self, n_kept: int, since: int = 1) -> DataFrame:
+        """The routes to versions that none of the newest ``n_kept`` editions needs.
+
+        The folder's owner may remove those. Only editions from ``since`` on are searched, so that
+        a regular clean-up need not list again what it has dealt with.
+        """
+        if n_kept < 1 or since < 1:
+            raise InvalidSetting("the current edition is always kept, and the first is number 1")
+        editions = range(1, self.current() + 1)
+        earlier = self._versions(*editions[since - 1 : -n_kept]).drop("version").distinct()
+        needed = self._versions(*editions[-n_kept:])
+        return earlier.join(needed, earlier.columns, "left_anti")
+
+    def _add_edition(
+        self,
+        source: RootVersion | None,
+        parent: int,
+        max_purge_fraction: float,
+        faults: DataFrame | None = None,
+    ) -> int:
         if source is None:
             raise InvalidInput("there is no documentation root to serve")
-        if parent and self._commits.label(parent).startswith(source.token):
-            return parent
         edition, label = parent + 1, f"{source.token}.{uuid4().hex}"
-
-        same, changed = self._compare(source, parent, max_purge_fraction)
+        old = self._read(self._routes, parent)
+        if faults is not None:
+            old = _without_versions(old, faults)
+        same, changed = _compare(source, old, max_purge_fraction)
         files = with_entry(with_skip_reason(source.files_of(changed), self._max_path_bytes))
         servable = files.where(F.isnull("reason"))
         rerouted = materialize(_reroute(changed, servable, edition), "routes")
@@ -110,22 +189,6 @@ class ServingFolder:
         side_by_side(self._spark, writes)
         return self._commits.append(label, parent)
 
-    def _compare(
-        self, source: RootVersion, edition: int, max_purge_fraction: float
-    ) -> tuple[DataFrame, DataFrame]:
-        """The root's entries with their old routes: those that are the same, and the others."""
-        digest, old_digest = F.col("digest"), F.col("old_digest")
-        old = self._read(self._routes, edition).withColumnRenamed("digest", "old_digest")
-        entries, counts = materialize_measured(
-            source.doc_entries.select("identifier", digest).join(old, "identifier", "full"),
-            "entries",
-            before=F.count(old_digest),
-            gone=F.count_if(digest.isNull()),
-        )
-        refuse_above(max_purge_fraction, counts["gone"], counts["before"], "the new edition")
-        differs = digest.isNotNull() & ~digest.eqNullSafe(old_digest)
-        return entries.where(digest == old_digest), entries.where(differs)
-
     def _write_versions(self, files: DataFrame) -> None:
         """Versions are named by their content, so a file that an abandoned run wrote is right."""
         address = self._address
@@ -149,11 +212,41 @@ class ServingFolder:
         placed = files.select(F.concat_ws("/", _version_folder(), "path").alias("place"), "content")
         placed.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
 
-    def _read(self, table: VersionedTable, edition: int) -> DataFrame:
-        label = self._commits.label(edition)
-        if edition and not label:
-            raise InvalidInput(f"{self._address} has no edition {edition}")
-        return table.read([label] if label else [])
+    def _versions(self, *editions: int) -> DataFrame:
+        location = F.concat(F.lit(f"{self._address}/"), _version_folder()).alias("location")
+        served = self._read(self._routes, *editions).dropna(subset="version")
+        return served.select("identifier", location, "written_in", "version")
+
+    def _read(self, table: VersionedTable, *editions: int) -> DataFrame:
+        labels = {self._commits.label(edition): edition for edition in editions if edition}
+        if None in labels:
+            raise InvalidInput(f"{self._address} has no edition {labels[None]}")
+        return table.read(labels)
+
+
+def _compare(
+    source: RootVersion, routes: DataFrame, max_purge_fraction: float
+) -> tuple[DataFrame, DataFrame]:
+    """The root's entries with their old routes: those that are the same, and the others."""
+    digest, old_digest = F.col("digest"), F.col("old_digest")
+    old = routes.withColumnRenamed("digest", "old_digest")
+    entries, counts = materialize_measured(
+        source.doc_entries.select("identifier", digest).join(old, "identifier", "full"),
+        "entries",
+        before=F.count(old_digest),
+        gone=F.count_if(digest.isNull()),
+    )
+    refuse_above(max_purge_fraction, counts["gone"], counts["before"], "the new edition")
+    differs = digest.isNotNull() & ~digest.eqNullSafe(old_digest)
+    return entries.where(digest == old_digest), entries.where(differs)
+
+
+def _without_versions(routes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The routes, in which those of some entries match no content, so that it is written anew."""
+    flagged = with_match_flag(routes, entries, "identifier", "is_lost", unique=True)
+    is_lost, names = F.col("is_lost"), ("digest", "version")
+    blanked = {name: F.when(is_lost, "").otherwise(F.col(name)) for name in names}
+    return flagged.withColumns(blanked).drop("is_lost")
 
 
 def _reroute(changed: DataFrame, servable: DataFrame, edition: int) -> DataFrame:
@@ -172,3 +265,7 @@ def _reroute(changed: DataFrame, servable: DataFrame, edition: int) -> DataFrame
 
 def _version_folder() -> Column:
     return F.concat_ws("/", F.lit("versions"), "written_in", F.left("version", F.lit(2)), "version")
+
+
+def _is_faulty() -> Column:
+    return F.col("state") != _SOUND

@@ -27,27 +27,36 @@ def is_generated(inner_path: Column) -> Column:
     return inner_path.startswith(SITE_FOLDER) | (inner_path == MARKER_FILE)
 
 
+def file_hash() -> Column:
+    """The ``hash`` of a row's path and content."""
+    return F.sha2(F.concat_ws("", F.sha2("path", 256), F.sha2("content", 256)), 256).alias("hash")
+
+
+def files_digest() -> Column:
+    """An aggregate of those hashes. It is made from sums, so the files need not meet in a task."""
+    quarters = [F.conv(F.substring("hash", start, 16), 16, 10) for start in range(1, 64, 16)]
+    sums = [F.sum(quarter.cast("decimal(28, 0)")) for quarter in quarters]
+    return F.sha2(F.concat_ws(" ", *sums), 256).alias("digest")
+
+
 def summarize_entries(doc_files: DataFrame) -> DataFrame:
     """``PUBLISHED`` for every entry. ``tag`` is null if the marker is missing or unreadable.
 
-    The ``digest`` covers an entry's paths and contents. It is made from sums of the files' hashes,
-    so that the files of a large entry need not meet in one task. An entry ``is_bare`` if it holds
-    nothing but a site and a marker.
+    The ``digest`` covers an entry's paths and contents. An entry ``is_bare`` if it holds nothing
+    but a site and a marker.
     """
     files = with_entry(doc_files).select(
         "identifier",
         _marker(),
         is_generated(F.col("inner_path")).alias("is_generated"),
         F.coalesce(F.length("content"), F.lit(0)).alias("size"),
-        F.sha2(F.concat_ws("", F.sha2("path", 256), F.sha2("content", 256)), 256).alias("hash"),
+        file_hash(),
     )
-    quarters = [F.conv(F.substring("hash", start, 16), 16, 10) for start in range(1, 64, 16)]
-    sums = [F.sum(quarter.cast("decimal(28, 0)")) for quarter in quarters]
     return files.groupBy("identifier").agg(
         F.max("tag").alias("tag"),
         F.count("*").alias("n_files"),
         F.sum("size").alias("n_bytes"),
-        F.sha2(F.concat_ws(" ", *sums), 256).alias("digest"),
+        files_digest(),
         F.bool_and("is_generated").alias("is_bare"),
     )
 

@@ -6,7 +6,10 @@ from threading import Barrier
 from unittest.mock import patch
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from repolink import cli
 from repolink.errors import CommitConflict, InvalidSetting, RunRefused
 from repolink.folders import Folder
 from repolink.jobs.doc_refresh import DocRefresh
@@ -16,8 +19,8 @@ from repolink.jobs.workspace import Run
 from repolink.plans.publishing import BUILD_RESULTS, files_to_merge
 from repolink.sinks import doc_root
 from repolink.sinks.commit_log import CommitLog
-from repolink.sinks.doc_root import DocRoot
-from tests.support import assert_rows, frame, jobs_of, shuffled_rows, stopping_at
+from repolink.sinks.doc_root import Compaction, DocRoot, PartUsage
+from tests.support import assert_rows, frame, jobs_of, rows_of, shuffled_rows, stopping_at
 from tests.worked_docs import day, documented, tree
 
 PAGE = {"html/index.html": b"page"}
@@ -153,3 +156,57 @@ def test_a_stopped_series_finishes_its_remaining_nights(make_snapshot, workspace
     assert workspace.docs.latest().number == 3
     with pytest.raises(InvalidSetting):
         RefreshSeries(*arguments, [day(2), day(1)])
+
+
+@given(
+    st.lists(st.tuples(st.integers(1, 20), st.integers(0, 20)), max_size=12),
+    st.sampled_from([0, 0.5, 1]),
+    st.integers(1, 6),
+)
+def test_one_compaction_meets_both_bounds_and_leaves_nothing_to_do(sizes, share, max_parts):
+    parts = [PartUsage(str(n), live, 1, live + dead) for n, (live, dead) in enumerate(sizes)]
+    policy = Compaction(share, max_parts)
+    chosen = policy.choose(parts)
+    kept, n_moved = set(parts) - set(chosen), sum(use.live_files for use in chosen)
+    after = [*kept, *[PartUsage("new", n_moved, 1, n_moved)] * bool(chosen)]
+    assert len(after) <= max_parts and not policy.choose(after)
+    assert all(use.live_files >= share * use.stored_files for use in after)
+    for merged in (use for use in chosen if use.live_files >= share * use.stored_files):
+        assert len(after) == max_parts and all(merged.live_files <= use.live_files for use in kept)
+
+
+def test_a_compaction_changes_no_file_and_gives_way_to_a_refresh(
+    spark, make_snapshot, workspace, capsys
+):
+    files = {f"{entry}/tag": b"0" for entry in "abcde"} | {"e/unreadable": None}
+    snapshot, root = make_snapshot(doc_files=list(files.items())), workspace.docs
+    root.take_in("first", snapshot)
+
+    def rebuild(night, entries):
+        new, before = {f"{entry}/tag": night.encode() for entry in entries}, root.latest()
+        files.update(new)
+        changed = frame(spark, [(entry,) for entry in entries], "identifier string")
+        rows = frame(spark, list(new.items()), "doc_files")
+        root.commit(night, before.number, snapshot.with_root(before), changed, lambda: rows, 1)
+
+    rebuild("second", "abcd")
+    with stopping_at(CommitLog, "append"):
+        root.compact("overtaken")
+    rebuild("third", "a")
+    with pytest.raises(CommitConflict):
+        root.compact("overtaken")
+
+    digests = rows_of(root.latest().doc_entries, "identifier", "tag", "digest")
+    for _ in range(2):
+        assert root.compact("tidy") == [("first.import", 2, 1, 6)]
+    usage = [("second", 3, 3, 4), ("third", 1, 1, 1), ("tidy.compact", 2, 1, 2)]
+    assert root.latest().usage() == usage
+    assert root.compact("idle") == [] and root.latest().number == 4
+
+    places = [f"--workspace={workspace.folder}", f"--doc-root={workspace.doc_root}"]
+    assert cli.main(["compact-docs", *places, "--run-id=merge", "--max-parts=2"]) == 0
+    assert "third: moved 1 of 1 files" in capsys.readouterr().out
+    assert root.latest().usage() == [("merge.compact", 3, 2, 3), usage[0]]
+    assert_rows(root.latest().doc_files, files.items())
+    assert_rows(root.latest().doc_entries, digests, "identifier", "tag", "digest")
+    assert not any("first.import" in path for path in root.latest().doc_files.inputFiles())

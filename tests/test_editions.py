@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from repolink.errors import InvalidInput, RunRefused
+from repolink import cli
+from repolink.errors import InvalidInput, InvalidSetting, RunRefused
 from repolink.jobs import doc_refresh
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS
@@ -88,6 +89,69 @@ def test_a_failed_read_switches_nothing(spark, make_snapshot, workspace, tmp_pat
         served.read(1)
 
 
+def folders_of(routes):
+    return {row.identifier: Path(row.location.removeprefix("file:")) for row in routes.collect()}
+
+
+def test_every_kind_of_damage_is_found_and_served_anew(spark, make_snapshot, workspace, tmp_path):
+    states = dict.fromkeys(["changed", "grown", "shrunk", "swapped"], "damaged")
+    states |= {"emptied": "missing", "lost": "missing", "whole": "sound"}
+    files = {f"{entry}/{name}": name.encode() for entry in states for name in "xy"}
+    sites = tmp_path / "sites"
+    served = ServingFolder(spark, str(sites))
+    workspace.docs.take_in("import", make_snapshot(doc_files=list(files.items())))
+    folders = folders_of(served.routes(served.publish(workspace.docs, max_purge_fraction=0)))
+
+    # The served files are spoiled on purpose for this test.
+    (folders["changed"] / "changed/x").write_bytes(b"z")
+    (folders["grown"] / ".stranger").touch()
+    (folders["swapped"] / "swapped/x").write_bytes(b"y")
+    (folders["swapped"] / "swapped/y").write_bytes(b"x")
+    for path in ("shrunk/x", "emptied/x", "emptied/y", "lost/x", "lost/y"):
+        (folders[path.partition("/")[0]] / path).unlink()
+    (folders["lost"] / "lost").rmdir()
+    folders["lost"].rmdir()
+
+    assert_rows(served.mend(workspace.docs, 0), states.items(), "identifier", "state")
+    mended = [(2, path, 1 if "whole" in path else 2, text) for path, text in files.items()]
+    assert_rows(served.read(served.current()), mended)
+
+    everything, report = on_disk(sites), tmp_path / "report"
+    options = [f"--sites={sites}", f"--doc-root={workspace.doc_root}", f"--output={report}"]
+    assert cli.main(["audit-sites", *options]) == 0 and on_disk(sites) == everything
+    assert_rows(spark.read.parquet(str(report)), [("sound",)] * len(states), "state")
+
+
+def test_a_roll_back_writes_no_site_and_keeps_its_versions_from_retiring(
+    spark, make_snapshot, workspace, tmp_path
+):
+    sites = tmp_path / "sites"
+    served = ServingFolder(spark, str(sites))
+    for night, files in enumerate([OLD, REBUILT | {"b/tag": b"2.0.0"}]):
+        workspace.docs.take_in(f"night-{night}", make_snapshot(doc_files=list(files.items())))
+        served.publish(workspace.docs, max_purge_fraction=1)
+    columns, written = ("identifier", "written_in"), on_disk(sites / "versions")
+    assert_rows(served.retirable(n_kept=1), [("a", 1), ("gone", 1)], *columns)
+    assert served.retirable(n_kept=5).isEmpty() and served.retirable(1, since=2).isEmpty()
+
+    assert cli.main(["roll-back-sites", f"--sites={sites}", "--edition=1"]) == 0
+    assert served.roll_back(1) == served.current() == 3 and on_disk(sites / "versions") == written
+    assert_rows(served.read(3), OLD.items(), "path", "content")
+    options = [f"--sites={sites}", "--keep=1", f"--output={tmp_path}/retirable"]
+    assert cli.main(["list-retirable", *options]) == 0
+    retirable = spark.read.parquet(f"{tmp_path}/retirable")
+    assert_rows(retirable, [("a", 2)], *columns)
+
+    (folders_of(retirable)["a"] / "a/tag").unlink()
+    for edition, complaint in ((2, "'a' is damaged"), (9, "no edition 9"), (0, "nothing")):
+        with pytest.raises(InvalidInput, match=complaint):
+            served.roll_back(edition)
+    with pytest.raises(InvalidSetting):
+        served.retirable(n_kept=0)
+    assert served.publish(workspace.docs, max_purge_fraction=1) == 4
+    assert_rows(served.routes(4), [("a", 4), ("b", 1)], *columns)
+
+
 def test_in_place_a_blocked_file_holds_its_marker_back(spark, tmp_path):
     site, old = tmp_path / "site", frame(spark, [("a/html", b""), ("a/tag", b"1")], "doc_files")
     export_files(old, str(site))

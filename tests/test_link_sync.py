@@ -4,17 +4,18 @@ from dataclasses import replace
 
 import pytest
 
-from repolink.errors import InvalidInput, InvalidSetting, RunRefused
+from repolink.errors import CommitConflict, InvalidInput, InvalidSetting, RunRefused
 from repolink.jobs import link_sync
-from repolink.jobs.link_sync import repair_links, sync_links
+from repolink.jobs.link_sync import repair_links, sync_current_links, sync_links
 from repolink.jobs.queries import TRIAL_SYNC
 from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
 from repolink.plans.guard import run_counts
 from repolink.plans.links import apply_link_plan, plan_sync
+from repolink.sinks.link_table import LinkTable
 from repolink.sources.snapshot import Snapshot
 from tests.cases import GIT, HASHED, HG, NAMED
-from tests.support import assert_rows, frame, rows_of, stopping_at
+from tests.support import assert_rows, frame, jobs_of, rows_of, stopping_at
 
 HASHED_LINKS = [
     (103, 8, "svn://x", "svn://x", "Repository::Subversion", None, None),
@@ -68,6 +69,43 @@ def test_a_named_sync_quarantines_lines_and_settles(make_snapshot, workspace):
     assert_rows(again.links.join(links, "id", "left_anti"), [("/r/team/alpha",)], "url")
 
 
+def test_an_overtaken_sync_is_refused_at_once_and_then_plans_anew(spark, make_snapshot, workspace):
+    snapshot = make_snapshot(**NAMED | HASHED)
+    early, late = Run(workspace, "early"), Run(workspace, "late")
+    outdated = NamedForge(late.carry_over_links(snapshot), TRIAL_SYNC)
+    hashed = sync_current_links(early, snapshot, HashedForge, TRIAL_SYNC).links
+
+    def refused():
+        with pytest.raises(CommitConflict, match="early.hashed came first"):
+            sync_links(late, outdated)
+
+    assert jobs_of(spark, refused) == 0
+    # Planned on the old links, it would have given project 2 the named forge's repository.
+    assert sync_current_links(late, snapshot, NamedForge, TRIAL_SYNC).plan.isEmpty()
+    assert_rows(workspace.links.latest().drop("old_id"), rows_of(hashed.drop("old_id")))
+
+
+def test_links_that_were_written_too_late_never_count(spark, workspace):
+    def links(link_id):
+        return frame(spark, [(link_id,)], workspace.table("links").schema)
+
+    def overtaken():
+        table.commit("other", "repair", links(3))
+        return links(4)
+
+    table = workspace.links
+    for link_id, job in enumerate(["hashed", "named"], 1):
+        table.commit("night", job, links(link_id))
+    with pytest.raises(CommitConflict):
+        table.commit("slow", "hashed", overtaken)
+    assert table.at_start_of("night") is None
+    assert_rows(table.at_start_of("slow"), [(2,)], "id")
+    assert_rows(table.commit("night", "hashed", links(5)), [(1,)], "id")
+    with pytest.raises(CommitConflict):
+        table.commit("night", "repair", links(6))
+    assert_rows(table.latest(), [(3,)], "id")
+
+
 def test_settings_can_ignore_case_and_require_a_directory(make_snapshot):
     settings = replace(TRIAL_SYNC, ignore_case=True, require_present=True)
     inserts = plan_sync(HashedForge(make_snapshot(**HASHED), settings)).where("action = 'insert'")
@@ -90,7 +128,7 @@ def test_an_export_needs_exactly_one_root(make_snapshot, workspace, roots):
 
 def test_a_run_id_is_tied_to_its_links_and_settings(make_snapshot, workspace):
     snapshot, run = make_snapshot(**HASHED), Run(workspace, "monday")
-    with stopping_at(Run, "store"):
+    with stopping_at(LinkTable, "commit"):
         sync_links(run, HashedForge(snapshot, TRIAL_SYNC))
     other_links = snapshot.replacing(repo_links=make_snapshot(**HASHED)["repo_links"])
     other_roles = replace(TRIAL_SYNC, roles=("Developer",))
