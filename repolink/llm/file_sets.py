@@ -55,7 +55,7 @@ def listed_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.withColumn("path", F.concat(F.lit(f"{address}/"), "name"))
 
 
-def one_per_task(files: DataFrame) -> DataFrame:
-    """Spread a listing, which is small but stands for much work, by its ``path``."""
+def one_per_task(files: DataFrame, *others: str) -> DataFrame:
+    """Spread a listing, which is small but stands for much work, by its ``path`` and others."""
     ship_package(files.sparkSession)
-    return files.repartitionByRange(max(1, files.count()), "path")
+    return files.repartitionByRange(max(1, files.count()), "path", *others)

@@ -9,14 +9,15 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from repolink.errors import InvalidSetting
 from repolink.folders import Folder
 from repolink.llm import file_sets, warc_format
 from repolink.llm.warc_format import Gap, Record
-from repolink.scaling import materialize, skew_join
+from repolink.scaling import materialize, materialize_counted, ship_package, skew_join
 from repolink.sources.storage import list_folder
 
 ENTRY = pa.schema(
@@ -45,6 +46,7 @@ _HTTP_HEADER = (
 )
 _HTTP_LENGTH = re.compile(rb"^content-length: *([0-9]{1,18})\r?$", re.IGNORECASE | re.MULTILINE)
 _BATCH_BYTES = 8 << 20
+_STRETCH = "path string, start bigint, stop bigint"
 
 
 def write_archives(
@@ -73,8 +75,7 @@ def write_archives(
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        members = (_to_member(*(value.as_py() for value in row), date, level) for row in rows)
+        members = (_to_member(*row, date, level) for row in _rows(batches))
         for first_member in members:
             with file_sets.new_file(address, ".warc.gz") as (name, stream):
                 for n_records, member in enumerate(chain([first_member], members), 1):
@@ -99,12 +100,17 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.select(F.concat(F.lit(f"{place.address()}/"), "path").alias("path"))
 
 
-def read_archives(archives: DataFrame, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_archives(
+    archives: DataFrame, max_record_bytes: int = 256 << 20, part_bytes: int = 2 << 30
+) -> DataFrame:
     """A row for each record, and for each gap between records, of the archives at each ``path``.
 
     Paths must name their file system; null ones are skipped, and repeated ones read once. A file
     that can't be read fails the task, since that is no damage. An empty one has no rows.
 
+    An archive of over ``part_bytes`` is divided among tasks. That takes a further pass over it, and
+    doesn't change the result. Only a single gzip member can't be divided.
+
     Returns:
         The columns of ``ENTRY``. A gap has only its ``path``, its extent and the kind of
         ``damage``, which is null for a record. Within a gzip member, ``offset`` and ``length`` are
@@ -115,10 +121,10 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 256 << 20) -> Dat
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for path, start, stop in _rows(batches):
             held, n_bytes = [], 0
-            with io.BufferedReader(file_sets.open_file(path), 1 << 20) as file:
-                for entry in warc_format.scan(file, max_record_bytes):
+            with _open(path) as file:
+                for entry in warc_format.scan(file, max_record_bytes, (start, stop)):
                     row = entry._asdict() if isinstance(entry, Gap) else _describe(entry)
                     held.append(row | {"path": path})
                     n_bytes += len(row.get("payload") or b"") + 2000
@@ -127,8 +133,8 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 256 << 20) -> Dat
                         held, n_bytes = [], 0
             yield pa.RecordBatch.from_pylist(held, ENTRY)
 
-    files = file_sets.one_per_task(archives.select("path").dropna().distinct())
-    return files.mapInArrow(read_files, from_arrow_schema(ENTRY))
+    stretches = file_sets.one_per_task(_stretches(archives, max_record_bytes, part_bytes), "start")
+    return stretches.mapInArrow(read_files, from_arrow_schema(ENTRY))
 
 
 def salvage_archives(
@@ -157,6 +163,52 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(filled)
 
 
+def _stretches(archives: DataFrame, max_record_bytes: int, part_bytes: int) -> DataFrame:
+    """The path, start and stop of stretches that cover each archive once."""
+    if part_bytes < 1:
+        raise InvalidSetting("a part of an archive needs a byte")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (path,) in _rows(batches):
+            with file_sets.open_file(path) as file:
+                yield pa.record_batch({"path": [path], "start": [0], "stop": [file.size()]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, part in _rows(batches):
+            with _open(path) as file:
+                if found := warc_format.find_stretch(file, max_record_bytes, part, part_bytes):
+                    yield pa.record_batch({"path": [path], "start": found[:1], "stop": found[1:]})
+
+    def extended(chosen: Column, stretch: Column) -> Column:
+        reached = F.coalesce(F.try_element_at(chosen, F.lit(-1))["stop"], F.lit(0))
+        follows = stretch["start"] == reached
+        return F.when(follows, F.array_append(chosen, stretch)).otherwise(chosen)
+
+    spark, is_large = archives.sparkSession, F.col("stop") > part_bytes
+    ship_package(spark)
+    paths = archives.select("path").dropna().distinct()
+    whole = paths.repartition(spark.sparkContext.defaultParallelism).mapInArrow(measure, _STRETCH)
+    whole, n_large = materialize_counted(whole, "archives", is_large)
+    if not n_large:
+        return whole
+
+    numbers = F.explode(F.sequence(F.lit(0), F.floor((F.col("stop") - 1) / part_bytes)))
+    parts = file_sets.one_per_task(whole.where(is_large).select("path", numbers.alias("n")), "n")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
+    none = F.array().cast("array<struct<start: bigint, stop: bigint>>")
+    proposals = parts.mapInArrow(search, _STRETCH).groupBy("path").agg(in_order.alias("all"))
+    divided = proposals.select("path", F.inline(F.aggregate("all", none, extended)))
+    return whole.where(~is_large).union(materialize(divided, "stretches"))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _open(path: str) -> io.BufferedReader:
+    return io.BufferedReader(file_sets.open_file(path), 1 << 20)
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each page's id, url and payload, and the id of the page that it revisits, if any."""
     payload = F.coalesce("html", F.lit("")).cast("binary")

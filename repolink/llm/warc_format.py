@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import BinaryIO, NamedTuple
 
 _MEMBER_START = b"\x1f\x8b\x08"
@@ -91,21 +92,52 @@ def to_member(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     return zlib.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
 
 
-def scan(file: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive, in order. No block over ``max_bytes`` is held."""
-    return _scan(file, file.seek(0, io.SEEK_END), max_bytes, members=True)
+def scan(
+    file: BinaryIO, max_bytes: int, stretch: tuple[int, int] | None = None
+) -> Iterator[Record | Gap]:
+    """An archive's or a stretch's records and gaps, in order. No block over the limit is held."""
+    size = file.seek(0, io.SEEK_END)
+    return _scan(file, size, max_bytes, stretch or (0, size), members=True)
 
 
-def _scan(file: BinaryIO, size: int, max_bytes: int, members: bool) -> Iterator[Record | Gap]:
-    offset, gap = 0, None
-    while offset < size:
+def find_stretch(
+    file: BinaryIO, max_bytes: int, part: int, part_bytes: int
+) -> tuple[int, int] | None:
+    """The start and stop of what one part of an archive can scan without knowing the others.
+
+    It runs from the first sound member or record that begins in the part, if any, until the scan
+    arrives at the first of a later part. That start may be a false one, inside another record. But
+    the stretches that follow each other from offset 0 give exactly what one whole scan does.
+    """
+    size = file.seek(0, io.SEEK_END)
+
+    def sound_starts(offset: int, end: int) -> Iterator[int]:
+        while offset < end:
+            try:
+                _, stop, _ = _read_at(file, offset, size, max_bytes, members=True)
+                yield offset
+            except _Damage:
+                stop = _next_start(file, offset + 1, end)
+            offset = stop
+
+    @cache
+    def first_in(number: int) -> int | None:
+        return next(sound_starts(number * part_bytes, min((number + 1) * part_bytes, size)), None)
+
+    if (start := first_in(part) if part else 0) is None:
+        return None
+    later = (offset for offset in sound_starts(start, size) if offset // part_bytes > part)
+    arrivals = (offset for offset in later if offset == first_in(offset // part_bytes))
+    return start, next(arrivals, size)
+
+
+def _scan(
+    file: BinaryIO, size: int, max_bytes: int, stretch: tuple[int, int], members: bool
+) -> Iterator[Record | Gap]:
+    (offset, end), gap = stretch, None
+    while offset < end:
         try:
-            file.seek(offset)
-            if members and file.read(len(_MEMBER_START)) == _MEMBER_START:
-                entries, stop, damage = _read_member(file, offset, max_bytes)
-            else:
-                record = _read_record(file, offset, size, max_bytes)
-                entries, stop, damage = [record], offset + record.length, None
+            entries, stop, damage = _read_at(file, offset, size, max_bytes, members)
         except _Damage as failure:
             gap = gap or Gap(offset, 0, str(failure))
             offset = _next_start(file, offset + 1, size)
@@ -115,7 +147,18 @@ def _scan(file: BinaryIO, size: int, max_bytes: int, members: bool) -> Iterator[
         yield from entries
         offset, gap = stop, damage and Gap(stop, 0, damage)
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=end - gap.offset)
+
+
+def _read_at(
+    file: BinaryIO, offset: int, size: int, max_bytes: int, members: bool
+) -> tuple[Iterator[Record | Gap], int, str | None]:
+    """``_read_member``, or the same for a plain record."""
+    file.seek(offset)
+    if members and file.read(len(_MEMBER_START)) == _MEMBER_START:
+        return _read_member(file, offset, max_bytes)
+    record = _read_record(file, offset, size, max_bytes)
+    return iter([record]), offset + record.length, None
 
 
 def _next_start(file: BinaryIO, offset: int, size: int) -> int:
@@ -203,7 +246,7 @@ def _read_member(
         entry._replace(
             offset=offset, length=stop - offset, inner_offset=entry[0], inner_length=entry[1]
         )
-        for entry in _scan(content, size, max_bytes, members=False)
+        for entry in _scan(content, size, max_bytes, (0, size), members=False)
     )
     return entries, stop, damage
 
