@@ -77,6 +77,27 @@ class Manifest:
             "doc_id", "leaf", "subroot", "proof", "folded_root", "verified", "copies"
         )
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Where a whole copy departs from the recorded leaves; no row means that it is exact.
+
+        Proofs can't show that a row is gone, or that it has been doubled. Null is an id like any.
+
+        Returns:
+            Each such ``doc_id``, how many of its rows the copy lacks as ``n_missing``, and how many
+            others it has as ``n_foreign``. An altered row counts once in each.
+        """
+        recorded = self._leaves("rows").select("doc_id", "digest", F.lit(-1).alias("surplus"))
+        both, surplus = recorded.union(_digests(docs, self.fields, F.lit(1))), F.col("surplus")
+        balance = both.groupBy("doc_id", "digest").agg(F.sum(surplus).alias("surplus"))
+        return (
+            balance.where(surplus != 0)
+            .groupBy("doc_id")
+            .agg(
+                F.sum(F.greatest(-surplus, F.lit(0))).alias("n_missing"),
+                F.sum(F.greatest(surplus, F.lit(0))).alias("n_foreign"),
+            )
+        )
+
     def _prove(self, wanted: DataFrame) -> DataFrame:
         groups = self.group_log.prove(self._leaves("groups"))
         beyond = groups.select("group", "leaf", "proof").toDF("tree", "subroot", "proof")

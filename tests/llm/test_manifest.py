@@ -86,6 +86,16 @@ def test_only_rows_as_they_were_recorded_are_verified(spark, manifest):
     assert failed == folded | {999: None, None: None}
 
 
+def test_a_copy_is_told_what_it_lacks_and_what_it_has_too_many(spark, manifest):
+    strangers = [(999, "web", "en", 0, ""), (None, "web", "en", 3, "new"), (1, "web", "en", 0, "")]
+    copy = [*ODD_ROWS[1::2], *ODD_ROWS[1::4], *strangers]
+    lost, gained = Counter(ODD_ROWS) - Counter(copy), Counter(copy) - Counter(ODD_ROWS)
+    missing, foreign = (Counter(row[0] for row in rows.elements()) for rows in (lost, gained))
+    expected = [(doc_id, missing[doc_id], foreign[doc_id]) for doc_id in missing | foreign]
+    assert_rows(manifest.differences(dataset(spark, copy)), expected)
+    assert manifest.differences(dataset(spark, ODD_ROWS[::-1])).isEmpty()
+
+
 def test_a_lone_row_is_its_own_root(spark, tmp_path):
     lone = write_manifest(dataset(spark, ODD_ROWS[:1]), str(tmp_path))
     assert lone.proofs().collect() == [(1, lone.root, lone.root, [])]
