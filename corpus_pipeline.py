@@ -9,35 +9,51 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repolink.folders import TemporaryFolder
 from repolink.llm import decontamination, language, pieces, simhash, toxicity
 from repolink.llm.corpus import PIECE_MODEL, Corpus, tokenizer_file
 from repolink.llm.queries import piece_digests
-from repolink.scaling import materialize
+from repolink.scaling import scratch_path, scratch_scope
 from repolink.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that score 0.7 or more. Null counts as empty, and equal texts share their fate."""
+    """Drop texts that score 0.7 or more. Null counts as empty, and equal texts share their fate.
+
+    A text of any length is scored on all of its character n-grams.
+    """
     return toxicity.drop_toxic(docs, Corpus(spark, sf_dir).toxicity_model())
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit two languages about equally well."""
+    """Drop texts that are null, have no letter, or fit two languages about equally well.
+
+    A text of any length is compressed whole, and equal texts share their fate.
+    """
     return language.drop_unidentified(docs, Corpus(spark, sf_dir).language_dictionaries())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep one: that with the lowest non-null id."""
+    """Of copies, near copies and repeated rows, keep one: that with the lowest non-null id.
+
+    Null and wordless texts are copies of each other. A long one is hashed whole, by passages.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts with a twentieth of their words in benchmark passages. Wordless ones stay."""
+    """Drop texts with a twentieth of their words in benchmark passages. Wordless ones stay.
+
+    Every window of a text of any length is looked up, and equal texts share their fate.
+    """
     return decontamination.drop_contaminated(docs, Corpus(spark, sf_dir)["benchmark"])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ids, their byte spans, and digests of the round trip. Null counts as empty."""
+    """Each row's ids, their byte spans, and digests of the round trip. Null counts as empty.
+
+    Repeated rows repeat. A long text is encoded whole, in about 35 times its size of memory.
+    """
     encoded = pieces.encode_pieces(docs, tokenizer_file(spark, PIECE_MODEL), decode_again=True)
     return encoded.select("doc_id", *piece_digests(), "ids", "begins", "ends")
 
@@ -51,11 +67,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a corpus's documents, storing each result as Parquet for the next."""
-    docs = Corpus(spark, sf_dir).documents
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a corpus's documents, storing each result as Parquet for the next.
+
+    A stage's own scratch tables end with it, and its result with the next stage, so at most two
+    copies of the corpus exist at a time. The last result goes to the new folder ``output``, or
+    else lasts as long as the application.
+    """
+    docs, source = Corpus(spark, sf_dir).documents, None
+    for number, (name, stage) in enumerate(STAGES, 1):
+        target = TemporaryFolder(spark, scratch_path(spark, name))
+        path = output if output and number == len(STAGES) else f"{target.path}/rows"
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        if source:
+            source.remove()
+        docs, source = spark.read.schema(result.schema).parquet(path), target
     return docs
 
 
@@ -64,4 +92,4 @@ if __name__ == "__main__":
     parser.add_argument("corpus", help="the folder of the corpus tables")
     parser.add_argument("output", help="a new folder for the result, as Parquet")
     args = parser.parse_args()
-    run(build_session(), args.corpus).write.parquet(args.output)
+    run(build_session(), args.corpus, args.output)
