@@ -1,10 +1,14 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from repolink.scaling import materialize
+from repolink.llm.language import identify_languages
+from repolink.scaling import materialize, scratch_path, scratch_scope
 from tests.llm.rows import ODD_DOCUMENTS, documents
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 
 def ids_after_each_stage(spark, docs, folder):
@@ -49,6 +53,37 @@ def test_no_documents_give_none(spark, data_dir, name, stage):
     assert stage(spark, documents(spark, []), str(data_dir / "sf0.001")).isEmpty()
 
 
-def test_a_run_keeps_most_of_a_corpus(spark, data_dir):
-    result = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("toxicity", []), ("simhash_near_dedup", [1, 2, 5, 6, 10]), ("benchmark_decontamination", [])],
+)
+def test_odd_rows_stay_unchanged_unless_they_are_copies(spark, sample, name, dropped):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_DOCUMENTS), sample)
+    expected = [row for number, row in enumerate(ODD_DOCUMENTS) if number not in dropped]
+    assert_rows(kept, rows_of(documents(spark, expected)))
+
+
+def test_odd_rows_need_a_letter_and_a_clear_language(spark, sample, corpus):
+    numbered = documents(spark, list(enumerate(text for _, text in ODD_DOCUMENTS)))
+    guesses = identify_languages(numbered, corpus.language_dictionaries())
+    rejected = {number for (number,) in rows_of(guesses.where("rejected"), "doc_id")}
+    assert {0, 1, 2, 10} <= rejected and len(rejected) < len(ODD_DOCUMENTS)
+    expected = [row for number, row in enumerate(ODD_DOCUMENTS) if number not in rejected]
+    kept = corpus_pipeline.remove_unidentified(spark, documents(spark, ODD_DOCUMENTS), sample)
+    assert_rows(kept, rows_of(documents(spark, expected)))
+
+
+def test_every_odd_row_is_encoded(spark, sample, piece_model):
+    library = SentencePieceProcessor(model_proto=piece_model)
+    expected = [(doc_id, len(library.encode(text or "")) + 1) for doc_id, text in ODD_DOCUMENTS]
+    encoded = corpus_pipeline.tokenize(spark, documents(spark, ODD_DOCUMENTS), sample)
+    assert_rows(encoded, expected, "doc_id", "n_tokens")
+
+
+def test_a_run_keeps_most_of_a_corpus_and_no_stage_but_the_last(spark, data_dir, tmp_path):
+    with scratch_scope(spark):
+        result = corpus_pipeline.run(spark, str(data_dir / "sf0.001"), str(tmp_path / "tokens"))
+        scratch = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
+        left = {table.relative_to(scratch).parts[0] for table in scratch.rglob("_SUCCESS")}
+    assert {name.partition("-")[0] for name in left} <= {"documents"}
     assert 140 < result.where("n_tokens = size(begins) AND ids[n_tokens - 1] = 2").count() < 190
