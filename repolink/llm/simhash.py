@@ -22,7 +22,14 @@ from xxhash import xxh64_intdigest
 from repolink.errors import InvalidSetting
 from repolink.llm.documents import identity, map_texts, passages
 from repolink.operators.components import label_components
-from repolink.scaling import materialize, ship_package, skew_join
+from repolink.scaling import (
+    materialize,
+    materialize_counted,
+    ship_package,
+    skew_join,
+    sparse_anti_join,
+    sparse_semi_join,
+)
 
 _BITS = 64
 _SEED = 42
@@ -82,20 +89,20 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row of each component, unchanged: that with the lowest id.
 
     A null id comes last, and a hash of the text decides between equal ids. Of rows that have
-    both the same id and the same text, any one stays.
+    both the same id and the same text, any one stays. Only rows that may be duplicates, going by
+    a bounded filter of their hashes, are shuffled with their text.
     """
-    grouped = _with_keepers(_fingerprints(docs, settings), settings)
-    keepers = grouped.where(F.col("document") == F.col("keeper")).groupBy("keeper").count()
-    keepers = materialize(keepers, "keepers")
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.join(chosen, identity(docs) == chosen["keeper"], "left_semi")
-
-    repeated = keepers.where(F.col("count") > 1)
-    if repeated.isEmpty():
-        return rows_of(keepers)
-    once_each = rows_of(repeated).dropDuplicates(["doc_id", "text"])
-    return rows_of(keepers.where(F.col("count") == 1)).union(once_each)
+    grouped, stays = _with_keepers(_fingerprints(docs, settings), settings), F.col("stays")
+    is_keeper = (F.col("document") == F.col("keeper")).alias("stays")
+    doubles = grouped.groupBy("document", is_keeper).count().where(~stays | (F.col("count") > 1))
+    doubles, n_repeated = materialize_counted(doubles, "duplicates", stays)
+
+    rows = docs.select(F.struct("*").alias("row"), identity(docs).alias("document"))
+    kept = sparse_anti_join(rows, doubles, "document")
+    if n_repeated:
+        repeated = sparse_semi_join(rows, doubles.where(stays), "document")
+        kept = kept.unionByName(repeated.dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
