@@ -20,6 +20,9 @@ from repolink.llm.normalizer import Aligned, Normalizer
 from repolink.llm.piece_model import BYTE, PieceModel
 from repolink.llm.word_cache import WordCache
 
+# Each Python worker keeps its cache, and a larger one doesn't make this codec faster.
+_CACHE_BYTES = 24 << 20
+
 
 class Encoding(NamedTuple):
     """A text's ``ids``. Piece i stands for the UTF-8 bytes from ``begins[i]`` up to ``ends[i]``."""
@@ -47,6 +50,7 @@ class PieceCodec:
             lambda words: self._splitter.encode(words, num_threads=1),
             lambda data: separable[_byte_pairs(data)],
             self._widths,
+            _CACHE_BYTES,
         )
 
     def encode(self, sources: Sequence[bytes]) -> Iterator[Encoding]:
@@ -92,7 +96,7 @@ def encode_pieces(
     codec = once_per_worker(docs.sparkSession, PieceCodec, model, add_end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, n_bytes=2 << 20):
+        for batch in text_slices(batches, n_bytes=1 << 20):
             encodings = list(codec().encode(batch["text"].cast(pa.binary()).to_pylist()))
             columns = dict(zip(Encoding._fields, map(pa.array, zip(*encodings))))
             if decode_again:
