@@ -25,13 +25,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from repolink.folders import open_store, qualified
 from repolink.functions.paths import can_exist
 from repolink.scaling import materialize_measured, ship_package, union_all
-from repolink.sources.zip_members import Member, list_members, open_member
+from repolink.sources.zip_members import (
+    Member,
+    Stretch,
+    divide_directory,
+    list_members,
+    open_member,
+)
 
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 4 << 10
 _ARCHIVE_BUFFER = 64 << 10
+_DIRECTORY_BYTES_PER_TASK = 32 << 20
 HAS_SCHEME = r"\A[a-z][a-z0-9]*:/"
 
 
@@ -39,7 +46,7 @@ class _Entry(NamedTuple):
     name: bytes
     size: int = 0
     is_folder: bool = False
-    member: Member | None = None
+    member: Member | Stretch | None = None
 
 
 def probe_dirs(paths: DataFrame, mount: str = "file:/", roots: Sequence[str] = ()) -> DataFrame:
@@ -147,21 +154,22 @@ def in_batches(files: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
 def _list_files(locations: DataFrame) -> tuple[DataFrame, int]:
     """The files at all locations, and the work of reading them in bytes.
 
-    They are walked one level at a time, so that a large tree's folders spread over tasks.
+    They are walked one level at a time, so that a large tree's folders spread over tasks. The
+    stretches of an archive's long directory are treated as its folders.
     Names stay bytes until their files are read, since storage may hold names that aren't UTF-8.
     """
     folders = locations.withColumns(
         {"name": F.lit(b""), "size": F.lit(0).cast("bigint"), "is_folder": F.lit(True)}
     ).withColumn("member", F.lit(None).cast("array<bigint>"))
     schema = folders.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, stretch_bytes = to_arrow_schema(schema), _DIRECTORY_BYTES_PER_TASK
 
     def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         children = (
             folder | entry._asdict()
             for batch in batches
             for folder in batch.to_pylist()
-            for entry in _entries(folder["location"], folder["name"])
+            for entry in _children(folder, stretch_bytes)
         )
         for some_children in batched(children, 10_000):
             yield pa.RecordBatch.from_pylist(some_children, arrow_schema)
@@ -191,6 +199,20 @@ def _read_files(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(read_partition, schema)
 
 
+def _children(folder: dict, stretch_bytes: int) -> Iterator[_Entry]:
+    """``_entries``, but of an archive's directory only one stretch, and the others as folders."""
+    if not folder["location"].endswith(".zip"):
+        yield from _entries(folder["location"], folder["name"])
+        return
+    with _open_archive(folder["location"]) as archive:
+        given = folder["member"]
+        own, *others = [Stretch(*given)] if given else divide_directory(archive, stretch_bytes)
+        for stretch in others:
+            yield _Entry(b"", is_folder=True, member=stretch)
+        for name, member in list_members(archive, own):
+            yield _Entry(name, member.size, member=member)
+
+
 def _entries(location: str, prefix: bytes) -> Iterator[_Entry]:
     """Each file and folder in one folder, or each file of an archive."""
     file_system, top = open_store(location)

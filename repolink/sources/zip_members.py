@@ -1,12 +1,17 @@
 """List and read the members of a zip archive one at a time.
 
 ``ZipFile`` loads the whole directory whenever it is opened, so every task of a huge archive would
-pay for all its members. Here, the directory is streamed once, and a member is read by its place.
+pay for all its members. Here, the directory is streamed once, by many tasks if it is long, and a
+member is read by its place.
 """
 
 import io
+import re
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
+from heapq import heappop, heappush
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipExtFile, ZipInfo
 
@@ -31,6 +36,7 @@ _ENTRY = _Record(b"PK\x01\x02", "4xHH4xIIIHHH8xI")
 _HEADER = _Record(b"PK\x03\x04", "2xH18xHH")
 
 _LONGEST_COMMENT = 0xFFFF
+_LONGEST_ENTRY = _ENTRY.size + 3 * 0xFFFF
 _TOO_LARGE = 0xFFFFFFFF
 _EXTRA_64 = 1
 _IS_ENCRYPTED, _IS_UTF8 = 0x1, 0x800
@@ -46,9 +52,28 @@ class Member(NamedTuple):
     crc32: int
 
 
-def list_members(archive: BinaryIO) -> Iterator[tuple[bytes, Member]]:
-    """The name and place of each member that isn't a folder. Damage raises ``BadZipFile``."""
+class Stretch(NamedTuple):
+    """Whole entries of a directory, and how many foreign bytes precede the archive."""
+
+    start: int
+    stop: int
+    shift: int
+
+
+def divide_directory(archive: BinaryIO, n_bytes: int) -> list[Stretch]:
+    """The directory in stretches of about so many bytes. It is read only around the cuts."""
     start, stop, shift = _find_directory(archive)
+    cuts = [start]
+    while cuts[-1] + n_bytes + _LONGEST_ENTRY < stop:
+        cuts.append(_entry_after(archive, cuts[-1] + n_bytes, stop))
+    return [Stretch(*bounds, shift) for bounds in pairwise([*cuts, stop])]
+
+
+def list_members(
+    archive: BinaryIO, stretch: Stretch | None = None
+) -> Iterator[tuple[bytes, Member]]:
+    """The name and place of each member that isn't a folder. Damage raises ``BadZipFile``."""
+    start, stop, shift = stretch or _find_directory(archive)
     archive.seek(start)
     while archive.tell() < stop:
         flags, method, crc32, stored_size, size, *lengths, offset = _ENTRY.read(archive)
@@ -74,8 +99,25 @@ def open_member(archive: BinaryIO, member: Member) -> BinaryIO:
     return ZipExtFile(archive, "r", info)
 
 
-def _find_directory(archive: BinaryIO) -> tuple[int, int, int]:
-    """Where the directory starts and stops, and how many foreign bytes precede the archive."""
+def _entry_after(archive: BinaryIO, place: int, stop: int) -> int:
+    """Where some entry starts, soon after any place in the directory.
+
+    Names and comments can imitate entries. But one of the signatures within the longest entry's
+    length is real, and its chain of successors never breaks. So all their chains are followed
+    until each of the others has broken or run into it.
+    """
+    archive.seek(place)
+    nearby = archive.read(_LONGEST_ENTRY + len(_ENTRY.signature))
+    heads = [place + found.start() for found in re.finditer(_ENTRY.signature, nearby)]
+    while len(heads) > 1:
+        if archive.seek(heappop(heads)) != heads[0]:
+            with suppress(BadZipFile):
+                *_, n_name, n_extra, n_comment, _ = _ENTRY.read(archive)
+                heappush(heads, min(archive.tell() + n_name + n_extra + n_comment, stop))
+    return heads[0] if heads else stop
+
+
+def _find_directory(archive: BinaryIO) -> Stretch:
     ends_64 = _END_64.size + _LOCATOR_64.size
     tail_at = max(0, archive.seek(0, io.SEEK_END) - _LONGEST_COMMENT - _END.size - ends_64)
     archive.seek(tail_at)
@@ -88,7 +130,7 @@ def _find_directory(archive: BinaryIO) -> tuple[int, int, int]:
     size, stated_start = (_END_64 if is_64 else _END).read(archive)
     if size + stated_start > stop:
         raise BadZipFile("the archive's beginning is missing")
-    return stop - size, stop, stop - size - stated_start
+    return Stretch(stop - size, stop, stop - size - stated_start)
 
 
 def _widened(numbers: list[int], extra: bytes) -> list[int]:

@@ -1,13 +1,16 @@
 """The member-by-member reader, against archives that the standard library writes."""
 
 import io
+import struct
 import tracemalloc
 import zipfile
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pytest
 
-from repolink.sources.zip_members import list_members, open_member
+from repolink.sources import storage
+from repolink.sources.zip_members import divide_directory, list_members, open_member
+from tests.support import assert_rows
 
 FILES = {"a.c": b"int a;\n" * 500, "empty": b"", "док/.hidden": b"\x00\xffPK\x05\x06"}
 
@@ -58,3 +61,45 @@ def test_memory_does_not_grow_with_the_directory():
     finally:
         tracemalloc.stop()
     assert peak < 500_000
+
+
+def imitation(n_skipped):
+    """Bytes made up for the test, which read as an entry that has so many more."""
+    return b"PK\1\2" + struct.pack("<24xH16x", n_skipped)
+
+
+def commented(comment, n_members):
+    with ZipFile(buffer := io.BytesIO(), "w") as archive:
+        for number in range(n_members):
+            info = ZipInfo(f"{number:06d}")
+            info.comment = comment
+            archive.writestr(info, str(number))
+    return buffer.getvalue()
+
+
+@pytest.mark.parametrize(
+    ("comment", "n_members", "can_be_cut"),
+    [
+        (b"", 20_000, True),
+        (b"PK\1\2" * 9, 20_000, True),
+        (imitation(0) * 1424, 30, True),
+        (imitation(0xFFFF), 20_000, True),
+        (imitation(46 + 6), 10_000, False),
+    ],
+    ids=["plain", "signatures", "joining chains", "long jumps", "a second chain throughout"],
+)
+def test_stretches_list_every_member_once(comment, n_members, can_be_cut):
+    archive = io.BytesIO(b"foreign bytes" + commented(comment, n_members))
+    parts = [list(list_members(archive, each)) for each in divide_directory(archive, 50_001)]
+    listed = [(name.decode(), member.offset) for part in parts for name, member in part]
+    assert listed == [(info.filename, info.header_offset) for info in ZipFile(archive).infolist()]
+    assert (max(map(len, parts)) < n_members / 2) == can_be_cut
+
+
+def test_a_long_directory_is_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_DIRECTORY_BYTES_PER_TASK", 1000)
+    (archive := tmp_path / "tree.zip").write_bytes(commented(imitation(0), 12_000))
+    expected = [(f"{number:06d}", b"%d" % number) for number in range(12_000)]
+    assert_rows(storage.scan_folder(spark, str(archive)), expected)
+    listing = storage.list_folder(spark, str(archive)).selectExpr("input_file_name() task")
+    assert max(n_files for _, n_files in listing.groupBy("task").count().collect()) < 6000
