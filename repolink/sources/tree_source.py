@@ -1,13 +1,14 @@
 """Release trees on storage as a Spark data source, which opens only what a filter asks for.
 
 It reads a Parquet table of ``tree_locations``. Conditions on root_url, tag and origin choose among
-its rows, and conditions on path among the files at a location, before any of them is opened.
+its rows, and conditions on path among the files at a location, before any of them is opened. That
+holds for comparisons, lists, prefixes, suffixes and substrings, and for their negations.
 """
 
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
+from itertools import batched, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,8 +20,14 @@ from pyspark.sql.datasource import (
     DataSourceReader,
     EqualTo,
     Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
     In,
     InputPartition,
+    LessThan,
+    LessThanOrEqual,
+    Not,
+    StringContains,
     StringEndsWith,
     StringStartsWith,
 )
@@ -35,11 +42,16 @@ from repolink.sources.snapshot import read_checked
 
 _KEYS = ("root_url", "tag", "origin")
 _FILES = pa.schema({**dict.fromkeys([*_KEYS, "path"], pa.string()), "content": pa.binary()})
-_PATH_TESTS = {
-    EqualTo: str.__eq__,
-    In: lambda path, paths: path in paths,
-    StringStartsWith: str.startswith,
-    StringEndsWith: str.endswith,
+_TESTS = {
+    EqualTo: pc.equal,
+    LessThan: pc.less,
+    LessThanOrEqual: pc.less_equal,
+    GreaterThan: pc.greater,
+    GreaterThanOrEqual: pc.greater_equal,
+    In: lambda column, values: column.isin(pa.array(values, pa.string()).drop_null()),
+    StringStartsWith: pc.starts_with,
+    StringEndsWith: pc.ends_with,
+    StringContains: pc.match_substring,
 }
 
 
@@ -100,17 +112,17 @@ class _TreeReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]):
         self._address, self._n_tasks = options["path"], int(options["tasks"])
         self._top, self._home = options["top"], options["home"]
-        self._is_wanted, self._path_filters = pc.scalar(True), []
+        self._is_wanted = self._is_wanted_path = pc.scalar(True)
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for offer in filters:
-            if type(offer) in _PATH_TESTS and offer.attribute == ("path",):
-                self._path_filters.append(offer)
-            elif isinstance(offer, EqualTo | In) and offer.attribute[0] in _KEYS:
-                values = offer.value if isinstance(offer, In) else [offer.value]
-                known = pa.array(values, pa.string()).drop_null()
-                self._is_wanted &= pc.field(offer.attribute[0]).isin(known)
-            else:
+            column, test = _translated(offer)
+            if column == "path":
+                self._is_wanted_path &= test
+            elif column:
+                self._is_wanted &= test
+            # A negated list lets nulls pass here, so Spark must test it again.
+            if not column or isinstance(offer, Not):
                 yield offer
 
     def partitions(self) -> list[_Share]:
@@ -137,8 +149,7 @@ class _TreeReader(DataSourceReader):
         for turn in range(share.number, len(trees) * n_readers, share.n_shares):
             (tree,) = trees.slice(turn // n_readers, 1).to_pylist()
             location = self._qualified(tree["location"])
-            wanted = filter(self._has_wanted_path, storage.walk_location(location))
-            own = islice(wanted, turn % n_readers, None, n_readers)
+            own = islice(self._wanted_files(location), turn % n_readers, None, n_readers)
             yield from storage.read_location(location, (tree | file for file in own))
 
     def _qualified(self, location: str) -> str:
@@ -146,5 +157,17 @@ class _TreeReader(DataSourceReader):
             return location
         return (self._top if location.startswith("/") else self._home) + location
 
-    def _has_wanted_path(self, file: dict) -> bool:
-        return all(_PATH_TESTS[type(test)](file["path"], test.value) for test in self._path_filters)
+    def _wanted_files(self, location: str) -> Iterator[dict]:
+        for files in batched(storage.walk_location(location), 10_000):
+            paths = pa.table({"path": [file["path"] for file in files], "at": range(len(files))})
+            yield from (files[at] for at in paths.filter(self._is_wanted_path)["at"].to_pylist())
+
+
+def _translated(offer: Filter) -> tuple[str, pc.Expression] | tuple[None, None]:
+    """The column that a filter tests and that test for Arrow, if it can be made before reading."""
+    if isinstance(offer, Not):
+        column, test = _translated(offer.child)
+        return column, column and ~test
+    if type(offer) in _TESTS and (column := offer.attribute[0]) in (*_KEYS, "path"):
+        return column, _TESTS[type(offer)](pc.field(column), offer.value)
+    return None, None

@@ -50,6 +50,10 @@ def listing(spark, locations, tmp_path):
         ("tag = '2.0.0' AND path LIKE 'html/%' AND path LIKE '%.css'", 3),
         ("origin = 'checkout' AND path IN ('README', '.hg/Ж')", 2),
         ("root_url = '/c'", 0),
+        ("tag != '1.0.0' AND path NOT LIKE '.%'", 9),
+        ("tag > '1.0.0' AND path <= 'README'", 6),
+        ("root_url LIKE '/b%' AND path LIKE '%a b%'", 1),
+        ("tag NOT IN ('1.0.0', '3.0.0') AND origin < 'tool' AND path >= '.hg/Ж'", 4),
     ],
 )
 def test_a_filter_opens_no_other_location(spark, listing, condition, n_files):
