@@ -193,10 +193,43 @@ def audit_sites(spark: SparkSession, args: Namespace) -> None:
         _deliver(served.audit(served.current()), args)
 
 
-@command(REQUIRED_SITES | {"--edition": dict(required=True, type=int, help="the one to return to")})
+@command(
+    REQUIRED_SITES
+    | {
+        "--edition": dict(required=True, type=int, help="the one to return to"),
+        "--entry": dict(action="append", help="return only this entry; may be repeated"),
+    }
+)
 def roll_back_sites(spark: SparkSession, args: Namespace) -> None:
-    """Serve an earlier edition again, until the next publication."""
-    print(f"edition {ServingFolder(spark, args.sites).roll_back(args.edition)} is being served")
+    """Serve an earlier edition, or some of its entries, again until the next publication."""
+    served = ServingFolder(spark, args.sites)
+    if args.entry:
+        edition = served.roll_back_entries(args.edition, args.entry)
+    else:
+        edition = served.roll_back(args.edition)
+    print(f"edition {edition} is being served")
+
+
+@command(
+    REQUIRED_SITES
+    | RESULT
+    | {"--since": dict(required=True, type=int, help="the edition that caches still hold")}
+)
+def list_changes(spark: SparkSession, args: Namespace) -> None:
+    """Show or store the paths that the current edition adds, changes or removes."""
+    served = ServingFolder(spark, args.sites)
+    _deliver(served.changes(args.since, served.current()), args)
+
+
+@command(
+    REQUIRED_SITES
+    | RESULT
+    | {"--paths": dict(required=True, help="a Parquet table with a column named path")}
+)
+def fetch_pages(spark: SparkSession, args: Namespace) -> None:
+    """Show or store what the current edition answers to some paths."""
+    served, paths = ServingFolder(spark, args.sites), read_checked(spark, args.paths, "path string")
+    _deliver(served.fetch(paths, served.current()), args)
 
 
 @command(

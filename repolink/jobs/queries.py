@@ -16,7 +16,7 @@ from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
 from repolink.plans.docs import build_orders
 from repolink.plans.publishing import build_results
-from repolink.scaling import scratch_path, skew_join
+from repolink.scaling import materialize, scratch_path, skew_join
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sinks.doc_root import Compaction
 from repolink.sinks.editions import ServingFolder
@@ -59,15 +59,24 @@ def serve_site_versions(
 
     Both are read back at the end. ``written_in`` shows which sites the second edition took over.
     """
-    run, snapshot, sites = Run.trial(spark), Snapshot(spark, folder), scratch_path(spark, "sites")
-    run.workspace.docs.take_in("before", snapshot)
-    served = ServingFolder(spark, sites)
-    old = served.publish(run.workspace.docs, docs.max_purge_fraction)
-    new = DocRefresh(run, run.carry_over(snapshot), docs).serve_edition(sites)
+    served, old, new = _serve_twice(spark, folder, docs)
     sizes = {"n_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
     return served.read(old, new).withColumns(sizes).drop("content")
 
 
+def reload_changed_pages(
+    spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS
+) -> DataFrame:
+    """The paths that a cache must drop after a refresh, each fetched anew through the new routes.
+
+    Each has its ``change``, the ``status`` that a reader now gets, and the content's ``sha256``.
+    """
+    served, old, new = _serve_twice(spark, folder, docs)
+    changes = materialize(served.changes(old, new), "changes")
+    answers = served.fetch(changes, new).withColumn("sha256", F.sha2("content", 256))
+    return changes.join(answers.drop("content"), "path")
+
+
 def compact_doc_root(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
     """The stored root after a refresh and a compaction that leaves no replaced copy in use.
 
@@ -123,3 +132,14 @@ def nightly_reconcile(
 
 def _refresh(spark: SparkSession, folder: str, docs: DocSettings) -> DocRefresh:
     return DocRefresh(Run.trial(spark), Snapshot(spark, folder), docs)
+
+
+def _serve_twice(
+    spark: SparkSession, folder: str, docs: DocSettings
+) -> tuple[ServingFolder, int, int]:
+    """A serving folder, with its editions from before and after a refresh."""
+    run, snapshot, sites = Run.trial(spark), Snapshot(spark, folder), scratch_path(spark, "sites")
+    run.workspace.docs.take_in("before", snapshot)
+    served = ServingFolder(spark, sites)
+    old = served.publish(run.workspace.docs, docs.max_purge_fraction)
+    return served, old, DocRefresh(run, run.carry_over(snapshot), docs).serve_edition(sites)

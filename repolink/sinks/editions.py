@@ -9,7 +9,7 @@ A version is named by the digest of its files. So the folder can be audited with
 an earlier edition can be served again without writing anything.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from repolink.errors import InvalidInput, InvalidSetting, refuse_above
 from repolink.folders import Folder, open_store, qualified
+from repolink.functions.paths import can_exist, is_plain
 from repolink.scaling import (
     materialize,
     materialize_counted,
@@ -35,7 +36,7 @@ from repolink.sinks.doc_root import DocRoot, RootVersion
 from repolink.sinks.storage import with_skip_reason, write_whole
 from repolink.sinks.tables import VersionedTable
 from repolink.sources.published import file_hash, files_digest, summarize_entries, with_entry
-from repolink.sources.storage import probe_dirs, scan_files
+from repolink.sources.storage import fetch_files, probe_dirs, scan_files
 
 # The digest covers all that the root holds of an entry, and the version what can be served of it.
 _ROUTES = "identifier string, digest string, version string, written_in int"
@@ -77,6 +78,52 @@ class ServingFolder:
         files = scan_files(routes.groupBy("location", "written_in").agg(shared_by))
         return files.select(F.explode("editions").alias("edition"), "path", "written_in", "content")
 
+    def fetch(self, requests: DataFrame, edition: int) -> DataFrame:
+        """Answer each distinct ``path`` as a web server does that follows an edition's routes.
+
+        Only the files asked for are opened. A path that could lead out of its version's folder,
+        and so to a replaced page, is never looked up.
+
+        Returns:
+            The path, its ``status`` and its ``content``. The status is ``served``; ``bad_path``,
+            also for null; ``no_site`` if its entry has no route; or else ``no_page``.
+        """
+        self._require_edition(edition)
+        path, is_routed = F.col("path"), F.isnotnull("version")
+        is_short = F.octet_length(path) <= self._max_path_bytes
+        is_safe = path.isNotNull() & is_plain(path) & can_exist(path) & is_short
+        asked = with_entry(requests.select(path).distinct())
+        routed = skew_join(asked, self._versions(edition), "identifier", "left")
+        place = F.when(is_safe & is_routed, F.concat_ws("/", _version_folder(), path))
+        refusal = F.when(~is_safe, "bad_path").when(~is_routed, "no_site").otherwise("no_page")
+        places = routed.select(path, place.alias("place"), refusal.alias("refusal"))
+        status = F.when(F.isnull("content"), F.col("refusal")).otherwise("served").alias("status")
+        return fetch_files(places, self._address, "commits").select(path, status, "content")
+
+    def changes(self, old: int, new: int) -> DataFrame:
+        """Each ``path`` that a cache of one edition gets wrong once another is being served.
+
+        Its ``change`` is ``added``, ``changed`` or ``removed``. The editions may be any two, in
+        either order, and 0 is the empty one. Versions that both have are not opened.
+        """
+
+        def own_versions(edition: int, other: int) -> DataFrame:
+            same = ["identifier", "version"]
+            own = self._versions(edition).join(self._versions(other), same, "left_anti")
+            return own.select("location", F.lit(edition).alias("edition"))
+
+        def hash_in(edition: int) -> Column:
+            return F.max(F.when(F.col("edition") == edition, F.col("hash")))
+
+        files = scan_files(own_versions(old, new).union(own_versions(new, old)))
+        change = (
+            F.when(hash_in(old).isNull(), "added")
+            .when(hash_in(new).isNull(), "removed")
+            .when(hash_in(old) != hash_in(new), "changed")
+        )
+        by_path = files.select("path", "edition", file_hash()).groupBy("path")
+        return by_path.agg(change.alias("change")).dropna(subset="change")
+
     def publish(self, root: DocRoot, max_purge_fraction: float) -> int:
         """Serve the root's current version, unless it is being served, and return the edition.
 
@@ -94,16 +141,15 @@ class ServingFolder:
             return parent
         return self._add_edition(source, parent, max_purge_fraction)
 
-    def audit(self, edition: int) -> DataFrame:
-        """An edition's routes, each with the ``state`` of its version's real files.
+    def audit(self, edition: int, is_chosen: Column | bool = True) -> DataFrame:
+        """An edition's chosen routes, each with the ``state`` of its version's real files.
 
         That is ``missing`` if the folder is gone or holds no file, ``damaged`` if any file has been
         changed, added or removed or can't be read, and otherwise ``sound``. The files of a large
         site are read by many tasks. An executor that can't see the serving folder stops the job.
         """
-        if not edition:
-            raise InvalidInput(f"{self._address} serves nothing")
-        versions = self._versions(edition)
+        self._require_edition(edition)
+        versions = self._versions(edition).where(F.lit(is_chosen))
         folders = versions.withColumn("path", F.concat(F.lit("/"), _version_folder()))
         present = folders.join(probe_dirs(folders, self._address, roots=["/commits"]), "path")
         files = scan_files(present.select("identifier", "location"))
@@ -141,8 +187,21 @@ class ServingFolder:
         parent, label = self.current(), self._commits.label(edition)
         if label and label == self._commits.label(parent):
             return parent
-        if fault := self.audit(edition).where(_is_faulty()).first():
-            raise InvalidInput(f"in edition {edition}, {fault.identifier!r} is {fault.state}")
+        self._require_sound(edition)
+        return self._commits.append(label, parent)
+
+    def roll_back_entries(self, edition: int, identifiers: Sequence[str]) -> int:
+        """``roll_back`` for the named entries only, as after one project's bad release.
+
+        The others keep their routes and are not read. A named entry that the earlier edition
+        lacked stops being served. Each call makes a new edition.
+        """
+        parent, label = self.current(), uuid4().hex
+        is_chosen = F.col("identifier").isin(list(identifiers))
+        self._require_sound(edition, is_chosen)
+        for table in (self._routes, self._unservable):
+            others = self._read(table, parent).where(~is_chosen)
+            table.commit(label, others.union(self._read(table, edition).where(is_chosen)))
         return self._commits.append(label, parent)
 
     def retirable(self, n_kept: int, since: int = 1) -> DataFrame:
@@ -212,6 +271,14 @@ class ServingFolder:
         placed = files.select(F.concat_ws("/", _version_folder(), "path").alias("place"), "content")
         placed.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
 
+    def _require_edition(self, edition: int) -> None:
+        if not edition:
+            raise InvalidInput(f"{self._address} serves nothing")
+
+    def _require_sound(self, edition: int, is_chosen: Column | bool = True) -> None:
+        if fault := self.audit(edition, is_chosen).where(_is_faulty()).first():
+            raise InvalidInput(f"in edition {edition}, {fault.identifier!r} is {fault.state}")
+
     def _versions(self, *editions: int) -> DataFrame:
         location = F.concat(F.lit(f"{self._address}/"), _version_folder()).alias("location")
         served = self._read(self._routes, *editions).dropna(subset="version")

@@ -78,6 +78,35 @@ def probe_dirs(paths: DataFrame, mount: str = "file:/", roots: Sequence[str] = (
     return asked.repartition(_n_cores(paths)).mapInArrow(keep_directories, "path string")
 
 
+def fetch_files(places: DataFrame, mount: str, landmark: str) -> DataFrame:
+    """Add the ``content`` of the file at each row's ``place``, without listing any folder.
+
+    It is null if the place is null or holds no file. A file that can't be read stops the job.
+
+    Args:
+        places: Each place is relative to the mount, and must be known to stay below it.
+        landmark: A folder below the mount. An executor that doesn't find it stops the job.
+    """
+    address = qualified(places.sparkSession, mount)
+    schema = places.schema.toNullable().add("content", "binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        file_system, top = open_store(address)
+        if file_system.get_file_info(f"{top}/{landmark}").type != FileType.Directory:
+            raise FileNotFoundError(f"{address} is not mounted on the executors")
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            content = None
+            if row["place"] and file_system.get_file_info(f"{top}/{row['place']}").is_file:
+                with file_system.open_input_file(f"{top}/{row['place']}") as file:
+                    content = file.read()
+            yield row | {"content": content, "size": len(content or b"")}
+
+    ship_package(places.sparkSession)
+    spread = places.repartition(_n_cores(places))
+    return spread.mapInArrow(lambda batches: in_batches(fetched(batches), arrow_schema), schema)
+
+
 def scan_folder(spark: SparkSession, location: str) -> DataFrame:
     """The relative ``path`` and ``content`` of every file at one location."""
     return scan_files(spark.range(1, numPartitions=1).select(F.lit(location).alias("location")))
