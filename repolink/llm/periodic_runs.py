@@ -76,6 +76,27 @@ def find_runs(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
     return rows.mapInArrow(report, from_arrow_schema(_REPORT))
 
 
+def cut_runs(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
+    """The same rows, whose ``text`` keeps only the words of its collapsed form, in their layout.
+
+    A dropped word takes the white space before it along. A text without runs stays byte for byte,
+    also if it is null or empty; in the others, bytes that aren't UTF-8 become U+FFFD. All other
+    columns stay as they are, repeated rows repeat, and a long text costs as in ``find_runs``.
+    """
+
+    @F.arrow_udf("string")
+    def shortened(texts: pa.Array) -> pa.Array:
+        cut = [
+            _without_repeats(text.as_buffer(), runs) if runs else None
+            for part in text_slices([pa.record_batch({"text": texts})], 1 << 20)
+            for text, runs in zip(part["text"], _analyse(part["text"], rule)[1].to_pylist())
+        ]
+        return pa.array(cut, pa.string())
+
+    ship_package(docs.sparkSession)
+    return docs.withColumn("text", F.coalesce(shortened(readable_text()), "text"))
+
+
 def stable_segments(
     words: np.ndarray, text_numbers: np.ndarray, rule: Repetition
 ) -> Iterator[tuple[int, int]]:
@@ -164,3 +185,14 @@ def _analyse(texts: pa.Array, rule: Repetition) -> tuple[pa.Array, pa.Array, pa.
         is_kept[start + period : start + length] = False
     kept = pa.ListArray.from_arrays(bounds_of(is_kept)[bounds], spelled.filter(is_kept))
     return pa.array(np.diff(bounds)), pa.array(runs, pa.list_(_RUN)), pc.binary_join(kept, " ")
+
+
+def _without_repeats(text: pa.Buffer, runs: list[dict]) -> bytes:
+    data = np.frombuffer(text, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    word_ends = np.flatnonzero(in_word & np.diff(in_word, append=False)) + 1
+    is_kept = np.ones(len(data), bool)
+    for run in runs:
+        ends = word_ends[run["start"] :]
+        is_kept[ends[run["period"] - 1] : ends[run["length"] - 1]] = False
+    return data[is_kept].tobytes()

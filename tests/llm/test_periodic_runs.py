@@ -1,13 +1,14 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
 from repolink.errors import InvalidSetting
-from repolink.llm.periodic_runs import Repetition, find_runs, scan_lags, stable_segments
+from repolink.llm.periodic_runs import Repetition, cut_runs, find_runs, scan_lags, stable_segments
 from tests.llm.plain_versions import plain_collapse, plain_runs, words_of
 from tests.llm.rows import LONG_TEXT, ODD_DOCUMENTS, documents
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 
 def report(spark, texts, rule=Repetition()):
@@ -88,3 +89,28 @@ def test_no_documents_and_no_words(spark):
 def test_squares_are_not_offered():
     with pytest.raises(InvalidSetting):
         Repetition(min_repeats=2)
+
+
+def test_cutting_keeps_the_layout_of_the_words_that_stay(spark):
+    rng, gaps = random.Random(5), [" ", "\n", "\r\n\t", "  ", "\v", "\f"]
+    loops = [nested_loops(rng, number % 4) for number in range(300)]
+    texts = ["".join(word + rng.choice(gaps) for word in words)[:-1] for words in loops]
+
+    def plain_cut(text):
+        runs = plain_runs(words_of(text))
+        dropped = {at for start, length, q in runs for at in range(start + q, start + length)}
+        spaced_words = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        return "".join(word for at, word in enumerate(spaced_words) if at not in dropped)
+
+    cut = cut_runs(documents(spark, list(enumerate(texts))))
+    assert_rows(cut, list(enumerate(map(plain_cut, texts))), "doc_id", "text")
+    assert sum(plain_cut(text) != text for text in texts) > 50 and "Exchange" not in plan_of(cut)
+
+
+def test_cutting_leaves_odd_rows_and_other_columns_alone(spark):
+    docs = documents(spark, [*ODD_DOCUMENTS, (10, "\n go" * 400_000 + "\n\nend\n")])
+    assert cut_runs(docs).columns == docs.columns and cut_runs(docs.limit(0)).isEmpty()
+    assert_rows(cut_runs(docs).where("doc_id = 10"), [("\n go\n\nend\n", "own")], "text", "a.b")
+    first_period = " ".join(LONG_TEXT.split()[:7919])
+    expected = [(n, first_period if text == LONG_TEXT else text) for n, text in ODD_DOCUMENTS]
+    assert_rows(cut_runs(documents(spark, ODD_DOCUMENTS)), expected, "doc_id", "text")
