@@ -139,7 +139,7 @@ def balance_steps(sequences: DataFrame, tiers: Tiers = Tiers()) -> DataFrame:
 
     A tier's sequences are ranked by cost, ties in an order that mixes the corpus, and neighbours
     make a step. It is dealt over the devices back and forth. Only a tier's last step may be short.
-    Costs fall from step to step, so training should visit the steps in a random order.
+    Costs fall from step to step, so ``epoch_batches`` visits the steps in a random order.
     """
     order = [F.desc("cost"), F.xxhash64("sequence_id"), "sequence_id"]
     ranked = with_position(sequences.select("sequence_id", "window", "cost"), ["window"], order)
@@ -153,6 +153,33 @@ def balance_steps(sequences: DataFrame, tiers: Tiers = Tiers()) -> DataFrame:
     )
 
 
+def epoch_batches(
+    sequences: DataFrame, pad_id: int, tiers: Tiers = Tiers(), seed: int = 0
+) -> DataFrame:
+    """Every sequence once, as a device loads it in one epoch. No sequences give no rows.
+
+    The steps of all tiers are mixed in an order that only the seed decides, so that training meets
+    long and short windows throughout. Give each epoch its own seed.
+
+    Returns:
+        The ``turn`` of the sequence's step, gapless from 0; its ``device``, ``sequence_id`` and
+        ``window``; the ``ids``, padded to that window; and the ``bounds`` of its pieces, across
+        which attention must not reach. Padding starts at the last bound.
+    """
+    if not 0 <= pad_id < 2**32:
+        raise InvalidSetting("the padding id has 32 bits")
+    steps, step = materialize(balance_steps(sequences, tiers), "steps"), ["window", "step"]
+    lot = F.xxhash64(F.lit(seed), *step)
+    mixed = with_position(steps.select(step).distinct(), [], [lot, *step])
+    placed = steps.join(mixed.withColumnRenamed("position", "turn"), step).drop(*step)
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    return sequences.join(placed, "sequence_id").select(
+        *("turn", "device", "sequence_id", "window"),
+        F.rpad("ids", _ID_BYTES * F.col("window"), padding).alias("ids"),
+        F.array_append(F.col("pieces.offset"), F.col("n_tokens").cast("bigint")).alias("bounds"),
+    )
+
+
 def pack_stream(documents: Iterable[Piece], tiers: Tiers) -> Iterator[list[Piece]]:
     """The pieces of one sequence after another. Each fills its window, except perhaps the last."""
     pool, n_tokens, longest = _Pool(tiers.windows), 0, tiers.windows[-1]

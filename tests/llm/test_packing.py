@@ -117,3 +117,27 @@ def test_no_documents(spark, byte_tokenizer):
 def test_unusable_windows_are_refused(windows):
     with pytest.raises(InvalidSetting):
         Tiers(windows)
+
+
+def test_an_epoch_mixes_whole_steps_of_padded_sequences(spark, byte_tokenizer):
+    tiers = Tiers((8, 32), devices=2)
+    rows = [*ODD_DOCUMENTS[:-1], *[(n, "word " * (2 if n % 9 else 25)) for n in range(100, 400)]]
+    sequences = packing.pack_documents(documents(spark, rows).coalesce(1), byte_tokenizer, 0, tiers)
+    stored = {row.sequence_id: row for row in sequences.collect()}
+    assert any(row.n_tokens < row.window for row in stored.values())
+    epochs = []
+    for seed in (1, 2):
+        turns = defaultdict(list)
+        for row in packing.epoch_batches(sequences, 70_000, tiers, seed).collect():
+            own = stored[row.sequence_id]
+            padded = [*np.frombuffer(own.ids, "<u4"), *[70_000] * (own.window - own.n_tokens)]
+            assert np.frombuffer(row.ids, "<u4").tolist() == padded
+            assert row.bounds == list(accumulate((each.length for each in own.pieces), initial=0))
+            turns[row.turn].append((row.window, row.device, row.sequence_id))
+        epochs.append([sorted(turns[turn]) for turn in range(len(turns))])
+    first, second = epochs
+    assert first != second and sorted(first) == sorted(second)
+    assert sorted(number for step in first for *_, number in step) == sorted(stored)
+    windows = [step[0][0] for step in first]
+    assert windows == [step[-1][0] for step in first]
+    assert set(windows[: len(windows) // 2]) == set(windows[len(windows) // 2 :]) == {8, 32}
