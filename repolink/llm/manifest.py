@@ -19,7 +19,7 @@ from repolink.sources.snapshot import read_checked
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
-_SUMMARY = "root string, fields array<string>, block_levels int"
+_SUMMARY = "root string, fields array<string>, group string, block_levels int"
 _TABLES = {
     "rows": "tree string, index bigint, digest binary, doc_id bigint",
     "groups": "tree string, index bigint, digest binary, group string",
@@ -39,13 +39,15 @@ class Manifest:
     Attributes:
         root: The dataset's digest in hex; None if it has no rows.
         fields: The columns that it covers.
+        group: The column whose equal values share a tree.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self.root, self.fields, levels = read_checked(spark, f"{folder}/summary", _SUMMARY).first()
-        self.row_log = PostorderLog(spark, f"{folder}/rows", levels)
-        self.group_log = PostorderLog(spark, f"{folder}/groups", levels)
+        summary = read_checked(spark, f"{folder}/summary", _SUMMARY).first()
+        self.root, self.fields, self.group, self._block_levels = summary
+        self.row_log = PostorderLog(spark, f"{folder}/rows", self._block_levels)
+        self.group_log = PostorderLog(spark, f"{folder}/groups", self._block_levels)
 
     def proofs(self) -> DataFrame:
         """Each recorded row's ``doc_id``, ``leaf``, ``subroot``, and its ``proof`` up to the root.
@@ -98,6 +100,40 @@ class Manifest:
             )
         )
 
+    def revise(self, folder: str, added: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """Write the manifest of a later state into a new folder, without the rows that stay.
+
+        It equals that of ``write_manifest``, but only the added rows are read and hashed.
+
+        Args:
+            added: New rows, each of which gets a leaf even if it is recorded already.
+            removed: The ``doc_id`` values whose recorded rows go first. Null is an id like any.
+        """
+        kept = self._leaves("rows").drop("index")
+        if removed is not None:
+            gone = removed.select(F.col("doc_id").cast("bigint").alias("gone")).distinct()
+            kept = kept.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+        digests = kept.unionByName(_digests(added, self.fields, _tree(self.group)))
+        return _write(digests, folder, self.fields, self.group, self._block_levels)
+
+    def growth_since(self, earlier: "Manifest") -> DataFrame:
+        """Whether each group of an earlier manifest has only had rows appended since.
+
+        The two logs are compared at one position per bit of the group's earlier size.
+
+        Returns:
+            Each earlier ``group`` with ``n_before``, ``n_now`` and ``only_appended``, which is
+            false if any of its rows was altered or removed, or a new one sorts among them.
+        """
+        sizes, node = earlier.row_log.sizes(), ["tree", "position", "digest"]
+        lost = earlier.row_log.peaks(sizes).join(self.row_log.peaks(sizes), node, "left_anti")
+        before, now = sizes.toDF("tree", "n_before"), self.row_log.sizes().toDF("tree", "n_now")
+        both = before.join(now, "tree", "left").join(lost.groupBy("tree").count(), "tree", "left")
+        return both.fillna(0, "n_now").select(
+            F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("group"),
+            *("n_before", "n_now", F.isnull("count").alias("only_appended")),
+        )
+
     def _prove(self, wanted: DataFrame) -> DataFrame:
         groups = self.group_log.prove(self._leaves("groups"))
         beyond = groups.select("group", "leaf", "proof").toDF("tree", "subroot", "proof")
@@ -128,7 +164,13 @@ def write_manifest(
     """
     if not fields or not 1 <= block_levels <= 16:
         raise InvalidSetting("a leaf needs a field, and a block has from 1 to 16 levels")
-    spark = docs.sparkSession
+    return _write(_digests(docs, fields, _tree(group)), folder, fields, group, block_levels)
+
+
+def _write(
+    digests: DataFrame, folder: str, fields: Sequence[str], group: str, block_levels: int
+) -> Manifest:
+    spark = digests.sparkSession
 
     def write_trees(name: str, leaves: DataFrame, order: list[str]) -> DataFrame:
         leaves = with_position(leaves, ["tree"], order).withColumnRenamed("position", "index")
@@ -137,19 +179,22 @@ def write_manifest(
         side_by_side(spark, [lambda: log.write(leaves), lambda: leaves.write.parquet(listing)])
         return log.roots()
 
-    # The null group gets the empty name, which sorts before all the others.
-    tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree")
     # Sorting samples its input first, which would read and hash all texts a second time.
-    digests = materialize(_digests(docs, fields, tree), "digests")
-    subroots = write_trees("rows", digests, ["doc_id", "digest"])
+    subroots = write_trees("rows", materialize(digests, "digests"), ["doc_id", "digest"])
     top_leaves = subroots.toDF("group", "digest").withColumn("tree", F.lit("top"))
     write_trees("groups", top_leaves, ["group"]).select(
         in_hex(F.max("digest")).alias("root"),
         F.lit(list(fields)).alias("fields"),
+        F.lit(group).alias("group"),
         F.lit(block_levels).alias("block_levels"),
     ).write.parquet(f"{folder}/summary")
     return Manifest(spark, folder)
 
 
+def _tree(group: str) -> Column:
+    """The null group gets the empty name, which sorts before all the others."""
+    return F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree")
+
+
 def _digests(docs: DataFrame, fields: Sequence[str], *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), leaf_digest(fields).alias("digest"), *others)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from repolink.scaling import ship_package, skew_join
+from repolink.scaling import ship_package, skew_join, sparse_semi_join
 
 _BLOCKS = "tree string, n_leaves bigint, block bigint, digests array<binary>, top binary"
 _CROWN = "tree string, n_leaves bigint, level int, index bigint, digest binary"
@@ -97,6 +97,21 @@ class PostorderLog:
         inner = inner.withColumn("position", self._block_start() + F.col("place"))
         return self._placed_crown().union(inner.select("tree", "position", "digest"))
 
+    def sizes(self) -> DataFrame:
+        """Each ``tree`` with its ``n_leaves``."""
+        return self._crown().where(F.col("level") == _height()).select("tree", "n_leaves")
+
+    def peaks(self, sizes: DataFrame) -> DataFrame:
+        """The ``nodes`` atop the full subtrees that cover the first ``n_leaves`` of each ``tree``.
+
+        They are all that those leaves determine, and appending more neither moves nor changes them.
+        """
+        level = F.col("level")
+        n_full = F.call_function("shiftright", F.col("n_leaves"), level)
+        levels = sizes.withColumn("level", F.explode(F.sequence(F.lit(0), _height())))
+        tops = levels.where(n_full % 2 == 1).withColumn("position", position(level, n_full - 1))
+        return sparse_semi_join(self.nodes(), tops, ["tree", "position"])
+
     def prove(self, wanted: DataFrame, beyond: DataFrame | None = None) -> DataFrame:
         """Add the hex ``leaf`` at each row's ``tree`` and ``index``, and its ``proof``.
 

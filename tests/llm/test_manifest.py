@@ -113,3 +113,17 @@ def test_an_unfinished_manifest_cannot_be_read(spark, tmp_path):
         write_manifest(dataset(spark, ODD_ROWS[:2]), str(tmp_path))
     with pytest.raises(InvalidInput):
         Manifest(spark, str(tmp_path))
+
+
+def test_a_revision_equals_a_plain_tree_and_shows_which_groups_only_grew(spark, manifest, tmp_path):
+    appended = [(300 + n, "web", [None, "", "new"][n % 3], 0, None) for n in range(20)]
+    added = [*appended, appended[0], (103, "web", "é", 0, "altered"), (0, "web", "Z", 0, "early")]
+    gone = [103, 200, 200, None, 999]
+    removed = frame(spark, [(doc_id,) for doc_id in gone], "doc_id int")
+    revised = manifest.revise(str(tmp_path), dataset(spark, added), removed)
+    rows_now = [row for row in ODD_ROWS if row[0] not in gone] + added
+    assert revised.root == plain_manifest(rows_now)[0]
+    before, now = (Counter(row[2] for row in rows) for rows in (ODD_ROWS, rows_now))
+    rewritten = {"é", "Z", "alone", "en"}
+    expected = [(lang, before[lang], now[lang], lang not in rewritten) for lang in before]
+    assert_rows(revised.growth_since(manifest), expected)
