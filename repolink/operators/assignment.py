@@ -56,11 +56,13 @@ def assign_first_come(
     is_real, is_large = ~F.col("walkover"), F.col("size") > task_rows
     if seen["tied"]:
         entries = _merge_tied(entries, pools.repos.where("shares_path"))
-    contests = _summarize(entries)
+    contests, n_large = _summarize(entries), 0
+    if seen["all"] > task_rows:
+        contests, n_large = materialize_counted(contests, "contests", is_real & is_large)
     small, large = contests.where(is_real & ~is_large), contests.where(is_real & is_large)
 
     assigned = [_walkovers(contests), _play(semi_join(entries, small, "contest"))]
-    if seen["all"] > task_rows and not large.isEmpty():
+    if n_large:
         assigned.append(_play_in_chunks(semi_join(entries, large, "contest"), task_rows))
     return union_all(assigned).select(*_RESULT)
 

@@ -20,7 +20,14 @@ from repolink.operators.links import (
 )
 from repolink.operators.pools import pool_candidates
 from repolink.plans.links import link_faults
-from repolink.scaling import anti_join, materialize, semi_join, skew_join, union_all
+from repolink.scaling import (
+    anti_join,
+    materialize,
+    materialize_counted,
+    semi_join,
+    skew_join,
+    union_all,
+)
 from repolink.settings import SyncSettings
 from repolink.sinks.tables import AppendTable
 from repolink.sources.snapshot import Snapshot
@@ -132,7 +139,8 @@ def _attach_in_order(repos: DataFrame, grants: DataFrame) -> DataFrame:
         attached = materialize(assigned.select("repo_id", "project_id", true_path), "attached")
         holders = attached.groupBy("path").agg(F.min("repo_id"), F.count("*"))
         doubled = holders.toDF("path", "first_id", "n_repos").where(F.col("n_repos") > 1)
-        if doubled.isEmpty():
+        doubled, n_doubled = materialize_counted(doubled, "doubled")
+        if not n_doubled:
             return attached
         stays = F.isnull("first_id") | (F.col("repo_id") <= F.col("first_id"))
         rivals = skew_join(repos, doubled, "path", "left").where(stays)
