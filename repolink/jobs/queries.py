@@ -16,7 +16,7 @@ from repolink.jobs.workspace import Run
 from repolink.operators.forges import HashedForge, NamedForge
 from repolink.plans.docs import build_orders
 from repolink.plans.publishing import build_results
-from repolink.scaling import materialize, scratch_path, skew_join
+from repolink.scaling import materialize, scratch_path, skew_join, with_match_flag
 from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sinks.doc_root import Compaction
 from repolink.sinks.editions import ServingFolder
@@ -92,6 +92,23 @@ def compact_doc_root(spark: SparkSession, folder: str, docs: DocSettings = TRIAL
     return files.select("path", "content", "moved")
 
 
+def restore_purged_docs(
+    spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS
+) -> DataFrame:
+    """The stored root after a refresh whose purges are then undone, while its new sites stay.
+
+    Every file is read back, with whether the root's history shows its entry as ``restored``.
+    """
+    run, snapshot = Run.trial(spark), Snapshot(spark, folder)
+    root = run.workspace.docs
+    first = root.take_in("before", snapshot).number
+    second = DocRefresh(run, run.carry_over(snapshot), docs).finish().number
+    purged = root.history(since=first).where(F.col("change") == "removed")
+    files = with_entry(root.restore("undo", first, purged, docs.max_purge_fraction).doc_files)
+    flagged = with_match_flag(files, root.history(since=second), "identifier", "restored")
+    return flagged.select("path", "content", "restored")
+
+
 def prepare_docs(spark: SparkSession, folder: str, docs: DocSettings = TRIAL_DOCS) -> DataFrame:
     """The transcoded and edited work tree of every project that is due for a build."""
     refresh = _refresh(spark, folder, docs)

@@ -9,6 +9,7 @@ one, and a run is refused if another has committed since it began.
 
 Replaced copies stay in their parts. A *compaction* moves what is still live out of the thinnest and
 smallest parts, so that neither the dead share nor the number of parts grows with the nights.
+Until its part is retired, a replaced or purged copy can be found in the *history* and restored.
 """
 
 import math
@@ -21,8 +22,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolink.errors import InvalidInput, InvalidSetting
-from repolink.scaling import anti_join, materialize, sparse_anti_join, sparse_semi_join, union_all
+from repolink.errors import InvalidInput, InvalidSetting, refuse_above
+from repolink.scaling import (
+    anti_join,
+    materialize,
+    materialize_measured,
+    semi_join,
+    sparse_anti_join,
+    sparse_semi_join,
+    union_all,
+)
 from repolink.sinks.commit_log import CommitLog
 from repolink.sinks.tables import BucketedTable, VersionedTable
 from repolink.sources.published import PUBLISHED, summarize_entries, with_entry
@@ -147,6 +156,7 @@ class DocRoot:
         changed: DataFrame,
         files: Callable[[], DataFrame],
         n_entries: int,
+        originals: DataFrame | None = None,
     ) -> RootVersion:
         """Store the version that follows ``parent``, unless it exists under this label.
 
@@ -155,9 +165,11 @@ class DocRoot:
             changed: The ``identifier`` of each entry that changes or goes.
             files: Gives the path and content of all that those entries hold from now on.
             n_entries: About how many entries are written, which sets the number of buckets.
+            originals: If the files are copies, the identifier and ``digest`` of each entry copied.
 
         Raises:
             CommitConflict: Another run has committed first. The root stays as that one left it.
+            InvalidInput: A copy lacks its original's digest, because stored files are damaged.
         """
         n_buckets = min(math.ceil(max(n_entries, 1) / self._bucket_entries), _MAX_BUCKETS)
         bucket = F.pmod(F.xxhash64("identifier"), F.lit(n_buckets)).cast("int")
@@ -181,6 +193,9 @@ class DocRoot:
 
         self.check_turn(label, parent)
         index = self._entries.commit(label, new_index)
+        if originals is not None:
+            if lost := anti_join(originals, index, ["identifier", "digest"]).first():
+                raise InvalidInput(f"the stored files of {lost.identifier!r} are damaged")
         return RootVersion(self._commits.append(label, parent), label, index, self._files)
 
     def take_in(self, run_id: str, snapshot: Snapshot) -> RootVersion:
@@ -198,6 +213,7 @@ class DocRoot:
 
         Raises:
             CommitConflict: Another run has committed since this one began.
+            InvalidInput: An entry that is to move no longer matches its digest.
         """
         before = self.version(self.begin(run_id))
         if before is None:
@@ -211,9 +227,71 @@ class DocRoot:
                 moving,
                 lambda: before.files_of(moving),
                 sum(use.live_entries for use in emptied),
+                originals=moving,
             )
         return emptied
 
+    def history(self, since: int = 0) -> DataFrame:
+        """What each version after ``since`` did to each entry. Only their indexes are read.
+
+        Returns:
+            The ``version``, the ``identifier``, its ``change`` (``added``, ``changed`` or
+            ``removed``), and its ``previous_tag`` and ``tag``. Moving an entry is no change.
+        """
+        head = self._commits.head()
+        if not 0 <= since <= head or not head:
+            raise InvalidInput(f"{self._folder} has no version {since}")
+        indexes = [self._index(number) for number in range(since, head + 1)]
+        return _changes_between(indexes).select(
+            (since + F.col("step")).alias("version"), "identifier", "change", "previous_tag", "tag"
+        )
+
+    def restore(
+        self, run_id: str, number: int, entries: DataFrame | None, max_purge_fraction: float
+    ) -> RootVersion:
+        """Commit a version in which some entries are again what they were in an earlier one.
+
+        This undoes a mistaken purge, with the hand-made files that no build brings back. A chosen
+        entry that the earlier version lacked goes. Only the buckets of entries that differ are
+        opened, and their files are copied, so parts that a compaction gave up stay free to retire.
+        A stopped run can be repeated, but a second restore needs a run id of its own.
+
+        Args:
+            entries: Their ``identifier`` values, which may repeat or be unknown. None means all.
+
+        Raises:
+            InvalidInput: There is no such version, or the files needed are retired or damaged.
+            RunRefused: Too large a share of the current entries would go.
+            CommitConflict: Another run has committed since this one began.
+        """
+        source, before = self.version(number), self.version(self.begin(run_id))
+        if source is None or before is None:
+            raise InvalidInput(f"{self._folder} had no version {number} when {run_id} began")
+        changes = _changes_between([before.doc_entries, source.doc_entries])
+        if entries is not None:
+            changes = semi_join(changes, entries, "identifier")
+        changes, counts = materialize_measured(
+            changes,
+            "changes",
+            copied=F.count("digest"),
+            gone=F.count_if(F.isnull("digest")),
+            # In the label, this keeps another choice under the same run id from passing as done.
+            choice=F.hex(F.coalesce(F.bit_xor(F.xxhash64("identifier", "digest")), F.lit(0))),
+        )
+        if counts["gone"]:
+            n_entries = before.doc_entries.count()
+            refuse_above(max_purge_fraction, counts["gone"], n_entries, "the restore")
+        originals = changes.dropna(subset="digest")
+        return self.commit(
+            f"{run_id}.restore-{counts['choice']}",
+            before.number,
+            Snapshot(self._spark, self._folder, before),
+            changes,
+            lambda: source.files_of(originals),
+            counts["copied"],
+            originals,
+        )
+
     def version(self, number: int) -> RootVersion | None:
         """A committed version, or None."""
         if label := self._commits.label(number):
@@ -223,3 +301,26 @@ class DocRoot:
     def latest(self) -> RootVersion | None:
         """The current version, or None."""
         return self.version(self._commits.head())
+
+    def _index(self, number: int) -> DataFrame:
+        return self._entries.read([self._commits.label(number)] if number else [])
+
+
+def _changes_between(indexes: Sequence[DataFrame]) -> DataFrame:
+    """The entries that differ at each ``step`` from one index to the next, counted from 1.
+
+    A row is the new state of one step and the old state of the next, so one shuffle serves all.
+    """
+    step, old, new = F.col("step"), F.col("old"), F.col("new")
+    state, is_new = F.struct("digest", "tag"), step == F.col("place")
+    states = union_all(index.withColumn("place", F.lit(n)) for n, index in enumerate(indexes))
+    pairs = (
+        states.withColumn("step", F.explode(F.array("place", F.col("place") + 1)))
+        .where(step.between(1, len(indexes) - 1))
+        .groupBy(step, "identifier")
+        .agg(F.max(F.when(~is_new, state)).alias("old"), F.max(F.when(is_new, state)).alias("new"))
+    )
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return pairs.where(~old["digest"].eqNullSafe(new["digest"])).select(
+        step, "identifier", change.alias("change"), old["tag"].alias("previous_tag"), "new.*"
+    )
