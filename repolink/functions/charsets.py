@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from repolink.errors import InvalidSetting
+
 UTF_8 = "utf-8"
 UNKNOWN = "unknown"
 
@@ -47,6 +49,14 @@ def decode_as(content: Column, encoding: Column, charsets: Sequence[str]) -> Col
     return text
 
 
+def upper_half(charset: str) -> list[str | None]:
+    """The characters of a single-byte charset's bytes from 128 on; None where it defines none."""
+    table = _single_byte_table(charset)
+    if table is None:
+        raise InvalidSetting(f"{charset} is no single-byte charset")
+    return [None if letter == "\N{REPLACEMENT CHARACTER}" else letter for letter in table[128:]]
+
+
 def _is_decodable(content: Column, charset: str) -> Column:
     table = _single_byte_table(charset)
     if table is None:

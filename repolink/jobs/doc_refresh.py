@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from repolink.errors import refuse_above
 from repolink.folders import Folder, qualified
+from repolink.jobs.training import learn_letters
 from repolink.jobs.workspace import Run
 from repolink.operators.files import TREE, conversion_problem, narrow_wide_files
 from repolink.operators.rules import check_rules
@@ -118,8 +119,8 @@ class DocRefresh:
         self._docs.check_turn(self.run.label(audit.DOCS_JOB), self._parent)
         self._check_purges(self._plan.values[PURGE])
         logger.info("run %s, documentation: %s", self.run.id, self._plan.values)
-        # Both of the next steps need the orders, which must not be stored by two threads.
-        _ = self.orders
+        # Both of the next steps need these, whose tables must not be stored by two threads.
+        _ = self.orders, self._sources
         steps = [lambda: self._results, lambda: self.manifest_orders]
         (results, counts), _ = side_by_side(self.snapshot.spark, steps)
 
@@ -265,9 +266,12 @@ class DocRefresh:
             nested=F.count_if(succeeded & publishing.is_nested()),
         )
 
-    @property
+    @cached_property
     def _sources(self) -> DataFrame:
-        return narrow_wide_files(self.files) if self.settings.decode_wide else self.files
+        files = narrow_wide_files(self.files) if self.settings.decode_wide else self.files
+        if not self.settings.infer_charsets:
+            return files
+        return learn_letters(self.run, self.files, self.settings.fallback_charsets).recode(files)
 
     @property
     def _changed_entries(self) -> DataFrame:

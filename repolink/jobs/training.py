@@ -1,12 +1,13 @@
 """Train a model, save it and report how it does on held-out data, or apply a saved one."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from repolink.errors import InvalidInput
 from repolink.jobs.workspace import Run, Workspace
-from repolink.learning import charsets, suggestions
+from repolink.learning import charsets, letters, suggestions
 from repolink.operators.files import TREE
 from repolink.operators.forges import HashedForge
 from repolink.scaling import materialize, with_match_flag
@@ -26,6 +27,13 @@ def learn_charsets(run: Run, files: DataFrame) -> DataFrame:
     return converted
 
 
+def learn_letters(run: Run, files: DataFrame, candidates: Sequence[str]) -> letters.LetterModel:
+    """Add the letters of these files to the workspace's counts, and model some charsets on them."""
+    saved, label = run.workspace.table("letter_counts"), run.label("letters")
+    counts = saved.commit(label, lambda: letters.count_letters(files, saved.latest()))
+    return letters.LetterModel(counts, candidates)
+
+
 def learn_suggestions(run: Run, forge: HashedForge) -> DataFrame:
     """Suggest a project for every repository with a model trained on the existing links."""
     forge.snapshot.require("repo_links", *forge.tables)

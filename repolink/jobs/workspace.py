@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from repolink.errors import CommitConflict, InvalidSetting
 from repolink.folders import Folder
-from repolink.learning import charsets, suggestions
+from repolink.learning import charsets, letters, suggestions
 from repolink.plans.audit import LOG
 from repolink.plans.docs import BUILD_ORDERS, DOC_PLAN, MANIFEST_ORDERS
 from repolink.plans.links import LINK_PLAN
@@ -49,6 +49,7 @@ TABLES = {
     "doc_plans": DOC_PLAN,
     "due_files": "root_url string, tag string, origin string, path string, content binary",
     "build_orders": BUILD_ORDERS,
+    "letter_counts": letters.COUNTS,
     "manifest_orders": MANIFEST_ORDERS,
     "work_trees": WORK_TREES,
     "unconverted_files": "root_url string, tag string, path string, problem string",

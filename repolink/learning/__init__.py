@@ -1,5 +1,5 @@
 """Models that learn from existing data what the fixed rules get wrong.
 
-Both are tables of counts. They are trained in one aggregation, come out the same on any cluster,
+All are tables of counts. They are trained in one aggregation, come out the same on any cluster,
 and are saved and read like any other table.
 """

@@ -1,19 +1,38 @@
 """Ready-made training runs over a snapshot folder. Models are saved in a scratch workspace."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from repolink.jobs.training import learn_charsets, learn_suggestions
+from repolink.jobs.training import learn_charsets, learn_letters, learn_suggestions
 from repolink.jobs.workspace import Run
+from repolink.learning.charsets import CHARSETS
+from repolink.operators.files import TREE, conversion_problem
 from repolink.operators.forges import HashedForge
-from repolink.settings import STANDARD_SYNC, SyncSettings
+from repolink.settings import STANDARD_DOCS, STANDARD_SYNC, DocSettings, SyncSettings
 from repolink.sources.snapshot import Snapshot
 
+_CYRILLIC = replace(STANDARD_DOCS, fallback_charsets=CHARSETS)
+
 
 def detect_file_charsets(spark: SparkSession, folder: str) -> DataFrame:
     """Every legacy Cyrillic source file, with its learned charset and its text."""
     return learn_charsets(Run.trial(spark), Snapshot(spark, folder)["repo_files"]).drop("label")
 
 
+def transcode_any_encoding(
+    spark: SparkSession, folder: str, docs: DocSettings = _CYRILLIC
+) -> DataFrame:
+    """Every visible source file as text, from UTF-8, UTF-16, UTF-32 or the likeliest fallback.
+
+    No label is used. A file that can't be converted has a ``problem`` instead of a text.
+    """
+    files = Snapshot(spark, folder)["repo_files"]
+    converted = learn_letters(Run.trial(spark), files, docs.fallback_charsets).transcode(files)
+    problem = conversion_problem().alias("problem")
+    return converted.select(*TREE, "path", "encoding", "text", problem)
+
+
 def suggest_repo_projects(
     spark: SparkSession, folder: str, sync: SyncSettings = STANDARD_SYNC
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from repolink.errors import InvalidSetting
+from repolink.functions.charsets import upper_half
 from repolink.operators.doc_text import SITE_SETTINGS, STANDARD_DELETIONS, STANDARD_RULES
 from repolink.operators.rules import BlockDeletion, Edit
 
@@ -60,6 +61,8 @@ class DocSettings:
         overrides: The values that replace those of the same keys in each tool config.
         block_deletions: The blocks that are deleted after those edits.
         decode_wide: Convert UTF-16 and UTF-32 sources too, which otherwise count as binary.
+        infer_charsets: Choose among the fallback charsets by the letters that UTF-8 sources use,
+            not by their order. They must then all be single-byte charsets.
     """
 
     module: str
@@ -70,6 +73,7 @@ class DocSettings:
     overrides: Mapping[str, str] = field(default_factory=SITE_SETTINGS.copy)
     block_deletions: tuple[BlockDeletion, ...] = STANDARD_DELETIONS
     decode_wide: bool = False
+    infer_charsets: bool = False
 
     def __post_init__(self) -> None:
         _check_share("max_purge_fraction", self.max_purge_fraction)
@@ -78,6 +82,8 @@ class DocSettings:
                 codecs.lookup(charset)
             except LookupError:
                 raise InvalidSetting(f"unknown charset {charset!r}") from None
+            if self.infer_charsets:
+                upper_half(charset)
 
     @property
     def script(self) -> tuple[Edit, ...]:
