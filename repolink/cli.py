@@ -99,6 +99,7 @@ DOCS = {
     "--rules": dict(type=rule_file, help="a JSON file of edits, in place of the standard ones"),
     "--block-deletions": dict(type=rule_file, help="the same for the blocks deleted after those"),
     "--decode-wide": dict(action="store_true", help="convert UTF-16 and UTF-32 sources too"),
+    "--infer-charsets": dict(action="store_true", help="pick each file's likeliest fallback"),
     "--overrides": dict(type=override_file, help="a JSON file of further tool settings"),
 }
 REQUIRED_SITES = {"--sites": dict(required=True, help="the serving folder")}
@@ -261,6 +262,37 @@ def compact_docs(spark: SparkSession, args: Namespace) -> None:
         print(f"{use.part}: moved {use.live_files} of {use.stored_files} files")
 
 
+@command(
+    DOC_ROOT
+    | RESULT
+    | {"--since": dict(type=int, default=0, help="leave out this version and those before it")}
+)
+def list_history(spark: SparkSession, args: Namespace) -> None:
+    """Show or store which entries each version of the root added, changed or removed."""
+    _deliver(DocRoot(spark, args.doc_root).history(args.since), args)
+
+
+@command(
+    DOC_ROOT
+    | WORKSPACE
+    | RUN_ID
+    | SITES
+    | {
+        "--version": dict(required=True, type=int, help="the version of the root to restore from"),
+        "--entry": dict(action="append", help="restore only this entry; may be repeated"),
+        "--max-purge-fraction": DOCS["--max-purge-fraction"],
+    }
+)
+def restore_docs(spark: SparkSession, args: Namespace) -> None:
+    """Bring back the entries of an earlier version of the root, or some of them."""
+    run = Run(Workspace(spark, args.workspace, args.doc_root), args.run_id)
+    root, limit = run.workspace.docs, _settings(STANDARD_DOCS, args).max_purge_fraction
+    entries = args.entry and spark.createDataFrame(zip(args.entry), "identifier string")
+    print(f"version {root.restore(run.id, args.version, entries, limit).number} is stored")
+    if args.sites:
+        print(f"edition {ServingFolder(spark, args.sites).publish(root, limit)} is being served")
+
+
 @command(
     ON_CURRENT_ROOT
     | RESULT
