@@ -12,7 +12,7 @@ import io
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 from typing import IO, NamedTuple
 from zipfile import BadZipFile
 
@@ -142,16 +142,15 @@ def scan_files(locations: DataFrame) -> DataFrame:
     return files.select(*locations.drop("location").columns, _path(), "content")
 
 
-def walk_location(location: str) -> Iterator[dict]:
-    """Within a task, each file at a qualified location with its ``path``, in a fixed order."""
-    folders = [b""]
-    while folders:
-        entries = _entries(location, folders.pop())
-        for entry in entries if location.endswith(".zip") else sorted(entries):
-            if entry.is_folder:
-                folders.append(entry.name)
-            else:
-                yield entry._asdict() | {"path": entry.name.decode(errors="replace")}
+def walk_location(location: str, reader: int = 0, n_readers: int = 1) -> Iterator[dict]:
+    """Within a task, one reader's share of the files at a qualified location, with their ``path``.
+
+    Each file falls to exactly one reader. Of an archive's long directory, a reader lists only the
+    stretches that hold its own files.
+    """
+    walk = _walk_archive if location.endswith(".zip") else _walk_folder
+    for entry in walk(location, reader, n_readers):
+        yield entry._asdict() | {"path": entry.name.decode(errors="replace")}
 
 
 def read_location(location: str, rows: Iterator[dict]) -> Iterator[dict]:
@@ -228,6 +227,29 @@ def _read_files(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(read_partition, schema)
 
 
+def _walk_archive(location: str, reader: int, n_readers: int) -> Iterator[_Entry]:
+    with _open_archive(location) as archive:
+        stretches = divide_directory(archive, _DIRECTORY_BYTES_PER_TASK)
+        turns = range(max(len(stretches), n_readers))
+        for turn in turns[reader::n_readers]:
+            # Readers that outnumber the stretches divide the files of each.
+            first, number = divmod(turn, len(stretches))
+            n_sharing = len(turns[number :: len(stretches)])
+            members = islice(list_members(archive, stretches[number]), first, None, n_sharing)
+            yield from (_Entry(name, member.size, member=member) for name, member in members)
+
+
+def _walk_folder(location: str, reader: int, n_readers: int) -> Iterator[_Entry]:
+    def all_files() -> Iterator[_Entry]:
+        folders = [b""]
+        while folders:
+            entries = sorted(_entries(location, folders.pop()))
+            folders += [entry.name for entry in entries if entry.is_folder]
+            yield from (entry for entry in entries if not entry.is_folder)
+
+    return islice(all_files(), reader, None, n_readers)
+
+
 def _children(folder: dict, stretch_bytes: int) -> Iterator[_Entry]:
     """``_entries``, but of an archive's directory only one stretch, and the others as folders."""
     if not folder["location"].endswith(".zip"):

@@ -8,7 +8,7 @@ holds for comparisons, lists, prefixes, suffixes and substrings, and for their n
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched, islice
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -149,7 +149,7 @@ class _TreeReader(DataSourceReader):
         for turn in range(share.number, len(trees) * n_readers, share.n_shares):
             (tree,) = trees.slice(turn // n_readers, 1).to_pylist()
             location = self._qualified(tree["location"])
-            own = islice(self._wanted_files(location), turn % n_readers, None, n_readers)
+            own = self._wanted_files(storage.walk_location(location, turn % n_readers, n_readers))
             yield from storage.read_location(location, (tree | file for file in own))
 
     def _qualified(self, location: str) -> str:
@@ -157,8 +157,8 @@ class _TreeReader(DataSourceReader):
             return location
         return (self._top if location.startswith("/") else self._home) + location
 
-    def _wanted_files(self, location: str) -> Iterator[dict]:
-        for files in batched(storage.walk_location(location), 10_000):
+    def _wanted_files(self, listed: Iterator[dict]) -> Iterator[dict]:
+        for files in batched(listed, 10_000):
             paths = pa.table({"path": [file["path"] for file in files], "at": range(len(files))})
             yield from (files[at] for at in paths.filter(self._is_wanted_path)["at"].to_pylist())
 

@@ -1,5 +1,6 @@
 """Reading only some of the release trees on storage."""
 
+from unittest.mock import patch
 from zipfile import ZipFile
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS
 from repolink.jobs.workspace import Run
+from repolink.sources import storage
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.storage import scan_files
 from repolink.sources.tree_source import read_trees
@@ -74,3 +76,18 @@ def test_a_refresh_reads_only_the_due_trees(make_snapshot, workspace, locations)
     site = [("a/html/index.html", b"page"), ("a/html/_a b.css", b"")]
     assert_rows(root, [("a/tag", b"2.0.0\n"), *site])
     assert workspace.table("due_files").latest().count() == 8
+
+
+@pytest.mark.parametrize("n_readers", [1, 3, 8, 30])
+def test_readers_divide_an_archives_directory(tmp_path, monkeypatch, n_readers):
+    names = [f"{number:0200d}" for number in range(4000)]
+    with ZipFile(tmp_path / "tree.zip", "w") as archive:
+        for name in names:
+            archive.writestr(name, b"")
+    monkeypatch.setattr(storage, "_DIRECTORY_BYTES_PER_TASK", 100_000)
+    location = f"file:{tmp_path}/tree.zip"
+    with patch.object(storage, "list_members", wraps=storage.list_members) as listing:
+        shares = [list(storage.walk_location(location, n, n_readers)) for n in range(n_readers)]
+    assert all(shares) and sorted(file["path"] for share in shares for file in share) == names
+    stretches = {call.args[1] for call in listing.call_args_list}
+    assert len(stretches) == 4 and listing.call_count == max(4, n_readers)
