@@ -11,7 +11,7 @@ unfilled sequence is shuffled, and steps are formed from one short row per seque
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, batched, pairwise
 from typing import NamedTuple
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from repolink.errors import InvalidSetting
-from repolink.llm.documents import once_per_worker, readable_text, text_slices
+from repolink.errors import InvalidInput, InvalidSetting
+from repolink.llm.documents import bounds_of, once_per_worker, readable_text, text_slices
 from repolink.llm.token_files import cached_tokenizer
-from repolink.scaling import materialize, with_position
+from repolink.scaling import materialize, ship_package, with_position
 
 _ID_BYTES = 4
 _PLACE = dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64())
@@ -74,6 +74,9 @@ class Piece(NamedTuple):
         return Piece(self.doc_id, self.start + first, self.doc_tokens, self.ids[first:stop])
 
 
+_PieceReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]]
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: bytes, end_id: int, tiers: Tiers = Tiers()
 ) -> DataFrame:
@@ -98,30 +101,29 @@ def pack_documents(
         for batch in text_slices(batches):
             ids, bounds = encoder().encode(batch["text"].cast(pa.binary()).to_pylist())
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
-            extents = pairwise((bounds + np.arange(len(bounds))).tolist())
-            for doc_id, (first, stop) in zip(batch["doc_id"].to_pylist(), extents):
-                yield Piece(doc_id, 0, stop - first, ended[first:stop])
+            yield from _whole_documents(batch["doc_id"], ended, bounds + np.arange(len(bounds)))
 
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield Piece(**row | {"ids": np.frombuffer(row["ids"], "<u4")})
+    return _pack(docs.select(F.col("doc_id").cast("bigint"), readable_text()), encoded, tiers)
 
-    def packed(rows: DataFrame, pieces_of, turn: int) -> DataFrame:
-        sequences = rows.mapInArrow(
-            lambda batches: _to_batches(pack_stream(pieces_of(batches), tiers), tiers.windows),
-            from_arrow_schema(_SEQUENCE),
-        )
-        # Stored before anything refers to them, the numbers outlast a lost executor.
-        number = (2 * F.monotonically_increasing_id() + turn).alias("sequence_id")
-        return materialize(sequences.select(number, "*"), "sequences")
 
-    in_place = packed(docs.select(F.col("doc_id").cast("bigint"), readable_text()), encoded, 0)
-    is_full = F.col("n_tokens") == F.col("window")
-    n_left = in_place.where(~is_full).agg(F.sum("n_tokens")).first()[0] or 1
-    leftovers = list_pieces(in_place.where(~is_full))
-    pools = leftovers.repartition(math.ceil(n_left / tiers.pool_tokens), "sequence_id")
-    return in_place.where(is_full).union(packed(pools.select(*Piece._fields), unpacked, 1))
+def pack_ids(docs: DataFrame, tiers: Tiers = Tiers()) -> DataFrame:
+    """``pack_documents`` for rows that any tokenizer has encoded, with an integer array ``ids``.
+
+    Nothing is appended, so a null or empty array gives no piece. Arrays of any length are packed
+    whole, as are repeated rows. An id that is null, negative or beyond 32 bits stops the job.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        for batch in batches:
+            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
+            if (ids >> 32).any():
+                raise InvalidInput("a token id is null, negative or beyond 32 bits")
+            bounds = bounds_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
+            yield from _whole_documents(batch["doc_id"], ids.astype("<u4"), bounds)
+
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<bigint>"))
+    return _pack(rows, listed, tiers)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
@@ -153,6 +155,32 @@ def balance_steps(sequences: DataFrame, tiers: Tiers = Tiers()) -> DataFrame:
     )
 
 
+def tier_usage(sequences: DataFrame, tiers: Tiers = Tiers()) -> DataFrame:
+    """What each used ``window`` costs in padding, cuts and waiting, to compare choices of tiers.
+
+    Returns:
+        Its ``n_steps``, ``n_sequences``, ``n_tokens`` and ``n_padding``; ``n_cuts``, the pieces
+        that don't begin their document; and ``idle_share``, the share of the devices' attention
+        time that goes to waiting for the slowest of each step. No ids are read.
+    """
+    n_cuts = F.size(F.filter(F.col("pieces.start"), lambda start: start > 0))
+    sums = {
+        "n_sequences": F.lit(1),
+        "n_tokens": F.col("n_tokens"),
+        "n_padding": F.col("window") - F.col("n_tokens"),
+        "n_cuts": n_cuts,
+        "cost": F.col("cost"),
+    }
+    totals = [F.sum(name).alias(name) for name in sums]
+    sizes = sequences.withColumns(sums).select("sequence_id", *sums)
+    placed = sizes.join(balance_steps(sequences, tiers), "sequence_id")
+    loads = placed.groupBy("window", "step", "device").agg(*totals)
+    steps = loads.groupBy("window", "step").agg(*totals, F.max("cost").alias("slowest"))
+    idle_share = (1 - F.sum("cost") / F.sum("slowest") / tiers.devices).alias("idle_share")
+    by_tier = steps.groupBy("window").agg(F.count("*").alias("n_steps"), *totals, idle_share)
+    return by_tier.drop("cost")
+
+
 def epoch_batches(
     sequences: DataFrame, pad_id: int, tiers: Tiers = Tiers(), seed: int = 0
 ) -> DataFrame:
@@ -251,6 +279,34 @@ class _Pool:
         return sequence
 
 
+def _whole_documents(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> Iterator[Piece]:
+    for doc_id, (first, stop) in zip(doc_ids.to_pylist(), pairwise(bounds.tolist())):
+        yield Piece(doc_id, 0, stop - first, ids[first:stop])
+
+
+def _pack(docs: DataFrame, documents_of: _PieceReader, tiers: Tiers) -> DataFrame:
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield Piece(**row | {"ids": np.frombuffer(row["ids"], "<u4")})
+
+    def packed(rows: DataFrame, pieces_of: _PieceReader, turn: int) -> DataFrame:
+        sequences = rows.mapInArrow(
+            lambda batches: _to_batches(pack_stream(pieces_of(batches), tiers), tiers.windows),
+            from_arrow_schema(_SEQUENCE),
+        )
+        # Stored before anything refers to them, the numbers outlast a lost executor.
+        number = (2 * F.monotonically_increasing_id() + turn).alias("sequence_id")
+        return materialize(sequences.select(number, "*"), "sequences")
+
+    in_place = packed(docs, documents_of, 0)
+    is_full = F.col("n_tokens") == F.col("window")
+    n_left = in_place.where(~is_full).agg(F.sum("n_tokens")).first()[0] or 1
+    leftovers = list_pieces(in_place.where(~is_full))
+    pools = leftovers.repartition(math.ceil(n_left / tiers.pool_tokens), "sequence_id")
+    return in_place.where(is_full).union(packed(pools.select(*Piece._fields), unpacked, 1))
+
+
 def _to_batches(
     sequences: Iterator[list[Piece]], windows: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:

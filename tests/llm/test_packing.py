@@ -6,13 +6,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from repolink.errors import InvalidSetting
 from repolink.llm import packing, queries
 from repolink.llm.packing import Piece, Tiers
+from repolink.llm.pieces import encode_pieces
 from tests.llm.rows import ODD_DOCUMENTS, documents
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 
 def packed(lengths, tiers):
@@ -141,3 +144,42 @@ def test_an_epoch_mixes_whole_steps_of_padded_sequences(spark, byte_tokenizer):
     windows = [step[0][0] for step in first]
     assert windows == [step[-1][0] for step in first]
     assert set(windows[: len(windows) // 2]) == set(windows[len(windows) // 2 :]) == {8, 32}
+
+
+def placed_ids(sequences):
+    return Counter(
+        (piece.doc_id, place, int(number))
+        for piece in packing.list_pieces(sequences).collect()
+        for place, number in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
+    )
+
+
+def listed_ids(rows):
+    return Counter((doc_id, *placed) for doc_id, ids in rows for placed in enumerate(ids or []))
+
+
+def test_the_ids_of_another_tokenizer_are_packed(spark, piece_model):
+    encoded = encode_pieces(documents(spark, ODD_DOCUMENTS), piece_model)
+    sequences = packing.pack_ids(encoded.repartition(3), Tiers((8, 64)))
+    library = SentencePieceProcessor(model_proto=piece_model)
+    expected = [(n, library.encode(text or "", add_eos=True)) for n, text in ODD_DOCUMENTS]
+    assert placed_ids(sequences) == listed_ids(expected)
+    assert sequences.where("n_tokens < window").count() <= 1
+
+
+def test_missing_arrays_give_no_piece_and_an_invalid_id_stops_the_job(spark):
+    schema = "doc_id bigint, ids array<bigint>"
+    rows = [(1, None), (2, []), (3, [0, 2**32 - 1]), (None, None), (None, [7])]
+    assert placed_ids(packing.pack_ids(frame(spark, rows, schema))) == listed_ids(rows)
+    assert packing.pack_ids(frame(spark, [], schema)).isEmpty()
+    for invalid in (None, -1, 2**32):
+        with pytest.raises(PythonException, match="beyond 32 bits"):
+            packing.pack_ids(frame(spark, [(1, [5, invalid])], schema))
+
+
+def test_usage_counts_padding_cuts_and_waiting(spark):
+    tiers = Tiers((4, 8), devices=2)
+    docs = frame(spark, [(1, [1] * 14), (2, [2] * 2), (3, [3] * 3)], "doc_id int, ids array<int>")
+    usage = packing.tier_usage(packing.pack_ids(docs.coalesce(1), tiers), tiers)
+    # The long windows hold 8 and 6 + 2 ids, and the short one leaves a device without work.
+    assert_rows(usage, [(8, 1, 2, 16, 0, 1, 1 - (64 + 40) / 128), (4, 1, 1, 3, 1, 0, 0.5)])
