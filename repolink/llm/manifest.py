@@ -33,6 +33,24 @@ def leaf_digest(fields: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat(*(F.coalesce(value, F.lit("-")) for value in framed)), 256))
 
 
+def check_proofs(rows: DataFrame, root: str, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
+    """Add ``verified``: whether each row's own ``proof`` leads from its fields to a trusted root.
+
+    This needs no manifest and no shuffle, and a repeated row is checked each time. The proofs may
+    come from anyone, so a null one fails, as does a step with anything but one digest or none.
+    Otherwise, a recorded text that quotes a forged row's digest could pose as that row's parent.
+    """
+
+    def is_well_formed(step: Column) -> Column:
+        sibling = F.coalesce(step["left"], step["right"], F.lit(""))
+        is_one_sided = step["left"].isNull() | step["right"].isNull()
+        return is_one_sided & sibling.rlike(r"\A([0-9a-f]{64})?\z")
+
+    proof = F.col("proof")
+    holds = F.forall(proof, is_well_formed) & (fold(in_hex(leaf_digest(fields)), proof) == root)
+    return rows.withColumn("verified", F.coalesce(holds, F.lit(False)))
+
+
 class Manifest:
     """A stored manifest.
 
@@ -79,6 +97,18 @@ class Manifest:
             "doc_id", "leaf", "subroot", "proof", "folded_root", "verified", "copies"
         )
 
+    def with_proofs(self, docs: DataFrame) -> DataFrame:
+        """An excerpt to hand on: the same rows, each with the ``proof`` for ``check_proofs``.
+
+        A row that isn't recorded as it is gets null. Repeated rows stay, and share one proof.
+        """
+        verified = self.verify(docs).where("verified")
+        proofs = verified.select("leaf", "proof").dropDuplicates(["leaf"])
+        leaf = in_hex(leaf_digest(self.fields)).alias("leaf")
+        both = skew_join(docs.select(F.struct("*").alias("row"), leaf), proofs, "leaf", "left")
+        proved = F.col("row").withField("proof", F.col("proof"))
+        return both.select(proved.alias("row")).select("row.*")
+
     def differences(self, docs: DataFrame) -> DataFrame:
         """Where a whole copy departs from the recorded leaves; no row means that it is exact.
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from repolink.errors import InvalidInput
-from repolink.llm.manifest import Manifest, write_manifest
+from repolink.llm.manifest import Manifest, check_proofs, write_manifest
 from repolink.llm.postorder_log import PostorderLog
 from tests.llm.plain_versions import (
     digest,
@@ -14,7 +14,7 @@ from tests.llm.plain_versions import (
     plain_proof,
 )
 from tests.llm.rows import ODD_DOCUMENTS, with_clashes
-from tests.support import assert_rows, frame, stopping_at
+from tests.support import assert_rows, frame, plan_of, stopping_at
 
 LANGS = [None, "", "en", "é", "\U0001f642", "～", "Z"]
 ODD_ROWS = [
@@ -127,3 +127,30 @@ def test_a_revision_equals_a_plain_tree_and_shows_which_groups_only_grew(spark,
     rewritten = {"é", "Z", "alone", "en"}
     expected = [(lang, before[lang], now[lang], lang not in rewritten) for lang in before]
     assert_rows(revised.growth_since(manifest), expected)
+
+
+def test_an_excerpt_is_checked_with_nothing_but_the_root(spark, manifest, tmp_path):
+    altered = (200, "book", "alone", -1, "changed")
+    excerpt = dataset(spark, [*ODD_ROWS[:20], altered]).selectExpr("*", "1 proof", "1 leaf")
+    manifest.with_proofs(excerpt).write.parquet(str(tmp_path / "excerpt"))
+    received = spark.read.parquet(str(tmp_path / "excerpt"))
+    assert received.columns == excerpt.columns
+
+    checked = check_proofs(received, manifest.root)
+    expected = [*((row[0], True, "own") for row in ODD_ROWS[:20]), (200, False, "own")]
+    assert_rows(checked, expected, "doc_id", "verified", "a.b")
+    assert "Exchange" not in plan_of(checked)
+    assert check_proofs(received, digest("another root")).where("verified").isEmpty()
+    tampered = received.withColumn("doc_id", received.n_chars + 1000).dropna(subset="doc_id")
+    assert check_proofs(tampered, manifest.root).where("verified").isEmpty()
+    assert check_proofs(received.limit(0), manifest.root).isEmpty()
+
+
+def test_a_text_that_quotes_a_digest_is_no_parent(spark):
+    # The forgery is made up for the test: the only recorded text is the forged row's digest.
+    root, posing = plain_leaf((plain_leaf(("forged",)),)), [("64:", None)]
+    assert plain_fold(plain_leaf(("forged",)), posing) == root
+    rows = [("forged", posing), (plain_leaf(("forged",)), [])]
+    claims = frame(spark, rows, "text string, proof array<struct<left: string, right: string>>")
+    checked = check_proofs(claims, root, ["text"])
+    assert_rows(checked, [("forged", False), (rows[1][0], True)], "text", "verified")
