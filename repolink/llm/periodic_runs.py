@@ -97,6 +97,27 @@ def cut_runs(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
     return docs.withColumn("text", F.coalesce(shortened(readable_text()), "text"))
 
 
+def drop_looping(docs: DataFrame, max_share: float, rule: Repetition = Repetition()) -> DataFrame:
+    """The rows of whose words collapsing would drop at most ``max_share``, with all their columns.
+
+    Null and wordless texts stay, equal texts share their fate, and a long one is judged whole.
+    """
+    if not 0 <= max_share <= 1:
+        raise InvalidSetting("the share lies between 0 and 1")
+
+    @F.arrow_udf("boolean")
+    def stays(texts: pa.Array) -> pa.Array:
+        verdicts = []
+        for part in text_slices([pa.record_batch({"text": texts})], 1 << 20):
+            n_words, _, collapsed = _analyse(part["text"], rule)
+            n_words, n_kept = n_words.to_numpy(), pc.count_substring(collapsed, " ").to_numpy() + 1
+            verdicts += ((n_words - n_kept) / np.maximum(n_words, 1) <= max_share).tolist()
+        return pa.array(verdicts, pa.bool_())
+
+    ship_package(docs.sparkSession)
+    return docs.where(stays(readable_text()))
+
+
 def stable_segments(
     words: np.ndarray, text_numbers: np.ndarray, rule: Repetition
 ) -> Iterator[tuple[int, int]]:

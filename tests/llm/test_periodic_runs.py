@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 
 from repolink.errors import InvalidSetting
-from repolink.llm.periodic_runs import Repetition, cut_runs, find_runs, scan_lags, stable_segments
+from repolink.llm.periodic_runs import (
+    Repetition,
+    cut_runs,
+    drop_looping,
+    find_runs,
+    scan_lags,
+    stable_segments,
+)
 from tests.llm.plain_versions import plain_collapse, plain_runs, words_of
 from tests.llm.rows import LONG_TEXT, ODD_DOCUMENTS, documents
 from tests.support import assert_rows, plan_of
@@ -114,3 +121,19 @@ def test_cutting_leaves_odd_rows_and_other_columns_alone(spark):
     first_period = " ".join(LONG_TEXT.split()[:7919])
     expected = [(n, first_period if text == LONG_TEXT else text) for n, text in ODD_DOCUMENTS]
     assert_rows(cut_runs(documents(spark, ODD_DOCUMENTS)), expected, "doc_id", "text")
+
+
+@pytest.mark.parametrize("max_share", [0, 0.5])
+def test_texts_that_mostly_loop_are_dropped(spark, max_share):
+    def stays(text):
+        n_words, _, collapsed = plain_report(text)
+        return n_words - len(words_of(collapsed)) <= max_share * n_words
+
+    rng = random.Random(7)
+    rows = [(n, " ".join(nested_loops(rng, n % 4))) for n in range(100, 400)]
+    rows += [(10, "a a a a a a b c d e"), *ODD_DOCUMENTS[:-1]]
+    kept = drop_looping(documents(spark, [*rows, (9, LONG_TEXT)]), max_share)
+    expected = [(*row, "own") for row in rows if stays(row[1])]
+    assert_rows(kept, expected, "doc_id", "text", "a.b")
+    assert len(expected) < len(rows) - 20 and "Exchange" not in plan_of(kept)
+    assert drop_looping(documents(spark, []), max_share).isEmpty()
