@@ -30,7 +30,7 @@ from repolink.sinks.editions import ServingFolder
 from repolink.sinks.storage import export_files
 from repolink.sources.databases import Database, JdbcDatabase, SqliteDatabase
 from repolink.sources.snapshot import Snapshot, read_checked
-from repolink.streaming.doc_plan import DocPlan
+from repolink.streaming.doc_plan import DocBacklog, DocPlan
 from repolink.streaming.links import HashedAttach, LinkChecks
 from repolink.streaming.pages import FrontPages
 from repolink.streaming.tags import LiveReleases, ReleaseActivity, ReleaseQueue, TagCatalog
@@ -42,6 +42,7 @@ Options = dict[str, dict]
 STREAMS = {
     "release-queue": (ReleaseQueue, STANDARD_DOCS),
     "doc-plan": (DocPlan, STANDARD_DOCS),
+    "doc-backlog": (DocBacklog, STANDARD_DOCS),
     "live-releases": (LiveReleases,),
     "tag-catalog": (TagCatalog,),
     "release-activity": (ReleaseActivity,),

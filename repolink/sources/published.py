@@ -76,7 +76,7 @@ def entry_files(snapshot: Snapshot, entries: DataFrame) -> DataFrame:
 
 def published_entries(snapshot: Snapshot) -> DataFrame:
     """``PUBLISHED`` for the visible entries."""
-    return _visible(all_entries(snapshot)).select("identifier", "tag", "n_files", "n_bytes")
+    return only_visible(all_entries(snapshot)).select("identifier", "tag", "n_files", "n_bytes")
 
 
 def published_markers(snapshot: Snapshot) -> DataFrame:
@@ -88,13 +88,14 @@ def published_markers(snapshot: Snapshot) -> DataFrame:
         markers = files.where(F.col("path").endswith(f"/{MARKER_FILE}"))
         both = union_all([files.select("identifier"), markers.select("identifier", _marker())])
         entries = both.groupBy("identifier").agg(F.max("tag").alias("tag"))
-    return _visible(entries).select("identifier", "tag")
+    return only_visible(entries).select("identifier", "tag")
+
+
+def only_visible(entries: DataFrame) -> DataFrame:
+    """Without the hidden entries, which no refresh plans to purge."""
+    return entries.where(~F.col("identifier").startswith("."))
 
 
 def _marker() -> Column:
     text = F.rtrim(utf8_text(F.col("content")), F.lit("\n"))
     return F.when(F.col("inner_path") == MARKER_FILE, text).alias("tag")
-
-
-def _visible(entries: DataFrame) -> DataFrame:
-    return entries.where(~F.col("identifier").startswith("."))

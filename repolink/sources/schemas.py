@@ -49,4 +49,6 @@ SCHEMAS = {
     "doc_files": "path string, content binary",
     # When those files were last written, as far as is known.
     "doc_file_times": "path string, modified_at timestamp",
+    # Optional: what each version of the stored documentation root did to each entry.
+    "doc_history": "version int, identifier string, change string, previous_tag string, tag string",
 }

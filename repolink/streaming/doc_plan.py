@@ -3,12 +3,12 @@
 A join of the two streams would hold every sighting for ever, and could never take back a pair when
 an older link turns up. Instead, both feed one aggregate, whose state is the oldest link of each
 project and the latest release of each repository. Whatever a batch changes on one side is then
-joined with what is stored of the other.
+joined with what is stored of the other. The root's history can be followed as a third stream.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,7 +21,7 @@ from repolink.plans.docs import PURGE, markers_of
 from repolink.scaling import materialize, side_by_side, skew_join, union_all
 from repolink.settings import DocSettings
 from repolink.sinks.tables import AppendTable, KeyedTable
-from repolink.sources.published import published_markers
+from repolink.sources.published import only_visible, published_markers
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.snapshot import Snapshot
 from repolink.streaming.base import StreamJob
@@ -52,29 +52,25 @@ class DocPlan(StreamJob):
 
     def prepare(self) -> None:
         markers = materialize(markers_of(published_markers(self.snapshot)), "markers")
-        enabled = self.snapshot["tracker_projects"].where(has_module(self.settings.module))
-        projects = enabled.select(F.col("id").alias("project_id"), "identifier")
+        projects = self._enabled_projects()
         self._projects = materialize(projects.join(markers, "identifier", "left"), "projects")
         self.plan.upsert("published", union_all([markers, self.plan.read().limit(0)]))
 
     def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        def stream(table: str) -> DataFrame:
-            Folder(self.spark, f"{landing}/{table}").create(exist_ok=True)
-            return reader.schema(SCHEMAS[table]).parquet(f"{landing}/{table}")
-
         link = F.struct(F.col("id").alias("link_id"), "type", "root_url").alias("link")
         release = F.struct(version_key(F.col("tag")).alias("key"), "tag").alias("release")
-        tags, links = map(stream, self.tables)
+        tags, links = (self._stream(reader, landing, table) for table in DocPlan.tables)
         sides = [links.select("project_id", link), release_tags(tags).select("root_url", release)]
         return union_all(sides)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy("project_id", "root_url").agg(
-            F.min("link").alias("link"), F.max("release")["tag"].alias("tag")
-        )
+        return arrivals.groupBy("project_id", "root_url").agg(*_link_and_release())
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        batch = self.stored(batch)
+        self.apply(self.stored(batch), label)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Plan anew for the projects whose link or release a stored batch has changed."""
         if self.plan.has(label):
             return
         tagged = batch.dropna(subset="tag")
@@ -92,12 +88,10 @@ class DocPlan(StreamJob):
         self.plan.upsert(label, skew_join(targets, latest, "root_url", "left"))
 
     def result(self) -> DataFrame:
-        action = F.when(F.isnull("link_id"), PURGE).otherwise(release_status()).alias("action")
-        plan = self.plan.read().withColumn("tag", F.when(F.col("readable"), F.col("tag")))
-        return plan.select("identifier", action, "tag", "link_id", "root_url")
+        return _with_actions(self.plan.read())
 
     def replay(self, n_batches: int = 3) -> DataFrame:
-        """Feed both of the snapshot's tables through the job, the links one batch behind."""
+        """Feed the snapshot's tables through the job, each one batch behind the one before."""
         landing = f"{self.folder}/landing"
         if self.state_partitions is None:
             self.state_partitions = partitions_for(self.spark, self.snapshot["repo_tags"].count())
@@ -108,7 +102,7 @@ class DocPlan(StreamJob):
             folder = AppendTable(self.spark, f"{landing}/{table}", SCHEMAS[table])
             folder.append(f"replay-{number}-of-{n_batches}", part)
 
-        for turn in range(n_batches + 1):
+        for turn in range(n_batches + len(self.tables) - 1):
             deliveries = [
                 partial(deliver, table, turn - delay)
                 for delay, table in enumerate(self.tables)
@@ -117,3 +111,60 @@ class DocPlan(StreamJob):
             side_by_side(self.spark, [self._prepare_once, *deliveries])
             self.catch_up(landing)
         return self.result()
+
+    def _enabled_projects(self) -> DataFrame:
+        enabled = self.snapshot["tracker_projects"].where(has_module(self.settings.module))
+        return enabled.select(F.col("id").alias("project_id"), "identifier")
+
+    def _stream(self, reader: DataStreamReader, landing: str, table: str) -> DataFrame:
+        Folder(self.spark, f"{landing}/{table}").create(exist_ok=True)
+        return reader.schema(SCHEMAS[table]).parquet(f"{landing}/{table}")
+
+
+class DocBacklog(DocPlan):
+    """That plan beside running refreshes: what they build or purge stops being due.
+
+    Markers come not from the snapshot but from ``DocRoot.history``, whose rows land in the folder
+    ``doc_history``, in any order and any number of times. An entry's highest version counts, so a
+    late row can't revive a purged entry, and a site restored to an old release is due again.
+    """
+
+    tables = (*DocPlan.tables, "doc_history")
+
+    def __init__(self, snapshot: Snapshot, folder: str, settings: DocSettings):
+        super().__init__(snapshot, folder, settings)
+        self.markers = KeyedTable(
+            self.spark, f"{folder}/markers", "identifier string, marker string", ["identifier"]
+        )
+
+    def prepare(self) -> None:
+        unmarked = self._enabled_projects().withColumn("marker", F.lit(None).cast("string"))
+        self._projects = materialize(unmarked, "projects")
+
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        is_gone = (F.col("change") == "removed").alias("deleted")
+        entry = F.struct("version", is_gone, F.col("tag").alias("marker")).alias("entry")
+        entries = self._stream(reader, landing, "doc_history").select("identifier", entry)
+        return union_all([super().arrivals(reader, landing), only_visible(entries)])
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        by_subject = arrivals.groupBy("project_id", "root_url", "identifier")
+        return by_subject.agg(*_link_and_release(), F.max("entry").alias("entry"))
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        self.markers.upsert(label, batch.dropna(subset="entry").select("identifier", "entry.*"))
+        super().apply(batch, label)
+
+    def result(self) -> DataFrame:
+        targets = self.plan.read().drop("marker")
+        return _with_actions(targets.join(self.markers.read(), "identifier", "full"))
+
+
+def _link_and_release() -> list[Column]:
+    return [F.min("link").alias("link"), F.max("release")["tag"].alias("tag")]
+
+
+def _with_actions(plan: DataFrame) -> DataFrame:
+    action = F.when(F.isnull("link_id"), PURGE).otherwise(release_status()).alias("action")
+    readable = plan.withColumn("tag", F.when(F.col("readable"), F.col("tag")))
+    return readable.select("identifier", action, "tag", "link_id", "root_url")

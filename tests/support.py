@@ -18,7 +18,13 @@ from pyspark.sql.types import StructType
 
 from repolink.sources.schemas import SCHEMAS
 
-OPTIONAL_TABLES = ("hashed_roles", "link_dump_rejects", "tree_locations", "tag_events")
+OPTIONAL_TABLES = (
+    "hashed_roles",
+    "link_dump_rejects",
+    "tree_locations",
+    "tag_events",
+    "doc_history",
+)
 TABLES = [name for name in SCHEMAS if name not in OPTIONAL_TABLES]
 
 
