@@ -7,6 +7,9 @@ in the small Hamming ball around it, and the matches are verified on all 64 bits
 
 Copies are filed once. A crowded bucket is split into cells that tasks compare two at a time, and a
 task passes on only enough links to connect what it found.
+
+Tables with a row per fingerprint are joined by merging. In memory they take many times their stored
+size, by which Spark would choose to broadcast them.
 """
 
 from collections.abc import Iterator
@@ -112,8 +115,9 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) ->
     cells = materialize(_cells(fingerprints, settings), "cells")
     own = cells.select(F.col("cell").alias("own_cell"), F.col("members").alias("own_members"))
     # Comparing takes far longer than reading, so the stated number keeps these tasks from merging.
-    tiles = skew_join(_cells_to_compare(cells, settings), own, "own_cell")
-    tiles = tiles.repartition(n_tasks, "cell").join(cells.select("cell", "members"), "cell")
+    tiles = skew_join(_cells_to_compare(cells, settings), own.hint("merge"), "own_cell")
+    others = cells.select("cell", "members").hint("merge")
+    tiles = tiles.repartition(n_tasks, "cell").join(others, "cell")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -196,7 +200,8 @@ def _cells_to_compare(cells: DataFrame, settings: SimHash) -> DataFrame:
         .withColumn("bucket", flipped)
     )
     own, other = F.struct(flipped.alias("bucket"), "part").alias("own_cell"), F.col("cell")
-    matches = probes.join(cells.select("bucket", "cell"), "bucket").select(own, other)
+    # Spark takes the probes to be no larger than their cells, and would broadcast them.
+    matches = probes.join(cells.select("bucket", "cell").hint("merge"), "bucket").select(own, other)
     return matches.where(other <= F.col("own_cell"))
 
 
