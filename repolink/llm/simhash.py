@@ -155,12 +155,13 @@ def _with_keepers(rows: DataFrame, settings: SimHash) -> DataFrame:
     rank = F.struct(F.isnull("document.doc_id").alias("is_last"), "document")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
     labels = label_components(materialize(fingerprint_links(distinct, settings), "links"))
-    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    labels = labels.withColumnRenamed("node", "fingerprint").hint("merge")
+    labelled = distinct.join(labels, "fingerprint", "left")
     own_label = F.coalesce("label", "fingerprint")
     labelled = materialize(labelled.withColumn("label", own_label), "labels")
     keepers = labelled.groupBy("label").agg(F.min("first")["document"].alias("keeper"))
-    by_fingerprint = skew_join(labelled, keepers, "label").select("fingerprint", "keeper")
-    return skew_join(rows, by_fingerprint, "fingerprint")
+    kept_by = skew_join(labelled, keepers.hint("merge"), "label").select("fingerprint", "keeper")
+    return skew_join(rows, kept_by.hint("merge"), "fingerprint")
 
 
 def _cells(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
