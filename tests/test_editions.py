@@ -1,6 +1,8 @@
 """Serving sites as versions behind a routing manifest, and in place."""
 
+import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -12,7 +14,7 @@ from repolink.jobs.queries import TRIAL_DOCS
 from repolink.jobs.workspace import Run
 from repolink.sinks.commit_log import CommitLog
 from repolink.sinks.editions import ServingFolder
-from repolink.sinks.storage import export_files, update_files
+from repolink.sinks.storage import Mount, export_files, update_files
 from tests.support import assert_rows, frame, stopping_at
 from tests.worked_docs import documented, tree
 
@@ -57,6 +59,27 @@ def test_a_later_night_finishes_an_abandoned_edition(spark, make_snapshot, works
     assert tuesday.serve_edition(str(sites)) == 2 and on_disk(sites) == everything
 
 
+def test_a_file_that_a_stop_cut_short_is_written_again(spark, make_snapshot, workspace, tmp_path):
+    served = ServingFolder(spark, str(tmp_path / "sites"))
+    workspace.docs.take_in("import", make_snapshot(**NIGHT))
+    with stopping_at(CommitLog, "append"):
+        served.publish(workspace.docs, max_purge_fraction=0)
+    (page,) = (tmp_path / "sites/versions").rglob("old.html")
+    page.write_bytes(b"o")
+    assert served.publish(workspace.docs, max_purge_fraction=0) == 1
+    assert_rows(served.read(1), [(1, path, 1, text) for path, text in OLD.items()])
+
+
+def test_a_mount_makes_each_folder_once_and_follows_no_link(tmp_path):
+    mount = Mount(str(tmp_path))
+    with patch("os.mkdir", wraps=os.mkdir) as making:
+        assert all(mount.create(f"a/html/{number}", b"page") for number in range(20))
+    assert making.call_count == 2
+    (tmp_path / "link").symlink_to(tmp_path / "a")
+    assert not any(mount.create(path, b"") for path in ("a/html/0", "a/html/0/x", "a", "link/x"))
+    assert [text for _, text in on_disk(tmp_path / "a").values()] == [b"page"] * 20
+
+
 def test_unservable_paths_are_listed_and_make_no_new_version(
     spark, make_snapshot, workspace, tmp_path
 ):
