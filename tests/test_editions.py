@@ -80,6 +80,16 @@ def test_a_mount_makes_each_folder_once_and_follows_no_link(tmp_path):
     assert [text for _, text in on_disk(tmp_path / "a").values()] == [b"page"] * 20
 
 
+def test_a_mount_exchanges_a_file_whole_within_its_folder(tmp_path):
+    mount, page = Mount(str(tmp_path)), tmp_path / "a/page"
+    assert mount.exchange("a/page", b"old")
+    with page.open("rb") as reader, patch("os.path.realpath") as resolving:
+        assert mount.exchange("a/page", b"new") and reader.read() == b"old"
+    assert not resolving.called
+    assert not mount.exchange("a", b"") and not mount.exchange("a/page/x", b"")
+    assert list(on_disk(tmp_path)) == [page] and page.read_bytes() == b"new"
+
+
 def test_unservable_paths_are_listed_and_make_no_new_version(
     spark, make_snapshot, workspace, tmp_path
 ):
