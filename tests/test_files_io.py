@@ -17,7 +17,7 @@ from repolink.sources import storage
 from repolink.sources.link_dump import HEADER, read_link_dump
 from repolink.sources.snapshot import Snapshot, read_checked
 from repolink.sources.tag_listings import read_tag_listings
-from tests.support import assert_rows, frame, spark_settings
+from tests.support import assert_rows, frame, jobs_of, spark_settings
 
 AWKWARD_FILES = {
     "empty": b"",
@@ -202,3 +202,21 @@ def test_an_update_neither_follows_links_nor_clears_its_way(spark, tmp_path):
     expected += [("a/x", "skipped", "in_the_way"), ("link/escaped", "skipped", "bad_path")]
     assert_rows(update_files(old, new, str(site)), expected)
     assert list(tmp_path.iterdir()) == [site] and (site / "b/c").exists()
+
+
+def test_a_small_tree_is_listed_in_one_pass_however_deep(spark, tmp_path):
+    def jobs_to_list(name, path):
+        (tmp_path / name / path).parent.mkdir(parents=True)
+        (tmp_path / name / path).write_bytes(b"x")
+        return jobs_of(spark, lambda: storage.list_folder(spark, str(tmp_path / name)))
+
+    assert jobs_to_list("deep", "a/b/c/d/page") == jobs_to_list("flat", "page")
+
+
+def test_a_walk_hands_on_the_folders_of_a_large_tree(spark, tmp_path):
+    files = {f"{n % 3}/{n}/html/page": str(n).encode() for n in range(1500)}
+    files["0/0/big"] = bytes(17 << 20)
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    assert_rows(storage.scan_folder(spark, str(tmp_path)), files.items())
