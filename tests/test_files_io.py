@@ -220,3 +220,16 @@ def test_a_walk_hands_on_the_folders_of_a_large_tree(spark, tmp_path):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
     assert_rows(storage.scan_folder(spark, str(tmp_path)), files.items())
+
+
+def test_each_task_fetches_its_files_in_path_order(spark, tmp_path):
+    (tmp_path / "site").mkdir()
+    expected = {f"site/{n:03}": str(n).encode() if n % 7 else None for n in range(200)}
+    for place, content in expected.items():
+        if content:
+            (tmp_path / place).write_bytes(content)
+    places = frame(spark, [(place,) for place in reversed(expected)], "place string")
+    fetched = storage.fetch_files(places, str(tmp_path), "site")
+    assert_rows(fetched, expected.items())
+    visits = fetched.selectExpr("spark_partition_id()", "place").collect()
+    assert visits == sorted(visits)
