@@ -233,3 +233,12 @@ def test_each_task_fetches_its_files_in_path_order(spark, tmp_path):
     assert_rows(fetched, expected.items())
     visits = fetched.selectExpr("spark_partition_id()", "place").collect()
     assert visits == sorted(visits)
+
+
+def test_an_export_needs_no_room_for_a_draft_beside_a_file(spark, tmp_path):
+    site = tmp_path / "site"
+    room = os.pathconf(tmp_path, "PC_PATH_MAX") - len(f"{site}/") - 10
+    path = ("d" * 99 + "/") * (room // 100 - 1) + "e" * (room % 100 + 98) + "/f"
+    written = export_files(frame(spark, [(path, b"deep")], "doc_files"), str(site))
+    assert_rows(written, [(path, None)])
+    assert (site / path).read_bytes() == b"deep"
