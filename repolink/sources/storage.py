@@ -338,7 +338,7 @@ def _open_file(file_system: FileSystem, path: str) -> IO[bytes]:
 
 def _open_archive(location: str) -> io.BufferedReader:
     file_system, path = open_store(location)
-    return io.BufferedReader(file_system.open_input_file(path), _ARCHIVE_BUFFER)
+    return io.BufferedReader(_open_file(file_system, path), _ARCHIVE_BUFFER)
 
 
 def _path() -> Column:

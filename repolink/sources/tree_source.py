@@ -8,7 +8,8 @@ holds for comparisons, lists, prefixes, suffixes and substrings, and for their n
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -146,11 +147,17 @@ class _TreeReader(DataSourceReader):
         trees = listed.filter(self._is_wanted)
         # Shares that outnumber the wanted locations divide the files of each.
         n_readers = max(1, share.n_shares // max(1, len(trees)))
-        for turn in range(share.number, len(trees) * n_readers, share.n_shares):
-            (tree,) = trees.slice(turn // n_readers, 1).to_pylist()
-            location = self._qualified(tree["location"])
-            own = self._wanted_files(storage.walk_location(location, turn % n_readers, n_readers))
-            yield from storage.read_location(location, (tree | file for file in own))
+        turns = range(share.number, len(trees) * n_readers, share.n_shares)
+        listed = self._wanted_files(self._listed(trees, turns, n_readers))
+        for location, files in groupby(listed, itemgetter("location")):
+            yield from storage.read_location(location, files)
+
+    def _listed(self, trees: pa.Table, turns: range, n_readers: int) -> Iterator[dict]:
+        for some in batched(turns, 10_000):
+            for turn, tree in zip(some, trees.take([n // n_readers for n in some]).to_pylist()):
+                location = tree["location"] = self._qualified(tree["location"])
+                files = storage.walk_location(location, turn % n_readers, n_readers)
+                yield from (tree | file for file in files)
 
     def _qualified(self, location: str) -> str:
         if re.match(storage.HAS_SCHEME, location):
@@ -158,6 +165,7 @@ class _TreeReader(DataSourceReader):
         return (self._top if location.startswith("/") else self._home) + location
 
     def _wanted_files(self, listed: Iterator[dict]) -> Iterator[dict]:
+        """Starting a filter costs more than reading a small tree, so many trees share one."""
         for files in batched(listed, 10_000):
             paths = pa.table({"path": [file["path"] for file in files], "at": range(len(files))})
             yield from (files[at] for at in paths.filter(self._is_wanted_path)["at"].to_pylist())

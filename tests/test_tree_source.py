@@ -3,6 +3,7 @@
 from unittest.mock import patch
 from zipfile import ZipFile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS
 from repolink.jobs.workspace import Run
-from repolink.sources import storage
+from repolink.sources import storage, tree_source
 from repolink.sources.schemas import SCHEMAS
 from repolink.sources.storage import scan_files
 from repolink.sources.tree_source import read_trees
@@ -91,3 +92,20 @@ def test_readers_divide_an_archives_directory(tmp_path, monkeypatch, n_readers):
     assert all(shares) and sorted(file["path"] for share in shares for file in share) == names
     stretches = {call.args[1] for call in listing.call_args_list}
     assert len(stretches) == 4 and listing.call_count == max(4, n_readers)
+
+
+def test_small_trees_share_one_filter_of_their_paths(tmp_path):
+    trees = []
+    for number in map(str, range(30)):
+        (tmp_path / number).mkdir()
+        (tmp_path / number / "page").write_text(number)
+        location = str(tmp_path / number)
+        trees.append({"root_url": number, "tag": "1", "origin": "tool", "location": location})
+    pq.write_table(pa.Table.from_pylist(trees), tmp_path / "trees.parquet")
+    options = {"path": f"file:{tmp_path}/trees.parquet", "tasks": "1", "top": "file:", "home": ""}
+    reader = tree_source.ReleaseTrees(options).reader(None)
+    (share,) = reader.partitions()
+    with patch.object(pa, "table", wraps=pa.table) as filtered:
+        files = pa.Table.from_batches(reader.read(share))
+    assert_rows(files.select(["root_url", "content"]), [(f"{n}", b"%d" % n) for n in range(30)])
+    assert filtered.call_count == 1
