@@ -60,9 +60,14 @@ def orphan_docs(
     return judged.where(F.isnotnull("cause")).select(*published.columns, "cause")
 
 
-def with_latest_tag(targets: DataFrame, latest: DataFrame, dirs: DataFrame) -> DataFrame:
-    """Add to each target its ``readable`` flag and, if it is readable, its latest ``tag``."""
-    probed = with_readable_flag(targets, dirs, "root_url")
+def with_latest_tag(
+    targets: DataFrame, latest: DataFrame, dirs: DataFrame, stored: bool = False
+) -> DataFrame:
+    """Add to each target its ``readable`` flag and, if it is readable, its latest ``tag``.
+
+    Targets that are ``stored`` are read twice, to thin out the directories before their shuffle.
+    """
+    probed = with_readable_flag(targets, dirs, "root_url", few=stored)
     tagged = skew_join(probed, latest, "root_url", "left")
     return tagged.withColumn("tag", F.when(F.col("readable"), F.col("tag")))
 

@@ -16,7 +16,6 @@ from repolink.scaling import (
     materialize,
     prefilter,
     salted_join,
-    semi_join,
     union_all,
     with_match_flag,
     with_position,
@@ -59,10 +58,12 @@ def plan_refresh(
     if published is None:
         published = published_markers(snapshot)
     targets = doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], settings.module)
-    latest = latest_release(semi_join(snapshot["repo_tags"], targets, "root_url"))
+    targets = materialize(targets, "targets")
+    # Tags are reduced where they are read. The few strangers among them match no target below.
+    latest = latest_release(prefilter(snapshot["repo_tags"], targets, "root_url"))
     action = F.when(F.isnull("project_id"), PURGE).otherwise(release_status())
     return (
-        with_latest_tag(targets, latest, snapshot["storage_dirs"])
+        with_latest_tag(targets, latest, snapshot["storage_dirs"], stored=True)
         .join(markers_of(published), "identifier", "full")
         .withColumn("action", action)
         .select("identifier", "action", "tag", "marker", "project_id", "name", "type", "root_url")

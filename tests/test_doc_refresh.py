@@ -3,17 +3,21 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from repolink.errors import RunRefused
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.queries import TRIAL_DOCS
 from repolink.jobs.workspace import Run
+from repolink.plans.docs import plan_refresh
+from repolink.scaling import materialize
 from repolink.sinks import doc_root
 from repolink.sinks.storage import export_files
 from repolink.sources.published import published_markers
 from repolink.sources.schemas import SCHEMAS
 from tests.cases import DOCS, REPLACED, UNTOUCHED
-from tests.support import assert_rows, frame, stopping_at
+from tests.support import assert_rows, frame, shuffled_rows, stopping_at
+from tests.worked_docs import documented
 
 PUBLISHED = [
     *UNTOUCHED,
@@ -132,3 +136,14 @@ def test_requeued_sites_are_due_again(make_snapshot, workspace):
     again = DocRefresh(tuesday, tuesday.carry_over(snapshot), SETTINGS)
     assert again.requeue_unfinished().isEmpty()
     assert_rows(again.plan.where("identifier = 'current'"), [("build",)], "action")
+
+
+def test_a_plan_shuffles_neither_all_tags_nor_all_directories(spark, make_snapshot):
+    snapshot = make_snapshot(**documented("a"))
+    tags, dirs, numbers = snapshot["repo_tags"], snapshot["storage_dirs"], spark.range(2000)
+    tags = tags.crossJoin(numbers).withColumn("tag", F.format_string("1.0.%d", "id")).drop("id")
+    dirs = dirs.union(numbers.select(F.format_string("/other/%d", "id")))
+    grown = {"repo_tags": materialize(tags, "tags"), "storage_dirs": materialize(dirs, "dirs")}
+    plan = plan_refresh(snapshot.replacing(**grown), TRIAL_DOCS)
+    assert_rows(plan, [("a", "build", "1.0.1999")], "identifier", "action", "tag")
+    assert shuffled_rows(plan) < 100
