@@ -26,7 +26,7 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
     Rows are sorted by project within each task, so a stored copy can be read by project.
 
     Files of trees that aren't due are dropped before any shuffle, and a README travels only to
-    its front page.
+    its front page. A large run has as many tasks as keep the copies that each must sort bounded.
     """
     due = prefilter(files, orders, TREE)
     wants_pdf = F.bool_or(is_file(CHECKOUT, doc_text.PRINT_REQUEST)).alias("wants_pdf")
@@ -42,7 +42,7 @@ def prepare_work_trees(orders: DataFrame, files: DataFrame, settings: DocSetting
         """If one task could make all copies, there is no need to look for a tree with too many."""
         if (n_copies[kind] or 0) <= share:
             return skew_join(rows, builds, TREE)
-        return salted_join(rows, builds, TREE, share)
+        return salted_join(rows, builds, TREE, share, n_copies[kind])
 
     is_page = is_file(TOOL, doc_text.FRONT_PAGE)
     footers = builds.where("is_styled").withColumns(

@@ -42,7 +42,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Keys, share: int = PAIRS_PER_TASK
+    left: DataFrame, right: DataFrame, on: Keys, share: int = PAIRS_PER_TASK, n_pairs: int = 0
 ) -> DataFrame:
     """An inner join of distinct rows on a key that both sides may repeat.
 
@@ -50,8 +50,12 @@ def salted_join(
     of a key's pairs to one task. So a key with more than ``share`` pairs gets a grid of cells
     with about that many. Its left rows are dealt over the grid's rows, and its right ones over
     its columns. One pass over both sides' keys finds those, so a costly side is best stored first.
+
+    If ``n_pairs``, the result's expected size, is more than a share for each core, there is a task
+    for every share. What a task holds then no longer grows with the tables.
     """
-    keys = _as_list(on)
+    keys, spark, n_shares = _as_list(on), left.sparkSession, -(-n_pairs // share)
+    is_large = n_shares > spark.sparkContext.defaultParallelism
 
     def n_parts(own: str, other: str) -> Column:
         return F.ceil(F.col(own) / F.greatest(F.lit(isqrt(share)), share / F.col(other))).alias(own)
@@ -59,14 +63,16 @@ def salted_join(
     is_left = F.col("_is_left").isNotNull()
     both = union_all([left.select(*keys, F.lit(True).alias("_is_left")), right.select(*keys)])
     counts = F.count_if(is_left).alias("_left"), F.count_if(~is_left).alias("_right")
-    is_hot = (F.col("_right") > _FEW_ROWS) & (F.col("_left") > F.try_divide(F.lit(share), "_right"))
+    is_hot = F.col("_left") > F.try_divide(F.lit(share), "_right")
+    if not is_large:
+        is_hot &= F.col("_right") > _FEW_ROWS
     hot = both.dropna(subset=keys).groupBy(*keys).agg(*counts).where(is_hot)
     grids = hot.select(*keys, n_parts("_left", "_right"), n_parts("_right", "_left"))
     grids, n_keys = materialize_counted(grids, "grids")
-    if not n_keys:
+    if not n_keys and not is_large:
         return skew_join(left, right, keys)
 
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_shares)
     # Sides that differed in nullability would be cast by the join, and so shuffled and merged anew.
     cell = F.struct(*grids.columns).cast(grids.schema.toNullable()).alias("_cell")
 

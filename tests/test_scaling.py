@@ -1,6 +1,7 @@
 """Physical plans have the shapes that large and skewed inputs need."""
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -173,3 +174,13 @@ def test_steps_side_by_side_keep_order_and_job_properties(spark):
         assert side_by_side(spark, steps) == ["monday", 3]
     finally:
         context.setLocalProperty("night", None)
+
+
+def test_a_join_of_known_size_gets_a_task_for_every_share(spark):
+    n_rows = 400 * spark.sparkContext.defaultParallelism
+    key = F.when(F.col("id") < n_rows // 2, 0).otherwise(F.col("id")).alias("key")
+    left, right = spark.range(n_rows).select(key, "id"), spark.range(n_rows).toDF("key")
+    pairs = salted_join(left, right, "key", share=100, n_pairs=n_rows)
+    rows = pairs.select("id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.id for row in rows) == list(range(n_rows))
+    assert max(Counter(row.task for row in rows).values()) <= 600
