@@ -16,6 +16,7 @@ from repolink.scaling import (
     materialize,
     prefilter,
     salted_join,
+    semi_join,
     union_all,
     with_match_flag,
     with_position,
@@ -45,7 +46,10 @@ MANIFEST_OPTION = "--no-protected"
 
 
 def plan_refresh(
-    snapshot: Snapshot, settings: DocSettings, published: DataFrame | None = None
+    snapshot: Snapshot,
+    settings: DocSettings,
+    published: DataFrame | None = None,
+    thinned: bool = True,
 ) -> DataFrame:
     """One row of ``DOC_PLAN`` per target and per published entry.
 
@@ -53,17 +57,21 @@ def plan_refresh(
         snapshot: The inputs.
         settings: Names the module that makes a project a target.
         published: The snapshot's published entries, if the caller has scanned them already.
+        thinned: Store the targets, and broadcast a bounded filter of them to thin out tags and
+            directories. Otherwise the plan is lazy, of equi-joins only, and shuffles both whole.
     """
     snapshot.require("tracker_projects", "repo_links", "storage_dirs", "repo_tags")
     if published is None:
         published = published_markers(snapshot)
     targets = doc_targets(snapshot["tracker_projects"], snapshot["repo_links"], settings.module)
-    targets = materialize(targets, "targets")
-    # Tags are reduced where they are read. The few strangers among them match no target below.
-    latest = latest_release(prefilter(snapshot["repo_tags"], targets, "root_url"))
+    if thinned:
+        targets = materialize(targets, "targets")
+    # The few strangers that pass the filter match no target below.
+    of_targets = prefilter if thinned else semi_join
+    latest = latest_release(of_targets(snapshot["repo_tags"], targets, "root_url"))
     action = F.when(F.isnull("project_id"), PURGE).otherwise(release_status())
     return (
-        with_latest_tag(targets, latest, snapshot["storage_dirs"], stored=True)
+        with_latest_tag(targets, latest, snapshot["storage_dirs"], stored=thinned)
         .join(markers_of(published), "identifier", "full")
         .withColumn("action", action)
         .select("identifier", "action", "tag", "marker", "project_id", "name", "type", "root_url")

@@ -42,7 +42,8 @@ def plan_doc_refresh(
 def build_orders(spark: SparkSession, folder: str, docs: DocSettings = STANDARD_DOCS) -> DataFrame:
     """One order per stale project for the build machines: what to check out, run and name."""
     snapshot = Snapshot(spark, folder)
-    return doc_plans.build_orders(doc_plans.plan_refresh(snapshot, docs), snapshot["repo_files"])
+    plan = doc_plans.plan_refresh(snapshot, docs, thinned=False)
+    return doc_plans.build_orders(plan, snapshot["repo_files"])
 
 
 def manifest_build_orders(
