@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from repolink.errors import InvalidInput
 from repolink.folders import Folder
-from repolink.scaling import materialize, semi_join, sparse_semi_join
+from repolink.scaling import TASK_ROWS, materialize, prefilter, semi_join, sparse_semi_join
 from repolink.scaling.observing import Measured, Metrics, measure, write_measured
 from repolink.sources.snapshot import STRICT_READ
 
@@ -216,6 +216,17 @@ class KeyedTable(_LayeredTable):
         keys = materialize(sparse_semi_join(changes, wanted, on).select(*self.key), "keys")
         return semi_join(self.look_up(keys), wanted, on)
 
+    def read_ranges(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key begins as that of some stored row does, and a few others.
+
+        Each task gets a range of keys with about ``TASK_ROWS`` changes. Grouping by the wanted
+        columns then shuffles little more than a row per group, and yet a large group is spread
+        over many tasks. An exact join must follow.
+        """
+        changes = prefilter(self._read(self._live_parts()), wanted, wanted.columns)
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, -(-changes.count() // TASK_ROWS))
+        return self._folded(changes.repartitionByRange(n_tasks, *self.key)).drop("deleted", "part")
+
     def _current_rows(self) -> DataFrame:
         return self._folded(self._read(self._live_parts()))
 

@@ -12,7 +12,7 @@ from repolink.operators.links import with_readable_flag
 from repolink.operators.releases import latest_release, release_tags
 from repolink.operators.targets import doc_targets
 from repolink.plans.docs import markers_of
-from repolink.scaling import materialize, prefilter, skew_join
+from repolink.scaling import materialize, prefilter, semi_join, skew_join
 from repolink.settings import DocSettings
 from repolink.sinks.tables import KeyedTable
 from repolink.sources.published import published_markers
@@ -88,9 +88,9 @@ class LiveReleases(UpsertJob):
         super().write_batch(times, label)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        sighted = self.times.look_up(batch.select("root_url")).dropna(subset="seen_at")
+        sighted = self.times.read_ranges(batch.select("root_url")).dropna(subset="seen_at")
         is_live = F.coalesce(F.col("withdrawn_at") <= F.col("seen_at"), F.lit(True))
-        return (
+        releases = (
             sighted.withColumn("key", version_key(F.col("tag")))
             .groupBy("root_url")
             .agg(
@@ -100,6 +100,7 @@ class LiveReleases(UpsertJob):
                 F.count_if(~is_live).alias("n_withdrawn"),
             )
         )
+        return semi_join(releases, batch, "root_url")
 
 
 class TagCatalog(UpsertJob):

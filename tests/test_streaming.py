@@ -135,6 +135,23 @@ def test_a_withdrawal_falls_back_to_the_next_release(follow, make_snapshot):
     follow(LiveReleases, make_snapshot(), [], steps)
 
 
+def test_a_large_repository_is_aggregated_by_tasks_of_bounded_size(spark, make_snapshot, tmp_path):
+    job = LiveReleases(make_snapshot(), str(tmp_path))
+    n_tags = 40 * spark.sparkContext.defaultParallelism
+    times = [("/large", f"1.0.{n}", NOON, None) for n in range(n_tags)]
+    times.append(("/unmentioned", "1.0.0", NOON, None))
+    schema = "root_url string, tag string, seen_at timestamp, withdrawn_at timestamp"
+    job.times.upsert("first", spark.createDataFrame(times, schema))
+    withdrawal = spark.createDataFrame([("/large", f"1.0.{n_tags - 1}", None, NOON + DAY)], schema)
+    job.times.upsert("second", withdrawal)
+
+    with patch("repolink.sinks.tables.TASK_ROWS", 20):
+        sizes = job.times.read_ranges(withdrawal.select("root_url")).rdd.glom().map(len).collect()
+        changes = job.changes(withdrawal)
+    assert sum(sizes) == n_tags and max(sizes) <= 25
+    assert_rows(changes, [("/large", f"1.0.{n_tags - 2}", f"1.0.{n_tags - 1}", n_tags - 1, 1)])
+
+
 def test_the_catalog_counts_each_poll_once(follow, make_snapshot):
     earlier, later = NOON - DAY, NOON + DAY
     steps = [
