@@ -99,7 +99,10 @@ class SqliteDatabase:
                         columns = [pa.array(values) for values in zip(*rows)]
                         yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
 
-        return self.spark.range(n_ranges, numPartitions=n_ranges).mapInArrow(read_ranges, schema)
+        # Spark would take the size of a ``range`` for that of the table, and broadcast any table.
+        # An RDD has no known size, so a join is planned from the rows that were really read.
+        numbers = self.spark.sparkContext.parallelize([(n,) for n in range(n_ranges)], n_ranges)
+        return self.spark.createDataFrame(numbers, "id bigint").mapInArrow(read_ranges, schema)
 
 
 def tracker_tables(database: Database) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ import pytest
 from repolink.jobs.ingest import copy_databases
 from repolink.plans.links import LINK_PLAN
 from repolink.sinks.database import TrackerDatabase
-from repolink.sources.databases import JdbcDatabase, SqliteDatabase
+from repolink.sources.databases import JdbcDatabase, SqliteDatabase, tracker_tables
 from repolink.sources.snapshot import Snapshot
 from tests import cases
 from tests.support import assert_rows, frame
@@ -51,6 +51,11 @@ def test_live_tables_become_a_snapshot(spark, tmp_path, database):
     assert_rows(snapshot["named_export"], lines)
 
 
+def test_no_live_table_is_broadcast_before_its_size_is_known(database):
+    for name, rows in tracker_tables(database("t", cases.TRACKER_DATABASE)).items():
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString(), name
+
+
 def test_a_failed_read_copies_nothing(spark, tmp_path, database):
     snapshot = Snapshot(spark, str(tmp_path / "snapshot"))
     tracker = database("t", cases.TRACKER_DATABASE)
