@@ -58,7 +58,7 @@ class TrackerDatabase:
             statement = f"DELETE FROM repositories WHERE id IN ({marks})"
             cursor.execute(statement, [row["id"] for row in rows])
 
-        return self._send(ids, delete)
+        return self._send(ids, "id", delete)
 
     def insert_links(self, links: DataFrame) -> int:
         """Insert links, except where the project or the path has been linked in the meantime."""
@@ -76,9 +76,12 @@ class TrackerDatabase:
         def insert(cursor: Any, rows: Sequence[dict]) -> None:
             cursor.executemany(statement, [[row[c] for c in columns + guarded] for row in rows])
 
-        return self._send(links, insert)
+        return self._send(links, "url", insert)
 
-    def _send(self, rows: DataFrame, execute: Callable[[Any, Sequence[dict]], None]) -> int:
+    def _send(
+        self, rows: DataFrame, key: str, execute: Callable[[Any, Sequence[dict]], None]
+    ) -> int:
+        """Each connection gets a sorted range of keys, so a batch changes neighbouring pages."""
         connect, batch_size = self.connect, self.batch_size
 
         def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,5 +93,6 @@ class TrackerDatabase:
                     connection.commit()
                     yield pa.record_batch({"changed": [cursor.rowcount]})
 
-        sent = rows.repartition(self.max_connections).mapInArrow(send_partition, "changed bigint")
+        ordered = rows.repartitionByRange(self.max_connections, key).sortWithinPartitions(key)
+        sent = ordered.mapInArrow(send_partition, "changed bigint")
         return sent.agg(F.sum("changed")).first()[0] or 0

@@ -100,3 +100,24 @@ def test_a_plan_takes_effect_once(spark, database):
         links = connection.execute("SELECT * FROM repositories ORDER BY project_id").fetchall()
     assert [link[1] for link in links] == [1, 2, *range(10, 20)]
     assert links[0][1:] == (1, hostile, hostile, "svn", "", 1)
+
+
+def test_changes_reach_the_database_in_key_order(spark, database):
+    logged = """;
+        CREATE TABLE gone (id INTEGER);
+        CREATE TRIGGER log AFTER DELETE ON repositories BEGIN INSERT INTO gone VALUES (old.id); END;
+    """
+    path = database("t", cases.LINKS_DATABASE + logged).path
+    tracker = TrackerDatabase(partial(sqlite3.connect, path), max_connections=1, batch_size=3)
+    mixed = [10 + n * 7 % 20 for n in range(20)]
+    inserts = [("insert", "new", None, n, f"/r/{n}", "svn") for n in mixed]
+    assert tracker.apply(frame(spark, inserts, LINK_PLAN)) == (0, 20)
+
+    with closing(tracker.connect()) as connection:
+        new = "SELECT project_id, id FROM repositories WHERE project_id >= 10 ORDER BY id"
+        ids = dict(connection.execute(new))
+        assert list(ids) == sorted(mixed)
+        deletes = [("delete", "broken", ids[n], n, f"/r/{n}", "svn") for n in mixed]
+        assert tracker.apply(frame(spark, deletes, LINK_PLAN)) == (20, 0)
+        gone = connection.execute("SELECT id FROM gone ORDER BY rowid").fetchall()
+    assert gone == [(link_id,) for link_id in ids.values()]
