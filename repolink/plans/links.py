@@ -5,18 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolink.functions.scm import family_of
+from repolink.functions.scm import family_of, store_directory
 from repolink.operators.assignment import assign_first_come
 from repolink.operators.forges import Forge
 from repolink.operators.links import (
     broken_links,
+    link_paths,
+    links_of_family,
     mislinked_links,
     unlinked_projects,
     unlinked_repos,
     with_readable_flag,
 )
 from repolink.operators.pools import pool_candidates
-from repolink.scaling import materialize, side_by_side, union_all
+from repolink.scaling import materialize, prefilter, side_by_side, union_all
 
 LINK_PLAN = (
     "action string, reason string, link_id bigint, project_id bigint, path string, type string"
@@ -51,7 +53,11 @@ def plan_syncs(forges: tuple[Forge, ...]) -> dict[str, DataFrame]:
 def plan_deletes(forge: Forge) -> DataFrame:
     """The plan rows of the links to delete. One that is broken and mislinked counts as broken."""
     links = forge.snapshot["repo_links"]
-    broken = broken_links(links, forge.snapshot["storage_dirs"], (forge.family,))
+    # Most directories belong to no link, and needn't be shuffled.
+    own = links_of_family(links, forge.family)
+    asked = link_paths(own, partial(store_directory, F.col("type")))
+    dirs = prefilter(forge.snapshot["storage_dirs"], asked, "path")
+    broken = broken_links(links, dirs, (forge.family,))
     mislinked = mislinked_links(links, forge.all_projects, forge.policed_repos)
     return links.join(link_faults(broken, mislinked), "id").select(
         F.lit(DELETE).alias("action"),

@@ -20,7 +20,9 @@ PAIRS_PER_TASK = 100_000
 _KEY_HASH = "_key_hash"
 # With so few rows of a key on the right, the left side's size is a fair measure of its pairs.
 _FEW_ROWS = 8
-_FILTER_SLOTS = 1 << 22
+_FILTER_SLOTS = 1 << 21
+# Where a key's hash holds the numbers of its bits, well above the part that chooses its slot.
+_FILTER_BIT_SHIFTS = (40, 46, 52, 58)
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -95,8 +97,9 @@ def salted_join(
 def prefilter(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """Drop most rows whose key isn't in ``other``, without a shuffle. An exact join must follow.
 
-    Keys are hashed to a fixed number of slots, and only the numbers of the used slots are
-    broadcast. The more keys there are, the more strangers pass. The keys' types must be equal.
+    This is a blocked Bloom filter: a key sets four of the 64 bits in one of a fixed number of
+    slots, and only the used slots are broadcast. With ten million keys, about one stranger in a
+    hundred passes, and more beyond that. The keys' types must be equal.
     """
     return _join_slots(rows, other, on, "left_semi")
 
@@ -141,9 +144,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _join_slots(rows: DataFrame, other: DataFrame, on: Keys, how: str) -> DataFrame:
-    slot = F.pmod(F.xxhash64(*_as_list(on)), F.lit(_FILTER_SLOTS))
-    used = other.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(used), slot == F.col("_slot"), how)
+    key_hash = F.xxhash64(*_as_list(on))
+
+    def bit_at(shift: int) -> Column:
+        number = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+
+    slot = F.pmod(key_hash, F.lit(_FILTER_SLOTS))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), map(bit_at, _FILTER_BIT_SHIFTS))
+    used = other.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    has_all_bits = bits.bitwiseAND(F.bitwise_not("_bits")) == 0
+    return rows.join(F.broadcast(used), (slot == F.col("_slot")) & has_all_bits, how)
 
 
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
