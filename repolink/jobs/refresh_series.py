@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from repolink.errors import InvalidSetting
 from repolink.jobs.doc_refresh import DocRefresh
 from repolink.jobs.workspace import Run
-from repolink.scaling import union_all
+from repolink.operators.releases import leading_releases
+from repolink.scaling import materialize, union_all
 from repolink.settings import DocSettings
 from repolink.sources.snapshot import Snapshot
 
@@ -32,6 +33,7 @@ class RefreshSeries:
 
     A last refresh knows all tags. The series begins at the workspace's root, or at the snapshot's
     documentation if there is none. Repeating it after a stop finishes the remaining refreshes.
+    The tags are read and ranked once, however many refreshes and attempts there are.
     """
 
     def __init__(
@@ -41,8 +43,10 @@ class RefreshSeries:
             raise InvalidSetting("cutoffs must ascend, and each must name its time zone")
         self._run, self._settings = run, settings
         tags = snapshot["repo_tags"]
+        if cutoffs:
+            tags = materialize(leading_releases(tags, cutoffs), "releases")
         known = [tags.where(F.col("seen_at") < cutoff) for cutoff in cutoffs]
-        self._nights = [*(snapshot.replacing(repo_tags=seen) for seen in known), snapshot]
+        self._nights = [snapshot.replacing(repo_tags=seen) for seen in (*known, tags)]
         if run.workspace.docs.latest() is None:
             run.workspace.docs.take_in(run.id, snapshot)
 

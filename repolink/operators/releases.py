@@ -1,5 +1,8 @@
 """Which tags are releases, and which of a repository's releases is the latest."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,18 @@ def latest_release(tags: DataFrame) -> DataFrame:
     return keyed.groupBy("root_url").agg(F.max_by("tag", "key").alias("tag"))
 
 
+def leading_releases(tags: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+    """Each root_url's greatest release ``tag`` in every period that the cutoffs divide time into.
+
+    Its ``seen_at`` is a time within that period. So before any of the cutoffs, and over all time,
+    these few rows have the same ``latest_release`` as the whole table.
+    """
+    period = sum(((F.col("seen_at") >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
+    keyed = release_tags(tags).withColumns({"period": period, "key": version_key(F.col("tag"))})
+    leader = F.max_by("tag", "key").alias("tag"), F.max("seen_at").alias("seen_at")
+    return keyed.groupBy("root_url", "period").agg(*leader).drop("period")
+
+
 def rank_versions(tags: DataFrame) -> DataFrame:
     """Each distinct root_url and release tag, with a ``version_rank`` of 1 for the latest."""
     releases = release_tags(tags).select("root_url", "tag").distinct()
